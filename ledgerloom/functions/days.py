@@ -19,6 +19,11 @@ def parse_day(text: str) -> date:
     return date.fromisoformat(text.strip())
 
 
+def week_start(day: date) -> date:
+    """The Monday of ``day``'s week."""
+    return day - timedelta(days=day.weekday())
+
+
 def month_start(day: date) -> date:
     """The first day of ``day``'s month."""
     return day.replace(day=1)

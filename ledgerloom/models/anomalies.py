@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.days import day_of, micros_between
 from ledgerloom.functions.text import ledger_code
+from ledgerloom.operators.joins import broadcast_if_small, join_skewed
 from ledgerloom.operators.ordered import position, scan
 from ledgerloom.operators.postings import TRANSFER, distinct_postings
 from ledgerloom.operators.valuation import InForce
@@ -44,7 +45,8 @@ def rank_anomalies(ledger: Ledger) -> DataFrame:
         judged = binned = scratch.save(_binned_postings(ledger))
         model = scratch.save(_surprises(scratch.save(_histograms(binned))))
         for aspect in ASPECTS:
-            own = model.where(F.col("aspect") == aspect).drop("aspect")
+            # Stored apart, so that the small histograms can be broadcast even if one is large.
+            own = broadcast_if_small(scratch.save(model.where(F.col("aspect") == aspect).drop("aspect")))
             key = [f"{aspect}_context", f"{aspect}_value"]
             judged = judged.join(own.toDF(*key, f"{aspect}_surprise"), key, "left")
         scored = materialize(
@@ -89,6 +91,6 @@ def _surprises(histograms: DataFrame) -> DataFrame:
     typical = histograms.groupBy("aspect", "context").agg(
         F.expr(f"double(sum(count * {log_count})) / sum(count) AS typical")
     )
-    return histograms.join(typical, ["aspect", "context"]).selectExpr(
+    return join_skewed(histograms, typical, ["aspect", "context"]).selectExpr(
         "aspect", "context", "value", f"round(typical - {log_count}, 6) AS surprise"
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.days import day_of
-from ledgerloom.operators.matching import REVERSAL_WINDOW, mirror_pairs
+from ledgerloom.operators.matching import IS_TRANSFER, REVERSAL_WINDOW, mirror_pairs
 from ledgerloom.operators.postings import TRANSFER
 from ledgerloom.scratch import Scratch
 
@@ -35,10 +35,6 @@ FEATURES = (
     Feature("coalesce(int(sign(datediff(date(entered_at), date(oper_date)) - 1)) + 1, 3)", 4),
 )
 
-# Only a complete posting between two accounts can have a mirror image.
-_REVERSIBLE = """debet_account_rk <> credit_account_rk AND oper_date IS NOT NULL
-                 AND debet_amount IS NOT NULL AND credit_amount IS NOT NULL"""
-
 _PENALTY = 1.0
 _MAX_NEWTON_STEPS = 100
 
@@ -53,7 +49,7 @@ class ReversalModel:
     @classmethod
     def train(cls, postings: DataFrame, before: date) -> "ReversalModel":
         """Learn from the postings whose outcome is known when the day ``before`` begins."""
-        known = postings.where(_REVERSIBLE).where(day_of("oper_date") < F.lit(before))
+        known = postings.where(IS_TRANSFER).where(day_of("oper_date") < F.lit(before))
         levels = f"array({', '.join(feature.level for feature in FEATURES)}) AS levels"
         with Scratch(postings.sparkSession) as scratch:
             past = scratch.save(known.select("posting_id", "oper_date", "entered_at", *TRANSFER).distinct())
@@ -95,5 +91,5 @@ class ReversalModel:
             for feature, weights in zip(FEATURES, self.weights, strict=True)
         )
         log_odds = " + ".join([f"{self.intercept}D", *terms])
-        risk = f"if({_REVERSIBLE}, 1 / (1 + exp(-({log_odds}))), 0D) AS risk"
+        risk = f"if({IS_TRANSFER}, 1 / (1 + exp(-({log_odds}))), 0D) AS risk"
         return postings.selectExpr("posting_id", risk).distinct()

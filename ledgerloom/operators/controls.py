@@ -10,56 +10,71 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.days import ONE_DAY, day_of, month_end, month_start, on_days, within
 from ledgerloom.functions.money import in_roubles, money, or_zero
 from ledgerloom.functions.text import ledger_code
+from ledgerloom.operators.joins import broadcast_if_small, join_skewed
 from ledgerloom.operators.ordered import medians, scan, sum_so_far
 from ledgerloom.operators.postings import ACCOUNT_PAIR, TRANSFER, distinct_postings, legs
-from ledgerloom.operators.valuation import InForce, with_valid_rates
+from ledgerloom.operators.turnover import counted_versions
+from ledgerloom.operators.valuation import InForce
 from ledgerloom.operators.versions import (
     END,
     START,
+    compact,
     interval_findings,
-    started_in_month_of,
+    join_valid,
+    timeline,
     valid_on,
 )
+from ledgerloom.rules import STANDARD
 from ledgerloom.schemas import BIGINT, TEXT, quoted, schema_of
 from ledgerloom.scratch import materialize
-from ledgerloom.session import broadcast_if_small, small_frame
+from ledgerloom.session import small_frame
 from ledgerloom.sources.ledger import Ledger
 
+# The stages that a leg's account passes on a day; each includes the ones before it.
+_KNOWN, _VALID, _COUNTED, _CONVERTED = range(4)
 
-def dropped_legs(ledger: Ledger) -> DataFrame:
-    """The legs that standard turnover drops or leaves without a rouble value, with the reason.
 
-    Versions and rates are looked at once per account and day, not once per leg.
-    """
+def dropped_legs(ledger: Ledger) -> DataFrame:
+    """The legs that standard turnover drops or leaves without a rouble value, with the reason."""
+    reason = f"""CASE WHEN on_date IS NULL THEN 'no_date'
+                      WHEN account_rk IS NULL THEN 'no_account'
+                      WHEN standing IS NULL THEN 'unknown_account'
+                      WHEN standing = {_KNOWN} THEN 'no_valid_version'
+                      WHEN standing = {_VALID} THEN 'old_version'
+                      WHEN amount IS NULL THEN 'no_amount'
+                      WHEN standing = {_COUNTED} AND side = 'debit' THEN 'debit_not_converted' END"""
     dated = ledger.postings.withColumn("on_date", day_of("oper_date"))
-    account_days = legs(dated.select("on_date", *ACCOUNT_PAIR)).select("account_rk", "on_date")
-    versions = account_days.dropna().distinct().join(ledger.accounts, "account_rk")
-    valid = valid_on(F.col("on_date"))
-    counted = valid & started_in_month_of(F.col("on_date"))
-    standing = (
-        with_valid_rates(versions, ledger.rates.where("rate <> 1"))
-        .groupBy("account_rk", "on_date")
-        .agg(
-            F.count_if(valid).alias("valid"),
-            F.count_if(counted).alias("counted"),
-            F.count_if(counted & F.col("rate").isNotNull()).alias("converted"),
-        )
-    )
-    reason = """CASE WHEN on_date IS NULL THEN 'no_date'
-                     WHEN account_rk IS NULL THEN 'no_account'
-                     WHEN valid IS NULL THEN 'unknown_account'
-                     WHEN valid = 0 THEN 'no_valid_version'
-                     WHEN counted = 0 THEN 'old_version'
-                     WHEN amount IS NULL THEN 'no_amount'
-                     WHEN side = 'debit' AND converted = 0 THEN 'debit_not_converted' END"""
+    all_legs = legs(distinct_postings(dated, "on_date", *TRANSFER))
+    standings = broadcast_if_small(materialize(_standings(ledger)))
     return (
-        legs(distinct_postings(dated, "on_date", *TRANSFER))
-        .join(standing, ["account_rk", "on_date"], "left")
+        join_valid(all_legs, standings, "account_rk", how="left")
         .selectExpr("posting_id", "side", "on_date", "account_rk", "amount", f"{reason} AS reason")
         .where("reason IS NOT NULL")
     )
 
 
+def _standings(ledger: Ledger) -> DataFrame:
+    """A timeline of how far a leg on each account gets towards being counted and converted."""
+    counted = counted_versions(ledger.accounts, STANDARD)
+    convertible = compact(ledger.rates.where("rate <> 1"), "currency_rk", []).selectExpr(
+        "currency_rk", f"{START} AS rated_from", f"{END} AS rated_until"
+    )
+    converted = (
+        counted.dropna()
+        .join(broadcast_if_small(convertible, bounded_by=ledger.rates), "currency_rk")
+        .withColumns({START: F.greatest(START, "rated_from"), END: F.least(END, "rated_until")})
+    )
+    known = ledger.accounts.withColumns(
+        {START: F.expr(f"DATE'{date.min}'"), END: F.expr(f"DATE'{date.max}'")}
+    )
+    stages = {_KNOWN: known, _VALID: ledger.accounts, _COUNTED: counted, _CONVERTED: converted}
+    spans = (
+        versions.selectExpr("account_rk", START, END, f"{standing} AS standing")
+        for standing, versions in stages.items()
+    )
+    return timeline(reduce(DataFrame.union, spans), "account_rk", ["standing"], greatest=True)
+
+
 def unreported_accounts(ledger: Ledger, report_date: date) -> DataFrame:
     """Accounts with an opening balance or legs in the month that reach no report line, and why."""
     first = month_start(report_date)
@@ -129,11 +144,11 @@ def unusual_debits(postings: DataFrame, deviations: int = 10, min_postings: int
         .selectExpr("account_rk", "median AS median_amount")
     )
     excess = F.col("debet_amount") - F.col("median_amount")
-    compared = debits.join(usual, "account_rk")
-    spreads = medians(compared.withColumn("distance", money(F.abs(excess))), "account_rk", "distance")
+    distances = join_skewed(debits, usual, ["account_rk"]).withColumn("distance", money(F.abs(excess)))
+    spreads = medians(distances, "account_rk", "distance")
+    norms = materialize(usual.join(spreads.withColumnRenamed("median", "median_deviation"), "account_rk"))
     return (
-        compared.where(excess > 0)
-        .join(spreads.withColumnRenamed("median", "median_deviation"), "account_rk")
+        join_skewed(debits, norms, ["account_rk"])
         .where(excess > F.col("median_deviation") * deviations)
         .select("posting_id", "account_rk", "debet_amount", "median_amount", "median_deviation")
     )

@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.days import micros_between, time_slot
+from ledgerloom.operators.joins import join_skewed
 from ledgerloom.operators.ordered import chain_links, position, scan
-from ledgerloom.operators.postings import TRANSFER, complete_postings, legs
+from ledgerloom.operators.postings import TRANSFER, complete_postings, distinct_postings, legs
 from ledgerloom.scratch import materialize
 
 REVERSAL_WINDOW = timedelta(days=7)
 
+IS_TRANSFER = """debet_account_rk <> credit_account_rk AND oper_date IS NOT NULL
+                 AND debet_amount IS NOT NULL AND credit_amount IS NOT NULL"""
+
 _MICROSECOND = timedelta(microseconds=1)
 
 # Pairs are handed back in runs of at most this length, so that expanding one stays small.
@@ -28,7 +32,7 @@ _RUN_COLUMNS = ("family", "reversal_direction", "original_no", "reversal_no", "p
 
 def transfers(postings: DataFrame) -> DataFrame:
     """Each complete posting between two different accounts, once."""
-    return complete_postings(postings.where("debet_account_rk <> credit_account_rk"))
+    return distinct_postings(postings.where(IS_TRANSFER), "oper_date", *TRANSFER)
 
 
 def double_keyed(postings: DataFrame, gap: timedelta = timedelta(seconds=60)) -> DataFrame:
@@ -177,23 +181,26 @@ def _passed_on(postings: DataFrame) -> DataFrame:
         .agg(F.expr("count_if(side = 'credit') AS ins"), F.expr("count_if(side = 'debit') AS outs"))
         .where("ins > 0 AND outs > 0")
     )
-    steps = transfers(postings)
+    steps = postings.where(IS_TRANSFER).select("posting_id", "oper_date", *TRANSFER)
     for side, count in (("debet", "ins AS feeders"), ("credit", "outs AS followers")):
         end = [f"{side}_account_rk", f"{side}_amount"]
         counts = junctions.selectExpr(f"account_rk AS {end[0]}", f"amount AS {end[1]}", count)
         steps = steps.join(counts, end, "left")
-    return steps.where("feeders > 0 OR followers > 0")
+    return steps.where("feeders > 0 OR followers > 0").distinct()
 
 
 def _numbered_family_members(postings: DataFrame) -> DataFrame:
-    """Transfers of families with both directions, with their ``ordinal`` in their direction."""
+    """Transfers of families with both directions, with their ``ordinal`` in their direction.
+
+    Few families have both, so copies are removed only after the others have been left out.
+    """
     sides = (
         "struct(debet_account_rk AS account_rk, debet_amount AS amount)",
         "struct(credit_account_rk AS account_rk, credit_amount AS amount)",
     )
     key = ["low_account", "low_amount", "high_account", "high_amount"]
     oriented = (
-        transfers(postings)
+        postings.where(IS_TRANSFER)
         .withColumn("moment", micros_between("TIMESTAMP_NTZ'1970-01-01'", "oper_date"))
         .selectExpr("*", f"least({', '.join(sides)}) AS low", f"greatest({', '.join(sides)}) AS high")
         .selectExpr(
@@ -206,12 +213,12 @@ def _numbered_family_members(postings: DataFrame) -> DataFrame:
         )
         .toDF(*key, "direction", "posting_id", "moment", "credit_amount")
     )
-    families = (
+    families = materialize(
         oriented.groupBy(*key)
         .agg(F.min("posting_id").alias("family"), F.expr("min(direction) < max(direction) AS both"))
         .where("both")
     )
-    members = materialize(oriented.join(families, key).drop(*key, "both"))
+    members = materialize(join_skewed(oriented, families, key).drop(*key, "both").distinct())
     return scan(members, ["family", "direction"], ["moment", "posting_id"], ordinal=position())
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.days import day_of, on_days
+from ledgerloom.operators.joins import broadcast_if_small, join_skewed
 from ledgerloom.operators.postings import ACCOUNT_PAIR, distinct_postings
 from ledgerloom.scratch import Scratch, materialize
 
@@ -101,14 +102,14 @@ def flow_rank(postings: DataFrame, iterations: int = 20, damping: float = 0.85)
     with Scratch(postings.sparkSession) as scratch:
         counted = scratch.save(flows(postings))
         sent = counted.groupBy("node").agg(F.sum("postings").alias("sent"))
-        shares = counted.join(sent, "node").selectExpr("node", "neighbour", "postings / sent AS share")
-        shares = scratch.save(shares).where("node IS NOT NULL AND neighbour IS NOT NULL")
+        shares = join_skewed(counted, sent, ["node"]).selectExpr("node", "neighbour", "postings / sent AS share")
+        shares = broadcast_if_small(scratch.save(shares))
         accounts = _both_ways(counted).select("node").distinct()
         walks = [scratch.save(accounts.selectExpr("node", "1D AS mass", "0 AS step"))]
         for steps in batched(range(1, iterations + 1), _STEPS_PER_JOB):
             mass, moved = walks[-1].where(f"step = {steps[0] - 1}"), []
             for step in steps:
-                passed = mass.join(shares, "node").selectExpr("neighbour AS node", "mass * share AS part")
+                passed = join_skewed(mass, shares, ["node"]).selectExpr("neighbour AS node", "mass * share AS part")
                 mass = passed.groupBy("node").agg(F.expr("sum(part) AS mass"))
                 moved.append(mass.selectExpr("*", f"{step} AS step"))
             walks.append(scratch.save(reduce(DataFrame.union, moved)))
@@ -137,7 +138,8 @@ def trace_funds(postings: DataFrame, day: date, origins: int = 10) -> DataFrame:
     )
     later = usable.where((day_of("oper_date") >= F.lit(day)) & F.col("debet_account_rk").isNotNull())
     with Scratch(postings.sparkSession) as scratch:
-        onward = scratch.save(later.select("oper_date", *ACCOUNT_PAIR))
+        steps = later.selectExpr("debet_account_rk AS account_rk", "credit_account_rk", "oper_date")
+        onward = broadcast_if_small(scratch.save(steps))
         for hops in batched(count(2), _STEPS_PER_JOB):
             for hop in hops:
                 reached = _one_hop(reached, onward, hop)
@@ -147,11 +149,10 @@ def trace_funds(postings: DataFrame, day: date, origins: int = 10) -> DataFrame:
 
 
 def _one_hop(reached: DataFrame, onward: DataFrame, hop: int) -> DataFrame:
-    moves_on = F.expr("improved AND debet_account_rk = account_rk AND oper_date > reached_at")
     stay_or_move = """stack(2, account_rk, reached_at, hops, credit_account_rk, oper_date, NULL)
                       AS (account_rk, at, known_hops)"""
     return (
-        reached.join(onward, moves_on, "left")
+        join_skewed(reached, onward, ["account_rk"], "left", "improved AND oper_date > reached_at")
         .selectExpr(stay_or_move)
         .where("account_rk IS NOT NULL")
         .groupBy("account_rk")
@@ -195,9 +196,9 @@ def _best_merges(edges: DataFrame, nodes: DataFrame, legs: int, seed: int) -> Da
     lot, other_lot = f"xxhash64(node, {seed})", f"xxhash64(neighbour, {seed})"
     may_join = f"""gain > 0 AND pmod({lot}, {_ANCHOR_SPACING}) > 0
         AND (volume < other_volume OR volume = other_volume AND {lot} < {other_lot})"""
+    weighed = join_skewed(edges, volumes.toDF("neighbour", "other_volume"), ["neighbour"])
     return (
-        edges.join(volumes.toDF("neighbour", "other_volume"), "neighbour")
-        .join(volumes, "node")
+        join_skewed(weighed, volumes, ["node"])
         .withColumn("gain", F.expr(gain))
         .withColumn("label", F.expr(f"if({may_join}, neighbour, node)"))
         .groupBy("node")
@@ -242,4 +243,4 @@ def _final_labels(levels: list[DataFrame]) -> DataFrame:
 
 def _named_by_smallest(members: DataFrame) -> DataFrame:
     names = members.groupBy("label").agg(F.min("node").alias("name"), F.count("*").alias("size"))
-    return members.join(names, "label").select("node", "name", "size")
+    return join_skewed(members, names, ["label"]).select("node", "name", "size")

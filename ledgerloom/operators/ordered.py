@@ -7,14 +7,13 @@ are rarely cut at all. The sample is chosen by hash, so a retried task cuts in t
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField
 
+from ledgerloom.operators.joins import join_skewed
 from ledgerloom.scratch import materialize
 
 # One row in SLICE_ROWS starts a slice, until there are MAX_CUTS cuts; then slices grow instead.
@@ -22,12 +21,13 @@ from ledgerloom.scratch import materialize
 SLICE_ROWS = 4096
 MAX_CUTS = 2**18
 
-# Binary search for the number of a group's cuts that lie at or before a row.
+# Binary search for the number of cuts at or before a row. The cuts are named only once, so that
+# Spark keeps them as one constant of the expression and does not copy them into every row.
 _SLICE_NUMBER = """
-    aggregate(_strides, 0, (found, stride) ->
-        if(get(_cuts, found + stride - 1) <= struct({order}), found + stride, found))
+    transform(array(_index), index -> aggregate(index.strides, 0, (found, stride) ->
+        if(get(index.cuts, found + stride - 1) <= _row, found + stride, found)))[0]
 """
-_STRIDES = "transform(sequence(CAST(ceil(log2(size(_cuts))) AS INT), 0), bit -> shiftleft(1, bit))"
+_STRIDES = "transform(sequence(int(log2(size(cuts) + 1)), 0), bit -> shiftleft(1, bit))"
 
 
 class Running(NamedTuple):
@@ -71,11 +71,6 @@ def scan(
     Null keys form a group, and no keys make all rows one group. ``order`` must tell the rows of a
     group apart; nulls come first. ``rows`` is evaluated more than once and must be deterministic.
     """
-    if not keys:
-        # A literal key would be folded away and turn the joins below into nested loops.
-        one_group = rows.withColumn("_group", F.expr(f"pmod(hash({order[0]}), 1)"))
-        return scan(one_group, ["_group"], order, **figures).drop("_group")
-
     values = {name: figure.value for name, figure in figures.items()}
     sliced = _with_slices(rows, keys, order).withColumns(values)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
@@ -106,7 +101,7 @@ def chain_links(
     links = materialize(with_before.where(continues))
 
     successors = links.selectExpr(*keys, "_place + 1 AS _place", "true AS _follows_link")
-    marked = _left_join(links, successors, [*keys, "_place"])
+    marked = join_skewed(links, successors, [*keys, "_place"], "left")
     opening = F.expr("CASE WHEN _follows_link IS NULL THEN struct(_place, before) END")
     return scan(marked, keys, order, _opening=max_so_far(opening)).selectExpr(
         *rows.columns,
@@ -126,26 +121,30 @@ def medians(rows: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``_slice``, which rises with ``order`` in a group that is cut and is null in others."""
-    order_list, all_list = ", ".join(order), ", ".join([*keys, *order])
+    """Add whether a row's group ``_is_cut`` and, if so, a ``_slice`` that rises with ``order``."""
+    placed = rows.withColumn("_row", F.expr(f"struct({', '.join([*keys, *order])})"))
     cuts = (
-        rows.where(f"pmod(xxhash64({order_list}), {SLICE_ROWS}) = 0")
-        .selectExpr(f"hash({all_list}) AS _lot", *keys, *order)
-        .groupBy(F.expr(f"pmod(_lot, {MAX_CUTS})"))
-        .agg(F.expr(f"min(struct(_lot, {all_list})) AS cut"))
-        .select("cut.*")
-        .groupBy(*keys)
-        .agg(F.expr(f"sort_array(collect_list(struct({order_list}))) AS _cuts"))
-        .selectExpr("*", f"{_STRIDES} AS _strides")
+        placed.where(f"pmod(xxhash64({', '.join(order)}), {SLICE_ROWS}) = 0")
+        .groupBy(F.expr(f"pmod(hash(_row), {MAX_CUTS})"))
+        .agg(F.expr("min(struct(hash(_row), _row))._row AS cut"))
+    )
+    index = cuts.agg(F.expr("sort_array(collect_list(cut)) AS cuts")).selectExpr(
+        f"struct(cuts, {_STRIDES} AS strides)"
+    )
+    if keys:
+        cut_groups = cuts.selectExpr(*(f"cut.{key}" for key in keys), "true AS _is_cut").distinct()
+        marked = _look_up(placed, cut_groups, keys)
+    else:
+        marked = placed.withColumn("_is_cut", F.lit(True))
+    return marked.withColumn("_index", index.scalar()).selectExpr(
+        *rows.columns, "_is_cut", f"if(_is_cut, {_SLICE_NUMBER}, NULL) AS _slice"
     )
-    slice_number = _SLICE_NUMBER.format(order=order_list)
-    return _look_up(rows, cuts, keys).selectExpr(*rows.columns, f"{slice_number} AS _slice")
 
 
 def _carried(sliced: DataFrame, keys: Sequence[str], figures: dict[str, Running]) -> DataFrame:
     """For each slice, what the other slices of its group add; at most two rows per cut."""
     totals = (
-        sliced.where("_slice IS NOT NULL")
+        sliced.where("_is_cut")
         .groupBy(*keys, "_slice")
         .agg(*(_aggregate(name, figure).alias(name) for name, figure in figures.items()))
     )
@@ -180,10 +179,4 @@ def _up_to(window, reach: int):
 
 
 def _look_up(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return _left_join(rows, bounded.hint("broadcast"), keys)
-
-
-def _left_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    twins = {key: f"_other_{key}" for key in keys}
-    same = reduce(and_, (F.expr(f"{key} <=> {twin}") for key, twin in twins.items()))
-    return rows.join(other.withColumnsRenamed(twins), same, "left").drop(*twins.values())
+    return join_skewed(rows, bounded.hint("broadcast"), keys, "left")

@@ -21,11 +21,11 @@ from ledgerloom.functions.days import (
 )
 from ledgerloom.functions.money import MONEY_SQL, in_roubles
 from ledgerloom.functions.text import ledger_code
+from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.operators.valuation import with_valid_rates
 from ledgerloom.operators.versions import END, START, join_valid, valid_during, valid_on
 from ledgerloom.rules import ASSET, DOMESTIC_CODES, LIABILITY, STANDARD, Rules
 from ledgerloom.schemas import MEASURES, REPORT_LINE, REPORT_PERIOD
-from ledgerloom.session import broadcast_if_small
 from ledgerloom.sources.ledger import Ledger
 
 CLOSINGS = ("balance_out_rub", "balance_out_val", "balance_out_total")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.days import each_day
+from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.operators.versions import END, START, join_valid, timeline
-from ledgerloom.session import broadcast_if_small
+from ledgerloom.scratch import materialize
 from ledgerloom.sources.ledger import Ledger
 
 
@@ -17,11 +18,16 @@ def with_valid_rates(rows: DataFrame, rates: DataFrame, day: str = "on_date") ->
 
 
 class InForce:
-    """Looks up what is in force for an account on a row's ``on_date``, without adding rows."""
+    """Looks up what is in force for an account on a row's ``on_date``, without adding rows.
+
+    The accounts' timeline is stored once. Its true size then decides between a broadcast and a
+    shuffle join, in which adaptive execution splits the busiest accounts.
+    """
 
     def __init__(self, ledger: Ledger, *attributes: str):
         self._attributes = attributes
-        self._accounts = timeline(ledger.accounts, "account_rk", attributes)
+        accounts = materialize(timeline(ledger.accounts, "account_rk", attributes))
+        self._accounts = broadcast_if_small(accounts)
         self._rates = None
         if "currency_rk" in attributes:
             rates = timeline(ledger.rates, "currency_rk", ["rate"])

@@ -57,16 +57,15 @@ def in_force_on(versions: DataFrame, key: str, columns: Sequence[str], day: date
     return valid.groupBy(key).agg(*map(_in_force, columns))
 
 
-def timeline(versions: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def timeline(
+    versions: DataFrame, key: str, columns: Sequence[str], greatest: bool = False
+) -> DataFrame:
     """Versions that never overlap and hold the values in force; at most two per input row.
 
-    Joining a timeline finds at most one match, so facts need no regrouping afterwards.
+    Joining a timeline finds at most one match, so facts need no regrouping afterwards. With
+    ``greatest``, the greatest valid value wins an overlap, whenever its version started.
     """
-    spans = (
-        _usable(versions, key)
-        .groupBy(key, START, END)
-        .agg(*(F.expr(f"max({column}) AS {column}") for column in columns))
-    )
+    spans = _usable(versions, key).groupBy(key, START, END).agg(*map(_greatest, columns))
     next_border = F.lead("first_day").over(Window.partitionBy("_key").orderBy("first_day"))
     stretches = (
         spans.selectExpr(f"{key} AS _key", f"explode(array({START}, {END} + 1)) AS first_day")
@@ -76,7 +75,7 @@ def timeline(versions: DataFrame, key: str, columns: Sequence[str]) -> DataFrame
     return (
         stretches.join(spans, F.expr(f"_key = {key} AND first_day BETWEEN {START} AND {END}"))
         .groupBy("_key", "first_day", "last_day")
-        .agg(*map(_in_force, columns))
+        .agg(*map(_greatest if greatest else _in_force, columns))
         .toDF(key, START, END, *columns)
     )
 
@@ -130,6 +129,10 @@ def _usable(versions: DataFrame, key: str) -> DataFrame:
     return versions.where(f"{key} IS NOT NULL AND {START} <= {END}")
 
 
+def _greatest(column: str) -> Column:
+    return F.expr(f"max({column}) AS {column}")
+
+
 def _in_force(column: str) -> Column:
     ranked = f"CASE WHEN {column} IS NOT NULL THEN struct({START}, {column}) END"
     return F.expr(f"max({ranked}).{column} AS {column}")

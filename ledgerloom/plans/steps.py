@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.days import ONE_DAY, days_of_month, month_end, month_start, on_days
 from ledgerloom.functions.money import money, total, total_or_zero
 from ledgerloom.functions.text import ledger_code
+from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.operators.postings import daily_sums, dated_legs, extreme_columns, legs
 from ledgerloom.operators.trial_balance import is_domestic, monthly_facts, reported_accounts
 from ledgerloom.operators.turnover import account_turnover
@@ -18,7 +19,6 @@ from ledgerloom.operators.valuation import with_valid_rates
 from ledgerloom.operators.versions import END, START, join_valid, started_in_month_of, valid_on
 from ledgerloom.plans.defaults import REPORT_DATE
 from ledgerloom.schemas import REPORT_LINE
-from ledgerloom.session import broadcast_if_small
 from ledgerloom.sources.ledger import Ledger
 
 

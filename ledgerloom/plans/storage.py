@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.functions.days import days_of_month
 from ledgerloom.jobs import loads, maintenance
 from ledgerloom.operators import corrections
+from ledgerloom.operators.versions import compact
 from ledgerloom.plans.defaults import REPORT_DATE, workbench
 from ledgerloom.rules import CORRECTED
-from ledgerloom.schemas import BALANCES, BIGINT, conform, schema_of
+from ledgerloom.schemas import ACCOUNT_ATTRIBUTES, BALANCES, BIGINT, conform, schema_of
 from ledgerloom.scratch import scratch_path
 from ledgerloom.sources import catalog
 from ledgerloom.sources.ledger import read_table
@@ -79,6 +80,12 @@ def account_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
+def account_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account versions collapsed into the longest periods with unchanged attributes."""
+    accounts = read_table(spark, data_dir, "md_account_d")
+    return compact(accounts, "account_rk", list(ACCOUNT_ATTRIBUTES))
+
+
 def balance_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the hand-keyed fixes into a stored copy of the snapshots, and return it."""
     warehouse, ledger = workbench(spark, data_dir)

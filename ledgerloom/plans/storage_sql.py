@@ -1,10 +1,12 @@
 """DuckDB SQL for the plans in ``storage``."""
 
 from ledgerloom.plans.reports_sql import MID_JANUARY, MONTH_ENDS, stored_report
-from ledgerloom.plans.shared_sql import date_text, number_text
+from ledgerloom.plans.shared_sql import date_text, each, number_text, same, valid
 from ledgerloom.plans.turnover_sql import ACCOUNT_TURNOVER_DAILY, ACCOUNT_TURNOVER_RANGE, turnover
 from ledgerloom.rules import CORRECTED
-from ledgerloom.schemas import LEDGER_TABLES
+from ledgerloom.schemas import ACCOUNT_ATTRIBUTES, LEDGER_TABLES
+
+_STATE = ("account_rk", *ACCOUNT_ATTRIBUTES)
 
 _WINNING_FIXES = f"""(
     SELECT DISTINCT ON (on_date, account_rk) * FROM (
@@ -63,6 +65,24 @@ ACCOUNT_HISTORY_MERGE = """
     FROM winners w WHERE change_type = 'U'
 """
 
+ACCOUNT_HISTORY_COMPACTION = f"""
+    WITH usable AS (
+        FROM md_account_d
+        WHERE account_rk IS NOT NULL AND data_actual_date <= data_actual_end_date
+    ), starts AS (
+        SELECT DISTINCT {each("{}", _STATE)}, data_actual_date AS start FROM usable v
+        WHERE NOT EXISTS (
+            FROM usable o WHERE {same("o", "v", _STATE)} AND {valid("o", "v.data_actual_date - 1")}
+        )
+    )
+    SELECT {each("{}", _STATE)}, start AS data_actual_date,
+           max(data_actual_end_date) AS data_actual_end_date, count(*) AS versions
+    FROM (SELECT *, (SELECT max(start) FROM starts s
+                     WHERE {same("s", "v", _STATE)} AND start <= v.data_actual_date) AS start
+          FROM usable v)
+    GROUP BY ALL
+"""
+
 BALANCE_SNAPSHOT_UPSERT = f"""
     WITH fixes AS {_WINNING_FIXES}
     SELECT on_date, account_rk, balance_out, fix_id,

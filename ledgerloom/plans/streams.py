@@ -5,67 +5,67 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.plans.defaults import QUARTER_END, REPORT_DATE, workbench
+from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming import intake, marts, monitors
 from ledgerloom.streaming.feeds import replay
 
 
 def stream_account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turnover mart, kept current while the postings arrive."""
-    warehouse, ledger = workbench(spark, data_dir)
-    return marts.TurnoverRefresh(warehouse, ledger).catch_up(replay(ledger.postings))
+    job = marts.TurnoverRefresh(*workbench(spark, data_dir))
+    return job.catch_up(replay(spark, data_dir, "ft_posting_f"))
 
 
 def trial_balance_refresh(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """The report mart, kept current while the postings arrive; other months are as of their end."""
-    warehouse, ledger = workbench(spark, data_dir)
-    refresh = marts.TrialBalanceRefresh(warehouse, ledger, report_dates=[report_date])
-    return refresh.catch_up(replay(ledger.postings))
+    job = marts.TrialBalanceRefresh(*workbench(spark, data_dir), report_dates=[report_date])
+    return job.catch_up(replay(spark, data_dir, "ft_posting_f"))
 
 
 def stream_posting_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting of the feed once, accepted or quarantined."""
-    warehouse, ledger = workbench(spark, data_dir)
-    return intake.PostingIntake(warehouse).catch_up(replay(ledger.postings))
+    job = intake.PostingIntake(Warehouse.in_scratch(spark))
+    return job.catch_up(replay(spark, data_dir, "ft_posting_f"))
 
 
 def stream_report_file_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of each report's latest accepted edition, once all files have arrived."""
-    warehouse, ledger = workbench(spark, data_dir)
-    return intake.ReportIntake(warehouse).catch_up(replay(ledger.table("f101_files")))
+    job = intake.ReportIntake(Warehouse.in_scratch(spark))
+    return job.catch_up(replay(spark, data_dir, "f101_files"))
 
 
 def stream_account_upsert(spark: SparkSession, data_dir: str, as_of: date = QUARTER_END) -> DataFrame:
     """The accounts that are open once all changes since ``as_of`` have arrived."""
     warehouse, ledger = workbench(spark, data_dir)
-    accounts = intake.AccountIntake(warehouse).seed(ledger.accounts, as_of)
-    return accounts.catch_up(replay(ledger.table("stg_account_changes")))
+    job = intake.AccountIntake(warehouse).seed(ledger.accounts, as_of)
+    return job.catch_up(replay(spark, data_dir, "stg_account_changes"))
 
 
 def stream_posting_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's smallest and largest credit and debit."""
-    warehouse, ledger = workbench(spark, data_dir)
-    return monitors.DailyExtremes(warehouse).catch_up(replay(ledger.postings))
+    job = monitors.DailyExtremes(Warehouse.in_scratch(spark))
+    return job.catch_up(replay(spark, data_dir, "ft_posting_f"))
 
 
 def stream_intraday_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's lowest, highest and closing net inflow per day."""
-    warehouse, ledger = workbench(spark, data_dir)
-    return monitors.IntradayPositions(warehouse).catch_up(replay(ledger.postings))
+    job = monitors.IntradayPositions(Warehouse.in_scratch(spark))
+    return job.catch_up(replay(spark, data_dir, "ft_posting_f"))
 
 
 def stream_debit_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on accounts that are debited at least four times within a sliding hour."""
-    warehouse, ledger = workbench(spark, data_dir)
-    return monitors.DebitBursts(warehouse).catch_up(replay(ledger.postings))
+    job = monitors.DebitBursts(Warehouse.in_scratch(spark))
+    return job.catch_up(replay(spark, data_dir, "ft_posting_f"))
 
 
 def stream_reversal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting that its mirror image follows within seven days."""
-    warehouse, ledger = workbench(spark, data_dir)
-    return monitors.ReversalPairs(warehouse).catch_up(replay(ledger.postings))
+    job = monitors.ReversalPairs(Warehouse.in_scratch(spark))
+    return job.catch_up(replay(spark, data_dir, "ft_posting_f"))
 
 
 def stream_unfinished_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on loads that did not end within five minutes."""
-    warehouse, ledger = workbench(spark, data_dir)
-    return monitors.UnfinishedLoads(warehouse).catch_up(replay(ledger.table("lg_messages")))
+    job = monitors.UnfinishedLoads(Warehouse.in_scratch(spark))
+    return job.catch_up(replay(spark, data_dir, "lg_messages"))

@@ -20,8 +20,6 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-BROADCAST_LIMIT_BYTES = 8 * 2**20
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -50,14 +48,3 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     """A few Python tuples as a DataFrame. Going through Arrow needs no Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
-    """Ask for a broadcast of ``rows`` if its stored size is small; otherwise leave it to shuffle.
-
-    Spark cannot size the result of a join. For such rows, ``bounded_by`` names the table whose
-    size is checked instead; ``rows`` must be within a constant factor of it.
-    """
-    checked = rows if bounded_by is None else bounded_by
-    size = int(checked._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.hint("broadcast") if size <= BROADCAST_LIMIT_BYTES else rows

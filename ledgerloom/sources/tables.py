@@ -31,6 +31,11 @@ class Partitioning:
         """One partition for each calendar day of a timestamp column."""
         return cls("day", DATE, f"CAST({column} AS DATE)")
 
+    @classmethod
+    def by_week(cls, column: str) -> "Partitioning":
+        """One partition for each week of a date or timestamp column, named by its Monday."""
+        return cls("week", DATE, f"trunc({column}, 'week')")
+
     @classmethod
     def by_month(cls, column: str) -> "Partitioning":
         """One partition for each month of a date column."""
@@ -54,8 +59,10 @@ class Partitioning:
         return f"{self.column}={_NULL_PARTITION if value is None else value}"
 
 
-def write_partitions(rows: DataFrame, path: str, columns: list[str], mode: str) -> list:
-    """Write ``rows`` by ``columns`` and return the values that the first of them took.
+def write_partitions(
+    rows: DataFrame, path: str, columns: list[str], mode: str, watched: str
+) -> list[str | None]:
+    """Write ``rows`` by ``columns``, and return the few values that ``watched`` took, as text.
 
     Rebalancing gives a small partition one file and spreads a large one over many tasks. In
     overwrite mode only partitions that get rows are replaced, and only after every task has
@@ -63,7 +70,7 @@ def write_partitions(rows: DataFrame, path: str, columns: list[str], mode: str)
     """
     seen = Observation()
     spread = rows.hint("rebalance", columns[0]).observe(
-        seen, F.expr(f"collect_set(struct({columns[0]})) AS partitions")
+        seen, F.expr(f"collect_set(struct(string({watched}))) AS partitions")
     )
     writer = spread.write.mode(mode).option("partitionOverwriteMode", "dynamic")
     # Opening files is the main cost of a small write, so even a small one uses every core.
@@ -142,7 +149,8 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str) -> list:
         stored = self.partitioning.add_to(conform(rows, self.schema))
-        return write_partitions(stored, self.path, [self.partitioning.column], mode)
+        column = self.partitioning.column
+        return write_partitions(stored, self.path, [column], mode, watched=column)
 
     def _replace(self, rows: DataFrame, folders: set[str]) -> None:
         if self.partitioning is None:

@@ -1,30 +1,33 @@
 """File feeds, and the parts that all streaming jobs share.
 
 A posting may be entered weeks late and must still count, so no job sets a watermark. State that
-would then grow without end is kept in day-partitioned tables rather than in the state store, and a
+would then grow without end is kept in date-partitioned tables rather than in the state store, and a
 batch reads only the days it touches. Every batch handler can run twice with the same effect, which
 makes a restart from the checkpoint exact.
 """
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
-from dataclasses import dataclass
-from datetime import timedelta
+from collections.abc import Collection
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ledgerloom.schemas import BIGINT, conform, schema_of
+from ledgerloom.functions.days import on_days, week_start
+from ledgerloom.schemas import BIGINT, INPUT_TABLES, conform, schema_of
 from ledgerloom.scratch import scratch_path
 from ledgerloom.sources.folders import data_entries
+from ledgerloom.sources.ledger import read_table, table_path
 from ledgerloom.sources.tables import Partitioning, Table, write_partitions
 from ledgerloom.sources.warehouse import Warehouse
 
 REFRESH_INTERVAL = timedelta(seconds=60)
 
+_FILES_PER_BATCH = 4
+
 
 def read_feed(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
@@ -36,12 +39,18 @@ def read_feed(
     return reader.parquet(path)
 
 
-def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
-    """A stream that delivers a stored table's rows, unchanged, in about ``batches`` batches."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "feed")
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
-    return read_feed(spark, path, rows.schema, max(1, len(data_entries(spark, path)) // batches))
+def replay(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
+    """A stream that delivers a stored input table, unchanged, in about ``batches`` batches.
+
+    A table of many files is streamed where it lies. One of too few is first split into more.
+    """
+    path, wanted = table_path(data_dir, name), batches * _FILES_PER_BATCH
+    files = data_entries(spark, path)
+    if len(files) < wanted or not all(file.endswith(".parquet") for file in files):
+        rows, path = read_table(spark, data_dir, name), scratch_path(spark, "feed")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / wanted)).parquet(path)
+        files = data_entries(spark, path)
+    return read_feed(spark, path, INPUT_TABLES[name], math.ceil(len(files) / batches))
 
 
 class StreamingJob(ABC):
@@ -62,22 +71,19 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        """The stream whose batches ``handle`` gets; by default the feed itself."""
-        return feed.writeStream
-
     def start(self, feed: DataFrame, every: timedelta = REFRESH_INTERVAL) -> StreamingQuery:
         """Keep running, and take in what has arrived ``every`` so often."""
-        return self._sink(feed).trigger(processingTime=f"{every.total_seconds()} seconds").start()
+        return self._start(feed, processingTime=f"{every.total_seconds()} seconds")
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Take in everything that has arrived, stop, and return the result."""
-        self._sink(feed).trigger(availableNow=True).start().awaitTermination()
+        self._start(feed, availableNow=True).awaitTermination()
         return self.result()
 
-    def _sink(self, feed: DataFrame) -> DataStreamWriter:
+    def _start(self, feed: DataFrame, mode: str = "append", **trigger) -> StreamingQuery:
         checkpoint = self.warehouse.path(f"checkpoints/{self.name}")
-        return self.writer(feed).foreachBatch(self.handle).option("checkpointLocation", checkpoint)
+        writer = feed.writeStream.foreachBatch(self.handle).option("checkpointLocation", checkpoint)
+        return writer.outputMode(mode).trigger(**trigger).start()
 
 
 def batch_table(warehouse: Warehouse, name: str, schema: StructType) -> Table:
@@ -90,32 +96,46 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     table.replace(rows.withColumn("batch_id", F.lit(batch_id)), [batch_id])
 
 
-@dataclass(frozen=True)
 class Inbox:
-    """What a stream has delivered so far, stored by day and, within each day, by batch."""
+    """What a stream has delivered so far, stored by the period of ``time`` and then by batch.
 
-    table: Table
+    The period is a week unless ``daily`` is set. Late postings reach back over some forty days, and
+    a file for each of those days from every batch would soon be too many.
+    """
 
-    @classmethod
-    def of(cls, warehouse: Warehouse, name: str, schema: StructType, day: str) -> "Inbox":
-        """The inbox ``name``, whose rows belong to the calendar day of the column ``day``."""
-        return cls(warehouse.table(name, schema_of(schema, batch_id=BIGINT), Partitioning.by_day(day)))
+    def __init__(
+        self, warehouse: Warehouse, name: str, schema: StructType, time: str, daily: bool = False
+    ):
+        self._time = time
+        self._daily = daily
+        self._split = Partitioning.by_day(time) if daily else Partitioning.by_week(time)
+        self.table = warehouse.table(name, schema_of(schema, batch_id=BIGINT), self._split)
 
-    def land(self, rows: DataFrame, batch_id: int) -> list:
+    def land(self, rows: DataFrame, batch_id: int) -> list[date | None]:
         """Store a batch's rows and return their days. A replayed batch overwrites itself."""
-        table, split = self.table, self.table.partitioning
-        stamped = split.add_to(conform(rows.withColumn("batch_id", F.lit(batch_id)), table.schema))
-        return write_partitions(stamped, table.path, [split.column, "batch_id"], "overwrite")
-
-    def land_unseen(self, rows: DataFrame, batch_id: int, key: str) -> list:
+        stamped = conform(rows.withColumn("batch_id", F.lit(batch_id)), self.table.schema)
+        days = write_partitions(
+            self._split.add_to(stamped),
+            self.table.path,
+            [self._split.column, "batch_id"],
+            "overwrite",
+            watched=f"date({self._time})",
+        )
+        return [day and date.fromisoformat(day) for day in days]
+
+    def land_unseen(self, rows: DataFrame, batch_id: int, key: str) -> list[date | None]:
         """Like ``land``, but each ``key`` only once ever.
 
         Copies of a row share its day, so only the batch's own days are searched for them.
         """
-        days = self.table.partitioning.values_in(rows)
+        days = Partitioning.by_day(self._time).values_in(rows)
         seen = self.read(days).where(f"batch_id < {batch_id}").select(key)
         return self.land(rows.dropDuplicates([key]).join(seen, key, "left_anti"), batch_id)
 
-    def read(self, days: Iterable | None = None) -> DataFrame:
+    def read(self, days: Collection[date | None] | None = None) -> DataFrame:
         """The rows of the given days, or of all, with the ``batch_id`` that brought them."""
-        return self.table.read(days)
+        if days is None or self._daily:
+            return self.table.read(days)
+        weeks = {day and week_start(day) for day in days}
+        undated = F.col(self._time).isNull()
+        return self.table.read(weeks).where(undated | on_days(self._time, filter(None, days)))

@@ -24,7 +24,7 @@ class PostingIntake(StreamingJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "posting_intake")
-        self.accepted = Inbox.of(warehouse, "accepted_postings", _CHECKED_POSTINGS, "oper_date")
+        self.accepted = Inbox(warehouse, "accepted_postings", _CHECKED_POSTINGS, "oper_date", daily=True)
         self.quarantine = batch_table(warehouse, "quarantined_postings", _CHECKED_POSTINGS)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:

@@ -32,7 +32,7 @@ class TurnoverRefresh(StreamingJob):
         super().__init__(warehouse, "marts")
         self._ledger = ledger
         self._rules = rules
-        self._inbox = Inbox.of(warehouse, "inbox_daily_sums", _DAILY_SUMS, "on_date")
+        self._inbox = Inbox(warehouse, "inbox_daily_sums", _DAILY_SUMS, "on_date")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch's sums, and replace its days in the mart."""

@@ -4,14 +4,15 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.functions.days import ONE_DAY, on_days
+from ledgerloom.functions.days import ONE_DAY, on_days, week_start
 from ledgerloom.operators import intraday, logs
 from ledgerloom.operators.matching import REVERSAL_WINDOW, mirror_pairs, transfers
 from ledgerloom.operators.postings import EXTREMES, dated_legs, extremes_by_day
 from ledgerloom.schemas import BIGINT, DATE, MONEY, POSTINGS, TEXT, TIME, schema_of
 from ledgerloom.scratch import Scratch
+from ledgerloom.session import setting
 from ledgerloom.sources.tables import Partitioning
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.feeds import Inbox, StreamingJob, append_once, batch_table
@@ -39,10 +40,6 @@ class DailyExtremes(StreamingJob):
         schema = schema_of(transaction_date=DATE, **dict.fromkeys(EXTREMES, MONEY), posting_rows=BIGINT)
         self.table = warehouse.table("daily_extremes", schema, Partitioning.by_month("transaction_date"))
 
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        """Every batch brings the figures of all days."""
-        return extremes_by_day(feed).writeStream.outputMode("complete")
-
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Store the figures as they stand after one batch."""
         self.table.replace(batch)
@@ -51,13 +48,18 @@ class DailyExtremes(StreamingJob):
         """One row per day with a posting."""
         return self.table.read()
 
+    def _start(self, feed: DataFrame, **trigger) -> StreamingQuery:
+        # Every state partition is committed in every batch, and so few rows need only two.
+        with setting(feed.sparkSession, "spark.sql.shuffle.partitions", "2"):
+            return super()._start(extremes_by_day(feed), "complete", **trigger)
+
 
 class IntradayPositions(StreamingJob):
     """Each account's lowest, highest and closing net inflow of the day."""
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "intraday_positions")
-        self._inbox = Inbox.of(warehouse, "inbox_intraday_positions", POSTINGS, "oper_date")
+        self._inbox = Inbox(warehouse, "inbox_intraday_positions", POSTINGS, "oper_date")
         schema = schema_of(
             account_rk=BIGINT,
             on_date=DATE,
@@ -92,9 +94,9 @@ class DebitBursts(StreamingJob):
         self._at_least = at_least
         debits = schema_of(posting_id=BIGINT, oper_date=TIME, debet_account_rk=BIGINT, debet_amount=MONEY)
         self._columns = debits.names
-        self._inbox = Inbox.of(warehouse, "inbox_debit_bursts", debits, "oper_date")
+        self._inbox = Inbox(warehouse, "inbox_debit_bursts", debits, "oper_date")
         schema = schema_of(account_rk=BIGINT, window_start=TIME, postings=BIGINT, debet_amount=MONEY)
-        self.table = warehouse.table("debit_bursts", schema, Partitioning.by_day("window_start"))
+        self.table = warehouse.table("debit_bursts", schema, Partitioning.by_week("window_start"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Recount the windows of one batch's accounts, on the days where those windows start."""
@@ -105,8 +107,10 @@ class DebitBursts(StreamingJob):
         nearby = self._inbox.read({*starts, *(day + ONE_DAY for day in starts)})
         accounts = debits.select("debet_account_rk").distinct()
         bursts = intraday.debit_bursts(nearby.join(accounts, "debet_account_rk", "left_semi"), self._at_least)
-        others = self.table.read(starts).join(accounts.toDF("account_rk"), "account_rk", "left_anti")
-        self.table.replace(others.unionByName(bursts.where(on_days("window_start", starts))))
+        recounted = on_days("window_start", starts)
+        is_replaced = recounted & F.expr("account_rk = debet_account_rk")
+        others = self.table.read(map(week_start, starts)).join(accounts, is_replaced, "left_anti")
+        self.table.replace(others.unionByName(bursts.where(recounted)))
 
     def result(self) -> DataFrame:
         """One alert per account and window."""
@@ -118,7 +122,7 @@ class ReversalPairs(StreamingJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "reversal_pairs")
-        self._inbox = Inbox.of(warehouse, "inbox_reversal_pairs", POSTINGS, "oper_date")
+        self._inbox = Inbox(warehouse, "inbox_reversal_pairs", POSTINGS, "oper_date")
         schema = schema_of(original_id=BIGINT, reversal_id=BIGINT, delay_micros=BIGINT)
         self.table = batch_table(warehouse, "reversal_pairs", schema)
 
@@ -144,20 +148,21 @@ class UnfinishedLoads(StreamingJob):
     def __init__(self, warehouse: Warehouse, allowed: timedelta = timedelta(minutes=5)):
         super().__init__(warehouse, "unfinished_loads")
         self._allowed = allowed
-        self._inbox = Inbox.of(warehouse, "inbox_load_steps", _LOAD_STEPS, "backend_start")
+        self._inbox = Inbox(warehouse, "inbox_load_steps", _LOAD_STEPS, "backend_start")
         self._clock = warehouse.table("load_log_clock", schema_of(date_time=TIME))
         self._suspects = warehouse.table(
             "suspect_loads",
             schema_of(_LOAD_ALERTS, backend_start=TIME),
-            Partitioning.by_day("backend_start"),
+            Partitioning.by_week("backend_start"),
         )
         self.table = warehouse.table("load_alerts", _LOAD_ALERTS, Partitioning.by_month("started_at"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        """Re-examine the sessions that began on one batch's days, and move the clock on."""
+        """Re-examine all sessions from the weeks of one batch's sessions, and move the clock on."""
         days = self._inbox.land(logs.load_steps(batch).where("step IN ('begin', 'end')"), batch_id)
-        runs = logs.load_runs(self._inbox.read(days))
-        self._suspects.replace(logs.suspect_loads(runs, self._allowed), days)
+        weeks = {day and week_start(day) for day in days}
+        runs = logs.load_runs(self._inbox.table.read(weeks))
+        self._suspects.replace(logs.suspect_loads(runs, self._allowed), weeks)
         self._clock.append(batch.agg(F.max("date_time").alias("date_time")))
         now = self._clock.read().agg(F.max("date_time")).first()[0]
         if now is not None:

@@ -12,6 +12,7 @@ from ledgerloom.functions.days import days_between, month_start, parse_day
 from ledgerloom.jobs import loads, transfers
 from ledgerloom.jobs.audit import last_id
 from ledgerloom.jobs.month_close import close_month
+from ledgerloom.operators.joins import rows_not_in
 from ledgerloom.plans.catalogue import all_plans
 from ledgerloom.rules import Rules
 from ledgerloom.schemas import POSTINGS
@@ -92,8 +93,8 @@ def _refresh(call: Call) -> None:
 
 
 def _export_report(call: Call) -> None:
-    """Export the stored trial balances as CSV."""
-    transfers.export_csv(call.warehouse, call.warehouse.report.read(), call.options.path)
+    """Export the stored trial balances as CSV, in one file."""
+    transfers.export_report(call.warehouse, call.options.path)
 
 
 def _export_extremes(call: Call) -> None:
@@ -111,7 +112,7 @@ def _import_report(call: Call) -> DataFrame:
     """Append an exported, perhaps edited, report to the clone and show the rows that differ."""
     warehouse = call.warehouse
     transfers.import_csv(warehouse, call.options.path, warehouse.report_clone)
-    return transfers.rows_not_in(warehouse.report_clone.read(), warehouse.report.read())
+    return rows_not_in(warehouse.report_clone.read(), warehouse.report.read())
 
 
 def _import_files(call: Call) -> DataFrame:

@@ -25,7 +25,9 @@ def balance_snapshots(warehouse: Warehouse) -> Table:
 
 def refused_changes(warehouse: Warehouse) -> Table:
     """Account changes that were set aside, with the reason."""
-    return warehouse.table("refused_account_changes", schema_of(schemas.ACCOUNT_CHANGES, reason=TEXT))
+    return warehouse.table(
+        "refused_account_changes", schema_of(schemas.ACCOUNT_CHANGES, reason=TEXT)
+    )
 
 
 def refused_fixes(warehouse: Warehouse) -> Table:

@@ -11,7 +11,7 @@ from ledgerloom.functions.days import days_of_month
 from ledgerloom.functions.money import total_or_zero
 from ledgerloom.jobs.audit import log_message
 from ledgerloom.jobs.loads import load_reports, load_turnover
-from ledgerloom.jobs.transfers import check_copy, export_csv, import_csv
+from ledgerloom.jobs.transfers import check_copy, export_report, import_csv
 from ledgerloom.operators.logs import ERROR
 from ledgerloom.rules import STANDARD, Rules
 from ledgerloom.sources.ledger import Ledger
@@ -43,7 +43,7 @@ def close_month(
     with _step(warehouse, "load report"):
         load_reports(warehouse, ledger, [report_date], rules)
     with _step(warehouse, "export report"):
-        export_csv(warehouse, warehouse.report.read(), export)
+        export_report(warehouse, export)
     with _step(warehouse, "import report"):
         import_csv(warehouse, export, warehouse.report_clone, replace=True)
     with _step(warehouse, "compare"):

@@ -7,8 +7,9 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.functions.days import parse_day
 from ledgerloom.jobs.audit import logged_imports, logged_transfer
+from ledgerloom.operators.joins import rows_not_in
 from ledgerloom.operators.postings import extremes_on
-from ledgerloom.schemas import IMPORTED_REPORT
+from ledgerloom.schemas import IMPORTED_REPORT, REPORT_LINE
 from ledgerloom.scratch import Scratch, materialize
 from ledgerloom.sources.catalog import run_query
 from ledgerloom.sources.csv_files import read_csv, write_csv
@@ -29,6 +30,12 @@ def export_csv(warehouse: Warehouse, rows: DataFrame, path: str) -> StructType:
     return rows.schema
 
 
+def export_report(warehouse: Warehouse, path: str) -> StructType:
+    """Export the stored reports as one sorted file; the chart of accounts bounds their size."""
+    in_order = warehouse.report.read().coalesce(1).sortWithinPartitions("from_date", *REPORT_LINE)
+    return export_csv(warehouse, in_order, path)
+
+
 def export_extremes(warehouse: Warehouse, ledger: Ledger, day_text: str, path: str) -> StructType:
     """Export the smallest and largest credit and debit of a day given as YYYY-MM-DD."""
     return export_csv(warehouse, extremes_on(ledger.postings, [parse_day(day_text)]), path)
@@ -77,11 +84,6 @@ def screen_report_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return verdicts
 
 
-def rows_not_in(copy: DataFrame, original: DataFrame) -> DataFrame:
-    """The distinct rows of ``copy`` that ``original`` lacks; columns match by name, nulls match."""
-    return copy.subtract(original.select(copy.columns))
-
-
 def check_copy(copy: DataFrame, original: DataFrame) -> None:
     """Raise ``TransferMismatch`` if ``copy`` holds a row that ``original`` lacks."""
     strangers = rows_not_in(copy, original).count()

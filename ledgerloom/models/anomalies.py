@@ -46,14 +46,12 @@ def rank_anomalies(ledger: Ledger) -> DataFrame:
         model = scratch.save(_surprises(scratch.save(_histograms(binned))))
         for aspect in ASPECTS:
             # Stored apart, so that the small histograms can be broadcast even if one is large.
-            own = broadcast_if_small(scratch.save(model.where(F.col("aspect") == aspect).drop("aspect")))
             key = [f"{aspect}_context", f"{aspect}_value"]
-            judged = judged.join(own.toDF(*key, f"{aspect}_surprise"), key, "left")
-        scored = materialize(
-            judged.selectExpr(
-                "posting_id", f"{score} AS score", f"greatest({reasons}).aspect AS reason", *surprises
-            )
-        )
+            bins = model.where(F.col("aspect") == aspect).drop("aspect")
+            stored = scratch.save(bins.toDF(*key, f"{aspect}_surprise"))
+            judged = judged.join(broadcast_if_small(stored), key, "left")
+        verdict = f"{score} AS score", f"greatest({reasons}).aspect AS reason"
+        scored = materialize(judged.selectExpr("posting_id", *verdict, *surprises))
     falling = scored.withColumn("falling", -F.col("score"))
     ranked = scan(falling, [], ["falling", "posting_id"], anomaly_rank=position())
     return ranked.select("posting_id", "anomaly_rank", "score", "reason", *surprises)

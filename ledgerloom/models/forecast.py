@@ -11,7 +11,7 @@ from statistics import median
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.days import day_of, month_end, on_days
+from ledgerloom.functions.days import month_end, on_days
 from ledgerloom.operators.ledger_views import with_ledger_account
 from ledgerloom.operators.postings import distinct_postings
 from ledgerloom.scratch import materialize
@@ -24,10 +24,16 @@ _CREDIBLE_POSTINGS = 200
 
 
 def forecast_activity(ledger: Ledger, history: Sequence[date], future: Sequence[date]) -> DataFrame:
-    """``predicted_postings`` per ledger account and ``future`` day, from the ``history`` days only."""
-    past = ledger.postings.where(on_days("oper_date", history)).withColumn("on_date", day_of("oper_date"))
-    credits = distinct_postings(past, "on_date", "credit_account_rk AS account_rk")
-    counts = materialize(with_ledger_account(credits, ledger).groupBy("ledger_account", "on_date").count())
+    """``predicted_postings`` per ledger account and ``future`` day, learned from ``history``."""
+    past = ledger.postings.where(on_days("oper_date", history))
+    credits = distinct_postings(
+        past, "date(oper_date) AS on_date", "credit_account_rk AS account_rk"
+    )
+    counts = materialize(
+        with_ledger_account(credits.groupBy("account_rk", "on_date").count(), ledger)
+        .groupBy("ledger_account", "on_date")
+        .agg(F.sum("count").alias("count"))
+    )
 
     volumes = dict.fromkeys(history, 0) | dict(counts.groupBy("on_date").sum("count").collect())
     overall = sum(volumes.values()) or 1
@@ -39,16 +45,17 @@ def forecast_activity(ledger: Ledger, history: Sequence[date], future: Sequence[
         f"(DATE'{day}', {volume / overall}D, {weekday_shares[day.weekday()]}D)"
         for day, volume in expected_volumes(volumes, future).items()
     )
-    by_weekday = ", ".join(f"sum(if(weekday(on_date) = {weekday}, count, 0))" for weekday in WEEKDAYS)
+    by_weekday = ", ".join(
+        f"sum(if(weekday(on_date) = {weekday}, count, 0))" for weekday in WEEKDAYS
+    )
     own_pattern = f"""(by_weekday[weekday(on_date)] + {_CREDIBLE_POSTINGS})
                       / (postings * weekday_share + {_CREDIBLE_POSTINGS})"""
     return (
         counts.groupBy("ledger_account")
         .agg(F.sum("count").alias("postings"), F.expr(f"array({by_weekday}) AS by_weekday"))
         .selectExpr("*", f"inline(array({calendar})) AS (on_date, day_share, weekday_share)")
-        .selectExpr(
-            "ledger_account", "on_date", f"postings * day_share * {own_pattern} AS predicted_postings"
-        )
+        .withColumn("predicted_postings", F.expr(f"postings * day_share * {own_pattern}"))
+        .select("ledger_account", "on_date", "predicted_postings")
     )
 
 

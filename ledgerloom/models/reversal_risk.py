@@ -14,9 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.days import day_of
-from ledgerloom.operators.matching import IS_TRANSFER, REVERSAL_WINDOW, mirror_pairs
-from ledgerloom.operators.postings import TRANSFER
-from ledgerloom.scratch import Scratch
+from ledgerloom.operators.matching import IS_TRANSFER, REVERSAL_WINDOW, reversed_postings
 
 
 class Feature(NamedTuple):
@@ -26,14 +24,23 @@ class Feature(NamedTuple):
     levels: int
 
 
-FEATURES = (
-    Feature("hour(oper_date)", 24),
-    Feature("int(weekday(oper_date) >= 5)", 2),
-    Feature("int(debet_amount % 100 = 0) + 2 * int(credit_amount % 100 = 0)", 4),
-    Feature("int(debet_amount = credit_amount)", 2),
-    Feature("least(int(log10(greatest(debet_amount, 1))), 6)", 7),
-    Feature("coalesce(int(sign(datediff(date(entered_at), date(oper_date)) - 1)) + 1, 3)", 4),
-)
+def _in_hundreds(amount: str) -> str:
+    return f"int(bigint({amount}) % 100 = 0 AND bigint({amount}) = {amount})"
+
+
+FEATURES = {
+    "hour": Feature("hour(oper_date)", 24),
+    "weekend": Feature("int(weekday(oper_date) >= 5)", 2),
+    "even_sums": Feature(
+        f"{_in_hundreds('debet_amount')} + 2 * {_in_hundreds('credit_amount')}", 4
+    ),
+    "equal_sides": Feature("int(debet_amount = credit_amount)", 2),
+    "digits": Feature("least(int(log10(greatest(debet_amount, 1))), 6)", 7),
+    # Entered by the day of booking, on the next day, later still, or at an unknown time.
+    "lateness": Feature(
+        "nvl(int(sign(datediff(date(entered_at), date(oper_date)) - 1)) + 1, 3)", 4
+    ),
+}
 
 _PENALTY = 1.0
 _MAX_NEWTON_STEPS = 100
@@ -50,24 +57,23 @@ class ReversalModel:
     def train(cls, postings: DataFrame, before: date) -> "ReversalModel":
         """Learn from the postings whose outcome is known when the day ``before`` begins."""
         known = postings.where(IS_TRANSFER).where(day_of("oper_date") < F.lit(before))
-        levels = f"array({', '.join(feature.level for feature in FEATURES)}) AS levels"
-        with Scratch(postings.sparkSession) as scratch:
-            past = scratch.save(known.select("posting_id", "oper_date", "entered_at", *TRANSFER).distinct())
-            settled = past.where(day_of("oper_date") < F.lit(before - REVERSAL_WINDOW))
-            undone = mirror_pairs(settled, past).selectExpr("original_id AS posting_id", "1 AS undone")
-            cells = (
-                settled.selectExpr("posting_id", levels)
-                .join(undone.distinct(), "posting_id", "left")
-                .groupBy("levels")
-                .agg(F.count("*"), F.count("undone"))
-                .collect()
-            )
+        levels = (f"{feature.level} AS {name}" for name, feature in FEATURES.items())
+        settled = known.where(day_of("oper_date") < F.lit(before - REVERSAL_WINDOW))
+        undone = reversed_postings(known).withColumn("undone", F.lit(True))
+        cells = (
+            settled.selectExpr("posting_id", *levels)
+            .dropDuplicates(["posting_id"])
+            .join(undone, "posting_id", "left")
+            .groupBy(F.array(*FEATURES))
+            .agg(F.count("*"), F.count("undone"))
+            .collect()
+        )
         return cls._fit(sorted(cells))
 
     @classmethod
     def _fit(cls, cells: list) -> "ReversalModel":
-        """Newton's method with a ridge penalty, on rows of (levels, postings, reversed postings)."""
-        starts = np.cumsum([1, *(feature.levels for feature in FEATURES)])
+        """Newton's method with a ridge penalty, on rows of (levels, postings, reversals)."""
+        starts = np.cumsum([1, *(feature.levels for feature in FEATURES.values())])
         design = np.zeros((len(cells), starts[-1]))
         for row, (levels, _, _) in zip(design, cells, strict=True):
             row[[0, *(starts[:-1] + levels)]] = 1
@@ -88,7 +94,7 @@ class ReversalModel:
         """The ``risk`` of each posting, from 0 to 1; it is 0 for one that cannot be mirrored."""
         terms = (
             f"array({', '.join(f'{weight}D' for weight in weights)})[{feature.level}]"
-            for feature, weights in zip(FEATURES, self.weights, strict=True)
+            for feature, weights in zip(FEATURES.values(), self.weights, strict=True)
         )
         log_odds = " + ".join([f"{self.intercept}D", *terms])
         risk = f"if({IS_TRANSFER}, 1 / (1 + exp(-({log_odds}))), 0D) AS risk"

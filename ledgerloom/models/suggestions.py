@@ -35,12 +35,12 @@ def suggest_credit_accounts(postings: DataFrame, before: date, places: int = 3)
         F.desc("last_paid"),
         "credit_account_rk",
     )
-    suggested = F.slice(F.array_distinct(F.concat("own", popular)), 1, places)
+    suggested = F.slice(F.array_distinct(F.concat("own.credit_account_rk", popular)), 1, places)
     return (
         payees.withColumn("rank", F.row_number().over(ranking))
         .where(f"rank <= {places}")
         .groupBy("debet_account_rk")
-        .agg(F.expr("sort_array(collect_list(struct(rank, credit_account_rk))).credit_account_rk AS own"))
+        .agg(F.expr("sort_array(collect_list(struct(rank, credit_account_rk))) AS own"))
         .select("debet_account_rk", F.posexplode(suggested).alias("index", "credit_account_rk"))
         .selectExpr("debet_account_rk", "index + 1 AS place", "credit_account_rk")
     )

@@ -211,7 +211,9 @@ def unexplained_snapshots(ledger: Ledger) -> DataFrame:
 
     Windows see at most two rows of an account per calendar day.
     """
-    dated = distinct_postings(ledger.postings.where("oper_date IS NOT NULL"), "oper_date", *TRANSFER)
+    dated = distinct_postings(
+        ledger.postings.where("oper_date IS NOT NULL"), "oper_date", *TRANSFER
+    )
     events = snapshots(ledger.balances).unionByName(daily_sums(dated), allowMissingColumns=True)
     by_day = Window.partitionBy("account_rk").orderBy("on_date")
     expected = _moved("previous.balance_out", "net_debit - previous.net_debit")
@@ -276,7 +278,9 @@ def open_debits(ledger: Ledger, first: date, as_of: date) -> DataFrame:
     )
 
 
-def dormant_accounts(ledger: Ledger, as_of: date, idle: timedelta = timedelta(days=30)) -> DataFrame:
+def dormant_accounts(
+    ledger: Ledger, as_of: date, idle: timedelta = timedelta(days=30)
+) -> DataFrame:
     """Accounts open on ``as_of`` whose last posting, if any, lies at least ``idle`` back."""
     known = F.col("on_date") <= F.lit(as_of)
     activity = (

@@ -42,7 +42,8 @@ def dropped_legs(ledger: Ledger) -> DataFrame:
                       WHEN standing = {_KNOWN} THEN 'no_valid_version'
                       WHEN standing = {_VALID} THEN 'old_version'
                       WHEN amount IS NULL THEN 'no_amount'
-                      WHEN standing = {_COUNTED} AND side = 'debit' THEN 'debit_not_converted' END"""
+                      WHEN standing = {_COUNTED} AND side = 'debit' THEN 'debit_not_converted'
+                 END"""
     dated = ledger.postings.withColumn("on_date", day_of("oper_date"))
     all_legs = legs(distinct_postings(dated, "on_date", *TRANSFER))
     standings = broadcast_if_small(materialize(_standings(ledger)))
@@ -96,7 +97,9 @@ def unreported_accounts(ledger: Ledger, report_date: date) -> DataFrame:
                      WHEN count_if(valid AND in_chart AND has_currency) = 0 THEN 'no_currency'
                      ELSE 'reported' END AS reason"""
     reasons = (
-        ledger.accounts.withColumns({"valid": valid_on(report_date), "ledger_account": ledger_code()})
+        ledger.accounts.withColumns(
+            {"valid": valid_on(report_date), "ledger_account": ledger_code()}
+        )
         .join(valid_keys(ledger.chart, "ledger_account", "in_chart"), "ledger_account", "left")
         .join(valid_keys(ledger.currencies, "currency_rk", "has_currency"), "currency_rk", "left")
         .groupBy("account_rk")
@@ -111,9 +114,11 @@ def unreported_accounts(ledger: Ledger, report_date: date) -> DataFrame:
 
 
 def unbalanced_postings(ledger: Ledger, tolerance: int = 1) -> DataFrame:
-    """Postings that lack an amount, or whose sides differ by more than ``tolerance`` roubles."""
-    dated = ledger.postings.withColumn("on_date", day_of("oper_date"))
-    rated = distinct_postings(dated, "on_date", *TRANSFER)
+    """Postings that lack an amount, or whose sides differ by more than ``tolerance`` roubles.
+
+    Findings are rare, so copies are removed from them rather than from all postings.
+    """
+    rated = ledger.postings.withColumn("on_date", day_of("oper_date"))
     in_force = InForce(ledger, "currency_rk")
     for side in ("credit_", "debet_"):
         rated = in_force.attributes_and_rate(rated, side)
@@ -128,6 +133,7 @@ def unbalanced_postings(ledger: Ledger, tolerance: int = 1) -> DataFrame:
         .withColumn("difference", money(or_zero("credit_rub") - or_zero("debit_rub")))
         .withColumn("finding", F.expr(finding))
         .where("finding IS NOT NULL")
+        .distinct()
     )
 
 
@@ -137,16 +143,22 @@ def unusual_debits(postings: DataFrame, deviations: int = 10, min_postings: int
     Only positive debits count, on accounts with at least ``min_postings``. Both medians are exact.
     """
     positive = postings.where("debet_account_rk IS NOT NULL AND debet_amount > 0")
-    debits = materialize(distinct_postings(positive, "debet_account_rk AS account_rk", "debet_amount"))
+    debits = materialize(
+        distinct_postings(positive, "debet_account_rk AS account_rk", "debet_amount")
+    )
     usual = materialize(
-        medians(debits, "account_rk", "debet_amount")
+        medians(debits, "account_rk", "debet_amount", "posting_id")
         .where(f"terms >= {min_postings}")
         .selectExpr("account_rk", "median AS median_amount")
     )
     excess = F.col("debet_amount") - F.col("median_amount")
-    distances = join_skewed(debits, usual, ["account_rk"]).withColumn("distance", money(F.abs(excess)))
-    spreads = medians(distances, "account_rk", "distance")
-    norms = materialize(usual.join(spreads.withColumnRenamed("median", "median_deviation"), "account_rk"))
+    distances = join_skewed(debits, usual, ["account_rk"]).withColumn(
+        "distance", money(F.abs(excess))
+    )
+    spreads = medians(distances, "account_rk", "distance", "posting_id")
+    norms = materialize(
+        usual.join(spreads.withColumnRenamed("median", "median_deviation"), "account_rk")
+    )
     return (
         join_skewed(debits, norms, ["account_rk"])
         .where(excess > F.col("median_deviation") * deviations)
@@ -160,7 +172,9 @@ def monetary_unit_sample(ledger: Ledger, interval: int = 1_000_000) -> DataFrame
     A posting's chance is proportional to its value, and one worth a whole interval is certain.
     """
     dated = ledger.postings.withColumn("on_date", day_of("oper_date"))
-    credits = distinct_postings(dated, "on_date", "credit_account_rk AS account_rk", "credit_amount")
+    credits = distinct_postings(
+        dated, "on_date", "credit_account_rk AS account_rk", "credit_amount"
+    )
     value = money(F.abs(in_roubles(or_zero("credit_amount"))))
     rated = InForce(ledger, "currency_rk").attributes_and_rate(credits)
     values = materialize(rated.select("posting_id", value.alias("value_rub")))
@@ -170,7 +184,8 @@ def monetary_unit_sample(ledger: Ledger, interval: int = 1_000_000) -> DataFrame
             "posting_id",
             "value_rub",
             "CAST(running_rub AS decimal(28,8)) AS running_rub",
-            f"running_rub DIV {interval} - (running_rub - value_rub) DIV {interval} AS hits",
+            f"bigint(running_rub) DIV {interval} - bigint(running_rub - value_rub) DIV {interval}"
+            " AS hits",
         )
         .where("hits > 0")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import read_date, read_money
+from ledgerloom.operators.joins import join_skewed
 from ledgerloom.operators.versions import END, OPEN_END, START, in_force_on
 from ledgerloom.schemas import ACCOUNT_ATTRIBUTES, ACCOUNT_CHANGES, conform
 
@@ -19,7 +20,8 @@ def checked_changes(changes: DataFrame, latest: date | None = OPEN_END) -> DataF
     reason = f"""CASE WHEN account_rk IS NULL THEN 'no_account'
                       WHEN effective_date IS NULL THEN 'no_date'
                       WHEN {too_late} THEN 'date_too_late'
-                      WHEN (change_type IN ('{UPDATE}', '{CLOSE}')) IS NOT TRUE THEN 'bad_type' END"""
+                      WHEN (change_type IN ('{UPDATE}', '{CLOSE}')) IS NOT TRUE THEN 'bad_type'
+                 END"""
     return changes.withColumn("reason", F.expr(reason))
 
 
@@ -40,10 +42,11 @@ def merged_history(versions: DataFrame, changes: DataFrame) -> DataFrame:
         .drop("change_type")
     )
     takeovers = changes.groupBy("account_rk").agg(F.min("effective_date").alias("takeover"))
+    straddles = f"{START} < takeover AND {END} >= takeover"
     kept = (
-        versions.join(takeovers, "account_rk", "left")
+        join_skewed(versions, takeovers, ["account_rk"], "left")
         .where(f"({START} >= takeover) IS NOT TRUE")
-        .withColumn(END, F.expr(f"if({START} < takeover AND {END} >= takeover, takeover - 1, {END})"))
+        .withColumn(END, F.expr(f"if({straddles}, takeover - 1, {END})"))
         .drop("takeover")
     )
     return kept.unionByName(added, allowMissingColumns=True)
@@ -63,7 +66,7 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
 
 
 def checked_fixes(fixes: DataFrame) -> DataFrame:
-    """Read hand-keyed fixes into ``fix_date`` and ``fix_amount``, or give the ``reason`` why not."""
+    """Read hand-keyed fixes into ``fix_date`` and ``fix_amount``, or add a ``reason``."""
     reason = """CASE WHEN account_rk IS NULL THEN 'no_account'
                      WHEN fix_date IS NULL THEN 'bad_date'
                      WHEN fix_amount IS NULL THEN 'bad_amount' END"""

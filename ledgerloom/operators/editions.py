@@ -36,7 +36,7 @@ def latest_editions(lines: DataFrame) -> DataFrame:
 
 
 def consolidate(lines: DataFrame) -> DataFrame:
-    """The latest editions added up to one trial balance per period, with the number of ``files``."""
+    """The latest editions added up to one trial balance per period, counting the ``files``."""
     return (
         latest_editions(lines)
         .where("line_no > 1")

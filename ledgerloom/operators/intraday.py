@@ -1,7 +1,5 @@
 """What happens on an account within a day: its running position, and bursts of debits."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +7,8 @@ from ledgerloom.functions.money import money, total, total_or_zero
 from ledgerloom.operators.ordered import scan, sum_so_far
 from ledgerloom.operators.postings import distinct_postings
 
-BURST_WINDOW = timedelta(hours=1)
-BURST_SLIDE = timedelta(minutes=15)
+BURST_WINDOW = "1 hour"
+BURST_SLIDE = "15 minutes"
 
 
 def net_inflows(dated_legs: DataFrame) -> DataFrame:
@@ -42,9 +40,7 @@ def intraday_positions(inflows: DataFrame) -> DataFrame:
 def debit_bursts(postings: DataFrame, at_least: int = 4) -> DataFrame:
     """The sliding windows in which an account is debited by ``at_least`` different postings."""
     usable = postings.dropna(subset=["oper_date", "debet_account_rk"])
-    window = F.window(
-        "oper_date", f"{BURST_WINDOW.total_seconds()} seconds", f"{BURST_SLIDE.total_seconds()} seconds"
-    )
+    window = F.window("oper_date", BURST_WINDOW, BURST_SLIDE)
     return (
         distinct_postings(usable, "oper_date", "debet_account_rk AS account_rk", "debet_amount")
         .select("account_rk", window["start"].alias("window_start"), "debet_amount")

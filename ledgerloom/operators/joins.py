@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.schemas import quoted
+
 BROADCAST_LIMIT_BYTES = 8 * 2**20
 
 
@@ -32,3 +34,16 @@ def join_skewed(
     twins = {key: f"_other_{key}" for key in keys}
     condition = " AND ".join([*(f"{key} <=> {twin}" for key, twin in twins.items()), f"({also})"])
     return rows.join(other.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
+
+
+def rows_not_in(copy: DataFrame, original: DataFrame) -> DataFrame:
+    """The distinct rows of ``copy`` that ``original`` lacks; columns match by name, nulls match.
+
+    This is SQL's EXCEPT as one aggregate. Spark plans EXCEPT as an anti join, which would send all
+    copies of a row to one task; here they collapse before the shuffle.
+    """
+    columns = [quoted(name) for name in copy.columns]
+    known = original.selectExpr(*columns, "true AS _known")
+    tagged = copy.selectExpr(*columns, "false AS _known").union(known)
+    compared = tagged.groupBy(*columns).agg(F.bool_or("_known").alias("_known"))
+    return compared.where("NOT _known").drop("_known")

@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.days import DATE_SHAPE, micros_between
+from ledgerloom.functions.days import DATE_SHAPE, day_of, micros_between
 from ledgerloom.functions.text import pieces, read_date
 from ledgerloom.operators.ordered import chain_links, max_so_far, scan, sum_so_far
 
@@ -60,7 +60,9 @@ def reassemble_messages(log: DataFrame, width: int = MESSAGE_WIDTH) -> DataFrame
     A row continues the one before it in its session if that one is full and has the same time.
     Runs are found without the text, and only continuing rows are grouped.
     """
-    outline = log.selectExpr(*SESSION, "record_id", "date_time", f"length(message) = {width} AS full")
+    outline = log.selectExpr(
+        *SESSION, "record_id", "date_time", f"length(message) = {width} AS full"
+    )
     continues = F.expr("before.full AND before.date_time = date_time")
     links = chain_links(outline, SESSION, ["record_id"], continues).selectExpr(
         "record_id", "first.record_id AS first_id"
@@ -103,6 +105,7 @@ def load_runs(steps: DataFrame) -> DataFrame:
     'emptied' if it got as far as the insert, and 'aborted' otherwise.
     """
     own_begin = max_so_far(F.expr("if(step = 'begin', record_id, NULL)"))
+    first_end = "min(struct(record_id, date_time, rows_inserted)) FILTER (WHERE step = 'end')"
     return (
         scan(steps.where("step IS NOT NULL"), SESSION, ["record_id"], begin_id=own_begin)
         .where("begin_id IS NOT NULL")
@@ -111,9 +114,7 @@ def load_runs(steps: DataFrame) -> DataFrame:
             F.expr("max(date_time) FILTER (WHERE step = 'begin') AS started_at"),
             F.expr("max(load_date) AS load_date"),
             F.expr("bool_or(step = 'insert') AS reached_insert"),
-            F.expr(
-                "min(struct(record_id, date_time, rows_inserted)) FILTER (WHERE step = 'end') AS finish"
-            ),
+            F.expr(f"{first_end} AS finish"),
         )
         .withColumn("duration_micros", micros_between("started_at", "finish.date_time"))
         .selectExpr(
@@ -130,6 +131,30 @@ def load_runs(steps: DataFrame) -> DataFrame:
     )
 
 
+def stale_days(runs: DataFrame, postings: DataFrame) -> DataFrame:
+    """The posting days that need a load, according to ``load_runs``.
+
+    A day is 'never_loaded' without a completed load, and 'outdated' if postings were entered after
+    its last completed load began. ``missed_rows`` counts the posting rows that no load has seen.
+    """
+    completed = runs.where("status = 'completed' AND load_date IS NOT NULL")
+    # One row per calendar day, however long the log is.
+    last_loads = F.broadcast(
+        completed.groupBy(F.col("load_date").alias("on_date")).agg(
+            F.count("*").alias("loads"), F.max("started_at").alias("last_loaded_at")
+        )
+    )
+    return (
+        postings.where("oper_date IS NOT NULL")
+        .withColumn("on_date", day_of("oper_date"))
+        .join(last_loads, "on_date", "left")
+        .where("loads IS NULL OR entered_at > last_loaded_at")
+        .withColumn("finding", F.expr("if(loads IS NULL, 'never_loaded', 'outdated')"))
+        .groupBy("on_date", "finding", "last_loaded_at")
+        .agg(F.count("*").alias("missed_rows"))
+    )
+
+
 def suspect_loads(runs: DataFrame, allowed: timedelta) -> DataFrame:
     """Timed loads that took longer than ``allowed`` ('slow') or have no end so far ('no_end')."""
     limit = allowed // timedelta(microseconds=1)

@@ -9,13 +9,14 @@ from collections.abc import Callable, Iterator
 from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.days import micros_between, time_slot
-from ledgerloom.operators.joins import join_skewed
+from ledgerloom.operators.joins import broadcast_if_small, join_skewed
 from ledgerloom.operators.ordered import chain_links, position, scan
-from ledgerloom.operators.postings import TRANSFER, complete_postings, distinct_postings, legs
+from ledgerloom.operators.postings import TRANSFER, distinct_postings
+from ledgerloom.schemas import BIGINT, TEXT, schema_of
 from ledgerloom.scratch import materialize
 
 REVERSAL_WINDOW = timedelta(days=7)
@@ -23,11 +24,20 @@ REVERSAL_WINDOW = timedelta(days=7)
 IS_TRANSFER = """debet_account_rk <> credit_account_rk AND oper_date IS NOT NULL
                  AND debet_amount IS NOT NULL AND credit_amount IS NOT NULL"""
 
+_MIRRORED = (
+    "credit_account_rk AS debet_account_rk",
+    "debet_account_rk AS credit_account_rk",
+    "credit_amount AS debet_amount",
+    "debet_amount AS credit_amount",
+)
+
 _MICROSECOND = timedelta(microseconds=1)
 
 # Pairs are handed back in runs of at most this length, so that expanding one stays small.
 _LONGEST_RUN = 10_000
-_RUN_COLUMNS = ("family", "reversal_direction", "original_no", "reversal_no", "pairs")
+_RUNS = schema_of(
+    family=TEXT, reversal_direction=BIGINT, original_no=BIGINT, reversal_no=BIGINT, pairs=BIGINT
+)
 
 
 def transfers(postings: DataFrame) -> DataFrame:
@@ -35,19 +45,22 @@ def transfers(postings: DataFrame) -> DataFrame:
     return distinct_postings(postings.where(IS_TRANSFER), "oper_date", *TRANSFER)
 
 
+def family_code() -> Column:
+    """A 64-bit code that is the same for postings that equal or mirror each other."""
+    sides = "xxhash64(debet_account_rk, debet_amount), xxhash64(credit_account_rk, credit_amount)"
+    return F.expr(f"xxhash64(least({sides}), greatest({sides}))")
+
+
 def double_keyed(postings: DataFrame, gap: timedelta = timedelta(seconds=60)) -> DataFrame:
     """Postings that repeat the accounts and amounts of another at most ``gap`` after it.
 
     Such repeats form chains. Each is listed with its chain's first posting and its place after it.
     """
+    complete = postings.dropna(subset=["oper_date", *TRANSFER])
+    suspects = _in_mixed_groups(complete, F.xxhash64(*TRANSFER), F.col("posting_id"))
     since_last = micros_between("before.oper_date", "oper_date")
-    repeats = chain_links(
-        complete_postings(postings),
-        TRANSFER,
-        ["oper_date", "posting_id"],
-        since_last <= gap // _MICROSECOND,
-    )
-    return repeats.select(
+    is_repeat = since_last <= gap // _MICROSECOND
+    return chain_links(suspects, TRANSFER, ["oper_date", "posting_id"], is_repeat).select(
         "posting_id",
         F.col("first.posting_id").alias("first_posting_id"),
         F.col("link_no").cast("int").alias("copy_no"),
@@ -67,10 +80,7 @@ def mirror_pairs(
         *TRANSFER, "slot", "posting_id AS original_id", "oper_date AS booked_at"
     )
     later = reversals.withColumn("own_slot", time_slot("oper_date", window)).selectExpr(
-        "credit_account_rk AS debet_account_rk",
-        "debet_account_rk AS credit_account_rk",
-        "credit_amount AS debet_amount",
-        "debet_amount AS credit_amount",
+        *_MIRRORED,
         "explode(array(own_slot - 1, own_slot)) AS slot",
         "posting_id AS reversal_id",
         "oper_date AS reversed_at",
@@ -83,6 +93,28 @@ def mirror_pairs(
     )
 
 
+def reversed_postings(postings: DataFrame, window: timedelta = REVERSAL_WINDOW) -> DataFrame:
+    """The ids of the originals in ``mirror_pairs``, found without forming the pairs.
+
+    In slots as wide as the window, it is enough to know the last mirror image in a posting's own
+    slot and the first one in the next.
+    """
+    slotted = _two_way_transfers(postings).withColumn("slot", time_slot("oper_date", window))
+    mirrors = (
+        slotted.selectExpr(
+            *_MIRRORED, "oper_date", "stack(2, slot, true, slot - 1, false) AS (slot, own)"
+        )
+        .groupBy(*TRANSFER, "slot")
+        .agg(
+            F.expr("max(oper_date) FILTER (WHERE own) AS last_in_slot"),
+            F.expr("min(oper_date) FILTER (WHERE NOT own) AS first_in_next"),
+        )
+    )
+    soon_enough = micros_between("oper_date", "first_in_next") <= window // _MICROSECOND
+    compared = join_skewed(slotted, mirrors, [*TRANSFER, "slot"])
+    return compared.where(F.expr("last_in_slot > oper_date") | soon_enough).select("posting_id")
+
+
 def matched_reversals(postings: DataFrame, window: timedelta = REVERSAL_WINDOW) -> DataFrame:
     """Pair postings one to one: each undoes its oldest unpaired mirror image within ``window``.
 
@@ -98,7 +130,7 @@ def matched_reversals(postings: DataFrame, window: timedelta = REVERSAL_WINDOW)
     runs = (
         moments.repartition("family")
         .sortWithinPartitions("family", "moment")
-        .mapInArrow(_first_in_first_out(window), ", ".join(f"{c} bigint" for c in _RUN_COLUMNS))
+        .mapInArrow(_first_in_first_out(window), _RUNS)
     )
     pairs = runs.selectExpr("*", "explode(sequence(1, pairs)) AS step").selectExpr(
         "family AS pair_family",
@@ -170,55 +202,56 @@ def circular_transfers(postings: DataFrame, window: timedelta = timedelta(days=3
     )
 
 
-def _passed_on(postings: DataFrame) -> DataFrame:
-    """Transfers that pass on, or bring in, an amount that another posting brings in or passes on.
+def _in_mixed_groups(postings: DataFrame, code: Column, trait: Column) -> DataFrame:
+    """Each posting, once, that shares its ``code`` with one that has another ``trait``.
 
-    ``feeders`` and ``followers`` count those other posting rows, and are null if there are none.
+    Few do, and finding them shuffles only codes. A clash of codes merely lets a posting through
+    that the exact comparison afterwards leaves out.
     """
-    junctions = materialize(
-        legs(postings.select(*TRANSFER).dropna())
-        .groupBy("account_rk", "amount")
-        .agg(F.expr("count_if(side = 'credit') AS ins"), F.expr("count_if(side = 'debit') AS outs"))
-        .where("ins > 0 AND outs > 0")
+    coded = postings.withColumn("code", code)
+    groups = coded.groupBy("code").agg((F.min(trait) < F.max(trait)).alias("mixed"))
+    mixed = broadcast_if_small(materialize(groups.where("mixed").select("code")))
+    return materialize(
+        distinct_postings(coded.join(mixed, "code", "left_semi"), "oper_date", *TRANSFER)
     )
-    steps = postings.where(IS_TRANSFER).select("posting_id", "oper_date", *TRANSFER)
-    for side, count in (("debet", "ins AS feeders"), ("credit", "outs AS followers")):
-        end = [f"{side}_account_rk", f"{side}_amount"]
-        counts = junctions.selectExpr(f"account_rk AS {end[0]}", f"amount AS {end[1]}", count)
-        steps = steps.join(counts, end, "left")
-    return steps.where("feeders > 0 OR followers > 0").distinct()
 
 
-def _numbered_family_members(postings: DataFrame) -> DataFrame:
-    """Transfers of families with both directions, with their ``ordinal`` in their direction.
+def _two_way_transfers(postings: DataFrame) -> DataFrame:
+    """The transfers that may have a mirror image at any time."""
+    return _in_mixed_groups(postings.where(IS_TRANSFER), family_code(), F.col("debet_account_rk"))
+
 
-    Few families have both, so copies are removed only after the others have been left out.
+def _passed_on(postings: DataFrame) -> DataFrame:
+    """Transfers that may pass on an amount that another brought in, or the other way round.
+
+    ``feeders`` and ``followers`` are upper bounds on those other postings, null if there are none.
     """
-    sides = (
-        "struct(debet_account_rk AS account_rk, debet_amount AS amount)",
-        "struct(credit_account_rk AS account_rk, credit_amount AS amount)",
-    )
-    key = ["low_account", "low_amount", "high_account", "high_amount"]
-    oriented = (
-        postings.where(IS_TRANSFER)
-        .withColumn("moment", micros_between("TIMESTAMP_NTZ'1970-01-01'", "oper_date"))
-        .selectExpr("*", f"least({', '.join(sides)}) AS low", f"greatest({', '.join(sides)}) AS high")
-        .selectExpr(
-            "low.*",
-            "high.*",
-            "bigint(debet_account_rk < credit_account_rk)",
-            "posting_id",
-            "moment",
-            "credit_amount",
-        )
-        .toDF(*key, "direction", "posting_id", "moment", "credit_amount")
+    steps = postings.where(IS_TRANSFER).withColumns(
+        {side: F.xxhash64(f"{side}_account_rk", f"{side}_amount") for side in ("debet", "credit")}
     )
-    families = materialize(
-        oriented.groupBy(*key)
-        .agg(F.min("posting_id").alias("family"), F.expr("min(direction) < max(direction) AS both"))
-        .where("both")
+    junctions = materialize(
+        steps.selectExpr("stack(2, credit, true, debet, false) AS (junction, incoming)")
+        .groupBy("junction")
+        .agg(F.expr("count_if(incoming) AS feeders"), F.expr("count_if(NOT incoming) AS followers"))
+        .where("feeders > 0 AND followers > 0")
+    )
+    for side, count in (("debet", "feeders"), ("credit", "followers")):
+        counts = broadcast_if_small(junctions.selectExpr(f"junction AS {side}", count))
+        steps = steps.join(counts, side, "left")
+    linked = steps.where("feeders > 0 OR followers > 0")
+    return distinct_postings(linked, "oper_date", *TRANSFER, "feeders", "followers")
+
+
+def _numbered_family_members(postings: DataFrame) -> DataFrame:
+    """Two-way transfers with their exact ``family``, ``direction`` and ``ordinal`` within both."""
+    sides = "debet_account_rk || ' ' || debet_amount, credit_account_rk || ' ' || credit_amount"
+    members = _two_way_transfers(postings).select(
+        F.expr(f"least({sides}) || ' ' || greatest({sides}) AS family"),
+        F.expr("bigint(debet_account_rk < credit_account_rk) AS direction"),
+        micros_between("TIMESTAMP_NTZ'1970-01-01'", "oper_date").alias("moment"),
+        "posting_id",
+        "credit_amount",
     )
-    members = materialize(join_skewed(oriented, families, key).drop(*key, "both").distinct())
     return scan(members, ["family", "direction"], ["moment", "posting_id"], ordinal=position())
 
 
@@ -249,6 +282,6 @@ def _first_in_first_out(window: timedelta) -> Callable:
                         unpaired[direction].append((moment, numbered[direction], count))
                         numbered[direction] += count
             if runs:
-                yield pa.record_batch(dict(zip(_RUN_COLUMNS, map(list, zip(*runs)))))
+                yield pa.record_batch(dict(zip(_RUNS.names, map(list, zip(*runs)))))
 
     return pair_moments

@@ -102,14 +102,18 @@ def flow_rank(postings: DataFrame, iterations: int = 20, damping: float = 0.85)
     with Scratch(postings.sparkSession) as scratch:
         counted = scratch.save(flows(postings))
         sent = counted.groupBy("node").agg(F.sum("postings").alias("sent"))
-        shares = join_skewed(counted, sent, ["node"]).selectExpr("node", "neighbour", "postings / sent AS share")
+        shares = join_skewed(counted, sent, ["node"]).selectExpr(
+            "node", "neighbour", "postings / sent AS share"
+        )
         shares = broadcast_if_small(scratch.save(shares))
         accounts = _both_ways(counted).select("node").distinct()
         walks = [scratch.save(accounts.selectExpr("node", "1D AS mass", "0 AS step"))]
         for steps in batched(range(1, iterations + 1), _STEPS_PER_JOB):
             mass, moved = walks[-1].where(f"step = {steps[0] - 1}"), []
             for step in steps:
-                passed = join_skewed(mass, shares, ["node"]).selectExpr("neighbour AS node", "mass * share AS part")
+                passed = join_skewed(mass, shares, ["node"]).selectExpr(
+                    "neighbour AS node", "mass * share AS part"
+                )
                 mass = passed.groupBy("node").agg(F.expr("sum(part) AS mass"))
                 moved.append(mass.selectExpr("*", f"{step} AS step"))
             walks.append(scratch.save(reduce(DataFrame.union, moved)))
@@ -136,7 +140,9 @@ def trace_funds(postings: DataFrame, day: date, origins: int = 10) -> DataFrame:
         .agg(F.min("oper_date").alias("reached_at"))
         .selectExpr("*", "1 AS hops", "true AS improved")
     )
-    later = usable.where((day_of("oper_date") >= F.lit(day)) & F.col("debet_account_rk").isNotNull())
+    later = usable.where(
+        (day_of("oper_date") >= F.lit(day)) & F.col("debet_account_rk").isNotNull()
+    )
     with Scratch(postings.sparkSession) as scratch:
         steps = later.selectExpr("debet_account_rk AS account_rk", "credit_account_rk", "oper_date")
         onward = broadcast_if_small(scratch.save(steps))
@@ -181,7 +187,8 @@ def _step_weights(totals: dict[int, float], iterations: int, damping: float) ->
 def _measured_nodes(scratch: Scratch, edges: DataFrame, legs: int) -> tuple[DataFrame, float]:
     """Each community's ``volume`` in legs, and the modularity of the split."""
     nodes = edges.groupBy("node").agg(
-        F.expr("sum(postings) AS volume"), F.expr("sum(if(node = neighbour, postings, 0)) AS inside")
+        F.expr("sum(postings) AS volume"),
+        F.expr("sum(if(node = neighbour, postings, 0)) AS inside"),
     )
     exact_square = "CAST(volume AS decimal(18,0)) * CAST(volume AS decimal(18,0))"
     sums = F.expr(f"struct(sum(inside), sum({exact_square}))")

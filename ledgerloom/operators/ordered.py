@@ -111,18 +111,19 @@ def chain_links(
     )
 
 
-def medians(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Per key, the exact lower ``median`` of ``value`` and the number of ``terms``."""
-    counts = rows.groupBy(key, value).count()
-    count = F.col("count")
-    ranked = scan(counts, [key], [value], reached=sum_so_far(count), terms=group_sum(count))
-    middle = ranked.where("2 * reached >= terms AND 2 * (reached - count) < terms")
-    return middle.selectExpr(key, f"{value} AS median", "terms")
+def medians(rows: DataFrame, key: str, value: str, identity: str) -> DataFrame:
+    """Per key, the exact lower ``median`` of ``value`` and the number of ``terms``.
+
+    ``identity`` tells rows apart, so that even a run of equal values can be sliced.
+    """
+    ranked = scan(rows, [key], [value, identity], place=position(), terms=group_sum(F.lit(1)))
+    return ranked.where("place = (terms + 1) DIV 2").selectExpr(key, f"{value} AS median", "terms")
 
 
 def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add whether a row's group ``_is_cut`` and, if so, a ``_slice`` that rises with ``order``."""
-    placed = rows.withColumn("_row", F.expr(f"struct({', '.join([*keys, *order])})"))
+    sort_key = [*keys, *order]
+    placed = rows.withColumn("_row", F.struct(*sort_key) if len(sort_key) > 1 else F.col(order[0]))
     cuts = (
         placed.where(f"pmod(xxhash64({', '.join(order)}), {SLICE_ROWS}) = 0")
         .groupBy(F.expr(f"pmod(hash(_row), {MAX_CUTS})"))
@@ -148,7 +149,8 @@ def _carried(sliced: DataFrame, keys: Sequence[str], figures: dict[str, Running]
         .groupBy(*keys, "_slice")
         .agg(*(_aggregate(name, figure).alias(name) for name, figure in figures.items()))
     )
-    in_group = Window.partitionBy(*keys).orderBy("_slice")
+    # Without keys, an always-true one spares users Spark's warning about this bounded window.
+    in_group = Window.partitionBy(*keys or [F.expr("_slice >= 0")]).orderBy("_slice")
 
     def carried(name: str, figure: Running) -> Column:
         reach = figure.reach if figure.reach == Window.unboundedFollowing else -1

@@ -36,11 +36,6 @@ def distinct_postings(postings: DataFrame, *columns: str) -> DataFrame:
     return postings.selectExpr("posting_id", *columns).distinct()
 
 
-def complete_postings(postings: DataFrame) -> DataFrame:
-    """Each posting that has a time, both accounts and both amounts, once."""
-    return distinct_postings(postings.dropna(subset=["oper_date", *TRANSFER]), "oper_date", *TRANSFER)
-
-
 def completeness() -> Column:
     """'accepted' for a complete posting, else the first of 'no_date', 'no_account', 'no_amount'."""
     return F.expr("""

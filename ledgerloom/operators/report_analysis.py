@@ -1,4 +1,4 @@
-"""Subtotals of a trial balance, and comparisons between two of them."""
+"""A trial balance subtotalled or in thousands, and comparisons between two of them."""
 
 from functools import reduce
 from operator import and_
@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import MONEY_SQL
-from ledgerloom.schemas import MEASURES, REPORT_LINE
+from ledgerloom.rules import ASSET, LIABILITY
+from ledgerloom.schemas import MEASURES, REPORT, REPORT_LINE, conform
 
 # The first digits of a ledger account name its group in the chart of accounts.
 _GROUP_CODE_LENGTH = 3
 
+_EITHER_LINE = [f"coalesce(earlier.{name}, later.{name}) AS {name}" for name in REPORT_LINE]
+
 
 def subtotals(report: DataFrame) -> DataFrame:
     """Totals per account 'group', 'characteristic' and 'chapter', and one row for 'all'."""
@@ -34,6 +37,29 @@ def subtotals(report: DataFrame) -> DataFrame:
     return both.selectExpr("total_level", *levels, "report_lines", *MEASURES)
 
 
+def in_thousands(report: DataFrame) -> DataFrame:
+    """Fill each measure's ``r_`` twin with whole thousands, such that every line still adds up.
+
+    Openings and closings are rounded half up, so one month's closing still equals the next one's
+    opening. What that leaves over, at most two units, goes to a turnover figure: the larger one,
+    unless it would change sign. Totals are the sums of the two rounded buckets.
+    """
+    figures = ("balance_in", "turn_deb", "turn_cre", "balance_out")
+    twins = {}
+    for bucket in ("rub", "val"):
+        opening, debit, credit, closing = (
+            f"bigint(round(coalesce({figure}_{bucket}, 0), -3)) DIV 1000" for figure in figures
+        )
+        sign = f"CASE characteristic WHEN '{ASSET}' THEN 1 WHEN '{LIABILITY}' THEN -1 END"
+        short = f"coalesce({sign} * ({closing} - {opening}) - ({debit} - {credit}), 0)"
+        to_debit = f"if({debit} >= {credit}, {debit} + {short} >= 0, {credit} - {short} < 0)"
+        turnover = f"{debit} + if({to_debit}, {short}, 0)", f"{credit} - if({to_debit}, 0, {short})"
+        for figure, value in zip(figures, (opening, *turnover, closing), strict=True):
+            twins[f"r_{figure}_{bucket}"] = F.expr(value)
+    totals = {f"r_{name}_total": F.expr(f"r_{name}_rub + r_{name}_val") for name in figures}
+    return conform(report.withColumns(twins).withColumns(totals), REPORT)
+
+
 def with_closing_difference(report: DataFrame, baseline: DataFrame) -> DataFrame:
     """``report``, and by how much each line closes above the same line of ``baseline``."""
     difference = _change("balance_out_total", "balance_out_total")
@@ -56,8 +82,7 @@ def continuity(closed: DataFrame, opened: DataFrame) -> DataFrame:
             f"{_change(f'balance_out_{bucket}', f'balance_in_{bucket}')} AS difference_{bucket}",
         )
     ]
-    line = [f"coalesce(earlier.{name}, later.{name}) AS {name}" for name in REPORT_LINE]
-    return _side_by_side(closed, opened, "full").selectExpr(*line, found_in, *figures)
+    return _side_by_side(closed, opened, "full").selectExpr(*_EITHER_LINE, found_in, *figures)
 
 
 def restatement(filed: DataFrame, current: DataFrame) -> DataFrame:
@@ -68,8 +93,8 @@ def restatement(filed: DataFrame, current: DataFrame) -> DataFrame:
         "credit_change": "turn_cre_total",
         "closing_change": "balance_out_total",
     }
-    compared = _side_by_side(filed, current, "inner").selectExpr(
-        *(f"later.{name}" for name in REPORT_LINE),
+    compared = _side_by_side(filed, current, "full").selectExpr(
+        *_EITHER_LINE,
         "earlier.balance_out_total AS filed_closing",
         *(f"{_change(measure, measure)} AS {name}" for name, measure in changes.items()),
     )

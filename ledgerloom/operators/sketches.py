@@ -30,7 +30,9 @@ def amount_quantiles(postings: DataFrame, rank_error: float = 0.0005) -> DataFra
         F.expr(f"min(amount) FILTER (WHERE rough = estimates[{index}]) AS {name}")
         for index, name in enumerate(QUANTILES)
     )
-    return amounts.join(estimates, group).groupBy(*group).agg(F.count("*").alias("posting_rows"), *exact)
+    return amounts.join(estimates, group).groupBy(*group).agg(
+        F.count("*").alias("posting_rows"), *exact
+    )
 
 
 def active_accounts(postings: DataFrame, precision: int = 14) -> DataFrame:
@@ -50,7 +52,9 @@ def active_accounts(postings: DataFrame, precision: int = 14) -> DataFrame:
         "accounts_month": "active_on >= trunc(on_date, 'month')",
     }
     estimates = (
-        F.expr(f"hll_sketch_estimate(hll_union_agg(sketch, true) FILTER (WHERE {period})) AS {name}")
+        F.expr(
+            f"hll_sketch_estimate(hll_union_agg(sketch, true) FILTER (WHERE {period})) AS {name}"
+        )
         for name, period in periods.items()
     )
     return (
@@ -74,11 +78,14 @@ def heavy_accounts(postings: DataFrame, share: float = 0.001) -> DataFrame:
         .where("account_rk IS NOT NULL")
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(account_rk, {tracked}) AS sketch"), F.expr("count(*) AS legs"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(account_rk, {tracked}) AS sketch"),
+            F.expr("count(*) AS legs"),
+        )
     )
     leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})"
     return (
-        # A grouped aggregate gives no row without input, where merging no sketches would fail.
+        # All parts form one group. Unlike a global aggregate, it does not fail on empty input.
         parts.groupBy(F.col("legs") > 0)
         .agg(F.expr(f"{leaders} AS leaders"), F.sum("legs").alias("total_legs"))
         .selectExpr("inline(leaders) AS (account_rk, estimated_legs)", "total_legs")

@@ -21,7 +21,7 @@ from ledgerloom.functions.days import (
 )
 from ledgerloom.functions.money import MONEY_SQL, in_roubles
 from ledgerloom.functions.text import ledger_code
-from ledgerloom.operators.joins import broadcast_if_small
+from ledgerloom.operators.joins import broadcast_if_small, join_skewed
 from ledgerloom.operators.valuation import with_valid_rates
 from ledgerloom.operators.versions import END, START, join_valid, valid_during, valid_on
 from ledgerloom.rules import ASSET, DOMESTIC_CODES, LIABILITY, STANDARD, Rules
@@ -133,6 +133,7 @@ def monthly_facts(
     )
     return (
         openings.unionByName(movements, allowMissingColumns=True)
+        .where("account_rk IS NOT NULL")
         .groupBy("account_rk", "from_date")
         .agg(
             F.expr("count_if(is_balance) AS balance_rows"),
@@ -157,7 +158,7 @@ def account_figures(
     )
     facts = monthly_facts(ledger.balances, turnover, report_dates)
     opening_weight = "1" if rules.opening_once else "greatest(turnover_days, 1)"
-    weighted = accounts.join(facts, ["account_rk", "from_date"], "left").selectExpr(
+    weighted = join_skewed(accounts, facts, ["account_rk", "from_date"], "left").selectExpr(
         "*", f"{opening_weight} AS opening_weight", "greatest(balance_rows, 1) AS turnover_weight"
     )
 

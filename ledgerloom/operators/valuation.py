@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.days import each_day
 from ledgerloom.operators.joins import broadcast_if_small
-from ledgerloom.operators.versions import END, START, join_valid, timeline
+from ledgerloom.operators.versions import END, START, join_valid, join_valid_daily, timeline
 from ledgerloom.scratch import materialize
 from ledgerloom.sources.ledger import Ledger
 
 
 def with_valid_rates(rows: DataFrame, rates: DataFrame, day: str = "on_date") -> DataFrame:
     """Add each ``rate`` of the row's currency that is valid on its day; a gap gives one null."""
-    return join_valid(rows, broadcast_if_small(rates), "currency_rk", day, "left")
+    return join_valid_daily(rows, broadcast_if_small(rates), "currency_rk", day)
 
 
 class InForce:
@@ -42,7 +42,8 @@ class InForce:
     def attributes_and_rate(self, rows: DataFrame, prefix: str = "") -> DataFrame:
         """Like ``attributes``, and add the rate of the account's currency as ``<prefix>rate``."""
         rates = self._rates.withColumnsRenamed({n: prefix + n for n in ("currency_rk", "rate")})
-        return join_valid(self.attributes(rows, prefix), rates, f"{prefix}currency_rk", how="left")
+        described = self.attributes(rows, prefix)
+        return join_valid_daily(described, rates, f"{prefix}currency_rk", "on_date")
 
 
 def rate_calendar(ledger: Ledger, first: date, last: date) -> DataFrame:

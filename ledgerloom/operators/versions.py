@@ -20,6 +20,8 @@ END = "data_actual_end_date"
 # The end date of a version that is still open.
 OPEN_END = date(2050, 12, 31)
 
+_RING_DAYS = 32
+
 
 def valid_on(day: date | Column) -> Column:
     """True for versions that are valid on ``day``."""
@@ -51,6 +53,23 @@ def join_valid(
     return rows.join(renamed, valid, how).drop("_key", "_start", "_end")
 
 
+def join_valid_daily(rows: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:
+    """A left ``join_valid`` for keys that get a new version almost every day, as rates do.
+
+    Days are dealt out to a fixed ring of slots, and a version is entered in the slots it covers.
+    A row is then compared with the versions in its own slot, not with its key's whole history.
+    """
+    covered = f"sequence({START}, least({END}, {START} + {_RING_DAYS - 1}))"
+    entries = (
+        _usable(versions, key)
+        .withColumn("_covered", F.expr(f"explode({covered})"))
+        .withColumnsRenamed({key: "_key", START: "_start", END: "_end"})
+    )
+    same_slot = f"pmod(unix_date({day}), {_RING_DAYS}) = pmod(unix_date(_covered), {_RING_DAYS})"
+    valid = F.expr(f"{key} = _key AND {same_slot} AND {day} >= _start AND {day} <= _end")
+    return rows.join(entries, valid, "left").drop("_key", "_start", "_end", "_covered")
+
+
 def in_force_on(versions: DataFrame, key: str, columns: Sequence[str], day: date) -> DataFrame:
     """One row per key that has a version valid on ``day``, with each column's value in force."""
     valid = _usable(versions, key).where(valid_on(day))

@@ -27,7 +27,9 @@ def log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.join(appended.select("record_id", "message", "message_type"), "record_id")
 
 
-def load_audit_trail(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+def load_audit_trail(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+) -> DataFrame:
     """Load a month's turnover and report, and return the four log rows of each load."""
     warehouse, ledger = workbench(spark, data_dir)
     loads.load_months(warehouse, ledger, [report_date])
@@ -52,6 +54,12 @@ def load_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.load_runs(steps).drop("backend_start")
 
 
+def stale_turnover_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that were never loaded, or got postings after their last load, by the stored log."""
+    postings = read_table(spark, data_dir, "ft_posting_f")
+    return logs.stale_days(load_run_history(spark, data_dir), postings)
+
+
 def log_message_reassembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log with messages that were cut into rows put back together."""
     return logs.reassemble_messages(read_table(spark, data_dir, "lg_messages"))

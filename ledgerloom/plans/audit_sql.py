@@ -75,9 +75,23 @@ LOAD_RUN_HISTORY = rf"""
     FROM {LOADS}
 """
 
+STALE_TURNOVER_DAYS = f"""
+    WITH completed AS (FROM ({LOAD_RUN_HISTORY}) WHERE status = 'completed'), judged AS (
+        SELECT oper_date::DATE AS on_date, entered_at,
+               if(EXISTS (FROM completed WHERE load_date = oper_date::DATE),
+                  'outdated', 'never_loaded') AS finding,
+               (SELECT max(started_at) FROM completed WHERE load_date = oper_date::DATE)
+                   AS last_loaded_at
+        FROM ft_posting_f WHERE oper_date IS NOT NULL
+    )
+    SELECT on_date, finding, last_loaded_at, count(*) AS missed_rows
+    FROM judged WHERE finding = 'never_loaded' OR entered_at > last_loaded_at GROUP BY ALL
+"""
+
 LOG_MESSAGE_REASSEMBLY = """
     WITH marked AS (
-        SELECT *, lag(length(message)) OVER w = 4000 AND lag(date_time) OVER w = date_time AS goes_on
+        SELECT *, lag(length(message)) OVER w = 4000
+                  AND lag(date_time) OVER w = date_time AS goes_on
         FROM lg_messages WINDOW w AS (PARTITION BY pid, backend_start ORDER BY record_id)
     ), grouped AS (
         SELECT *, max(record_id) FILTER (goes_on IS NOT TRUE)

@@ -14,7 +14,9 @@ from ledgerloom.rules import CORRECTED
 from ledgerloom.sources.ledger import Ledger
 
 
-def account_daily_balances(spark: SparkSession, data_dir: str, month: date = REPORT_DATE) -> DataFrame:
+def account_daily_balances(
+    spark: SparkSession, data_dir: str, month: date = REPORT_DATE
+) -> DataFrame:
     """Store and return every account's balance for each day of a month."""
     warehouse, ledger = workbench(spark, data_dir)
     load_daily_balances(warehouse, ledger, month)
@@ -26,7 +28,9 @@ def account_statement(spark: SparkSession, data_dir: str, first: date = QUARTER_
     return balances.statements(Ledger.from_parquet(spark, data_dir), first)
 
 
-def average_daily_balances(spark: SparkSession, data_dir: str, month: date = REPORT_DATE) -> DataFrame:
+def average_daily_balances(
+    spark: SparkSession, data_dir: str, month: date = REPORT_DATE
+) -> DataFrame:
     """Each account's average, lowest and highest end-of-day balance in a month."""
     return balances.average_balances(Ledger.from_parquet(spark, data_dir), month)
 
@@ -36,12 +40,16 @@ def balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.unexplained_snapshots(Ledger.from_parquet(spark, data_dir))
 
 
-def negative_balance_spells(spark: SparkSession, data_dir: str, month: date = REPORT_DATE) -> DataFrame:
+def negative_balance_spells(
+    spark: SparkSession, data_dir: str, month: date = REPORT_DATE
+) -> DataFrame:
     """The runs of days on which an account closed on the wrong side."""
     return balances.negative_spells(Ledger.from_parquet(spark, data_dir), month)
 
 
-def open_debit_ageing(spark: SparkSession, data_dir: str, first: date = QUARTER_START, as_of: date = QUARTER_END) -> DataFrame:
+def open_debit_ageing(
+    spark: SparkSession, data_dir: str, first: date = QUARTER_START, as_of: date = QUARTER_END
+) -> DataFrame:
     """The unsettled debits on asset accounts, with their age."""
     return balances.open_debits(Ledger.from_parquet(spark, data_dir), first, as_of)
 
@@ -51,12 +59,16 @@ def dormant_accounts(spark: SparkSession, data_dir: str, as_of: date = QUARTER_E
     return balances.dormant_accounts(Ledger.from_parquet(spark, data_dir), as_of)
 
 
-def exchange_rate_calendar(spark: SparkSession, data_dir: str, first: date = QUARTER_START, last: date = QUARTER_END) -> DataFrame:
+def exchange_rate_calendar(
+    spark: SparkSession, data_dir: str, first: date = QUARTER_START, last: date = QUARTER_END
+) -> DataFrame:
     """Exactly one rate for every currency and day."""
     return rate_calendar(Ledger.from_parquet(spark, data_dir), first, last)
 
 
-def currency_position_revaluation(spark: SparkSession, data_dir: str, month: date = REPORT_DATE) -> DataFrame:
+def currency_position_revaluation(
+    spark: SparkSession, data_dir: str, month: date = REPORT_DATE
+) -> DataFrame:
     """The daily net position in each currency, and the gain or loss from the day's rate change."""
     return balances.currency_positions(Ledger.from_parquet(spark, data_dir), month)
 
@@ -66,8 +78,10 @@ def ledger_correspondence_matrix(spark: SparkSession, data_dir: str) -> DataFram
     return ledger_views.correspondence_matrix(Ledger.from_parquet(spark, data_dir))
 
 
-def ledger_daily_turnover(spark: SparkSession, data_dir: str, first: date = QUARTER_START, last: date = QUARTER_END) -> DataFrame:
-    """Corrected rouble turnover per ledger account on a full calendar, with month-to-date totals."""
+def ledger_daily_turnover(
+    spark: SparkSession, data_dir: str, first: date = QUARTER_START, last: date = QUARTER_END
+) -> DataFrame:
+    """Corrected rouble turnover per ledger account and calendar day, with month-to-date totals."""
     ledger = Ledger.from_parquet(spark, data_dir)
     turnover = account_turnover(ledger, days_between(first, last), CORRECTED)
     return ledger_views.ledger_calendar(turnover, ledger, first, last)

@@ -4,8 +4,8 @@ from ledgerloom.plans.shared_sql import (
     DISTINCT_POSTINGS,
     MONEY,
     account_value,
-    in_force,
     legs,
+    rate_in_force,
     rate_or_one,
     valid,
 )
@@ -25,7 +25,8 @@ _TYPED_ACCOUNTS = """(
 )"""
 
 _LEDGER_TURNOVER = f"""(
-    SELECT *, left({account_value("account_number", "t.account_rk", "t.on_date")}, 5) AS ledger_account
+    SELECT *, left({account_value("account_number", "t.account_rk", "t.on_date")}, 5)
+                  AS ledger_account
     FROM {turnover(CORRECTED)} t
 )"""
 
@@ -76,7 +77,8 @@ ACCOUNT_STATEMENT = f"""
 AVERAGE_DAILY_BALANCES = f"""
     SELECT account_rk, ({_mean_of_31("sum(balance_out)")})::DECIMAL(17, 2) AS average_balance,
            ({_mean_of_31("sum(balance_out * rate)")})::DECIMAL(19, 2) AS average_balance_rub,
-           min(balance_out) AS min_balance, first(on_date ORDER BY balance_out, on_date) AS min_date,
+           min(balance_out) AS min_balance,
+           first(on_date ORDER BY balance_out, on_date) AS min_date,
            max(balance_out) AS max_balance
     FROM (SELECT *, {rate_or_one("b.currency_rk", "b.on_date")} AS rate
           FROM {_BALANCES_WITH_CURRENCY} b)
@@ -104,7 +106,8 @@ NEGATIVE_BALANCE_SPELLS = f"""
            count(*)::INT AS spell_days, min(balance_out) AS lowest_balance,
            first(on_date ORDER BY balance_out, on_date) AS lowest_date,
            to_date = '2018-01-31' AS still_open
-    FROM (SELECT *, day(on_date) - row_number() OVER (PARTITION BY account_rk ORDER BY on_date) spell
+    FROM (SELECT *, day(on_date) - row_number()
+                        OVER (PARTITION BY account_rk ORDER BY on_date) spell
           FROM ({ACCOUNT_DAILY_BALANCES}) WHERE balance_out < 0)
     GROUP BY account_rk, spell
 """
@@ -122,14 +125,16 @@ OPEN_DEBIT_AGEING = f"""
            least(amount, sum(amount) OVER so_far - cover)::{MONEY} AS open_amount,
            (DATE '2018-02-28' - on_date)::INT AS age_days
     FROM own JOIN covers USING (account_rk) WHERE side = 'debit' AND amount > 0
-    WINDOW so_far AS (PARTITION BY account_rk ORDER BY oper_date, posting_id) QUALIFY open_amount > 0
+    WINDOW so_far AS (PARTITION BY account_rk ORDER BY oper_date, posting_id)
+    QUALIFY open_amount > 0
 """
 
 DORMANT_ACCOUNTS = f"""
     SELECT account_rk, max(on_date) AS last_active_date,
            (DATE '2018-02-28' - last_active_date)::INT AS idle_days,
            (SELECT balance_out FROM ft_balance_f b
-            WHERE b.account_rk = a.account_rk AND b.on_date <= '2018-02-28' AND balance_out IS NOT NULL
+            WHERE b.account_rk = a.account_rk AND b.on_date <= '2018-02-28'
+              AND balance_out IS NOT NULL
             ORDER BY b.on_date DESC, balance_out DESC LIMIT 1) AS last_balance
     FROM md_account_d a LEFT JOIN (FROM {legs()} WHERE on_date <= '2018-02-28') USING (account_rk)
     WHERE account_rk IS NOT NULL AND {valid("a", "DATE '2018-02-28'")}
@@ -139,11 +144,13 @@ DORMANT_ACCOUNTS = f"""
 EXCHANGE_RATE_CALENDAR = f"""
     WITH days AS (
         SELECT currency_rk, DATE '2017-12-01' + unnest(range(90))::INT AS on_date
-        FROM (SELECT currency_rk FROM md_currency_d UNION SELECT currency_rk FROM md_exchange_rate_d)
+        FROM (SELECT currency_rk FROM md_currency_d
+              UNION SELECT currency_rk FROM md_exchange_rate_d)
         WHERE currency_rk IS NOT NULL
     ), dated AS (
         SELECT d.currency_rk, on_date,
-               max(least(on_date, data_actual_end_date)) FILTER (reduced_cource IS NOT NULL) rate_date,
+               max(least(on_date, data_actual_end_date)) FILTER (reduced_cource IS NOT NULL)
+                   AS rate_date,
                (count(*) FILTER (on_date <= data_actual_end_date))::INT AS valid_rows
         FROM days d LEFT JOIN md_exchange_rate_d r
           ON r.currency_rk = d.currency_rk AND reduced_cource IS NOT NULL
@@ -151,9 +158,7 @@ EXCHANGE_RATE_CALENDAR = f"""
         GROUP BY ALL
     )
     SELECT currency_rk, on_date,
-           {in_force("md_exchange_rate_d", "reduced_cource", "currency_rk", "d.currency_rk", "rate_date")}
-               AS rate,
-           rate_date, valid_rows
+           {rate_in_force("d.currency_rk", "rate_date")} AS rate, rate_date, valid_rows
     FROM dated d
 """
 
@@ -176,7 +181,8 @@ LEDGER_CORRESPONDENCE_MATRIX = f"""
     WITH described AS (
         SELECT oper_date::DATE AS day, credit_amount,
                {account_value("account_number", "debet_account_rk", "oper_date::DATE")} AS debited,
-               {account_value("account_number", "credit_account_rk", "oper_date::DATE")} AS credited,
+               {account_value("account_number", "credit_account_rk", "oper_date::DATE")}
+                   AS credited,
                {account_value("currency_rk", "credit_account_rk", "oper_date::DATE")} AS currency
         FROM {DISTINCT_POSTINGS} WHERE oper_date IS NOT NULL
     )
@@ -206,7 +212,8 @@ LEDGER_DAILY_TURNOVER = f"""
 TOP_ACCOUNTS_BY_LEDGER = f"""
     WITH accounts AS (
         SELECT date_trunc('month', on_date)::DATE AS from_date, ledger_account, account_rk,
-               sum(coalesce(credit_amount_rub, 0) + coalesce(debet_amount_rub, 0))::{MONEY} turnover_rub
+               sum(coalesce(credit_amount_rub, 0) + coalesce(debet_amount_rub, 0))::{MONEY}
+                   AS turnover_rub
         FROM {_LEDGER_TURNOVER} WHERE ledger_account IS NOT NULL GROUP BY ALL
     )
     SELECT from_date, ledger_account,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.jobs import transfers
 from ledgerloom.jobs.maintenance import recompute_closings
 from ledgerloom.operators import editions
+from ledgerloom.operators.joins import rows_not_in
 from ledgerloom.operators.trial_balance import CLOSINGS, covers_month
 from ledgerloom.plans.defaults import BRANCH_MONTH
 from ledgerloom.schemas import IMPORTED_REPORT, REPORT, TEXT, conform, schema_of
@@ -38,7 +39,7 @@ def csv_quoted_null_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_roundtrip_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send each report's first edition through CSV, add its later editions, and list what differs."""
+    """Send each report's first edition through CSV, add the later ones, and list what differs."""
     warehouse = Warehouse.in_scratch(spark)
     originals = warehouse.table("original_reports", _NAMED_REPORT)
     clone = warehouse.table("original_reports_v2", _NAMED_REPORT)
@@ -48,15 +49,17 @@ def csv_roundtrip_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     originals.append(lines.where("is_first").selectExpr(*_NAMED_REPORT.names))
     transfers.export_csv(warehouse, originals.read(), path)
     transfers.import_csv(warehouse, path, clone)
-    transfers.import_rows(warehouse, lines.where("NOT is_first").selectExpr(*_NAMED_REPORT.names), clone)
-    return transfers.rows_not_in(clone.read(), originals.read())
+    transfers.import_rows(
+        warehouse, lines.where("NOT is_first").selectExpr(*_NAMED_REPORT.names), clone
+    )
+    return rows_not_in(clone.read(), originals.read())
 
 
 def lines_new_in_last_edition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct lines of each report's last edition that its first edition lacks."""
     lines = _marked_lines(spark, data_dir)
     last = lines.where("is_last").selectExpr(*_NAMED_REPORT.names)
-    return transfers.rows_not_in(last, lines.where("is_first"))
+    return rows_not_in(last, lines.where("is_first"))
 
 
 def report_edit_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +77,9 @@ def consolidated_report_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(report_consolidation(spark, data_dir).drop("files"), REPORT)
 
 
-def branch_lines_of_month(spark: SparkSession, data_dir: str, month: date = BRANCH_MONTH) -> DataFrame:
+def branch_lines_of_month(
+    spark: SparkSession, data_dir: str, month: date = BRANCH_MONTH
+) -> DataFrame:
     """The accepted branch lines whose period is exactly one given month."""
     lines = _checked(spark, data_dir).accepted
     return lines.where(covers_month(month)).selectExpr(*IMPORTED_REPORT.names)
@@ -91,7 +96,9 @@ def recompute_stored_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     key, closings = ["file_id", "line_no"], f"struct({', '.join(CLOSINGS)})"
     compared = reports.read().join(lines.selectExpr(*key, f"{closings} AS as_sent"), key)
-    return compared.selectExpr(*key, "characteristic", *CLOSINGS, f"NOT as_sent <=> {closings} AS changed")
+    return compared.selectExpr(
+        *key, "characteristic", *CLOSINGS, f"NOT as_sent <=> {closings} AS changed"
+    )
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,4 +110,5 @@ def _checked(spark: SparkSession, data_dir: str) -> CheckedFiles:
 
 
 def _marked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return editions.mark_editions(_checked(spark, data_dir).accepted_with_headers).where("line_no > 1")
+    lines = _checked(spark, data_dir).accepted_with_headers
+    return editions.mark_editions(lines).where("line_no > 1")

@@ -51,7 +51,8 @@ PARSED_FILES = rf"""
         LEFT JOIN (SELECT DISTINCT ON (file_id) * FROM faults ORDER BY ALL) USING (file_id)
     ), editions AS (
         SELECT file_id, file_name, csv_dialect IS NOT DISTINCT FROM 'quoted' AS quoted,
-               lag(file_id) OVER sent IS NULL AS is_first, lead(file_id) OVER sent IS NULL AS is_last
+               lag(file_id) OVER sent IS NULL AS is_first,
+               lead(file_id) OVER sent IS NULL AS is_last
         FROM f101_files JOIN verdicts USING (file_id) WHERE status = 'ok'
         WINDOW sent AS (PARTITION BY file_name ORDER BY sent_at NULLS FIRST, file_id)
     ), accepted AS (
@@ -97,7 +98,8 @@ REPORT_EDIT_DIFF = f"""
                [{each("o.{}::VARCHAR", REPORT.names)}] AS old_values,
                [{each("n.{}::VARCHAR", REPORT.names)}] AS new_values
         FROM (FROM earliest WHERE is_first) o
-        FULL JOIN (FROM earliest WHERE is_last) n ON {same("o", "n", ["file_name", "ledger_account"])}
+        FULL JOIN (FROM earliest WHERE is_last) n
+               ON {same("o", "n", ["file_name", "ledger_account"])}
     )
     FROM (
         SELECT file_name, ledger_account, unnest({REPORT.names}) AS column_name, edit,

@@ -24,14 +24,16 @@ def account_number_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pending message's length in characters, and whether it needs more than one log row."""
     return read_table(spark, data_dir, "lg_pending").selectExpr(
-        "request_id", "length(message) AS characters", f"length(message) > {MESSAGE_WIDTH} AS is_cut"
+        "request_id", "length(message) AS characters", f"characters > {MESSAGE_WIDTH} AS is_cut"
     )
 
 
 def reload_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log message that marks a reload of each posting's day; null without a day."""
     message = F.concat(F.lit(LOAD_DELETE.format(day="")), F.expr("string(date(oper_date))"))
-    return read_table(spark, data_dir, "ft_posting_f").select("posting_id", message.alias("message"))
+    return read_table(spark, data_dir, "ft_posting_f").select(
+        "posting_id", message.alias("message")
+    )
 
 
 def posting_day_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +63,9 @@ def posting_month_ends(spark: SparkSession, data_dir: str) -> DataFrame:
 def days_around_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which each account version's neighbours must end and start to leave no gap."""
     return read_table(spark, data_dir, "md_account_d").select(
-        "account_rk", F.date_sub(START, 1).alias("day_before"), F.date_add(END, 1).alias("day_after")
+        "account_rk",
+        F.date_sub(START, 1).alias("day_before"),
+        F.date_add(END, 1).alias("day_after"),
     )
 
 
@@ -98,7 +102,9 @@ def posting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def credit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's credit side in the shape of a turnover row, with a null of type money."""
     return read_table(spark, data_dir, "ft_posting_f").selectExpr(
-        "credit_account_rk AS account_rk", "credit_amount", f"CAST(NULL AS {MONEY_SQL}) AS debet_amount"
+        "credit_account_rk AS account_rk",
+        "credit_amount",
+        f"CAST(NULL AS {MONEY_SQL}) AS debet_amount",
     )
 
 

@@ -10,7 +10,8 @@ ACCOUNT_NUMBER_PARTS = """
 """
 
 MESSAGE_LENGTHS = """
-    SELECT request_id, length(message)::INT AS characters, characters > 4000 AS is_cut FROM lg_pending
+    SELECT request_id, length(message)::INT AS characters, characters > 4000 AS is_cut
+    FROM lg_pending
 """
 
 RELOAD_MESSAGES = """

@@ -15,7 +15,9 @@ def dropped_legs_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return controls.dropped_legs(Ledger.from_parquet(spark, data_dir))
 
 
-def unreported_accounts(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+def unreported_accounts(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+) -> DataFrame:
     """The accounts with a balance or postings that reach no line of the trial balance, and why."""
     return controls.unreported_accounts(Ledger.from_parquet(spark, data_dir), report_date)
 
@@ -57,4 +59,6 @@ def version_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls, distinct values and the heaviest value of every ledger table's columns."""
-    return controls.profile_tables({name: read_table(spark, data_dir, name) for name in LEDGER_TABLES})
+    return controls.profile_tables(
+        {name: read_table(spark, data_dir, name) for name in LEDGER_TABLES}
+    )

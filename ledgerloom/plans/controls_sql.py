@@ -42,7 +42,8 @@ UNREPORTED_ACCOUNTS = f"""
     WITH current_accounts AS (
         FROM md_account_d a WHERE {valid("a", "DATE '2018-01-15'")}
     ), in_chart AS (
-        FROM current_accounts JOIN md_ledger_account_s ON ledger_account::VARCHAR = account_number[:5]
+        FROM current_accounts
+        JOIN md_ledger_account_s ON ledger_account::VARCHAR = account_number[:5]
         WHERE DATE '2018-01-15' BETWEEN start_date AND end_date
     ), reported AS (
         SELECT account_rk FROM in_chart JOIN md_currency_d c USING (currency_rk)
@@ -149,7 +150,8 @@ VERSION_INTERVAL_AUDIT = """
         FROM stretches JOIN usable USING (table_name, version_key) GROUP BY ALL
     ), runs AS (
         SELECT *, row_number() OVER (PARTITION BY table_name, version_key ORDER BY day)
-                - row_number() OVER (PARTITION BY table_name, version_key, cover ORDER BY day) AS run
+                - row_number() OVER (PARTITION BY table_name, version_key, cover ORDER BY day)
+                  AS run
         FROM covered
     )
     SELECT table_name, version_key, if(cover = 0, 'gap', 'overlap') AS finding,
@@ -164,7 +166,8 @@ SOURCE_PROFILE = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
            count(*) - count({column}) AS null_count, count(DISTINCT {column}) AS distinct_count,
-           (SELECT coalesce(max(n), 0) FROM (SELECT count({column}) n FROM {table} GROUP BY {column}))
+           (SELECT coalesce(max(n), 0)
+            FROM (SELECT count({column}) n FROM {table} GROUP BY {column}))
                AS top_value_rows
     FROM {table}
     """

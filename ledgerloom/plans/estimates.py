@@ -22,7 +22,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many accounts were used each day, in the last seven days and in the month so far."""
+    """About how many accounts were used each day, in seven days and in the month so far."""
     return sketches.active_accounts(Ledger.from_parquet(spark, data_dir).postings)
 
 
@@ -31,20 +31,26 @@ def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_accounts(Ledger.from_parquet(spark, data_dir).postings)
 
 
-def ledger_activity_forecast(spark: SparkSession, data_dir: str, first: date = QUARTER_START, last_month: date = REPORT_DATE) -> DataFrame:
+def ledger_activity_forecast(
+    spark: SparkSession, data_dir: str, first: date = QUARTER_START, last_month: date = REPORT_DATE
+) -> DataFrame:
     """Credit postings per ledger account for each day of the month after ``last_month``."""
     last = month_end(last_month)
     ledger = Ledger.from_parquet(spark, data_dir)
     return forecast_activity(ledger, days_between(first, last), days_of_month(last + ONE_DAY))
 
 
-def credit_account_suggestion(spark: SparkSession, data_dir: str, last_month: date = REPORT_DATE) -> DataFrame:
+def credit_account_suggestion(
+    spark: SparkSession, data_dir: str, last_month: date = REPORT_DATE
+) -> DataFrame:
     """Three credit accounts to suggest for each debit account."""
     postings = Ledger.from_parquet(spark, data_dir).postings
     return suggest_credit_accounts(postings, month_end(last_month) + ONE_DAY)
 
 
-def reversal_risk_model(spark: SparkSession, data_dir: str, last_month: date = REPORT_DATE) -> DataFrame:
+def reversal_risk_model(
+    spark: SparkSession, data_dir: str, last_month: date = REPORT_DATE
+) -> DataFrame:
     """The reversal risk of next month's postings whose outcome will be known by its end."""
     postings = Ledger.from_parquet(spark, data_dir).postings
     first = month_end(last_month) + ONE_DAY

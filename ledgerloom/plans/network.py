@@ -25,5 +25,5 @@ def account_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def funds_trace(spark: SparkSession, data_dir: str, day: date = INSPECTION_DAY) -> DataFrame:
-    """Every account that a day's ten largest postings could have reached, and when at the earliest."""
+    """Every account that a day's ten largest postings could have reached, and how soon."""
     return network.trace_funds(Ledger.from_parquet(spark, data_dir).postings, day)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.functions.days import ONE_DAY, days_of_month, month_end
 from ledgerloom.jobs import loads
 from ledgerloom.jobs.month_close import close_month
-from ledgerloom.operators import report_analysis
+from ledgerloom.operators import corrections, report_analysis
 from ledgerloom.operators import trial_balance as form
 from ledgerloom.operators.postings import entered_before
 from ledgerloom.operators.turnover import account_turnover
@@ -16,6 +16,7 @@ from ledgerloom.rules import CORRECTED, STANDARD, Rules
 from ledgerloom.schemas import MEASURES, REPORT_LINE
 from ledgerloom.scratch import materialize
 from ledgerloom.sources.ledger import Ledger
+from ledgerloom.sources.warehouse import Warehouse
 
 
 def unstored_report(ledger: Ledger, report_date: date, rules: Rules = STANDARD) -> DataFrame:
@@ -38,9 +39,12 @@ def trial_balance_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.report.read()
 
 
-def month_close_run(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
-    """Close a month from an empty warehouse and return the control totals."""
-    return close_month(*workbench(spark, data_dir), report_date)
+def month_close_run(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, output: str | None = None
+) -> DataFrame:
+    """Close a month in the warehouse at ``output``, or in an empty one, and return the totals."""
+    warehouse = Warehouse(spark, output) if output else Warehouse.in_scratch(spark)
+    return close_month(warehouse, Ledger.from_parquet(spark, data_dir), report_date)
 
 
 def trial_balance_corrected(
@@ -53,20 +57,26 @@ def trial_balance_corrected(
     )
 
 
-def trial_balance_by_account(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+def trial_balance_by_account(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+) -> DataFrame:
     """The trial balance broken down to the accounts behind each line."""
     ledger = Ledger.from_parquet(spark, data_dir)
     turnover = account_turnover(ledger, days_of_month(report_date))
     return form.trial_balance_by_account(ledger, turnover, report_date)
 
 
-def trial_balance_rollup(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+def trial_balance_rollup(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+) -> DataFrame:
     """The trial balance subtotalled by account group, characteristic and chapter, and in all."""
     report = unstored_report(Ledger.from_parquet(spark, data_dir), report_date)
     return report_analysis.subtotals(materialize(report))
 
 
-def trial_balance_continuity(spark: SparkSession, data_dir: str, month: date = REPORT_DATE) -> DataFrame:
+def trial_balance_continuity(
+    spark: SparkSession, data_dir: str, month: date = REPORT_DATE
+) -> DataFrame:
     """Each line's corrected closing at a month's end beside its opening on the next day."""
     ledger, last = Ledger.from_parquet(spark, data_dir), month_end(month)
     # Corrected openings do not depend on turnover, so the next month's postings are not read.
@@ -74,7 +84,9 @@ def trial_balance_continuity(spark: SparkSession, data_dir: str, month: date = R
     return report_analysis.continuity(unstored_report(ledger, last, CORRECTED), opened)
 
 
-def trial_balance_restatement(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+def trial_balance_restatement(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+) -> DataFrame:
     """The lines of the filed report that postings entered after the month's end have changed."""
     ledger = Ledger.from_parquet(spark, data_dir)
     in_time = ledger.postings.where(entered_before(month_end(report_date) + ONE_DAY))
@@ -82,6 +94,25 @@ def trial_balance_restatement(spark: SparkSession, data_dir: str, report_date: d
     return report_analysis.restatement(filed, unstored_report(ledger, report_date))
 
 
+def trial_balance_reclassification(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """The lines of the filed report that merging the pending account changes would alter."""
+    ledger = Ledger.from_parquet(spark, data_dir)
+    changes = corrections.checked_changes(ledger.table("stg_account_changes"))
+    merged = corrections.merged_history(ledger.accounts, changes.where("reason IS NULL"))
+    changed = unstored_report(ledger.with_table("md_account_d", materialize(merged)), report_date)
+    return report_analysis.restatement(unstored_report(ledger, report_date), changed)
+
+
+def trial_balance_in_thousands(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """The trial balance as it is filed: with every measure also in whole thousands of roubles."""
+    report = unstored_report(Ledger.from_parquet(spark, data_dir), report_date)
+    return report_analysis.in_thousands(report)
+
+
 def opening_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The previous month-end balance of each report line: domestic, foreign and in total."""
     return _section(spark, data_dir, "balance_in")

@@ -107,7 +107,9 @@ TRIAL_BALANCE_BY_ACCOUNT = f"""
     USING (account_rk)
 """
 
-_TOTALS = "count(*) AS report_lines, " + each(f"coalesce(sum({{0}}), 0)::{MONEY} AS {{0}}", MEASURES)
+_TOTALS = "count(*) AS report_lines, " + each(
+    f"coalesce(sum({{0}}), 0)::{MONEY} AS {{0}}", MEASURES
+)
 
 TRIAL_BALANCE_ROLLUP = f"""
     WITH lines AS {report()}

@@ -55,10 +55,14 @@ def account_value(column: str, account: str, day: str) -> str:
     return in_force("md_account_d", column, "account_rk", account, day)
 
 
+def rate_in_force(currency: str, day: str) -> str:
+    """A scalar subquery for a currency's rate in force."""
+    return in_force("md_exchange_rate_d", "reduced_cource", "currency_rk", currency, day)
+
+
 def rate_or_one(currency: str, day: str) -> str:
     """An expression for a currency's rate in force, 1 if there is none."""
-    rate = in_force("md_exchange_rate_d", "reduced_cource", "currency_rk", currency, day)
-    return f"coalesce({rate}, 1)::DECIMAL(14, 8)"
+    return f"coalesce({rate_in_force(currency, day)}, 1)::DECIMAL(14, 8)"
 
 
 def date_text(text: str) -> str:

@@ -23,7 +23,7 @@ from ledgerloom.sources.ledger import Ledger
 
 
 def posting_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each posting as a credit row and a debit row, in one scan; the other side's amount is null."""
+    """Each posting as a credit row and a debit row, with null for the other side's amount."""
     return legs(Ledger.from_parquet(spark, data_dir).postings).selectExpr(
         "posting_id",
         "account_rk",
@@ -47,17 +47,23 @@ def postings_of_day(spark: SparkSession, data_dir: str, day: date = REPORT_DATE)
     return Ledger.from_parquet(spark, data_dir).postings.where(on_days("oper_date", [day]))
 
 
-def valid_account_versions(spark: SparkSession, data_dir: str, day: date = REPORT_DATE) -> DataFrame:
+def valid_account_versions(
+    spark: SparkSession, data_dir: str, day: date = REPORT_DATE
+) -> DataFrame:
     """The account versions that are valid on a day."""
     return Ledger.from_parquet(spark, data_dir).accounts.where(valid_on(day))
 
 
-def versions_started_in_month(spark: SparkSession, data_dir: str, day: date = REPORT_DATE) -> DataFrame:
+def versions_started_in_month(
+    spark: SparkSession, data_dir: str, day: date = REPORT_DATE
+) -> DataFrame:
     """The account versions that start in a month; standard turnover counts only these."""
     return Ledger.from_parquet(spark, data_dir).accounts.where(started_in_month_of(day))
 
 
-def accounts_with_report_period(spark: SparkSession, data_dir: str, day: date = REPORT_DATE) -> DataFrame:
+def accounts_with_report_period(
+    spark: SparkSession, data_dir: str, day: date = REPORT_DATE
+) -> DataFrame:
     """Every account version under the report's column names, stamped with a report's period."""
     return Ledger.from_parquet(spark, data_dir).accounts.select(
         F.lit(month_start(day)).alias("from_date"),
@@ -92,25 +98,37 @@ def accounts_with_chapter(spark: SparkSession, data_dir: str, day: date = REPORT
     return join_valid(accounts, broadcast_if_small(ledger.chart), "ledger_account")
 
 
-def accounts_with_currency(spark: SparkSession, data_dir: str, day: date = REPORT_DATE) -> DataFrame:
+def accounts_with_currency(
+    spark: SparkSession, data_dir: str, day: date = REPORT_DATE
+) -> DataFrame:
     """The accounts valid on a day with the codes that their currency has on it."""
     ledger = Ledger.from_parquet(spark, data_dir)
-    return join_valid(_accounts_on(ledger, day), broadcast_if_small(ledger.currencies), "currency_rk")
+    return join_valid(
+        _accounts_on(ledger, day), broadcast_if_small(ledger.currencies), "currency_rk"
+    )
 
 
-def accounts_by_currency_bucket(spark: SparkSession, data_dir: str, day: date = REPORT_DATE) -> DataFrame:
+def accounts_by_currency_bucket(
+    spark: SparkSession, data_dir: str, day: date = REPORT_DATE
+) -> DataFrame:
     """Whether each account reports as domestic ('rub') or foreign ('val'); null without a code."""
     bucket = F.when(is_domestic(), "rub").when(~is_domestic(), "val").alias("bucket")
-    return accounts_with_currency(spark, data_dir, day).select("account_rk", "currency_code", bucket)
+    return accounts_with_currency(spark, data_dir, day).select(
+        "account_rk", "currency_code", bucket
+    )
 
 
-def accounts_with_prior_balance(spark: SparkSession, data_dir: str, day: date = REPORT_DATE) -> DataFrame:
+def accounts_with_prior_balance(
+    spark: SparkSession, data_dir: str, day: date = REPORT_DATE
+) -> DataFrame:
     """The accounts valid on a day with their snapshots from the eve of its month, if any."""
     ledger = Ledger.from_parquet(spark, data_dir)
     return _accounts_on(ledger, day).join(_prior_balances(ledger, day), "account_rk", "left")
 
 
-def accounts_with_month_turnover(spark: SparkSession, data_dir: str, day: date = REPORT_DATE) -> DataFrame:
+def accounts_with_month_turnover(
+    spark: SparkSession, data_dir: str, day: date = REPORT_DATE
+) -> DataFrame:
     """The accounts valid on a day with their month's rouble turnover and its number of days."""
     ledger = Ledger.from_parquet(spark, data_dir)
     facts = monthly_facts(ledger.balances, account_turnover(ledger, days_of_month(day)), [day])
@@ -130,7 +148,9 @@ def unconverted_daily_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     return sums.withColumns({name: money(name) for name in ("credit_amount", "debet_amount")})
 
 
-def accounts_per_report_line(spark: SparkSession, data_dir: str, day: date = REPORT_DATE) -> DataFrame:
+def accounts_per_report_line(
+    spark: SparkSession, data_dir: str, day: date = REPORT_DATE
+) -> DataFrame:
     """The lines of a report, each with its accounts and its combinations of versions."""
     accounts = reported_accounts(Ledger.from_parquet(spark, data_dir), [day])
     return accounts.groupBy(*REPORT_LINE).agg(
@@ -138,17 +158,24 @@ def accounts_per_report_line(spark: SparkSession, data_dir: str, day: date = REP
     )
 
 
-def unconverted_openings_by_bucket(spark: SparkSession, data_dir: str, day: date = REPORT_DATE) -> DataFrame:
+def unconverted_openings_by_bucket(
+    spark: SparkSession, data_dir: str, day: date = REPORT_DATE
+) -> DataFrame:
     """Each report line's openings per currency bucket, before rates and turnover days weigh in."""
     ledger = Ledger.from_parquet(spark, data_dir)
     rows = reported_accounts(ledger, [day]).join(_prior_balances(ledger, day), "account_rk", "left")
     buckets = {"domestic_opening": is_domestic(), "foreign_opening": ~is_domestic()}
     return rows.groupBy(*REPORT_LINE).agg(
-        *(total(F.when(inside, F.col("balance_out")).otherwise(0)).alias(name) for name, inside in buckets.items())
+        *(
+            total(F.when(inside, F.col("balance_out")).otherwise(0)).alias(name)
+            for name, inside in buckets.items()
+        )
     )
 
 
-def turnover_totals_by_ledger(spark: SparkSession, data_dir: str, day: date = REPORT_DATE) -> DataFrame:
+def turnover_totals_by_ledger(
+    spark: SparkSession, data_dir: str, day: date = REPORT_DATE
+) -> DataFrame:
     """A month's rouble turnover per ledger account, which is 0 rather than null if it is idle."""
     accounts = accounts_with_month_turnover(spark, data_dir, day)
     return accounts.groupBy(ledger_code().alias("ledger_account")).agg(

@@ -66,7 +66,8 @@ ACCOUNTS_WITH_CURRENCY = _with_currency(_ACCOUNTS)
 
 ACCOUNTS_BY_CURRENCY_BUCKET = f"""
     SELECT account_rk, currency_code,
-           CASE currency_code IN {DOMESTIC_CODES} WHEN true THEN 'rub' WHEN false THEN 'val' END bucket
+           CASE currency_code IN {DOMESTIC_CODES}
+                WHEN true THEN 'rub' WHEN false THEN 'val' END bucket
     FROM ({ACCOUNTS_WITH_CURRENCY})
 """
 
@@ -101,7 +102,8 @@ ACCOUNTS_PER_REPORT_LINE = f"""
 UNCONVERTED_OPENINGS_BY_BUCKET = f"""
     SELECT chapter, ledger_account, char_type AS characteristic,
            sum(if(currency_code IN {DOMESTIC_CODES}, balance_out, 0))::{MONEY} AS domestic_opening,
-           sum(if(currency_code NOT IN {DOMESTIC_CODES}, balance_out, 0))::{MONEY} AS foreign_opening
+           sum(if(currency_code NOT IN {DOMESTIC_CODES}, balance_out, 0))::{MONEY}
+               AS foreign_opening
     FROM ({_REPORTED}) LEFT JOIN {_PRIOR_BALANCES} USING (account_rk) GROUP BY ALL
 """
 

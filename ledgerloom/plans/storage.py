@@ -43,7 +43,9 @@ def published_turnover(spark: SparkSession, data_dir: str, day: date = REPORT_DA
     loads.load_turnover(warehouse, ledger, [day])
     namespace = _scratch_namespace(spark)
     catalog.publish_marts(warehouse, namespace)
-    return spark.table(f"{namespace}.{warehouse.turnover.name}").select(warehouse.turnover.schema.names)
+    return spark.table(f"{namespace}.{warehouse.turnover.name}").select(
+        warehouse.turnover.schema.names
+    )
 
 
 def balances_with_fixes_appended(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,11 +53,15 @@ def balances_with_fixes_appended(spark: SparkSession, data_dir: str) -> DataFram
     warehouse, ledger = workbench(spark, data_dir)
     table = warehouse.table("balance_entries", schema_of(schema_of(fix_id=BIGINT), BALANCES))
     table.append(ledger.balances)
-    table.append(corrections.winning_fixes(corrections.checked_fixes(ledger.table("stg_balance_fixes"))))
+    table.append(
+        corrections.winning_fixes(corrections.checked_fixes(ledger.table("stg_balance_fixes")))
+    )
     return table.read()
 
 
-def turnover_with_one_day_corrected(spark: SparkSession, data_dir: str, day: date = REPORT_DATE) -> DataFrame:
+def turnover_with_one_day_corrected(
+    spark: SparkSession, data_dir: str, day: date = REPORT_DATE
+) -> DataFrame:
     """Load a month's standard turnover, then replace one day with its corrected turnover."""
     warehouse, ledger = workbench(spark, data_dir)
     loads.load_turnover(warehouse, ledger, days_of_month(day))
@@ -63,7 +69,9 @@ def turnover_with_one_day_corrected(spark: SparkSession, data_dir: str, day: dat
     return warehouse.turnover.read()
 
 
-def reports_with_one_month_redated(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+def reports_with_one_month_redated(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+) -> DataFrame:
     """Store every month's report as of its end, then replace one month as of another date."""
     warehouse, ledger = workbench(spark, data_dir)
     loads.load_history(warehouse, ledger)

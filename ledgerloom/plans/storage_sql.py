@@ -45,7 +45,8 @@ REPORTS_WITH_ONE_MONTH_REDATED = stored_report(
 ACCOUNT_HISTORY_MERGE = """
     WITH winners AS (
         SELECT DISTINCT ON (account_rk, effective_date) * FROM stg_account_changes
-        WHERE account_rk IS NOT NULL AND effective_date <= '2050-12-31' AND change_type IN ('U', 'C')
+        WHERE account_rk IS NOT NULL AND effective_date <= '2050-12-31'
+          AND change_type IN ('U', 'C')
         ORDER BY change_id DESC
     )
     SELECT account_rk, account_number, char_type, currency_rk, data_actual_date,
@@ -86,7 +87,8 @@ ACCOUNT_HISTORY_COMPACTION = f"""
 BALANCE_SNAPSHOT_UPSERT = f"""
     WITH fixes AS {_WINNING_FIXES}
     SELECT on_date, account_rk, balance_out, fix_id,
-           if(EXISTS (FROM ft_balance_f b WHERE b.on_date = f.on_date AND b.account_rk = f.account_rk),
+           if(EXISTS (FROM ft_balance_f b
+                      WHERE b.on_date = f.on_date AND b.account_rk = f.account_rk),
               'updated', 'inserted') AS row_status
     FROM fixes f
     UNION ALL

@@ -16,7 +16,9 @@ def stream_account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(replay(spark, data_dir, "ft_posting_f"))
 
 
-def trial_balance_refresh(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+def trial_balance_refresh(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+) -> DataFrame:
     """The report mart, kept current while the postings arrive; other months are as of their end."""
     job = marts.TrialBalanceRefresh(*workbench(spark, data_dir), report_dates=[report_date])
     return job.catch_up(replay(spark, data_dir, "ft_posting_f"))
@@ -34,7 +36,9 @@ def stream_report_file_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(replay(spark, data_dir, "f101_files"))
 
 
-def stream_account_upsert(spark: SparkSession, data_dir: str, as_of: date = QUARTER_END) -> DataFrame:
+def stream_account_upsert(
+    spark: SparkSession, data_dir: str, as_of: date = QUARTER_END
+) -> DataFrame:
     """The accounts that are open once all changes since ``as_of`` have arrived."""
     warehouse, ledger = workbench(spark, data_dir)
     job = intake.AccountIntake(warehouse).seed(ledger.accounts, as_of)

@@ -16,26 +16,34 @@ from ledgerloom.scratch import materialize
 from ledgerloom.sources.ledger import Ledger
 
 
-def account_turnover_daily(spark: SparkSession, data_dir: str, day: date = REPORT_DATE) -> DataFrame:
+def account_turnover_daily(
+    spark: SparkSession, data_dir: str, day: date = REPORT_DATE
+) -> DataFrame:
     """Load one day's turnover into the mart and return the stored day."""
     warehouse, ledger = workbench(spark, data_dir)
     loads.load_turnover(warehouse, ledger, [day])
     return warehouse.turnover.read([day])
 
 
-def account_turnover_range(spark: SparkSession, data_dir: str, month: date = REPORT_DATE) -> DataFrame:
+def account_turnover_range(
+    spark: SparkSession, data_dir: str, month: date = REPORT_DATE
+) -> DataFrame:
     """Load a month's turnover in one pass, each day with its own versions and rates."""
     warehouse, ledger = workbench(spark, data_dir)
     loads.load_turnover(warehouse, ledger, days_of_month(month))
     return warehouse.turnover.read()
 
 
-def account_turnover_corrected(spark: SparkSession, data_dir: str, rules: Rules = CORRECTED) -> DataFrame:
+def account_turnover_corrected(
+    spark: SparkSession, data_dir: str, rules: Rules = CORRECTED
+) -> DataFrame:
     """Turnover of the whole history, with debits valued like credits and old versions counted."""
     return account_turnover(Ledger.from_parquet(spark, data_dir), rules=rules)
 
 
-def turnover_backfill_restart(spark: SparkSession, data_dir: str, stop_after: date = REPORT_DATE) -> DataFrame:
+def turnover_backfill_restart(
+    spark: SparkSession, data_dir: str, stop_after: date = REPORT_DATE
+) -> DataFrame:
     """Backfill the mart in a run that stops early and one that resumes; ``run_no`` wrote a row."""
     warehouse, ledger = workbench(spark, data_dir)
     loads.backfill_turnover(warehouse, ledger, stop_after=stop_after)
@@ -44,7 +52,9 @@ def turnover_backfill_restart(spark: SparkSession, data_dir: str, stop_after: da
     return warehouse.turnover.read().join(finished, "on_date").select(*TURNOVER.names, "run_no")
 
 
-def turnover_late_reload(spark: SparkSession, data_dir: str, closed_month: date = REPORT_DATE) -> DataFrame:
+def turnover_late_reload(
+    spark: SparkSession, data_dir: str, closed_month: date = REPORT_DATE
+) -> DataFrame:
     """Load what was entered by a month's end, then reload the days that later entries touch.
 
     ``row_status`` is 'kept' on untouched days, and 'new', 'changed' or 'same' on the others.
@@ -73,13 +83,17 @@ def posting_min_max(spark: SparkSession, data_dir: str, day: date = INSPECTION_D
     return postings.extremes_on(Ledger.from_parquet(spark, data_dir).postings, [day])
 
 
-def posting_min_max_from_sql(spark: SparkSession, data_dir: str, day: date = INSPECTION_DAY) -> DataFrame:
+def posting_min_max_from_sql(
+    spark: SparkSession, data_dir: str, day: date = INSPECTION_DAY
+) -> DataFrame:
     """One day's extremes, through the SQL table function."""
     postings.register_extremes_function(Ledger.from_parquet(spark, data_dir).postings)
     return spark.sql("SELECT * FROM min_max_info(:day)", args={"day": day})
 
 
-def posting_min_max_function(spark: SparkSession, data_dir: str, month: date = REPORT_DATE) -> DataFrame:
+def posting_min_max_function(
+    spark: SparkSession, data_dir: str, month: date = REPORT_DATE
+) -> DataFrame:
     """The SQL table function applied to every day of a month, which Spark plans as one scan."""
     in_month = on_days("oper_date", days_of_month(month))
     ledger = Ledger.from_parquet(spark, data_dir)
@@ -87,7 +101,8 @@ def posting_min_max_function(spark: SparkSession, data_dir: str, month: date = R
     postings.register_extremes_function(ledger.postings.where(in_month), "min_max_in_month")
     return spark.sql(
         """SELECT extremes.*
-           FROM explode(sequence(:first, :last)) AS days(day), LATERAL min_max_in_month(day) extremes""",
+           FROM explode(sequence(:first, :last)) AS days(day),
+                LATERAL min_max_in_month(day) AS extremes""",
         args={"first": month_start(month), "last": month_end(month)},
     )
 

@@ -49,7 +49,8 @@ TURNOVER_BACKFILL_RESTART = f"""
 TURNOVER_LATE_RELOAD = f"""
     SELECT n.*,
            CASE WHEN NOT EXISTS (
-                    FROM ft_posting_f WHERE entered_at >= '2018-02-01' AND oper_date::DATE = n.on_date
+                    FROM ft_posting_f
+                    WHERE entered_at >= '2018-02-01' AND oper_date::DATE = n.on_date
                 ) THEN 'kept'
                 WHEN o.on_date IS NULL THEN 'new'
                 WHEN {same("n", "o", TURNOVER_AMOUNTS)} THEN 'same'

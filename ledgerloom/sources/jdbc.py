@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from decimal import Decimal
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,17 +33,18 @@ class Database:
     def query(self, text: str, split_on: str | None = None) -> DataFrame:
         """The result of a query, with its own column names and types.
 
-        Naming a whole-number, date or timestamp column in ``split_on`` fetches ranges of it in
+        Naming a number, date or timestamp column in ``split_on`` fetches ranges of it in
         parallel. The outer ranges are open and nulls go to the first, so every row comes once.
         """
         ranges = {}
         if split_on:
             column = self._quoted(split_on)
             bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM ({text}) q"
-            lowest, highest = self.query(bounds).first()
+            found = self.query(bounds).first()
+            lowest, highest = (int(end) if isinstance(end, Decimal) else end for end in found)
             if lowest is not None:
                 ranges = {"partitionColumn": split_on, "lowerBound": lowest, "upperBound": highest}
-        options = self._options(f"({text}) q", fetchsize=10_000, **ranges)
+        options = self._options(f"({text}) q", fetchsize=10_000, preferTimestampNTZ=True, **ranges)
         return self.spark.read.format("jdbc").options(**options).load()
 
     def create_table(self, table: str, rows: DataFrame) -> None:
@@ -60,19 +62,24 @@ class Database:
         self._insert(rows.limit(0), table, "ignore")
         expected = rows.count()
         columns = self._quoted(*rows.columns)
-        namespace, dot, _ = table.rpartition(".")
         for _ in range(_STAGING_ATTEMPTS):
-            staging = f"{namespace}{dot}staging_{uuid4().hex[:20]}"
-            self._insert(rows.limit(0), staging, "errorifexists")
-            try:
-                self._insert(rows, staging, "append")
-                if self.query(f"SELECT COUNT(*) AS staged FROM {staging}").first()[0] == expected:
-                    self._execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+            with self._staging_table(table, rows) as stage:
+                self._insert(rows, stage, "append")
+                if self.query(f"SELECT COUNT(*) AS staged FROM {stage}").first()[0] == expected:
+                    self._execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {stage}")
                     return
-            finally:
-                self._execute(f"DROP TABLE {staging}")
         raise RuntimeError(f"could not stage exactly {expected} rows for {table}")
 
+    @contextmanager
+    def _staging_table(self, beside: str, like: DataFrame) -> Iterator[str]:
+        namespace, dot, _ = beside.rpartition(".")
+        stage = f"{namespace}{dot}staging_{uuid4().hex[:20]}"
+        self._insert(like.limit(0), stage, "errorifexists")
+        try:
+            yield stage
+        finally:
+            self._execute(f"DROP TABLE {stage}")
+
     def _options(self, table: str, **more) -> dict:
         basics = {"url": self.url, "dbtable": table, "numPartitions": self.connections}
         return {**more, **self.properties, **basics}

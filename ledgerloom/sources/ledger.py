@@ -4,8 +4,16 @@ from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField
 
-from ledgerloom.schemas import INPUT_TABLES, conform
+from ledgerloom.schemas import INPUT_TABLES
+from ledgerloom.sources.jdbc import Database
+
+_SPLIT_COLUMNS = {
+    "ft_posting_f": "debet_account_rk",
+    "ft_balance_f": "account_rk",
+    "md_account_d": "account_rk",
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,6 +26,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def as_declared(rows: DataFrame, name: str) -> DataFrame:
+    """Someone else's copy of an input table, with the declared column names and types.
+
+    Extra columns are left out, and missing ones fail only the jobs that need them: turnover and
+    the trial balance work without posting ids. A floating-point amount is taken as the decimal
+    that it prints as, so that 99840.28 does not turn into 99840.28125.
+    """
+    kinds = {column.lower(): kind for column, kind in rows.dtypes}
+
+    def declared(field: StructField) -> str:
+        value = f"string({field.name})" if kinds[field.name] in ("float", "double") else field.name
+        return f"CAST({value} AS {field.dataType.simpleString()}) AS {field.name}"
+
+    return rows.selectExpr(*(declared(f) for f in INPUT_TABLES[name] if f.name in kinds))
+
+
 class Ledger:
     """The input tables of one bank. ``read`` opens a table by name, on first use."""
 
@@ -31,17 +55,26 @@ class Ledger:
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str) -> "Ledger":
-        """Tables of a catalog namespace, cut down and cast to their declared columns."""
+        """Tables of a catalog namespace; see ``as_declared`` for how they may differ."""
+        return cls(lambda name: as_declared(spark.table(f"{namespace}.{name}"), name))
+
+    @classmethod
+    def from_database(cls, database: Database, namespace: str) -> "Ledger":
+        """Tables of a database schema. The large ones are fetched in parallel, by account."""
 
         def read(name: str) -> DataFrame:
-            schema = INPUT_TABLES[name]
-            return conform(spark.table(f"{namespace}.{name}").selectExpr(*schema.names), schema)
+            rows = database.query(f"SELECT * FROM {namespace}.{name}", _SPLIT_COLUMNS.get(name))
+            return as_declared(rows, name)
 
         return cls(read)
 
+    def with_table(self, name: str, rows: DataFrame) -> "Ledger":
+        """The same ledger with other rows in one table."""
+        return Ledger(lambda wanted: rows if wanted == name else self.table(wanted))
+
     def with_postings(self, postings: DataFrame) -> "Ledger":
         """The same ledger with other postings."""
-        return Ledger(lambda name: postings if name == "ft_posting_f" else self.table(name))
+        return self.with_table("ft_posting_f", postings)
 
     @property
     def postings(self) -> DataFrame:

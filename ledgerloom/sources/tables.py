@@ -74,7 +74,9 @@ def write_partitions(
     )
     writer = spread.write.mode(mode).option("partitionOverwriteMode", "dynamic")
     # Opening files is the main cost of a small write, so even a small one uses every core.
-    with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"):
+    with setting(
+        rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"
+    ):
         writer.partitionBy(*columns).parquet(path)
     return [value for (value,) in seen.get["partitions"]]
 

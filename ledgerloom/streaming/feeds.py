@@ -88,7 +88,9 @@ class StreamingJob(ABC):
 
 def batch_table(warehouse: Warehouse, name: str, schema: StructType) -> Table:
     """A table with one partition per batch, for ``append_once``."""
-    return warehouse.table(name, schema_of(schema, batch_id=BIGINT), Partitioning("batch_id", BIGINT))
+    return warehouse.table(
+        name, schema_of(schema, batch_id=BIGINT), Partitioning("batch_id", BIGINT)
+    )
 
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:

@@ -24,7 +24,9 @@ class PostingIntake(StreamingJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "posting_intake")
-        self.accepted = Inbox(warehouse, "accepted_postings", _CHECKED_POSTINGS, "oper_date", daily=True)
+        self.accepted = Inbox(
+            warehouse, "accepted_postings", _CHECKED_POSTINGS, "oper_date", daily=True
+        )
         self.quarantine = batch_table(warehouse, "quarantined_postings", _CHECKED_POSTINGS)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -102,4 +104,6 @@ class AccountIntake(StreamingJob):
         known = self.decisions.read(buckets).unionByName(changes)
         self.decisions.replace(corrections.deciding_changes(known))
         still_open = self.decisions.read(buckets).where(F.col("change_type") == corrections.UPDATE)
-        self.open_accounts.replace(still_open.select(self.open_accounts.schema.names), buckets or ())
+        self.open_accounts.replace(
+            still_open.select(self.open_accounts.schema.names), buckets or ()
+        )

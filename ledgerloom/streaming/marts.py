@@ -38,7 +38,9 @@ class TurnoverRefresh(StreamingJob):
         """Store one batch's sums, and replace its days in the mart."""
         sums = daily_sums(batch.where("oper_date IS NOT NULL")).drop("legs")
         days = self._inbox.land(sums, batch_id)
-        self._store(turnover_from_sums(self._inbox.read(days), self._ledger, days, self._rules), days)
+        self._store(
+            turnover_from_sums(self._inbox.read(days), self._ledger, days, self._rules), days
+        )
 
     def result(self) -> DataFrame:
         """The turnover mart."""

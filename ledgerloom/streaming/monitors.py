@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.days import ONE_DAY, on_days, week_start
 from ledgerloom.operators import intraday, logs
-from ledgerloom.operators.matching import REVERSAL_WINDOW, mirror_pairs, transfers
+from ledgerloom.operators.matching import IS_TRANSFER, REVERSAL_WINDOW, mirror_pairs
 from ledgerloom.operators.postings import EXTREMES, dated_legs, extremes_by_day
 from ledgerloom.schemas import BIGINT, DATE, MONEY, POSTINGS, TEXT, TIME, schema_of
 from ledgerloom.scratch import Scratch
@@ -37,8 +37,12 @@ class DailyExtremes(StreamingJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "daily_extremes")
-        schema = schema_of(transaction_date=DATE, **dict.fromkeys(EXTREMES, MONEY), posting_rows=BIGINT)
-        self.table = warehouse.table("daily_extremes", schema, Partitioning.by_month("transaction_date"))
+        schema = schema_of(
+            transaction_date=DATE, **dict.fromkeys(EXTREMES, MONEY), posting_rows=BIGINT
+        )
+        self.table = warehouse.table(
+            "daily_extremes", schema, Partitioning.by_month("transaction_date")
+        )
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Store the figures as they stand after one batch."""
@@ -92,10 +96,14 @@ class DebitBursts(StreamingJob):
     def __init__(self, warehouse: Warehouse, at_least: int = 4):
         super().__init__(warehouse, "debit_bursts")
         self._at_least = at_least
-        debits = schema_of(posting_id=BIGINT, oper_date=TIME, debet_account_rk=BIGINT, debet_amount=MONEY)
+        debits = schema_of(
+            posting_id=BIGINT, oper_date=TIME, debet_account_rk=BIGINT, debet_amount=MONEY
+        )
         self._columns = debits.names
         self._inbox = Inbox(warehouse, "inbox_debit_bursts", debits, "oper_date")
-        schema = schema_of(account_rk=BIGINT, window_start=TIME, postings=BIGINT, debet_amount=MONEY)
+        schema = schema_of(
+            account_rk=BIGINT, window_start=TIME, postings=BIGINT, debet_amount=MONEY
+        )
         self.table = warehouse.table("debit_bursts", schema, Partitioning.by_week("window_start"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -106,7 +114,9 @@ class DebitBursts(StreamingJob):
         starts = {*booked, *(day - ONE_DAY for day in booked)}
         nearby = self._inbox.read({*starts, *(day + ONE_DAY for day in starts)})
         accounts = debits.select("debet_account_rk").distinct()
-        bursts = intraday.debit_bursts(nearby.join(accounts, "debet_account_rk", "left_semi"), self._at_least)
+        bursts = intraday.debit_bursts(
+            nearby.join(accounts, "debet_account_rk", "left_semi"), self._at_least
+        )
         recounted = on_days("window_start", starts)
         is_replaced = recounted & F.expr("account_rk = debet_account_rk")
         others = self.table.read(map(week_start, starts)).join(accounts, is_replaced, "left_anti")
@@ -128,7 +138,7 @@ class ReversalPairs(StreamingJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Append the pairs that one batch completes, so that each is found exactly once."""
-        booked = self._inbox.land_unseen(transfers(batch), batch_id, "posting_id")
+        booked = self._inbox.land_unseen(batch.where(IS_TRANSFER), batch_id, "posting_id")
         reach = range(-REVERSAL_WINDOW.days, REVERSAL_WINDOW.days + 1)
         nearby = self._inbox.read({day + timedelta(days) for day in booked for days in reach})
         new, old = nearby.where(f"batch_id = {batch_id}"), nearby.where(f"batch_id < {batch_id}")
@@ -155,7 +165,9 @@ class UnfinishedLoads(StreamingJob):
             schema_of(_LOAD_ALERTS, backend_start=TIME),
             Partitioning.by_week("backend_start"),
         )
-        self.table = warehouse.table("load_alerts", _LOAD_ALERTS, Partitioning.by_month("started_at"))
+        self.table = warehouse.table(
+            "load_alerts", _LOAD_ALERTS, Partitioning.by_month("started_at")
+        )
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Re-examine all sessions from the weeks of one batch's sessions, and move the clock on."""

@@ -8,12 +8,19 @@ from ledgerloom import Warehouse, build_session
 from ledgerloom.operators import ordered
 from ledgerloom.scratch import release_scratch
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    # Results must not depend on the zone, so the tests run in one with daylight saving time.
+    "spark.sql.session.timeZone": "America/Sao_Paulo",
+    "spark.driver.memory": "4g",
+    # On tiny tables the optimising compiler takes more time than it saves.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    # Results must not depend on the zone, so the tests run in one with daylight saving time.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/Sao_Paulo"}
-    session = build_session("local[*]", {**settings, "spark.driver.memory": "4g"})
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     release_scratch(session)

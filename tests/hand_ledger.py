@@ -9,7 +9,9 @@ from tests.support import OPEN, ledger_of
 HAND_TABLES = {
     "md_currency_d": [(1, "643", "2000-01-01", OPEN), (2, "840", "2000-01-01", OPEN)],
     "md_ledger_account_s": [(code, "А", "2000-01-01", OPEN) for code in (10001, 10002, 10003)],
-    "md_exchange_rate_d": [(2, 50, "2018-01-01", "2018-01-09"), (2, 60, "2018-01-10", "2018-01-31")],
+    "md_exchange_rate_d": [
+        (2, 50, "2018-01-01", "2018-01-09"), (2, 60, "2018-01-10", "2018-01-31")
+    ],
     "md_account_d": [
         (1, "10001001", "A", 1, "2018-01-01", OPEN),
         (2, "10002001", "P", 2, "2018-01-01", OPEN),

@@ -22,7 +22,9 @@ _NUMBERS = ["10001001", "10001002", "10002001", "20002", "301", " 10001", "99999
 _TYPES = [*"AAAAAAPPPPPP", "a", "А", "X"]
 _TEXTS = ["А", "А", "A", "P", "P", " В", "A ", "NULL", 'Б, "я"', "Д\\", '"', "#1", "x\ry", "📄"]
 _NUMBER_TEXTS = ["10.5", "10.50", "-3", " 7 ", "0E-8", "+1.5e+3", "5e-9", "-0.000000015", "1e-7"]
-_BAD_NUMBERS = ["1,5", "NaN", ".5", "5.", "1e15", "999999999999999.999999995", "\t1", " ", "١", "1e"]
+_BAD_NUMBERS = [
+    "1,5", "NaN", ".5", "5.", "1e15", "999999999999999.999999995", "\t1", " ", "١", "1e"
+]
 _DATE_TEXTS = ["2017-09-01", "2017-09-30", " 2017-09-30 ", "2017-12-31", "1500-02-28"]
 _BAD_DATES = ["2017-02-29", "2017-9-01", "01.09.2017", "2017-09-01 00:00", "2017-09", "0000-01-01"]
 
@@ -63,21 +65,35 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     return {
         "ft_posting_f": with_copies([posting(i) for i in random.sample(range(-50, 5000), 900)]),
         "ft_balance_f": with_copies(
-            [(pick(_DATES[1:4] * 3 + _DATES), pick(range(1, 43)), pick(_AMOUNTS)) for _ in range(250)]
+            [
+                (pick(_DATES[1:4] * 3 + _DATES), pick(range(1, 43)), pick(_AMOUNTS))
+                for _ in range(250)
+            ]
         ),
         "md_account_d": with_copies(accounts),
         "md_currency_d": with_copies(
-            [(pick(range(1, 6)), pick(["643", "810", "840", "643 "], 0.2), *validity()) for _ in range(20)]
+            [
+                (pick(range(1, 6)), pick(["643", "810", "840", "643 "], 0.2), *validity())
+                for _ in range(20)
+            ]
         ),
         "md_exchange_rate_d": with_copies(
             [(pick([2, 3, 3, 4, 5, 7]), pick(rates, 0.15), *validity()) for _ in range(24)]
         ),
         "md_ledger_account_s": with_copies(
-            [(pick([10001, 10002, 10003, 20002, 301]), pick("АБA", 0.2), *validity()) for _ in range(20)]
+            [
+                (pick([10001, 10002, 10003, 20002, 301]), pick("АБA", 0.2), *validity())
+                for _ in range(20)
+            ]
         ),
         "stg_account_changes": with_copies(
             [
-                (i, pick(range(20, 45)), pick([*_DATES, "2050-12-31", "2051-01-01"]), pick("UUUUCCuX"))
+                (
+                    i,
+                    pick(range(20, 45)),
+                    pick([*_DATES, "2050-12-31", "2051-01-01"]),
+                    pick("UUUUCCuX"),
+                )
                 + (pick(_NUMBERS), pick(_TYPES), pick(range(1, 7)))
                 for i in range(70)
             ]
@@ -92,7 +108,11 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         "f101_files": [_report_file(i, random, pick) for i in random.sample(range(500), 90)],
         "lg_messages": [_log_row(i, pick) for i in random.sample(range(2000), 400)],
         "lg_pending": [
-            (i, pick(["", " ", "a\nb", *("я📄"[n % 2] * n for n in (3999, 4000, 4001, 8001))]), pick([1, 3]))
+            (
+                i,
+                pick(["", " ", "a\nb", *("я📄"[n % 2] * n for n in (3999, 4000, 4001, 8001))]),
+                pick([1, 3]),
+            )
             for i in random.sample(range(-5, 500), 40)
         ],
         "import_export_logs": [(3 * i, pick(_BUSY_DAYS[:6]), pick(_TRANSFERS)) for i in range(60)],
@@ -132,7 +152,9 @@ def _log_row(record_id, pick):
 
 def _report_file(file_id, random, pick):
     dialect = pick(["plain", "plain", "quoted", "quoted", "Quoted"])
-    fault = random.choice([None] * 14 + ["name", "twice", "short", "blank", "quote", "value", "value"])
+    fault = random.choice(
+        [None] * 14 + ["name", "twice", "short", "blank", "quote", "value", "value"]
+    )
 
     def field(text):
         if text is None:

@@ -34,7 +34,9 @@ def typed(rows, schema):
         return readers[kind](str(value)) if kind in readers else value
 
     padded = ((*row, *[None] * (len(schema) - len(row))) for row in rows)
-    return [tuple(convert(v, f.dataType) for v, f in zip(row, schema, strict=True)) for row in padded]
+    return [
+        tuple(convert(v, f.dataType) for v, f in zip(row, schema, strict=True)) for row in padded
+    ]
 
 
 def frame(spark, schema, rows):

@@ -10,7 +10,9 @@ from tests.support import assert_rows, write_rows, write_tables
 
 @pytest.fixture
 def command(spark, warehouse, tmp_path, capsys):
-    common = ["--sources", write_tables(tmp_path / "in", HAND_TABLES), "--warehouse", warehouse.root]
+    common = [
+        "--sources", write_tables(tmp_path / "in", HAND_TABLES), "--warehouse", warehouse.root
+    ]
 
     def call(*arguments):
         run(spark, build_parser().parse_args([*common, *map(str, arguments)]))
@@ -51,7 +53,9 @@ def test_importing_a_folder_of_quoted_files(command, warehouse, tmp_path):
     (tmp_path / "files/a.csv").write_text('"to_date"\n"2017-09-31"\n')
     (tmp_path / "files/b.csv").write_text('"chapter","turn_deb_rub"\n"Б",NULL\n')
     for _ in range(2):
-        assert command("import-files", tmp_path / "files", "--dialect", "quoted").count("a.csv") == 1
+        assert command(
+            "import-files", tmp_path / "files", "--dialect", "quoted"
+        ).count("a.csv") == 1
     imported = warehouse.imported_reports.read().select("file_id", "chapter", "turn_deb_rub")
     assert_rows(imported, [(2, "Б", None), (4, "Б", None)])
 

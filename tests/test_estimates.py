@@ -63,7 +63,9 @@ def test_active_accounts_are_within_five_percent(postings):
     estimated = sketches.active_accounts(postings).collect()
     assert sorted(row.on_date for row in estimated) == sorted(active)
     for last, *counts in estimated:
-        for first, count in zip((last, last - timedelta(6), last.replace(day=1)), counts, strict=True):
+        for first, count in zip(
+            (last, last - timedelta(6), last.replace(day=1)), counts, strict=True
+        ):
             exact = len(set().union(*(active.get(each, ()) for each in days_between(first, last))))
             assert abs(count - exact) <= 0.05 * exact
 
@@ -75,7 +77,9 @@ def test_heavy_accounts_among_more_accounts_than_the_sketch_holds(spark, posting
     rows = postings.select(long_tail.columns).union(long_tail)
     exact = Counter(account for row in rows.collect() for account in row if account is not None)
     total, reported = exact.total(), sketches.heavy_accounts(rows).collect()
-    assert {row.account_rk for row in reported} >= {a for a, n in exact.items() if n >= total / 1000}
+    assert {row.account_rk for row in reported} >= {
+        a for a, n in exact.items() if n >= total / 1000
+    }
     for account, estimate, total_legs in reported:
         assert total_legs == total and exact[account] >= total / 2000
         assert abs(estimate - exact[account]) <= total / 2000
@@ -84,7 +88,9 @@ def test_heavy_accounts_among_more_accounts_than_the_sketch_holds(spark, posting
 def test_the_forecast_beats_the_mean_and_ignores_the_future(ledger, small_dir):
     history, future = days_between(day("2017-12-01"), day("2018-01-31")), days_of_month(FEBRUARY)
     number = account_value("account_number", "credit_account_rk", "oper_date::DATE")
-    credited = duck(small_dir).sql(f"SELECT left({number}, 5), oper_date::DATE FROM {DISTINCT_POSTINGS}")
+    credited = duck(small_dir).sql(
+        f"SELECT left({number}, 5), oper_date::DATE FROM {DISTINCT_POSTINGS}"
+    )
     actual = Counter(row for row in credited.fetchall() if None not in row)
     past = Counter(code for code, on_date in actual.elements() if on_date < FEBRUARY)
 
@@ -107,11 +113,18 @@ def test_suggestions_cover_next_month_and_ignore_the_future(ledger):
     known = [row for row in distinct_rows(later) if row.debet_account_rk in suggested]
     hits = sum(row.credit_account_rk in suggested[row.debet_account_rk] for row in known)
     assert hits >= 0.6 * len(known) > 600
-    assert bag(suggest_credit_accounts(ledger.postings.where(BEFORE_FEBRUARY), FEBRUARY)) == suggestions
+    assert bag(
+        suggest_credit_accounts(ledger.postings.where(BEFORE_FEBRUARY), FEBRUARY)
+    ) == suggestions
 
 
 def test_suggestions_with_only_two_credited_accounts(spark):
-    rows = [(1, "2018-01-05", 7, 1), (2, "2018-01-05", 8, 2), (3, None, 9, 1), (4, "2018-01-05", 9, None)]
+    rows = [
+        (1, "2018-01-05", 7, 1),
+        (2, "2018-01-05", 8, 2),
+        (3, None, 9, 1),
+        (4, "2018-01-05", 9, None),
+    ]
     suggestions = suggest_credit_accounts(frame(spark, POSTINGS, rows), FEBRUARY)
     assert_rows(suggestions, [(1, 1, 7), (1, 2, 8), (2, 1, 8), (2, 2, 7)])
 
@@ -120,7 +133,10 @@ def test_reversal_risk_ranks_next_months_reversals_high(spark, ledger, small_dir
     risks = dict(estimates.reversal_risk_model(spark, small_dir).collect())
     undone = {original for original, _, _ in duck(small_dir).sql(STREAM_REVERSAL_PAIRS).fetchall()}
     others = sorted(risk for posting, risk in risks.items() if posting not in undone)
-    ranks = [bisect_left(others, risks[p]) + bisect_right(others, risks[p]) for p in undone & risks.keys()]
+    ranks = [
+        bisect_left(others, risks[p]) + bisect_right(others, risks[p])
+        for p in undone & risks.keys()
+    ]
     assert len(ranks) >= 50 and sum(ranks) / (2 * len(ranks) * len(others)) >= 0.7
     assert all(0 <= risk <= 1 for risk in risks.values())
     blind = ledger.postings.where(BEFORE_FEBRUARY).repartition(3)
@@ -155,7 +171,9 @@ def test_planted_anomalies_rank_first_with_their_reason(spark, ledger):
         "lateness": (-3, noon, credit, debit, 2000, 2000, "2016-01-01"),
         "pair": (-4, noon, -77, debit, 2000, 2000, noon),
     }
-    extra = frame(spark, POSTINGS, [*planted.values(), (-5, night, -78, debit, 1, -(10**9), "2030-01-01")])
+    extra = frame(
+        spark, POSTINGS, [*planted.values(), (-5, night, -78, debit, 1, -(10**9), "2030-01-01")]
+    )
     ranked = rank_anomalies(ledger.with_postings(ledger.postings.union(extra))).collect()
     by_id = {row.posting_id: row for row in ranked}
 

@@ -1,4 +1,4 @@
-"""CSV and JDBC exchange. All file contents, including the broken ones, are made up for the tests."""
+"""CSV and JDBC exchange. All file contents, also the broken ones, are made up for the tests."""
 
 from decimal import Decimal
 
@@ -6,14 +6,17 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from ledgerloom import Ledger
 from ledgerloom.functions.text import read_money
 from ledgerloom.jobs import transfers
+from ledgerloom.operators.joins import rows_not_in
 from ledgerloom.operators.logs import TRANSFER_MESSAGES
+from ledgerloom.operators.turnover import account_turnover
 from ledgerloom.schemas import BALANCES, BIGINT, DATE, MONEY, REPORT_FILES, TEXT, TIME, schema_of
 from ledgerloom.sources.csv_files import read_csv, write_csv
 from ledgerloom.sources.jdbc import Database
 from ledgerloom.sources.report_files import check_files
-from tests.hand_ledger import hand_ledger
+from tests.hand_ledger import HAND_TURNOVER, hand_ledger
 from tests.support import assert_rows, bag, frame, messages
 
 MIXED = schema_of(note=TEXT, amount=MONEY, on_date=DATE, at=TIME)
@@ -35,7 +38,10 @@ def test_the_exchange_format_byte_for_byte(spark, tmp_path):
 @pytest.mark.parametrize("columns", [MIXED.names, ["note"], ["amount"]])
 def test_a_round_trip_loses_nothing(spark, tmp_path, columns):
     # The time lies in an hour that the tests' time zone skips.
-    rows = [(text, "-999999999999999.99999999", "2018-01-01", "2017-10-15 00:30") for text in AWKWARD_TEXTS]
+    rows = [
+        (text, "-999999999999999.99999999", "2018-01-01", "2017-10-15 00:30")
+        for text in AWKWARD_TEXTS
+    ]
     original = frame(spark, MIXED, [*rows, (), ()]).select(columns).repartition(3)
     write_csv(original, str(tmp_path / "out"))
     assert bag(read_csv(spark, str(tmp_path / "out"), original.schema)) == bag(original)
@@ -87,12 +93,14 @@ def test_the_comparison_runs_one_way_and_matches_nulls(spark):
     original = frame(spark, MIXED, [("A", 1), ("B", None), ("deleted", 3)])
     transfers.check_copy(frame(spark, MIXED, [("A", "1.0"), ("B", None)] * 2), original)
     look_alike = frame(spark, MIXED, [("А", 1), ("А", 1), ("B", None)])
-    assert_rows(transfers.rows_not_in(look_alike, original), [("А", 1)])
+    assert_rows(rows_not_in(look_alike, original), [("А", 1)])
     with pytest.raises(transfers.TransferMismatch):
         transfers.check_copy(look_alike, original)
 
 
-@pytest.mark.parametrize("text", ["2018-02-30", "2018-1-16", "20180116", "2018-W03-2", "", "16.01.2018"])
+@pytest.mark.parametrize(
+    "text", ["2018-02-30", "2018-1-16", "20180116", "2018-W03-2", "", "16.01.2018"]
+)
 def test_only_a_real_date_is_exported(spark, warehouse, tmp_path, text):
     with pytest.raises(ValueError):
         transfers.export_extremes(warehouse, hand_ledger(spark), text, str(tmp_path / "out"))
@@ -109,7 +117,9 @@ def test_amounts_in_text(spark):
         "0e99999999999": 0,
         "9e-99999999999": 0,
         "999999999999999.999999994": Decimal("999999999999999.99999999"),
-        **dict.fromkeys(["999999999999999.999999995", "1e99999999999", "1\n", ".5", "1_0", "Infinity"]),
+        **dict.fromkeys(
+            ["999999999999999.999999995", "1e99999999999", "1\n", ".5", "1_0", "Infinity"]
+        ),
     }
     texts = frame(spark, schema_of(text=TEXT), [(text,) for text in expected])
     assert dict(texts.selectExpr("text", read_money("text")).collect()) == expected
@@ -130,20 +140,31 @@ def test_verdicts_on_report_files(spark):
         "r_turn_cre_val\n" + "1\n" * 2500 + "x": ("bad_value", 2502, 2501),
         'chapter\n"' + 'long, ""text"" ' * 20_000 + '"': ("ok", None, 1),
     }
-    files = frame(spark, REPORT_FILES, [(n, "name", None, None, text) for n, text in enumerate(cases)])
-    verdicts = check_files(files).verdicts.select("file_id", "status", "first_bad_line", "data_lines")
+    files = frame(
+        spark, REPORT_FILES, [(n, "name", None, None, text) for n, text in enumerate(cases)]
+    )
+    verdicts = check_files(files).verdicts.select(
+        "file_id", "status", "first_bad_line", "data_lines"
+    )
     assert_rows(verdicts, [(n, *verdict) for n, verdict in enumerate(cases.values())])
 
 
 def test_the_two_dialects_read_null_differently(spark):
     text = 'chapter,ledger_account,characteristic\nNULL,"NULL",""\n'
-    files = frame(spark, REPORT_FILES, [(1, "a", None, "quoted", text), (2, "b", None, "plain", text)])
-    lines = check_files(files).accepted.select("file_id", "chapter", "ledger_account", "characteristic")
+    files = frame(
+        spark, REPORT_FILES, [(1, "a", None, "quoted", text), (2, "b", None, "plain", text)]
+    )
+    lines = check_files(files).accepted.select(
+        "file_id", "chapter", "ledger_account", "characteristic"
+    )
     assert_rows(lines, [(1, None, "NULL", None), (2, "NULL", "NULL", None)])
 
 
 def test_a_refused_report_file_is_named_and_leaves_no_row(spark, warehouse):
-    rows = [(1, "bad.csv", None, None, "turn_deb_rub\n1\nn/a"), (2, "good.csv", None, None, "chapter\nА")]
+    rows = [
+        (1, "bad.csv", None, None, "turn_deb_rub\n1\nn/a"),
+        (2, "good.csv", None, None, "chapter\nА"),
+    ]
     for _ in range(2):
         transfers.import_report_files(warehouse, frame(spark, REPORT_FILES, rows))
     assert_rows(warehouse.imported_reports.read().select("file_id", "chapter"), [(2, "А")] * 2)
@@ -162,6 +183,22 @@ def test_database_appends_go_by_name_and_split_reads_lose_nothing(spark):
     assert database.query("SELECT * FROM notes WHERE 1 = 0", split_on="key").count() == 0
 
 
+def test_turnover_straight_from_a_database_with_floats_and_no_ids(spark):
+    database, source = Database.embedded(spark), hand_ledger(spark)
+    postings = source.postings.selectExpr(
+        "date(oper_date) AS oper_date",
+        "CAST(credit_account_rk AS decimal(20,0)) AS credit_account_rk",
+        "CAST(debet_account_rk AS decimal(20,2)) AS debet_account_rk",
+        "float(credit_amount) AS credit_amount",
+        "float(debet_amount + if(posting_id = 1, 99740.28, 0)) AS debet_amount",
+    )
+    database.create_table("dds.ft_posting_f", postings)
+    for name in ("md_account_d", "md_exchange_rate_d"):
+        database.create_table(f"dds.{name}", source.table(name))
+    expected = [("2018-01-09", 1, None, None, "99840.28"), *HAND_TURNOVER[1:]]
+    assert_rows(account_turnover(Ledger.from_database(database, "dds")), expected)
+
+
 def test_a_repeated_task_does_not_double_database_rows(spark, monkeypatch):
     insert, repeats = Database._insert, [True]
 

@@ -42,7 +42,9 @@ def test_a_load_logs_four_stamped_rows(spark, warehouse):
 def test_an_empty_result_clears_its_day_and_no_other(spark, warehouse):
     loads.load_turnover(warehouse, hand_ledger(spark), [NINTH, TENTH])
     untouched = files_of(warehouse.turnover, "on_date=2018-01-09")
-    assert loads.load_turnover(warehouse, hand_ledger(spark, ft_posting_f=[]), [TENTH]) == {TENTH: 0}
+    assert loads.load_turnover(
+        warehouse, hand_ledger(spark, ft_posting_f=[]), [TENTH]
+    ) == {TENTH: 0}
     assert_rows(warehouse.turnover.read(), HAND_TURNOVER[:2])
     assert files_of(warehouse.turnover, "on_date=2018-01-09") == untouched
 
@@ -50,14 +52,18 @@ def test_an_empty_result_clears_its_day_and_no_other(spark, warehouse):
 def test_a_failed_load_keeps_the_old_rows_and_logs_no_end(spark, warehouse):
     loads.load_turnover(warehouse, hand_ledger(spark), [TENTH])
     with pytest.raises(ArithmeticException):
-        loads.load_turnover(warehouse, hand_ledger(spark, ft_posting_f=[OVERFLOWING_POSTING]), [TENTH])
+        loads.load_turnover(
+            warehouse, hand_ledger(spark, ft_posting_f=[OVERFLOWING_POSTING]), [TENTH]
+        )
     assert_rows(warehouse.turnover.read(), HAND_TURNOVER[2:])
     assert [rows for _, rows, _ in outcomes(warehouse)] == [2, None]
 
 
 def test_a_report_load_replaces_clears_or_keeps_only_its_month(spark, warehouse):
     ledger, december = hand_ledger(spark), day("2017-12-31")
-    assert loads.load_months(warehouse, ledger, [december, MID_JANUARY]) == {december: 1, MID_JANUARY: 3}
+    assert loads.load_months(warehouse, ledger, [december, MID_JANUARY]) == {
+        december: 1, MID_JANUARY: 3
+    }
     stored = bag(warehouse.report.read())
 
     too_large = hand_ledger(spark, ft_balance_f=[("2017-12-31", 2, 10**14)])
@@ -83,7 +89,9 @@ def test_a_backfill_resumes_without_redoing_finished_days(spark, warehouse):
     assert loads.backfill_turnover(warehouse, ledger, days_per_step=1) == [TENTH, MID_JANUARY]
     assert_rows(warehouse.turnover.read(), HAND_TURNOVER)
     assert files_of(warehouse.turnover, "on_date=2018-01-09") == finished_files
-    assert_rows(loads.finished_days(warehouse).read(), [(NINTH, 1, 2), (TENTH, 2, 2), (MID_JANUARY, 2, 0)])
+    assert_rows(
+        loads.finished_days(warehouse).read(), [(NINTH, 1, 2), (TENTH, 2, 2), (MID_JANUARY, 2, 0)]
+    )
 
     written = files_of(warehouse.turnover) | files_of(warehouse.load_log)
     assert loads.backfill_turnover(warehouse, ledger) == []
@@ -129,7 +137,9 @@ def test_long_messages_are_cut_and_come_back_whole(spark, warehouse, thin_slices
     # Made-up messages around the width of the log, partly outside the basic plane.
     texts = [None, "", " ", "📄" * 3999, "я\n" * 2000 + "!", "📄" * 8001, "x" * 4000]
     log_message(warehouse, "first", logs.WARNING)
-    requests = frame(spark, LOG_REQUESTS, [(10 * n, text, logs.DEBUG) for n, text in enumerate(texts)])
+    requests = frame(
+        spark, LOG_REQUESTS, [(10 * n, text, logs.DEBUG) for n, text in enumerate(texts)]
+    )
     pieces = log_requests(warehouse, requests)
 
     assert_rows(pieces.groupBy("request_id").count(), [(20, 1), (30, 1), (40, 2), (50, 3), (60, 1)])

@@ -25,7 +25,9 @@ def sparse_network(seed):
     random = Random(seed)
     accounts = [None, *range(-5, 70)]
     rows = [
-        transfer(n, random.choice(accounts), random.choice(accounts), random.randrange(-9, 200), n % 3)
+        transfer(
+            n, random.choice(accounts), random.choice(accounts), random.randrange(-9, 200), n % 3
+        )
         for n in range(260)
     ]
     return [*rows, *rows[:20], (999, None, 1, 2)]
@@ -61,7 +63,9 @@ def crowded_families(seed):
         step = random.randrange(120)
         forwards = random.random() < (0.85 if step % 30 < 15 else 0.2)
         ends = (1, 2) if forwards else (2, 1)
-        rows.append(transfer(posting_id, *ends, hours=42 * step, amount=random.choice([1, 1, 1, 2, 3])))
+        rows.append(
+            transfer(posting_id, *ends, hours=42 * step, amount=random.choice([1, 1, 1, 2, 3]))
+        )
     return rows
 
 
@@ -73,6 +77,15 @@ def test_reversals_pair_first_in_first_out(spark, thin_slices, monkeypatch, rows
         assert_rows(matching.matched_reversals(postings), pair_one_by_one(postings))
 
 
+@pytest.mark.parametrize(
+    "rows", [odd_tables(2)["ft_posting_f"], crowded_families(2)[:300]], ids=len
+)
+def test_reversed_postings_are_the_originals_of_all_mirror_pairs(spark, rows):
+    transfers = matching.transfers(frame(spark, POSTINGS, rows))
+    originals = matching.mirror_pairs(transfers, transfers).select("original_id").distinct()
+    assert bag(matching.reversed_postings(frame(spark, POSTINGS, rows))) == bag(originals)
+
+
 def test_reversals_in_the_delivered_postings(spark, small_dir):
     postings = Ledger.from_parquet(spark, small_dir).postings
     assert_rows(matching.matched_reversals(postings), pair_one_by_one(postings))
@@ -94,7 +107,9 @@ def test_two_way_groups(spark):
     assert_rows(network.two_way_groups(postings), expected)
 
 
-@pytest.mark.parametrize("rows", [sparse_network(2), [transfer(1, 1, 2), transfer(2, 2, 3)]], ids=len)
+@pytest.mark.parametrize(
+    "rows", [sparse_network(2), [transfer(1, 1, 2), transfer(2, 2, 3)]], ids=len
+)
 def test_flow_rank(spark, rows):
     postings = frame(spark, POSTINGS, rows)
     edges = edges_of(postings)

@@ -20,7 +20,10 @@ def sample_rows():
     random = Random(5)
     amounts = [None, Decimal(1), Decimal("-0.00000001"), Decimal("123456789012.12345678")]
     moments = [None, *random.sample(range(-500, 500), 400)]
-    return [(random.choice([1, 1, 1, None, random.randrange(30)]), at, random.choice(amounts)) for at in moments]
+    return [
+        (random.choice([1, 1, 1, None, random.randrange(30)]), at, random.choice(amounts))
+        for at in moments
+    ]
 
 
 def groups(rows, keyed=True):
@@ -32,7 +35,9 @@ def groups(rows, keyed=True):
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
-@pytest.mark.parametrize(("slice_rows", "max_cuts"), [(1, 2**18), (7, 2**18), (2, 4), (10**9, 2**18)])
+@pytest.mark.parametrize(
+    ("slice_rows", "max_cuts"), [(1, 2**18), (7, 2**18), (2, 4), (10**9, 2**18)]
+)
 def test_results_do_not_depend_on_the_slices(spark, monkeypatch, keys, slice_rows, max_cuts):
     monkeypatch.setattr(ordered, "SLICE_ROWS", slice_rows)
     monkeypatch.setattr(ordered, "MAX_CUTS", max_cuts)
@@ -68,20 +73,27 @@ def test_chains_cross_slices(spark, thin_slices):
         for (_, before, _), (_, at, _) in zip(group, group[1:], strict=False):
             first, link_no = (first, link_no + 1) if at - before <= 9 else (at, 0)
             expected += [(at, before, first, link_no)] * bool(link_no)
-    links = ordered.chain_links(frame(spark, SCHEMA, rows), ["key"], ["at"], F.expr("at - before.at <= 9"))
+    links = ordered.chain_links(
+        frame(spark, SCHEMA, rows), ["key"], ["at"], F.expr("at - before.at <= 9")
+    )
     assert_rows(links.select("at", "before.at", "first.at", "link_no"), expected)
 
 
 def test_medians_are_exact(spark, thin_slices):
     random = Random(3)
-    rows = [(key, 0, random.randrange(40)) for key in range(1, 13) for _ in range(key * key)]
+    rows = [(key, n, random.randrange(40)) for key in range(1, 13) for n in range(key * key)]
     expected = [(g[0][0], median_low(row[2] for row in g), len(g)) for g in groups(rows)]
-    assert_rows(ordered.medians(frame(spark, SCHEMA, rows), "key", "amount"), expected)
+    assert_rows(ordered.medians(frame(spark, SCHEMA, rows), "key", "amount", "at"), expected)
 
 
 @pytest.mark.parametrize(
     ("total", "mean"),
-    [("0.155", "0.01"), ("-0.155", "-0.01"), ("0.1549999999999999", "0"), ("-0.1549999999999999", "0")],
+    [
+        ("0.155", "0.01"),
+        ("-0.155", "-0.01"),
+        ("0.1549999999999999", "0"),
+        ("-0.1549999999999999", "0"),
+    ],
 )
 def test_means_are_rounded_only_once(spark, total, mean):
     wide = F.lit(Decimal(total)).cast("decimal(38,16)")

@@ -43,10 +43,16 @@ JOBS = {
     "postings": (without_ledger(intake.PostingIntake), "ft_posting_f", sql.STREAM_POSTING_INGEST),
     "files": (without_ledger(intake.ReportIntake), "f101_files", sql.STREAM_REPORT_FILE_IMPORT),
     "accounts": (account_intake, "stg_account_changes", sql.STREAM_ACCOUNT_UPSERT),
-    "extremes": (without_ledger(monitors.DailyExtremes), "ft_posting_f", sql.STREAM_POSTING_MIN_MAX),
-    "positions": (without_ledger(monitors.IntradayPositions), "ft_posting_f", sql.STREAM_INTRADAY_POSITION),
+    "extremes": (
+        without_ledger(monitors.DailyExtremes), "ft_posting_f", sql.STREAM_POSTING_MIN_MAX
+    ),
+    "positions": (
+        without_ledger(monitors.IntradayPositions), "ft_posting_f", sql.STREAM_INTRADAY_POSITION
+    ),
     "bursts": (without_ledger(monitors.DebitBursts), "ft_posting_f", sql.STREAM_DEBIT_VELOCITY),
-    "reversals": (without_ledger(monitors.ReversalPairs), "ft_posting_f", sql.STREAM_REVERSAL_PAIRS),
+    "reversals": (
+        without_ledger(monitors.ReversalPairs), "ft_posting_f", sql.STREAM_REVERSAL_PAIRS
+    ),
     "loads": (without_ledger(monitors.UnfinishedLoads), "lg_messages", sql.STREAM_UNFINISHED_LOADS),
 }
 
@@ -58,7 +64,9 @@ def test_a_crash_after_storing_a_batch_loses_and_doubles_nothing(spark, warehous
     data_dir = write_tables(tmp_path / "in", tables)
     ledger = Ledger.from_parquet(spark, data_dir)
     for part in range(2):
-        write_rows(tmp_path / "feed" / f"{part}.parquet", INPUT_TABLES[table], tables[table][part::2])
+        write_rows(
+            tmp_path / "feed" / f"{part}.parquet", INPUT_TABLES[table], tables[table][part::2]
+        )
     feed = read_feed(spark, str(tmp_path / "feed"), INPUT_TABLES[table], files_per_batch=1)
 
     doomed = make_job(warehouse, ledger)
@@ -82,7 +90,9 @@ def test_a_running_refresh_rebuilds_only_touched_periods(spark, warehouse, tmp_p
     query = job.start(read_feed(spark, str(tmp_path / "feed"), POSTINGS), timedelta(seconds=0.2))
     try:
         query.processAllAvailable()
-        untouched = files_of(warehouse.turnover) | files_of(warehouse.report, "from_date=2017-12-01")
+        untouched = files_of(warehouse.turnover) | files_of(
+            warehouse.report, "from_date=2017-12-01"
+        )
         logged = len(messages(warehouse.load_log))
         write_rows(tmp_path / "late.parquet", POSTINGS, HAND_TABLES["ft_posting_f"][:1])
         (tmp_path / "feed/2.parquet").hardlink_to(tmp_path / "late.parquet")
@@ -132,7 +142,9 @@ def test_an_edition_without_lines_outranks_older_ones(spark, warehouse):
 def test_a_replay_delivers_every_row_in_three_batches(spark, tmp_path, files):
     rows = [(n,) for n in range(120)]
     for part in range(files):
-        write_rows(tmp_path / "ft_posting_f.parquet" / f"{part}.parquet", POSTINGS, rows[part::files])
+        write_rows(
+            tmp_path / "ft_posting_f.parquet" / f"{part}.parquet", POSTINGS, rows[part::files]
+        )
     sizes = []
     writer = replay(spark, str(tmp_path), "ft_posting_f").writeStream.trigger(availableNow=True)
     writer = writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))

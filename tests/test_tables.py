@@ -116,12 +116,16 @@ def test_applying_balance_fixes(spark, warehouse):
 
 
 def test_recomputing_closings_in_place(spark, warehouse):
-    columns = schema_of(from_date=DATE, characteristic=TEXT, balance_in_rub=MONEY, turn_deb_rub=MONEY)
+    columns = schema_of(
+        from_date=DATE, characteristic=TEXT, balance_in_rub=MONEY, turn_deb_rub=MONEY
+    )
     reports = warehouse.report
     reports.append(frame(spark, columns, [("2017-08-01", "A", 10, 3), ("2017-09-01", "P", 10, 3)]))
     for _ in range(2):
         maintenance.recompute_closings(reports)
-        assert_rows(reports.read().select("balance_in_rub", "balance_out_total"), [(10, 13), (10, 7)])
+        assert_rows(
+            reports.read().select("balance_in_rub", "balance_out_total"), [(10, 13), (10, 7)]
+        )
 
     reports.append(frame(spark, columns, [("2017-10-01", "A", 9 * 10**14, 9 * 10**14)]))
     stored = bag(reports.read())

@@ -1,18 +1,20 @@
 """Turnover, the trial balance and daily extremes against figures worked out by hand."""
 
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
+from random import Random
 
 import pytest
 
 from ledgerloom import CORRECTED, STANDARD, Rules
 from ledgerloom.functions.days import days_of_month
 from ledgerloom.operators.postings import extremes_on, register_extremes_function
-from ledgerloom.operators.report_analysis import subtotals
-from ledgerloom.operators.trial_balance import trial_balance
+from ledgerloom.operators.report_analysis import in_thousands, subtotals
+from ledgerloom.operators.trial_balance import trial_balance, with_closings
 from ledgerloom.operators.turnover import account_turnover
-from ledgerloom.schemas import MEASURES
+from ledgerloom.plans.reports import trial_balance_reclassification
+from ledgerloom.schemas import MEASURES, MONEY, TEXT, schema_of
 from tests.hand_ledger import HAND_TABLES, HAND_TURNOVER, hand_ledger
-from tests.support import OPEN, assert_rows, bag, day, ledger_of
+from tests.support import OPEN, assert_rows, bag, day, frame, ledger_of, write_tables
 
 MID_JANUARY = day("2018-01-15")
 
@@ -72,7 +74,10 @@ def test_large_amounts_keep_all_eight_places(spark):
     units = (int(amount * 10**8) * int(rate * 10**8) + 5 * 10**7) // 10**8
     value = Decimal(units).scaleb(-8)
     line = report(ledger).where("ledger_account = '10002'")
-    assert_rows(line.select("balance_in_val", "turn_cre_val", "balance_out_total"), [(value, value, 2 * value)])
+    assert_rows(
+        line.select("balance_in_val", "turn_cre_val", "balance_out_total"),
+        [(value, value, 2 * value)],
+    )
 
 
 def test_standard_report(spark):
@@ -132,6 +137,33 @@ def test_two_report_dates_in_one_month_are_refused(spark):
         trial_balance(ledger, account_turnover(ledger), [MID_JANUARY, day("2018-01-31")])
 
 
+def test_a_report_in_thousands_still_adds_up(spark):
+    random, figures = Random(1), ("balance_in", "turn_deb", "turn_cre", "balance_out")
+    amounts = [None, 0, "499.99999999", 500, 1499, 1500, 2400, 987654]
+    inputs = schema_of(characteristic=TEXT, **dict.fromkeys(MEASURES[:9], MONEY))
+    rows = [(random.choice("AAPPX"), *random.choices(amounts, k=9)) for _ in range(2000)]
+    for line in in_thousands(with_closings(frame(spark, inputs, rows))).collect():
+        for bucket in ("rub", "val"):
+            exact = [(line[f"{figure}_{bucket}"] or Decimal(0)) / 1000 for figure in figures]
+            nearest = [value.quantize(1, ROUND_HALF_UP) for value in exact]
+            opening, debit, credit, closing = (line[f"r_{figure}_{bucket}"] for figure in figures)
+            assert (opening, closing) == (nearest[0], nearest[3]) and min(debit, credit) >= 0
+            assert abs(debit - nearest[1]) + abs(credit - nearest[2]) <= 2
+            if sign := {"A": 1, "P": -1}.get(line.characteristic):
+                assert opening + sign * (debit - credit) == closing
+        for figure in figures:
+            assert line[f"r_{figure}_total"] == line[f"r_{figure}_rub"] + line[f"r_{figure}_val"]
+
+
+def test_a_back_dated_account_change_moves_figures_between_lines(spark, tmp_path):
+    changes = [(1, 3, "2018-01-05", "U", "10001003", "A", 1), (2, 2, "2018-02-01", "C")]
+    data_dir = write_tables(tmp_path, {**HAND_TABLES, "stg_account_changes": changes})
+    assert_rows(
+        trial_balance_reclassification(spark, data_dir),
+        [("А", "10001", "A", 1820, 70, 0, 5, 65), ("А", "10003", "A", 70, -70, 0, 0, -70)],
+    )
+
+
 def test_an_empty_report_still_has_a_grand_total(spark):
     assert_rows(subtotals(report(ledger_of(spark))), [("all", None, None, None, *[0] * 13)])
 

@@ -1,39 +1,57 @@
 """What happens on an account within a day: its running position, and bursts of debits."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.days import time_slot
 from ledgerloom.functions.money import money, total, total_or_zero
-from ledgerloom.operators.ordered import scan, sum_so_far
 from ledgerloom.operators.postings import distinct_postings
 
 BURST_WINDOW = "1 hour"
 BURST_SLIDE = "15 minutes"
 
 
-def net_inflows(dated_legs: DataFrame) -> DataFrame:
-    """Per account and booking moment: credits less debits, as ``inflow``. Copies count once."""
-    return (
+def intraday_positions(dated_legs: DataFrame) -> DataFrame:
+    """Per account and day: the lowest, highest and last running sum of credits less debits.
+
+    Copies count once, and legs of the same moment apply together. Each minute is summarised on its
+    own and the minutes are then chained, so no task sees more than a minute of an account's legs.
+    """
+    day = ["account_rk", "on_date"]
+    in_minute = Window.partitionBy(*day, "minute").orderBy("oper_date")
+    minutes = (
         dated_legs.dropna(subset=["account_rk", "oper_date"])
-        .select("account_rk", "on_date", "oper_date", "posting_id", "side", "amount")
+        .select(*day, "oper_date", "posting_id", "side", "amount")
         .distinct()
-        .groupBy("account_rk", "on_date", "oper_date")
+        .groupBy(*day, "oper_date")
         .agg(total_or_zero(F.expr("if(side = 'credit', amount, -amount)")).alias("inflow"))
+        .withColumn("minute", time_slot("oper_date", timedelta(minutes=1)))
+        .withColumn("so_far", money(F.sum("inflow").over(in_minute)))
+        .groupBy(*day, "minute")
+        .agg(
+            F.expr("min(struct(so_far, oper_date)) AS low"),
+            F.max("so_far").alias("high"),
+            total("inflow").alias("inflow"),
+        )
     )
-
-
-def intraday_positions(inflows: DataFrame) -> DataFrame:
-    """Per account and day: the lowest, highest and last running sum of its ``net_inflows``."""
-    day = ["account_rk", "on_date"]
+    until_minute_end = F.sum("inflow").over(Window.partitionBy(*day).orderBy("minute"))
     return (
-        scan(inflows, day, ["oper_date"], position=sum_so_far(F.col("inflow")))
+        minutes.withColumn("before", until_minute_end - F.col("inflow"))
         .groupBy(*day)
         .agg(
-            money(F.min("position")).alias("lowest_position"),
-            F.expr("min(struct(position, oper_date)).oper_date AS lowest_at"),
-            money(F.max("position")).alias("highest_position"),
+            F.expr("min(struct(before + low.so_far AS position, low.oper_date)) AS low"),
+            money(F.expr("max(before + high)")).alias("highest_position"),
             total("inflow").alias("closing_position"),
         )
+        .select(
+            *day,
+            money("low.position").alias("lowest_position"),
+            F.col("low.oper_date").alias("lowest_at"),
+            "highest_position",
+            "closing_position",
+        )
     )
 
 

@@ -37,8 +37,9 @@ def flows(postings: DataFrame) -> DataFrame:
 def two_way_groups(postings: DataFrame) -> DataFrame:
     """Accounts connected by money moving in both directions, named by each group's smallest key.
 
-    At each level every node merges into the node around it with the lowest hash. That shrinks even
-    a long chain by a constant factor, so the number of levels is logarithmic in a group's size.
+    At each level every node points to its neighbour with the lowest hash. The pointers soon lead to
+    a pair that point at each other, and all nodes that end there merge. A star collapses at once
+    and a chain shrinks by a constant factor, so levels grow with the logarithm of a group's size.
     """
     ordered = "least(node, neighbour) AS node", "greatest(node, neighbour) AS neighbour"
     two_way = (
@@ -54,14 +55,9 @@ def two_way_groups(postings: DataFrame) -> DataFrame:
         links, remaining = scratch.save_counted(two_way)
         levels = []
         while remaining or not levels:
-            lot = f"xxhash64(candidate, {len(levels)})"
-            pointers = (
-                _both_ways(links)
-                .selectExpr("node", "explode(array(node, neighbour)) AS candidate")
-                .groupBy("node")
-                .agg(F.expr(f"min_by(candidate, {lot}) AS label"))
-            )
-            levels.append(scratch.save(_follow(scratch.save(pointers))))
+            lowest = F.expr(f"min_by(neighbour, xxhash64(neighbour, {len(levels)})) AS label")
+            paths = _follow(scratch.save(_both_ways(links).groupBy("node").agg(lowest)))
+            levels.append(scratch.save(paths.selectExpr("node", "least(label, via) AS label")))
             merged = _relabel(links, levels[-1]).where("node <> neighbour")
             links, remaining = scratch.save_counted(merged.selectExpr(*ordered).distinct())
         members = materialize(_final_labels(levels))
@@ -82,7 +78,7 @@ def communities(postings: DataFrame, min_gain: float = 0.01) -> DataFrame:
         gain = min_gain
         while legs and gain >= min_gain:
             pointers = scratch.save(_best_merges(edges, nodes, legs, seed=len(levels)))
-            labels = scratch.save(_follow(pointers))
+            labels = scratch.save(_follow(pointers).drop("via"))
             edges = scratch.save(_summed(_relabel(edges, labels)))
             nodes, reached = _measured_nodes(scratch, edges, legs)
             gain, modularity = reached - modularity, reached
@@ -223,10 +219,10 @@ def _summed(edges: DataFrame) -> DataFrame:
 
 
 def _follow(pointers: DataFrame) -> DataFrame:
-    """Where each node ends up after following the pointers a fixed number of times."""
+    """The ``label`` at which each node ends after a fixed number of steps, and the one before."""
     reached, onward = pointers, pointers.toDF("label", "next")
     for _ in range(_POINTER_STEPS - 1):
-        reached = reached.join(onward, "label").selectExpr("node", "next AS label")
+        reached = reached.join(onward, "label").selectExpr("node", "label AS via", "next AS label")
     return reached
 
 

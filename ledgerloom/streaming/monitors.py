@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.days import ONE_DAY, on_days, week_start
 from ledgerloom.operators import intraday, logs
+from ledgerloom.operators.joins import join_skewed
 from ledgerloom.operators.matching import IS_TRANSFER, REVERSAL_WINDOW, mirror_pairs
 from ledgerloom.operators.postings import EXTREMES, dated_legs, extremes_by_day
 from ledgerloom.schemas import BIGINT, DATE, MONEY, POSTINGS, TEXT, TIME, schema_of
-from ledgerloom.scratch import Scratch
 from ledgerloom.session import setting
 from ledgerloom.sources.tables import Partitioning
 from ledgerloom.sources.warehouse import Warehouse
@@ -78,12 +78,10 @@ class IntradayPositions(StreamingJob):
         """Recompute the account days that one batch touches; a late leg moves all after it."""
         key = ["account_rk", "on_date"]
         days = self._inbox.land(batch.where("oper_date IS NOT NULL"), batch_id)
-        legs = dated_legs(self._inbox.read(days))
-        with Scratch(self.warehouse.spark) as scratch:
-            touched = scratch.save(dated_legs(batch).select(key).dropna().distinct())
-            inflows = scratch.save(intraday.net_inflows(legs.join(touched, key, "left_semi")))
-            untouched = self.table.read(days).join(touched, key, "left_anti")
-            self.table.replace(untouched.unionByName(intraday.intraday_positions(inflows)))
+        touched = dated_legs(batch).select(key).dropna().distinct()
+        legs = join_skewed(dated_legs(self._inbox.read(days)), touched, key, "left_semi")
+        untouched = join_skewed(self.table.read(days), touched, key, "left_anti")
+        self.table.replace(untouched.unionByName(intraday.intraday_positions(legs)))
 
     def result(self) -> DataFrame:
         """One row per account and day with a leg."""
@@ -114,9 +112,8 @@ class DebitBursts(StreamingJob):
         starts = {*booked, *(day - ONE_DAY for day in booked)}
         nearby = self._inbox.read({*starts, *(day + ONE_DAY for day in starts)})
         accounts = debits.select("debet_account_rk").distinct()
-        bursts = intraday.debit_bursts(
-            nearby.join(accounts, "debet_account_rk", "left_semi"), self._at_least
-        )
+        theirs = join_skewed(nearby, accounts, ["debet_account_rk"], "left_semi")
+        bursts = intraday.debit_bursts(theirs, self._at_least)
         recounted = on_days("window_start", starts)
         is_replaced = recounted & F.expr("account_rk = debet_account_rk")
         others = self.table.read(map(week_start, starts)).join(accounts, is_replaced, "left_anti")

@@ -13,8 +13,6 @@ SETTINGS = {
     # Results must not depend on the zone, so the tests run in one with daylight saving time.
     "spark.sql.session.timeZone": "America/Sao_Paulo",
     "spark.driver.memory": "4g",
-    # On tiny tables the optimising compiler takes more time than it saves.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
 }
 
 

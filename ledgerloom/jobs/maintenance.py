@@ -36,9 +36,14 @@ def refused_fixes(warehouse: Warehouse) -> Table:
 
 
 def merge_account_changes(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Merge a change feed into ``account_history``. Merging it again changes no version."""
+    """Merge a change feed into ``account_history``, rewriting only the buckets it touches.
+
+    Merging the same feed again changes no version.
+    """
     table, checked = account_history(warehouse), corrections.checked_changes(changes)
-    table.replace_all(corrections.merged_history(table.read(), checked.where("reason IS NULL")))
+    usable = checked.where("reason IS NULL")
+    buckets = table.partitioning.values_in(usable)
+    table.replace(corrections.merged_history(table.read(buckets), usable), buckets)
     _set_aside(checked, refused_changes(warehouse), "change_id")
 
 

@@ -95,10 +95,11 @@ def posting_min_max_function(
     spark: SparkSession, data_dir: str, month: date = REPORT_DATE
 ) -> DataFrame:
     """The SQL table function applied to every day of a month, which Spark plans as one scan."""
-    in_month = on_days("oper_date", days_of_month(month))
     ledger = Ledger.from_parquet(spark, data_dir)
     postings.register_extremes_function(ledger.postings)
-    postings.register_extremes_function(ledger.postings.where(in_month), "min_max_in_month")
+    # Days that come from a join are not pushed to the scan, so this twin reads only the month.
+    in_month = ledger.postings.where(on_days("oper_date", days_of_month(month)))
+    postings.register_extremes_function(in_month, "min_max_in_month")
     return spark.sql(
         """SELECT extremes.*
            FROM explode(sequence(:first, :last)) AS days(day),

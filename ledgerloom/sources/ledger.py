@@ -46,6 +46,7 @@ class Ledger:
     """The input tables of one bank. ``read`` opens a table by name, on first use."""
 
     def __init__(self, read: Callable[[str], DataFrame]):
+        self._read = read
         self.table = cache(read)
 
     @classmethod
@@ -68,6 +69,10 @@ class Ledger:
 
         return cls(read)
 
+    def reopened(self) -> "Ledger":
+        """The same tables as they are stored now; an open table keeps its first list of files."""
+        return Ledger(self._read)
+
     def with_table(self, name: str, rows: DataFrame) -> "Ledger":
         """The same ledger with other rows in one table."""
         return Ledger(lambda wanted: rows if wanted == name else self.table(wanted))

@@ -46,6 +46,11 @@ class Partitioning:
         """A fixed number of partitions, for tables that have no period."""
         return cls("bucket", INT, f"pmod(hash({column}), {buckets})")
 
+    @classmethod
+    def whole(cls) -> "Partitioning":
+        """A single partition, for small tables that are always replaced as a whole."""
+        return cls("part", INT, "int(0)")
+
     def add_to(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the partition column."""
         return rows.withColumn(self.column, F.expr(self.expression)) if self.expression else rows

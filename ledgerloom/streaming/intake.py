@@ -16,7 +16,7 @@ from ledgerloom.sources.report_files import check_files, refusals
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.feeds import Inbox, StreamingJob, append_once, batch_table
 
-_CHECKED_POSTINGS = schema_of(schemas.POSTINGS, status=TEXT, days_late=INT)
+_CHECKED = schema_of(schemas.POSTINGS, status=TEXT, days_late=INT)
 
 
 class PostingIntake(StreamingJob):
@@ -24,19 +24,15 @@ class PostingIntake(StreamingJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "posting_intake")
-        self.accepted = Inbox(
-            warehouse, "accepted_postings", _CHECKED_POSTINGS, "oper_date", daily=True
-        )
-        self.quarantine = batch_table(warehouse, "quarantined_postings", _CHECKED_POSTINGS)
+        self.accepted = Inbox(warehouse, "accepted_postings", _CHECKED, "oper_date", daily=True)
+        self.quarantine = Inbox(warehouse, "quarantined_postings", _CHECKED, "oper_date")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch."""
         days_late = F.datediff(day_of("entered_at"), day_of("oper_date"))
         checked = batch.withColumns({"status": completeness(), "days_late": days_late})
         self.accepted.land_unseen(checked.where("status = 'accepted'"), batch_id, "posting_id")
-        held = self.quarantine.read().where(f"batch_id < {batch_id}")
-        refused = checked.where("status <> 'accepted'").dropDuplicates(["posting_id"])
-        append_once(self.quarantine, refused.join(held, "posting_id", "left_anti"), batch_id)
+        self.quarantine.land_unseen(checked.where("status <> 'accepted'"), batch_id, "posting_id")
 
     def result(self) -> DataFrame:
         """All postings taken in so far, with their ``status`` and ``days_late``."""
@@ -104,6 +100,4 @@ class AccountIntake(StreamingJob):
         known = self.decisions.read(buckets).unionByName(changes)
         self.decisions.replace(corrections.deciding_changes(known))
         still_open = self.decisions.read(buckets).where(F.col("change_type") == corrections.UPDATE)
-        self.open_accounts.replace(
-            still_open.select(self.open_accounts.schema.names), buckets or ()
-        )
+        self.open_accounts.replace(still_open.drop("effective_date", "change_type"), buckets or ())

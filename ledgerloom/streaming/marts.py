@@ -24,8 +24,9 @@ class TurnoverRefresh(StreamingJob):
     """Rebuilds the turnover of the days that each batch of postings touches.
 
     Only a batch's exact sums per day and account are kept. They are fewer than its postings, and
-    converting their total means that amounts are rounded once, not per batch. The feed must bring
-    all postings of its days, since a rebuilt day holds only what the feed has delivered.
+    converting their total means that amounts are rounded once, not per batch. A rebuilt day holds
+    only what the job has seen, so postings that the feed will not bring must be given to ``seed``.
+    Accounts and rates are read anew for each batch.
     """
 
     def __init__(self, warehouse: Warehouse, ledger: Ledger, rules: Rules = STANDARD):
@@ -34,13 +35,18 @@ class TurnoverRefresh(StreamingJob):
         self._rules = rules
         self._inbox = Inbox(warehouse, "inbox_daily_sums", _DAILY_SUMS, "on_date")
 
+    def seed(self, postings: DataFrame) -> "TurnoverRefresh":
+        """Take in the postings from before the feed began, as a batch ahead of its first."""
+        self.handle(postings, -1)
+        return self
+
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch's sums, and replace its days in the mart."""
         sums = daily_sums(batch.where("oper_date IS NOT NULL")).drop("legs")
         days = self._inbox.land(sums, batch_id)
-        self._store(
-            turnover_from_sums(self._inbox.read(days), self._ledger, days, self._rules), days
-        )
+        self._ledger = self._ledger.reopened()
+        turnover = turnover_from_sums(self._inbox.read(days), self._ledger, days, self._rules)
+        self._store(turnover, days)
 
     def result(self) -> DataFrame:
         """The turnover mart."""

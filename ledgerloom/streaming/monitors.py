@@ -17,6 +17,18 @@ from ledgerloom.sources.tables import Partitioning
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.feeds import Inbox, StreamingJob, append_once, batch_table
 
+_EXTREMES = schema_of(transaction_date=DATE, **dict.fromkeys(EXTREMES, MONEY), posting_rows=BIGINT)
+_POSITIONS = schema_of(
+    account_rk=BIGINT,
+    on_date=DATE,
+    lowest_position=MONEY,
+    lowest_at=TIME,
+    highest_position=MONEY,
+    closing_position=MONEY,
+)
+_DEBITS = schema_of(posting_id=BIGINT, oper_date=TIME, debet_account_rk=BIGINT, debet_amount=MONEY)
+_BURSTS = schema_of(account_rk=BIGINT, window_start=TIME, postings=BIGINT, debet_amount=MONEY)
+_PAIRS = schema_of(original_id=BIGINT, reversal_id=BIGINT, delay_micros=BIGINT)
 _LOAD_STEPS = schema_of(
     pid=BIGINT,
     backend_start=TIME,
@@ -37,12 +49,7 @@ class DailyExtremes(StreamingJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "daily_extremes")
-        schema = schema_of(
-            transaction_date=DATE, **dict.fromkeys(EXTREMES, MONEY), posting_rows=BIGINT
-        )
-        self.table = warehouse.table(
-            "daily_extremes", schema, Partitioning.by_month("transaction_date")
-        )
+        self.table = warehouse.table("daily_extremes", _EXTREMES, Partitioning.whole())
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Store the figures as they stand after one batch."""
@@ -64,15 +71,7 @@ class IntradayPositions(StreamingJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "intraday_positions")
         self._inbox = Inbox(warehouse, "inbox_intraday_positions", POSTINGS, "oper_date")
-        schema = schema_of(
-            account_rk=BIGINT,
-            on_date=DATE,
-            lowest_position=MONEY,
-            lowest_at=TIME,
-            highest_position=MONEY,
-            closing_position=MONEY,
-        )
-        self.table = warehouse.table("intraday_positions", schema, Partitioning("on_date"))
+        self.table = warehouse.table("intraday_positions", _POSITIONS, Partitioning("on_date"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Recompute the account days that one batch touches; a late leg moves all after it."""
@@ -94,19 +93,12 @@ class DebitBursts(StreamingJob):
     def __init__(self, warehouse: Warehouse, at_least: int = 4):
         super().__init__(warehouse, "debit_bursts")
         self._at_least = at_least
-        debits = schema_of(
-            posting_id=BIGINT, oper_date=TIME, debet_account_rk=BIGINT, debet_amount=MONEY
-        )
-        self._columns = debits.names
-        self._inbox = Inbox(warehouse, "inbox_debit_bursts", debits, "oper_date")
-        schema = schema_of(
-            account_rk=BIGINT, window_start=TIME, postings=BIGINT, debet_amount=MONEY
-        )
-        self.table = warehouse.table("debit_bursts", schema, Partitioning.by_week("window_start"))
+        self._inbox = Inbox(warehouse, "inbox_debit_bursts", _DEBITS, "oper_date")
+        self.table = warehouse.table("debit_bursts", _BURSTS, Partitioning.by_week("window_start"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Recount the windows of one batch's accounts, on the days where those windows start."""
-        debits = batch.select(self._columns).dropna(subset=["oper_date", "debet_account_rk"])
+        debits = batch.select(_DEBITS.names).dropna(subset=["oper_date", "debet_account_rk"])
         booked = self._inbox.land(debits, batch_id)
         # A window may start on the day before a posting, and end on the day after its start.
         starts = {*booked, *(day - ONE_DAY for day in booked)}
@@ -130,8 +122,7 @@ class ReversalPairs(StreamingJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "reversal_pairs")
         self._inbox = Inbox(warehouse, "inbox_reversal_pairs", POSTINGS, "oper_date")
-        schema = schema_of(original_id=BIGINT, reversal_id=BIGINT, delay_micros=BIGINT)
-        self.table = batch_table(warehouse, "reversal_pairs", schema)
+        self.table = batch_table(warehouse, "reversal_pairs", _PAIRS)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Append the pairs that one batch completes, so that each is found exactly once."""
@@ -156,7 +147,7 @@ class UnfinishedLoads(StreamingJob):
         super().__init__(warehouse, "unfinished_loads")
         self._allowed = allowed
         self._inbox = Inbox(warehouse, "inbox_load_steps", _LOAD_STEPS, "backend_start")
-        self._clock = warehouse.table("load_log_clock", schema_of(date_time=TIME))
+        self._clock = warehouse.table("load_clock", schema_of(date_time=TIME), Partitioning.whole())
         self._suspects = warehouse.table(
             "suspect_loads",
             schema_of(_LOAD_ALERTS, backend_start=TIME),
@@ -172,8 +163,9 @@ class UnfinishedLoads(StreamingJob):
         weeks = {day and week_start(day) for day in days}
         runs = logs.load_runs(self._inbox.table.read(weeks))
         self._suspects.replace(logs.suspect_loads(runs, self._allowed), weeks)
-        self._clock.append(batch.agg(F.max("date_time").alias("date_time")))
-        now = self._clock.read().agg(F.max("date_time")).first()[0]
+        times = self._clock.read().union(batch.select("date_time"))
+        self._clock.replace(times.agg(F.max("date_time").alias("date_time")))
+        now = self._clock.read().first().date_time
         if now is not None:
             self.table.replace_all(logs.overdue_loads(self._suspects.read(), now, self._allowed))
 

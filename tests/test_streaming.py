@@ -107,6 +107,16 @@ def test_a_running_refresh_rebuilds_only_touched_periods(spark, warehouse, tmp_p
     assert reloads == ["delete on_date = 2018-01-09", "delete on_date = 2018-01-31"]
 
 
+def test_a_refresh_builds_on_its_seed_and_sees_new_rates(spark, warehouse, tmp_path):
+    data_dir = write_tables(tmp_path / "in", {**HAND_TABLES, "md_exchange_rate_d": []})
+    ledger = Ledger.from_parquet(spark, data_dir)
+    job = marts.TurnoverRefresh(warehouse, ledger).seed(ledger.postings)
+    write_tables(data_dir, HAND_TABLES)
+    job.handle(frame(spark, POSTINGS, [(4, "2018-01-09", 2, None, 1)]), 0)
+    ninth = job.result().where("on_date = DATE'2018-01-09'")
+    assert_rows(ninth, [HAND_TURNOVER[0], ("2018-01-09", 2, 3, 150)])
+
+
 def test_a_late_end_withdraws_an_alert(spark, warehouse):
     job = monitors.UnfinishedLoads(warehouse)
     job.handle(frame(spark, LOAD_LOG, [(1, "2018-01-01 10:00", 7, "[BEGIN]")]), 0)

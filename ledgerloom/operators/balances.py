@@ -6,7 +6,7 @@ count each posting once, take a missing amount or opening as 0, and work in acco
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.days import (
@@ -307,7 +307,7 @@ def dormant_accounts(
     )
 
 
-def _moved(balance: str, net_debit: str):
+def _moved(balance: str, net_debit: str) -> Column:
     """A balance after debits that exceed credits by ``net_debit``, by the row's ``char_type``."""
     change = f"CAST({net_debit} AS decimal(30,8))"
     return money(F.expr(f"{balance} + if(char_type = '{ASSET}', {change}, -{change})"))

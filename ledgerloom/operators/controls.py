@@ -1,6 +1,5 @@
 """Controls that explain what the standard figures leave out or get wrong."""
 
-from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 
@@ -15,19 +14,9 @@ from ledgerloom.operators.ordered import medians, scan, sum_so_far
 from ledgerloom.operators.postings import ACCOUNT_PAIR, TRANSFER, distinct_postings, legs
 from ledgerloom.operators.turnover import counted_versions
 from ledgerloom.operators.valuation import InForce
-from ledgerloom.operators.versions import (
-    END,
-    START,
-    compact,
-    interval_findings,
-    join_valid,
-    timeline,
-    valid_on,
-)
+from ledgerloom.operators.versions import END, START, compact, join_valid, timeline, valid_on
 from ledgerloom.rules import STANDARD
-from ledgerloom.schemas import BIGINT, TEXT, quoted, schema_of
 from ledgerloom.scratch import materialize
-from ledgerloom.session import small_frame
 from ledgerloom.sources.ledger import Ledger
 
 # The stages that a leg's account passes on a day; each includes the ones before it.
@@ -97,9 +86,8 @@ def unreported_accounts(ledger: Ledger, report_date: date) -> DataFrame:
                      WHEN count_if(valid AND in_chart AND has_currency) = 0 THEN 'no_currency'
                      ELSE 'reported' END AS reason"""
     reasons = (
-        ledger.accounts.withColumns(
-            {"valid": valid_on(report_date), "ledger_account": ledger_code()}
-        )
+        ledger.accounts.withColumn("valid", valid_on(report_date))
+        .withColumn("ledger_account", ledger_code())
         .join(valid_keys(ledger.chart, "ledger_account", "in_chart"), "ledger_account", "left")
         .join(valid_keys(ledger.currencies, "currency_rk", "has_currency"), "currency_rk", "left")
         .groupBy("account_rk")
@@ -143,21 +131,20 @@ def unusual_debits(postings: DataFrame, deviations: int = 10, min_postings: int
     Only positive debits count, on accounts with at least ``min_postings``. Both medians are exact.
     """
     positive = postings.where("debet_account_rk IS NOT NULL AND debet_amount > 0")
-    debits = materialize(
-        distinct_postings(positive, "debet_account_rk AS account_rk", "debet_amount")
-    )
+    own = distinct_postings(positive, "debet_account_rk AS account_rk", "debet_amount")
+    debits = materialize(own)
     usual = materialize(
         medians(debits, "account_rk", "debet_amount", "posting_id")
         .where(f"terms >= {min_postings}")
         .selectExpr("account_rk", "median AS median_amount")
     )
     excess = F.col("debet_amount") - F.col("median_amount")
-    distances = join_skewed(debits, usual, ["account_rk"]).withColumn(
-        "distance", money(F.abs(excess))
-    )
-    spreads = medians(distances, "account_rk", "distance", "posting_id")
+    distance = money(F.abs(excess))
+    distances = join_skewed(debits, usual, ["account_rk"]).withColumn("distance", distance)
     norms = materialize(
-        usual.join(spreads.withColumnRenamed("median", "median_deviation"), "account_rk")
+        medians(distances, "account_rk", "distance", "posting_id")
+        .withColumnRenamed("median", "median_deviation")
+        .join(usual, "account_rk")
     )
     return (
         join_skewed(debits, norms, ["account_rk"])
@@ -172,76 +159,13 @@ def monetary_unit_sample(ledger: Ledger, interval: int = 1_000_000) -> DataFrame
     A posting's chance is proportional to its value, and one worth a whole interval is certain.
     """
     dated = ledger.postings.withColumn("on_date", day_of("oper_date"))
-    credits = distinct_postings(
-        dated, "on_date", "credit_account_rk AS account_rk", "credit_amount"
-    )
-    value = money(F.abs(in_roubles(or_zero("credit_amount"))))
-    rated = InForce(ledger, "currency_rk").attributes_and_rate(credits)
+    credits = distinct_postings(dated, "on_date", "credit_account_rk", "credit_amount")
+    rated = InForce(ledger, "currency_rk").attributes_and_rate(credits, "credit_")
+    value = money(F.abs(in_roubles(or_zero("credit_amount"), "credit_rate")))
     values = materialize(rated.select("posting_id", value.alias("value_rub")))
+    hits = f"bigint(so_far) DIV {interval} - bigint(so_far - value_rub) DIV {interval} AS hits"
     return (
-        scan(values, [], ["posting_id"], running_rub=sum_so_far(F.col("value_rub")))
-        .selectExpr(
-            "posting_id",
-            "value_rub",
-            "CAST(running_rub AS decimal(28,8)) AS running_rub",
-            f"bigint(running_rub) DIV {interval} - bigint(running_rub - value_rub) DIV {interval}"
-            " AS hits",
-        )
+        scan(values, [], ["posting_id"], so_far=sum_so_far(F.col("value_rub")))
+        .selectExpr("posting_id", "value_rub", "CAST(so_far AS decimal(28,8)) AS running_rub", hits)
         .where("hits > 0")
     )
-
-
-def version_findings(ledger: Ledger) -> DataFrame:
-    """Overlaps, gaps and unusable intervals in the four versioned tables, in one pass."""
-    tables = {
-        "md_account_d": (ledger.accounts, "account_rk"),
-        "md_currency_d": (ledger.currencies, "currency_rk"),
-        "md_exchange_rate_d": (ledger.rates, "currency_rk"),
-        "md_ledger_account_s": (ledger.chart, "ledger_account"),
-    }
-    intervals = (
-        versions.selectExpr(f"'{name}' AS table_name", f"bigint({key}) AS version_key", START, END)
-        for name, (versions, key) in tables.items()
-    )
-    return interval_findings(reduce(DataFrame.union, intervals), ["table_name", "version_key"])
-
-
-def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per column: rows, nulls, exact distinct values, and the rows of its most frequent value.
-
-    Each table is scanned once. Its cells keep their own type, in one slot per type, and are
-    counted per value before they are shuffled.
-    """
-    columns = [(name, field) for name, rows in tables.items() for field in rows.schema]
-    kinds = sorted({field.dataType.simpleString() for _, field in columns})
-    slots = [f"slot_{index}" for index in range(len(kinds))]
-
-    def cell(number: int, field) -> str:
-        own = field.dataType.simpleString()
-        values = (quoted(field.name) if kind == own else f"CAST(NULL AS {kind})" for kind in kinds)
-        return f"{number}L, {', '.join(values)}"
-
-    def cells(table: str) -> DataFrame:
-        own = [cell(number, field) for number, (name, field) in enumerate(columns) if name == table]
-        stacked = f"stack({len(own)}, {', '.join(own)}) AS (column_no, {', '.join(slots)})"
-        return tables[table].selectExpr(stacked)
-
-    figures = (
-        reduce(DataFrame.union, map(cells, tables))
-        .groupBy("column_no", *slots)
-        .count()
-        .withColumn("is_null", F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots)))
-        .groupBy("column_no")
-        .agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("sum(count) FILTER (WHERE is_null) AS null_count"),
-            F.expr("count_if(NOT is_null) AS distinct_count"),
-            F.expr("max(count) FILTER (WHERE NOT is_null) AS top_value_rows"),
-        )
-    )
-    names = small_frame(
-        figures.sparkSession,
-        [(number, name, field.name.lower()) for number, (name, field) in enumerate(columns)],
-        schema_of(column_no=BIGINT, table_name=TEXT, column_name=TEXT),
-    )
-    return names.join(figures, "column_no", "left").fillna(0).drop("column_no")

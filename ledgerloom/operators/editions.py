@@ -6,6 +6,7 @@ still counts.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from ledgerloom.functions.money import MONEY_SQL
 from ledgerloom.schemas import MEASURES, MONEY, REPORT, REPORT_LINE, REPORT_PERIOD
@@ -80,6 +81,6 @@ def cell_edits(lines: DataFrame) -> DataFrame:
     )
 
 
-def _as_text(line: str, field) -> str:
+def _as_text(line: str, field: StructField) -> str:
     cell = f"{line}.{field.name}"
     return f"format_number({cell}, '0.00000000')" if field.dataType == MONEY else f"string({cell})"

@@ -21,6 +21,7 @@ from ledgerloom.scratch import materialize
 
 REVERSAL_WINDOW = timedelta(days=7)
 
+# A transfer is a complete posting between two different accounts.
 IS_TRANSFER = """debet_account_rk <> credit_account_rk AND oper_date IS NOT NULL
                  AND debet_amount IS NOT NULL AND credit_amount IS NOT NULL"""
 
@@ -40,17 +41,6 @@ _RUNS = schema_of(
 )
 
 
-def transfers(postings: DataFrame) -> DataFrame:
-    """Each complete posting between two different accounts, once."""
-    return distinct_postings(postings.where(IS_TRANSFER), "oper_date", *TRANSFER)
-
-
-def family_code() -> Column:
-    """A 64-bit code that is the same for postings that equal or mirror each other."""
-    sides = "xxhash64(debet_account_rk, debet_amount), xxhash64(credit_account_rk, credit_amount)"
-    return F.expr(f"xxhash64(least({sides}), greatest({sides}))")
-
-
 def double_keyed(postings: DataFrame, gap: timedelta = timedelta(seconds=60)) -> DataFrame:
     """Postings that repeat the accounts and amounts of another at most ``gap`` after it.
 
@@ -71,7 +61,7 @@ def double_keyed(postings: DataFrame, gap: timedelta = timedelta(seconds=60)) ->
 def mirror_pairs(
     originals: DataFrame, reversals: DataFrame, window: timedelta = REVERSAL_WINDOW
 ) -> DataFrame:
-    """Each of the ``transfers`` in ``originals`` with each later mirror image within ``window``.
+    """Each transfer in ``originals`` with each mirror image that follows it within ``window``.
 
     The join key includes a time slot as wide as the window, so a posting is only compared with
     mirror images from its own and the next slot.
@@ -170,7 +160,7 @@ def circular_transfers(postings: DataFrame, window: timedelta = timedelta(days=3
     middle = routes.where("feeders > 0 AND followers > 0").selectExpr("struct(*) AS r2")
     third = routes.where("feeders > 0").selectExpr("struct(*) AS r3")
 
-    def follows(before: str, after: str):
+    def follows(before: str, after: str) -> Column:
         return F.expr(f"""
             {after}.debet_account_rk = {before}.credit_account_rk
             AND {after}.debet_amount = {before}.credit_amount
@@ -211,14 +201,15 @@ def _in_mixed_groups(postings: DataFrame, code: Column, trait: Column) -> DataFr
     coded = postings.withColumn("code", code)
     groups = coded.groupBy("code").agg((F.min(trait) < F.max(trait)).alias("mixed"))
     mixed = broadcast_if_small(materialize(groups.where("mixed").select("code")))
-    return materialize(
-        distinct_postings(coded.join(mixed, "code", "left_semi"), "oper_date", *TRANSFER)
-    )
+    members = coded.join(mixed, "code", "left_semi")
+    return materialize(distinct_postings(members, "oper_date", *TRANSFER))
 
 
 def _two_way_transfers(postings: DataFrame) -> DataFrame:
     """The transfers that may have a mirror image at any time."""
-    return _in_mixed_groups(postings.where(IS_TRANSFER), family_code(), F.col("debet_account_rk"))
+    sides = "xxhash64(debet_account_rk, debet_amount), xxhash64(credit_account_rk, credit_amount)"
+    either_way = F.expr(f"xxhash64(least({sides}), greatest({sides}))")
+    return _in_mixed_groups(postings.where(IS_TRANSFER), either_way, F.col("debet_account_rk"))
 
 
 def _passed_on(postings: DataFrame) -> DataFrame:
@@ -256,7 +247,12 @@ def _numbered_family_members(postings: DataFrame) -> DataFrame:
 
 
 def _first_in_first_out(window: timedelta) -> Callable:
-    """The pass over a family's moments. It remembers only the moments of the last ``window``."""
+    """The pass over each family's moments, which come with a count for either direction.
+
+    Each direction has a queue of its unpaired postings from the last ``window``, as entries of
+    (moment, ordinals before them, how many). Arrivals use up the other direction's queue from the
+    front, and those left over join their own.
+    """
     window_micros = window // _MICROSECOND
 
     def pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

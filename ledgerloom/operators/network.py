@@ -97,20 +97,13 @@ def flow_rank(postings: DataFrame, iterations: int = 20, damping: float = 0.85)
     """
     with Scratch(postings.sparkSession) as scratch:
         counted = scratch.save(flows(postings))
-        sent = counted.groupBy("node").agg(F.sum("postings").alias("sent"))
-        shares = join_skewed(counted, sent, ["node"]).selectExpr(
-            "node", "neighbour", "postings / sent AS share"
-        )
-        shares = broadcast_if_small(scratch.save(shares))
+        shares = broadcast_if_small(scratch.save(_shares(counted)))
         accounts = _both_ways(counted).select("node").distinct()
         walks = [scratch.save(accounts.selectExpr("node", "1D AS mass", "0 AS step"))]
         for steps in batched(range(1, iterations + 1), _STEPS_PER_JOB):
             mass, moved = walks[-1].where(f"step = {steps[0] - 1}"), []
             for step in steps:
-                passed = join_skewed(mass, shares, ["node"]).selectExpr(
-                    "neighbour AS node", "mass * share AS part"
-                )
-                mass = passed.groupBy("node").agg(F.expr("sum(part) AS mass"))
+                mass = _pass_on(mass, shares)
                 moved.append(mass.selectExpr("*", f"{step} AS step"))
             walks.append(scratch.save(reduce(DataFrame.union, moved)))
         all_steps = reduce(DataFrame.union, walks)
@@ -136,11 +129,9 @@ def trace_funds(postings: DataFrame, day: date, origins: int = 10) -> DataFrame:
         .agg(F.min("oper_date").alias("reached_at"))
         .selectExpr("*", "1 AS hops", "true AS improved")
     )
-    later = usable.where(
-        (day_of("oper_date") >= F.lit(day)) & F.col("debet_account_rk").isNotNull()
-    )
+    later = usable.where(day_of("oper_date") >= F.lit(day)).dropna(subset="debet_account_rk")
+    steps = later.selectExpr("debet_account_rk AS account_rk", "credit_account_rk", "oper_date")
     with Scratch(postings.sparkSession) as scratch:
-        steps = later.selectExpr("debet_account_rk AS account_rk", "credit_account_rk", "oper_date")
         onward = broadcast_if_small(scratch.save(steps))
         for hops in batched(count(2), _STEPS_PER_JOB):
             for hop in hops:
@@ -151,6 +142,7 @@ def trace_funds(postings: DataFrame, day: date, origins: int = 10) -> DataFrame:
 
 
 def _one_hop(reached: DataFrame, onward: DataFrame, hop: int) -> DataFrame:
+    """``reached`` after one more posting; ``improved`` marks new or earlier arrivals."""
     stay_or_move = """stack(2, account_rk, reached_at, hops, credit_account_rk, oper_date, NULL)
                       AS (account_rk, at, known_hops)"""
     return (
@@ -166,6 +158,19 @@ def _one_hop(reached: DataFrame, onward: DataFrame, hop: int) -> DataFrame:
     )
 
 
+def _shares(counted: DataFrame) -> DataFrame:
+    """Each flow as a ``share`` of all the postings that leave its node."""
+    sent = counted.groupBy("node").agg(F.sum("postings").alias("sent"))
+    with_sent = join_skewed(counted, sent, ["node"])
+    return with_sent.selectExpr("node", "neighbour", "postings / sent AS share")
+
+
+def _pass_on(mass: DataFrame, shares: DataFrame) -> DataFrame:
+    """The mass that each node receives when all pass theirs along the flows."""
+    receivers = join_skewed(mass, shares, ["node"]).groupBy(F.col("neighbour").alias("node"))
+    return receivers.agg(F.expr("sum(mass * share) AS mass"))
+
+
 def _step_weights(totals: dict[int, float], iterations: int, damping: float) -> list[float]:
     """How much the mass that has made 0, 1, 2 … steps counts in the final scores.
 

@@ -9,7 +9,7 @@ are rarely cut at all. The sample is chosen by hash, so a retried task cuts in t
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField
 
@@ -176,7 +176,7 @@ def _aggregate(name: str, figure: Running) -> Column:
     return F.expr(f"{figure.aggregate}({name})")
 
 
-def _up_to(window, reach: int):
+def _up_to(window: WindowSpec, reach: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, reach)
 
 

@@ -1,8 +1,9 @@
 """Approximate posting statistics from mergeable sketches; no posting row is ever shuffled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.days import day_of
 from ledgerloom.functions.money import or_zero
 from ledgerloom.operators.postings import ACCOUNT_PAIR, dated_legs, legs
 
@@ -18,20 +19,30 @@ def amount_quantiles(postings: DataFrame, rank_error: float = 0.0005) -> DataFra
     The sketch works on doubles, which cannot hold every amount. A second scan turns each estimate
     back into an amount that really occurs. A null amount counts as 0.
     """
-    group = ["transaction_date", "side"]
-    amounts = dated_legs(postings.where("oper_date IS NOT NULL")).select(
-        F.col("on_date").alias("transaction_date"), "side", or_zero("amount").alias("amount")
+    amounts = postings.where("oper_date IS NOT NULL").select(
+        day_of("oper_date").alias("transaction_date"),
+        or_zero("credit_amount").alias("credit"),
+        or_zero("debet_amount").alias("debit"),
     )
-    amounts = amounts.withColumn("rough", F.col("amount").cast("double"))
-    sketch = F.percentile_approx("rough", list(QUANTILES.values()), int(1 / rank_error))
-    # Two rows per calendar day, whatever the number of postings.
-    estimates = F.broadcast(amounts.groupBy(*group).agg(sketch.alias("estimates")))
-    exact = (
-        F.expr(f"min(amount) FILTER (WHERE rough = estimates[{index}]) AS {name}")
-        for index, name in enumerate(QUANTILES)
-    )
-    return amounts.join(estimates, group).groupBy(*group).agg(
-        F.count("*").alias("posting_rows"), *exact
+
+    def sketch(side: str) -> Column:
+        shares, accuracy = list(QUANTILES.values()), int(1 / rank_error)
+        return F.percentile_approx(F.col(side).cast("double"), shares, accuracy).alias(f"{side}s")
+
+    def real_amounts(side: str) -> str:
+        found = (
+            f"min({side}) FILTER (WHERE double({side}) = {side}s[{index}]) AS {name}"
+            for index, name in enumerate(QUANTILES)
+        )
+        return f"struct('{side}' AS side, count(*) AS posting_rows, {', '.join(found)})"
+
+    # One row per calendar day, whatever the number of postings.
+    estimates = amounts.groupBy("transaction_date").agg(sketch("credit"), sketch("debit"))
+    return (
+        amounts.join(F.broadcast(estimates), "transaction_date")
+        .groupBy("transaction_date")
+        .agg(F.expr(f"array({real_amounts('credit')}, {real_amounts('debit')}) AS sides"))
+        .select("transaction_date", F.inline("sides"))
     )
 
 
@@ -51,12 +62,8 @@ def active_accounts(postings: DataFrame, precision: int = 14) -> DataFrame:
         "accounts_7_days": "active_on >= on_date - 6",
         "accounts_month": "active_on >= trunc(on_date, 'month')",
     }
-    estimates = (
-        F.expr(
-            f"hll_sketch_estimate(hll_union_agg(sketch, true) FILTER (WHERE {period})) AS {name}"
-        )
-        for name, period in periods.items()
-    )
+    united = "hll_sketch_estimate(hll_union_agg(sketch, true) FILTER (WHERE {}))"
+    estimates = (F.expr(united.format(period)).alias(name) for name, period in periods.items())
     return (
         days.withColumn("on_date", F.expr(counts_towards))
         .groupBy("on_date")

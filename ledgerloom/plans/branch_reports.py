@@ -49,10 +49,10 @@ def csv_roundtrip_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     originals.append(lines.where("is_first").selectExpr(*_NAMED_REPORT.names))
     transfers.export_csv(warehouse, originals.read(), path)
     transfers.import_csv(warehouse, path, clone)
-    transfers.import_rows(
-        warehouse, lines.where("NOT is_first").selectExpr(*_NAMED_REPORT.names), clone
-    )
-    return rows_not_in(clone.read(), originals.read())
+    edited = lines.where("NOT is_first").selectExpr(*_NAMED_REPORT.names)
+    transfers.import_rows(warehouse, edited, clone)
+    # A file always has a name, so a null one is an empty name that went through CSV.
+    return rows_not_in(clone.read().fillna("", "file_name"), originals.read())
 
 
 def lines_new_in_last_edition(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import controls, matching
+from ledgerloom.operators import controls, matching, profiling
 from ledgerloom.plans.defaults import REPORT_DATE
 from ledgerloom.schemas import LEDGER_TABLES
 from ledgerloom.sources.ledger import Ledger, read_table
@@ -54,11 +54,10 @@ def monetary_unit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def version_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overlaps, gaps and unusable intervals that multiply or drop report figures."""
-    return controls.version_findings(Ledger.from_parquet(spark, data_dir))
+    return profiling.version_findings(Ledger.from_parquet(spark, data_dir))
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls, distinct values and the heaviest value of every ledger table's columns."""
-    return controls.profile_tables(
-        {name: read_table(spark, data_dir, name) for name in LEDGER_TABLES}
-    )
+    tables = {name: read_table(spark, data_dir, name) for name in LEDGER_TABLES}
+    return profiling.profile_tables(tables)

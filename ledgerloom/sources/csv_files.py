@@ -18,6 +18,7 @@ _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 _WRITING = {
     **_DIALECT,
     "lineSep": "\r\n",
+    "maxRecordsPerFile": 1_000_000,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",

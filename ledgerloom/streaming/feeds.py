@@ -33,7 +33,8 @@ def read_feed(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder."""
-    reader = spark.readStream.schema(schema)
+    # By default Spark would skip a file that is stamped a week earlier than the newest one.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
@@ -88,9 +89,8 @@ class StreamingJob(ABC):
 
 def batch_table(warehouse: Warehouse, name: str, schema: StructType) -> Table:
     """A table with one partition per batch, for ``append_once``."""
-    return warehouse.table(
-        name, schema_of(schema, batch_id=BIGINT), Partitioning("batch_id", BIGINT)
-    )
+    by_batch = Partitioning("batch_id", BIGINT)
+    return warehouse.table(name, schema_of(schema, batch_id=BIGINT), by_batch)
 
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:

@@ -185,5 +185,5 @@ def _report_file(file_id, random, pick):
         victim[-1] = random.choice(['"open', 'a"b', '"a"b', ' "a"'])
     end = random.choice(["\n", "\r\n"])
     text = end.join(map(",".join, lines)) + random.choice([end, end, ""])
-    name = random.choice(["hot"] * 5 + ["Hot"] + [f"branch_{n}" for n in range(15)])
+    name = random.choice(["hot"] * 5 + ["Hot", "", "#a\nb"] + [f"branch_{n}" for n in range(15)])
     return file_id, name, pick(_BUSY_DAYS[:3], 0.2), dialect, pick([text] * 30 + ["", "\n"], 0.03)

@@ -81,7 +81,7 @@ def test_reversals_pair_first_in_first_out(spark, thin_slices, monkeypatch, rows
     "rows", [odd_tables(2)["ft_posting_f"], crowded_families(2)[:300]], ids=len
 )
 def test_reversed_postings_are_the_originals_of_all_mirror_pairs(spark, rows):
-    transfers = matching.transfers(frame(spark, POSTINGS, rows))
+    transfers = frame(spark, POSTINGS, rows).where(matching.IS_TRANSFER).distinct()
     originals = matching.mirror_pairs(transfers, transfers).select("original_id").distinct()
     assert bag(matching.reversed_postings(frame(spark, POSTINGS, rows))) == bag(originals)
 

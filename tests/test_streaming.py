@@ -1,5 +1,6 @@
 """Streaming jobs end with the same tables after a crash, a replayed batch and any arrival order."""
 
+import os
 from datetime import timedelta
 
 import pytest
@@ -95,6 +96,7 @@ def test_a_running_refresh_rebuilds_only_touched_periods(spark, warehouse, tmp_p
         )
         logged = len(messages(warehouse.load_log))
         write_rows(tmp_path / "late.parquet", POSTINGS, HAND_TABLES["ft_posting_f"][:1])
+        os.utime(tmp_path / "late.parquet", (10**9, 10**9))
         (tmp_path / "feed/2.parquet").hardlink_to(tmp_path / "late.parquet")
         query.processAllAvailable()
     finally:

@@ -11,6 +11,7 @@ from ledgerloom.operators.joins import rows_not_in
 from ledgerloom.operators.postings import extremes_on
 from ledgerloom.schemas import IMPORTED_REPORT, REPORT_LINE
 from ledgerloom.scratch import Scratch, materialize
+from ledgerloom.session import on_every_core
 from ledgerloom.sources.catalog import run_query
 from ledgerloom.sources.csv_files import read_csv, write_csv
 from ledgerloom.sources.ledger import Ledger
@@ -79,7 +80,8 @@ def import_report_files(warehouse: Warehouse, files: DataFrame) -> None:
 
 def screen_report_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Check report files without importing them: record the refused ones, return all verdicts."""
-    verdicts = materialize(file_verdicts(parse_lines(files)))
+    with on_every_core(warehouse.spark):
+        verdicts = materialize(file_verdicts(parse_lines(files)))
     warehouse.refused_files.append(refusals(verdicts))
     return verdicts
 

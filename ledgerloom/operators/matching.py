@@ -58,6 +58,14 @@ def double_keyed(postings: DataFrame, gap: timedelta = timedelta(seconds=60)) ->
     )
 
 
+def possible_mirrors(postings: DataFrame, of: DataFrame) -> DataFrame:
+    """The ``postings`` that may mirror one in ``of``, judged by 64-bit codes and at any time."""
+    code = F.xxhash64(*TRANSFER)
+    wanted = of.selectExpr(*_MIRRORED).select(code.alias("code")).distinct()
+    found = join_skewed(postings.withColumn("code", code), wanted, ["code"], "left_semi")
+    return found.drop("code")
+
+
 def mirror_pairs(
     originals: DataFrame, reversals: DataFrame, window: timedelta = REVERSAL_WINDOW
 ) -> DataFrame:

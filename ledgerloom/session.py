@@ -1,7 +1,7 @@
 """Spark session set-up, and small helpers that work on any session."""
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +45,11 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
+def on_every_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep small shuffles from shrinking to one task, for work that is costly even on few bytes."""
+    return setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few Python tuples as a DataFrame. Going through Arrow needs no Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

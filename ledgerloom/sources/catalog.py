@@ -36,7 +36,7 @@ def publish_marts(warehouse: Warehouse, namespace: str) -> None:
     for table in warehouse.create().core_tables():
         full_name, split = f"{namespace}.{table.name}", table.partitioning
         layout = f"PARTITIONED BY ({split.column})" if split else ""
-        _register(spark, full_name, table.stored_schema.toDDL(), table.path, layout)
+        _register(spark, full_name, table.schema.toDDL(), table.path, layout)
         if split:
             spark.catalog.recoverPartitions(full_name)
         spark.catalog.refreshTable(full_name)

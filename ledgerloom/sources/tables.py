@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from ledgerloom.schemas import DATE, INT, conform, schema_of
-from ledgerloom.session import setting, small_frame
+from ledgerloom.schemas import DATE, INT, conform
+from ledgerloom.session import on_every_core, small_frame
 from ledgerloom.sources.folders import data_entries, make_folder
 
 # Spark's name for the partition of rows whose partition value is null.
@@ -78,10 +78,7 @@ def write_partitions(
         seen, F.expr(f"collect_set(struct(string({watched}))) AS partitions")
     )
     writer = spread.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-    # Opening files is the main cost of a small write, so even a small one uses every core.
-    with setting(
-        rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"
-    ):
+    with on_every_core(rows.sparkSession):
         writer.partitionBy(*columns).parquet(path)
     return [value for (value,) in seen.get["partitions"]]
 
@@ -100,14 +97,6 @@ class Table:
         """The last part of the table's path."""
         return self.path.rpartition("/")[2]
 
-    @property
-    def stored_schema(self) -> StructType:
-        """The declared columns, and the derived partition column if there is one."""
-        split = self.partitioning
-        if split is None or split.expression is None:
-            return self.schema
-        return schema_of(self.schema, **{split.column: split.data_type})
-
     def create(self) -> "Table":
         """Create the table if it is absent; stored rows stay."""
         make_folder(self.spark, self.path)
@@ -124,7 +113,11 @@ class Table:
         if not wanted:
             return small_frame(self.spark, [], self.schema)
         paths = [self.path] if wanted == stored else [f"{self.path}/{name}" for name in wanted]
-        reader = self.spark.read.schema(self.stored_schema).option("basePath", self.path)
+        reader = self.spark.read.schema(self.schema)
+        if self.partitioning and not self.partitioning.expression:
+            reader = reader.option("basePath", self.path)
+        else:
+            reader = reader.option("recursiveFileLookup", True)
         return reader.parquet(*paths).selectExpr(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:

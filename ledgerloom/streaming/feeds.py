@@ -8,24 +8,24 @@ makes a restart from the checkpoint exact.
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ledgerloom.functions.days import on_days, week_start
-from ledgerloom.schemas import BIGINT, INPUT_TABLES, conform, schema_of
+from ledgerloom.schemas import INPUT_TABLES
 from ledgerloom.scratch import scratch_path
 from ledgerloom.sources.folders import data_entries
 from ledgerloom.sources.ledger import read_table, table_path
-from ledgerloom.sources.tables import Partitioning, Table, write_partitions
 from ledgerloom.sources.warehouse import Warehouse
+from ledgerloom.streaming.inbox import Inbox
 
 REFRESH_INTERVAL = timedelta(seconds=60)
 
+# The number of batches between two compactions of a job's inboxes.
+COMPACT_EVERY = 64
+
 _FILES_PER_BATCH = 4
 
 
@@ -63,6 +63,12 @@ class StreamingJob(ABC):
     def __init__(self, warehouse: Warehouse, name: str):
         self.warehouse = warehouse
         self.name = name
+        self._inboxes: list[Inbox] = []
+
+    def inbox(self, name: str, schema: StructType, time: str, daily: bool = False) -> Inbox:
+        """Open an inbox in the warehouse, which this job then compacts now and again."""
+        self._inboxes.append(Inbox(self.warehouse, name, schema, time, daily))
+        return self._inboxes[-1]
 
     @abstractmethod
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -83,61 +89,11 @@ class StreamingJob(ABC):
 
     def _start(self, feed: DataFrame, mode: str = "append", **trigger) -> StreamingQuery:
         checkpoint = self.warehouse.path(f"checkpoints/{self.name}")
-        writer = feed.writeStream.foreachBatch(self.handle).option("checkpointLocation", checkpoint)
+        writer = feed.writeStream.foreachBatch(self._take).option("checkpointLocation", checkpoint)
         return writer.outputMode(mode).trigger(**trigger).start()
 
-
-def batch_table(warehouse: Warehouse, name: str, schema: StructType) -> Table:
-    """A table with one partition per batch, for ``append_once``."""
-    by_batch = Partitioning("batch_id", BIGINT)
-    return warehouse.table(name, schema_of(schema, batch_id=BIGINT), by_batch)
-
-
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch's rows to a ``batch_table``; a replayed batch overwrites itself."""
-    table.replace(rows.withColumn("batch_id", F.lit(batch_id)), [batch_id])
-
-
-class Inbox:
-    """What a stream has delivered so far, stored by the period of ``time`` and then by batch.
-
-    The period is a week unless ``daily`` is set. Late postings reach back over some forty days, and
-    a file for each of those days from every batch would soon be too many.
-    """
-
-    def __init__(
-        self, warehouse: Warehouse, name: str, schema: StructType, time: str, daily: bool = False
-    ):
-        self._time = time
-        self._daily = daily
-        self._split = Partitioning.by_day(time) if daily else Partitioning.by_week(time)
-        self.table = warehouse.table(name, schema_of(schema, batch_id=BIGINT), self._split)
-
-    def land(self, rows: DataFrame, batch_id: int) -> list[date | None]:
-        """Store a batch's rows and return their days. A replayed batch overwrites itself."""
-        stamped = conform(rows.withColumn("batch_id", F.lit(batch_id)), self.table.schema)
-        days = write_partitions(
-            self._split.add_to(stamped),
-            self.table.path,
-            [self._split.column, "batch_id"],
-            "overwrite",
-            watched=f"date({self._time})",
-        )
-        return [day and date.fromisoformat(day) for day in days]
-
-    def land_unseen(self, rows: DataFrame, batch_id: int, key: str) -> list[date | None]:
-        """Like ``land``, but each ``key`` only once ever.
-
-        Copies of a row share its day, so only the batch's own days are searched for them.
-        """
-        days = Partitioning.by_day(self._time).values_in(rows)
-        seen = self.read(days).where(f"batch_id < {batch_id}").select(key)
-        return self.land(rows.dropDuplicates([key]).join(seen, key, "left_anti"), batch_id)
-
-    def read(self, days: Collection[date | None] | None = None) -> DataFrame:
-        """The rows of the given days, or of all, with the ``batch_id`` that brought them."""
-        if days is None or self._daily:
-            return self.table.read(days)
-        weeks = {day and week_start(day) for day in days}
-        undated = F.col(self._time).isNull()
-        return self.table.read(weeks).where(undated | on_days(self._time, filter(None, days)))
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            for inbox in self._inboxes:
+                inbox.compact(before=batch_id)
+        self.handle(batch, batch_id)

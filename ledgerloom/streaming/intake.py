@@ -14,7 +14,8 @@ from ledgerloom.schemas import BIGINT, INT, TEXT, TIME, schema_of
 from ledgerloom.scratch import Scratch
 from ledgerloom.sources.report_files import check_files, refusals
 from ledgerloom.sources.warehouse import Warehouse
-from ledgerloom.streaming.feeds import Inbox, StreamingJob, append_once, batch_table
+from ledgerloom.streaming.feeds import StreamingJob
+from ledgerloom.streaming.inbox import append_once, batch_table
 
 _CHECKED = schema_of(schemas.POSTINGS, status=TEXT, days_late=INT)
 
@@ -24,8 +25,8 @@ class PostingIntake(StreamingJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "posting_intake")
-        self.accepted = Inbox(warehouse, "accepted_postings", _CHECKED, "oper_date", daily=True)
-        self.quarantine = Inbox(warehouse, "quarantined_postings", _CHECKED, "oper_date")
+        self.accepted = self.inbox("accepted_postings", _CHECKED, "oper_date", daily=True)
+        self.quarantine = self.inbox("quarantined_postings", _CHECKED, "oper_date")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch."""

@@ -14,7 +14,7 @@ from ledgerloom.rules import STANDARD, Rules
 from ledgerloom.schemas import BIGINT, DATE, schema_of
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.sources.warehouse import Warehouse
-from ledgerloom.streaming.feeds import Inbox, StreamingJob
+from ledgerloom.streaming.feeds import StreamingJob
 
 _SUM = DecimalType(33, 8)
 _DAILY_SUMS = schema_of(on_date=DATE, account_rk=BIGINT, credit_amount=_SUM, debet_amount=_SUM)
@@ -33,7 +33,7 @@ class TurnoverRefresh(StreamingJob):
         super().__init__(warehouse, "marts")
         self._ledger = ledger
         self._rules = rules
-        self._inbox = Inbox(warehouse, "inbox_daily_sums", _DAILY_SUMS, "on_date")
+        self._inbox = self.inbox("inbox_daily_sums", _DAILY_SUMS, "on_date")
 
     def seed(self, postings: DataFrame) -> "TurnoverRefresh":
         """Take in the postings from before the feed began, as a batch ahead of its first."""

@@ -9,13 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.functions.days import ONE_DAY, on_days, week_start
 from ledgerloom.operators import intraday, logs
 from ledgerloom.operators.joins import join_skewed
-from ledgerloom.operators.matching import IS_TRANSFER, REVERSAL_WINDOW, mirror_pairs
+from ledgerloom.operators.matching import (
+    IS_TRANSFER,
+    REVERSAL_WINDOW,
+    mirror_pairs,
+    possible_mirrors,
+)
 from ledgerloom.operators.postings import EXTREMES, dated_legs, extremes_by_day
 from ledgerloom.schemas import BIGINT, DATE, MONEY, POSTINGS, TEXT, TIME, schema_of
+from ledgerloom.scratch import Scratch
 from ledgerloom.session import setting
 from ledgerloom.sources.tables import Partitioning
 from ledgerloom.sources.warehouse import Warehouse
-from ledgerloom.streaming.feeds import Inbox, StreamingJob, append_once, batch_table
+from ledgerloom.streaming.feeds import StreamingJob
+from ledgerloom.streaming.inbox import append_once, batch_table
 
 _EXTREMES = schema_of(transaction_date=DATE, **dict.fromkeys(EXTREMES, MONEY), posting_rows=BIGINT)
 _POSITIONS = schema_of(
@@ -70,7 +77,7 @@ class IntradayPositions(StreamingJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "intraday_positions")
-        self._inbox = Inbox(warehouse, "inbox_intraday_positions", POSTINGS, "oper_date")
+        self._inbox = self.inbox("inbox_intraday_positions", POSTINGS, "oper_date")
         self.table = warehouse.table("intraday_positions", _POSITIONS, Partitioning("on_date"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -93,7 +100,7 @@ class DebitBursts(StreamingJob):
     def __init__(self, warehouse: Warehouse, at_least: int = 4):
         super().__init__(warehouse, "debit_bursts")
         self._at_least = at_least
-        self._inbox = Inbox(warehouse, "inbox_debit_bursts", _DEBITS, "oper_date")
+        self._inbox = self.inbox("inbox_debit_bursts", _DEBITS, "oper_date")
         self.table = warehouse.table("debit_bursts", _BURSTS, Partitioning.by_week("window_start"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -121,7 +128,7 @@ class ReversalPairs(StreamingJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "reversal_pairs")
-        self._inbox = Inbox(warehouse, "inbox_reversal_pairs", POSTINGS, "oper_date")
+        self._inbox = self.inbox("inbox_reversal_pairs", POSTINGS, "oper_date")
         self.table = batch_table(warehouse, "reversal_pairs", _PAIRS)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -129,8 +136,12 @@ class ReversalPairs(StreamingJob):
         booked = self._inbox.land_unseen(batch.where(IS_TRANSFER), batch_id, "posting_id")
         reach = range(-REVERSAL_WINDOW.days, REVERSAL_WINDOW.days + 1)
         nearby = self._inbox.read({day + timedelta(days) for day in booked for days in reach})
-        new, old = nearby.where(f"batch_id = {batch_id}"), nearby.where(f"batch_id < {batch_id}")
-        append_once(self.table, mirror_pairs(nearby, new).union(mirror_pairs(new, old)), batch_id)
+        new = nearby.where(f"batch_id = {batch_id}")
+        with Scratch(self.warehouse.spark) as scratch:
+            mirrors = scratch.save(possible_mirrors(nearby, of=batch))
+            older = mirrors.where(f"batch_id < {batch_id}")
+            pairs = mirror_pairs(mirrors, new).union(mirror_pairs(new, older))
+            append_once(self.table, pairs, batch_id)
 
     def result(self) -> DataFrame:
         """All pairs found so far."""
@@ -146,7 +157,7 @@ class UnfinishedLoads(StreamingJob):
     def __init__(self, warehouse: Warehouse, allowed: timedelta = timedelta(minutes=5)):
         super().__init__(warehouse, "unfinished_loads")
         self._allowed = allowed
-        self._inbox = Inbox(warehouse, "inbox_load_steps", _LOAD_STEPS, "backend_start")
+        self._inbox = self.inbox("inbox_load_steps", _LOAD_STEPS, "backend_start")
         self._clock = warehouse.table("load_clock", schema_of(date_time=TIME), Partitioning.whole())
         self._suspects = warehouse.table(
             "suspect_loads",

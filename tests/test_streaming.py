@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from ledgerloom import Ledger
 from ledgerloom.plans import streams_sql as sql
 from ledgerloom.schemas import ACCOUNT_CHANGES, INPUT_TABLES, LOAD_LOG, POSTINGS, REPORT_FILES
-from ledgerloom.streaming import intake, marts, monitors
+from ledgerloom.streaming import feeds, intake, marts, monitors
 from ledgerloom.streaming.feeds import read_feed, replay
 from tests.hand_ledger import HAND_TABLES, HAND_TURNOVER, hand_ledger
 from tests.odd_tables import odd_tables
@@ -119,6 +119,24 @@ def test_a_refresh_builds_on_its_seed_and_sees_new_rates(spark, warehouse, tmp_p
     assert_rows(ninth, [HAND_TURNOVER[0], ("2018-01-09", 2, 3, 150)])
 
 
+def test_compaction_merges_earlier_batches_and_survives_a_replay(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(feeds, "COMPACT_EVERY", 2)
+    job = intake.PostingIntake(warehouse)
+
+    def batch(number):
+        rows = [(10 + n, "2018-01-09", 1, 2, 5, 5) for n in range(number + 1)]
+        return frame(spark, POSTINGS, [*rows, (number, None)])
+
+    job.handle(batch(0), 0)
+    job.handle(batch(1), 1)
+    job.handle(batch(2), 2)
+    assert len(files_of(job.accepted.table)) == len(files_of(job.quarantine.table)) == 3
+    for _ in range(2):
+        job._take(batch(2), 2)
+        assert len(files_of(job.accepted.table)) == len(files_of(job.quarantine.table)) == 2
+        assert_rows(job.result().select("posting_id"), [(n,) for n in (0, 1, 2, 10, 11, 12)])
+
+
 def test_a_late_end_withdraws_an_alert(spark, warehouse):
     job = monitors.UnfinishedLoads(warehouse)
     job.handle(frame(spark, LOAD_LOG, [(1, "2018-01-01 10:00", 7, "[BEGIN]")]), 0)

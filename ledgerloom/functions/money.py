@@ -33,6 +33,13 @@ def total_or_zero(amount: Column | str) -> Column:
     return money(or_zero(F.sum(amount)))
 
 
+def times(amount: str, count: str) -> Column:
+    """An amount taken ``count`` times, as money. The usual count of 1 costs no multiplication."""
+    once = f"CAST({amount} AS {MONEY_SQL})"
+    repeated = f"CAST({once} * CAST({count} AS decimal(14,0)) AS {MONEY_SQL})"
+    return F.expr(f"if({count} = 1, {once}, {repeated})")
+
+
 def in_roubles(amount: Column | str, rate: Column | str = "rate") -> Column:
     """The unrounded rouble value of an amount; a missing rate counts as 1."""
     return money(amount) * F.coalesce(rate, F.expr(_PAR))

@@ -1,4 +1,4 @@
-"""The network of accounts that postings connect: groups, communities, centrality and tracing.
+"""How money flows through the network of accounts: centrality, and tracing funds in time.
 
 Every iteration is joins and aggregations whose result is stored in the shared scratch folder. A
 hub account only ever meets its neighbours in partial aggregates and in joins that adaptive
@@ -20,12 +20,6 @@ from ledgerloom.scratch import Scratch, materialize
 # How many steps run as one Spark job before their result is stored.
 _STEPS_PER_JOB = 5
 
-# When nodes merge, each follows this many pointers. Longer paths are left to the next level.
-_POINTER_STEPS = 4
-
-# One community in this many stays put at each level, which breaks up long chains of merges.
-_ANCHOR_SPACING = 16
-
 
 def flows(postings: DataFrame) -> DataFrame:
     """The number of ``postings`` from each debited ``node`` to each credited ``neighbour``."""
@@ -34,60 +28,6 @@ def flows(postings: DataFrame) -> DataFrame:
     return counted.toDF("node", "neighbour", "postings")
 
 
-def two_way_groups(postings: DataFrame) -> DataFrame:
-    """Accounts connected by money moving in both directions, named by each group's smallest key.
-
-    At each level every node points to its neighbour with the lowest hash. The pointers soon lead to
-    a pair that point at each other, and all nodes that end there merge. A star collapses at once
-    and a chain shrinks by a constant factor, so levels grow with the logarithm of a group's size.
-    """
-    ordered = "least(node, neighbour) AS node", "greatest(node, neighbour) AS neighbour"
-    two_way = (
-        postings.selectExpr("debet_account_rk AS node", "credit_account_rk AS neighbour")
-        .where("node <> neighbour")
-        .selectExpr(*ordered, "node < neighbour AS upwards")
-        .groupBy("node", "neighbour")
-        .agg(F.expr("min(upwards) <> max(upwards) AS both"))
-        .where("both")
-        .drop("both")
-    )
-    with Scratch(postings.sparkSession) as scratch:
-        links, remaining = scratch.save_counted(two_way)
-        levels = []
-        while remaining or not levels:
-            lowest = F.expr(f"min_by(neighbour, xxhash64(neighbour, {len(levels)})) AS label")
-            paths = _follow(scratch.save(_both_ways(links).groupBy("node").agg(lowest)))
-            levels.append(scratch.save(paths.selectExpr("node", "least(label, via) AS label")))
-            merged = _relabel(links, levels[-1]).where("node <> neighbour")
-            links, remaining = scratch.save_counted(merged.selectExpr(*ordered).distinct())
-        members = materialize(_final_labels(levels))
-    return _named_by_smallest(members).toDF("account_rk", "group_rk", "group_size")
-
-
-def communities(postings: DataFrame, min_gain: float = 0.01) -> DataFrame:
-    """Split accounts into communities of high modularity, named by each one's smallest key.
-
-    At each level every community picks the neighbour whose merger raises modularity most, and
-    joins it unless that one is lighter. Levels go on while they gain at least ``min_gain``, and a
-    level that loses is discarded. Ties are settled by hash, so the split is repeatable.
-    """
-    with Scratch(postings.sparkSession) as scratch:
-        edges, legs = scratch.save_measured(_summed(_both_ways(flows(postings))), F.sum("postings"))
-        nodes, modularity = _measured_nodes(scratch, edges, legs)
-        levels = [nodes.selectExpr("node", "node AS label")]
-        gain = min_gain
-        while legs and gain >= min_gain:
-            pointers = scratch.save(_best_merges(edges, nodes, legs, seed=len(levels)))
-            labels = scratch.save(_follow(pointers).drop("via"))
-            edges = scratch.save(_summed(_relabel(edges, labels)))
-            nodes, reached = _measured_nodes(scratch, edges, legs)
-            gain, modularity = reached - modularity, reached
-            if gain > 0:
-                levels.append(labels)
-        members = materialize(_final_labels(levels))
-    return _named_by_smallest(members).drop("size").toDF("account_rk", "community_rk")
-
-
 def flow_rank(postings: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank over the flow of postings; an account that is never debited spreads its score.
 
@@ -98,7 +38,7 @@ def flow_rank(postings: DataFrame, iterations: int = 20, damping: float = 0.85)
     with Scratch(postings.sparkSession) as scratch:
         counted = scratch.save(flows(postings))
         shares = broadcast_if_small(scratch.save(_shares(counted)))
-        accounts = _both_ways(counted).select("node").distinct()
+        accounts = counted.selectExpr("explode(array(node, neighbour)) AS node").distinct()
         walks = [scratch.save(accounts.selectExpr("node", "1D AS mass", "0 AS step"))]
         for steps in batched(range(1, iterations + 1), _STEPS_PER_JOB):
             mass, moved = walks[-1].where(f"step = {steps[0] - 1}"), []
@@ -183,72 +123,3 @@ def _step_weights(totals: dict[int, float], iterations: int, damping: float) ->
         received = sum(weight * totals.get(step, 0.0) for step, weight in enumerate(passed_on, 1))
         weights = [(1 - received) / accounts, *passed_on]
     return weights
-
-
-def _measured_nodes(scratch: Scratch, edges: DataFrame, legs: int) -> tuple[DataFrame, float]:
-    """Each community's ``volume`` in legs, and the modularity of the split."""
-    nodes = edges.groupBy("node").agg(
-        F.expr("sum(postings) AS volume"),
-        F.expr("sum(if(node = neighbour, postings, 0)) AS inside"),
-    )
-    exact_square = "CAST(volume AS decimal(18,0)) * CAST(volume AS decimal(18,0))"
-    sums = F.expr(f"struct(sum(inside), sum({exact_square}))")
-    saved, (inside, squares) = scratch.save_measured(nodes, sums)
-    return saved, inside / legs - int(squares) / legs**2 if legs else 0.0
-
-
-def _best_merges(edges: DataFrame, nodes: DataFrame, legs: int, seed: int) -> DataFrame:
-    """For each community the ``label`` of the one it joins, which may be its own."""
-    volumes = nodes.select("node", "volume")
-    gain = f"if(node = neighbour, 0, postings - volume / {legs} * other_volume)"
-    lot, other_lot = f"xxhash64(node, {seed})", f"xxhash64(neighbour, {seed})"
-    may_join = f"""gain > 0 AND pmod({lot}, {_ANCHOR_SPACING}) > 0
-        AND (volume < other_volume OR volume = other_volume AND {lot} < {other_lot})"""
-    weighed = join_skewed(edges, volumes.toDF("neighbour", "other_volume"), ["neighbour"])
-    return (
-        join_skewed(weighed, volumes, ["node"])
-        .withColumn("gain", F.expr(gain))
-        .withColumn("label", F.expr(f"if({may_join}, neighbour, node)"))
-        .groupBy("node")
-        .agg(F.expr(f"max(struct(gain, {other_lot}, label)).label AS label"))
-    )
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    swapped = "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
-    return edges.selectExpr(swapped, *edges.columns[2:])
-
-
-def _summed(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node", "neighbour").agg(F.expr("sum(postings) AS postings"))
-
-
-def _follow(pointers: DataFrame) -> DataFrame:
-    """The ``label`` at which each node ends after a fixed number of steps, and the one before."""
-    reached, onward = pointers, pointers.toDF("label", "next")
-    for _ in range(_POINTER_STEPS - 1):
-        reached = reached.join(onward, "label").selectExpr("node", "label AS via", "next AS label")
-    return reached
-
-
-def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """``edges`` with both ends replaced by their labels."""
-    for end in ("node", "neighbour"):
-        renamed = [f"label AS {end}" if name == end else name for name in edges.columns]
-        edges = edges.join(labels.toDF(end, "label"), end).selectExpr(*renamed)
-    return edges
-
-
-def _final_labels(levels: list[DataFrame]) -> DataFrame:
-    """Chain the labels of successive levels, starting from the smallest tables."""
-
-    def through(upper: DataFrame, lower: DataFrame) -> DataFrame:
-        joined = lower.join(upper.toDF("label", "final"), "label", "left")
-        return joined.selectExpr("node", "coalesce(final, label) AS label")
-
-    return reduce(through, reversed(levels))
-
-
-def _named_by_smallest(members: DataFrame) -> DataFrame:
-    names = members.groupBy("label").agg(F.min("node").alias("name"), F.count("*").alias("size"))
-    return join_skewed(members, names, ["label"]).select("node", "name", "size")

@@ -19,7 +19,7 @@ from ledgerloom.functions.days import (
     month_start,
     on_days,
 )
-from ledgerloom.functions.money import MONEY_SQL, in_roubles
+from ledgerloom.functions.money import MONEY_SQL, in_roubles, times
 from ledgerloom.functions.text import ledger_code
 from ledgerloom.operators.joins import broadcast_if_small, join_skewed
 from ledgerloom.operators.valuation import with_valid_rates
@@ -161,10 +161,6 @@ def account_figures(
     weighted = join_skewed(accounts, facts, ["account_rk", "from_date"], "left").selectExpr(
         "*", f"{opening_weight} AS opening_weight", "greatest(balance_rows, 1) AS turnover_weight"
     )
-
-    def times(amount: str, weight: str) -> Column:
-        return F.expr(f"CAST({amount} AS {MONEY_SQL}) * CAST({weight} AS decimal(14,0))")
-
     foreign_rate = F.expr("if(domestic, NULL, rate)")
     return weighted.withColumns(
         {

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.days import on_days
-from ledgerloom.functions.money import in_roubles, in_roubles_if_foreign, money, total
+from ledgerloom.functions.money import in_roubles, in_roubles_if_foreign, money, times, total
 from ledgerloom.operators.postings import daily_sums, dated_legs
 from ledgerloom.operators.valuation import with_valid_rates
 from ledgerloom.operators.versions import END, START, first_month_only, join_valid, valid_during
@@ -43,8 +43,13 @@ def turnover_from_sums(
     if days:
         in_period = valid_during(min(days), max(days))
         accounts, rates = accounts.where(in_period), rates.where(in_period)
+    # Repeats of a version become a factor, so that even very many of them add no rows to the join.
+    versions = accounts.groupBy(*accounts.columns).agg(F.count("*").alias("copies"))
+    counted = join_valid(sums, versions, "account_rk").withColumns(
+        {amount: times(amount, "copies") for amount in ("credit_amount", "debet_amount")}
+    )
     return (
-        with_valid_rates(join_valid(sums, accounts, "account_rk"), rates)
+        with_valid_rates(counted, rates)
         .groupBy("on_date", "account_rk")
         .agg(
             total("credit_amount").alias("credit_amount"),

@@ -4,19 +4,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import network
+from ledgerloom.operators import grouping, network
 from ledgerloom.plans.defaults import INSPECTION_DAY
 from ledgerloom.sources.ledger import Ledger
 
 
 def account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of accounts that are connected by money moving in both directions."""
-    return network.two_way_groups(Ledger.from_parquet(spark, data_dir).postings)
+    return grouping.two_way_groups(Ledger.from_parquet(spark, data_dir).postings)
 
 
 def account_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The communities of accounts that mostly post among themselves."""
-    return network.communities(Ledger.from_parquet(spark, data_dir).postings)
+    return grouping.communities(Ledger.from_parquet(spark, data_dir).postings)
 
 
 def account_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:

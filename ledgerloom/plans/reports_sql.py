@@ -1,6 +1,6 @@
 """DuckDB SQL for the plans in ``reports``."""
 
-from ledgerloom.plans.shared_sql import MONEY, each, same, valid
+from ledgerloom.plans.shared_sql import MERGED_ACCOUNTS, MONEY, each, same, valid
 from ledgerloom.plans.turnover_sql import ACCOUNT_TURNOVER_RANGE, ENTERED_IN_TIME, turnover
 from ledgerloom.rules import CORRECTED, DOMESTIC_CODES, STANDARD, Rules
 from ledgerloom.schemas import MEASURES, REPORT_LINE
@@ -76,6 +76,19 @@ def _change(later: str, earlier: str) -> str:
     return f"(coalesce({later}, 0) - coalesce({earlier}, 0))::{MONEY}"
 
 
+def _restatement(filed: str, current: str) -> str:
+    return f"""
+        SELECT {each("coalesce(c.{0}, f.{0}) AS {0}", REPORT_LINE)},
+               f.balance_out_total AS filed_closing,
+               {_change("c.balance_in_total", "f.balance_in_total")} AS opening_change,
+               {_change("c.turn_deb_total", "f.turn_deb_total")} AS debit_change,
+               {_change("c.turn_cre_total", "f.turn_cre_total")} AS credit_change,
+               {_change("c.balance_out_total", "f.balance_out_total")} AS closing_change
+        FROM {current} c FULL JOIN {filed} f ON {same("c", "f", REPORT_LINE)}
+        WHERE opening_change <> 0 OR debit_change <> 0 OR credit_change <> 0 OR closing_change <> 0
+    """
+
+
 TRIAL_BALANCE = stored_report(MID_JANUARY)
 
 TRIAL_BALANCE_ALL_MONTHS = stored_report(MONTH_ENDS)
@@ -135,15 +148,11 @@ TRIAL_BALANCE_CONTINUITY = f"""
     FULL JOIN {report("SELECT DATE '2018-02-01'", CORRECTED)} o ON {same("c", "o", REPORT_LINE)}
 """
 
-TRIAL_BALANCE_RESTATEMENT = f"""
-    SELECT {each("c.{}", REPORT_LINE)}, f.balance_out_total AS filed_closing,
-           {_change("c.balance_in_total", "f.balance_in_total")} AS opening_change,
-           {_change("c.turn_deb_total", "f.turn_deb_total")} AS debit_change,
-           {_change("c.turn_cre_total", "f.turn_cre_total")} AS credit_change,
-           {_change("c.balance_out_total", "f.balance_out_total")} AS closing_change
-    FROM {report()} c JOIN {report(postings=ENTERED_IN_TIME)} f ON {same("c", "f", REPORT_LINE)}
-    WHERE opening_change <> 0 OR debit_change <> 0 OR credit_change <> 0 OR closing_change <> 0
-"""
+TRIAL_BALANCE_RESTATEMENT = _restatement(report(postings=ENTERED_IN_TIME), report())
+
+TRIAL_BALANCE_RECLASSIFICATION = f"WITH merged AS ({MERGED_ACCOUNTS})" + _restatement(
+    report(), f"(WITH md_account_d AS (FROM merged) FROM {report()})"
+)
 
 OPENING_BALANCES = f"SELECT {LINE}, {each('{}', MEASURES[:3])} FROM {report()}"
 

@@ -21,6 +21,30 @@ EXTREMES = """
     max(coalesce(debet_amount, 0)) AS max_debit_amount
 """
 
+MERGED_ACCOUNTS = """
+    WITH winners AS (
+        SELECT DISTINCT ON (account_rk, effective_date) * FROM stg_account_changes
+        WHERE account_rk IS NOT NULL AND effective_date <= '2050-12-31'
+          AND change_type IN ('U', 'C')
+        ORDER BY change_id DESC
+    )
+    SELECT account_rk, account_number, char_type, currency_rk, data_actual_date,
+           CASE WHEN data_actual_date < first_change AND data_actual_end_date >= first_change
+                THEN first_change - 1 ELSE data_actual_end_date END AS data_actual_end_date,
+           NULL::BIGINT AS change_id
+    FROM md_account_d
+    LEFT JOIN (SELECT account_rk, min(effective_date) AS first_change FROM winners GROUP BY 1)
+    USING (account_rk)
+    WHERE first_change IS NULL OR data_actual_date IS NULL OR data_actual_date < first_change
+    UNION ALL
+    SELECT account_rk, account_number, char_type, currency_rk, effective_date,
+           coalesce((SELECT min(n.effective_date) - 1 FROM winners n
+                     WHERE n.account_rk = w.account_rk AND n.effective_date > w.effective_date),
+                    DATE '2050-12-31'),
+           change_id
+    FROM winners w WHERE change_type = 'U'
+"""
+
 
 def legs(postings: str = "ft_posting_f") -> str:
     """A subquery with the credit and the debit leg of each posting row."""

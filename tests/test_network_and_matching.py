@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from ledgerloom import Ledger
-from ledgerloom.operators import matching, network
+from ledgerloom.operators import grouping, matching, network
 from ledgerloom.schemas import POSTINGS
 from ledgerloom.session import setting
 from tests.odd_tables import odd_tables
@@ -104,7 +104,7 @@ def test_two_way_groups(spark):
         united = groups.get(a, {a}) | groups.get(b, {b})
         groups.update(dict.fromkeys(united, united))
     expected = [(account, min(group), len(group)) for account, group in groups.items()]
-    assert_rows(network.two_way_groups(postings), expected)
+    assert_rows(grouping.two_way_groups(postings), expected)
 
 
 @pytest.mark.parametrize(
@@ -159,7 +159,7 @@ def modularity(edges, community):
 
 def test_communities_of_the_delivered_postings(spark, small_dir):
     postings = Ledger.from_parquet(spark, small_dir).postings
-    community, edges = dict(network.communities(postings).collect()), edges_of(postings)
+    community, edges = dict(grouping.communities(postings).collect()), edges_of(postings)
     assert community.keys() == {account for edge in edges for account in edge}
     assert all(name <= account and community[name] == name for account, name in community.items())
     assert modularity(edges, community) >= 0.75
@@ -170,14 +170,14 @@ def test_planted_communities_are_found_however_the_rows_are_split(spark):
     pairs = [(a, random.randrange(a % 8, 160, 8)) for a in range(160) for _ in range(7)]
     pairs += [(a, random.randrange(160)) for a in range(160) for _ in range(2)]
     postings = frame(spark, POSTINGS, [transfer(n, *pair) for n, pair in enumerate(pairs)])
-    edges, found = edges_of(postings), network.communities(postings)
-    assert modularity(edges, {a: a % 8 for a in range(160)}) >= 0.6
-    assert modularity(edges, dict(found.collect())) >= 0.5
-    assert bag(network.communities(postings.repartition(3))) == bag(found)
+    edges, found = edges_of(postings), grouping.communities(postings)
+    planted = modularity(edges, {a: a % 8 for a in range(160)})
+    assert modularity(edges, dict(found.collect())) >= 0.95 * planted > 0.6
+    assert bag(grouping.communities(postings.repartition(3))) == bag(found)
 
 
 def test_an_empty_network(spark):
     postings = frame(spark, POSTINGS, [transfer(1, 5, 5, hours=-1), (2,)])
-    for operator in (network.two_way_groups, network.communities, network.flow_rank):
+    for operator in (grouping.two_way_groups, grouping.communities, network.flow_rank):
         assert operator(postings).count() == 0
     assert network.trace_funds(postings, day("2018-01-16")).count() == 0

@@ -86,6 +86,8 @@ def _refresh(call: Call) -> None:
     """Keep both marts current from a folder in which Parquet files of postings arrive."""
     job = TrialBalanceRefresh(call.warehouse, call.ledger, call.rules, call.options.report_date)
     feed = read_feed(call.spark, call.options.feed, POSTINGS)
+    if call.options.seed:
+        job.seed(call.ledger.postings)
     if call.options.once:
         job.catch_up(feed)
     else:
@@ -159,6 +161,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(_close_month, "day")
     refresh = command(_refresh, "feed")
     refresh.add_argument("--once", action="store_true", help="stop when the feed is drained")
+    refresh.add_argument("--seed", action="store_true", help="begin from the stored postings")
     refresh.add_argument("--seconds", type=float, default=REFRESH_INTERVAL.total_seconds())
     refresh.add_argument("--report-date", type=parse_day, action="append", default=[])
     command(_export_report, "path")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.schemas import INPUT_TABLES, INT, LEDGER_TABLES, TEXT, schema_of
 from ledgerloom.session import small_frame
+from ledgerloom.sources.folders import absolute
 from ledgerloom.sources.ledger import Ledger, table_path
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -15,12 +16,12 @@ COLUMN_LIST = schema_of(table_name=TEXT, ordinal_position=INT, column_name=TEXT,
 def create_namespace(spark: SparkSession, namespace: str, location: str) -> None:
     """Create a namespace whose own tables lie under ``location``, if it is absent."""
     statement = "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:namespace) LOCATION :location"
-    spark.sql(statement, args={"namespace": namespace, "location": location})
+    spark.sql(statement, args={"namespace": namespace, "location": absolute(spark, location)})
 
 
 def register_source(spark: SparkSession, data_dir: str, namespace: str, name: str) -> str:
-    """Register an input table where it lies, if absent, and return its full name."""
-    _register(spark, f"{namespace}.{name}", INPUT_TABLES[name].toDDL(), table_path(data_dir, name))
+    """Register an input table where it lies, with the columns of its files, if it is absent."""
+    _register(spark, f"{namespace}.{name}", table_path(data_dir, name), "USING parquet")
     return f"{namespace}.{name}"
 
 
@@ -36,7 +37,7 @@ def publish_marts(warehouse: Warehouse, namespace: str) -> None:
     for table in warehouse.create().core_tables():
         full_name, split = f"{namespace}.{table.name}", table.partitioning
         layout = f"PARTITIONED BY ({split.column})" if split else ""
-        _register(spark, full_name, table.schema.toDDL(), table.path, layout)
+        _register(spark, full_name, table.path, f"({table.schema.toDDL()}) USING parquet {layout}")
         if split:
             spark.catalog.recoverPartitions(full_name)
         spark.catalog.refreshTable(full_name)
@@ -72,9 +73,6 @@ def run_query(spark: SparkSession, ledger: Ledger, text: str, **values) -> DataF
     return spark.sql(text, args=values)
 
 
-def _register(spark: SparkSession, name: str, columns: str, path: str, layout: str = "") -> None:
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns})"
-        f" USING parquet {layout} LOCATION :location",
-        args={"name": name, "location": path},
-    )
+def _register(spark: SparkSession, name: str, path: str, definition: str) -> None:
+    statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) {definition} LOCATION :location"
+    spark.sql(statement, args={"name": name, "location": absolute(spark, path)})

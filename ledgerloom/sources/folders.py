@@ -9,6 +9,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The full form of a path; the catalog would resolve a relative one in a folder of its own."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents if they are absent."""
     system, location = locate(spark, path)

@@ -62,7 +62,7 @@ class StreamingJob(ABC):
 
     def __init__(self, warehouse: Warehouse, name: str):
         self.warehouse = warehouse
-        self.name = name
+        self._checkpoint = warehouse.path(f"checkpoints/{name}")
         self._inboxes: list[Inbox] = []
 
     def inbox(self, name: str, schema: StructType, time: str, daily: bool = False) -> Inbox:
@@ -78,6 +78,10 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def has_started(self) -> bool:
+        """True once the job has been run on a feed in this warehouse."""
+        return bool(data_entries(self.warehouse.spark, self._checkpoint))
+
     def start(self, feed: DataFrame, every: timedelta = REFRESH_INTERVAL) -> StreamingQuery:
         """Keep running, and take in what has arrived ``every`` so often."""
         return self._start(feed, processingTime=f"{every.total_seconds()} seconds")
@@ -88,9 +92,8 @@ class StreamingJob(ABC):
         return self.result()
 
     def _start(self, feed: DataFrame, mode: str = "append", **trigger) -> StreamingQuery:
-        checkpoint = self.warehouse.path(f"checkpoints/{self.name}")
-        writer = feed.writeStream.foreachBatch(self._take).option("checkpointLocation", checkpoint)
-        return writer.outputMode(mode).trigger(**trigger).start()
+        writer = feed.writeStream.foreachBatch(self._take).outputMode(mode).trigger(**trigger)
+        return writer.option("checkpointLocation", self._checkpoint).start()
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id and batch_id % COMPACT_EVERY == 0:

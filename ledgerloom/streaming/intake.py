@@ -83,8 +83,8 @@ class AccountIntake(StreamingJob):
         self.open_accounts = warehouse.table("open_accounts", schema, buckets)
 
     def seed(self, accounts: DataFrame, day: date) -> "AccountIntake":
-        """Begin from the account versions in force on ``day``, unless the table already exists."""
-        if self.open_accounts.is_new():
+        """Begin from the account versions in force on ``day``, unless the job has started."""
+        if not self.has_started():
             self._merge(corrections.standing_accounts(accounts, day), None)
         return self
 

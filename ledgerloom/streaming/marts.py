@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
 from ledgerloom.functions.days import month_end
@@ -36,8 +37,9 @@ class TurnoverRefresh(StreamingJob):
         self._inbox = self.inbox("inbox_daily_sums", _DAILY_SUMS, "on_date")
 
     def seed(self, postings: DataFrame) -> "TurnoverRefresh":
-        """Take in the postings from before the feed began, as a batch ahead of its first."""
-        self.handle(postings, -1)
+        """Take in the postings from before the feed began, unless the job has already started."""
+        if not self.has_started():
+            self.handle(postings, -1)
         return self
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -52,6 +54,11 @@ class TurnoverRefresh(StreamingJob):
         """The turnover mart."""
         return self.warehouse.turnover.read()
 
+    def _start(self, feed: DataFrame, **trigger) -> StreamingQuery:
+        if self._inbox.table.is_new() and not self.warehouse.turnover.is_new():
+            raise RuntimeError("the mart holds turnover that the refresh would lose; seed it first")
+        return super()._start(feed, **trigger)
+
     def _store(self, turnover: DataFrame, days: list[date]) -> None:
         self.warehouse.turnover.replace(turnover, days)
 

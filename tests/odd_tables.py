@@ -4,7 +4,7 @@ Everything here is made up for the tests, including the deliberately broken file
 Values come from narrow ranges, so that rare coincidences happen all the time.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from random import Random
 
 from ledgerloom.schemas import REPORT, REPORT_LINE, REPORT_PERIOD
@@ -27,98 +27,10 @@ _BAD_NUMBERS = [
 ]
 _DATE_TEXTS = ["2017-09-01", "2017-09-30", " 2017-09-30 ", "2017-12-31", "1500-02-28"]
 _BAD_DATES = ["2017-02-29", "2017-9-01", "01.09.2017", "2017-09-01 00:00", "2017-09", "0000-01-01"]
-
-
-def odd_tables(seed: int) -> dict[str, list[tuple]]:
-    """Rows for every input table."""
-    random = Random(seed)
-
-    def pick(values, nulls=0.05):
-        return None if random.random() < nulls else random.choice(list(values))
-
-    def with_copies(rows):
-        rows = rows + random.choices(rows, k=len(rows) // 8)
-        return random.sample(rows, len(rows))
-
-    def account():
-        return pick([1, 1, 1, 2, 2, 3] if random.random() < 0.7 else range(1, 41))
-
-    def validity():
-        return pick(_DATES), pick(_ENDS)
-
-    def posting(posting_id):
-        booked = pick([f"{random.choice(_BUSY_DAYS)} {random.choice(_TIMES)}"])
-        entered = pick([booked, booked, booked, "2018-01-31 23:59:59.999999", "2018-02-01"])
-        amount = pick(_AMOUNTS)
-        other_amount = amount if random.random() < 0.8 else pick(_AMOUNTS)
-        return posting_id, booked, account(), account(), amount, other_amount, entered
-
-    def versions_of(key):
-        number, kind, currency = pick(_NUMBERS), pick(_TYPES), pick(range(1, 7))
-        for _ in range(random.randint(1, 4)):
-            changed = pick([number, number, pick(_NUMBERS)]), kind, pick([currency, currency, 3])
-            yield key, *changed, *validity()
-
-    accounts = [row for key in (None, *range(4, 37)) for row in versions_of(key)]
-    accounts += [(k, f"1000{k}01", "APA"[k - 1], k + 1, *validity()) for k in (1, 2, 3) * 3]
-    rates = ["1", "0.5", "57.12345678", "0.00000001", "60", "0"]
-    return {
-        "ft_posting_f": with_copies([posting(i) for i in random.sample(range(-50, 5000), 900)]),
-        "ft_balance_f": with_copies(
-            [
-                (pick(_DATES[1:4] * 3 + _DATES), pick(range(1, 43)), pick(_AMOUNTS))
-                for _ in range(250)
-            ]
-        ),
-        "md_account_d": with_copies(accounts),
-        "md_currency_d": with_copies(
-            [
-                (pick(range(1, 6)), pick(["643", "810", "840", "643 "], 0.2), *validity())
-                for _ in range(20)
-            ]
-        ),
-        "md_exchange_rate_d": with_copies(
-            [(pick([2, 3, 3, 4, 5, 7]), pick(rates, 0.15), *validity()) for _ in range(24)]
-        ),
-        "md_ledger_account_s": with_copies(
-            [
-                (pick([10001, 10002, 10003, 20002, 301]), pick("АБA", 0.2), *validity())
-                for _ in range(20)
-            ]
-        ),
-        "stg_account_changes": with_copies(
-            [
-                (
-                    i,
-                    pick(range(20, 45)),
-                    pick([*_DATES, "2050-12-31", "2051-01-01"]),
-                    pick("UUUUCCuX"),
-                )
-                + (pick(_NUMBERS), pick(_TYPES), pick(range(1, 7)))
-                for i in range(70)
-            ]
-        ),
-        "stg_balance_fixes": with_copies(
-            [
-                (i, account(), pick(_DATE_TEXTS * 4 + _BAD_DATES))
-                + (pick([*_NUMBER_TEXTS * 3, *_BAD_NUMBERS, "", "999999999999999.999999994"]),)
-                for i in range(150)
-            ]
-        ),
-        "f101_files": [_report_file(i, random, pick) for i in random.sample(range(500), 90)],
-        "lg_messages": [_log_row(i, pick) for i in random.sample(range(2000), 400)],
-        "lg_pending": [
-            (
-                i,
-                pick(["", " ", "a\nb", *("я📄"[n % 2] * n for n in (3999, 4000, 4001, 8001))]),
-                pick([1, 3]),
-            )
-            for i in random.sample(range(-5, 500), 40)
-        ],
-        "import_export_logs": [(3 * i, pick(_BUSY_DAYS[:6]), pick(_TRANSFERS)) for i in range(60)],
-    }
-
-
+_RATES = ["1", "0.5", "57.12345678", "0.00000001", "60", "0"]
+_REQUESTS = ["", " ", "a\nb", "📄" * 3999, "я" * 4000, "📄" * 4001, "📄" * 8001]
+_FILE_NAMES = [*["hot"] * 5, "Hot", "", "#a\nb", *(f"branch_{n}" for n in range(15))]
+_FILE_FAULTS = [*[None] * 14, "name", "twice", "short", "blank", "quote", "value", "value"]
 _TRANSFERS = [
     "Starting export operation",
     "Export operation completed",
@@ -143,47 +55,134 @@ _LOG_TEXTS = [
 ]
 
 
-def _log_row(record_id, pick):
-    offset = timedelta(seconds=pick([0, 0, 0, 0, 0, 300, 300.000001, 600], 0))
-    logged = pick([datetime(2018, 2, 17, 23, 58) + offset])
-    session = pick([1, 1, 2], 0.2), pick([date(2018, 2, 1), date(2018, 2, 17)], 0.2)
-    return record_id, logged, session[0], pick(_LOG_TEXTS), 1, None, None, None, None, session[1]
+def odd_tables(seed: int) -> dict[str, list[tuple]]:
+    """Rows for every input table."""
+    make = _OddRows(seed)
+    return {
+        "ft_posting_f": make.with_copies(map(make.posting, make.ids(900))),
+        "ft_balance_f": make.with_copies(make.balance() for _ in range(250)),
+        "md_account_d": make.with_copies(make.account_versions()),
+        "md_currency_d": make.with_copies(make.currency() for _ in range(20)),
+        "md_exchange_rate_d": make.with_copies(make.rate() for _ in range(24)),
+        "md_ledger_account_s": make.with_copies(make.ledger_account() for _ in range(20)),
+        "stg_account_changes": make.with_copies(map(make.change, make.ids(70))),
+        "stg_balance_fixes": make.with_copies(map(make.fix, make.ids(150))),
+        "f101_files": list(map(make.report_file, make.ids(90))),
+        "lg_messages": list(map(make.log_row, make.ids(400))),
+        "lg_pending": list(map(make.request, make.ids(40))),
+        "import_export_logs": list(map(make.transfer, make.ids(60))),
+    }
 
 
-def _report_file(file_id, random, pick):
-    dialect = pick(["plain", "plain", "quoted", "quoted", "Quoted"])
-    fault = random.choice(
-        [None] * 14 + ["name", "twice", "short", "blank", "quote", "value", "value"]
-    )
+class _OddRows(Random):
+    """Makes one random row of each table at a time."""
+
+    def pick(self, values, nulls=0.05):
+        return None if self.random() < nulls else self.choice(list(values))
+
+    def ids(self, count):
+        return self.sample(range(-count // 10, 5 * count), count)
+
+    def with_copies(self, rows):
+        rows = list(rows)
+        rows += self.choices(rows, k=len(rows) // 8)
+        return self.sample(rows, len(rows))
+
+    def account(self):
+        return self.pick([1, 1, 1, 2, 2, 3] if self.random() < 0.7 else range(1, 41))
+
+    def attributes(self):
+        return self.pick(_NUMBERS), self.pick(_TYPES), self.pick(range(1, 7))
+
+    def validity(self):
+        return self.pick(_DATES), self.pick(_ENDS)
+
+    def posting(self, posting_id):
+        booked = self.pick([f"{self.choice(_BUSY_DAYS)} {self.choice(_TIMES)}"])
+        entered = self.pick([booked, booked, booked, "2018-01-31 23:59:59.999999", "2018-02-01"])
+        amount = self.pick(_AMOUNTS)
+        other_amount = amount if self.random() < 0.8 else self.pick(_AMOUNTS)
+        return posting_id, booked, self.account(), self.account(), amount, other_amount, entered
+
+    def balance(self):
+        return self.pick(_DATES[1:4] * 3 + _DATES), self.pick(range(1, 43)), self.pick(_AMOUNTS)
+
+    def account_versions(self):
+        for key, kind in [(1, "A"), (2, "P"), (3, "A")] * 3:
+            yield key, f"1000{key}01", kind, key + 1, *self.validity()
+        for key in (None, *range(4, 37)):
+            number, kind, currency = self.attributes()
+            for _ in range(self.randint(1, 4)):
+                own_number = self.pick([number, number, self.pick(_NUMBERS)])
+                yield key, own_number, kind, self.pick([currency, currency, 3]), *self.validity()
+
+    def currency(self):
+        code = self.pick(["643", "810", "840", "643 "], nulls=0.2)
+        return self.pick(range(1, 6)), code, *self.validity()
+
+    def rate(self):
+        return self.pick([2, 3, 3, 4, 5, 7]), self.pick(_RATES, nulls=0.15), *self.validity()
+
+    def ledger_account(self):
+        code = self.pick([10001, 10002, 10003, 20002, 301])
+        return code, self.pick("АБA", nulls=0.2), *self.validity()
+
+    def change(self, change_id):
+        effective = self.pick([*_DATES, "2050-12-31", "2051-01-01"])
+        key, kind = self.pick(range(20, 45)), self.pick("UUUUCCuX")
+        return change_id, key, effective, kind, *self.attributes()
+
+    def fix(self, fix_id):
+        amount = self.pick([*_NUMBER_TEXTS * 3, *_BAD_NUMBERS, "", "999999999999999.999999994"])
+        return fix_id, self.account(), self.pick(_DATE_TEXTS * 4 + _BAD_DATES), amount
+
+    def request(self, request_id):
+        return request_id, self.pick(_REQUESTS), self.pick([1, 3])
+
+    def transfer(self, log_id):
+        return log_id, self.pick(_BUSY_DAYS[:6]), self.pick(_TRANSFERS)
+
+    def log_row(self, record_id):
+        offset = timedelta(seconds=self.choice([0, 0, 0, 0, 0, 300, 300.000001, 600]))
+        logged = self.pick([datetime(2018, 2, 17, 23, 58) + offset])
+        pid, began = self.pick([1, 1, 2], nulls=0.2), self.pick(_BUSY_DAYS[-5:-3], nulls=0.2)
+        return record_id, logged, pid, self.pick(_LOG_TEXTS), 1, None, None, None, None, began
+
+    def report_file(self, file_id):
+        dialect = self.pick(["plain", "plain", "quoted", "quoted", "Quoted"])
+        end = self.choice(["\n", "\r\n"])
+        text = end.join(map(",".join, self.report_lines(dialect))) + self.choice([end, end, ""])
+        sent, content = self.pick(_BUSY_DAYS[:3], nulls=0.2), self.pick([text] * 30 + ["", "\n"])
+        return file_id, self.choice(_FILE_NAMES), sent, dialect, content
+
+    def report_lines(self, dialect):
+        fault = self.choice(_FILE_FAULTS)
+        names = self.sample(REPORT.names, self.choice([1, 20, 29, 29, 29]))
+        lines = [[self.field(self.choice([name, name.upper()]), dialect) for name in names]]
+        for _ in range(self.randint(0, 5)):
+            spoiled = self.pick(names, nulls=0.5) if fault == "value" else None
+            lines.append([self.field(self.cell(name, name == spoiled), dialect) for name in names])
+        if fault == "name":
+            lines[0].append(self.choice([" chapter", ""]))
+        elif fault == "twice":
+            lines[0].append(lines[0][0].swapcase())
+        elif fault == "short":
+            self.choice(lines).pop()
+        elif fault == "blank":
+            lines.append([])
+        elif fault == "quote":
+            self.choice(lines)[-1] = self.choice(['"open', 'a"b', '"a"b', ' "a"'])
+        return lines
+
+    def cell(self, name, spoil):
+        if name in REPORT_LINE:
+            return self.pick(["10001", "10002", "301"] if name == "ledger_account" else _TEXTS, 0.1)
+        if name in REPORT_PERIOD:
+            return self.pick(_BAD_DATES if spoil else _DATE_TEXTS, 0.1)
+        return self.pick(_BAD_NUMBERS if spoil else _NUMBER_TEXTS, 0.1)
 
-    def field(text):
+    def field(self, text, dialect):
         if text is None:
-            return random.choice(["", '""', "NULL" if dialect == "quoted" else ""])
+            return self.choice(["", '""', "NULL" if dialect == "quoted" else ""])
         needs_quotes = dialect == "quoted" or any(mark in text for mark in ',"')
         return '"' + text.replace('"', '""') + '"' if needs_quotes else text
-
-    def cell(name, spoil):
-        if name in REPORT_LINE:
-            return pick(["10001", "10002", "301"] if name == "ledger_account" else _TEXTS, 0.1)
-        if name in REPORT_PERIOD:
-            return pick(_BAD_DATES if spoil else _DATE_TEXTS, 0.1)
-        return pick(_BAD_NUMBERS if spoil else _NUMBER_TEXTS, 0.1)
-
-    names = random.sample(REPORT.names, random.choice([1, 20, 29, 29, 29]))
-    lines = [[field(random.choice([name, name.upper()])) for name in names]]
-    for _ in range(random.randint(0, 5)):
-        spoiled = random.choice(names) if fault == "value" and random.random() < 0.5 else None
-        lines.append([field(cell(name, name == spoiled)) for name in names])
-    victim = random.choice(lines)
-    if fault in ("name", "twice"):
-        lines[0].append(lines[0][0].swapcase() if fault == "twice" else pick([" chapter", ""], 0))
-    elif fault == "short":
-        victim.pop()
-    elif fault == "blank":
-        lines.append([])
-    elif fault == "quote":
-        victim[-1] = random.choice(['"open', 'a"b', '"a"b', ' "a"'])
-    end = random.choice(["\n", "\r\n"])
-    text = end.join(map(",".join, lines)) + random.choice([end, end, ""])
-    name = random.choice(["hot"] * 5 + ["Hot", "", "#a\nb"] + [f"branch_{n}" for n in range(15)])
-    return file_id, name, pick(_BUSY_DAYS[:3], 0.2), dialect, pick([text] * 30 + ["", "\n"], 0.03)

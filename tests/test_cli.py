@@ -66,6 +66,17 @@ def test_one_refresh(command, warehouse, tmp_path):
     assert_rows(warehouse.turnover.read(), HAND_TURNOVER)
 
 
+def test_a_refresh_on_loaded_marts_must_be_seeded(command, warehouse, tmp_path):
+    command("turnover", "2018-01-09")
+    write_rows(tmp_path / "feed/1.parquet", POSTINGS, [(4, "2018-01-09", 2, None, 1)])
+    with pytest.raises(RuntimeError, match="seed"):
+        command("refresh", tmp_path / "feed", "--once")
+    for _ in range(2):
+        command("refresh", tmp_path / "feed", "--once", "--seed")
+    late = ("2018-01-09", 2, 3, 150)
+    assert_rows(warehouse.turnover.read(), [HAND_TURNOVER[0], late, *HAND_TURNOVER[2:]])
+
+
 def test_a_plan_by_name(spark, command, tmp_path):
     command("plan", "account_turnover_range", "--output", tmp_path / "result")
     assert_rows(spark.read.parquet(str(tmp_path / "result")), HAND_TURNOVER)

@@ -8,6 +8,7 @@ from ledgerloom.jobs import loads
 from ledgerloom.jobs.audit import log_message, log_requests
 from ledgerloom.jobs.month_close import StepFailed, close_month
 from ledgerloom.operators import logs
+from ledgerloom.plans.columns import stamped_requests
 from ledgerloom.schemas import LOG_REQUESTS, POSTINGS, TURNOVER
 from tests.hand_ledger import HAND_TABLES, HAND_TURNOVER, OVERFLOWING_POSTING, hand_ledger
 from tests.support import assert_rows, bag, day, files_of, frame, messages
@@ -155,3 +156,12 @@ def test_levels_can_be_kept(spark, warehouse):
     log_requests(warehouse, requests, keep_levels=True)
     stored = warehouse.load_log.read().select("message", "message_type")
     assert_rows(stored, [("a", logs.ERROR), ("b", logs.NOTICE)])
+
+
+def test_pending_messages_are_stamped_with_one_current_time(spark, tiny_dir):
+    def now():
+        return spark.sql("SELECT localtimestamp()").first()[0]
+
+    before, stamped = now(), stamped_requests(spark, tiny_dir).collect()
+    (stamp,) = {row.date_time for row in stamped}
+    assert before <= stamp <= now()

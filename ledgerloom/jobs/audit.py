@@ -39,9 +39,8 @@ def log_requests(warehouse: Warehouse, requests: DataFrame, keep_levels: bool =
 
     places = materialize(logs.pieces_before(requests))
     pieces = logs.cut_messages(requests.join(places, "request_id"))
-    _append_load_entries(
-        warehouse, pieces.withColumns({"record_id": record_id, "message_type": level})
-    )
+    entries = pieces.withColumns({"record_id": record_id, "message_type": level})
+    _append_load_entries(warehouse, entries)
     numbered = places.withColumn("piece_no", F.expr("explode(sequence(1, pieces))"))
     return numbered.select(record_id.alias("record_id"), "request_id", "piece_no")
 
@@ -68,9 +67,7 @@ def logged_loads(warehouse: Warehouse, days: Sequence[date]) -> Iterator[dict[da
 
     stored = last_id(warehouse.load_log, "record_id")
     first_id = {day: stored + 1 + _ROWS_PER_LOAD * index for index, day in enumerate(days)}
-    append(
-        [entry for day in days for entry in enumerate(logs.opening_messages(day), first_id[day])]
-    )
+    append([row for day in days for row in enumerate(logs.opening_messages(day), first_id[day])])
     row_counts: dict[date, int] = {}
     yield row_counts
     ends = {day: logs.LOAD_END.format(rows=row_counts[day]) for day in days}

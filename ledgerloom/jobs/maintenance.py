@@ -25,14 +25,12 @@ def balance_snapshots(warehouse: Warehouse) -> Table:
 
 def refused_changes(warehouse: Warehouse) -> Table:
     """Account changes that were set aside, with the reason."""
-    return warehouse.table(
-        "refused_account_changes", schema_of(schemas.ACCOUNT_CHANGES, reason=TEXT)
-    )
+    return warehouse.table("refused_changes", schema_of(schemas.ACCOUNT_CHANGES, reason=TEXT))
 
 
 def refused_fixes(warehouse: Warehouse) -> Table:
     """Balance fixes that were set aside, with the reason."""
-    return warehouse.table("refused_balance_fixes", schema_of(schemas.BALANCE_FIXES, reason=TEXT))
+    return warehouse.table("refused_fixes", schema_of(schemas.BALANCE_FIXES, reason=TEXT))
 
 
 def merge_account_changes(warehouse: Warehouse, changes: DataFrame) -> None:

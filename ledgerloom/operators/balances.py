@@ -107,7 +107,7 @@ def average_balances(ledger: Ledger, month: date) -> DataFrame:
     ``average_balance_rub`` values each day at the rate then in force, 1 if there is none.
     """
     days = month_end(month).day
-    rated = InForce(ledger, "currency_rk").attributes_and_rate(daily_balances(ledger, month))
+    rated = _currencies(ledger, month).attributes_and_rate(daily_balances(ledger, month))
     lowest_date = "min(struct(balance_out, on_date)).on_date AS min_date"
     return rated.groupBy("account_rk").agg(
         mean_to_kopecks(F.sum("balance_out"), days).cast("decimal(17,2)").alias("average_balance"),
@@ -154,7 +154,7 @@ def currency_positions(ledger: Ledger, month: date) -> DataFrame:
     rate_before = F.lag("rate").over(Window.partitionBy("currency_rk").orderBy("on_date"))
     rates = calendar.withColumn("rise", (F.col("rate") - rate_before).cast(RATE))
     return (
-        InForce(ledger, "currency_rk")
+        _currencies(ledger, month)
         .attributes(daily_balances(ledger, month))
         .where("currency_rk IS NOT NULL")
         .groupBy("on_date", "currency_rk")
@@ -211,9 +211,7 @@ def unexplained_snapshots(ledger: Ledger) -> DataFrame:
 
     Windows see at most two rows of an account per calendar day.
     """
-    dated = distinct_postings(
-        ledger.postings.where("oper_date IS NOT NULL"), "oper_date", *TRANSFER
-    )
+    dated = distinct_postings(ledger.postings.dropna(subset="oper_date"), "oper_date", *TRANSFER)
     events = snapshots(ledger.balances).unionByName(daily_sums(dated), allowMissingColumns=True)
     by_day = Window.partitionBy("account_rk").orderBy("on_date")
     expected = _moved("previous.balance_out", "net_debit - previous.net_debit")
@@ -307,6 +305,10 @@ def dormant_accounts(
     )
 
 
+def _currencies(ledger: Ledger, month: date) -> InForce:
+    return InForce.during(ledger, month_start(month), month_end(month), "currency_rk")
+
+
 def _moved(balance: str, net_debit: str) -> Column:
     """A balance after debits that exceed credits by ``net_debit``, by the row's ``char_type``."""
     change = f"CAST({net_debit} AS decimal(30,8))"

@@ -9,8 +9,7 @@ from ledgerloom.functions.days import time_slot
 from ledgerloom.functions.money import money, total, total_or_zero
 from ledgerloom.operators.postings import distinct_postings
 
-BURST_WINDOW = "1 hour"
-BURST_SLIDE = "15 minutes"
+_QUARTER = timedelta(minutes=15)
 
 
 def intraday_positions(dated_legs: DataFrame) -> DataFrame:
@@ -56,13 +55,26 @@ def intraday_positions(dated_legs: DataFrame) -> DataFrame:
 
 
 def debit_bursts(postings: DataFrame, at_least: int = 4) -> DataFrame:
-    """The sliding windows in which an account is debited by ``at_least`` different postings."""
+    """The sliding hours in which an account is debited by ``at_least`` different postings.
+
+    Debits are summed per quarter hour, of which an account has at most 96 a day. Only quarters with
+    enough debits around them are then copied into their four windows.
+    """
     usable = postings.dropna(subset=["oper_date", "debet_account_rk"])
-    window = F.window("oper_date", BURST_WINDOW, BURST_SLIDE)
+    around = Window.partitionBy("account_rk").orderBy("quarter").rangeBetween(-3, 3)
+    window = F.window("at", "1 hour", "15 minutes")
     return (
         distinct_postings(usable, "oper_date", "debet_account_rk AS account_rk", "debet_amount")
-        .select("account_rk", window["start"].alias("window_start"), "debet_amount")
+        .groupBy("account_rk", time_slot("oper_date", _QUARTER).alias("quarter"))
+        .agg(
+            F.count("*").alias("debits"),
+            F.expr("sum(debet_amount) AS amount"),
+            F.min("oper_date").alias("at"),
+        )
+        .withColumn("nearby", F.sum("debits").over(around))
+        .where(f"nearby >= {at_least}")
+        .select("account_rk", window["start"].alias("window_start"), "debits", "amount")
         .groupBy("account_rk", "window_start")
-        .agg(F.count("*").alias("postings"), total_or_zero("debet_amount").alias("debet_amount"))
+        .agg(F.sum("debits").alias("postings"), total_or_zero("amount").alias("debet_amount"))
         .where(f"postings >= {at_least}")
     )

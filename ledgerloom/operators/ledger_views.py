@@ -26,9 +26,7 @@ def correspondence_matrix(ledger: Ledger) -> DataFrame:
     Amounts are valued on the credit side. A side without an account number has a null ledger, so
     every dated posting is counted.
     """
-    dated = ledger.postings.where("oper_date IS NOT NULL").withColumn(
-        "on_date", day_of("oper_date")
-    )
+    dated = ledger.postings.dropna(subset="oper_date").withColumn("on_date", day_of("oper_date"))
     postings = distinct_postings(dated, "on_date", *ACCOUNT_PAIR, "credit_amount")
     in_force = InForce(ledger, "account_number", "currency_rk")
     return (

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.days import each_day
 from ledgerloom.operators.joins import broadcast_if_small
-from ledgerloom.operators.versions import END, START, join_valid, join_valid_daily, timeline
+from ledgerloom.operators.versions import (
+    END,
+    START,
+    join_valid,
+    join_valid_daily,
+    timeline,
+    valid_during,
+)
 from ledgerloom.scratch import materialize
 from ledgerloom.sources.ledger import Ledger
 
@@ -33,6 +40,12 @@ class InForce:
             rates = timeline(ledger.rates, "currency_rk", ["rate"])
             self._rates = broadcast_if_small(rates, bounded_by=ledger.rates)
 
+    @classmethod
+    def during(cls, ledger: Ledger, first: date, last: date, *attributes: str) -> "InForce":
+        """A cheaper lookup that is right only for the days from ``first`` to ``last``."""
+        current = ledger.accounts.where(valid_during(first, last))
+        return cls(ledger.with_table("md_account_d", current), *attributes)
+
     def attributes(self, rows: DataFrame, prefix: str = "") -> DataFrame:
         """Add the attributes of the account in ``<prefix>account_rk``, under the same prefix."""
         names = {name: prefix + name for name in ("account_rk", *self._attributes)}

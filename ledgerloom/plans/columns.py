@@ -31,9 +31,8 @@ def message_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log message that marks a reload of each posting's day; null without a day."""
     message = F.concat(F.lit(LOAD_DELETE.format(day="")), F.expr("string(date(oper_date))"))
-    return read_table(spark, data_dir, "ft_posting_f").select(
-        "posting_id", message.alias("message")
-    )
+    postings = read_table(spark, data_dir, "ft_posting_f")
+    return postings.select("posting_id", message.alias("message"))
 
 
 def posting_day_texts(spark: SparkSession, data_dir: str) -> DataFrame:

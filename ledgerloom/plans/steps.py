@@ -113,9 +113,8 @@ def accounts_by_currency_bucket(
 ) -> DataFrame:
     """Whether each account reports as domestic ('rub') or foreign ('val'); null without a code."""
     bucket = F.when(is_domestic(), "rub").when(~is_domestic(), "val").alias("bucket")
-    return accounts_with_currency(spark, data_dir, day).select(
-        "account_rk", "currency_code", bucket
-    )
+    accounts = accounts_with_currency(spark, data_dir, day)
+    return accounts.select("account_rk", "currency_code", bucket)
 
 
 def accounts_with_prior_balance(

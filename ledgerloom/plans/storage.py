@@ -11,7 +11,7 @@ from ledgerloom.operators import corrections
 from ledgerloom.operators.versions import compact
 from ledgerloom.plans.defaults import REPORT_DATE, workbench
 from ledgerloom.rules import CORRECTED
-from ledgerloom.schemas import ACCOUNT_ATTRIBUTES, BALANCES, BIGINT, conform, schema_of
+from ledgerloom.schemas import ACCOUNT_ATTRIBUTES, BALANCES, BIGINT, TURNOVER, conform, schema_of
 from ledgerloom.scratch import scratch_path
 from ledgerloom.sources import catalog
 from ledgerloom.sources.ledger import read_table
@@ -43,9 +43,7 @@ def published_turnover(spark: SparkSession, data_dir: str, day: date = REPORT_DA
     loads.load_turnover(warehouse, ledger, [day])
     namespace = _scratch_namespace(spark)
     catalog.publish_marts(warehouse, namespace)
-    return spark.table(f"{namespace}.{warehouse.turnover.name}").select(
-        warehouse.turnover.schema.names
-    )
+    return spark.table(f"{namespace}.{warehouse.turnover.name}").select(TURNOVER.names)
 
 
 def balances_with_fixes_appended(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +51,8 @@ def balances_with_fixes_appended(spark: SparkSession, data_dir: str) -> DataFram
     warehouse, ledger = workbench(spark, data_dir)
     table = warehouse.table("balance_entries", schema_of(schema_of(fix_id=BIGINT), BALANCES))
     table.append(ledger.balances)
-    table.append(
-        corrections.winning_fixes(corrections.checked_fixes(ledger.table("stg_balance_fixes")))
-    )
+    checked = corrections.checked_fixes(ledger.table("stg_balance_fixes"))
+    table.append(corrections.winning_fixes(checked))
     return table.read()
 
 

@@ -53,9 +53,8 @@ def test_importing_a_folder_of_quoted_files(command, warehouse, tmp_path):
     (tmp_path / "files/a.csv").write_text('"to_date"\n"2017-09-31"\n')
     (tmp_path / "files/b.csv").write_text('"chapter","turn_deb_rub"\n"Б",NULL\n')
     for _ in range(2):
-        assert command(
-            "import-files", tmp_path / "files", "--dialect", "quoted"
-        ).count("a.csv") == 1
+        refused = command("import-files", tmp_path / "files", "--dialect", "quoted")
+        assert refused.count("a.csv") == 1
     imported = warehouse.imported_reports.read().select("file_id", "chapter", "turn_deb_rub")
     assert_rows(imported, [(2, "Б", None), (4, "Б", None)])
 

@@ -113,9 +113,8 @@ def test_suggestions_cover_next_month_and_ignore_the_future(ledger):
     known = [row for row in distinct_rows(later) if row.debet_account_rk in suggested]
     hits = sum(row.credit_account_rk in suggested[row.debet_account_rk] for row in known)
     assert hits >= 0.6 * len(known) > 600
-    assert bag(
-        suggest_credit_accounts(ledger.postings.where(BEFORE_FEBRUARY), FEBRUARY)
-    ) == suggestions
+    blind = ledger.postings.where(BEFORE_FEBRUARY)
+    assert bag(suggest_credit_accounts(blind, FEBRUARY)) == suggestions
 
 
 def test_suggestions_with_only_two_credited_accounts(spark):

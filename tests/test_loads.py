@@ -43,9 +43,8 @@ def test_a_load_logs_four_stamped_rows(spark, warehouse):
 def test_an_empty_result_clears_its_day_and_no_other(spark, warehouse):
     loads.load_turnover(warehouse, hand_ledger(spark), [NINTH, TENTH])
     untouched = files_of(warehouse.turnover, "on_date=2018-01-09")
-    assert loads.load_turnover(
-        warehouse, hand_ledger(spark, ft_posting_f=[]), [TENTH]
-    ) == {TENTH: 0}
+    emptied = hand_ledger(spark, ft_posting_f=[])
+    assert loads.load_turnover(warehouse, emptied, [TENTH]) == {TENTH: 0}
     assert_rows(warehouse.turnover.read(), HAND_TURNOVER[:2])
     assert files_of(warehouse.turnover, "on_date=2018-01-09") == untouched
 

@@ -44,4 +44,6 @@ def results(request, spark, data_dir):
 
 @pytest.mark.parametrize("name", PLANS)
 def test_plan_matches_its_sql(results, data_dir, name):
-    assert_matches_sql(results[name].result(), data_dir, statement_of(PLANS[name]))
+    result = results[name].result()
+    assert_matches_sql(result, data_dir, statement_of(PLANS[name]))
+    assert result.num_rows, "an empty result would prove nothing"

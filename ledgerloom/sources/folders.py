@@ -21,6 +21,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not yet taken."""
+    system, location = locate(spark, path)
+    _, target = locate(spark, new_path)
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def entries(spark: SparkSession, path: str) -> list[str]:
     """Names of everything directly inside a folder; none if it is absent."""
     system, location = locate(spark, path)

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.llm.corpus import read_table
+from ledgerloom.llm.embedding_dedup import embedding_duplicates
 from ledgerloom.llm.exact_dedup import exact_duplicates
 from ledgerloom.llm.html_text import extract_main_text
 from ledgerloom.llm.mixing import mix_sources, words_taken
 from ledgerloom.llm.packing import pack_sequences
+from ledgerloom.llm.quality import judge_quality, trusted_ids
 from ledgerloom.llm.sharding import write_shards
+from ledgerloom.llm.simhash import simhash_duplicates
 from ledgerloom.llm.warc import read_archives, resolve_revisits, write_archives
 from ledgerloom.scratch import scratch_path
 
@@ -20,6 +23,16 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_sequences(read_table(spark, data_dir, "documents"))
 
 
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding, its links at a cosine of 0.9 or more, and the group they form."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its SimHash and the group that it reaches in steps of up to four bits."""
+    return simhash_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def sharded_documents(spark: SparkSession, data_dir: str, max_bytes: int = 16 * 2**20) -> DataFrame:
     """The documents, stored in shards of at most ``max_bytes`` of text and read back."""
     docs = read_table(spark, data_dir, "documents")
@@ -31,6 +44,12 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(read_table(spark, data_dir, "pages"))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of those labelled as good, and whether it stays."""
+    trusted = trusted_ids(read_table(spark, data_dir, "labels"))
+    return judge_quality(read_table(spark, data_dir, "documents"), trusted)
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mixture takes from each document."""
     return words_taken(mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS))
@@ -45,4 +64,4 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the last one with the same text but for the case of A to Z."""
-    return exact_duplicates(read_table(spark, data_dir, "documents"))
+    return exact_duplicates(read_table(spark, data_dir, "documents")).drop("text_key")

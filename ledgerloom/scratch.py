@@ -2,7 +2,7 @@
 
 Writing a result out and reading it back cuts its lineage, survives the loss of executors and
 tells the planner its true size. Every folder used here has a random name that this process made
-up, and these are the only folders that the library ever deletes.
+up, and nothing else is deleted here.
 """
 
 import tempfile
@@ -53,9 +53,13 @@ class Scratch:
         system, location = locate(self._spark, self._folder)
         system.delete(location, True)
 
+    def new_path(self) -> str:
+        """A path that nothing has used yet, and that is deleted with the other tables."""
+        return f"{self._folder}/{uuid4().hex}"
+
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now and return them as a stored table."""
-        path = f"{self._folder}/{uuid4().hex}"
+        path = self.new_path()
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 

@@ -1,11 +1,14 @@
-"""Folder metadata on any file system that the session's Hadoop configuration knows."""
+"""Folders and small files on any file system that the session's Hadoop configuration knows."""
+
+from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -40,3 +43,43 @@ def entries(spark: SparkSession, path: str) -> list[str]:
 def data_entries(spark: SparkSession, path: str) -> list[str]:
     """Like ``entries``, without the markers and unfinished output that Spark's readers skip."""
     return [name for name in entries(spark, path) if not name.startswith(("_", "."))]
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True for a plain file, false for a folder or nothing."""
+    system, location = locate(spark, path)
+    return system.isFile(location)
+
+
+def name_parts(spark: SparkSession, path: str, ending: str) -> None:
+    """Give the files that Spark's text writer has just put in a folder another ending."""
+    for name in data_entries(spark, path):
+        rename(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}{ending}")
+
+
+def write_file(
+    spark: SparkSession, path: str, content: bytes, followed_by: Iterable[str] = ()
+) -> None:
+    """Write ``content``, and then the files ``followed_by``, over whatever file is at ``path``."""
+    system, location = locate(spark, path)
+    # The local file system would add a checksum file, which a later edit by hand invalidates.
+    if system.getUri().getScheme() == "file":
+        system = system.getRawFileSystem()
+    with closing(system.create(location, True)) as target:
+        target.write(content, 0, len(content))
+        for part_system, part in (locate(spark, name) for name in followed_by):
+            with closing(part_system.open(part)) as source:
+                source.transferTo(target)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a very small file; empty if there is none."""
+    system, location = locate(spark, path)
+    if not system.exists(location):
+        return ""
+    with closing(system.open(location)) as source:
+        return source.readAllBytes().decode()
+
+
+def _hadoop(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")

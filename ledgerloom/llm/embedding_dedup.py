@@ -10,20 +10,18 @@ and a task returns counts and a spanning forest, never the pairs themselves.
 """
 
 from collections.abc import Iterator
-from functools import partial
 from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import connected_components, unite
 from ledgerloom.operators.joins import broadcast_if_small, join_skewed
 from ledgerloom.scratch import Scratch, materialize
-from ledgerloom.session import on_every_core
 
 _SCORES_AT_ONCE = 2**21
 
@@ -72,13 +70,12 @@ def embedding_duplicates(
         )
         pivots = _pivots(distinct, min(8 * isqrt(count) + 1, index.max_pivots), min_cosine)
         described = _described(distinct, pivots, index.described, scratch)
-        verify = partial(_verify_blocks, min_cosine=min_cosine, index=index)
-        with on_every_core(spark):
-            found = scratch.save(
-                _block_pairs(described, index).applyInArrow(
-                    lambda blocks: verify(blocks), "node long, parent long, links long"
-                )
+        found = scratch.save(
+            _block_pairs(described, index).applyInArrow(
+                lambda blocks: _verify_blocks(blocks, min_cosine, index),
+                "node long, parent long, links long",
             )
+        )
         roots = connected_components(found.select("node", "parent"), scratch)
         totals = found.groupBy("node").agg(F.sum("links").alias("links"))
         nodes = materialize(
@@ -137,7 +134,7 @@ def _described(distinct: DataFrame, pivots: np.ndarray, length: int, scratch: Sc
     return scratch.save(vectors.mapInArrow(describe, schema))
 
 
-def _block_pairs(described: DataFrame, index: PivotIndex):
+def _block_pairs(described: DataFrame, index: PivotIndex) -> GroupedData:
     """The inverted lists, grouped so that each pair of a list's blocks meets once."""
     postings = described.withColumn("pivot", F.explode(F.slice("nearest", 1, index.posted)))
     lists = postings.groupBy("pivot", "width").agg(

@@ -32,7 +32,7 @@ from ledgerloom.llm.warc_format import (
 )
 from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.scratch import materialize
-from ledgerloom.sources.folders import data_entries, rename
+from ledgerloom.sources.folders import name_parts
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _LARGEST_SEGMENT = 15 * 2**20
@@ -79,8 +79,7 @@ def write_archives(
     encode = partial(_members, date=date, segment_bytes=segment_bytes, chunk_bytes=chunk_bytes)
     members = map_rows(marked, encode, "member binary")
     members.select(F.col("member").cast("string")).write.text(path, "none", lineSep="\0")
-    for name in data_entries(pages.sparkSession, path):
-        rename(pages.sparkSession, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.warc.gz")
+    name_parts(pages.sparkSession, path, ".warc.gz")
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

@@ -87,6 +87,8 @@ class ReversalModel:
             weights += step / max(1.0, np.abs(step).max())
             if np.abs(step).max() < 1e-8:
                 break
+        else:
+            raise ArithmeticError(f"the fit did not converge in {_MAX_NEWTON_STEPS} steps")
         intercept, *by_feature = (part.tolist() for part in np.split(weights.round(6), starts[:-1]))
         return cls(intercept[0], by_feature)
 

@@ -1,30 +1,33 @@
 """Segments of accounts with similar posting behaviour, by k-means on log counts.
 
-Spark builds the profiles and condenses them to a bounded number of weighted grid cells. Centres
-are fitted on that summary from many starts, which passes over the accounts could not afford, and
-Spark then assigns every account to its nearest centre.
+Every step is one Spark aggregate over all distinct profiles, for several starts at once, and only
+the centres are collected. Chance comes from hashes and sums are whole numbers, so the segments do
+not depend on partitioning.
 """
 
+import json
 import math
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.days import day_of
 from ledgerloom.operators.postings import ACCOUNT_PAIR, distinct_postings, legs
-from ledgerloom.scratch import materialize
+from ledgerloom.scratch import Scratch, materialize
 
 COUNTS = ("credit_legs", "debit_legs", "active_days", "counter_accounts")
 
 _POINT = tuple(f"log1p({name})" for name in COUNTS)
-_MAX_CELLS = 20_000
-_STARTS = 12
-_MAX_STEPS = 50
+_STARTS = 8
+
+# A start has converged once a step lowers its squared error by less than this fraction.
+_MIN_GAIN = 0.005
 
 # Coordinates are summed as whole numbers of this unit, so the order of summing does not matter.
 _UNIT = 1e-6
 
+Centres = list[list[float]]
+
 
 def account_profiles(postings: DataFrame) -> DataFrame:
     """Per account: its credit and debit legs, its active days and its different counterparts."""
@@ -44,58 +47,49 @@ def account_profiles(postings: DataFrame) -> DataFrame:
 
 def segment_accounts(postings: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
     """``account_profiles`` with a ``segment``; higher numbers are busier accounts."""
+    point = F.array(*map(F.expr, _POINT)).alias("point")
     profiles = materialize(account_profiles(postings))
-    points, weights = _grid_summary(profiles)
-    if not len(points):
-        return profiles.withColumn("segment", F.lit(0))
-    random = np.random.default_rng(seed)
-    fits = (_k_means(points, weights, segments, random) for _ in range(_STARTS))
-    _, centres = min(fits, key=lambda fit: fit[0])
-
-    def distance(centre: list[float]) -> str:
-        return " + ".join(f"pow({x} - {c}D, 2)" for x, c in zip(_POINT, centre, strict=True))
-
-    choices = ", ".join(
-        f"struct({distance(centre)} AS distance, {number} AS segment)"
-        for number, centre in enumerate(sorted(centres.tolist(), key=sum))
+    with Scratch(postings.sparkSession) as scratch:
+        points, count = scratch.save_counted(profiles.groupBy(point).count())
+        if not count:
+            return profiles.withColumn("segment", F.lit(0))
+        centres = _best_fit(points, _spread_starts(points, min(segments, count), seed))
+    placed = _with_nearest(profiles.select("*", point), [sorted(centres, key=sum)])
+    return placed.select(*profiles.columns, "segment")
+
+
+def _with_nearest(points: DataFrame, starts: list[Centres]) -> DataFrame:
+    """Each point once per ``start``, with the nearest centre's ``segment`` and squared ``error``."""
+    squares = " + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in range(len(_POINT)))
+    choices = f"transform(centres, (centre, n) -> struct({squares} AS error, n AS segment))"
+    listed = F.from_json(F.lit(json.dumps(starts)), "array<array<array<double>>>")
+    return points.select("*", F.posexplode(listed).alias("start", "centres")).selectExpr(
+        *points.columns, "start", f"inline(array(array_min({choices})))"
     )
-    return profiles.withColumn("segment", F.expr(f"array_min(array({choices})).segment"))
 
 
-def _grid_summary(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The mean point and the number of accounts of each cell of a grid over all profiles.
+def _spread_starts(points: DataFrame, segments: int, seed: int) -> list[Centres]:
+    """k-means++: each further centre is drawn in proportion to the error that it would remove."""
+    starts: list[Centres] = [[] for _ in range(_STARTS)]
+    for number in range(segments):
+        uniform = f"(shiftrightunsigned(xxhash64({seed}, {number}, start, point), 11) + 1) / {2**53}"
+        wait = F.expr(f"try_divide(-ln({uniform}), count * coalesce(error, 1))")
+        drawn = _with_nearest(points, starts).groupBy("start").agg(F.min_by("point", wait))
+        for start, centre in drawn.dropna().collect():
+            starts[start].append(centre)
+    return starts
+
 
-    Cells start at about an eighth of the points' spread and double until few enough remain.
-    """
-    variance = profiles.selectExpr(" + ".join(f"var_pop({x})" for x in _POINT)).first()[0]
-    width = 2.0 ** math.ceil(math.log2(max(math.sqrt(variance or 0) / 8, _UNIT)))
-    sums = [F.expr(f"sum(bigint({x} / {_UNIT}))") for x in _POINT]
+def _best_fit(points: DataFrame, starts: list[Centres]) -> Centres:
+    """Take Lloyd steps from all starts until each has converged, and keep the best."""
+    terms = ["error", *(f"point[{axis}]" for axis in range(len(_POINT)))]
+    sums = [F.sum("count"), *(F.expr(f"sum(count * bigint({term} / {_UNIT}))") for term in terms)]
+    errors = [math.inf] * len(starts)
     while True:
-        cell = F.expr(f"array({', '.join(f'floor({x} / {width}D)' for x in _POINT)}) AS cell")
-        grid = profiles.groupBy(cell).agg(F.count("*"), *sums).drop("cell")
-        cells = grid.take(_MAX_CELLS + 1)
-        if len(cells) <= _MAX_CELLS:
-            table = np.array(sorted(cells), dtype=float).reshape(-1, 1 + len(_POINT))
-            return table[:, 1:] * _UNIT / table[:, :1], table[:, 0]
-        width *= 2
-
-
-def _k_means(
-    points: np.ndarray, weights: np.ndarray, segments: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """Weighted Lloyd steps from a k-means++ start; returns the squared error and the centres."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    centres, pull = np.empty((0, points.shape[1])), weights
-    while len(centres) < segments and pull.any():
-        centres = np.vstack([centres, random.choice(points, p=pull / pull.sum())])
-        pull = weights * distances(centres).min(axis=1)
-    for _ in range(_MAX_STEPS):
-        members = np.eye(len(centres))[distances(centres).argmin(axis=1)] * weights[:, None]
-        members = members[:, members.any(axis=0)]
-        before, centres = centres, members.T @ points / members.sum(axis=0)[:, None]
-        if np.array_equal(before, centres):
-            break
-    return float(weights @ distances(centres).min(axis=1)), centres
+        totals = _with_nearest(points, starts).groupBy("start", "segment").agg(*sums).collect()
+        before, errors, starts = errors, [0] * len(starts), [[] for _ in starts]
+        for start, _, accounts, error, *coordinates in sorted(totals):
+            errors[start] += error
+            starts[start].append([total * _UNIT / accounts for total in coordinates])
+        if all(now >= (1 - _MIN_GAIN) * then for then, now in zip(before, errors, strict=True)):
+            return starts[errors.index(min(errors))]

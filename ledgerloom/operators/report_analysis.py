@@ -42,21 +42,23 @@ def in_thousands(report: DataFrame) -> DataFrame:
 
     Openings and closings are rounded half up, so one month's closing still equals the next one's
     opening. What that leaves over, at most two units, goes to a turnover figure: the larger one,
-    unless it would change sign. Totals are the sums of the two rounded buckets.
+    unless it would change sign. A total is the sum of the two rounded buckets and of what neither
+    holds, also rounded: accounts without a currency code count only towards totals.
     """
     figures = ("balance_in", "turn_deb", "turn_cre", "balance_out")
     twins = {}
     for bucket in ("rub", "val"):
-        opening, debit, credit, closing = (
-            f"bigint(round(coalesce({figure}_{bucket}, 0), -3)) DIV 1000" for figure in figures
-        )
+        opening, debit, credit, closing = (_thousands(f"{name}_{bucket}") for name in figures)
         sign = f"CASE characteristic WHEN '{ASSET}' THEN 1 WHEN '{LIABILITY}' THEN -1 END"
         short = f"coalesce({sign} * ({closing} - {opening}) - ({debit} - {credit}), 0)"
         to_debit = f"if({debit} >= {credit}, {debit} + {short} >= 0, {credit} - {short} < 0)"
         turnover = f"{debit} + if({to_debit}, {short}, 0)", f"{credit} - if({to_debit}, 0, {short})"
         for figure, value in zip(figures, (opening, *turnover, closing), strict=True):
             twins[f"r_{figure}_{bucket}"] = F.expr(value)
-    totals = {f"r_{name}_total": F.expr(f"r_{name}_rub + r_{name}_val") for name in figures}
+    totals = {}
+    for name in figures:
+        outside = " - ".join(f"coalesce({name}_{part}, 0)" for part in ("total", "rub", "val"))
+        totals[f"r_{name}_total"] = F.expr(f"r_{name}_rub + r_{name}_val + {_thousands(outside)}")
     return conform(report.withColumns(twins).withColumns(totals), REPORT)
 
 
@@ -109,5 +111,9 @@ def _side_by_side(earlier: DataFrame, later: DataFrame, how: str) -> DataFrame:
     )
 
 
+def _thousands(amount: str) -> str:
+    return f"bigint(round(coalesce({amount}, 0), -3)) DIV 1000"
+
+
 def _change(earlier: str, later: str) -> str:
     return f"CAST(coalesce(later.{later}, 0) - coalesce(earlier.{earlier}, 0) AS {MONEY_SQL})"

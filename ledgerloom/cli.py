@@ -1,20 +1,21 @@
 """The command line: one command for each job that an operator runs or schedules."""
 
 import argparse
+import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
-from datetime import timedelta
+from datetime import datetime, time, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.days import days_between, month_start, parse_day
 from ledgerloom.jobs import loads, transfers
-from ledgerloom.jobs.audit import last_id
+from ledgerloom.jobs.log_archive import archive_logs
 from ledgerloom.jobs.month_close import close_month
 from ledgerloom.operators.joins import rows_not_in
 from ledgerloom.plans.catalogue import all_plans
-from ledgerloom.rules import Rules
+from ledgerloom.rules import STANDARD, Rules
 from ledgerloom.schemas import POSTINGS
 from ledgerloom.scratch import release_scratch
 from ledgerloom.session import build_session
@@ -50,7 +51,8 @@ class Call:
         """The input tables."""
         if self.options.namespace:
             return Ledger.from_catalog(self.spark, self.options.namespace)
-        return Ledger.from_parquet(self.spark, self.folder("sources"))
+        # Opened on first use, so that a query on the marts alone needs no --sources.
+        return Ledger(lambda n: Ledger.from_parquet(self.spark, self.folder("sources")).stored(n))
 
     @property
     def rules(self) -> Rules:
@@ -77,6 +79,12 @@ def _trial_balance(call: Call) -> DataFrame:
     return call.warehouse.report.read([month_start(call.options.day)])
 
 
+def _rebuild_report(call: Call) -> DataFrame:
+    """Rebuild one month's trial balance from the stored turnover, and show all stored months."""
+    loads.load_reports(call.warehouse, call.ledger, [call.options.day], call.rules)
+    return call.warehouse.report.read()
+
+
 def _close_month(call: Call) -> DataFrame:
     """Load, export and verify a month, and show the control totals."""
     return close_month(call.warehouse, call.ledger, call.options.day, call.rules)
@@ -95,19 +103,21 @@ def _refresh(call: Call) -> None:
 
 
 def _export_report(call: Call) -> None:
-    """Export the stored trial balances as CSV, in one file."""
-    transfers.export_report(call.warehouse, call.options.path)
+    """Export the stored trial balances as CSV."""
+    transfers.export_report(call.warehouse, call.options.path, call.options.one_file)
 
 
 def _export_extremes(call: Call) -> None:
     """Export one day's smallest and largest credit and debit as CSV."""
-    transfers.export_extremes(call.warehouse, call.ledger, str(call.options.day), call.options.path)
+    day, path, one_file = str(call.options.day), call.options.path, call.options.one_file
+    transfers.export_extremes(call.warehouse, call.ledger, day, path, one_file)
 
 
 def _export_query(call: Call) -> None:
-    """Export the result of a SQL query, in which :on_date is the given date, as CSV."""
-    options = call.options
-    transfers.export_query(call.warehouse, call.ledger, options.sql, options.day, options.path)
+    """Export a SQL query over the input tables, marts and logs as CSV; :on_date is the date."""
+    sql, path, one_file = call.options.sql, call.options.path, call.options.one_file
+    values = {"on_date": call.options.day} if call.options.day else {}
+    transfers.export_query(call.warehouse, call.ledger, sql, path, one_file, **values)
 
 
 def _import_report(call: Call) -> DataFrame:
@@ -119,7 +129,7 @@ def _import_report(call: Call) -> DataFrame:
 
 def _import_files(call: Call) -> DataFrame:
     """Import a folder of branch report files, each wholly or not at all, and show the refused."""
-    known = last_id(call.warehouse.transfer_log, "file_id")
+    known = call.warehouse.transfer_log.greatest("file_id")
     files = files_in_folder(call.spark, call.options.path, call.options.dialect, known)
     transfers.import_report_files(call.warehouse, files)
     return call.warehouse.refused_files.read().where(f"file_id > {known}")
@@ -130,9 +140,23 @@ def _publish(call: Call) -> None:
     publish_marts(call.warehouse, call.options.target)
 
 
+def _archive_logs(call: Call) -> None:
+    """Move log entries from before a day to the monthly archives, and merge the logs' files."""
+    archive_logs(call.warehouse, datetime.combine(call.options.day, time.min))
+
+
 def _plan(call: Call) -> DataFrame | None:
     """Run a ready-made query; show its first rows or write all of them as Parquet."""
-    rows = all_plans()[call.options.name](call.spark, call.folder("sources"))
+    plan, arguments = all_plans()[call.options.name], {}
+    given = {"--day": call.options.day, "corrections": call.rules != STANDARD and call.rules}
+    for what, value in given.items():
+        if value:
+            parameters = inspect.signature(plan).parameters.values()
+            names = [each.name for each in parameters if each.annotation is type(value)]
+            if len(names) != 1:
+                raise SystemExit(f"{call.options.name} does not take {what}")
+            arguments[names[0]] = value
+    rows = plan(call.spark, call.folder("sources"), **arguments)
     return rows.write.parquet(call.options.output) if call.options.output else rows
 
 
@@ -158,21 +182,27 @@ def build_parser() -> argparse.ArgumentParser:
     command(_turnover, "first").add_argument("last", type=parse_day, nargs="?")
     command(_backfill).add_argument("--stop-after", type=parse_day)
     command(_trial_balance, "day")
+    command(_rebuild_report, "day")
     command(_close_month, "day")
     refresh = command(_refresh, "feed")
     refresh.add_argument("--once", action="store_true", help="stop when the feed is drained")
     refresh.add_argument("--seed", action="store_true", help="begin from the stored postings")
     refresh.add_argument("--seconds", type=float, default=REFRESH_INTERVAL.total_seconds())
     refresh.add_argument("--report-date", type=parse_day, action="append", default=[])
-    command(_export_report, "path")
-    command(_export_extremes, "day", "path")
-    command(_export_query, "sql", "day", "path")
+    exports = [command(_export_report), command(_export_extremes, "day")]
+    exports.append(query := command(_export_query, "sql"))
+    query.add_argument("day", type=parse_day, nargs="?")
+    for export in exports:
+        export.add_argument("path")
+        export.add_argument("--one-file", action="store_true", help="write a file, not a folder")
     command(_import_report, "path")
     files = command(_import_files, "path")
     files.add_argument("--dialect", choices=["plain", "quoted"], default="plain")
     command(_publish, "target")
+    command(_archive_logs, "day")
     plan = command(_plan)
     plan.add_argument("name", choices=sorted(all_plans()), metavar="name", help="%(choices)s")
+    plan.add_argument("--day", type=parse_day, help="for a query that takes one date")
     plan.add_argument("--output", help="new folder for the result")
     return parser
 

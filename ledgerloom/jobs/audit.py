@@ -2,29 +2,23 @@
 
 import os
 import socket
-from collections.abc import Iterator, Sequence
+import time
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime, timedelta
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import logs
 from ledgerloom.operators.ordered import scan, sum_so_far
-from ledgerloom.schemas import BIGINT, INT, LOG_REQUESTS, TEXT, schema_of
+from ledgerloom.schemas import LOAD_LOG
 from ledgerloom.scratch import Scratch, materialize
-from ledgerloom.session import small_frame
 from ledgerloom.sources.tables import Table
 from ledgerloom.sources.warehouse import Warehouse
 
 _ROWS_PER_LOAD = 4
-_LOAD_ENTRY = schema_of(record_id=BIGINT, message=TEXT, message_type=INT)
-_TRANSFER_ENTRY = schema_of(log_id=BIGINT, message=TEXT)
-
-
-def last_id(table: Table, column: str) -> int:
-    """The greatest id in a stored table, 0 if there is none."""
-    return 0 if table.is_new() else table.read().agg(F.max(column)).first()[0] or 0
 
 
 def log_requests(warehouse: Warehouse, requests: DataFrame, keep_levels: bool = False) -> DataFrame:
@@ -33,60 +27,57 @@ def log_requests(warehouse: Warehouse, requests: DataFrame, keep_levels: bool =
     Messages are cut to the log's width, and ids rise without gaps. Everything is logged as a
     notice unless ``keep_levels`` is set. Returns the ``record_id`` given to each request's pieces.
     """
-    stored = last_id(warehouse.load_log, "record_id")
+    stored = warehouse.load_log.last_id()
     record_id = F.expr(f"{stored} + pieces_before + piece_no")
     level = F.expr(f"coalesce(message_type, {logs.NOTICE})") if keep_levels else F.lit(logs.NOTICE)
 
     places = materialize(logs.pieces_before(requests))
     pieces = logs.cut_messages(requests.join(places, "request_id"))
-    entries = pieces.withColumns({"record_id": record_id, "message_type": level})
-    _append_load_entries(warehouse, entries)
+    stamps = {name: F.lit(str(value)) for name, value in _load_stamps(warehouse).items()}
+    entries = pieces.withColumns({"record_id": record_id, "message_type": level, **stamps})
+    warehouse.load_log.append(entries.select(LOAD_LOG.names))
     numbered = places.withColumn("piece_no", F.expr("explode(sequence(1, pieces))"))
     return numbered.select(record_id.alias("record_id"), "request_id", "piece_no")
 
 
 def log_message(warehouse: Warehouse, message: str, level: int = logs.NOTICE) -> None:
-    """Append one message to the load log."""
-    stored = last_id(warehouse.load_log, "record_id")
-    request = small_frame(warehouse.spark, [(0, message, level)], LOG_REQUESTS)
-    pieces = logs.cut_messages(request)
-    _append_load_entries(warehouse, pieces.selectExpr("*", f"{stored}L + piece_no AS record_id"))
+    """Append one message to the load log, cut to the log's width."""
+    pieces = map("".join, batched(message, logs.MESSAGE_WIDTH))
+    _append_load_entries(warehouse, enumerate(pieces, warehouse.load_log.last_id() + 1), level)
 
 
 @contextmanager
-def logged_loads(warehouse: Warehouse, days: Sequence[date]) -> Iterator[dict[date, int]]:
-    """Log one load per day around a block that stores them all and fills in the row counts.
+def logged_loads(
+    warehouse: Warehouse, mart: Table, days: Sequence[date]
+) -> Iterator[dict[date, int]]:
+    """Log one load of ``mart`` per day around a block that stores them all and counts their rows.
 
     Each load gets four consecutive ids, as if it had run alone. Its first three rows are written
-    before the block and its end only after the block has succeeded.
+    before the block and its end only after the block has succeeded. All marts share the wording, so
+    the mart's name is added to ``application_name``.
     """
-
-    def append(entries: list[tuple[int, str]]) -> None:
-        rows = [(*entry, logs.NOTICE) for entry in entries]
-        _append_load_entries(warehouse, small_frame(warehouse.spark, rows, _LOAD_ENTRY).coalesce(1))
-
-    stored = last_id(warehouse.load_log, "record_id")
+    stored = warehouse.load_log.last_id()
     first_id = {day: stored + 1 + _ROWS_PER_LOAD * index for index, day in enumerate(days)}
-    append([row for day in days for row in enumerate(logs.opening_messages(day), first_id[day])])
+    openings = (row for day in days for row in enumerate(logs.opening_messages(day), first_id[day]))
+    _append_load_entries(warehouse, openings, mart=mart)
     row_counts: dict[date, int] = {}
     yield row_counts
-    ends = {day: logs.LOAD_END.format(rows=row_counts[day]) for day in days}
-    append([(first_id[day] + _ROWS_PER_LOAD - 1, message) for day, message in ends.items()])
+    ends = {first_id[d] + _ROWS_PER_LOAD - 1: logs.LOAD_END.format(rows=row_counts[d]) for d in days}
+    _append_load_entries(warehouse, ends.items(), mart=mart)
 
 
 @contextmanager
 def logged_transfer(warehouse: Warehouse, direction: str) -> Iterator[None]:
     """Log the start of an 'export' or 'import', and its completion if the block succeeds."""
 
-    def append(log_id: int, message: str) -> None:
-        entry = small_frame(warehouse.spark, [(log_id, message)], _TRANSFER_ENTRY)
-        _append_transfer_entries(warehouse, entry.coalesce(1))
+    def append(message: str) -> None:
+        log, now = warehouse.transfer_log, _session_time(warehouse.spark, time.time())
+        log.append_few([{"log_id": log.last_id() + 1, "log_time": now, "message": message}])
 
     start, completion = logs.TRANSFER_MESSAGES[direction]
-    stored = last_id(warehouse.transfer_log, "log_id")
-    append(stored + 1, start)
+    append(start)
     yield
-    append(stored + 2, completion)
+    append(completion)
 
 
 @contextmanager
@@ -96,7 +87,7 @@ def logged_imports(warehouse: Warehouse, verdicts: DataFrame) -> Iterator[None]:
     Ids follow ``file_id``, with each completion directly after its start.
     """
     start, completion = logs.TRANSFER_MESSAGES["import"]
-    stored = last_id(warehouse.transfer_log, "log_id")
+    stored = warehouse.transfer_log.last_id()
     with Scratch(warehouse.spark) as scratch:
         files = verdicts.selectExpr("file_id", "if(status = 'ok', 2, 1) AS entries")
         counted = scan(files, [], ["file_id"], so_far=sum_so_far(F.col("entries")))
@@ -108,22 +99,39 @@ def logged_imports(warehouse: Warehouse, verdicts: DataFrame) -> Iterator[None]:
         _append_transfer_entries(warehouse, completed.withColumn("message", F.lit(completion)))
 
 
-def _append_load_entries(warehouse: Warehouse, entries: DataFrame) -> None:
-    """Store entries with the time and the identity of this Spark application."""
+def _append_load_entries(
+    warehouse: Warehouse,
+    messages: Iterable[tuple[int, str]],
+    level: int = logs.NOTICE,
+    mart: Table | None = None,
+) -> None:
+    common = {"message_type": level, **_load_stamps(warehouse)}
+    if mart:
+        common["application_name"] += logs.MART_MARK + mart.name
+    if entries := [{"record_id": number, "message": text, **common} for number, text in messages]:
+        warehouse.load_log.append_few(entries)
+
+
+def _load_stamps(warehouse: Warehouse) -> dict:
+    """The time, and the identity of this Spark application."""
     context = warehouse.spark.sparkContext
-    stamped = entries.selectExpr(
-        *_LOAD_ENTRY.names,
-        "localtimestamp() AS date_time",
-        f"{os.getpid()} AS pid",
-        "current_user() AS usename",
-        f"timestamp_millis({context.startTime}) AS backend_start",
-    )
-    names = {
+    return {
+        "date_time": _session_time(warehouse.spark, time.time()),
+        "pid": os.getpid(),
+        "usename": context.sparkUser(),
         "datname": warehouse.root,
         "client_addr": socket.gethostname(),
         "application_name": context.appName,
+        "backend_start": _session_time(warehouse.spark, context.startTime / 1000),
     }
-    warehouse.load_log.append(stamped.withColumns({key: F.lit(v) for key, v in names.items()}))
+
+
+def _session_time(spark: SparkSession, seconds: float) -> datetime:
+    """What the clock of the session's time zone shows, ``seconds`` after the epoch."""
+    zones = getattr(spark._jvm, "java.time.ZoneId")
+    zone = zones.of(spark.conf.get("spark.sql.session.timeZone"), zones.SHORT_IDS)
+    ahead = getattr(spark._jvm, "java.util.TimeZone").getTimeZone(zone).getOffset(int(1000 * seconds))
+    return datetime(1970, 1, 1) + timedelta(seconds=seconds, milliseconds=ahead)
 
 
 def _append_transfer_entries(warehouse: Warehouse, entries: DataFrame) -> None:

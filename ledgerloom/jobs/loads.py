@@ -32,9 +32,8 @@ def store_turnover(
     """Make ``turnover`` the mart's content for ``days``; returns the rows stored per day."""
     if not days:
         return {}
-    with logged_loads(warehouse, sorted(set(days))) as row_counts:
-        warehouse.turnover.create().replace(turnover, days)
-        row_counts.update(warehouse.turnover.row_counts(days))
+    with logged_loads(warehouse, warehouse.turnover, sorted(set(days))) as row_counts:
+        row_counts.update(warehouse.turnover.create().replace(turnover, days))
     return row_counts
 
 
@@ -45,22 +44,32 @@ def load_turnover(
     return store_turnover(warehouse, account_turnover(ledger, days, rules), days)
 
 
-def load_reports(
-    warehouse: Warehouse, ledger: Ledger, report_dates: Sequence[date], rules: Rules = STANDARD
+def store_reports(
+    warehouse: Warehouse,
+    ledger: Ledger,
+    turnover: DataFrame,
+    report_dates: Sequence[date],
+    rules: Rules = STANDARD,
 ) -> dict[date, int]:
-    """Build and store each date's trial balance from the stored turnover; returns row counts."""
+    """Build and store each date's trial balance from ``turnover``; returns row counts."""
     if not report_dates:
         return {}
     months = {month_start(day): day for day in report_dates}
-    turnover = warehouse.turnover.read(day for month in months for day in days_of_month(month))
     reports = trial_balance(ledger, turnover, report_dates, rules)
-    with logged_loads(warehouse, sorted(report_dates)) as row_counts:
-        warehouse.report.create().replace(reports, months)
-        stored = warehouse.report.row_counts(months)
+    with logged_loads(warehouse, warehouse.report, sorted(report_dates)) as row_counts:
+        stored = warehouse.report.create().replace(reports, months)
         row_counts.update({day: stored[month] for month, day in months.items()})
     return row_counts
 
 
+def load_reports(
+    warehouse: Warehouse, ledger: Ledger, report_dates: Sequence[date], rules: Rules = STANDARD
+) -> dict[date, int]:
+    """Rebuild each date's trial balance from the turnover mart as it stands, reading no postings."""
+    turnover = warehouse.turnover.read(day for each in report_dates for day in days_of_month(each))
+    return store_reports(warehouse, ledger, turnover, report_dates, rules)
+
+
 def load_months(
     warehouse: Warehouse, ledger: Ledger, report_dates: Sequence[date], rules: Rules = STANDARD
 ) -> dict[date, int]:

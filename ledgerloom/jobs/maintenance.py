@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame
 
 from ledgerloom import schemas
 from ledgerloom.operators import corrections
+from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.operators.trial_balance import with_closings
 from ledgerloom.schemas import BIGINT, TEXT, schema_of
 from ledgerloom.scratch import Scratch
+from ledgerloom.sources.layers import LayeredTable, newest_rows
 from ledgerloom.sources.tables import Partitioning, Table
 from ledgerloom.sources.warehouse import Warehouse
 
 
-def account_history(warehouse: Warehouse) -> Table:
+def account_history(warehouse: Warehouse) -> LayeredTable:
     """The warehouse's own account versions, with the change that added each."""
     schema = schema_of(schemas.ACCOUNTS, change_id=BIGINT)
-    return warehouse.table("md_account_d", schema, warehouse.by_hash("account_rk"))
+    return warehouse.layered("md_account_d", schema, newest_rows(["account_rk"]))
 
 
 def balance_snapshots(warehouse: Warehouse) -> Table:
@@ -34,14 +36,16 @@ def refused_fixes(warehouse: Warehouse) -> Table:
 
 
 def merge_account_changes(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Merge a change feed into ``account_history``, rewriting only the buckets it touches.
+    """Merge a change feed into ``account_history``, writing only the versions of its accounts.
 
     Merging the same feed again changes no version.
     """
     table, checked = account_history(warehouse), corrections.checked_changes(changes)
-    usable = checked.where("reason IS NULL")
-    buckets = table.partitioning.values_in(usable)
-    table.replace(corrections.merged_history(table.read(buckets), usable), buckets)
+    usable, batch_id = checked.where("reason IS NULL"), table.next_batch_id()
+    table.compact_if_due(batch_id)
+    touched = usable.select("account_rk").distinct()
+    theirs = table.read().join(broadcast_if_small(touched, changes), "account_rk", "left_semi")
+    table.add(corrections.merged_history(theirs, usable), batch_id, removed=touched)
     _set_aside(checked, refused_changes(warehouse), "change_id")
 
 

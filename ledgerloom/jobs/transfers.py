@@ -1,6 +1,7 @@
 """CSV exports and imports, each recorded in the transfer log."""
 
-from datetime import date
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -11,9 +12,8 @@ from ledgerloom.operators.joins import rows_not_in
 from ledgerloom.operators.postings import extremes_on
 from ledgerloom.schemas import IMPORTED_REPORT, REPORT_LINE
 from ledgerloom.scratch import Scratch, materialize
-from ledgerloom.session import on_every_core
 from ledgerloom.sources.catalog import run_query
-from ledgerloom.sources.csv_files import read_csv, write_csv
+from ledgerloom.sources.csv_files import read_csv, write_csv, write_csv_file
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.sources.report_files import check_files, file_verdicts, parse_lines, refusals
 from ledgerloom.sources.tables import Table
@@ -24,41 +24,57 @@ class TransferMismatch(Exception):
     """A copy holds a row that its original lacks."""
 
 
-def export_csv(warehouse: Warehouse, rows: DataFrame, path: str) -> StructType:
-    """Export ``rows``, replacing an earlier export. Returns the schema that reads it back."""
-    with logged_transfer(warehouse, "export"):
-        write_csv(rows, path)
-    return rows.schema
+def export_csv(
+    warehouse: Warehouse, rows: DataFrame, path: str, one_file: bool = False
+) -> StructType:
+    """Export ``rows`` to the folder ``path``, or to ``one_file`` of that name.
+
+    An earlier export is replaced. Returns the schema that reads it back.
+    """
+    return _export(warehouse, lambda: rows, path, one_file)
 
 
-def export_report(warehouse: Warehouse, path: str) -> StructType:
-    """Export the stored reports as one sorted file; the chart of accounts bounds their size."""
+def export_report(warehouse: Warehouse, path: str, one_file: bool = False) -> StructType:
+    """Export the stored reports, sorted and in one part; the chart of accounts bounds their size."""
     in_order = warehouse.report.read().coalesce(1).sortWithinPartitions("from_date", *REPORT_LINE)
-    return export_csv(warehouse, in_order, path)
+    return export_csv(warehouse, in_order, path, one_file)
 
 
-def export_extremes(warehouse: Warehouse, ledger: Ledger, day_text: str, path: str) -> StructType:
+def export_extremes(
+    warehouse: Warehouse, ledger: Ledger, day_text: str, path: str, one_file: bool = False
+) -> StructType:
     """Export the smallest and largest credit and debit of a day given as YYYY-MM-DD."""
-    return export_csv(warehouse, extremes_on(ledger.postings, [parse_day(day_text)]), path)
+    days = [parse_day(day_text)]
+    return export_csv(warehouse, extremes_on(ledger.postings_on(days), days), path, one_file)
 
 
 def export_query(
-    warehouse: Warehouse, ledger: Ledger, text: str, on_date: date, path: str
+    warehouse: Warehouse, ledger: Ledger, text: str, path: str, one_file: bool = False, **values
 ) -> StructType:
-    """Export the result of a query over the ledger tables, in which ``:on_date`` is the date."""
-    return export_csv(warehouse, run_query(warehouse.spark, ledger, text, on_date=on_date), path)
+    """Export the result of a query over the ledger, the marts and the logs; see ``run_query``.
 
+    The start is logged before the query runs, so a query on the transfer log sees it.
+    """
+    query = partial(run_query, warehouse.spark, ledger, text, warehouse, **values)
+    return _export(warehouse, query, path, one_file)
 
-def import_csv(warehouse: Warehouse, path: str, target: Table, replace: bool = False) -> None:
+
+def import_csv(
+    warehouse: Warehouse,
+    path: str,
+    target: Table,
+    replace: bool = False,
+    line_breaks: bool | None = None,
+) -> None:
     """Append the files at ``path`` to ``target`` by header name, creating it if it is absent.
 
     A second import adds its rows again, unless ``replace`` makes it take the place of all stored
-    rows. A failed import stores nothing.
+    rows. A failed import stores nothing. For ``line_breaks``, see ``read_csv``.
     """
     target.create()
     with logged_transfer(warehouse, "import"):
         store = target.replace_all if replace else target.append
-        store(read_csv(warehouse.spark, path, target.schema))
+        store(read_csv(warehouse.spark, path, target.schema, line_breaks))
 
 
 def import_rows(warehouse: Warehouse, rows: DataFrame, target: Table) -> None:
@@ -80,8 +96,7 @@ def import_report_files(warehouse: Warehouse, files: DataFrame) -> None:
 
 def screen_report_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Check report files without importing them: record the refused ones, return all verdicts."""
-    with on_every_core(warehouse.spark):
-        verdicts = materialize(file_verdicts(parse_lines(files)))
+    verdicts = materialize(file_verdicts(parse_lines(files)))
     warehouse.refused_files.append(refusals(verdicts))
     return verdicts
 
@@ -91,3 +106,10 @@ def check_copy(copy: DataFrame, original: DataFrame) -> None:
     strangers = rows_not_in(copy, original).count()
     if strangers:
         raise TransferMismatch(f"the copy holds {strangers} rows that the original lacks")
+
+
+def _export(
+    warehouse: Warehouse, query: Callable[[], DataFrame], path: str, one_file: bool
+) -> StructType:
+    with logged_transfer(warehouse, "export"):
+        return (write_csv_file if one_file else write_csv)(query(), path)

@@ -11,7 +11,7 @@ from statistics import median
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.days import month_end, on_days
+from ledgerloom.functions.days import month_end
 from ledgerloom.operators.ledger_views import with_ledger_account
 from ledgerloom.operators.postings import distinct_postings
 from ledgerloom.scratch import materialize
@@ -25,7 +25,7 @@ _CREDIBLE_POSTINGS = 200
 
 def forecast_activity(ledger: Ledger, history: Sequence[date], future: Sequence[date]) -> DataFrame:
     """``predicted_postings`` per ledger account and ``future`` day, learned from ``history``."""
-    past = ledger.postings.where(on_days("oper_date", history))
+    past = ledger.postings_on(history)
     credits = distinct_postings(
         past, "date(oper_date) AS on_date", "credit_account_rk AS account_rk"
     )

@@ -16,7 +16,6 @@ from ledgerloom.functions.days import (
     month_end,
     month_start,
     on_days,
-    within,
 )
 from ledgerloom.functions.money import in_roubles, mean_to_kopecks, money, or_zero, total
 from ledgerloom.operators.ordered import max_so_far, scan, sum_so_far
@@ -59,7 +58,7 @@ def balance_stretches(ledger: Ledger, month: date) -> DataFrame:
     so the window sees at most 31 rows of an account.
     """
     first, last = month_start(month), month_end(month)
-    postings = ledger.postings.where(within("oper_date", first, last))
+    postings = ledger.postings_between(first, last)
     movements = daily_sums(distinct_postings(postings, "oper_date", *TRANSFER))
     openings = opened_accounts(ledger, first).withColumn("on_date", F.lit(first - ONE_DAY))
     by_day = Window.partitionBy("account_rk").orderBy("on_date")
@@ -245,7 +244,7 @@ def open_debits(ledger: Ledger, first: date, as_of: date) -> DataFrame:
     An account's credits and negative debits first pay off its opening balance. What is left, its
     cover, settles the oldest debits first.
     """
-    postings = ledger.postings.where(within("oper_date", first, as_of))
+    postings = ledger.postings_between(first, as_of)
     all_legs = legs(distinct_postings(postings, "oper_date", *TRANSFER))
     is_item = "side = 'debit' AND amount > 0"
     repayments = (

@@ -6,15 +6,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.days import ONE_DAY, day_of, month_end, month_start, on_days, within
+from ledgerloom.functions.days import ONE_DAY, day_of, month_end, month_start, on_days
 from ledgerloom.functions.money import in_roubles, money, or_zero
 from ledgerloom.functions.text import ledger_code
 from ledgerloom.operators.joins import broadcast_if_small, join_skewed
 from ledgerloom.operators.ordered import medians, scan, sum_so_far
 from ledgerloom.operators.postings import ACCOUNT_PAIR, TRANSFER, distinct_postings, legs
 from ledgerloom.operators.turnover import counted_versions
-from ledgerloom.operators.valuation import InForce
-from ledgerloom.operators.versions import END, START, compact, join_valid, timeline, valid_on
+from ledgerloom.operators.valuation import AccountJoins, InForce
+from ledgerloom.operators.versions import END, START, compact, timeline, valid_on
 from ledgerloom.rules import STANDARD
 from ledgerloom.scratch import materialize
 from ledgerloom.sources.ledger import Ledger
@@ -35,9 +35,9 @@ def dropped_legs(ledger: Ledger) -> DataFrame:
                  END"""
     dated = ledger.postings.withColumn("on_date", day_of("oper_date"))
     all_legs = legs(distinct_postings(dated, "on_date", *TRANSFER))
-    standings = broadcast_if_small(materialize(_standings(ledger)))
     return (
-        join_valid(all_legs, standings, "account_rk", how="left")
+        AccountJoins(ledger)
+        .valid(all_legs, materialize(_standings(ledger)), how="left")
         .selectExpr("posting_id", "side", "on_date", "account_rk", "amount", f"{reason} AS reason")
         .where("reason IS NOT NULL")
     )
@@ -68,7 +68,7 @@ def _standings(ledger: Ledger) -> DataFrame:
 def unreported_accounts(ledger: Ledger, report_date: date) -> DataFrame:
     """Accounts with an opening balance or legs in the month that reach no report line, and why."""
     first = month_start(report_date)
-    in_month = ledger.postings.where(within("oper_date", first, month_end(report_date)))
+    in_month = ledger.postings_between(first, month_end(report_date))
     activity = (
         ledger.balances.where(on_days("on_date", [first - ONE_DAY]))
         .unionByName(legs(distinct_postings(in_month, *ACCOUNT_PAIR)), allowMissingColumns=True)
@@ -107,7 +107,7 @@ def unbalanced_postings(ledger: Ledger, tolerance: int = 1) -> DataFrame:
     Findings are rare, so copies are removed from them rather than from all postings.
     """
     rated = ledger.postings.withColumn("on_date", day_of("oper_date"))
-    in_force = InForce(ledger, "currency_rk")
+    in_force = InForce(ledger, "currency_rk", per_posting=True)
     for side in ("credit_", "debet_"):
         rated = in_force.attributes_and_rate(rated, side)
     finding = f"""CASE WHEN credit_rub IS NULL OR debit_rub IS NULL THEN 'missing_amount'
@@ -160,7 +160,8 @@ def monetary_unit_sample(ledger: Ledger, interval: int = 1_000_000) -> DataFrame
     """
     dated = ledger.postings.withColumn("on_date", day_of("oper_date"))
     credits = distinct_postings(dated, "on_date", "credit_account_rk", "credit_amount")
-    rated = InForce(ledger, "currency_rk").attributes_and_rate(credits, "credit_")
+    in_force = InForce(ledger, "currency_rk", per_posting=True)
+    rated = in_force.attributes_and_rate(credits, "credit_")
     value = money(F.abs(in_roubles(or_zero("credit_amount"), "credit_rate")))
     values = materialize(rated.select("posting_id", value.alias("value_rub")))
     hits = f"bigint(so_far) DIV {interval} - bigint(so_far - value_rub) DIV {interval} AS hits"

@@ -12,8 +12,8 @@ from ledgerloom.functions.money import MONEY_SQL
 from ledgerloom.schemas import MEASURES, MONEY, REPORT, REPORT_LINE, REPORT_PERIOD
 
 
-def mark_editions(lines: DataFrame) -> DataFrame:
-    """Add ``is_first`` and ``is_last``, which say where the line's file stands among its name's."""
+def edition_marks(lines: DataFrame) -> DataFrame:
+    """For each file that is its report's first or last edition, the ids of those two."""
     ends = (
         lines.where("line_no = 1")
         .groupBy("file_name")
@@ -23,9 +23,14 @@ def mark_editions(lines: DataFrame) -> DataFrame:
         )
     )
     # Joining on the file rather than its name spreads a report with very many editions.
-    marks = ends.selectExpr(
+    return ends.selectExpr(
         "first_id", "last_id", "explode(array_distinct(array(first_id, last_id))) AS file_id"
     )
+
+
+def mark_editions(lines: DataFrame, marks: DataFrame | None = None) -> DataFrame:
+    """Add ``is_first`` and ``is_last``, from stored ``edition_marks`` if they are given."""
+    marks = edition_marks(lines) if marks is None else marks
     return lines.join(marks, "file_id", "left").selectExpr(
         *lines.columns, "file_id <=> first_id AS is_first", "file_id <=> last_id AS is_last"
     )

@@ -1,14 +1,25 @@
 """Joins that stay safe when a side turns out to be large, or one key holds much of the rows."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.schemas import quoted
+from ledgerloom.schemas import BIGINT, quoted, schema_of
+from ledgerloom.session import shuffle_partitions, small_frame
 
 BROADCAST_LIMIT_BYTES = 8 * 2**20
 
+# In ``join_in_blocks``, about this many rows of a key meet all their partners in one task.
+BLOCK_ROWS = 64
+
+
+def is_small(rows: DataFrame) -> bool:
+    """True if the stored size of ``rows`` allows a broadcast."""
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= BROADCAST_LIMIT_BYTES
+
 
 def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
     """Ask for a broadcast of ``rows`` if its stored size is small; otherwise leave it to shuffle.
@@ -16,9 +27,7 @@ def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame | None = None) ->
     Spark cannot size the result of a join. For such rows, ``bounded_by`` names the table whose
     size is checked instead; ``rows`` must be within a constant factor of it.
     """
-    checked = rows if bounded_by is None else bounded_by
-    size = int(checked._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.hint("broadcast") if size <= BROADCAST_LIMIT_BYTES else rows
+    return rows.hint("broadcast") if is_small(rows if bounded_by is None else bounded_by) else rows
 
 
 def join_skewed(
@@ -36,6 +45,53 @@ def join_skewed(
     return rows.join(other.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
+def join_in_blocks(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], identity: str, also: str = "true"
+) -> DataFrame:
+    """An inner join for keys that have many rows on both sides, whose product no task should form.
+
+    Spark judges skew by a join's input and does not see such a product coming. So a key's ``rows``
+    are dealt into blocks by their ``identity``, and its ``other`` rows are copied to every block.
+    """
+    sizes = rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {BLOCK_ROWS}) AS _blocks"))
+    own, every = f"pmod(xxhash64({identity}), _blocks)", "explode(sequence(0, _blocks - 1))"
+    dealt, copied = (
+        join_skewed(side, sizes, keys).withColumn("_block", F.expr(block)).drop("_blocks")
+        for side, block in ((rows, own), (other, every))
+    )
+    # A stated number of partitions keeps Spark from merging them for being small.
+    tasks, block_keys = shuffle_partitions(rows.sparkSession), [*keys, "_block"]
+    dealt, copied = (side.repartition(tasks, *block_keys) for side in (dealt, copied))
+    return dealt.join(copied, block_keys).where(also).drop("_block")
+
+
+class Lanes:
+    """Splits the most frequent of some keys over several join tasks, under any session settings.
+
+    The key of rank r holds at most one r-th of the rows, so that many of the tasks are enough for
+    it. Only as many keys as there are tasks can need splitting, which bounds what is broadcast.
+    """
+
+    def __init__(self, keys: DataFrame):
+        most, named = 2 * shuffle_partitions(keys.sparkSession), keys.toDF("_busy")
+        counted = named.groupBy("_busy").count().orderBy(F.desc("count"), "_busy")
+        lanes = [(key, ceil(most / rank)) for rank, (key, _) in enumerate(counted.take(most), 1)]
+        schema = schema_of(named.schema, _lanes=BIGINT)
+        self._lanes = small_frame(keys.sparkSession, lanes, schema).hint("broadcast")
+
+    def dealt(self, rows: DataFrame, key: str) -> DataFrame:
+        """Each of ``rows`` with one of its key's lanes as ``_lane``."""
+        return self._with_lane(rows, key, f"pmod(xxhash64({', '.join(rows.columns)}), {{}})")
+
+    def copied(self, rows: DataFrame, key: str) -> DataFrame:
+        """Each of ``rows`` once for every ``_lane`` of its key."""
+        return self._with_lane(rows, key, "explode(sequence(0, {} - 1))")
+
+    def _with_lane(self, rows: DataFrame, key: str, lane: str) -> DataFrame:
+        found = rows.join(self._lanes, F.expr(f"{key} <=> _busy"), "left")
+        return found.selectExpr(*rows.columns, f"{lane.format('coalesce(_lanes, 1)')} AS _lane")
+
+
 def rows_not_in(copy: DataFrame, original: DataFrame) -> DataFrame:
     """The distinct rows of ``copy`` that ``original`` lacks; columns match by name, nulls match.
 

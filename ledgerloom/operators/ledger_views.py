@@ -27,17 +27,21 @@ def correspondence_matrix(ledger: Ledger) -> DataFrame:
     every dated posting is counted.
     """
     dated = ledger.postings.dropna(subset="oper_date").withColumn("on_date", day_of("oper_date"))
-    postings = distinct_postings(dated, "on_date", *ACCOUNT_PAIR, "credit_amount")
-    in_force = InForce(ledger, "account_number", "currency_rk")
+    flows = (
+        distinct_postings(dated, "on_date", *ACCOUNT_PAIR, "credit_amount")
+        .groupBy("on_date", *ACCOUNT_PAIR)
+        .agg(F.count("*").alias("postings"), F.sum("credit_amount").alias("credit_amount"))
+    )
+    in_force = InForce(ledger, "account_number", "currency_rk", per_posting=True)
     return (
-        in_force.attributes(in_force.attributes_and_rate(postings, "credit_"), "debet_")
+        in_force.attributes(in_force.attributes_and_rate(flows, "credit_"), "debet_")
         .groupBy(
             F.trunc("on_date", "month").alias("from_date"),
             ledger_code("debet_account_number").alias("debit_ledger"),
             ledger_code("credit_account_number").alias("credit_ledger"),
         )
         .agg(
-            F.count("*").alias("postings"),
+            F.sum("postings").alias("postings"),
             total_or_zero(in_roubles("credit_amount", "credit_rate")).alias("amount_rub"),
         )
     )

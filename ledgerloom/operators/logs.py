@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.days import DATE_SHAPE, day_of, micros_between
 from ledgerloom.functions.text import pieces, read_date
+from ledgerloom.operators.joins import join_skewed
 from ledgerloom.operators.ordered import chain_links, max_so_far, scan, sum_so_far
+from ledgerloom.schemas import TURNOVER_MART
 
 # The longest message that one row of the load log holds, in characters.
 MESSAGE_WIDTH = 4000
@@ -29,6 +31,9 @@ TRANSFER_MESSAGES = {
 
 SESSION = ("pid", "backend_start")
 
+# In the rows of a load, ``application_name`` ends with this mark and the name of the loaded mart.
+MART_MARK = " loading "
+
 
 def opening_messages(day: date) -> list[str]:
     """What a load of ``day`` logs before it stores anything."""
@@ -81,6 +86,21 @@ def reassemble_messages(log: DataFrame, width: int = MESSAGE_WIDTH) -> DataFrame
     )
 
 
+def with_session_end(log: DataFrame) -> DataFrame:
+    """Add ``ended_at``, the latest time in the row's session."""
+    ends = log.groupBy(*SESSION).agg(F.max("date_time").alias("ended_at"))
+    return join_skewed(log, ends, SESSION)
+
+
+def loads_of(log: DataFrame, mart: str) -> DataFrame:
+    """The log without the loads of other marts.
+
+    Rows that name no mart, as in logs from other programs, cannot be told apart and all stay.
+    """
+    name = F.coalesce("application_name", F.lit(""))
+    return log.where(~name.contains(MART_MARK) | name.endswith(MART_MARK + mart))
+
+
 def load_steps(log: DataFrame) -> DataFrame:
     """Log rows without their text: the ``step`` they mark, if any, and the figure it gives."""
     first_date = f"regexp_extract(message, '{DATE_SHAPE}', 0)"
@@ -131,12 +151,13 @@ def load_runs(steps: DataFrame) -> DataFrame:
     )
 
 
-def stale_days(runs: DataFrame, postings: DataFrame) -> DataFrame:
-    """The posting days that need a load, according to ``load_runs``.
+def stale_days(log: DataFrame, postings: DataFrame) -> DataFrame:
+    """The posting days whose turnover needs a load, according to the load log.
 
     A day is 'never_loaded' without a completed load, and 'outdated' if postings were entered after
     its last completed load began. ``missed_rows`` counts the posting rows that no load has seen.
     """
+    runs = load_runs(load_steps(loads_of(log, TURNOVER_MART)))
     completed = runs.where("status = 'completed' AND load_date IS NOT NULL")
     # One row per calendar day, however long the log is.
     last_loads = F.broadcast(

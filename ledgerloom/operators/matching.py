@@ -9,15 +9,15 @@ from collections.abc import Callable, Iterator
 from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.days import micros_between, time_slot
-from ledgerloom.operators.joins import broadcast_if_small, join_skewed
+from ledgerloom.operators.joins import broadcast_if_small, join_in_blocks, join_skewed
 from ledgerloom.operators.ordered import chain_links, position, scan
 from ledgerloom.operators.postings import TRANSFER, distinct_postings
 from ledgerloom.schemas import BIGINT, TEXT, schema_of
-from ledgerloom.scratch import materialize
+from ledgerloom.scratch import Scratch, materialize
 
 REVERSAL_WINDOW = timedelta(days=7)
 
@@ -32,6 +32,13 @@ _MIRRORED = (
     "debet_amount AS credit_amount",
 )
 
+_PAIR = (
+    "original.posting_id AS original_id",
+    "reversal.posting_id AS reversal_id",
+    "original.credit_amount AS amount",
+    "reversal.moment - original.moment AS delay_micros",
+)
+
 _MICROSECOND = timedelta(microseconds=1)
 
 # Pairs are handed back in runs of at most this length, so that expanding one stays small.
@@ -84,7 +91,7 @@ def mirror_pairs(
         "oper_date AS reversed_at",
     )
     return (
-        earlier.join(later, [*TRANSFER, "slot"])
+        join_in_blocks(earlier, later, [*TRANSFER, "slot"], "original_id")
         .withColumn("delay_micros", micros_between("booked_at", "reversed_at"))
         .where(F.col("delay_micros").between(1, window // _MICROSECOND))
         .select("original_id", "reversal_id", "delay_micros")
@@ -116,12 +123,30 @@ def reversed_postings(postings: DataFrame, window: timedelta = REVERSAL_WINDOW)
 def matched_reversals(postings: DataFrame, window: timedelta = REVERSAL_WINDOW) -> DataFrame:
     """Pair postings one to one: each undoes its oldest unpaired mirror image within ``window``.
 
-    Postings that equal or mirror each other are a *family*, with two directions. Who pairs with
-    whom depends on every earlier pairing, so each family needs one pass in time order. That pass
-    sees only counts per booking moment and answers in ranges of ordinals. Numbering the postings
-    and resolving the ordinals are spread over the cluster.
+    Postings that equal or mirror each other are a *family*, with two directions; it is cut wherever
+    no pair can reach across. Mostly the k-th posting of one direction pairs with the k-th of the
+    other, which holds exactly when all such couples are within the window and not simultaneous. That
+    takes one aggregate. Only a family in which it fails needs a pass in time order.
     """
-    members = materialize(_numbered_family_members(postings))
+    members = materialize(_numbered_family_members(postings, window))
+    member = "struct(moment, posting_id, credit_amount)"
+    couples = (
+        members.groupBy("family", "ordinal")
+        .agg(F.expr(f"min({member}) AS original"), F.expr(f"max({member}) AS reversal"))
+        .where("original.posting_id <> reversal.posting_id")
+        .selectExpr("family", *_PAIR)
+    )
+    unfit = couples.where(~F.col("delay_micros").between(1, window // _MICROSECOND))
+    tangled, count = Scratch(postings.sparkSession).save_counted(unfit.select("family").distinct())
+    if not count:
+        return couples.drop("family")
+    tangled = broadcast_if_small(tangled)
+    simple = couples.join(tangled, "family", "left_anti").drop("family")
+    return simple.union(_paired_in_order(members.join(tangled, "family", "left_semi"), window))
+
+
+def _paired_in_order(members: DataFrame, window: timedelta) -> DataFrame:
+    """The pass over each family. It sees counts per moment, and answers in ranges of ordinals."""
     moments = members.groupBy("family", "moment").agg(
         F.expr("count_if(direction = 0)"), F.expr("count_if(direction = 1)")
     )
@@ -141,12 +166,7 @@ def matched_reversals(postings: DataFrame, window: timedelta = REVERSAL_WINDOW)
         is_member = f"""{role}.family = pair_family AND {role}.direction = {role}_direction
                         AND {role}.ordinal = {role}_no"""
         pairs = pairs.join(members.selectExpr(f"struct(*) AS {role}"), F.expr(is_member))
-    return pairs.selectExpr(
-        "original.posting_id AS original_id",
-        "reversal.posting_id AS reversal_id",
-        "original.credit_amount AS amount",
-        "reversal.moment - original.moment AS delay_micros",
-    )
+    return pairs.selectExpr(*_PAIR)
 
 
 def circular_transfers(postings: DataFrame, window: timedelta = timedelta(days=3)) -> DataFrame:
@@ -187,9 +207,9 @@ def circular_transfers(postings: DataFrame, window: timedelta = timedelta(days=3
         3: f"p3.oper_date > p2.oper_date AND p3.oper_date <= p1.oper_date + {limit}",
     }
     for step, timing in in_time.items():
-        on_route = " AND ".join(f"p{step}.{column} = r{step}.{column}" for column in TRANSFER)
-        candidates = steps.selectExpr(f"struct(*) AS p{step}")
-        circles = circles.join(candidates, F.expr(f"{on_route} AND {timing}"))
+        on_route = circles.selectExpr("*", *(f"r{step}.{column}" for column in TRANSFER))
+        candidates = steps.selectExpr(*TRANSFER, f"struct(*) AS p{step}")
+        circles = join_in_blocks(candidates, on_route, TRANSFER, f"p{step}", timing).drop(*TRANSFER)
     return circles.selectExpr(
         "p1.posting_id AS first_id",
         "p2.posting_id AS second_id",
@@ -241,17 +261,39 @@ def _passed_on(postings: DataFrame) -> DataFrame:
     return distinct_postings(linked, "oper_date", *TRANSFER, "feeders", "followers")
 
 
-def _numbered_family_members(postings: DataFrame) -> DataFrame:
-    """Two-way transfers with their exact ``family``, ``direction`` and ``ordinal`` within both."""
+def _numbered_family_members(postings: DataFrame, window: timedelta) -> DataFrame:
+    """Transfers that have a mirror image in reach, by ``family``, ``direction`` and ``ordinal``.
+
+    In slots as wide as the window, it is enough to know each direction's first and last moment in
+    the neighbouring slots. The window over a family's slots is bounded by the calendar.
+    """
+    reach = window // _MICROSECOND
     sides = "debet_account_rk || ' ' || debet_amount, credit_account_rk || ' ' || credit_amount"
     members = _two_way_transfers(postings).select(
         F.expr(f"least({sides}) || ' ' || greatest({sides}) AS family"),
-        F.expr("bigint(debet_account_rk < credit_account_rk) AS direction"),
+        F.expr("int(debet_account_rk < credit_account_rk) AS direction"),
         micros_between("TIMESTAMP_NTZ'1970-01-01'", "oper_date").alias("moment"),
+        time_slot("oper_date", window).alias("slot"),
         "posting_id",
         "credit_amount",
     )
-    return scan(members, ["family", "direction"], ["moment", "posting_id"], ordinal=position())
+    by_direction = "array({0}(if(direction = 0, moment, NULL)), {0}(if(direction = 1, moment, NULL)))"
+    in_order = Window.partitionBy("family").orderBy("slot")
+    is_cut = F.expr(f"(least(first[0] - before[1], first[1] - before[0]) <= {reach}) IS NOT TRUE")
+    slots = (
+        members.groupBy("family", "slot")
+        .agg(F.expr(by_direction.format("min")), F.expr(by_direction.format("max")))
+        .toDF("family", "slot", "first", "last")
+        .withColumns({"before": F.lag("last").over(in_order), "after": F.lead("first").over(in_order)})
+        .withColumn("part", F.count_if(is_cut).over(in_order))
+    )
+    has_mirror = f"""first[1 - direction] IS NOT NULL
+        OR least(moment - before[1 - direction], after[1 - direction] - moment) <= {reach}"""
+    near = join_skewed(members, slots, ["family", "slot"], also=has_mirror).selectExpr(
+        "concat_ws(' ', family, part) AS family", "direction", "moment", "posting_id", "credit_amount"
+    )
+    order = ["moment", "posting_id"]
+    return scan(materialize(near), ["family", "direction"], order, ordinal=position())
 
 
 def _first_in_first_out(window: timedelta) -> Callable:

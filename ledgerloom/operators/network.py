@@ -72,23 +72,22 @@ def trace_funds(postings: DataFrame, day: date, origins: int = 10) -> DataFrame:
     later = usable.where(day_of("oper_date") >= F.lit(day)).dropna(subset="debet_account_rk")
     steps = later.selectExpr("debet_account_rk AS account_rk", "credit_account_rk", "oper_date")
     with Scratch(postings.sparkSession) as scratch:
-        onward = broadcast_if_small(scratch.save(steps))
-        for hops in batched(count(2), _STEPS_PER_JOB):
-            for hop in hops:
-                reached = _one_hop(reached, onward, hop)
-            reached, improved = scratch.save_measured(reached, F.count_if("improved"))
+        onward = scratch.save(steps)
+        for hop in count(2):
+            moved = _one_hop(reached, onward, hop)
+            reached, improved = scratch.save_measured(moved, F.count_if("improved"))
             if not improved:
                 return materialize(reached.drop("improved"))
 
 
 def _one_hop(reached: DataFrame, onward: DataFrame, hop: int) -> DataFrame:
-    """``reached`` after one more posting; ``improved`` marks new or earlier arrivals."""
-    stay_or_move = """stack(2, account_rk, reached_at, hops, credit_account_rk, oper_date, NULL)
-                      AS (account_rk, at, known_hops)"""
+    """``reached`` after one more posting from its frontier, the accounts marked as ``improved``."""
+    moves = join_skewed(onward, broadcast_if_small(reached.where("improved")), ["account_rk"])
+    arrivals = moves.where("oper_date > reached_at").selectExpr(
+        "credit_account_rk AS account_rk", "oper_date AS at", "int(NULL) AS known_hops"
+    )
     return (
-        join_skewed(reached, onward, ["account_rk"], "left", "improved AND oper_date > reached_at")
-        .selectExpr(stay_or_move)
-        .where("account_rk IS NOT NULL")
+        arrivals.union(reached.drop("improved"))
         .groupBy("account_rk")
         .agg(
             F.expr("min(at) AS reached_at"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.days import day_of, on_days
 from ledgerloom.functions.money import MONEY_SQL
-from ledgerloom.schemas import DATE, schema_of
+from ledgerloom.schemas import DATE, DAY_FOLDER, schema_of
 from ledgerloom.session import small_frame
 
 ACCOUNT_PAIR = ("debet_account_rk", "credit_account_rk")
@@ -29,6 +29,7 @@ EXTREMES = {
     "min_debit_amount": "min(coalesce(debet_amount, 0))",
     "max_debit_amount": "max(coalesce(debet_amount, 0))",
 }
+EXTREMES_FUNCTIONS = ("min_max_info", "min_max_between")
 
 
 def distinct_postings(postings: DataFrame, *columns: str) -> DataFrame:
@@ -112,16 +113,37 @@ def extreme_columns() -> list[Column]:
     return [F.expr(f"{aggregate} AS {name}") for name, aggregate in EXTREMES.items()]
 
 
-def register_extremes_function(postings: DataFrame, name: str = "min_max_info") -> None:
-    """Offer one day's extremes to SQL as a table function: ``FROM min_max_info(DATE'…')``."""
-    postings.createOrReplaceTempView(f"{name}_postings")
+def register_extremes_functions(postings: DataFrame) -> None:
+    """Offer the extremes to SQL as table functions over all ``postings``.
+
+    ``min_max_info(day)`` gives one row, and ``min_max_between(first, last)`` one for every day of a
+    range. Constant dates reach the scan. Dates from a lateral join cannot, so use the range for many.
+    """
+    spark, (of_day, of_range) = postings.sparkSession, EXTREMES_FUNCTIONS
+    postings.createOrReplaceTempView("min_max_postings")
     columns = ", ".join(f"{column} {MONEY_SQL}" for column in EXTREMES)
     aggregates = ", ".join(f"{aggregate} AS {column}" for column, aggregate in EXTREMES.items())
-    postings.sparkSession.sql(f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION {name}(wanted_day DATE)
+
+    def booked(condition: str) -> str:
+        dated = (name for name in ("oper_date", DAY_FOLDER) if name in postings.columns)
+        return "min_max_postings WHERE " + " AND ".join(f"date({n}) {condition}" for n in dated)
+
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {of_day}(wanted_day DATE)
         RETURNS TABLE (transaction_date DATE, {columns})
-        RETURN SELECT wanted_day, extremes.*
+        RETURN SELECT wanted_day, * FROM (SELECT {aggregates} FROM {booked("= wanted_day")})
+    """)
+    # The calendar is laid over a map of the days found, as a join would hide the dates from the scan.
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {of_range}(first_day DATE, last_day DATE)
+        RETURNS TABLE (transaction_date DATE, {columns})
+        RETURN SELECT each_day, {", ".join(f"by_day[each_day].{column}" for column in EXTREMES)}
         FROM (
-            SELECT {aggregates} FROM {name}_postings WHERE CAST(oper_date AS DATE) = wanted_day
-        ) AS extremes
+            SELECT by_day, explode(sequence(first_day, last_day)) AS each_day
+            FROM (
+                SELECT map_from_entries(collect_list(struct(on_date, struct(*)))) AS by_day
+                FROM (SELECT date(oper_date) AS on_date, {aggregates}
+                      FROM {booked("BETWEEN first_day AND last_day")} GROUP BY ALL)
+            )
+        )
     """)

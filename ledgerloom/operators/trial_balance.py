@@ -25,16 +25,19 @@ from ledgerloom.operators.joins import broadcast_if_small, join_skewed
 from ledgerloom.operators.valuation import with_valid_rates
 from ledgerloom.operators.versions import END, START, join_valid, valid_during, valid_on
 from ledgerloom.rules import ASSET, DOMESTIC_CODES, LIABILITY, STANDARD, Rules
-from ledgerloom.schemas import MEASURES, REPORT_LINE, REPORT_PERIOD
+from ledgerloom.schemas import BIGINT, DATE, MEASURES, MONEY, REPORT_LINE, REPORT_PERIOD, schema_of
 from ledgerloom.sources.ledger import Ledger
 
 CLOSINGS = ("balance_out_rub", "balance_out_val", "balance_out_total")
+MONTH_TURNOVER = schema_of(
+    account_rk=BIGINT, from_date=DATE, turnover_days=BIGINT, debits=MONEY, credits=MONEY
+)
 
 
 def trial_balance(
     ledger: Ledger, turnover: DataFrame, report_dates: Sequence[date], rules: Rules = STANDARD
 ) -> DataFrame:
-    """One report per report date, with the twelve measures, from daily ``turnover`` rows."""
+    """One report per report date, from daily ``turnover`` rows or their ``month_turnover``."""
     lines = (
         account_figures(ledger, turnover, report_dates, rules)
         .groupBy("from_date", *REPORT_LINE)
@@ -115,33 +118,42 @@ def reported_accounts(ledger: Ledger, report_dates: Sequence[date]) -> DataFrame
     return with_valid_rates(accounts, ledger.rates.where(in_period), "report_date")
 
 
+def movements(turnover: DataFrame, sign: str = "1") -> DataFrame:
+    """Daily turnover rows as terms of ``month_turnover``; a ``sign`` of -1 takes a row back out."""
+    return turnover.selectExpr(
+        "account_rk",
+        "trunc(on_date, 'month') AS from_date",
+        f"bigint({sign}) AS turnover_days",
+        f"if({sign} > 0, debet_amount_rub, -debet_amount_rub) AS debits",
+        f"if({sign} > 0, credit_amount_rub, -credit_amount_rub) AS credits",
+    )
+
+
+def month_turnover(terms: DataFrame, *also: Column) -> DataFrame:
+    """Per account and month, the sums of ``movements`` or of earlier such sums."""
+    return terms.groupBy("account_rk", "from_date").agg(
+        F.expr("coalesce(sum(turnover_days), 0) AS turnover_days"),
+        F.expr("sum(debits) AS debits"),
+        F.expr("sum(credits) AS credits"),
+        *also,
+    )
+
+
 def monthly_facts(
     balances: DataFrame, turnover: DataFrame, report_dates: Sequence[date]
 ) -> DataFrame:
     """Per account and month, in one shuffle: the sums and row counts of openings and turnover."""
     opening_days = [month_start(day) - ONE_DAY for day in report_dates]
-    turnover_days = [each for day in report_dates for each in days_of_month(day)]
     openings = balances.where(on_days("on_date", opening_days)).selectExpr(
         "account_rk", "on_date + 1 AS from_date", "true AS is_balance", "balance_out"
     )
-    movements = turnover.where(on_days("on_date", turnover_days)).selectExpr(
-        "account_rk",
-        "trunc(on_date, 'month') AS from_date",
-        "false AS is_balance",
-        "debet_amount_rub",
-        "credit_amount_rub",
-    )
-    return (
-        openings.unionByName(movements, allowMissingColumns=True)
-        .where("account_rk IS NOT NULL")
-        .groupBy("account_rk", "from_date")
-        .agg(
-            F.expr("count_if(is_balance) AS balance_rows"),
-            F.expr("sum(balance_out) AS opening"),
-            F.expr("count_if(NOT is_balance) AS turnover_days"),
-            F.expr("sum(debet_amount_rub) AS debits"),
-            F.expr("sum(credit_amount_rub) AS credits"),
-        )
+    if turnover.columns != MONTH_TURNOVER.names:
+        days = [each for day in report_dates for each in days_of_month(day)]
+        turnover = movements(turnover.where(on_days("on_date", days)))
+    return month_turnover(
+        openings.unionByName(turnover, allowMissingColumns=True).where("account_rk IS NOT NULL"),
+        F.expr("count_if(is_balance) AS balance_rows"),
+        F.expr("sum(balance_out) AS opening"),
     )
 
 

@@ -6,10 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.days import on_days
 from ledgerloom.functions.money import in_roubles, in_roubles_if_foreign, money, times, total
 from ledgerloom.operators.postings import daily_sums, dated_legs
-from ledgerloom.operators.valuation import with_valid_rates
+from ledgerloom.operators.valuation import AccountJoins, with_valid_rates
 from ledgerloom.operators.versions import END, START, first_month_only, join_valid, valid_during
 from ledgerloom.rules import STANDARD, Rules
 from ledgerloom.schemas import TURNOVER, TURNOVER_AMOUNTS
@@ -23,9 +22,7 @@ def account_turnover(
 
     There is one row per day and account with a counted leg. Repeated posting rows count each time.
     """
-    postings = ledger.postings
-    if days is not None:
-        postings = postings.where(on_days("oper_date", days))
+    postings = ledger.postings if days is None else ledger.postings_on(days)
     return turnover_from_sums(daily_sums(postings), ledger, days, rules)
 
 
@@ -69,7 +66,8 @@ def counted_versions(accounts: DataFrame, rules: Rules) -> DataFrame:
 def valued_legs(ledger: Ledger, rules: Rules = STANDARD) -> DataFrame:
     """The journal behind the turnover: a row per leg, account version and rate, in roubles."""
     versions = counted_versions(ledger.accounts, rules)
-    on_accounts = join_valid(dated_legs(ledger.postings), versions, "account_rk")
+    legs = dated_legs(ledger.postings).drop("oper_date", "entered_at", "other_account_rk")
+    on_accounts = AccountJoins(ledger).valid(legs, versions)
     value = F.when(F.col("side") == "credit", in_roubles("amount")).otherwise(
         _debit_in_roubles("amount", rules)
     )

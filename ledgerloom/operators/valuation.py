@@ -1,12 +1,14 @@
 """Exchange rates: attaching them to dated rows, and a gap-free rate calendar."""
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.days import each_day
-from ledgerloom.operators.joins import broadcast_if_small
+from ledgerloom.operators.joins import Lanes, broadcast_if_small, is_small
+from ledgerloom.operators.postings import ACCOUNT_PAIR
 from ledgerloom.operators.versions import (
     END,
     START,
@@ -24,14 +26,41 @@ def with_valid_rates(rows: DataFrame, rates: DataFrame, day: str = "on_date") ->
     return join_valid_daily(rows, broadcast_if_small(rates), "currency_rk", day)
 
 
+class AccountJoins:
+    """Joins single postings or legs to account versions without gathering a busy account.
+
+    Small versions are broadcast. Otherwise the ledger's busiest accounts are counted, once, and
+    their rows are spread over lanes that each get a copy of the account's versions.
+    """
+
+    def __init__(self, ledger: Ledger):
+        self._ledger = ledger
+
+    def valid(
+        self, rows: DataFrame, versions: DataFrame, key: str = "account_rk", how: str = "inner"
+    ) -> DataFrame:
+        """Like ``join_valid`` on the rows' ``on_date``."""
+        if is_small(versions):
+            return join_valid(rows, versions.hint("broadcast"), key, how=how)
+        laned = F.struct(F.col(key).alias("account_rk"), "_lane")
+        dealt = self._lanes.dealt(rows, key).withColumn("_lane", laned)
+        copied = self._lanes.copied(versions.dropna(subset=key), key).withColumn("_lane", laned)
+        return join_valid(dealt, copied.drop(key), "_lane", how=how).drop("_lane")
+
+    @cached_property
+    def _lanes(self) -> Lanes:
+        return Lanes(self._ledger.postings.select(F.explode(F.array(*ACCOUNT_PAIR))))
+
+
 class InForce:
     """Looks up what is in force for an account on a row's ``on_date``, without adding rows.
 
-    The accounts' timeline is stored once. Its true size then decides between a broadcast and a
-    shuffle join, in which adaptive execution splits the busiest accounts.
+    The accounts' timeline is stored once, and its true size decides whether it is broadcast. Set
+    ``per_posting`` if the rows are not already summed to one per account and day.
     """
 
-    def __init__(self, ledger: Ledger, *attributes: str):
+    def __init__(self, ledger: Ledger, *attributes: str, per_posting: bool = False):
+        self._join = AccountJoins(ledger).valid if per_posting else join_valid
         self._attributes = attributes
         accounts = materialize(timeline(ledger.accounts, "account_rk", attributes))
         self._accounts = broadcast_if_small(accounts)
@@ -50,7 +79,7 @@ class InForce:
         """Add the attributes of the account in ``<prefix>account_rk``, under the same prefix."""
         names = {name: prefix + name for name in ("account_rk", *self._attributes)}
         accounts = self._accounts.withColumnsRenamed(names)
-        return join_valid(rows, accounts, f"{prefix}account_rk", how="left")
+        return self._join(rows, accounts, f"{prefix}account_rk", how="left")
 
     def attributes_and_rate(self, rows: DataFrame, prefix: str = "") -> DataFrame:
         """Like ``attributes``, and add the rate of the account's currency as ``<prefix>rate``."""

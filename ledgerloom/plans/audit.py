@@ -1,13 +1,14 @@
 """Writing and reading the load log and the transfer log."""
 
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.jobs import loads, transfers
-from ledgerloom.jobs.audit import last_id, log_requests
+from ledgerloom.jobs.audit import log_requests
+from ledgerloom.jobs.log_archive import archive_logs
 from ledgerloom.operators import logs
-from ledgerloom.plans.defaults import REPORT_DATE, workbench
+from ledgerloom.plans.defaults import ARCHIVE_CUTOFF, REPORT_DATE, workbench
 from ledgerloom.sources.ledger import read_table
 from ledgerloom.sources.report_files import is_quoted_dialect
 
@@ -21,7 +22,7 @@ def log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the pending messages to a copy of the load log, and return the new rows as stored."""
     warehouse, ledger = workbench(spark, data_dir)
     warehouse.load_log.append(ledger.table("lg_messages"))
-    stored_before = last_id(warehouse.load_log, "record_id")
+    stored_before = warehouse.load_log.last_id()
     pieces = log_requests(warehouse, ledger.table("lg_pending"))
     appended = warehouse.load_log.read().where(f"record_id > {stored_before}")
     return pieces.join(appended.select("record_id", "message", "message_type"), "record_id")
@@ -40,7 +41,7 @@ def transfer_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the plain report files and export the result, and return what that logged."""
     warehouse, ledger = workbench(spark, data_dir)
     warehouse.transfer_log.append(ledger.table("import_export_logs"))
-    stored_before = last_id(warehouse.transfer_log, "log_id")
+    stored_before = warehouse.transfer_log.last_id()
     transfers.import_report_files(warehouse, ledger.table("f101_files").where(~is_quoted_dialect()))
     path = warehouse.path("exports/imported_reports")
     transfers.export_csv(warehouse, warehouse.imported_reports.read(), path)
@@ -48,6 +49,26 @@ def transfer_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     return appended.select("log_id", "file_id", "message")
 
 
+def log_archive(spark: SparkSession, data_dir: str, cutoff: date = ARCHIVE_CUTOFF) -> DataFrame:
+    """Archive what copies of both logs hold from before a day, and return all rows as stored."""
+    warehouse, ledger = workbench(spark, data_dir)
+    time_of = {warehouse.load_log: "date_time", warehouse.transfer_log: "log_time"}
+    for log in time_of:
+        log.append(ledger.table(log.name))
+    archive_logs(warehouse, datetime.combine(cutoff, time.min))
+    load_rows, transfer_rows = (
+        log.history().selectExpr(
+            f"'{log.name}' AS log_name",
+            f"{log.id_column} AS entry_id",
+            f"{logged_at} AS logged_at",
+            "message",
+            "archive_month",
+        )
+        for log, logged_at in time_of.items()
+    )
+    return load_rows.union(transfer_rows)
+
+
 def load_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per load in the stored log, with its date, duration, row count and outcome."""
     steps = logs.load_steps(read_table(spark, data_dir, "lg_messages"))
@@ -57,7 +78,7 @@ def load_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_turnover_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that were never loaded, or got postings after their last load, by the stored log."""
     postings = read_table(spark, data_dir, "ft_posting_f")
-    return logs.stale_days(load_run_history(spark, data_dir), postings)
+    return logs.stale_days(read_table(spark, data_dir, "lg_messages"), postings)
 
 
 def log_message_reassembly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,18 @@ TRANSFER_AUDIT_TRAIL = f"""
     FROM events
 """
 
+LOG_ARCHIVE = """
+    SELECT log_name, entry_id, logged_at, message,
+           if(ended_at < '2018-02-01', date_trunc('month', ended_at)::DATE, NULL) AS archive_month
+    FROM (
+        SELECT 'lg_messages', record_id, date_time, message,
+               max(date_time) OVER (PARTITION BY pid, backend_start)
+        FROM lg_messages
+        UNION ALL
+        SELECT 'import_export_logs', log_id, log_time, message, log_time FROM import_export_logs
+    ) entries(log_name, entry_id, logged_at, message, ended_at)
+"""
+
 # One row per load: its first row, its first end, and whether it logged the insert.
 LOADS = """(
     WITH steps AS (
@@ -76,7 +88,11 @@ LOAD_RUN_HISTORY = rf"""
 """
 
 STALE_TURNOVER_DAYS = f"""
-    WITH completed AS (FROM ({LOAD_RUN_HISTORY}) WHERE status = 'completed'), judged AS (
+    WITH completed AS (
+        FROM ({LOAD_RUN_HISTORY})
+        ANTI JOIN (FROM lg_messages WHERE application_name LIKE '% loading dm_f101_round_f')
+        USING (record_id) WHERE status = 'completed'
+    ), judged AS (
         SELECT oper_date::DATE AS on_date, entered_at,
                if(EXISTS (FROM completed WHERE load_date = oper_date::DATE),
                   'outdated', 'never_loaded') AS finding,

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.jobs import transfers
 from ledgerloom.jobs.maintenance import recompute_closings
 from ledgerloom.operators import editions
-from ledgerloom.operators.joins import rows_not_in
+from ledgerloom.operators.joins import broadcast_if_small, rows_not_in
+from ledgerloom.operators.report_controls import line_findings
 from ledgerloom.operators.trial_balance import CLOSINGS, covers_month
 from ledgerloom.plans.defaults import BRANCH_MONTH
 from ledgerloom.schemas import IMPORTED_REPORT, REPORT, TEXT, conform, schema_of
-from ledgerloom.sources.ledger import read_table
+from ledgerloom.scratch import materialize
+from ledgerloom.sources.ledger import Ledger, read_table
 from ledgerloom.sources.report_files import CheckedFiles, check_files, is_quoted_dialect
 from ledgerloom.sources.tables import Partitioning
 from ledgerloom.sources.warehouse import Warehouse
@@ -25,6 +27,12 @@ def report_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("file_id", "status", "first_bad_line", "data_lines")
 
 
+def report_line_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each branch must correct in the lines of its accepted files, in all editions."""
+    chart = Ledger.from_parquet(spark, data_dir).chart
+    return line_findings(_checked(spark, data_dir).accepted, chart)
+
+
 def report_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the files in the plain dialect, each wholly or not at all, and return the table."""
     warehouse = Warehouse.in_scratch(spark)
@@ -111,4 +119,5 @@ def _checked(spark: SparkSession, data_dir: str) -> CheckedFiles:
 
 def _marked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _checked(spark, data_dir).accepted_with_headers
-    return editions.mark_editions(lines).where("line_no > 1")
+    marks = broadcast_if_small(materialize(editions.edition_marks(lines)))
+    return editions.mark_editions(lines, marks).where("line_no > 1")

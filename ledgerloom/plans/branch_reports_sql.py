@@ -145,3 +145,24 @@ RECOMPUTE_STORED_COLUMNS = f"""
         FROM accepted
     ) r
 """
+
+_IN_CHART = """
+    FROM md_ledger_account_s c
+    WHERE c.ledger_account::VARCHAR = r.ledger_account AND r.to_date BETWEEN start_date AND end_date
+"""
+
+REPORT_LINE_CONTROLS = f"""
+    {PARSED_FILES}
+    SELECT file_id, line_no, 'period' AS finding FROM accepted
+    WHERE (from_date = date_trunc('month', to_date) AND to_date = last_day(to_date)) IS NOT TRUE
+    UNION ALL SELECT file_id, line_no, 'ledger_account' FROM accepted r
+    WHERE NOT EXISTS ({_IN_CHART})
+    UNION ALL SELECT file_id, line_no, 'chapter' FROM accepted r
+    WHERE EXISTS ({_IN_CHART}) AND NOT EXISTS ({_IN_CHART} AND {same("c", "r", ["chapter"])})
+    UNION ALL SELECT file_id, line_no, 'characteristic' FROM accepted
+    WHERE coalesce(characteristic, '') NOT IN ('A', 'P')
+    UNION ALL SELECT file_id, line_no, 'repeated' FROM accepted r
+    WHERE EXISTS (FROM accepted e WHERE e.line_no < r.line_no
+                  AND {same("e", "r", ["file_id", *REPORT_PERIOD, *REPORT_LINE])})
+    UNION ALL SELECT file_id, line_no, 'closing' FROM ({RECOMPUTE_STORED_COLUMNS}) WHERE changed
+"""

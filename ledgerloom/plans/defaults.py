@@ -17,6 +17,9 @@ INSPECTION_DAY = date(2018, 1, 16)
 QUARTER_START = date(2017, 12, 1)
 QUARTER_END = date(2018, 2, 28)
 
+# Log entries from before this day belong in the archive.
+ARCHIVE_CUTOFF = date(2018, 2, 1)
+
 # A month for which branches have sent reports.
 BRANCH_MONTH = date(2017, 9, 1)
 

@@ -2,10 +2,13 @@
 
 from pyspark.sql.types import StructField, StructType
 
+from ledgerloom.operators.postings import EXTREMES
+from ledgerloom.plans.audit_sql import LOAD_AUDIT_TRAIL
 from ledgerloom.plans.branch_reports_sql import REPORT_CSV_IMPORT
 from ledgerloom.plans.reports_sql import TRIAL_BALANCE
-from ledgerloom.plans.turnover_sql import POSTING_MIN_MAX
-from ledgerloom.schemas import ACCOUNTS, MONEY, REPORT, TEXT
+from ledgerloom.plans.shared_sql import each
+from ledgerloom.plans.turnover_sql import ACCOUNT_TURNOVER_RANGE, POSTING_MIN_MAX
+from ledgerloom.schemas import ACCOUNTS, BIGINT, DATE, MONEY, REPORT, TEXT, schema_of
 
 
 def _csv_field(field: StructField) -> str:
@@ -20,11 +23,24 @@ def _csv_field(field: StructField) -> str:
     return f"{name}::VARCHAR"
 
 
+def _csv_record(schema: StructType) -> str:
+    return " || ',' || ".join(f"coalesce({_csv_field(field)}, '')" for field in schema)
+
+
+def _csv_file(name: str, query: str, schema: StructType) -> str:
+    order = each("{} NULLS FIRST", schema.names)
+    return f"""
+        SELECT '{name}' AS file_name, 1 AS record_no, '{",".join(schema.names)}' AS csv_record
+        UNION ALL
+        SELECT '{name}', 1 + row_number() OVER (ORDER BY {order}), {_csv_record(schema)}
+        FROM ({query}) named({each("{}", schema.names)})
+    """
+
+
 def _csv_records(query: str, schema: StructType) -> str:
-    record = " || ',' || ".join(f"coalesce({_csv_field(field)}, '')" for field in schema)
     return f"""
         SELECT '{",".join(schema.names)}' AS csv_record, true AS is_header
-        UNION ALL SELECT {record}, false FROM ({query})
+        UNION ALL SELECT {_csv_record(schema)}, false FROM ({query})
     """
 
 
@@ -39,6 +55,29 @@ PARAMETERIZED_QUERY = """
 
 PARAMETERIZED_QUERY_EXPORT = PARAMETERIZED_QUERY
 
+_TURNOVER_BY_DAY = f"""
+    SELECT on_date, count(*), sum(credit_amount_rub), sum(debet_amount_rub)
+    FROM ({ACCOUNT_TURNOVER_RANGE}) GROUP BY ALL
+"""
+_NINE_TRANSFER_ROWS = """
+    SELECT range, if(range % 2 = 1, 'Starting export operation', 'Export operation completed')
+    FROM range(1, 10)
+"""
+_EXTREMES = schema_of(transaction_date=DATE, **dict.fromkeys(EXTREMES, MONEY))
+_DAY_TOTALS = schema_of(
+    on_date=DATE, accounts=BIGINT, credit_amount_rub=MONEY, debet_amount_rub=MONEY
+)
+
+WAREHOUSE_QUERY_EXPORT = " UNION ALL ".join(
+    [
+        _csv_file("report.csv", TRIAL_BALANCE, REPORT),
+        _csv_file("extremes.csv", POSTING_MIN_MAX, _EXTREMES),
+        _csv_file("turnover.csv", _TURNOVER_BY_DAY, _DAY_TOTALS),
+        _csv_file("loads.csv", LOAD_AUDIT_TRAIL, schema_of(record_id=BIGINT, message=TEXT)),
+        _csv_file("transfers.csv", _NINE_TRANSFER_ROWS, schema_of(log_id=BIGINT, message=TEXT)),
+    ]
+)
+
 REPORT_CSV_EXPORT = _csv_records(TRIAL_BALANCE, REPORT)
 
 ACCOUNT_CSV_EXPORT = _csv_records("FROM md_account_d", ACCOUNTS)

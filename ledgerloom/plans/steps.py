@@ -15,7 +15,7 @@ from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.operators.postings import daily_sums, dated_legs, extreme_columns, legs
 from ledgerloom.operators.trial_balance import is_domestic, monthly_facts, reported_accounts
 from ledgerloom.operators.turnover import account_turnover
-from ledgerloom.operators.valuation import with_valid_rates
+from ledgerloom.operators.valuation import AccountJoins, with_valid_rates
 from ledgerloom.operators.versions import END, START, join_valid, started_in_month_of, valid_on
 from ledgerloom.plans.defaults import REPORT_DATE
 from ledgerloom.schemas import REPORT_LINE
@@ -44,7 +44,7 @@ def credits_then_debits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def postings_of_day(spark: SparkSession, data_dir: str, day: date = REPORT_DATE) -> DataFrame:
     """The postings of one calendar day, at any time."""
-    return Ledger.from_parquet(spark, data_dir).postings.where(on_days("oper_date", [day]))
+    return Ledger.from_parquet(spark, data_dir).postings_on([day])
 
 
 def valid_account_versions(
@@ -194,7 +194,7 @@ def _accounts_on(ledger: Ledger, day: date) -> DataFrame:
 
 def _legs_on_accounts(ledger: Ledger) -> DataFrame:
     own = dated_legs(ledger.postings).select("posting_id", "side", "on_date", "account_rk")
-    return join_valid(own, ledger.accounts.drop("account_number"), "account_rk")
+    return AccountJoins(ledger).valid(own, ledger.accounts.drop("account_number"))
 
 
 def _prior_balances(ledger: Ledger, day: date) -> DataFrame:

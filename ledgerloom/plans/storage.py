@@ -5,9 +5,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.functions.days import days_of_month
+from ledgerloom.functions.days import ONE_DAY, days_of_month, month_end
 from ledgerloom.jobs import loads, maintenance
 from ledgerloom.operators import corrections
+from ledgerloom.operators.postings import entered_before
 from ledgerloom.operators.versions import compact
 from ledgerloom.plans.defaults import REPORT_DATE, workbench
 from ledgerloom.rules import CORRECTED
@@ -76,11 +77,27 @@ def reports_with_one_month_redated(
     return warehouse.report.read()
 
 
+def report_only_rebuild(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """Load both marts as known at a month's end, then rebuild its report from fixed balances.
+
+    The turnover mart stays as it is, so postings that were entered later do not show.
+    """
+    warehouse, ledger = workbench(spark, data_dir)
+    known = ledger.postings.where(entered_before(month_end(report_date) + ONE_DAY))
+    loads.load_history(warehouse, ledger.with_postings(known))
+    fixes = corrections.winning_fixes(corrections.checked_fixes(ledger.table("stg_balance_fixes")))
+    fixed = ledger.with_table("ft_balance_f", corrections.fixed_balances(ledger.balances, fixes))
+    loads.load_reports(warehouse, fixed, [report_date])
+    return warehouse.report.read()
+
+
 def account_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the account change feed into a stored copy of the account versions, and return it."""
     warehouse, ledger = workbench(spark, data_dir)
     history = maintenance.account_history(warehouse)
-    history.append(ledger.accounts)
+    history.add(ledger.accounts, history.next_batch_id())
     maintenance.merge_account_changes(warehouse, ledger.table("stg_account_changes"))
     return history.read()
 

@@ -2,7 +2,12 @@
 
 from ledgerloom.plans.reports_sql import MID_JANUARY, MONTH_ENDS, stored_report
 from ledgerloom.plans.shared_sql import MERGED_ACCOUNTS, date_text, each, number_text, same, valid
-from ledgerloom.plans.turnover_sql import ACCOUNT_TURNOVER_DAILY, ACCOUNT_TURNOVER_RANGE, turnover
+from ledgerloom.plans.turnover_sql import (
+    ACCOUNT_TURNOVER_DAILY,
+    ACCOUNT_TURNOVER_RANGE,
+    ENTERED_IN_TIME,
+    turnover,
+)
 from ledgerloom.rules import CORRECTED
 from ledgerloom.schemas import ACCOUNT_ATTRIBUTES, LEDGER_TABLES
 
@@ -72,3 +77,12 @@ BALANCE_SNAPSHOT_UPSERT = f"""
     UNION ALL
     SELECT *, NULL, 'kept' FROM ft_balance_f ANTI JOIN fixes USING (on_date, account_rk)
 """
+
+REPORT_ONLY_REBUILD = f"""
+    WITH known AS {ENTERED_IN_TIME}, fixed AS ({BALANCE_SNAPSHOT_UPSERT})
+    FROM (
+        WITH ft_posting_f AS (FROM known)
+        FROM ({stored_report(MONTH_ENDS)}) WHERE from_date <> '2018-01-01'
+        UNION ALL (WITH ft_balance_f AS (FROM fixed) {stored_report(MID_JANUARY)})
+    )
+"""

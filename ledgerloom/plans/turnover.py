@@ -13,6 +13,7 @@ from ledgerloom.plans.defaults import INSPECTION_DAY, REPORT_DATE, workbench
 from ledgerloom.rules import CORRECTED, Rules
 from ledgerloom.schemas import TURNOVER
 from ledgerloom.scratch import materialize
+from ledgerloom.sources.catalog import run_query
 from ledgerloom.sources.ledger import Ledger
 
 
@@ -80,32 +81,24 @@ def fx_convert_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posting_min_max(spark: SparkSession, data_dir: str, day: date = INSPECTION_DAY) -> DataFrame:
     """The smallest and largest credit and debit of one day; always exactly one row."""
-    return postings.extremes_on(Ledger.from_parquet(spark, data_dir).postings, [day])
+    return postings.extremes_on(Ledger.from_parquet(spark, data_dir).postings_on([day]), [day])
 
 
 def posting_min_max_from_sql(
     spark: SparkSession, data_dir: str, day: date = INSPECTION_DAY
 ) -> DataFrame:
     """One day's extremes, through the SQL table function."""
-    postings.register_extremes_function(Ledger.from_parquet(spark, data_dir).postings)
-    return spark.sql("SELECT * FROM min_max_info(:day)", args={"day": day})
+    text = "SELECT * FROM min_max_info(:day)"
+    return run_query(spark, Ledger.from_parquet(spark, data_dir), text, day=day)
 
 
 def posting_min_max_function(
     spark: SparkSession, data_dir: str, month: date = REPORT_DATE
 ) -> DataFrame:
-    """The SQL table function applied to every day of a month, which Spark plans as one scan."""
+    """The extremes of every day of a month, through the SQL table function for a range."""
+    text = "SELECT * FROM min_max_between(:first, :last)"
     ledger = Ledger.from_parquet(spark, data_dir)
-    postings.register_extremes_function(ledger.postings)
-    # Days that come from a join are not pushed to the scan, so this twin reads only the month.
-    in_month = ledger.postings.where(on_days("oper_date", days_of_month(month)))
-    postings.register_extremes_function(in_month, "min_max_in_month")
-    return spark.sql(
-        """SELECT extremes.*
-           FROM explode(sequence(:first, :last)) AS days(day),
-                LATERAL min_max_in_month(day) AS extremes""",
-        args={"first": month_start(month), "last": month_end(month)},
-    )
+    return run_query(spark, ledger, text, first=month_start(month), last=month_end(month))
 
 
 def distinct_posting_dates(spark: SparkSession, data_dir: str) -> DataFrame:

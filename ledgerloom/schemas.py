@@ -65,6 +65,10 @@ POSTINGS = schema_of(
     debet_amount=MONEY,
     entered_at=TIME,
 )
+
+# Postings may lie in folders named "day=YYYY-MM-DD" after the day of their ``oper_date``.
+DAY_FOLDER = "day"
+
 BALANCES = schema_of(on_date=DATE, account_rk=BIGINT, balance_out=MONEY)
 ACCOUNTS = schema_of(account_rk=BIGINT, **ACCOUNT_ATTRIBUTES, **VALIDITY)
 CURRENCIES = schema_of(currency_rk=BIGINT, currency_code=TEXT, **VALIDITY)
@@ -93,6 +97,7 @@ LOAD_LOG = schema_of(
 LOG_REQUESTS = schema_of(request_id=BIGINT, message=TEXT, message_type=INT)
 TRANSFER_LOG = schema_of(log_id=BIGINT, log_time=TIME, message=TEXT)
 
+TURNOVER_MART = "dm_account_turnover_f"
 TURNOVER_AMOUNTS = ("credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub")
 TURNOVER = schema_of(on_date=DATE, account_rk=BIGINT, **dict.fromkeys(TURNOVER_AMOUNTS, MONEY))
 

@@ -1,7 +1,7 @@
 """Spark session set-up, and small helpers that work on any session."""
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 # Spark judges skew by compressed size, and one account's rows compress well; hence the low marks.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
+    # Writing many partitions or parsing files is costly even on few bytes, so use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
@@ -48,9 +50,9 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
-def on_every_core(spark: SparkSession) -> AbstractContextManager[None]:
-    """Keep small shuffles from shrinking to one task, for work that is costly even on few bytes."""
-    return setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session wants after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -1,9 +1,11 @@
 """SQL access: catalog tables for sources and marts, empty clones, and caller-written queries."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.operators.postings import EXTREMES_FUNCTIONS, register_extremes_functions
 from ledgerloom.schemas import INPUT_TABLES, INT, LEDGER_TABLES, TEXT, schema_of
 from ledgerloom.session import small_frame
 from ledgerloom.sources.folders import absolute
@@ -61,15 +63,22 @@ def list_columns(spark: SparkSession, tables: Iterable[str]) -> DataFrame:
     return small_frame(spark, rows, COLUMN_LIST)
 
 
-def run_query(spark: SparkSession, ledger: Ledger, text: str, **values) -> DataFrame:
-    """Run a query over the ledger's tables, binding ``values`` to its ``:name`` markers.
+def run_query(
+    spark: SparkSession, ledger: Ledger, text: str, warehouse: Warehouse | None = None, **values
+) -> DataFrame:
+    """Run a query, binding ``values`` to its ``:name`` markers.
 
-    Values are never spliced into the text, so they cannot change what the query does. The tables
-    it names become temporary views of the session.
+    It may name the ledger's tables, the extremes functions, and the marts and logs of ``warehouse``
+    as they are stored now; those logs then hide the input tables of the same names. What it names
+    becomes temporary views of the session. Values are never spliced into the text, so they cannot
+    change what the query does.
     """
-    for name in INPUT_TABLES:
-        if name in text.lower():
-            ledger.table(name).createOrReplaceTempView(name)
+    named = set(re.findall(r"\w+", text.lower()))
+    own = {table.name: table for table in warehouse.tables()} if warehouse else {}
+    for name in named & (own.keys() | INPUT_TABLES.keys()):
+        (own[name].read() if name in own else ledger.table(name)).createOrReplaceTempView(name)
+    if not named.isdisjoint(EXTREMES_FUNCTIONS):
+        register_extremes_functions(ledger.stored("ft_posting_f"))
     return spark.sql(text, args=values)
 
 

@@ -1,46 +1,82 @@
 """The CSV exchange format: UTF-8, a header, CRLF line ends, quotes only where needed.
 
-An export is a folder of part files that are written and read in parallel. Null and empty text are
-both written as an empty field and both come back as null.
+An export is a folder of part files that are written and read in parallel, or one named file. Text
+is written byte for byte. Null and empty text are both an empty field and both come back as null.
 """
 
+import csv
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.types import StructField, StructType
 
 from ledgerloom.functions.text import read_date, read_money
 from ledgerloom.schemas import DATE, MONEY, TEXT, conform, quoted, schema_of
-from ledgerloom.sources.folders import entries
-
-_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
-_WRITING = {
-    **_DIALECT,
-    "lineSep": "\r\n",
-    "maxRecordsPerFile": 1_000_000,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-}
-_READING = {**_DIALECT, "enforceSchema": False, "mode": "FAILFAST"}
+from ledgerloom.scratch import Scratch
+from ledgerloom.session import small_frame
+from ledgerloom.sources.folders import data_entries, entries, name_parts, write_file
+
+RECORDS_PER_FILE = 1_000_000
 
-_PART_OF_AN_EXPORT = re.compile(r"\.?(part-.*\.csv|_SUCCESS|_temporary)(\.crc)?")
-_RECORD = r'((?:[^"\r]++|"[^"]*+")*+)\r\n'
+_RECORD_END = "\r\n"
+_READING = {"encoding": "UTF-8", "escape": '"', "mode": "FAILFAST"}
+_PART_OF_AN_EXPORT = re.compile(r"\.?(part-.*\.(csv|txt)|_SUCCESS|_temporary)(\.crc)?")
+
+# How values become text where a plain cast will not do. CSV has no form for the second group of
+# types, so those are read back as the text that was written.
+_TIME_FORMS = {
+    T.TimestampNTZType: "rpad(string({0}) || if(contains(string({0}), '.'), '', '.'), 26, '0')",
+    T.TimestampType: "date_format({}, 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX')",
+}
+_TEXT_FORMS = {
+    **dict.fromkeys((T.ArrayType, T.MapType, T.StructType, T.VariantType), "to_json({})"),
+    **dict.fromkeys((T.StringType, T.NullType, T.CalendarIntervalType), "string({})"),
+    T.BinaryType: "hex({})",
+}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str) -> StructType:
     """Export ``rows`` to the folder ``path``, with a header in every file.
 
-    An earlier export there is replaced. A path that holds anything else is refused.
+    An earlier export there is replaced, and a path that holds anything else is refused. Returns the
+    schema with which ``read_export`` reads it back.
     """
-    foreign = [n for n in entries(rows.sparkSession, path) if not _PART_OF_AN_EXPORT.fullmatch(n)]
+    spark, header, seen = rows.sparkSession, _header(rows.columns), Observation()
+    foreign = [name for name in entries(spark, path) if not _PART_OF_AN_EXPORT.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]!r}, so it is not an earlier export")
-    # A lone empty field would make a blank line, which readers skip.
-    empty = '""' if len(rows.columns) == 1 else ""
-    rows.write.mode("overwrite").options(**_WRITING, emptyValue=empty, nullValue=empty).csv(path)
+
+    def write(lines: DataFrame) -> None:
+        writer = lines.write.mode("overwrite").option("maxRecordsPerFile", RECORDS_PER_FILE)
+        writer.text(path, "none", _RECORD_END)
+
+    # The low 33 bits of the id count the rows of a task.
+    opens_file = F.monotonically_increasing_id() % 2**33 % RECORDS_PER_FILE == 0
+    lead = F.when(opens_file, header + _RECORD_END).otherwise("")
+    write(_records(rows).select(F.concat(lead, "record")).observe(seen, F.count("*").alias("rows")))
+    if not seen.get["rows"]:
+        write(small_frame(spark, [(header,)], schema_of(record=TEXT)).coalesce(1))
+    name_parts(spark, path, ".csv")
+    return _as_exported(rows.schema)
+
+
+def write_csv_file(rows: DataFrame, path: str) -> StructType:
+    """Like ``write_csv``, but into the one file ``path``, in the order of ``rows``.
+
+    The records are computed in parallel and an earlier file is replaced only then. Joining them is
+    a single stream of bytes, so large results belong in a folder.
+    """
+    spark = rows.sparkSession
+    with Scratch(spark) as scratch:
+        folder = scratch.new_path()
+        _records(rows).write.text(folder, "none", _RECORD_END)
+        names = sorted(data_entries(spark, folder), key=lambda name: (int(name.split("-")[1]), name))
+        header = (_header(rows.columns) + _RECORD_END).encode()
+        write_file(spark, path, header, followed_by=[f"{folder}/{name}" for name in names])
+    return _as_exported(rows.schema)
 
 
 def read_csv(
@@ -49,34 +85,111 @@ def read_csv(
     """Read a file, or a folder of files with equal headers, into ``schema`` by header name.
 
     Columns that the header lacks are null. An unknown name, a line of the wrong length or a value
-    that does not fit its type fails the read. ``line_breaks`` says whether fields may hold any; a
-    file is then read by one task. By default they may if the schema has a text column.
+    that does not fit its type fails the read. ``line_breaks`` says whether any field holds one; a
+    file is then put together by one task. By default a first pass finds out.
     """
-    if line_breaks is None:
-        line_breaks = any(field.dataType == TEXT for field in schema)
-    texts = spark.read.options(**_READING, multiLine=line_breaks).csv(path)
+    texts = _texts(spark, path, schema, line_breaks, check_headers=True)
     named = conform(texts, schema_of(**dict.fromkeys(schema.names, TEXT)))
-    return named.selectExpr(*map(_typed, schema))
+    return named.selectExpr(*(_typed(quoted(field.name), field) for field in schema))
+
+
+def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read an export back by the position of its columns, whose names may repeat."""
+    texts = _by_position(_texts(spark, path, schema, None, check_headers=False))
+    return texts.selectExpr(*map(_typed, texts.columns, schema))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """An export as it lies on disk: each ``csv_record``, with the repeated header given once."""
-    files = spark.read.text(path, wholetext=True)
-    records = files.select(
-        F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD))).alias("place", "csv_record")
-    ).selectExpr("csv_record", "place = 0 AS is_header")
+    records = numbered_records(spark, path).selectExpr("csv_record", "record_no = 1 AS is_header")
     return records.where("is_header").distinct().union(records.where("NOT is_header"))
 
 
-def _typed(field: StructField) -> str:
+def numbered_records(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's records without their line ends: ``file_name``, ``record_no``, ``csv_record``.
+
+    A line goes on in the next one while the file has had an odd number of double quotes.
+    """
+    in_file = Window.partitionBy("file_path").orderBy("file_block_start", "serial")
+    quotes = F.expr("""octet_length(value) - octet_length(replace(value, '"'))""")
+    joined = r"array_join(sort_array(collect_list(struct(line_no, value))).value, '\n')"
+    return (
+        spark.read.text(path, lineSep="\n")
+        .selectExpr("value", "_metadata.*", "monotonically_increasing_id() AS serial")
+        .withColumn("line_no", F.row_number().over(in_file))
+        .withColumn("opens", (F.sum(quotes).over(in_file) - quotes) % 2 == 0)
+        .withColumn("record_no", F.count_if("opens").over(in_file))
+        .groupBy("file_path", "file_name", "record_no")
+        .agg(F.expr(rf"regexp_replace({joined}, r'\r\z', '') AS csv_record"))
+        .drop("file_path")
+    )
+
+
+def _by_position(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(f"_{place}" for place in range(len(rows.columns))))
+
+
+def _as_exported(schema: StructType) -> StructType:
+    kinds = (TEXT if type(field.dataType) in _TEXT_FORMS else field.dataType for field in schema)
+    return StructType(list(map(StructField, schema.names, kinds)))
+
+
+def _header(names: Sequence[str]) -> str:
+    needs_quotes = re.compile(r'[,"\r\n]|^\s*$').search
+    return ",".join('"' + n.replace('"', '""') + '"' if needs_quotes(n) else n for n in names)
+
+
+def _records(rows: DataFrame) -> DataFrame:
+    numbered = _by_position(rows)
+    fields = ", ".join(f"coalesce({_field(field)}, '')" for field in numbered.schema)
+    record = f"concat_ws(',', {fields})"
+    if len(rows.columns) == 1:
+        # A lone blank field would make a blank line, which readers skip.
+        record = rf"""regexp_replace({record}, r'\A[\x00-\x20]*\z', '"$0"')"""
+    return numbered.selectExpr(f"{record} AS record")
+
+
+def _field(field: StructField) -> str:
+    name, kind = field.name, type(field.dataType)
+    if kind in _TEXT_FORMS:
+        text = _TEXT_FORMS[kind].format(name)
+        return rf"""if({text} RLIKE '[,"\r\n]', '"' || replace({text}, '"', '""') || '"', {text})"""
+    if kind is T.DecimalType and field.dataType.scale > 6:
+        # Amounts below a millionth take exponent form, such as 0E-8.
+        tiny = f"if({name} = 0, '0E-{field.dataType.scale}', to_csv(struct({name})))"
+        return f"if(abs({name}) < 0.000001, {tiny}, string({name}))"
+    return _TIME_FORMS.get(kind, "string({})").format(name)
+
+
+def _texts(
+    spark: SparkSession, path: str, schema: StructType, breaks: bool | None, check_headers: bool
+) -> DataFrame:
+    """The fields of the files as text, under the names in their header."""
+    if breaks is None and any(field.dataType == TEXT for field in schema):
+        unclosed = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+        breaks = spark.read.text(path).where(unclosed).count() > 0
+    if not breaks:
+        return spark.read.csv(path, header=True, enforceSchema=not check_headers, **_READING)
+    # Spark's own reader for such files would change the line ends inside values.
+    records = numbered_records(spark, path)
+    headers = records.where("record_no = 1").select("csv_record").distinct().take(2)
+    if len(headers) != 1:
+        raise ValueError(f"the files at {path} do not share one header")
+    (names,) = csv.reader(headers[0])
+    layout = ", ".join(f"_{place} string" for place in range(len(names)))
+    parsed = F.inline(F.array(F.from_csv("csv_record", layout, _READING)))
+    return records.where("record_no > 1 AND csv_record <> ''").select(parsed).toDF(*names)
+
+
+def _typed(text: str, field: StructField) -> str:
     name, kind = quoted(field.name), field.dataType.simpleString()
     if field.dataType == TEXT:
-        return name
+        return f"{text} AS {name}"
     if field.dataType == DATE:
-        value = read_date(name)
+        value = read_date(text)
     elif field.dataType == MONEY:
-        value = read_money(name)
+        value = read_money(text)
     else:
-        value = f"try_cast({name} AS {kind})"
-    refusal = f"raise_error(concat('the CSV value \"', {name}, '\" does not fit {kind}'))"
-    return f"CASE WHEN {name} IS NOT NULL THEN coalesce({value}, {refusal}) END AS {name}"
+        value = f"try_cast({text} AS {kind})"
+    refusal = f"raise_error(concat('the CSV value \"', {text}, '\" does not fit {kind}'))"
+    return f"CASE WHEN {text} IS NOT NULL THEN coalesce({value}, {refusal}) END AS {name}"

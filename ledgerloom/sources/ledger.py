@@ -1,12 +1,14 @@
 """The source layer: postings, balance snapshots, versioned dimensions and incoming feeds."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from datetime import date
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
-from ledgerloom.schemas import INPUT_TABLES
+from ledgerloom.functions.days import days_between, on_days
+from ledgerloom.schemas import DATE, DAY_FOLDER, INPUT_TABLES
 from ledgerloom.sources.jdbc import Database
 
 _SPLIT_COLUMNS = {
@@ -23,6 +25,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
+    return _with_folders(spark, data_dir, name).selectExpr(*INPUT_TABLES[name].names)
+
+
+def _with_folders(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
@@ -39,7 +45,8 @@ def as_declared(rows: DataFrame, name: str) -> DataFrame:
         value = f"string({field.name})" if kinds[field.name] in ("float", "double") else field.name
         return f"CAST({value} AS {field.dataType.simpleString()}) AS {field.name}"
 
-    return rows.selectExpr(*(declared(f) for f in INPUT_TABLES[name] if f.name in kinds))
+    wanted = [*INPUT_TABLES[name], StructField(DAY_FOLDER, DATE)]
+    return rows.selectExpr(*(declared(field) for field in wanted if field.name in kinds))
 
 
 class Ledger:
@@ -47,12 +54,12 @@ class Ledger:
 
     def __init__(self, read: Callable[[str], DataFrame]):
         self._read = read
-        self.table = cache(read)
+        self.stored = cache(read)
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> "Ledger":
-        """Tables stored as ``<data_dir>/<name>.parquet``."""
-        return cls(lambda name: read_table(spark, data_dir, name))
+        """Tables stored as ``<data_dir>/<name>.parquet``; postings may lie in folders by day."""
+        return cls(lambda name: _with_folders(spark, data_dir, name))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str) -> "Ledger":
@@ -69,13 +76,30 @@ class Ledger:
 
         return cls(read)
 
+    def table(self, name: str) -> DataFrame:
+        """A table's declared columns, without those that only name its folders."""
+        rows = self.stored(name)
+        others = set(rows.columns).difference(INPUT_TABLES[name].names)
+        return rows.drop(*others) if others else rows
+
+    def postings_on(self, days: Collection[date]) -> DataFrame:
+        """The postings of ``days``. If they lie in folders by day, no other folder is read."""
+        rows = self.stored("ft_posting_f").where(on_days("oper_date", days))
+        if DAY_FOLDER in rows.columns:
+            rows = rows.where(on_days(DAY_FOLDER, days))
+        return self.with_postings(rows).postings
+
+    def postings_between(self, first: date, last: date) -> DataFrame:
+        """Like ``postings_on`` for the days from ``first`` to ``last``."""
+        return self.postings_on(days_between(first, last))
+
     def reopened(self) -> "Ledger":
         """The same tables as they are stored now; an open table keeps its first list of files."""
         return Ledger(self._read)
 
     def with_table(self, name: str, rows: DataFrame) -> "Ledger":
         """The same ledger with other rows in one table."""
-        return Ledger(lambda wanted: rows if wanted == name else self.table(wanted))
+        return Ledger(lambda wanted: rows if wanted == name else self.stored(wanted))
 
     def with_postings(self, postings: DataFrame) -> "Ledger":
         """The same ledger with other postings."""

@@ -3,7 +3,7 @@
 Plain Parquet has no transactions, so a table takes one writer at a time.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from ledgerloom.schemas import DATE, INT, conform
-from ledgerloom.session import on_every_core, small_frame
+from ledgerloom.session import small_frame
 from ledgerloom.sources.folders import data_entries, make_folder
 
 # Spark's name for the partition of rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A tally is exact up to this many different values: the days of over two thousand years.
+_TALLIED_VALUES = 1_000_000
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -41,11 +44,6 @@ class Partitioning:
         """One partition for each month of a date column."""
         return cls("month", DATE, f"trunc({column}, 'month')")
 
-    @classmethod
-    def by_hash(cls, column: str, buckets: int) -> "Partitioning":
-        """A fixed number of partitions, for tables that have no period."""
-        return cls("bucket", INT, f"pmod(hash({column}), {buckets})")
-
     @classmethod
     def whole(cls) -> "Partitioning":
         """A single partition, for small tables that are always replaced as a whole."""
@@ -65,22 +63,20 @@ class Partitioning:
 
 
 def write_partitions(
-    rows: DataFrame, path: str, columns: list[str], mode: str, watched: str
-) -> list[str | None]:
-    """Write ``rows`` by ``columns``, and return the few values that ``watched`` took, as text.
+    rows: DataFrame, path: str, columns: list[str], mode: str, tallied: list[str]
+) -> list[dict[str | None, int]]:
+    """Write ``rows`` by ``columns``, and count them on the way by each expression in ``tallied``.
 
     Rebalancing gives a small partition one file and spreads a large one over many tasks. In
     overwrite mode only partitions that get rows are replaced, and only after every task has
     succeeded, so a failed job leaves the table as it was.
     """
-    seen = Observation()
-    spread = rows.hint("rebalance", columns[0]).observe(
-        seen, F.expr(f"collect_set(struct(string({watched}))) AS partitions")
-    )
+    seen, limits = Observation(), f"{_TALLIED_VALUES}, {_TALLIED_VALUES}"
+    tallies = ", ".join(f"approx_top_k(nvl(string({each}), ''), {limits})" for each in tallied)
+    spread = rows.hint("rebalance", columns[0]).observe(seen, F.expr(f"array({tallies}) tallies"))
     writer = spread.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-    with on_every_core(rows.sparkSession):
-        writer.partitionBy(*columns).parquet(path)
-    return [value for (value,) in seen.get["partitions"]]
+    writer.partitionBy(*columns).parquet(path)
+    return [{value or None: count for value, count in tally} for tally in seen.get["tallies"]]
 
 
 @dataclass(frozen=True)
@@ -127,36 +123,34 @@ class Table:
         else:
             self._write(rows, "append")
 
-    def replace(self, rows: DataFrame, partitions: Iterable = ()) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection = ()) -> dict:
         """Replace the partitions that ``rows`` fall in, and empty the rest of ``partitions``.
 
         ``rows`` may be computed from the table itself. If computing them fails, nothing changes.
+        Returns the number of rows that each of ``partitions`` got.
         """
-        self._replace(rows, self._folders(partitions))
+        written = self._replace(rows, self._folders(partitions))
+        return {value: written.get(self.partitioning.folder(value), 0) for value in partitions}
 
     def replace_all(self, rows: DataFrame) -> None:
         """Like ``replace`` for every stored partition."""
         self._replace(rows, set(data_entries(self.spark, self.path)))
 
-    def row_counts(self, partitions: Iterable) -> dict:
-        """The number of stored rows in each of the given partitions."""
-        counts = dict.fromkeys(partitions, 0)
-        rows = self.partitioning.add_to(self.read(counts))
-        return counts | dict(rows.groupBy(self.partitioning.column).count().collect())
-
     def _folders(self, partitions: Iterable) -> set[str]:
         return {self.partitioning.folder(value) for value in partitions}
 
-    def _write(self, rows: DataFrame, mode: str) -> list:
+    def _write(self, rows: DataFrame, mode: str) -> dict[str, int]:
         stored = self.partitioning.add_to(conform(rows, self.schema))
-        column = self.partitioning.column
-        return write_partitions(stored, self.path, [column], mode, watched=column)
+        columns = [self.partitioning.column]
+        (counts,) = write_partitions(stored, self.path, columns, mode, tallied=columns)
+        return {self.partitioning.folder(value): count for value, count in counts.items()}
 
-    def _replace(self, rows: DataFrame, folders: set[str]) -> None:
+    def _replace(self, rows: DataFrame, folders: set[str]) -> dict[str, int]:
         if self.partitioning is None:
             raise ValueError(f"{self.path} has no partitions, so it can only be appended to")
         outdated = folders.intersection(data_entries(self.spark, self.path))
-        written = self._folders(self._write(rows, "overwrite"))
-        for folder in outdated - written:
+        written = self._write(rows, "overwrite")
+        for folder in outdated.difference(written):
             nothing = small_frame(self.spark, [], self.schema).drop(self.partitioning.column)
             nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        return written

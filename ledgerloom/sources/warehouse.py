@@ -5,31 +5,27 @@ from pyspark.sql.types import StructType
 
 from ledgerloom import schemas
 from ledgerloom.scratch import scratch_path
+from ledgerloom.sources.layers import LayeredTable, Resolver
+from ledgerloom.sources.log_tables import LogTable
 from ledgerloom.sources.tables import Partitioning, Table
 
 
 class Warehouse:
-    """Marts, clones and logs at ``root``, which every executor must be able to reach.
+    """Marts, clones and logs at ``root``, which every executor must be able to reach."""
 
-    Tables without a period are split into ``buckets`` parts, of which an update rewrites those it
-    touches. The number does not limit parallelism, and must stay the same for a given root.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.buckets = buckets
         self.root = str(root).rstrip("/")
         by_day, by_month = Partitioning("on_date"), Partitioning("from_date")
-        self.turnover = self.table("dm_account_turnover_f", schemas.TURNOVER, by_day)
+        self.turnover = self.table(schemas.TURNOVER_MART, schemas.TURNOVER, by_day)
         self.report = self.table("dm_f101_round_f", schemas.REPORT, by_month)
         self.report_clone = self.table("dm_f101_round_f_v2", schemas.REPORT, by_month)
         self.daily_balances = self.table("dm_account_balance_f", schemas.DAILY_BALANCES, by_day)
         self.imported_reports = self.table("imported_reports", schemas.IMPORTED_REPORT)
         self.refused_files = self.table("refused_files", schemas.REFUSED_FILES)
-        self.load_log = self.table("lg_messages", schemas.LOAD_LOG)
-        self.transfer_log = self.table(
-            "import_export_logs", schemas.schema_of(schemas.TRANSFER_LOG, file_id=schemas.BIGINT)
-        )
+        self.load_log = LogTable(spark, self.path("lg_messages"), schemas.LOAD_LOG)
+        transfers = schemas.schema_of(schemas.TRANSFER_LOG, file_id=schemas.BIGINT)
+        self.transfer_log = LogTable(spark, self.path("import_export_logs"), transfers)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -46,14 +42,26 @@ class Warehouse:
         """A table of this warehouse, whether or not it exists yet."""
         return Table(self.spark, self.path(name), schema, partitioning)
 
-    def by_hash(self, column: str) -> Partitioning:
-        """The partitioning for a table that is keyed by ``column`` and has no period."""
-        return Partitioning.by_hash(column, self.buckets)
+    def layered(
+        self,
+        name: str,
+        schema: StructType,
+        resolve: Resolver | None = None,
+        partitioning: Partitioning | None = None,
+    ) -> LayeredTable:
+        """A table of this warehouse that is changed a few rows at a time."""
+        return LayeredTable(self.spark, self.path(name), schema, resolve, partitioning)
 
     def core_tables(self) -> list[Table]:
         """The two marts, the report's clone and the two logs."""
         return [self.turnover, self.report, self.report_clone, self.load_log, self.transfer_log]
 
+    def tables(self) -> list[Table]:
+        """The core tables, and the others that queries may name."""
+        imports = [self.imported_reports, self.refused_files]
+        archives = [self.load_log.archive, self.transfer_log.archive]
+        return [*self.core_tables(), self.daily_balances, *imports, *archives]
+
     def create(self) -> "Warehouse":
         """Create the core tables that are absent."""
         for table in self.core_tables():

@@ -16,42 +16,47 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.schemas import INPUT_TABLES
 from ledgerloom.scratch import scratch_path
-from ledgerloom.sources.folders import data_entries
-from ledgerloom.sources.ledger import read_table, table_path
+from ledgerloom.sources.folders import data_entries, is_file
+from ledgerloom.sources.layers import LayeredTable
+from ledgerloom.sources.ledger import table_path
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.inbox import Inbox
 
 REFRESH_INTERVAL = timedelta(seconds=60)
 
-# The number of batches between two compactions of a job's inboxes.
-COMPACT_EVERY = 64
-
 _FILES_PER_BATCH = 4
 
 
 def read_feed(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files that arrive in a folder."""
+    """A stream of the Parquet files that arrive in a folder, or in any folder below it."""
     # By default Spark would skip a file that is stamped a week earlier than the newest one.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.option("recursiveFileLookup", True).parquet(path)
 
 
-def replay(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
-    """A stream that delivers a stored input table, unchanged, in about ``batches`` batches.
+def split_file(spark: SparkSession, path: str, schema: StructType, parts: int) -> str:
+    """Copy one Parquet file into a scratch folder of about ``parts``, since a batch is whole files."""
+    rows, folder = spark.read.schema(schema).parquet(path), scratch_path(spark, "feed")
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / parts)).parquet(folder)
+    return folder
 
-    A table of many files is streamed where it lies. One of too few is first split into more.
-    """
-    path, wanted = table_path(data_dir, name), batches * _FILES_PER_BATCH
-    files = data_entries(spark, path)
-    if len(files) < wanted or not all(file.endswith(".parquet") for file in files):
-        rows, path = read_table(spark, data_dir, name), scratch_path(spark, "feed")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / wanted)).parquet(path)
-        files = data_entries(spark, path)
-    return read_feed(spark, path, INPUT_TABLES[name], math.ceil(len(files) / batches))
+
+def replay_folder(spark: SparkSession, path: str, schema: StructType, batches: int) -> DataFrame:
+    """A stream of the files in a folder, where they lie, in at most ``batches`` batches."""
+    files = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path).inputFiles()
+    return read_feed(spark, path, schema, math.ceil(len(files) / batches))
+
+
+def replay(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
+    """A stream of a stored input table. A folder is never copied; a lone file is split first."""
+    path, schema = table_path(data_dir, name), INPUT_TABLES[name]
+    if is_file(spark, path):
+        path = split_file(spark, path, schema, batches * _FILES_PER_BATCH)
+    return replay_folder(spark, path, schema, batches)
 
 
 class StreamingJob(ABC):
@@ -63,12 +68,18 @@ class StreamingJob(ABC):
     def __init__(self, warehouse: Warehouse, name: str):
         self.warehouse = warehouse
         self._checkpoint = warehouse.path(f"checkpoints/{name}")
-        self._inboxes: list[Inbox] = []
+        self._layered: list[LayeredTable] = []
+
+    def maintain(self, table: LayeredTable) -> LayeredTable:
+        """Have this job compact ``table`` now and again."""
+        self._layered.append(table)
+        return table
 
     def inbox(self, name: str, schema: StructType, time: str, daily: bool = False) -> Inbox:
-        """Open an inbox in the warehouse, which this job then compacts now and again."""
-        self._inboxes.append(Inbox(self.warehouse, name, schema, time, daily))
-        return self._inboxes[-1]
+        """Open an inbox in the warehouse, which this job maintains."""
+        inbox = Inbox(self.warehouse, name, schema, time, daily)
+        self.maintain(inbox.table)
+        return inbox
 
     @abstractmethod
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -96,7 +107,6 @@ class StreamingJob(ABC):
         return writer.option("checkpointLocation", self._checkpoint).start()
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id and batch_id % COMPACT_EVERY == 0:
-            for inbox in self._inboxes:
-                inbox.compact(before=batch_id)
+        for table in self._layered:
+            table.compact_if_due(batch_id)
         self.handle(batch, batch_id)

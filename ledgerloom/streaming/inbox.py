@@ -8,13 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.functions.days import on_days, week_start
-from ledgerloom.schemas import BIGINT, conform, schema_of
-from ledgerloom.sources.folders import data_entries
-from ledgerloom.sources.tables import Partitioning, Table, write_partitions
+from ledgerloom.schemas import BIGINT, schema_of
+from ledgerloom.sources.tables import Partitioning, Table
 from ledgerloom.sources.warehouse import Warehouse
 
-_BATCH_FOLDER = "batch"
-
 
 def batch_table(warehouse: Warehouse, name: str, schema: StructType) -> Table:
     """A table with one partition per batch, for ``append_once``."""
@@ -39,19 +36,12 @@ class Inbox:
     ):
         self._time = time
         self._daily = daily
-        self._split = Partitioning.by_day(time) if daily else Partitioning.by_week(time)
-        self.table = warehouse.table(name, schema_of(schema, batch_id=BIGINT), self._split)
+        split = Partitioning.by_day(time) if daily else Partitioning.by_week(time)
+        self.table = warehouse.layered(name, schema, partitioning=split)
 
     def land(self, rows: DataFrame, batch_id: int) -> list[date | None]:
         """Store a batch's rows and return their days. A replayed batch overwrites itself."""
-        stamped = conform(rows.withColumn("batch_id", F.lit(batch_id)), self.table.schema)
-        days = write_partitions(
-            self._split.add_to(stamped).withColumn(_BATCH_FOLDER, F.lit(batch_id)),
-            self.table.path,
-            [self._split.column, _BATCH_FOLDER],
-            "overwrite",
-            watched=f"date({self._time})",
-        )
+        days = self.table.add(rows, batch_id, watched=f"date({self._time})")
         return [day and date.fromisoformat(day) for day in days]
 
     def land_unseen(self, rows: DataFrame, batch_id: int, key: str) -> list[date | None]:
@@ -65,23 +55,14 @@ class Inbox:
 
     def read(self, days: Collection[date | None] | None = None) -> DataFrame:
         """The rows of the given days, or of all, with the ``batch_id`` that brought them."""
-        if days is None or self._daily:
-            return self.table.read(days)
-        weeks = {day and week_start(day) for day in days}
-        undated = F.col(self._time).isNull()
-        return self.table.read(weeks).where(undated | on_days(self._time, filter(None, days)))
-
-    def compact(self, before: int) -> None:
-        """Merge the batch folders of each period that has several, so listing them stays cheap.
-
-        Call it ahead of the batch ``before``. What an interrupted attempt at that batch left in
-        those periods is discarded, since the batch is about to store it again.
-        """
-        spark, path = self.table.spark, self.table.path
+        if days is None:
+            return self.table.read(with_batch_id=True)
+        wanted = F.col(self._time).isNull() | on_days(self._time, filter(None, days))
+        return self.table.read(self._periods(days), with_batch_id=True).where(wanted)
 
-        def batches_in(period: str) -> int:
-            return sum(n.startswith(_BATCH_FOLDER) for n in data_entries(spark, f"{path}/{period}"))
+    def landed(self, batch_id: int, days: Collection[date]) -> DataFrame:
+        """The rows that the latest batch brought for the given days."""
+        return self.table.batch(batch_id, self._periods(days)).where(on_days(self._time, days))
 
-        crowded = [period for period in data_entries(spark, path) if batches_in(period) > 1]
-        periods = [folder.partition("=")[2] for folder in crowded]
-        self.table.replace(self.table.read(periods).where(f"batch_id < {before}"), periods)
+    def _periods(self, days: Collection[date | None]) -> Collection[date | None]:
+        return days if self._daily else {day and week_start(day) for day in days}

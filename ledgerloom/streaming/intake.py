@@ -10,7 +10,7 @@ from ledgerloom.functions.days import day_of
 from ledgerloom.operators import corrections
 from ledgerloom.operators.editions import latest_editions
 from ledgerloom.operators.postings import completeness
-from ledgerloom.schemas import BIGINT, INT, TEXT, TIME, schema_of
+from ledgerloom.schemas import INT, TEXT, TIME, schema_of
 from ledgerloom.scratch import Scratch
 from ledgerloom.sources.report_files import check_files, refusals
 from ledgerloom.sources.warehouse import Warehouse
@@ -40,6 +40,10 @@ class PostingIntake(StreamingJob):
         return self.accepted.read().unionByName(self.quarantine.read()).drop("batch_id")
 
 
+def _current_editions(layers: DataFrame) -> DataFrame:
+    return latest_editions(newest_rows(["file_id"])(layers))
+
+
 class ReportIntake(StreamingJob):
     """Keeps the latest accepted edition of each branch report, and records refused files.
 
@@ -50,17 +54,14 @@ class ReportIntake(StreamingJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "report_intake")
         schema = schema_of(schema_of(file_name=TEXT), schemas.IMPORTED_REPORT, sent_at=TIME)
-        self.store = warehouse.table("current_reports", schema, warehouse.by_hash("file_name"))
+        self.store = self.maintain(warehouse.layered("current_reports", schema, _current_editions))
         self.refused = batch_table(warehouse, "refused_arrivals", schemas.REFUSED_FILES)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one batch, rewriting only the buckets that its file names fall in."""
+        """Add the latest editions in one batch; nothing stored is read or rewritten."""
         with Scratch(self.warehouse.spark) as scratch:
             checked = check_files(batch, scratch)
-            stored = self.store.read(self.store.partitioning.values_in(batch))
-            known = stored.where("line_no = 1").select("file_id")
-            arrived = checked.accepted_with_headers.join(known, "file_id", "left_anti")
-            self.store.replace(latest_editions(stored.unionByName(arrived)))
+            self.store.add(latest_editions(checked.accepted_with_headers), batch_id)
             append_once(self.refused, refusals(checked.verdicts), batch_id)
 
     def result(self) -> DataFrame:
@@ -77,28 +78,21 @@ class AccountIntake(StreamingJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "account_intake")
-        buckets = warehouse.by_hash("account_rk")
-        schema = schema_of(account_rk=BIGINT, **schemas.ACCOUNT_ATTRIBUTES, change_id=BIGINT)
-        self.decisions = warehouse.table("deciding_changes", schemas.ACCOUNT_CHANGES, buckets)
-        self.open_accounts = warehouse.table("open_accounts", schema, buckets)
+        schema, resolve = schemas.ACCOUNT_CHANGES, corrections.deciding_changes
+        self.decisions = self.maintain(warehouse.layered("account_states", schema, resolve))
 
     def seed(self, accounts: DataFrame, day: date) -> "AccountIntake":
         """Begin from the account versions in force on ``day``, unless the job has started."""
         if not self.has_started():
-            self._merge(corrections.standing_accounts(accounts, day), None)
+            self.decisions.add(corrections.standing_accounts(accounts, day), -1)
         return self
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one batch. Keeping the greatest change makes a replay harmless."""
+        """Add the deciding changes of one batch; nothing stored is read or rewritten."""
         usable = corrections.checked_changes(batch, latest=None).where("reason IS NULL")
-        self._merge(usable.drop("reason"), self.decisions.partitioning.values_in(usable))
+        self.decisions.add(corrections.deciding_changes(usable), batch_id)
 
     def result(self) -> DataFrame:
         """The open accounts, with the change that last set each."""
-        return self.open_accounts.read()
-
-    def _merge(self, changes: DataFrame, buckets: list | None) -> None:
-        known = self.decisions.read(buckets).unionByName(changes)
-        self.decisions.replace(corrections.deciding_changes(known))
-        still_open = self.decisions.read(buckets).where(F.col("change_type") == corrections.UPDATE)
-        self.open_accounts.replace(still_open.drop("effective_date", "change_type"), buckets or ())
+        still_open = self.decisions.read().where(F.col("change_type") == corrections.UPDATE)
+        return still_open.select("account_rk", *schemas.ACCOUNT_ATTRIBUTES, "change_id")

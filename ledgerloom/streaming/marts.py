@@ -1,28 +1,49 @@
-"""Keeping the turnover mart and the trial balance current while postings arrive."""
+"""Keeping the turnover mart and the trial balance current while postings arrive.
 
-from collections.abc import Iterable
+A run computes a day or a month in full when it first touches it, and again after a dimension has
+changed. From then on a batch revalues only its own accounts and carries the other rows over. Nothing
+is trusted across a restart, so whatever a crash left half done is rebuilt from the inbox.
+"""
+
+from collections.abc import Collection, Iterable
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
-from ledgerloom.functions.days import month_end
-from ledgerloom.jobs.loads import load_reports, store_turnover
+from ledgerloom.functions.days import days_of_month, month_end, month_start, on_days
+from ledgerloom.jobs.loads import store_reports, store_turnover
+from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.operators.postings import daily_sums
+from ledgerloom.operators.trial_balance import MONTH_TURNOVER, month_turnover, movements
 from ledgerloom.operators.turnover import turnover_from_sums
 from ledgerloom.rules import STANDARD, Rules
 from ledgerloom.schemas import BIGINT, DATE, schema_of
+from ledgerloom.scratch import Scratch
 from ledgerloom.sources.ledger import Ledger
+from ledgerloom.sources.tables import Partitioning
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.feeds import StreamingJob
 
 _SUM = DecimalType(33, 8)
 _DAILY_SUMS = schema_of(on_date=DATE, account_rk=BIGINT, credit_amount=_SUM, debet_amount=_SUM)
+_KEY = ["on_date", "account_rk"]
+
+
+class Revision(NamedTuple):
+    """What a batch does to its ``days``: ``revalued`` rows take the place of ``outdated`` ones."""
+
+    days: Collection[date]
+    revalued: DataFrame
+    outdated: DataFrame
+    carried: DataFrame
 
 
 class TurnoverRefresh(StreamingJob):
-    """Rebuilds the turnover of the days that each batch of postings touches.
+    """Brings the turnover of the accounts and days that each batch of postings touches up to date.
 
     Only a batch's exact sums per day and account are kept. They are fewer than its postings, and
     converting their total means that amounts are rounded once, not per batch. A rebuilt day holds
@@ -35,6 +56,8 @@ class TurnoverRefresh(StreamingJob):
         self._ledger = ledger
         self._rules = rules
         self._inbox = self.inbox("inbox_daily_sums", _DAILY_SUMS, "on_date")
+        # For each day that this run has stored, the checksum of the dimensions it was valued with.
+        self._valued_with: dict[date, int] = {}
 
     def seed(self, postings: DataFrame) -> "TurnoverRefresh":
         """Take in the postings from before the feed began, unless the job has already started."""
@@ -47,8 +70,10 @@ class TurnoverRefresh(StreamingJob):
         sums = daily_sums(batch.where("oper_date IS NOT NULL")).drop("legs")
         days = self._inbox.land(sums, batch_id)
         self._ledger = self._ledger.reopened()
-        turnover = turnover_from_sums(self._inbox.read(days), self._ledger, days, self._rules)
-        self._store(turnover, days)
+        checksum = self._dimension_checksum()
+        current = {day for day in days if self._valued_with.pop(day, None) == checksum}
+        self._store(self._revision(batch_id, days, current))
+        self._valued_with |= dict.fromkeys(days, checksum)
 
     def result(self) -> DataFrame:
         """The turnover mart."""
@@ -59,14 +84,34 @@ class TurnoverRefresh(StreamingJob):
             raise RuntimeError("the mart holds turnover that the refresh would lose; seed it first")
         return super()._start(feed, **trigger)
 
-    def _store(self, turnover: DataFrame, days: list[date]) -> None:
-        self.warehouse.turnover.replace(turnover, days)
+    def _dimension_checksum(self) -> int:
+        accounts, rates = (
+            versions.selectExpr("CAST(xxhash64(string(struct(*))) AS decimal(20,0)) AS code")
+            for versions in (self._ledger.accounts, self._ledger.rates)
+        )
+        return int(accounts.union(rates).agg(F.sum("code")).first()[0] or 0)
+
+    def _revision(self, batch_id: int, days: list[date], current: set[date]) -> Revision:
+        """Revalue the batch's own accounts on the ``current`` days, and all accounts on the rest."""
+        mart, rest = self.warehouse.turnover, set(days) - current
+        sums, outdated, carried = self._inbox.read(rest), mart.read(rest), mart.read(current)
+        if current:
+            touched = broadcast_if_small(self._inbox.landed(batch_id, current).select(_KEY))
+            sums = sums.union(self._inbox.read(current).join(touched, _KEY, "left_semi"))
+            outdated = outdated.union(carried.join(touched, _KEY, "left_semi"))
+            carried = carried.join(touched, _KEY, "left_anti")
+        revalued = turnover_from_sums(sums, self._ledger, days, self._rules)
+        return Revision(days, revalued, outdated, carried)
+
+    def _store(self, revision: Revision) -> None:
+        self.warehouse.turnover.replace(revision.revalued.union(revision.carried), revision.days)
 
 
 class TrialBalanceRefresh(TurnoverRefresh):
     """Like ``TurnoverRefresh``, and then rebuilds the touched months' reports, logging each load.
 
-    A month is reported as of its last day unless ``report_dates`` holds another of its days.
+    Reports come from each account's totals for the month, which a batch corrects by the rows it
+    revalues. A month is reported as of its last day unless ``report_dates`` holds another of its days.
     """
 
     def __init__(
@@ -77,14 +122,32 @@ class TrialBalanceRefresh(TurnoverRefresh):
         report_dates: Iterable[date] = (),
     ):
         super().__init__(warehouse, ledger, rules)
-        self._report_dates = {month_end(day): day for day in report_dates}
+        self._report_dates = {month_start(day): day for day in report_dates}
+        self._totals = warehouse.table("month_turnover", MONTH_TURNOVER, Partitioning("from_date"))
+        self._totalled: set[date] = set()
 
     def result(self) -> DataFrame:
         """The report mart."""
         return self.warehouse.report.read()
 
-    def _store(self, turnover: DataFrame, days: list[date]) -> None:
-        store_turnover(self.warehouse, turnover, days)
-        month_ends = sorted({month_end(day) for day in days})
-        report_dates = [self._report_dates.get(last, last) for last in month_ends]
-        load_reports(self.warehouse, self._ledger, report_dates, self._rules)
+    def _store(self, revision: Revision) -> None:
+        months = {month_start(day) for day in revision.days}
+        known, self._totalled = months & self._totalled, self._totalled - months
+        with Scratch(self.warehouse.spark) as scratch:
+            revalued, terms = revision.revalued, self._totals.read(known)
+            if known:
+                signed = revalued.selectExpr("*", "1 AS sign")
+                signed = scratch.save(signed.union(revision.outdated.selectExpr("*", "-1")))
+                revalued = signed.where("sign = 1").drop("sign")
+                terms = terms.union(movements(signed.where(on_days("on_date", _days(known))), "sign"))
+            store_turnover(self.warehouse, revalued.union(revision.carried), revision.days)
+            terms = terms.union(movements(self.warehouse.turnover.read(_days(months - known))))
+            self._totals.replace(month_turnover(terms), months)
+        self._totalled |= months
+        report_dates = [self._report_dates.get(month, month_end(month)) for month in sorted(months)]
+        totals = self._totals.read(months)
+        store_reports(self.warehouse, self._ledger, totals, report_dates, self._rules)
+
+
+def _days(months: Iterable[date]) -> list[date]:
+    return [day for month in months for day in days_of_month(month)]

@@ -19,12 +19,14 @@ from ledgerloom.operators.postings import EXTREMES, dated_legs, extremes_by_day
 from ledgerloom.schemas import BIGINT, DATE, MONEY, POSTINGS, TEXT, TIME, schema_of
 from ledgerloom.scratch import Scratch
 from ledgerloom.session import setting
+from ledgerloom.sources.layers import newest_rows
 from ledgerloom.sources.tables import Partitioning
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.feeds import StreamingJob
 from ledgerloom.streaming.inbox import append_once, batch_table
 
 _EXTREMES = schema_of(transaction_date=DATE, **dict.fromkeys(EXTREMES, MONEY), posting_rows=BIGINT)
+_ACCOUNT_DAY = ("account_rk", "on_date")
 _POSITIONS = schema_of(
     account_rk=BIGINT,
     on_date=DATE,
@@ -78,16 +80,17 @@ class IntradayPositions(StreamingJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "intraday_positions")
         self._inbox = self.inbox("inbox_intraday_positions", POSTINGS, "oper_date")
-        self.table = warehouse.table("intraday_positions", _POSITIONS, Partitioning("on_date"))
+        newest, weekly = newest_rows(_ACCOUNT_DAY), Partitioning.by_week("on_date")
+        self.table = self.maintain(
+            warehouse.layered("intraday_positions", _POSITIONS, newest, weekly)
+        )
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Recompute the account days that one batch touches; a late leg moves all after it."""
-        key = ["account_rk", "on_date"]
         days = self._inbox.land(batch.where("oper_date IS NOT NULL"), batch_id)
-        touched = dated_legs(batch).select(key).dropna().distinct()
-        legs = join_skewed(dated_legs(self._inbox.read(days)), touched, key, "left_semi")
-        untouched = join_skewed(self.table.read(days), touched, key, "left_anti")
-        self.table.replace(untouched.unionByName(intraday.intraday_positions(legs)))
+        touched = dated_legs(batch).select(*_ACCOUNT_DAY).dropna().distinct()
+        legs = join_skewed(dated_legs(self._inbox.read(days)), touched, _ACCOUNT_DAY, "left_semi")
+        self.table.add(intraday.intraday_positions(legs), batch_id)
 
     def result(self) -> DataFrame:
         """One row per account and day with a leg."""

@@ -36,7 +36,7 @@ def small_dir():
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"), buckets=2)
+    return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
 @pytest.fixture

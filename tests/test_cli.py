@@ -5,7 +5,7 @@ import pytest
 from ledgerloom.cli import build_parser, run
 from ledgerloom.schemas import POSTINGS
 from tests.hand_ledger import HAND_TABLES, HAND_TURNOVER
-from tests.support import assert_rows, write_rows, write_tables
+from tests.support import assert_rows, files_of, write_rows, write_tables
 
 
 @pytest.fixture
@@ -15,7 +15,7 @@ def command(spark, warehouse, tmp_path, capsys):
     ]
 
     def call(*arguments):
-        run(spark, build_parser().parse_args([*common, *map(str, arguments)]))
+        run(spark.newSession(), build_parser().parse_args([*common, *map(str, arguments)]))
         return capsys.readouterr().out
 
     return call
@@ -81,6 +81,43 @@ def test_a_plan_by_name(spark, command, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "result")), HAND_TURNOVER)
 
 
+def test_a_plan_honours_or_refuses_a_date_and_corrections(spark, command, tmp_path):
+    command("plan", "account_turnover_daily", "--day", "2018-01-09", "--output", tmp_path / "day")
+    assert_rows(spark.read.parquet(str(tmp_path / "day")), HAND_TURNOVER[:2])
+    command("--any-account-version", "plan", "account_turnover_corrected", "--output", tmp_path / "a")
+    assert_rows(spark.read.parquet(str(tmp_path / "a")), [*HAND_TURNOVER, ("2018-01-10", 3, 5, 5)])
+    with pytest.raises(SystemExit, match="does not take corrections"):
+        command("--opening-once", "plan", "distinct_posting_dates")
+    with pytest.raises(SystemExit, match="does not take --day"):
+        command("plan", "distinct_posting_dates", "--day", "2018-01-09")
+
+
+def test_rebuilding_only_the_report(command, warehouse, tmp_path):
+    command("turnover", "2018-01-09")
+    stored = files_of(warehouse.turnover)
+    # A deliberately broken posting file, which the rebuild must not open.
+    (tmp_path / "in/ft_posting_f.parquet").write_text("broken")
+    command("rebuild-report", "2018-01-15")
+    assert_rows(warehouse.report.read().select("balance_out_total"), [(1000,), (700,), (70,)])
+    assert files_of(warehouse.turnover) == stored
+
+
+def test_marts_logs_and_the_table_function_export_to_a_named_file(command, tmp_path):
+    command("turnover", "2018-01-09", "2018-01-10")
+    expected = {
+        "SELECT day(on_date) d FROM dm_account_turnover_f ORDER BY d DESC": "d 10 10 9 9",
+        "SELECT count(*) AS n FROM lg_messages": "n 8",
+        "SELECT max(log_id) AS n FROM import_export_logs": "n 5",
+        "SELECT max_debit_amount m FROM min_max_info(DATE'2018-01-09')": "m 100.00000000",
+        "SELECT chapter FROM dm_f101_round_f": "chapter",
+    }
+    for query, lines in expected.items():
+        command("export-query", query, tmp_path / "out.csv", "--one-file")
+        assert (tmp_path / "out.csv").read_bytes().decode() == f"{lines} ".replace(" ", "\r\n")
+    command("export-extremes", "2018-01-11", tmp_path / "out.csv", "--one-file")
+    assert records(tmp_path)[1:] == ["2018-01-11,,,,"]
+
+
 def test_a_date_that_does_not_exist_is_refused(command):
     with pytest.raises(SystemExit):
         command("close-month", "2018-02-30")

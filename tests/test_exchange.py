@@ -1,5 +1,6 @@
 """CSV and JDBC exchange. All file contents, also the broken ones, are made up for the tests."""
 
+import csv
 from decimal import Decimal
 
 import pytest
@@ -13,7 +14,8 @@ from ledgerloom.operators.joins import rows_not_in
 from ledgerloom.operators.logs import TRANSFER_MESSAGES
 from ledgerloom.operators.turnover import account_turnover
 from ledgerloom.schemas import BALANCES, BIGINT, DATE, MONEY, REPORT_FILES, TEXT, TIME, schema_of
-from ledgerloom.sources.csv_files import read_csv, write_csv
+from ledgerloom.sources import csv_files
+from ledgerloom.sources.csv_files import read_csv, read_export, read_records, write_csv
 from ledgerloom.sources.jdbc import Database
 from ledgerloom.sources.report_files import check_files
 from tests.hand_ledger import HAND_TURNOVER, hand_ledger
@@ -47,6 +49,38 @@ def test_a_round_trip_loses_nothing(spark, tmp_path, columns):
     assert bag(read_csv(spark, str(tmp_path / "out"), original.schema)) == bag(original)
 
 
+def test_other_readers_get_the_same_text_and_a_header_in_every_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "RECORDS_PER_FILE", 3)
+    texts = [*AWKWARD_TEXTS[:-1], "note", "end\r", '"\r\n"\n\n']
+    original = frame(spark, schema_of(note=TEXT), zip(texts)).repartition(2)
+    write_csv(original, str(tmp_path / "out"))
+    found = []
+    for part in (tmp_path / "out").glob("*.csv"):
+        with part.open(newline="") as file:
+            header, *records = csv.reader(file)
+        assert header == ["note"] and len(records) <= 3
+        found += records
+    assert sorted(found) == sorted([text] for text in texts)
+    assert bag(read_csv(spark, str(tmp_path / "out"), original.schema)) == bag(original)
+    on_disk = read_records(spark, str(tmp_path / "out")).where("NOT is_header").collect()
+    assert sorted(csv.reader(row.csv_record for row in on_disk)) == sorted(found)
+
+
+def test_a_query_exports_whatever_its_columns(spark, warehouse, tmp_path):
+    text = """
+        SELECT b.account_rk, a.account_rk, NULL AS nothing, array(1, 2) AS `a "list"`,
+               named_struct('k', 'v') AS pair, X'0AFF' AS bytes, 0.5D AS half, true AS yes,
+               INTERVAL 36 HOURS AS span, TIMESTAMP'2018-01-01 10:00:00.25' AS moment
+        FROM ft_balance_f b JOIN md_account_d a ON a.account_rk = b.account_rk AND currency_rk = 2
+    """
+    path = str(tmp_path / "out")
+    schema = transfers.export_query(warehouse, hand_ledger(spark), text, path)
+    copy, original = read_export(spark, path, schema), spark.sql(text)
+    assert copy.columns == original.columns
+    as_text = ("[1,2]", '{"k":"v"}', "0AFF")
+    assert list(bag(copy)) == [(2, 2, None, *as_text, *original.first()[6:])]
+
+
 def test_an_export_replaces_an_earlier_one_but_nothing_else(spark, tmp_path):
     path = tmp_path / "out"
     write_csv(spark.range(100), str(path))

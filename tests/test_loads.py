@@ -3,13 +3,14 @@
 import pytest
 from pyspark.errors import ArithmeticException
 
-from ledgerloom import CORRECTED
+from ledgerloom import CORRECTED, Warehouse
 from ledgerloom.jobs import loads
 from ledgerloom.jobs.audit import log_message, log_requests
 from ledgerloom.jobs.month_close import StepFailed, close_month
 from ledgerloom.operators import logs
 from ledgerloom.plans.columns import stamped_requests
 from ledgerloom.schemas import LOG_REQUESTS, POSTINGS, TURNOVER
+from ledgerloom.sources.tables import Table
 from tests.hand_ledger import HAND_TABLES, HAND_TURNOVER, OVERFLOWING_POSTING, hand_ledger
 from tests.support import assert_rows, bag, day, files_of, frame, messages
 
@@ -164,3 +165,25 @@ def test_pending_messages_are_stamped_with_one_current_time(spark, tiny_dir):
     before, stamped = now(), stamped_requests(spark, tiny_dir).collect()
     (stamp,) = {row.date_time for row in stamped}
     assert before <= stamp <= now()
+
+
+def test_a_report_load_does_not_count_as_loading_its_date(spark, warehouse):
+    postings = [*HAND_TABLES["ft_posting_f"], (4, "2018-01-15", 1, 2, 1, 1)]
+    ledger = hand_ledger(spark, ft_posting_f=postings)
+    loads.load_turnover(warehouse, ledger, [NINTH])
+    loads.load_reports(warehouse, ledger, [MID_JANUARY])
+    assert_rows(
+        logs.stale_days(warehouse.load_log.read(), ledger.postings),
+        [(TENTH, "never_loaded", None, 2), (MID_JANUARY, "never_loaded", None, 1)],
+    )
+
+
+def test_a_load_reads_back_neither_its_rows_nor_the_log(spark, warehouse, monkeypatch):
+    log_message(warehouse, "earlier")
+    with monkeypatch.context() as patch:
+        patch.delattr(Table, "read")
+        reopened = Warehouse(spark, warehouse.root)
+        assert loads.load_turnover(reopened, hand_ledger(spark), [NINTH]) == {NINTH: 2}
+    assert_rows(warehouse.load_log.read().select("record_id"), [(n,) for n in range(1, 6)])
+    lag = "max(abs(timestampdiff(MINUTE, date_time, localtimestamp())))"
+    assert warehouse.load_log.read().selectExpr(lag).first()[0] < 5

@@ -55,6 +55,15 @@ def pair_one_by_one(postings):
     return pairs
 
 
+def scattered_families(seed):
+    """Many small families whose gaps lie on both sides of seven days."""
+    random = Random(seed)
+    return [
+        transfer(n, *random.sample((1, 2), 2), hours=24 * random.randrange(60), amount=n % 150)
+        for n in range(1400)
+    ]
+
+
 def crowded_families(seed):
     """Three families in which ties, long queues and expiry at exactly seven days are common."""
     random = Random(seed)
@@ -69,7 +78,9 @@ def crowded_families(seed):
     return rows
 
 
-@pytest.mark.parametrize("rows", [odd_tables(2)["ft_posting_f"], crowded_families(1), []], ids=len)
+@pytest.mark.parametrize(
+    "rows", [odd_tables(2)["ft_posting_f"], crowded_families(1), scattered_families(1), []], ids=len
+)
 def test_reversals_pair_first_in_first_out(spark, thin_slices, monkeypatch, rows):
     monkeypatch.setattr(matching, "_LONGEST_RUN", 2)
     postings = frame(spark, POSTINGS, rows)
@@ -86,6 +97,16 @@ def test_reversed_postings_are_the_originals_of_all_mirror_pairs(spark, rows):
     assert bag(matching.reversed_postings(frame(spark, POSTINGS, rows))) == bag(originals)
 
 
+def test_a_heavy_family_of_timely_reversals_needs_no_sequential_pass(spark, monkeypatch):
+    monkeypatch.delattr(matching, "_paired_in_order")
+    steady = [transfer(n, 1 + n % 2, 2 - n % 2, hours=n + 50 * (n % 2)) for n in range(1000)]
+    # Long before come a posting that is never reversed, and two of which only one is.
+    early = [(1, 2, -2000), (1, 2, -1000), (1, 2, -999), (2, 1, -998)]
+    rows = steady + [transfer(n, *row) for n, row in enumerate(early, 5000)]
+    postings = frame(spark, POSTINGS, rows)
+    assert_rows(matching.matched_reversals(postings), pair_one_by_one(postings))
+
+
 def test_reversals_in_the_delivered_postings(spark, small_dir):
     postings = Ledger.from_parquet(spark, small_dir).postings
     assert_rows(matching.matched_reversals(postings), pair_one_by_one(postings))

@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from ledgerloom import Ledger
 from ledgerloom.functions.days import days_of_month
-from ledgerloom.operators import joins, ordered
-from ledgerloom.operators.turnover import account_turnover
-from ledgerloom.plans import balances, controls, reports, turnover
+from ledgerloom.operators import joins, matching, ordered, valuation
+from ledgerloom.operators.controls import unbalanced_postings
+from ledgerloom.operators.turnover import account_turnover, valued_legs
+from ledgerloom.plans import balances, controls, exchange, reports, storage, turnover
 from ledgerloom.plans.defaults import REPORT_DATE
+from ledgerloom.schemas import INPUT_TABLES, POSTINGS, conform
+from ledgerloom.scratch import materialize
+from ledgerloom.session import SETTINGS
 from ledgerloom.sources.ledger import read_table
 from ledgerloom.sources.report_files import file_verdicts, parse_lines
+from tests.hand_ledger import HAND_TABLES, HAND_TURNOVER, hand_ledger
+from tests.support import assert_rows, day, frame, write_rows
 
 
 @pytest.fixture
@@ -46,6 +52,29 @@ def test_the_sql_function_pushes_its_day_to_the_scan(cluster, tiny_dir):
     assert "GreaterThanOrEqual(oper_date,2018-01-16T00:00)" in plan
 
 
+def test_the_range_function_pushes_both_dates_to_its_one_scan(cluster, tiny_dir):
+    plan = plan_of(turnover.posting_min_max_function(cluster, tiny_dir))
+    (scan,) = (line for line in plan.splitlines() if "ft_posting_f" in line)
+    assert "GreaterThanOrEqual(oper_date,2018-01-01T00:00)" in scan
+    assert "LessThan(oper_date,2018-02-01T00:00)" in scan
+
+
+def test_postings_in_folders_by_day_are_pruned_and_keep_their_columns(cluster, tmp_path):
+    rows = [*HAND_TABLES["ft_posting_f"], (4, None)]
+    by_day = frame(cluster, POSTINGS, rows).withColumn("day", F.expr("date(oper_date)"))
+    by_day.write.partitionBy("day").parquet(str(tmp_path / "ft_posting_f.parquet"))
+    for name in ("md_account_d", "md_exchange_rate_d"):
+        write_rows(tmp_path / f"{name}.parquet", INPUT_TABLES[name], HAND_TABLES[name])
+    data_dir, ninth = str(tmp_path), day("2018-01-09")
+
+    one_day = account_turnover(Ledger.from_parquet(cluster, data_dir), [ninth])
+    for result in (one_day, turnover.posting_min_max_from_sql(cluster, data_dir, ninth)):
+        assert re.search(r"PartitionFilters: \[[^]]*day#\d+ >?= 2018-01-09", plan_of(result))
+    assert_rows(turnover.account_turnover_daily(cluster, data_dir, ninth), HAND_TURNOVER[:2])
+    assert storage.all_postings(cluster, data_dir).schema == POSTINGS
+    assert_rows(exchange.posting_csv_reload(cluster, data_dir), rows)
+
+
 @pytest.mark.parametrize(
     "plan",
     [
@@ -110,3 +139,61 @@ def test_a_join_spreads_a_key_with_a_third_of_the_rows(many_tasks):
     totals = rows.groupBy("key").agg(F.sum("id").alias("total")).where("total > 0")
     assert largest_task_share(rows.join(totals, "key")) > 1 / 3
     assert largest_task_share(joins.join_skewed(rows, totals, ["key"])) < 0.12
+
+
+def generated(session, name, count, **columns):
+    rows = session.range(count, numPartitions=4)
+    return conform(rows.selectExpr(*(f"{v} AS {k}" for k, v in columns.items())), INPUT_TABLES[name])
+
+
+def transfers(session, count, debit, credit, credit_amount="1"):
+    rows = generated(
+        session,
+        "ft_posting_f",
+        count,
+        posting_id="id",
+        oper_date="TIMESTAMP_NTZ'2018-01-09' + INTERVAL 1 SECOND * id",
+        debet_account_rk=debit,
+        credit_account_rk=credit,
+        debet_amount="1",
+        credit_amount=credit_amount,
+    )
+    return materialize(rows)
+
+
+@pytest.mark.parametrize("operator", [valued_legs, unbalanced_postings])
+def test_a_busy_account_is_split_under_default_skew_settings(cluster, monkeypatch, operator):
+    for key in SETTINGS:
+        if "skew" in key.lower():
+            cluster.conf.unset(key)
+    cluster.conf.set("spark.sql.shuffle.partitions", "32")
+    cluster.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1000)
+    shares, join = [], valuation.join_valid
+
+    def measured(*arguments, **options):
+        joined = join(*arguments, **options)
+        shares.append(largest_task_share(joined.withColumn("figure", F.xxhash64(*joined.columns))))
+        return joined
+
+    monkeypatch.setattr(valuation, "join_valid", measured)
+    validity = {"data_actual_date": "'2018-01-01'", "data_actual_end_date": "'2018-12-31'"}
+    accounts = generated(cluster, "md_account_d", 900, account_rk="id", currency_rk="2", **validity)
+    postings = transfers(cluster, 30_000, "id % 900", "if(id % 3 = 0, 0, id % 900)", "3")
+    ledger = hand_ledger(cluster).with_table("md_account_d", accounts).with_postings(postings)
+    assert operator(ledger).count() * len(shares) == 60_000
+    assert max(shares) < 0.08
+
+
+def test_the_product_of_a_heavy_family_or_route_is_formed_by_many_tasks(cluster, monkeypatch):
+    cluster.conf.set("spark.sql.shuffle.partitions", "32")
+    monkeypatch.setattr(joins, "BLOCK_ROWS", 1)
+    family = transfers(cluster, 200, "id % 2", "1 - id % 2")
+    circle = transfers(cluster, 120, "id DIV 40", "(id DIV 40 + 1) % 3")
+    for found, expected in (
+        (matching.mirror_pairs(family, family), 100**2),
+        (matching.circular_transfers(circle), 40**3),
+    ):
+        rows = found.withColumn("task", F.spark_partition_id()).toPandas()
+        assert len(rows) == len(rows.drop_duplicates(found.columns)) == expected
+        assert rows.task.value_counts(normalize=True).max() < 0.25

@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 from ledgerloom import Ledger
 from ledgerloom.plans import streams_sql as sql
 from ledgerloom.schemas import ACCOUNT_CHANGES, INPUT_TABLES, LOAD_LOG, POSTINGS, REPORT_FILES
-from ledgerloom.streaming import feeds, intake, marts, monitors
+from ledgerloom.sources import layers
+from ledgerloom.streaming import intake, marts, monitors
 from ledgerloom.streaming.feeds import read_feed, replay
 from tests.hand_ledger import HAND_TABLES, HAND_TURNOVER, hand_ledger
 from tests.odd_tables import odd_tables
@@ -114,13 +115,35 @@ def test_a_refresh_builds_on_its_seed_and_sees_new_rates(spark, warehouse, tmp_p
     ledger = Ledger.from_parquet(spark, data_dir)
     job = marts.TurnoverRefresh(warehouse, ledger).seed(ledger.postings)
     write_tables(data_dir, HAND_TABLES)
-    job.handle(frame(spark, POSTINGS, [(4, "2018-01-09", 2, None, 1)]), 0)
-    ninth = job.result().where("on_date = DATE'2018-01-09'")
-    assert_rows(ninth, [HAND_TURNOVER[0], ("2018-01-09", 2, 3, 150)])
+    arrivals = [(4, "2018-01-09", 2, None, 1), (5, "2018-01-10", 1, None, 0)]
+    job.handle(frame(spark, POSTINGS, arrivals), 0)
+    assert_rows(job.result(), [HAND_TURNOVER[0], ("2018-01-09", 2, 3, 150), *HAND_TURNOVER[2:]])
+
+
+def test_a_small_late_batch_revalues_only_its_own_accounts(spark, warehouse, monkeypatch):
+    job, valued = marts.TrialBalanceRefresh(warehouse, hand_ledger(spark)), []
+    job.handle(hand_ledger(spark).postings, 0)
+    late = frame(spark, POSTINGS, [(4, "2018-01-09", 2, None, 1), (5, "2018-01-11", 2, None, 1)])
+
+    def watched(step):
+        def call(rows, *arguments):
+            valued.extend(row.account_rk for row in rows.collect())
+            return step(rows, *arguments)
+
+        return call
+
+    for name in ("turnover_from_sums", "movements"):
+        monkeypatch.setattr(marts, name, watched(getattr(marts, name)))
+    job.handle(late, 1)
+    assert set(valued) - {None} == {2}
+    changed = [("2018-01-09", 2, 3, 150), ("2018-01-11", 2, 1, 60)]
+    assert_rows(warehouse.turnover.read(), [HAND_TURNOVER[0], *changed, *HAND_TURNOVER[2:]])
+    # The dollar account now opens with 600 on three days, is credited 210 and debited 180.
+    assert_rows(job.result().select("balance_out_total"), [(1820,), (1830,), (70,)])
 
 
 def test_compaction_merges_earlier_batches_and_survives_a_replay(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(feeds, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(layers, "COMPACT_EVERY", 2)
     job = intake.PostingIntake(warehouse)
 
     def batch(number):
@@ -168,15 +191,18 @@ def test_an_edition_without_lines_outranks_older_ones(spark, warehouse):
     assert_rows(job.refused.read().select("file_id", "status"), [(1, "bad_header")])
 
 
-@pytest.mark.parametrize("files", [1, 12])
-def test_a_replay_delivers_every_row_in_three_batches(spark, tmp_path, files):
-    rows = [(n,) for n in range(120)]
-    for part in range(files):
-        write_rows(
-            tmp_path / "ft_posting_f.parquet" / f"{part}.parquet", POSTINGS, rows[part::files]
-        )
-    sizes = []
-    writer = replay(spark, str(tmp_path), "ft_posting_f").writeStream.trigger(availableNow=True)
-    writer = writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+@pytest.mark.parametrize(
+    "files",
+    [[""], *([name.format(n) for n in range(3)] for name in ("{}.parquet", "day=2018-01-1{}/a"))],
+    ids=["one file", "a folder", "folders by day"],
+)
+def test_a_replay_delivers_every_row_in_three_batches_and_copies_no_folder(spark, tmp_path, files):
+    rows, table = [(n,) for n in range(120)], tmp_path / "ft_posting_f.parquet"
+    for part, name in enumerate(files):
+        write_rows(table / name, POSTINGS, rows[part :: len(files)])
+    feed, batches = replay(spark, str(tmp_path), "ft_posting_f"), []
+    writer = feed.select("_metadata.file_path").writeStream.trigger(availableNow=True)
+    writer = writer.foreachBatch(lambda batch, _: batches.append(batch.collect()))
     writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
-    assert sizes == [40, 40, 40]
+    assert feed.schema == POSTINGS and list(map(len, batches)) == [40, 40, 40]
+    assert {str(table) in row.file_path for rows in batches for row in rows} == {table.is_dir()}

@@ -57,7 +57,7 @@ def test_replace_all_empties_partitions_that_lose_their_rows(spark, warehouse):
 
 def test_merging_account_changes(spark, warehouse):
     history = maintenance.account_history(warehouse)
-    history.append(hand_ledger(spark).accounts)
+    history.add(hand_ledger(spark).accounts, 0)
     changes = frame(
         spark,
         ACCOUNT_CHANGES,

@@ -7,11 +7,12 @@ import pytest
 
 from ledgerloom import CORRECTED, STANDARD, Rules
 from ledgerloom.functions.days import days_of_month
-from ledgerloom.operators.postings import extremes_on, register_extremes_function
+from ledgerloom.operators.postings import extremes_on, register_extremes_functions
 from ledgerloom.operators.report_analysis import in_thousands, subtotals
 from ledgerloom.operators.trial_balance import trial_balance, with_closings
 from ledgerloom.operators.turnover import account_turnover
 from ledgerloom.plans.reports import trial_balance_reclassification
+from ledgerloom.plans.turnover import posting_min_max_function
 from ledgerloom.schemas import MEASURES, MONEY, TEXT, schema_of
 from tests.hand_ledger import HAND_TABLES, HAND_TURNOVER, hand_ledger
 from tests.support import OPEN, assert_rows, bag, day, frame, ledger_of, write_tables
@@ -152,7 +153,17 @@ def test_a_report_in_thousands_still_adds_up(spark):
             if sign := {"A": 1, "P": -1}.get(line.characteristic):
                 assert opening + sign * (debit - credit) == closing
         for figure in figures:
-            assert line[f"r_{figure}_total"] == line[f"r_{figure}_rub"] + line[f"r_{figure}_val"]
+            assert abs(1000 * line[f"r_{figure}_total"] - (line[f"{figure}_total"] or 0)) <= 3000
+
+
+def test_thousands_keep_the_money_of_a_currency_without_a_code(spark):
+    currencies = [(1, None, "2000-01-01", OPEN), HAND_TABLES["md_currency_d"][1]]
+    filed = in_thousands(report(hand_ledger(spark, md_currency_d=currencies)))
+    twins = [f"r_balance_in_{part}" for part in ("rub", "val", "total")]
+    assert_rows(
+        filed.select("ledger_account", "balance_in_total", *twins),
+        [("10001", 2000, 0, 0, 2), ("10002", 1200, 0, 1, 1), ("10003", 70, 0, 0, 0)],
+    )
 
 
 def test_a_back_dated_account_change_moves_figures_between_lines(spark, tmp_path):
@@ -172,5 +183,16 @@ def test_an_empty_report_still_has_a_grand_total(spark):
 def test_extremes_from_python_and_from_sql(spark, expected):
     postings = hand_ledger(spark).postings
     assert_rows(extremes_on(postings, [day(expected[0])]), [expected])
-    register_extremes_function(postings)
+    register_extremes_functions(postings)
     assert_rows(spark.sql(f"SELECT * FROM min_max_info(DATE'{expected[0]}')"), [expected])
+
+
+def test_both_sql_functions_stay_right_for_a_later_month(spark, tmp_path):
+    postings = [*HAND_TABLES["ft_posting_f"], (4, "2018-02-06 08:00", 1, 2, 7, 8)]
+    session, february = spark.newSession(), ("2018-02-06", 7, 7, 8, 8)
+    january = posting_min_max_function(session, write_tables(tmp_path, {"ft_posting_f": postings}))
+    assert january.count() == 31
+    assert_rows(session.sql("SHOW USER FUNCTIONS"), [("min_max_between",), ("min_max_info",)])
+    assert_rows(session.sql("SELECT * FROM min_max_info(DATE'2018-02-06')"), [february])
+    both = session.sql("SELECT * FROM min_max_between(DATE'2018-02-05', DATE'2018-02-06')")
+    assert_rows(both, [("2018-02-05",), february])

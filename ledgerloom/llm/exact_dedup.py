@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ledgerloom.llm.batches import map_rows, shuffle_partitions
+from ledgerloom.llm.batches import map_rows
 from ledgerloom.llm.corpus import or_empty, text_key
 from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.scratch import Scratch, materialize
+from ledgerloom.session import shuffle_partitions
 
 # What a record costs in a table besides its content.
 _RECORD_BYTES = 200

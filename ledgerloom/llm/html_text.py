@@ -32,7 +32,8 @@ _FURNITURE = _names("nav header footer aside form menu dialog search")
 _CONTAINERS = _names("html body main article section div center details fieldset hgroup td th")
 _BLOCKS = _PARAGRAPHS | _LISTINGS | _FURNITURE | _CONTAINERS | {"br", "hr"}
 _UNSEEN = _names(
-    "title script style noscript template iframe object svg canvas audio video button select textarea"
+    """title script style noscript template iframe object svg canvas audio video
+    button select textarea"""
 )
 
 # For elements whose end tag is optional: the open elements that their start tag ends.
@@ -60,23 +61,32 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _SPACE_TO_FOLD = re.compile(rf"{SPACE}{{2,}}|[\x09-\x0D]")
 
+# Python refuses to convert thousands of digits, and eight are already beyond every character.
+_ENDLESS_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_BONUS = 2
-_SIBLING_SHARE = 0.2
-_PROSE_CHARS = 25
+_FULL_POINT_CHARS = 25
+
+# The share of the best score that a sibling needs, if it has the same tag and class and if not.
+_TWIN_SHARE, _SIBLING_SHARE = 0.2, 0.5
+_SIBLING_POINTS = 10
+_LOOSE_PARAGRAPH_CHARS = 60
 _PROSE_LINK_DENSITY = 0.33
+_MENU_LINK_DENSITY = 0.8
 
 
 @dataclass(eq=False)
 class _Element:
-    """A node of the tree. ``furniture`` counts the marked elements from the root down to it."""
+    """A node of the tree, with the totals of the text below it."""
 
     tag: str
     parent: "_Element | None" = None
-    furniture: int = 0
+    classes: str | None = None
+    is_furniture: bool = False
+    is_article: bool = False
     unseen: bool = False
     in_link: bool = False
-    is_article: bool = False
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
@@ -108,7 +118,7 @@ class _PageReader(HTMLParser):
         self.elements, self.blocks = [root], []
         self._open, self._open_blocks, self._open_tags = [root], [root], Counter()
         self._run, self._link_chars = [], 0
-        self.feed(html)
+        self.feed(_ENDLESS_NUMBER.sub(r"&#\1", html))
         self.close()
         self._end_block()
 
@@ -134,8 +144,7 @@ class _PageReader(HTMLParser):
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        inside = self._open[-1]
-        if not inside.unseen and inside.furniture == self._open_blocks[-1].furniture:
+        if not (inside := self._open[-1]).unseen:
             self._run.append(data)
             self._link_chars += len(data.strip()) if inside.in_link else 0
 
@@ -146,10 +155,11 @@ class _PageReader(HTMLParser):
         return _Element(
             tag,
             parent=self._open_blocks[-1],
-            furniture=around.furniture + (tag in _FURNITURE or marked),
-            unseen=around.unseen or tag in _UNSEEN or bool(hidden),
-            in_link=around.in_link or (tag == "a" and "href" in attributes),
+            classes=attributes.get("class"),
+            is_furniture=tag in _FURNITURE or marked,
             is_article=tag in _ARTICLE_WORDS or not words.isdisjoint(_ARTICLE_WORDS),
+            unseen=any((around.unseen, tag in _UNSEEN, hidden, marked and tag not in _BLOCKS)),
+            in_link=around.in_link or (tag == "a" and "href" in attributes),
         )
 
     def _close(self, tag: str) -> None:
@@ -165,9 +175,9 @@ class _PageReader(HTMLParser):
     def _end_block(self) -> None:
         if not self._run:
             return
-        text = _SPACE_TO_FOLD.sub(" ", "".join(self._run)).strip()
-        if text:
-            self.blocks.append(_Block(self._open_blocks[-1], text, min(self._link_chars, len(text))))
+        if text := _SPACE_TO_FOLD.sub(" ", "".join(self._run)).strip():
+            linked = min(self._link_chars, len(text))
+            self.blocks.append(_Block(self._open_blocks[-1], text, linked))
         self._run, self._link_chars = [], 0
 
 
@@ -194,18 +204,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The article of one page."""
     page = _PageReader(html)
-    # Some sites wrap the whole page in a form, or in an element with a misleading class.
-    wrapping = min((e.furniture for e in page.elements if e.tag == "main"), default=None)
-    if wrapping is None and all(block.owner.furniture for block in page.blocks):
-        wrapping = min((e.furniture for e in page.elements if _is_wrapped_article(e)), default=0)
-    blocks = [block for block in page.blocks if block.owner.furniture <= (wrapping or 0)]
+    furniture = _furniture(page)
+    blocks = [block for block in page.blocks if block.owner not in furniture]
     _score(page.elements, blocks)
     best = max(page.elements, key=lambda element: element.score)
-    if not best.score:
-        return ""
-    kept = _with_siblings(best, page.elements)
+    kept = _with_siblings(best, page.elements) if best.score else set()
     for element in page.elements:
-        if element.parent in kept:
+        is_menu = element.tag not in _PARAGRAPHS and element.link_density > _MENU_LINK_DENSITY
+        if element.parent in kept and not is_menu:
             kept.add(element)
     return "\n".join(block.text for block in blocks if block.owner in kept)
 
@@ -220,8 +226,32 @@ def _marking_words(attributes: dict) -> set[str]:
     return words
 
 
-def _is_wrapped_article(element: _Element) -> bool:
-    return element.is_article and element.furniture == element.parent.furniture == 1
+def _lineage(element: _Element | None) -> Iterator[_Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
+def _furniture(page: _PageReader) -> set[_Element]:
+    """The marked elements with all below them, sparing those that wrap the page's only article.
+
+    Some sites put the whole page in a form, or in an element with a misleading class.
+    """
+
+    def below_marked(spared: set[_Element]) -> set[_Element]:
+        found = set()
+        for element in page.elements:
+            if element.parent in found or (element.is_furniture and element not in spared):
+                found.add(element)
+        return found
+
+    furniture = below_marked(set())
+    articles = [e for e in page.elements if e.is_article and not e.is_furniture]
+    if any(block.owner not in furniture for block in page.blocks):
+        articles = [element for element in articles if element.tag in _ARTICLE_WORDS]
+    if articles and furniture.issuperset(articles):
+        return below_marked({e for e in _lineage(articles[0]) if e.tag in ("div", "form")})
+    return furniture
 
 
 def _score(elements: list[_Element], blocks: list[_Block]) -> None:
@@ -231,15 +261,13 @@ def _score(elements: list[_Element], blocks: list[_Block]) -> None:
         holder.chars += length
         holder.link_chars += block.link_chars
         commas = sum(map(block.text.count, ",，、"))
-        points = min(length / _PROSE_CHARS, 1) + commas + length / 100
+        points = min(length / _FULL_POINT_CHARS, 1) + commas + length / 100
         if holder.tag in _PARAGRAPHS:
             holder = holder.parent
         if holder.tag in _LISTINGS:
             holder = holder.parent
-        for share in _ANCESTOR_SHARES:
-            if holder:
-                holder.points += share * points
-                holder = holder.parent
+        for share, ancestor in zip(_ANCESTOR_SHARES, _lineage(holder)):
+            ancestor.points += share * points
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
@@ -247,18 +275,24 @@ def _score(elements: list[_Element], blocks: list[_Block]) -> None:
 
 def _with_siblings(best: _Element, elements: list[_Element]) -> set[_Element]:
     """The best container, widened to the article element around it, and its worthy siblings."""
-    bar, ancestor = _SIBLING_SHARE * best.points * (1 - best.link_density), best
-    while ancestor and ancestor.tag != "article":
-        ancestor = ancestor.parent
-    if ancestor:
+    top = best.points * (1 - best.link_density)
+    if article := next((e for e in _lineage(best) if e.tag == "article"), None):
         # The page itself says where the article ends, so only further articles may join it.
-        peers = (e for e in elements if e.parent is ancestor.parent and e.tag == "article")
-        return {ancestor, *(peer for peer in peers if peer.score >= bar)}
+        peers = (e for e in elements if e.parent is article.parent and e.tag == "article")
+        return {article, *(peer for peer in peers if peer.score >= _SIBLING_SHARE * top)}
     while best.parent and best.parent.chars == best.chars:
         best = best.parent
-
-    def belongs(sibling: _Element) -> bool:
-        is_prose = sibling.tag in _PARAGRAPHS or sibling.tag in _LISTINGS or sibling.is_article
-        return sibling.link_density < _PROSE_LINK_DENSITY and (is_prose or sibling.score >= bar)
-
-    return {best, *(e for e in elements if e.parent is best.parent and belongs(e))}
+    siblings = [element for element in elements if element.parent is best.parent]
+    own_place = siblings.index(best)
+
+    def belongs(place: int, sibling: _Element) -> bool:
+        if sibling.tag in _HEADINGS:
+            return place < own_place
+        if sibling.tag in _PARAGRAPHS:
+            return sibling.chars >= _LOOSE_PARAGRAPH_CHARS
+        if best.classes and (sibling.tag, sibling.classes) == (best.tag, best.classes):
+            return sibling.score >= _TWIN_SHARE * top or sibling.is_article
+        return sibling.score >= max(_SIBLING_SHARE * top, _SIBLING_POINTS)
+
+    prose = (pair for pair in enumerate(siblings) if pair[1].link_density < _PROSE_LINK_DENSITY)
+    return {best, *(sibling for place, sibling in prose if belongs(place, sibling))}

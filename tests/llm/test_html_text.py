@@ -13,11 +13,12 @@ from ledgerloom.llm.html_text import extract_main_text, main_text
 from tests.llm.support import table, with_clashing_columns
 from tests.support import assert_rows
 
-LINES = [f"Paragraph {n}, which runs on, as prose does, for quite a few more words." for n in range(4)]
+LINES = [f"Paragraph {n}, which runs on, as prose does, for quite a few words." for n in range(4)]
 P = [f"<p>{line}</p>" for line in LINES]
 BODY = "".join(P)
 NOISE = "<p>Other words, with commas, and more commas, that belong elsewhere, truly.</p>"
-LINKS = "".join(f'<li><a href="/{n}">Another story, worth a read, number {n}</a>' for n in range(30))
+LINKS = "".join(f'<li><a href="/{n}">Another story, worth a read, {n}</a>' for n in range(30))
+FRAGMENTS = "<p> </p> <div> </div> <li> <main> <form> <a <![ <!-- &# > x, \0".split()
 
 LAYOUTS = {
     "semantic": f"""<header>{NOISE}</header><nav>{LINKS}</nav><main><article>{BODY}</article>
@@ -27,7 +28,12 @@ LAYOUTS = {
         <div class="sidebar">{NOISE * 9}</div></div><div role=contentinfo>{NOISE}</div>""",
     "unnamed": f"<div><ul>{LINKS}</ul></div><div><div>{BODY}</div></div><div>All rights</div>",
     "tables": f"<table><tr><td><ul>{LINKS}</ul><td>{'<br>'.join(LINES)}<tr><td>Imprint</table>",
-    "split": f"<div>{P[0]}{P[1]}</div><div class=ad-slot>{NOISE}</div><div>{P[2]}</div>{P[3]}",
+    "split": f"""<div class=k7>{P[0]}{P[1]}</div><div class=ad-slot>{NOISE}</div>
+        <div class=k7>{P[2]}</div>{P[3]}""",
+    "flat": f"<ul>{LINKS}</ul>{BODY}<div><a href=a>Imprint</a> <a href=b>Privacy</a></div>",
+    "misleading class": f"""<div class=content-sidebar-wrap><article>{BODY}</article>
+        <div class=sidebar>{NOISE * 9}</div></div><div>All rights</div>""",
+    "teasers aside": f"<aside><article>{NOISE * 9}</article></aside><div>{BODY}</div>",
     "interrupted": f"""<article>{P[0]}<div class="advert">{NOISE}</div><section>{P[1]}{P[2]}
         <form>{NOISE}</form><script>a = "</p>"</script></section><p hidden>x<!-- y -->{P[3]}""",
     "wrapped in a form": f"<form><nav>{LINKS}</nav><div id=content>{BODY}</div></form>",
@@ -46,23 +52,35 @@ def test_blocks_keep_their_order_and_short_lines():
     assert main_text(html) == "A & B\none two three!\nfirst\nsecond\nloose <text>\nEnd"
 
 
+def test_only_siblings_that_read_like_the_best_container_join_it():
+    html = f"""<h1>Title</h1><div class=k7>{BODY * 3}</div><div class=k7>{BODY}</div>{P[0]}
+        <div class=z2>{NOISE * 2}</div><h3>More</h3><p>Imprint"""
+    assert main_text(html) == "\n".join(["Title", *LINES * 4, LINES[0]])
+
+
 def test_the_first_of_equal_containers_wins():
-    first, second = (f"<div><i></i>x<div><div><div><p>{c * 900}</div></div></div></div>" for c in "ab")
-    assert main_text(first + second) == "a" * 900
+    nested = "<div>x<div><div><div><p>{}</div></div></div></div>"
+    assert main_text(nested.format("a" * 900) + nested.format("b" * 900)) == "a" * 900
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <main> <a <![ <!-- &# > x, \0".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_lines(fragments):
     assert all(line == line.strip() for line in main_text("".join(fragments)).split("\n"))
 
 
+def test_a_character_reference_with_thousands_of_digits():
+    html = f"<p title='&#{'1' * 5000};'>a&#{'0' * 5000}98;c&#{'9' * 5000};"
+    assert main_text(html) == "abc\ufffd"
+
+
 def test_odd_rows(spark):
     long = "word, " * 400_000 + "📄"
     rows = [(1, "u"), (2, None, ""), (3, "u", f"<nav>{NOISE}"), (4, "u", "<div>" * 5000 + long)]
     pages = table(spark, "page_id long, url string, html string", rows + [(None, "u", "é")] * 2)
     expected = [(1, "u", "", 0), (2, None, "", 0), (3, "u", "", 0), (4, "u", long, len(long))]
-    assert_rows(extract_main_text(with_clashing_columns(pages)), expected + [(None, "u", "é", 1)] * 2)
+    expected += [(None, "u", "é", 1)] * 2
+    assert_rows(extract_main_text(with_clashing_columns(pages)), expected)
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
@@ -73,4 +91,4 @@ def test_the_delivered_pages_give_their_article_elements(spark, small_dir):
         return "\n".join(filter(None, lines))
 
     expected = {p.page_id: article(p.html) for p in read_table(spark, small_dir, "pages").collect()}
-    assert dict(plans.page_articles(spark, small_dir).select("page_id", "text").collect()) == expected
+    assert {p.page_id: p.text for p in plans.page_articles(spark, small_dir).collect()} == expected

@@ -4,10 +4,12 @@ An id may be null or repeat, so a document is known by its ``doc_id`` together w
 hash of its text. Operators return both, and no text has to travel with their decisions.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import broadcast_if_small
+from ledgerloom.operators.joins import broadcast_if_small, join_skewed
 from ledgerloom.scratch import Scratch, materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -27,9 +29,14 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def words_of(text: Column | str) -> Column:
+    """The words, as an array."""
+    return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
+
+
 def word_count(text: Column | str) -> Column:
     """The number of words; 0 for null."""
-    return F.regexp_count(or_empty(text), F.lit(WORD)).cast("long")
+    return F.size(words_of(text)).cast("long")
 
 
 def text_key(text: Column | str = "text") -> Column:
@@ -43,6 +50,22 @@ def same_document(docs: DataFrame, decisions: DataFrame) -> Column:
     return same_id & (text_key(docs["text"]) == decisions["text_key"])
 
 
+def assembled(docs: DataFrame, pieces: DataFrame, keys: Sequence[str], tokens: Column) -> DataFrame:
+    """For each value of ``keys``, the ``tokens`` of its pieces, laid end to end by ``offset``.
+
+    ``tokens`` gives a document's tokens as an array, of which a piece takes ``length`` from
+    ``start``. A group is one sequence, so its capacity bounds it.
+    """
+    once = docs.withColumn("text_key", text_key()).dropDuplicates(["doc_id", "text_key"])
+    arrays = once.select("doc_id", "text_key", tokens.alias("tokens"))
+    cut = "struct(offset, slice(tokens, int(start) + 1, int(length)) AS part)"
+    return (
+        join_skewed(pieces.where("length > 0"), arrays, ["doc_id", "text_key"])
+        .groupBy(*keys)
+        .agg(F.expr(f"flatten(sort_array(collect_list({cut})).part) AS tokens"))
+    )
+
+
 def without_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` for which no verdict has ``kept`` false. Repeated rows all stay."""
     rejected = verdicts.where("NOT kept").select("doc_id", "text_key").distinct()

@@ -15,7 +15,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.corpus import SPACE, WORD, same_document, text_key, word_count
+from ledgerloom.llm.corpus import (
+    SPACE,
+    WORD,
+    assembled,
+    same_document,
+    text_key,
+    word_count,
+    words_of,
+)
 from ledgerloom.operators.joins import broadcast_if_small, join_skewed
 from ledgerloom.operators.ordered import position, scan, sum_so_far
 from ledgerloom.scratch import Scratch, materialize
@@ -98,6 +106,11 @@ def words_taken(mix: Mix) -> DataFrame:
     )
 
 
+def block_contents(docs: DataFrame, mix: Mix) -> DataFrame:
+    """The mixture as a trainer reads it: ``shard``, ``slot``, ``source`` and ``tokens``."""
+    return assembled(docs, mix.pieces, ["shard", "slot", "source"], words_of("text"))
+
+
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mixture as rows of ``docs``: a document comes once for every epoch that takes from it.
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import map_rows
-from ledgerloom.llm.corpus import text_key, word_count
+from ledgerloom.llm.corpus import assembled, text_key, word_count, words_of
 from ledgerloom.operators.ordered import position, scan
 from ledgerloom.scratch import materialize
 
@@ -105,6 +105,17 @@ def pack_sequences(
     return map_rows(pooled, partial(_pack_pools, costs=dict(costs)), _PLACEMENTS)
 
 
+def sequence_contents(
+    docs: DataFrame, pieces: DataFrame, tokens: Column | None = None
+) -> DataFrame:
+    """The sequences that ``pack_sequences`` laid out: ``sequence_id``, ``capacity``, ``tokens``.
+
+    ``tokens`` is the array whose length was packed, by default the words. No padding is added.
+    """
+    tokens = words_of("text") if tokens is None else tokens
+    return assembled(docs, pieces, ["sequence_id", "capacity"], tokens)
+
+
 def _pack_pools(rows: Iterable[tuple], costs: Mapping[int, float]) -> Iterator[tuple]:
     longest = max(costs)
     for pool, documents in groupby(rows, itemgetter(0)):

@@ -86,8 +86,8 @@ def find_personal_data(docs: DataFrame, tagger: ShapeTagger, *, redact: bool = F
     overlaps one is left out. With ``redact``, ``text`` follows, with each span replaced by its kind
     in brackets.
 
-    Null and empty texts have no spans. Repeated rows and null ids pass through. An empty table gives
-    no rows; other columns are ignored.
+    Null and empty texts have no spans. Repeated rows and null ids pass through. An empty table
+    gives no rows; other columns are ignored.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +113,8 @@ def find_personal_data(docs: DataFrame, tagger: ShapeTagger, *, redact: bool = F
 def summarize_findings(findings: DataFrame) -> DataFrame:
     """Per document, the rule spans' counts by kind and their digest, and all ``spans`` as text.
 
-    Spans are written kind:start:end and joined by commas: by kind, the rule kinds first, then start.
+    Spans are written kind:start:end and joined by commas: by kind, the rule kinds first, then
+    start.
     """
 
     def rank(span: Column) -> Column:

@@ -4,7 +4,8 @@ from string import ascii_lowercase, ascii_uppercase
 
 EXACT_COPIES = f"""
     WITH compared AS (
-        SELECT doc_id, translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}') AS text
+        SELECT doc_id,
+               translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}') AS text
         FROM documents
     )
     SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,

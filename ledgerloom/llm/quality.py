@@ -35,13 +35,13 @@ def judge_quality(
 
     ``trusted`` lists the ``doc_id`` of good documents. A Kneser-Ney model learns from all of them
     but one in ``hold_out_one_in``, chosen by a hash of the text so that copies stay together.
-    Returns ``doc_id``, ``lang``, ``n_words``, ``perplexity``, the language's ``threshold``, ``kept``
-    and ``text_key``.
+    Returns ``doc_id``, ``lang``, ``n_words``, ``perplexity``, the language's ``threshold``,
+    ``kept`` and ``text_key``.
 
     A null or wordless text has no perplexity and is rejected. Long texts are scored whole. Null is
     a language like any other. One without held-out trusted text has no threshold, and keeps every
-    text with words. Ties at the threshold are kept. Repeated rows each count, and a null id is never
-    trusted. An empty table gives no rows; other columns are ignored.
+    text with words. Ties at the threshold are kept. Repeated rows each count, and a null id is
+    never trusted. An empty table gives no rows; other columns are ignored.
     """
     if not (0 <= corpus_quantile <= 1 and 0 <= trusted_quantile <= 1 and hold_out_one_in > 1):
         raise ValueError("quantiles must lie between 0 and 1, and hold_out_one_in exceed 1")

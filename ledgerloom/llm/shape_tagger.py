@@ -141,9 +141,10 @@ class ShapeTagger(NamedTuple):
         cues = _cues(plain.spellings.to_pylist(), labels)
         words = _Words(texts, cues)
         names = sorted({name for of_form in words.features for name in of_form})
-        size = 2 * len(kinds) + 1
-        weights, transitions = np.zeros((len(_WINDOW), size, len(names) + 1)), np.zeros((size, size))
-        tagger = cls(kinds, cues, {name: n for n, name in enumerate(names, 1)}, weights, transitions)
+        numbers, size = {name: n for n, name in enumerate(names, 1)}, 2 * len(kinds) + 1
+        weights = np.zeros((len(_WINDOW), size, len(names) + 1))
+        transitions = np.zeros((size, size))
+        tagger = cls(kinds, cues, numbers, weights, transitions)
         if kinds:
             tagger._learn(words, np.eye(size)[:, labels[words.chains.token]])
         return tagger._replace(weights=np.float32(weights), transitions=np.float32(transitions))
@@ -190,7 +191,8 @@ class ShapeTagger(NamedTuple):
             slopes, errors = np.zeros_like(self.weights), believed - truth
             for offset, label in np.ndindex(slopes.shape[:2]):
                 by_form = np.bincount(neighbours[offset], errors[label], len(features))
-                np.add.at(slopes[offset, label], features.ravel(), by_form.repeat(_FEATURES_PER_WORD))
+                by_feature = by_form.repeat(_FEATURES_PER_WORD)
+                np.add.at(slopes[offset, label], features.ravel(), by_feature)
             loss = total - (scores * truth).sum() - (self.transitions * seen).sum()
             gradient = np.append(slopes, expected - seen) + _WEIGHT_DECAY * point
             return loss + _WEIGHT_DECAY / 2 * point @ point, gradient

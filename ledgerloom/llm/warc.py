@@ -51,7 +51,7 @@ def write_archives(
     segment_bytes: int = 16 * 2**10,
     chunk_bytes: int = 4 * 2**10,
 ) -> None:
-    """Archive ``pages`` (``page_id``, ``url``, ``html``) as .warc.gz files in the new folder ``path``.
+    """Archive ``pages`` (``page_id``, ``url``, ``html``) as .warc.gz files in a new folder.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id, and
     then url, is a response and the others revisit it. A response longer than ``segment_bytes`` is

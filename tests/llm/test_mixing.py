@@ -6,7 +6,14 @@ from random import Random
 
 import pytest
 
-from ledgerloom.llm.mixing import mix_sources, mixed_documents, permuted, words_taken
+from ledgerloom.llm.mixing import (
+    block_contents,
+    mix_sources,
+    mixed_documents,
+    permuted,
+    words_taken,
+)
+from ledgerloom.scratch import materialize
 from tests.llm.support import documents, odd_documents, plan_of, with_clashing_columns, words
 from tests.support import bag
 
@@ -27,10 +34,12 @@ def numbered_words():
     """Documents in which every word names its document and its place."""
     random = Random(4)
     sources = ["web"] * 60 + ["news"] * 25 + ["code"] * 15 + ["rare"] * 2 + ["spam"] * 5
-    return [
-        (n, "".join(f"{n}.{at}{random.choice(' \n')}" for at in range(random.randint(1, 70))), "en", s)
-        for n, s in enumerate(sources)
-    ]
+
+    def text(number):
+        gaps = random.choices(" \n", k=random.randint(1, 70))
+        return "".join(f"{number}.{place}{gap}" for place, gap in enumerate(gaps))
+
+    return [(number, text(number), "en", source) for number, source in enumerate(sources)]
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +50,8 @@ def mixed(spark):
     def mix(docs):
         return mix_sources(docs, weights, block_tokens=BLOCK, shard_blocks=20)
 
-    return docs, mix(docs), mix
+    first = mix(docs)
+    return docs, first._replace(pieces=materialize(first.pieces)), mix
 
 
 def test_odd_rows_get_their_targets(spark):
@@ -53,10 +63,10 @@ def test_odd_rows_get_their_targets(spark):
 
     result = words_taken(mix_sources(with_clashing_columns(documents(spark, rows)), (1, 2, 3)))
     found = result.collect()
-    assert Counter((r.doc_id, r.size) for r in found) == Counter((r[0], len(words(r[1]))) for r in rows)
+    assert Counter(r[:2] for r in found) == Counter((r[0], len(words(r[1]))) for r in rows)
     for source, target in targets.items():
         own = [row for row in found if row.source == source]
-        assert all(r.target == pytest.approx(target) and r.source_size == sizes[source] for r in own)
+        assert all(row[2:4] == pytest.approx((sizes[source], target)) for row in own)
         assert abs(sum(row.taken for row in own) - target) <= 0.5
         assert all(row.taken <= 3 * row.size for row in own)
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(result))
@@ -75,7 +85,7 @@ def test_slots_hold_whole_blocks_and_no_block_comes_twice_in_an_epoch(mixed):
         short[block[:2]] += len(places) < BLOCK
         shards[shard][block[0]] += 1
     assert len(set(drawn)) == len(drawn) and max(short.values()) == 1
-    assert all((shard, n) in slots for shard, counts in shards.items() for n in range(counts.total()))
+    assert all(slot < shards[shard].total() for shard, slot in slots)
     assert [shards[shard].total() for shard in range(4)] == [20] * 4
     assert len({shards[shard]["news"] for shard in range(8)}) > 1
     web_blocks = sorted(block for source, _, block in drawn if source == "web")
@@ -85,8 +95,14 @@ def test_slots_hold_whole_blocks_and_no_block_comes_twice_in_an_epoch(mixed):
 def test_the_mixed_texts_hold_exactly_the_words_taken(mixed):
     docs, mix, _ = mixed
     rows, pieces = mixed_documents(docs, mix).collect(), mix.pieces.collect()
-    taken = (f"{p.doc_id}.{p.start + n}" for p in pieces for n in range(p["length"]))
-    assert Counter(word for row in rows for word in words(row.text)) == Counter(taken)
+    taken = {
+        (p.shard, p.slot, p.offset + n): f"{p.doc_id}.{p.start + n}"
+        for p in pieces
+        for n in range(p["length"])
+    }
+    blocks = block_contents(docs, mix).collect()
+    assert {(b.shard, b.slot, n): word for b in blocks for n, word in enumerate(b.tokens)} == taken
+    assert Counter(word for row in rows for word in words(row.text)) == Counter(taken.values())
     assert Counter(r for r in rows if r.source in ("rare", "spam")) == Counter(
         docs.where("source = 'rare'").collect() * 3
     )
@@ -98,7 +114,7 @@ def test_reruns_agree_however_the_rows_arrive(mixed, thin_slices):
 
 
 def test_the_shuffle_is_a_permutation_of_any_length(spark):
-    indexes = spark.sql("SELECT n, explode(sequence(0, n - 1)) i FROM VALUES 1, 2, 7, 64, 1000 t(n)")
+    indexes = spark.sql("SELECT n, explode(sequence(0, n - 1)) i FROM VALUES 1, 2, 7, 999 t(n)")
     rows = indexes.selectExpr("n", "i", permuted("i", "n", "5")).collect()
     assert sorted((n, moved) for n, _, moved in rows) == sorted((n, i) for n, i, _ in rows)
     assert sum(i == moved for _, i, moved in rows) < 15

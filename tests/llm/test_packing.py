@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import plans
-from ledgerloom.llm.packing import DEFAULT_COSTS, best_fit, pack_sequences
+from ledgerloom.llm.packing import DEFAULT_COSTS, best_fit, pack_sequences, sequence_contents
 from tests.llm.support import documents, odd_documents, with_clashing_columns, words
 from tests.support import bag
 
@@ -72,6 +72,13 @@ def test_repeated_rows_spread_over_bounded_pools_however_they_arrive(spark, thin
     assert bag(pack_sequences(docs.repartition(5), **options)) == bag(packed)
 
 
+def test_sequences_hold_the_words_of_their_pieces(spark):
+    rows = [(1, "a b c d e"), (None, "f\tg"), (2, "h"), (2, "h"), (3, None)]
+    docs = with_clashing_columns(documents(spark, rows))
+    sequences = sequence_contents(docs, pack_sequences(docs, costs={2: 3, 3: 4})).collect()
+    assert sorted("".join(row.tokens) for row in sequences) == ["abc", "deh", "fgh"]
+
+
 def test_the_corpus_packs_with_little_padding(spark, small_dir):
     sequences = plans.packed_sequences(spark, small_dir).dropDuplicates(["sequence_id"])
     assert sequences.selectExpr("sum(filled) / sum(capacity)").first()[0] > 0.99

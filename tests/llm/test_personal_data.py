@@ -61,7 +61,8 @@ def test_batched_decoding_and_marginals_equal_trying_every_path():
     best, chances, moves = [], np.zeros_like(scores), np.zeros_like(transitions)
     for start, end in pairwise(np.cumsum([0, *lengths])):
         paths = np.array(list(product(range(3), repeat=end - start)))
-        totals = scores[paths, range(start, end)].sum(1) + transitions[paths[:, :-1], paths[:, 1:]].sum(1)
+        totals = scores[paths, range(start, end)].sum(1)
+        totals += transitions[paths[:, :-1], paths[:, 1:]].sum(1)
         best += paths[totals.argmax()].tolist()
         for path, chance in zip(paths, np.exp(totals) / np.exp(totals).sum()):
             chances[path, range(start, end)] += chance
@@ -113,8 +114,8 @@ def test_learned_spans_are_added_and_rule_spans_stay(spark, tagger):
     findings = find_personal_data(docs, tagger, redact=True)
     assert findings.first().text == "📄 ask Dr. [NAME], on [PHONE] or\n[EXTENSION] via [EMAIL]"
     ruled = "email:58:79,ip:58:66,phone:24:41"
-    expected = (1, 1, 1, 0, 1, sha256(ruled.encode()).hexdigest(), f"{ruled},extension:45:53,name:10:19")
-    assert_rows(summarize_findings(findings), [expected])
+    digest, spans = sha256(ruled.encode()).hexdigest(), f"{ruled},extension:45:53,name:10:19"
+    assert_rows(summarize_findings(findings), [(1, 1, 1, 0, 1, digest, spans)])
 
 
 def test_odd_rows(spark, tagger):

@@ -14,7 +14,8 @@ from tests.llm.support import documents, odd_documents, prose, table, with_clash
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
-    labels = table(spark, "doc_id long, quality int, toxic int", [(n, 1, 0) for n in range(100, 160)])
+    good = [(n, 1, 0) for n in range(100, 160)]
+    labels = table(spark, "doc_id long, quality int, toxic int", good)
     labels.write.parquet(str(folder / "labels.parquet"))
     documents(spark, []).write.parquet(str(folder / "documents.parquet"))
     return str(folder)
@@ -52,7 +53,7 @@ def test_stage_by_stage_on_odd_rows(spark, data_dir):
 
 
 def test_later_stages_take_repeated_rows_and_null_texts(spark, data_dir):
-    docs = documents(spark, [(1, "a b", None, "x")] * 2 + [(2, None), (3, ""), (None, "c", None, "x")])
+    docs = documents(spark, [(1, "a b"), (1, "a b"), (2, None), (3, ""), (None, "c")])
     distinct = corpus_pipeline.drop_near_copies(spark, docs, data_dir)
     assert Counter(row.doc_id for row in distinct.collect()) == Counter([1, 2, None])
     mixed = corpus_pipeline.mix_to_weights(spark, docs, data_dir)

@@ -24,7 +24,8 @@ class Textbook:
         counts = Counter(gram for text in texts for gram in self.trigrams(text))
         self.after, self.discounts = defaultdict(dict), {}
         for order in (3, 2, 1):
-            self.discounts[order] = modified_discounts(map(Counter(counts.values()).get, range(1, 5)))
+            rare = map(Counter(counts.values()).get, range(1, 5))
+            self.discounts[order] = modified_discounts(rare)
             for gram, count in counts.items():
                 self.after[gram[:-1]][gram[-1]] = count
             counts = Counter(gram[1:] for gram in counts)
@@ -105,4 +106,5 @@ def test_without_trusted_text_everything_stays(spark, rows):
 
 def test_only_undisputed_labels_are_trusted(spark):
     rows = [(1, 1, 0), (1, 1, 0), (2, 1, None), (3, 1, 1), (4, 1, 0), (4, 0, 0), (5, None, 0)]
-    assert_rows(trusted_ids(table(spark, "doc_id long, quality int, toxic int", rows)), [(1,), (2,)])
+    labels = table(spark, "doc_id long, quality int, toxic int", rows)
+    assert_rows(trusted_ids(labels), [(1,), (2,)])

@@ -31,7 +31,8 @@ def by_definition(text):
 
 
 def groups_by_all_pairs(prints, distance):
-    close = (p for p in combinations(set(prints), 2) if ((p[0] ^ p[1]) % 2**64).bit_count() <= distance)
+    pairs = combinations(set(prints), 2)
+    close = ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance)
     return smallest_reachable(prints, close)
 
 
@@ -74,7 +75,8 @@ def test_components_of_a_chain_and_a_star_that_no_task_sees_whole(spark):
     chain = Random(8).sample(range(200), 200)
     links = [*pairwise(chain), *((999, n) for n in range(300, 400)), (5, 5), (500, 500)]
     with Scratch(session) as scratch:
-        roots = dict(connected_components(table(session, "a long, b long", links), scratch).collect())
+        found = connected_components(table(session, "a long, b long", links), scratch)
+        roots = dict(found.collect())
     assert roots == dict.fromkeys(range(1, 200), 0) | dict.fromkeys([*range(301, 400), 999], 300)
 
 

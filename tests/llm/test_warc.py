@@ -68,11 +68,13 @@ def test_every_record_is_a_gzip_member_of_the_stated_length(archives):
 
 
 def test_segments_are_found_in_any_file_and_damage_is_reported(spark, tmp_path):
-    response = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n3;x=y\r\nabc\r\n2\r\nde\r\n0\r\n\r\n"
+    response = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
+    response += b"3;x=y\r\nabc\r\n2\r\nde\r\n0\r\n\r\n"
 
     def record(block, **fields):
         lines = "".join(f"WARC-{name.replace('_', '-')}: {v}\r\n" for name, v in fields.items())
-        return f"WARC/1.0\r\n{lines}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+        head = f"WARC/1.0\r\n{lines}Content-Length: {len(block)}\r\n\r\n"
+        return head.encode() + block + b"\r\n\r\n"
 
     def segments(url, total=len(response)):
         later = {"Type": "continuation", "Target_URI": url, "Segment_Origin_ID": url}
@@ -109,7 +111,9 @@ def test_segments_are_found_in_any_file_and_damage_is_reported(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize("body", [b"", b"3\r\nab\r\n0\r\n\r\n", b"2\r\nab\r\n", b"-1\r\n", b"g\r\n"])
+@pytest.mark.parametrize(
+    "body", [b"", b"3\r\nab\r\n0\r\n\r\n", b"2\r\nab\r\n", b"-1\r\n", b"g\r\n"]
+)
 def test_broken_chunks_are_refused(body):
     assert decode_response(b"HTTP/1.1 200 OK\r\n\r\n" + body) == body
     with pytest.raises(Damaged):

@@ -27,7 +27,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts equal but for the case of A to Z, one row with the largest id stays; null is empty."""
+    """Of texts equal but for ASCII case, one row with the largest id stays; null is empty."""
     docs = docs.select(*DOCUMENT_COLUMNS)
     return one_of_each_kept(docs, exact_duplicates(docs))
 

@@ -62,8 +62,9 @@ def logged_loads(
     _append_load_entries(warehouse, openings, mart=mart)
     row_counts: dict[date, int] = {}
     yield row_counts
-    ends = {first_id[d] + _ROWS_PER_LOAD - 1: logs.LOAD_END.format(rows=row_counts[d]) for d in days}
-    _append_load_entries(warehouse, ends.items(), mart=mart)
+    last_ids = (first_id[day] + _ROWS_PER_LOAD - 1 for day in days)
+    ends = (logs.LOAD_END.format(rows=row_counts[day]) for day in days)
+    _append_load_entries(warehouse, zip(last_ids, ends, strict=True), mart=mart)
 
 
 @contextmanager
@@ -130,7 +131,8 @@ def _session_time(spark: SparkSession, seconds: float) -> datetime:
     """What the clock of the session's time zone shows, ``seconds`` after the epoch."""
     zones = getattr(spark._jvm, "java.time.ZoneId")
     zone = zones.of(spark.conf.get("spark.sql.session.timeZone"), zones.SHORT_IDS)
-    ahead = getattr(spark._jvm, "java.util.TimeZone").getTimeZone(zone).getOffset(int(1000 * seconds))
+    clock = getattr(spark._jvm, "java.util.TimeZone").getTimeZone(zone)
+    ahead = clock.getOffset(int(1000 * seconds))
     return datetime(1970, 1, 1) + timedelta(seconds=seconds, milliseconds=ahead)
 
 

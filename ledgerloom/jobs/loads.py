@@ -65,7 +65,7 @@ def store_reports(
 def load_reports(
     warehouse: Warehouse, ledger: Ledger, report_dates: Sequence[date], rules: Rules = STANDARD
 ) -> dict[date, int]:
-    """Rebuild each date's trial balance from the turnover mart as it stands, reading no postings."""
+    """Rebuild each date's trial balance from the turnover as stored, reading no postings."""
     turnover = warehouse.turnover.read(day for each in report_dates for day in days_of_month(each))
     return store_reports(warehouse, ledger, turnover, report_dates, rules)
 

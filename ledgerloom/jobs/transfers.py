@@ -35,7 +35,7 @@ def export_csv(
 
 
 def export_report(warehouse: Warehouse, path: str, one_file: bool = False) -> StructType:
-    """Export the stored reports, sorted and in one part; the chart of accounts bounds their size."""
+    """Export the stored reports, sorted and in one part; the chart bounds their size."""
     in_order = warehouse.report.read().coalesce(1).sortWithinPartitions("from_date", *REPORT_LINE)
     return export_csv(warehouse, in_order, path, one_file)
 

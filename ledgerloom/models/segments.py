@@ -59,7 +59,7 @@ def segment_accounts(postings: DataFrame, segments: int = 6, seed: int = 0) -> D
 
 
 def _with_nearest(points: DataFrame, starts: list[Centres]) -> DataFrame:
-    """Each point once per ``start``, with the nearest centre's ``segment`` and squared ``error``."""
+    """Each point once per ``start``, with its nearest ``segment`` and squared ``error``."""
     squares = " + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in range(len(_POINT)))
     choices = f"transform(centres, (centre, n) -> struct({squares} AS error, n AS segment))"
     listed = F.from_json(F.lit(json.dumps(starts)), "array<array<array<double>>>")
@@ -72,7 +72,7 @@ def _spread_starts(points: DataFrame, segments: int, seed: int) -> list[Centres]
     """k-means++: each further centre is drawn in proportion to the error that it would remove."""
     starts: list[Centres] = [[] for _ in range(_STARTS)]
     for number in range(segments):
-        uniform = f"(shiftrightunsigned(xxhash64({seed}, {number}, start, point), 11) + 1) / {2**53}"
+        uniform = f"(pmod(xxhash64({seed}, {number}, start, point), {2**53}) + 1) / {2**53}"
         wait = F.expr(f"try_divide(-ln({uniform}), count * coalesce(error, 1))")
         drawn = _with_nearest(points, starts).groupBy("start").agg(F.min_by("point", wait))
         for start, centre in drawn.dropna().collect():

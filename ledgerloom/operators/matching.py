@@ -125,8 +125,8 @@ def matched_reversals(postings: DataFrame, window: timedelta = REVERSAL_WINDOW)
 
     Postings that equal or mirror each other are a *family*, with two directions; it is cut wherever
     no pair can reach across. Mostly the k-th posting of one direction pairs with the k-th of the
-    other, which holds exactly when all such couples are within the window and not simultaneous. That
-    takes one aggregate. Only a family in which it fails needs a pass in time order.
+    other, which holds exactly when all such couples are within the window and not simultaneous.
+    That takes one aggregate. Only a family in which it fails needs a pass in time order.
     """
     members = materialize(_numbered_family_members(postings, window))
     member = "struct(moment, posting_id, credit_amount)"
@@ -277,20 +277,21 @@ def _numbered_family_members(postings: DataFrame, window: timedelta) -> DataFram
         "posting_id",
         "credit_amount",
     )
-    by_direction = "array({0}(if(direction = 0, moment, NULL)), {0}(if(direction = 1, moment, NULL)))"
+    moments = [F.expr(f"if(direction = {direction}, moment, NULL)") for direction in (0, 1)]
     in_order = Window.partitionBy("family").orderBy("slot")
     is_cut = F.expr(f"(least(first[0] - before[1], first[1] - before[0]) <= {reach}) IS NOT TRUE")
     slots = (
         members.groupBy("family", "slot")
-        .agg(F.expr(by_direction.format("min")), F.expr(by_direction.format("max")))
+        .agg(F.array(*map(F.min, moments)), F.array(*map(F.max, moments)))
         .toDF("family", "slot", "first", "last")
-        .withColumns({"before": F.lag("last").over(in_order), "after": F.lead("first").over(in_order)})
+        .withColumn("before", F.lag("last").over(in_order))
+        .withColumn("after", F.lead("first").over(in_order))
         .withColumn("part", F.count_if(is_cut).over(in_order))
     )
     has_mirror = f"""first[1 - direction] IS NOT NULL
         OR least(moment - before[1 - direction], after[1 - direction] - moment) <= {reach}"""
     near = join_skewed(members, slots, ["family", "slot"], also=has_mirror).selectExpr(
-        "concat_ws(' ', family, part) AS family", "direction", "moment", "posting_id", "credit_amount"
+        "family || ' ' || part AS family", "direction", "moment", "posting_id", "credit_amount"
     )
     order = ["moment", "posting_id"]
     return scan(materialize(near), ["family", "direction"], order, ordinal=position())

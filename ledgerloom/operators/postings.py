@@ -117,7 +117,8 @@ def register_extremes_functions(postings: DataFrame) -> None:
     """Offer the extremes to SQL as table functions over all ``postings``.
 
     ``min_max_info(day)`` gives one row, and ``min_max_between(first, last)`` one for every day of a
-    range. Constant dates reach the scan. Dates from a lateral join cannot, so use the range for many.
+    range. Constant dates reach the scan. Dates from a lateral join cannot, so use the range for
+    many.
     """
     spark, (of_day, of_range) = postings.sparkSession, EXTREMES_FUNCTIONS
     postings.createOrReplaceTempView("min_max_postings")
@@ -133,7 +134,7 @@ def register_extremes_functions(postings: DataFrame) -> None:
         RETURNS TABLE (transaction_date DATE, {columns})
         RETURN SELECT wanted_day, * FROM (SELECT {aggregates} FROM {booked("= wanted_day")})
     """)
-    # The calendar is laid over a map of the days found, as a join would hide the dates from the scan.
+    # A join with the calendar would hide the dates from the scan, so days are looked up in a map.
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {of_range}(first_day DATE, last_day DATE)
         RETURNS TABLE (transaction_date DATE, {columns})

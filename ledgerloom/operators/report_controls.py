@@ -22,8 +22,9 @@ _FINDINGS = {
 def line_findings(lines: DataFrame, chart: DataFrame) -> DataFrame:
     """One row for each ``file_id``, ``line_no`` and ``finding``; a sound line gives none.
 
-    A line must cover one whole month, name a ledger account and its chapter as the chart has them on
-    the last day, be an asset or a liability, occur once in its file, and close as its figures imply.
+    A line must cover one whole month, name a ledger account and its chapter as the chart has them
+    on the last day, be an asset or a liability, occur once in its file, and close as its figures
+    imply.
     """
     heading = ["file_id", *REPORT_PERIOD, *REPORT_LINE]
     listed = chart.withColumn("listed", F.struct("chapter")).drop("chapter").distinct()

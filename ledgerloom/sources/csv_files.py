@@ -73,7 +73,7 @@ def write_csv_file(rows: DataFrame, path: str) -> StructType:
     with Scratch(spark) as scratch:
         folder = scratch.new_path()
         _records(rows).write.text(folder, "none", _RECORD_END)
-        names = sorted(data_entries(spark, folder), key=lambda name: (int(name.split("-")[1]), name))
+        names = sorted(data_entries(spark, folder), key=lambda n: (int(n.split("-")[1]), n))
         header = (_header(rows.columns) + _RECORD_END).encode()
         write_file(spark, path, header, followed_by=[f"{folder}/{name}" for name in names])
     return _as_exported(rows.schema)

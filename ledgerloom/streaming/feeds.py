@@ -39,7 +39,7 @@ def read_feed(
 
 
 def split_file(spark: SparkSession, path: str, schema: StructType, parts: int) -> str:
-    """Copy one Parquet file into a scratch folder of about ``parts``, since a batch is whole files."""
+    """Copy one Parquet file into a scratch folder of about ``parts``; batches are whole files."""
     rows, folder = spark.read.schema(schema).parquet(path), scratch_path(spark, "feed")
     rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / parts)).parquet(folder)
     return folder

@@ -1,8 +1,8 @@
 """Keeping the turnover mart and the trial balance current while postings arrive.
 
 A run computes a day or a month in full when it first touches it, and again after a dimension has
-changed. From then on a batch revalues only its own accounts and carries the other rows over. Nothing
-is trusted across a restart, so whatever a crash left half done is rebuilt from the inbox.
+changed. From then on a batch revalues only its own accounts and carries the other rows over.
+Nothing is trusted across a restart, so whatever a crash left half done is rebuilt from the inbox.
 """
 
 from collections.abc import Collection, Iterable
@@ -92,7 +92,7 @@ class TurnoverRefresh(StreamingJob):
         return int(accounts.union(rates).agg(F.sum("code")).first()[0] or 0)
 
     def _revision(self, batch_id: int, days: list[date], current: set[date]) -> Revision:
-        """Revalue the batch's own accounts on the ``current`` days, and all accounts on the rest."""
+        """Revalue the batch's own accounts on the ``current`` days, and all on the others."""
         mart, rest = self.warehouse.turnover, set(days) - current
         sums, outdated, carried = self._inbox.read(rest), mart.read(rest), mart.read(current)
         if current:
@@ -111,7 +111,8 @@ class TrialBalanceRefresh(TurnoverRefresh):
     """Like ``TurnoverRefresh``, and then rebuilds the touched months' reports, logging each load.
 
     Reports come from each account's totals for the month, which a batch corrects by the rows it
-    revalues. A month is reported as of its last day unless ``report_dates`` holds another of its days.
+    revalues. A month is reported as of its last day unless ``report_dates`` holds another of its
+    days.
     """
 
     def __init__(
@@ -139,7 +140,8 @@ class TrialBalanceRefresh(TurnoverRefresh):
                 signed = revalued.selectExpr("*", "1 AS sign")
                 signed = scratch.save(signed.union(revision.outdated.selectExpr("*", "-1")))
                 revalued = signed.where("sign = 1").drop("sign")
-                terms = terms.union(movements(signed.where(on_days("on_date", _days(known))), "sign"))
+                corrections = signed.where(on_days("on_date", _days(known)))
+                terms = terms.union(movements(corrections, "sign"))
             store_turnover(self.warehouse, revalued.union(revision.carried), revision.days)
             terms = terms.union(movements(self.warehouse.turnover.read(_days(months - known))))
             self._totals.replace(month_turnover(terms), months)

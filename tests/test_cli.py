@@ -84,7 +84,8 @@ def test_a_plan_by_name(spark, command, tmp_path):
 def test_a_plan_honours_or_refuses_a_date_and_corrections(spark, command, tmp_path):
     command("plan", "account_turnover_daily", "--day", "2018-01-09", "--output", tmp_path / "day")
     assert_rows(spark.read.parquet(str(tmp_path / "day")), HAND_TURNOVER[:2])
-    command("--any-account-version", "plan", "account_turnover_corrected", "--output", tmp_path / "a")
+    corrected = "--any-account-version", "plan", "account_turnover_corrected"
+    command(*corrected, "--output", tmp_path / "a")
     assert_rows(spark.read.parquet(str(tmp_path / "a")), [*HAND_TURNOVER, ("2018-01-10", 3, 5, 5)])
     with pytest.raises(SystemExit, match="does not take corrections"):
         command("--opening-once", "plan", "distinct_posting_dates")

@@ -30,7 +30,7 @@ def test_forty_changes_leave_the_stored_files_untouched(spark, warehouse):
 
 
 @pytest.mark.parametrize("crash_in", ["write_partitions", "locate"])
-def test_a_crash_before_or_after_the_new_base_loses_nothing(spark, warehouse, monkeypatch, crash_in):
+def test_a_crash_during_compaction_loses_nothing(spark, warehouse, monkeypatch, crash_in):
     def opened():
         return warehouse.layered("balances", BALANCES, layers.newest_rows(["account_rk"]))
 

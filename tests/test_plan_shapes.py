@@ -142,8 +142,8 @@ def test_a_join_spreads_a_key_with_a_third_of_the_rows(many_tasks):
 
 
 def generated(session, name, count, **columns):
-    rows = session.range(count, numPartitions=4)
-    return conform(rows.selectExpr(*(f"{v} AS {k}" for k, v in columns.items())), INPUT_TABLES[name])
+    values = (f"{value} AS {column}" for column, value in columns.items())
+    return conform(session.range(count, numPartitions=4).selectExpr(*values), INPUT_TABLES[name])
 
 
 def transfers(session, count, debit, credit, credit_amount="1"):

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,10 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# For each setting that is changed just now: its original value, then those of the open blocks.
+_VALUES_IN_USE: dict[tuple[SparkSession, str], list[str | None]] = {}
+_SETTINGS_LOCK = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -38,16 +43,22 @@ def build_session(
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one SQL setting for the length of a block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+    """Change one SQL setting for the length of a block; blocks in several threads may overlap."""
+    with _SETTINGS_LOCK:
+        values = _VALUES_IN_USE.setdefault((spark, key), [spark.conf.get(key, None)])
+        values.append(value)
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        with _SETTINGS_LOCK:
+            del values[values.index(value, 1)]
+            if len(values) == 1:
+                del _VALUES_IN_USE[spark, key]
+            if values[-1] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, values[-1])
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

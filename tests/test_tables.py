@@ -1,5 +1,6 @@
 """Stored tables, the catalog, scratch space, and updates in place."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 from uuid import uuid4
@@ -21,6 +22,7 @@ from ledgerloom.schemas import (
     schema_of,
 )
 from ledgerloom.scratch import Scratch, materialize, shared_folder
+from ledgerloom.session import setting
 from ledgerloom.sources import catalog
 from ledgerloom.sources.folders import entries
 from ledgerloom.sources.tables import Partitioning
@@ -179,3 +181,14 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
     assert shared_folder(named) == "hdfs:///shared"
+
+
+def test_overlapping_changes_of_a_setting_end_with_its_original_value(spark):
+    key = "spark.sql.shuffle.partitions"
+    original, first, second = spark.conf.get(key), ExitStack(), ExitStack()
+    first.enter_context(setting(spark, key, "2"))
+    second.enter_context(setting(spark, key, "3"))
+    first.close()
+    assert spark.conf.get(key) == "3"
+    second.close()
+    assert spark.conf.get(key) == original

@@ -6,6 +6,8 @@ documents table and drop any others. Nulls in any column, very long texts and em
 through every stage; each says what becomes of empty texts and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from ledgerloom.llm.packing import pack_sequences
 from ledgerloom.llm.plans import SOURCE_WEIGHTS
 from ledgerloom.llm.quality import judge_quality, trusted_ids
 from ledgerloom.llm.simhash import simhash_duplicates
-from ledgerloom.scratch import materialize
+from ledgerloom.scratch import release_scratch, scratch_path
+from ledgerloom.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +62,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``, storing each result as Parquet."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in ``sf_dir``, and return the last one's result.
+
+    Each result is written as Parquet under its stage's name, in ``output`` or in scratch space.
+    """
+    output = output or scratch_path(spark, "pipeline")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and clear away its scratch tables."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("sources", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result of every stage")
+    options = parser.parse_args()
+    with build_session() as spark:
+        try:
+            run(spark, options.sources, options.output)
+        finally:
+            release_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()

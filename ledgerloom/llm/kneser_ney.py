@@ -92,15 +92,16 @@ def train_language_model(
     if not 0 < vocabulary_size <= WORD_MASK - FIRST_WORD or shard_size < 1:
         raise ValueError(f"sizes must be positive, and the vocabulary below {WORD_MASK - 2} words")
     texts = texts.select(or_empty("text").alias("text"))
-    scratch = Scratch(texts.sparkSession)
-    with setting(texts.sparkSession, _FREE_SHUFFLES, "true"):
+    spark = texts.sparkSession
+    lasting = Scratch(spark)
+    with setting(spark, _FREE_SHUFFLES, "true"), Scratch(spark) as scratch:
         vocabulary, unknown_words = _vocabulary(texts, vocabulary_size, shard_size, scratch)
         counted = texts.mapInArrow(partial(_count_trigrams, vocabulary=vocabulary), _PARTS)
-        trigrams, trigram_discounts = _merged(counted, scratch)
+        trigrams, trigram_discounts = _merged(counted, lasting)
         layout = vocabulary._replace(words=None)
         continued = map_rows(trigrams, partial(_count_continuations, layout=layout), _PARTS)
         bigrams, bigram_discounts = _merged(continued, scratch)
-        shared = scratch.save(map_rows(bigrams, partial(_to_every_shard, layout=layout), _PARTS))
+        shared = lasting.save(map_rows(bigrams, partial(_to_every_shard, layout=layout), _PARTS))
         unigrams = _unigrams(bigrams, len(vocabulary.home))
     counts = trigrams.withColumn("kind", F.lit(_TRIGRAMS))
     counts = counts.union(shared.withColumn("kind", F.lit(_BIGRAMS)))
@@ -250,7 +251,7 @@ def _ask(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[
         roster = roster.append_column("n_words", pa.array(np.bincount(owners) - 1))
         with pa.ipc.new_stream(sink, roster.schema) as writer:
             writer.write(roster)
-        shards, packed = zip(*by_shard(vocabulary.trigram_shard(trigrams), trigrams, owners))
+        shards, packed = zip(*by_shard(vocabulary.trigram_shard(trigrams), owners, trigrams))
         yield pa.record_batch(
             {
                 "shard": [*shards, None],
@@ -297,7 +298,7 @@ def _answer(rows: Iterable[tuple], smoothing: Smoothing) -> Iterator[tuple]:
 
 
 def _costs(questions: bytes, orders: dict[int, _Order], smoothing: Smoothing) -> bytes:
-    asked, owners = unpack(questions)
+    owners, asked = unpack(questions)
     trigrams, numbers = np.unique(asked, return_inverse=True)
     chances = smoothing.unigrams[trigrams & WORD_MASK]
     for kind, grams in ((_BIGRAMS, final_bigrams(trigrams)), (_TRIGRAMS, trigrams)):

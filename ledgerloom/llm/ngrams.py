@@ -77,8 +77,12 @@ def final_bigrams(trigrams: np.ndarray) -> np.ndarray:
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Equally long arrays of integers, compressed with like bytes side by side."""
-    planes = np.stack(columns, axis=1).astype("<i8", copy=False).view(np.uint8).T
+    """Equally long arrays of integers, compressed with like bytes side by side.
+
+    The first is stored as its steps, which are small where it is sorted.
+    """
+    steps = np.diff(columns[0], prepend=0)
+    planes = np.stack([steps, *columns[1:]], axis=1).astype("<i8", copy=False).view(np.uint8).T
     return zstandard.compress(bytes([len(columns)]) + planes.tobytes(), 1)
 
 
@@ -86,7 +90,9 @@ def unpack(packed: bytes) -> np.ndarray:
     """The arrays given to ``pack``, as the rows of a matrix."""
     raw = zstandard.decompress(packed)
     planes = np.frombuffer(raw, np.uint8, offset=1).reshape(8 * raw[0], -1)
-    return np.ascontiguousarray(planes.T).view("<i8").T
+    columns = planes.T.copy().view("<i8").T
+    columns[0] = np.cumsum(columns[0])
+    return columns
 
 
 def by_shard(shards: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, bytes]]:

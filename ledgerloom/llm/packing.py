@@ -74,8 +74,8 @@ def pack_sequences(
 ) -> DataFrame:
     """Place every token of ``docs`` (``doc_id``, ``text``) in exactly one sequence.
 
-    ``tokens`` gives a document's length, by default in words; pass a column of counts to pack for
-    a particular tokenizer. ``costs`` maps each permitted capacity to what one sequence costs.
+    ``tokens`` gives a document's length, by default in words; for a particular tokenizer, pass the
+    size of ``token_ids``. ``costs`` maps each permitted capacity to what one sequence costs.
 
     Returns a row per piece: ``doc_id``, the piece's ``start`` and ``length`` in the document, its
     ``sequence_id`` and ``offset`` there, that sequence's ``capacity`` and ``filled`` tokens, and

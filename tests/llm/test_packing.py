@@ -1,5 +1,6 @@
 """Packing places every token once, in the sequences that best fit prescribes."""
 
+import os
 from collections import Counter, defaultdict
 from random import Random
 
@@ -7,9 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ledgerloom.llm import plans
 from ledgerloom.llm.packing import DEFAULT_COSTS, best_fit, pack_sequences, sequence_contents
+from ledgerloom.llm.tokens import token_ids
 from tests.llm.support import documents, odd_documents, with_clashing_columns, words
 from tests.support import bag
 
@@ -79,6 +82,14 @@ def test_sequences_hold_the_words_of_their_pieces(spark):
     assert sorted("".join(row.tokens) for row in sequences) == ["abc", "deh", "fgh"]
 
 
+def test_packing_model_tokens_round_trips(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "Grüße <|endoftext|> 📄 and more"
+    docs, ids = documents(spark, [(1, text), (2, None)]), token_ids("text", file)
+    (sequence,) = sequence_contents(docs, pack_sequences(docs, tokens=F.size(ids)), ids).collect()
+    assert Tokenizer.from_file(file).decode(sequence.tokens) == text and sequence.capacity == 512
+
+
 def test_the_corpus_packs_with_little_padding(spark, small_dir):
     sequences = plans.packed_sequences(spark, small_dir).dropDuplicates(["sequence_id"])
     assert sequences.selectExpr("sum(filled) / sum(capacity)").first()[0] > 0.99

@@ -33,7 +33,15 @@ _DAILY_SUMS = schema_of(on_date=DATE, account_rk=BIGINT, credit_amount=_SUM, deb
 _KEY = ["on_date", "account_rk"]
 
 
-class Revision(NamedTuple):
+class _Known(NamedTuple):
+    """The ``days`` and ``months`` that this run has stored under one checksum of ``dimensions``."""
+
+    dimensions: int | None
+    days: set[date]
+    months: set[date]
+
+
+class _Revision(NamedTuple):
     """What a batch does to its ``days``: ``revalued`` rows take the place of ``outdated`` ones."""
 
     days: Collection[date]
@@ -56,8 +64,7 @@ class TurnoverRefresh(StreamingJob):
         self._ledger = ledger
         self._rules = rules
         self._inbox = self.inbox("inbox_daily_sums", _DAILY_SUMS, "on_date")
-        # For each day that this run has stored, the checksum of the dimensions it was valued with.
-        self._valued_with: dict[date, int] = {}
+        self._known = _Known(None, set(), set())
 
     def seed(self, postings: DataFrame) -> "TurnoverRefresh":
         """Take in the postings from before the feed began, unless the job has already started."""
@@ -70,10 +77,13 @@ class TurnoverRefresh(StreamingJob):
         sums = daily_sums(batch.where("oper_date IS NOT NULL")).drop("legs")
         days = self._inbox.land(sums, batch_id)
         self._ledger = self._ledger.reopened()
-        checksum = self._dimension_checksum()
-        current = {day for day in days if self._valued_with.pop(day, None) == checksum}
-        self._store(self._revision(batch_id, days, current))
-        self._valued_with |= dict.fromkeys(days, checksum)
+        if (checksum := self._dimension_checksum()) != self._known.dimensions:
+            self._known = _Known(checksum, set(), set())
+        # Until the batch is stored, a failure leaves nothing known.
+        known, self._known = self._known, _Known(None, set(), set())
+        self._store(self._revision(batch_id, days, known.days.intersection(days)), known.months)
+        months = map(month_start, days)
+        self._known = _Known(checksum, known.days.union(days), known.months.union(months))
 
     def result(self) -> DataFrame:
         """The turnover mart."""
@@ -91,7 +101,7 @@ class TurnoverRefresh(StreamingJob):
         )
         return int(accounts.union(rates).agg(F.sum("code")).first()[0] or 0)
 
-    def _revision(self, batch_id: int, days: list[date], current: set[date]) -> Revision:
+    def _revision(self, batch_id: int, days: list[date], current: set[date]) -> _Revision:
         """Revalue the batch's own accounts on the ``current`` days, and all on the others."""
         mart, rest = self.warehouse.turnover, set(days) - current
         sums, outdated, carried = self._inbox.read(rest), mart.read(rest), mart.read(current)
@@ -101,9 +111,9 @@ class TurnoverRefresh(StreamingJob):
             outdated = outdated.union(carried.join(touched, _KEY, "left_semi"))
             carried = carried.join(touched, _KEY, "left_anti")
         revalued = turnover_from_sums(sums, self._ledger, days, self._rules)
-        return Revision(days, revalued, outdated, carried)
+        return _Revision(days, revalued, outdated, carried)
 
-    def _store(self, revision: Revision) -> None:
+    def _store(self, revision: _Revision, totalled: set[date]) -> None:
         self.warehouse.turnover.replace(revision.revalued.union(revision.carried), revision.days)
 
 
@@ -131,9 +141,9 @@ class TrialBalanceRefresh(TurnoverRefresh):
         """The report mart."""
         return self.warehouse.report.read()
 
-    def _store(self, revision: Revision) -> None:
+    def _store(self, revision: _Revision, totalled: set[date]) -> None:
         months = {month_start(day) for day in revision.days}
-        known, self._totalled = months & self._totalled, self._totalled - months
+        known = months & totalled
         with Scratch(self.warehouse.spark) as scratch:
             revalued, terms = revision.revalued, self._totals.read(known)
             if known:
@@ -145,7 +155,6 @@ class TrialBalanceRefresh(TurnoverRefresh):
             store_turnover(self.warehouse, revalued.union(revision.carried), revision.days)
             terms = terms.union(movements(self.warehouse.turnover.read(_days(months - known))))
             self._totals.replace(month_turnover(terms), months)
-        self._totalled |= months
         report_dates = [self._report_dates.get(month, month_end(month)) for month in sorted(months)]
         totals = self._totals.read(months)
         store_reports(self.warehouse, self._ledger, totals, report_dates, self._rules)

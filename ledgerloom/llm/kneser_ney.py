@@ -44,6 +44,8 @@ _TEXT_BYTES_AT_ONCE = 4 * 2**20
 # Costs are summed in whole millionths of a nat, so that the order of summing does not matter.
 _COST_UNITS = 10**6
 
+_FLOORS = [4**power for power in range(12)]
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # What a row carries on its way to a shard, in the order in which a task needs them.
@@ -160,11 +162,16 @@ def _vocabulary(
             yield pa.record_batch({"word": pa.nulls(1, words.type), "count": [len(batch)]})
 
     counted = texts.mapInArrow(count_words, "word string, count long")
-    totals = "struct(count(word), sum(nvl2(word, count, 0)), sum(nvl2(word, 0, count)))"
-    words, (distinct, tokens, ends) = scratch.save_measured(
-        counted.groupBy("word").agg(F.sum("count").alias("count")), F.expr(totals)
+    at_least = ", ".join(f"count_if(word IS NOT NULL AND count >= {floor})" for floor in _FLOORS)
+    totals = "count(word), sum(nvl2(word, count, 0)), sum(nvl2(word, 0, count))"
+    words, (distinct, tokens, ends, reaching) = scratch.save_measured(
+        counted.groupBy("word").agg(F.sum("count").alias("count")),
+        F.expr(f"struct({totals}, array({at_least}))"),
     )
-    known = words.dropna().orderBy(F.desc("count"), "word").limit(size).toArrow()
+    # Words that are plainly too rare stay out of the ranking, which ends in one task.
+    floor = max((floor for floor, n in zip(_FLOORS, reaching) if n >= size), default=1)
+    frequent = words.where(f"word IS NOT NULL AND count >= {floor}")
+    known = frequent.orderBy(F.desc("count"), "word").limit(size).toArrow()
     counts = known["count"].to_numpy()
     counts = np.r_[ends or 0, 0, (tokens or 0) - counts.sum(), counts]
     vocabulary = Vocabulary.sharded(known["word"].combine_chunks(), counts, shard_size)

@@ -43,7 +43,7 @@ class Vocabulary(NamedTuple):
 
     @classmethod
     def sharded(cls, words: pa.Array, counts: np.ndarray, shard_size: int) -> "Vocabulary":
-        """Fill shards of ``shard_size`` trigrams; ``counts`` begins with the three special words."""
+        """Fill shards of ``shard_size`` trigrams; ``counts`` begins with the special words."""
         home = (np.cumsum(counts) - counts) // shard_size
         return cls(words, home.astype(np.int32), (counts // shard_size + 1).astype(np.int32))
 

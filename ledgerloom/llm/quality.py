@@ -30,13 +30,15 @@ def judge_quality(
     corpus_quantile: float = 0.8,
     trusted_quantile: float = 0.995,
     hold_out_one_in: int = 5,
+    **model_options: int,
 ) -> DataFrame:
     """A verdict for every row of ``docs`` (``doc_id``, ``text``, ``lang``).
 
     ``trusted`` lists the ``doc_id`` of good documents. A Kneser-Ney model learns from all of them
-    but one in ``hold_out_one_in``, chosen by a hash of the text so that copies stay together.
-    Returns ``doc_id``, ``lang``, ``n_words``, ``perplexity``, the language's ``threshold``,
-    ``kept`` and ``text_key``.
+    but one in ``hold_out_one_in``, chosen by a hash of the text so that copies stay together; the
+    texts it learns from score far lower than others. For ``model_options``, see
+    ``train_language_model``. Returns ``doc_id``, ``lang``, ``n_words``, ``perplexity``, the
+    language's ``threshold``, ``kept`` and ``text_key``.
 
     A null or wordless text has no perplexity and is rejected. Long texts are scored whole. Null is
     a language like any other. One without held-out trusted text has no threshold, and keeps every
@@ -52,7 +54,7 @@ def judge_quality(
         .join(broadcast_if_small(ids), "doc_id", "left")
         .withColumn("held_out", F.isnotnull("trusted") & aside)
     )
-    model = train_language_model(marked.where("trusted AND NOT held_out"))
+    model = train_language_model(marked.where("trusted AND NOT held_out"), **model_options)
     scored = (
         perplexities(marked.drop("trusted"), model)
         .withColumn("perplexity", F.expr("if(n_words > 0, perplexity, NULL)"))

@@ -26,6 +26,7 @@ from ledgerloom.llm.corpus import (
 )
 from ledgerloom.operators.joins import broadcast_if_small, join_skewed
 from ledgerloom.operators.ordered import position, scan, sum_so_far
+from ledgerloom.schemas import quoted
 from ledgerloom.scratch import Scratch, materialize
 
 _SHUFFLE_ROUNDS = 32
@@ -118,8 +119,8 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     with the white space that followed it. All other columns are as in ``docs``.
     """
     identity = ["doc_id", "text_key", "source"]
-    partial = "if(sum(length) < max(size), sort_array(collect_list(struct(start, length))), NULL)"
-    by_epoch = mix.pieces.groupBy(*identity, "serial", "epoch").agg(F.expr(f"{partial} AS spans"))
+    in_part = "if(sum(length) < max(size), sort_array(collect_list(struct(start, length))), NULL)"
+    by_epoch = mix.pieces.groupBy(*identity, "serial", "epoch").agg(F.expr(f"{in_part} AS spans"))
     takings = materialize(by_epoch.select(*identity, "spans"))
     if not mix.documents.groupBy(*identity).count().where("count > 1").isEmpty():
         grouped = docs.groupBy("doc_id", text_key(), "source")
@@ -136,7 +137,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     )
     same = same_document(docs, takings) & docs["source"].eqNullSafe(takings["source"])
     return docs.join(broadcast_if_small(takings), same).select(
-        *(text.alias(name) if name == "text" else docs[n] for n, name in enumerate(docs.columns))
+        *(text.alias(name) if name == "text" else docs[quoted(name)] for name in docs.columns)
     )
 
 

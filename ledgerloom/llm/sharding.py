@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.corpus import or_empty, text_key
 from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.operators.ordered import position, scan
+from ledgerloom.schemas import quoted
 from ledgerloom.scratch import Scratch, materialize
 
 _PAGE_BITS = 12
@@ -50,7 +51,7 @@ def assign_shards(
     size = F.octet_length(or_empty("text")) if size is None else size
     size = F.greatest(size.cast("long"), F.lit(0))
     code = F.shiftrightunsigned(F.xxhash64("doc_id", text_key(), size), 64 - _HASH_BITS)
-    carried = [docs[place] for place, name in enumerate(docs.columns) if name.lower() not in _ADDED]
+    carried = [quoted(name) for name in docs.columns if name.lower() not in _ADDED]
     rows = docs.select(F.struct(*carried).alias("row"), code.alias("hash"), size.alias("doc_bytes"))
 
     pages = list(_directory(rows.drop("row"), max_bytes))

@@ -13,7 +13,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Names that the operators use inside or return, given to input columns that mean something else.
 CLASHING = """kept size hash row shard text_key serial node root lot bucket record content vector
-    trusted spans epoch place entry target payload captures keep_id perplexity doc_bytes""".split()
+    a.b trusted spans epoch place entry target payload captures keep_id perplexity
+    doc_bytes""".split()
 
 
 def table(spark, columns, rows):

@@ -27,6 +27,9 @@ _WINDOW = (-2, -1, 0, 1)
 # Punctuation at the edge of a word, which belongs to the sentence and not to a span.
 _EDGES = "\"'.,;:!?<>[]"
 
+# A longer line is decoded as several chains side by side. Features still reach across the cuts.
+_LONGEST_CHAIN = 1024
+
 _MIN_CUE_COUNT = 8
 _FEATURES_PER_WORD = 7
 _WEIGHT_DECAY = 0.1
@@ -63,7 +66,9 @@ class _Words:
         edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
         self.starts, self.ends = edges[::2], edges[1::2]
         self.line = np.flatnonzero(shaped == 10).searchsorted(self.starts)
-        self.chains = Chains.of(np.diff(self.line, prepend=-1) > 0)
+        number = np.arange(len(self.line))
+        line_start = np.maximum.accumulate(number * (np.diff(self.line, prepend=-1) > 0))
+        self.chains = Chains.of((number - line_start) % _LONGEST_CHAIN == 0)
 
         self.spellings = split_words(pc.ascii_lower(pa.array([self.text], pa.large_string())))[0]
         cue = pc.index_in(self.spellings, pa.array(cues, pa.large_string())).fill_null(len(cues))

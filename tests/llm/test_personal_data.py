@@ -108,6 +108,11 @@ def test_the_tagger_marks_passages_it_has_not_seen(tagger):
     assert np.mean([found == wanted for found, wanted in zip(tagger.tag(texts), spans)]) >= 0.98
 
 
+def test_a_span_is_found_wherever_it_lies_in_a_very_long_line(tagger):
+    texts = ["word " * before + "Dr. Ann Lee word" for before in range(1020, 1026)]
+    assert tagger.tag(texts) == [[("name", len(text) - 12, len(text) - 5)] for text in texts]
+
+
 def test_learned_spans_are_added_and_rule_spans_stay(spark, tagger):
     text = "📄 ask Dr. Émile Zoé, on +1 (555) 010-4477 or\n555-0199 via 10.0.0.1@mail.example"
     docs = documents(spark, [(1, text)])

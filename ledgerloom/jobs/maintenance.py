@@ -44,7 +44,7 @@ def merge_account_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     usable, batch_id = checked.where("reason IS NULL"), table.next_batch_id()
     table.compact_if_due(batch_id)
     touched = usable.select("account_rk").distinct()
-    theirs = table.read().join(broadcast_if_small(touched, changes), "account_rk", "left_semi")
+    theirs = table.rows_of(broadcast_if_small(touched, changes))
     table.add(corrections.merged_history(theirs, usable), batch_id, removed=touched)
     _set_aside(checked, refused_changes(warehouse), "change_id")
 

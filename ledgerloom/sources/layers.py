@@ -88,6 +88,12 @@ class LayeredTable:
         current = self._resolve(self._stack(f for p in periods for f, _ in self._layers(p)))
         return current.selectExpr(*self.schema.names, *["batch_id"] * with_batch_id)
 
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The current rows that match ``keys``; no others are resolved."""
+        stacked = self._stack(f for p in self._periods(None) for f, _ in self._layers(p))
+        matching = stacked.join(keys, keys.columns, "left_semi")
+        return self._resolve(matching).selectExpr(*self.schema.names)
+
     def batch(self, batch_id: int, partitions: Iterable) -> DataFrame:
         """What one batch added to the given periods, unless it has been compacted."""
         layers = (layer for period in self._periods(partitions) for layer in self._layers(period))

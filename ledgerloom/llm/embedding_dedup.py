@@ -5,12 +5,14 @@ inverted lists of the first few. Two vectors in a list are candidates if their d
 enough pivots, and only candidates are verified by their cosine. So no link is false; a true link
 can be missed, and the tests measure how rarely.
 
-Equal vectors are indexed once. A long list is cut into blocks that are compared in separate tasks,
-and a task returns counts and a spanning forest, never the pairs themselves.
+Three things keep the work from growing with the square of a list, and none loses a candidate. Equal
+vectors are indexed once. Vectors within half the linking angle of a pivot, its *core*, all link
+with each other, so they are counted and never compared. And a very long list is divided by a second
+pivot. What remains is compared in blocks, and a task returns counts and a forest, never pairs.
 """
 
 from collections.abc import Iterator
-from math import isqrt
+from math import acos, cos, isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +27,9 @@ from ledgerloom.scratch import Scratch, materialize
 
 _SCORES_AT_ONCE = 2**21
 
+# A core is this much tighter in cosine than it could be, which outweighs all rounding.
+_CORE_MARGIN = 1e-9
+
 _USABLE = """exists(vector, x -> x <> 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('infinity'))"""
 
@@ -35,13 +40,15 @@ class PivotIndex(NamedTuple):
     A description has ``described`` pivots, of which the first ``posted`` list the vector, and
     candidates share at least ``min_shared``. Pivots come from a sample, chosen by hash, that grows
     with the square root of the table up to ``max_pivots`` vectors; nothing else is collected. A
-    task compares two blocks of about ``block_size`` vectors, which does not change the result.
+    list above ``longest_list`` is divided, and a task compares two blocks of about ``block_size``
+    vectors; those two do not change the result.
     """
 
     described: int = 16
     posted: int = 8
     min_shared: int = 4
     max_pivots: int = 2**14
+    longest_list: int = 2**15
     block_size: int = 1024
 
 
@@ -57,25 +64,26 @@ def embedding_duplicates(
     and so do vectors of different lengths. Repeated rows link with each other. A null id names a
     group only if it has no other. An empty table gives no rows; other columns are ignored.
     """
-    if not 0 < min_cosine <= 1 or min(index) < 1:
-        raise ValueError("min_cosine must lie above 0 and at most at 1, and sizes be positive")
-    spark = embeddings.sparkSession
+    if not 0 < min_cosine < 1 or min(index) < 1:
+        raise ValueError("min_cosine must lie between 0 and 1, and sizes be positive")
     rows = embeddings.selectExpr("vec_id", "embedding AS vector")
-    with Scratch(spark) as scratch:
+    with Scratch(embeddings.sparkSession) as scratch:
         distinct, count = scratch.save_counted(
             rows.where(_USABLE)
             .groupBy("vector")
             .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        pivots = _pivots(distinct, min(8 * isqrt(count) + 1, index.max_pivots), min_cosine)
-        described = _described(distinct, pivots, index.described, scratch)
-        found = scratch.save(
-            _block_pairs(described, index).applyInArrow(
-                lambda blocks: _verify_blocks(blocks, min_cosine, index),
-                "node long, parent long, links long",
-            )
+        pivots = _pivots(_sample(distinct, count, index.max_pivots), min_cosine)
+        length = min(index.described, len(pivots))
+        index = index._replace(described=length, min_shared=min(index.min_shared, length))
+        described = scratch.save(_described(distinct, pivots, length, min_cosine))
+        pairs = _block_pairs(_postings(described, index), index.block_size, scratch)
+        verified = pairs.applyInArrow(
+            lambda blocks: _verify_blocks(blocks, min_cosine, index),
+            "node long, parent long, links long",
         )
+        found = scratch.save(verified.union(_links_in_cores(described)))
         roots = connected_components(found.select("node", "parent"), scratch)
         totals = found.groupBy("node").agg(F.sum("links").alias("links"))
         nodes = materialize(
@@ -95,78 +103,138 @@ def embedding_duplicates(
     )
 
 
-def _pivots(distinct: DataFrame, sample_size: int, min_cosine: float) -> np.ndarray:
-    """Unit vectors from a sample, at least twice the linking angle apart.
+def _pivot_spacing(min_cosine: float) -> float:
+    """The least angle between pivots: twice the linking angle, unless that leaves room for few."""
+    return min(2 * acos(min_cosine), acos(min_cosine / 2))
+
+
+def _sample(distinct: DataFrame, count: int, most: int) -> np.ndarray:
+    """The vectors with the lowest hashes. Tasks first drop those that are far too high."""
+    size = min(8 * isqrt(count) + 1, most)
+    lot = F.pmod(F.xxhash64("vector"), F.lit(max(count, 1)))
+    near = distinct.select("vector").where(lot < 2 * size)
+    return near.orderBy(lot, "vector").limit(size).toArrow()["vector"].to_numpy()
+
+
+def _pivots(vectors: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Well-spaced unit vectors from a sample, those in the densest places first.
 
     Pivots that are near copies of each other would be ranked at random by the vectors around them.
     """
-    sample = distinct.select("vector").orderBy(F.xxhash64("vector")).limit(sample_size)
-    vectors = sample.toArrow()["vector"].to_numpy()
-    chosen = np.zeros((len(vectors), max(map(len, vectors), default=0)), np.float32)
-    count, too_close = 0, max(2 * min_cosine**2 - 1, min_cosine / 2)
-    for vector in vectors:
-        (scaled,) = _scaled(vector[None])
-        unit = (scaled / np.linalg.norm(scaled)).astype(np.float32)
-        if not (chosen[:count, : len(unit)] @ unit >= too_close).any():
-            chosen[count, : len(unit)] = unit
-            count += 1
+    units = np.zeros((len(vectors), max(map(len, vectors), default=0)))
+    for unit, vector in zip(units, vectors, strict=True):
+        unit[: len(vector)] = _units(vector[None])
+    parts = np.array_split(units, len(units) ** 2 // _SCORES_AT_ONCE + 1)
+    density = np.concatenate([(part @ units.T - min_cosine).clip(0).sum(axis=1) for part in parts])
+    chosen, count, too_close = np.empty_like(units), 0, cos(_pivot_spacing(min_cosine))
+    for unit in units[np.argsort(-density.round(6), kind="stable")]:
+        if (chosen[:count] @ unit < too_close).all():
+            chosen[count], count = unit, count + 1
     return chosen[:count]
 
 
-def _described(distinct: DataFrame, pivots: np.ndarray, length: int, scratch: Scratch) -> DataFrame:
-    """The stored index: each vector with its ``nearest`` pivots, the closest first."""
-    length = min(length, len(pivots))
+def _described(
+    distinct: DataFrame, pivots: np.ndarray, length: int, min_cosine: float
+) -> DataFrame:
+    """Each vector with its ``nearest`` pivots, the closest first, and the ``core`` it is in."""
+    # Cores this narrow link within themselves, and never with each other.
+    in_core = cos((_pivot_spacing(min_cosine) - acos(min_cosine)) / 2) + _CORE_MARGIN
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for width in batch["width"].unique().to_pylist():
                 alike = batch.filter(pc.field("width") == width)
                 for part in pa.table(alike).to_batches(_SCORES_AT_ONCE // len(pivots) + 1):
-                    vectors = _matrix(part["vector"])[:, : pivots.shape[1]]
-                    distances = -vectors @ pivots[:, :width].T
-                    nearest = distances.argpartition(length - 1)[:, :length]
-                    order = np.take_along_axis(distances, nearest, 1).argsort()
-                    nearest = np.take_along_axis(nearest, order, 1)
-                    yield part.append_column("nearest", pa.array(list(nearest)))
+                    units = _units(_matrix(part["vector"]))[:, : pivots.shape[1]]
+                    cosines = units @ pivots[:, :width].T
+                    nearest = cosines.argpartition(-length)[:, -length:]
+                    cosines = np.take_along_axis(cosines, nearest, 1)
+                    nearest = np.take_along_axis(nearest, np.argsort(-cosines), 1)
+                    core = pa.array(nearest[:, 0], mask=cosines.max(axis=1) < in_core)
+                    part = part.append_column("nearest", pa.array(list(nearest)))
+                    yield part.append_column("core", core)
 
     vectors = distinct.selectExpr("node", "copies", "vector", "size(vector) AS width")
-    schema = vectors.withColumn("nearest", F.lit(None).cast("array<long>")).schema
-    return scratch.save(vectors.mapInArrow(describe, schema))
+    added = "CAST(NULL AS array<long>) AS nearest", "bigint(NULL) AS core"
+    return vectors.mapInArrow(describe, vectors.selectExpr("*", *added).schema)
+
+
+def _links_in_cores(described: DataFrame) -> DataFrame:
+    members = described.where("core IS NOT NULL")
+    cores = members.groupBy("core", "width").agg(
+        F.min("node").alias("parent"), F.sum("copies").alias("rows")
+    )
+    linked = join_skewed(members, cores, ["core", "width"], also="rows > copies")
+    return linked.selectExpr("node", "parent", "rows - copies AS links")
+
 
+def _postings(described: DataFrame, index: PivotIndex) -> DataFrame:
+    """The inverted lists by ``pivot``. In a long one, a vector is also filed by ``second`` pivots.
 
-def _block_pairs(described: DataFrame, index: PivotIndex) -> GroupedData:
-    """The inverted lists, grouped so that each pair of a list's blocks meets once."""
+    Candidates share several pivots besides the list's own, and the lowest-numbered of those cannot
+    be among a description's last few. Filing under all the others therefore keeps them together.
+    """
     postings = described.withColumn("pivot", F.explode(F.slice("nearest", 1, index.posted)))
-    lists = postings.groupBy("pivot", "width").agg(
-        F.expr(f"ceil(count(*) / {index.block_size}) AS blocks")
+    is_long = f"count > {index.longest_list} AND {index.min_shared} > 1"
+    # At most one row for each pivot.
+    long_lists = F.broadcast(postings.groupBy("pivot").count().where(is_long))
+    filed = index.described - index.min_shared + 1
+    seconds = f"nvl2(count, slice(sort_array(array_remove(nearest, pivot)), 1, {filed}), array(-1))"
+    return postings.join(long_lists, "pivot", "left").selectExpr(
+        *postings.columns, f"explode({seconds}) AS second"
     )
+
+
+def _block_pairs(postings: DataFrame, block_size: int, scratch: Scratch) -> GroupedData:
+    """Group the lists so that two blocks of a list meet once, unless both hold only cores."""
+    keys = ["pivot", "second", "width"]
+    layouts = scratch.save(
+        postings.groupBy(*keys)
+        .agg(F.count("*").alias("rows"), F.count("core").alias("in_cores"))
+        .where(f"rows > {block_size}")
+        .withColumn("apart", F.expr(f"if(in_cores > {block_size}, in_cores, 0)"))
+        .selectExpr(
+            *keys,
+            f"greatest(ceil((rows - apart) / {block_size}), 1) AS mixed_blocks",
+            f"ceil(apart / {block_size}) AS core_blocks",
+        )
+    )
+    block = """if(core IS NULL OR core_blocks = 0, pmod(xxhash64(node), mixed_blocks),
+                  mixed_blocks + pmod(xxhash64(node), core_blocks))"""
+    partners = "sequence(0, mixed_blocks + if(block < mixed_blocks, core_blocks, 0) - 1)"
     return (
-        join_skewed(postings, broadcast_if_small(lists), ["pivot", "width"])
-        .withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
-        .withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
+        join_skewed(postings, broadcast_if_small(layouts), keys, "left")
+        .fillna({"mixed_blocks": 1, "core_blocks": 0})
+        .withColumn("block", F.expr(block))
+        .withColumn("partner", F.expr(f"explode({partners})"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .drop("partner", "blocks")
-        .groupBy("pivot", "width", "low", "high")
+        .drop("partner", "mixed_blocks", "core_blocks")
+        .groupBy(*keys, "low", "high")
     )
 
 
 def _verify_blocks(blocks: pa.Table, min_cosine: float, index: PivotIndex) -> pa.Table:
     """Link two blocks of a list. A pair that is in several lists counts only in the lowest one."""
-    pivot, low, high = (blocks[name][0].as_py() for name in ("pivot", "low", "high"))
+    pivot, second, low, high = (blocks[n][0].as_py() for n in ("pivot", "second", "low", "high"))
     block, nodes, copies = (blocks[name].to_numpy() for name in ("block", "node", "copies"))
-    nearest = pc.list_flatten(blocks["nearest"]).to_numpy().reshape(len(blocks), -1)
+    nearest, in_core = _matrix(blocks["nearest"]), blocks["core"].is_valid().to_numpy()
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
 
-    posted = nearest[:, : index.posted]
-    met_before = _shared_pivots(np.where(posted < pivot, posted, -1)[left], posted[right]) > 0
-    needed = min(index.min_shared, nearest.shape[1])
-    candidates = (_shared_pivots(nearest[left], nearest[right]) >= needed) & ~met_before
+    def met_below(limit: int, pivots: np.ndarray) -> np.ndarray:
+        lower = np.where((pivots < limit) & (pivots != pivot), pivots, -1)
+        return _shared_pivots(lower[left], pivots[right]) > 0
+
+    candidates = _shared_pivots(nearest[left], nearest[right]) >= index.min_shared
+    candidates &= ~np.outer(in_core[left], in_core[right])
+    candidates &= ~met_below(pivot, nearest[:, : index.posted])
+    if second >= 0:
+        candidates &= ~met_below(second, nearest)
     if low == high:
         candidates = np.triu(candidates, 1)
     rows, columns = candidates.any(axis=1), candidates.any(axis=0)
     left, right, candidates = left[rows], right[columns], candidates[rows][:, columns]
 
-    vectors = _matrix(blocks["vector"])
+    vectors = _scaled(_matrix(blocks["vector"]))
     squares = np.einsum("ij,ij->i", vectors, vectors)
     cosines = vectors[left] @ vectors[right].T / np.sqrt(np.outer(squares[left], squares[right]))
     linked = candidates & (cosines >= min_cosine)
@@ -186,11 +254,16 @@ def _shared_pivots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return sum(lists[column] for column in numbers[: len(left)].T)
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return _scaled(pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1))
+def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:
     """Rows in double precision, scaled by a power of two so that no square overflows."""
     vectors = vectors.astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
+def _units(vectors: np.ndarray) -> np.ndarray:
+    scaled = _scaled(vectors)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)

@@ -6,7 +6,7 @@ import numpy as np
 
 from ledgerloom.llm.embedding_dedup import PivotIndex, embedding_duplicates
 from tests.llm.support import smallest_reachable, table, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, bag
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -34,7 +34,7 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     base = unit(random.normal(size=(2500, 64)))
     near, not_quite = turned(random, base[:1500], 0.9001), turned(random, base[1500:], 0.8999)
     vectors = np.vstack([base, 3 * near, not_quite])
-    found = np.array(sorted(deduplicated(spark, vectors).select("vec_id", "n_links").collect()))[:, 1]
+    found = np.array([row.n_links for row in sorted(deduplicated(spark, vectors).collect())])
     true = all_pairs(vectors).sum(axis=1)
     assert (found <= true).all() and found.sum() >= 0.97 * true.sum() > 0
 
@@ -46,13 +46,23 @@ def test_a_third_of_all_rows_in_one_group_is_counted_exactly_across_blocks(spark
     chain = [base[1]]
     for _ in range(12):
         chain.append(turned(random, chain[-1], 0.94))
-    vectors = np.vstack([base, crowd, crowd[[0] * 50], chain])
+    fringe = turned(random, base[[0] * 20], 0.96)
+    vectors = np.vstack([base, crowd, crowd[[0] * 50], fringe, chain])
     linked = all_pairs(vectors)
     names = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
     expected = [(n, int(linked[n].sum()), name, n == name) for n, name in names.items()]
     assert_rows(deduplicated(spark, vectors, index=PivotIndex(block_size=64)), expected)
 
 
+def test_dividing_long_lists_changes_no_link(spark):
+    random = np.random.default_rng(3)
+    base = unit(random.normal(size=(30, 16)))
+    vectors = np.vstack([turned(random, base, 0.95) for _ in range(3)])
+    whole = bag(deduplicated(spark, vectors))
+    assert bag(deduplicated(spark, vectors, index=PivotIndex(longest_list=22))) == whole
+    assert {n_links for _, n_links, *_ in whole} == {0, 1, 2}
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0]] * 2
     rows = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (None, [1.0, 1.0]), (22, [1.0, 1.0, 0.0])]

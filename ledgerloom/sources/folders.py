@@ -37,7 +37,13 @@ def entries(spark: SparkSession, path: str) -> list[str]:
     system, location = locate(spark, path)
     if not system.exists(location):
         return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(system.listStatus(location))
+    if not len(paths):
+        return []
+    # Fetching the paths as one text, "{a,b}", takes one call to the JVM and not four for each.
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    parent = paths[0].toString().rpartition("/")[0]
+    return f",{listed[1:-1]}".split(f",{parent}/")[1:]
 
 
 def data_entries(spark: SparkSession, path: str) -> list[str]:

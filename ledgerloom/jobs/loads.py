@@ -45,17 +45,10 @@ def load_turnover(
 
 
 def store_reports(
-    warehouse: Warehouse,
-    ledger: Ledger,
-    turnover: DataFrame,
-    report_dates: Sequence[date],
-    rules: Rules = STANDARD,
+    warehouse: Warehouse, reports: DataFrame, report_dates: Sequence[date]
 ) -> dict[date, int]:
-    """Build and store each date's trial balance from ``turnover``; returns row counts."""
-    if not report_dates:
-        return {}
+    """Make ``reports`` the mart's content for the dates' months; returns row counts."""
     months = {month_start(day): day for day in report_dates}
-    reports = trial_balance(ledger, turnover, report_dates, rules)
     with logged_loads(warehouse, warehouse.report, sorted(report_dates)) as row_counts:
         stored = warehouse.report.create().replace(reports, months)
         row_counts.update({day: stored[month] for month, day in months.items()})
@@ -66,8 +59,11 @@ def load_reports(
     warehouse: Warehouse, ledger: Ledger, report_dates: Sequence[date], rules: Rules = STANDARD
 ) -> dict[date, int]:
     """Rebuild each date's trial balance from the turnover as stored, reading no postings."""
+    if not report_dates:
+        return {}
     turnover = warehouse.turnover.read(day for each in report_dates for day in days_of_month(each))
-    return store_reports(warehouse, ledger, turnover, report_dates, rules)
+    reports = trial_balance(ledger, turnover, report_dates, rules)
+    return store_reports(warehouse, reports, report_dates)
 
 
 def load_months(

@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from ledgerloom.functions.days import (
     ONE_DAY,
@@ -25,21 +26,48 @@ from ledgerloom.operators.joins import broadcast_if_small, join_skewed
 from ledgerloom.operators.valuation import with_valid_rates
 from ledgerloom.operators.versions import END, START, join_valid, valid_during, valid_on
 from ledgerloom.rules import ASSET, DOMESTIC_CODES, LIABILITY, STANDARD, Rules
-from ledgerloom.schemas import BIGINT, DATE, MEASURES, MONEY, REPORT_LINE, REPORT_PERIOD, schema_of
+from ledgerloom.schemas import (
+    BIGINT,
+    DATE,
+    MEASURES,
+    MONEY,
+    RATE,
+    REPORT_LINE,
+    REPORT_PERIOD,
+    TEXT,
+    schema_of,
+)
 from ledgerloom.sources.ledger import Ledger
 
 CLOSINGS = ("balance_out_rub", "balance_out_val", "balance_out_total")
-MONTH_TURNOVER = schema_of(
-    account_rk=BIGINT, from_date=DATE, turnover_days=BIGINT, debits=MONEY, credits=MONEY
+
+# What a report needs to know of one account in one month; see ``account_facts``.
+ACCOUNT_FACTS = schema_of(
+    account_rk=BIGINT,
+    from_date=DATE,
+    **dict.fromkeys(REPORT_LINE, TEXT),
+    domestic=BooleanType(),
+    rate=RATE,
+    balance_rows=BIGINT,
+    opening=MONEY,
+    turnover_days=BIGINT,
+    debits=MONEY,
+    credits=MONEY,
 )
+_MOVED = ("turnover_days", "debits", "credits")
 
 
 def trial_balance(
     ledger: Ledger, turnover: DataFrame, report_dates: Sequence[date], rules: Rules = STANDARD
 ) -> DataFrame:
-    """One report per report date, from daily ``turnover`` rows or their ``month_turnover``."""
+    """One report per report date, with the twelve measures, from daily ``turnover`` rows."""
+    return report_from_facts(account_facts(ledger, turnover, report_dates), rules)
+
+
+def report_from_facts(facts: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """The reports that ``account_facts`` add up to."""
     lines = (
-        account_figures(ledger, turnover, report_dates, rules)
+        _with_figures(facts, rules)
         .groupBy("from_date", *REPORT_LINE)
         .agg(*_summed_measures())
         .withColumn("to_date", F.last_day("from_date"))
@@ -57,7 +85,7 @@ def trial_balance_by_account(
     """
     sizes = ("combinations", "turnover_days")
     lines = (
-        account_figures(ledger, turnover, [report_date], rules)
+        _with_figures(account_facts(ledger, turnover, [report_date]), rules)
         .groupBy("account_rk", "from_date", *REPORT_LINE)
         .agg(
             F.expr("sum(opening_weight * turnover_weight) AS combinations"),
@@ -118,59 +146,67 @@ def reported_accounts(ledger: Ledger, report_dates: Sequence[date]) -> DataFrame
     return with_valid_rates(accounts, ledger.rates.where(in_period), "report_date")
 
 
-def movements(turnover: DataFrame, sign: str = "1") -> DataFrame:
-    """Daily turnover rows as terms of ``month_turnover``; a ``sign`` of -1 takes a row back out."""
-    return turnover.selectExpr(
-        "account_rk",
-        "trunc(on_date, 'month') AS from_date",
-        f"bigint({sign}) AS turnover_days",
-        f"if({sign} > 0, debet_amount_rub, -debet_amount_rub) AS debits",
-        f"if({sign} > 0, credit_amount_rub, -credit_amount_rub) AS credits",
-    )
-
-
-def month_turnover(terms: DataFrame, *also: Column) -> DataFrame:
-    """Per account and month, the sums of ``movements`` or of earlier such sums."""
-    return terms.groupBy("account_rk", "from_date").agg(
-        F.expr("coalesce(sum(turnover_days), 0) AS turnover_days"),
-        F.expr("sum(debits) AS debits"),
-        F.expr("sum(credits) AS credits"),
-        *also,
-    )
-
-
 def monthly_facts(
     balances: DataFrame, turnover: DataFrame, report_dates: Sequence[date]
 ) -> DataFrame:
     """Per account and month, in one shuffle: the sums and row counts of openings and turnover."""
     opening_days = [month_start(day) - ONE_DAY for day in report_dates]
+    turnover_days = [each for day in report_dates for each in days_of_month(day)]
     openings = balances.where(on_days("on_date", opening_days)).selectExpr(
         "account_rk", "on_date + 1 AS from_date", "true AS is_balance", "balance_out"
     )
-    if turnover.columns != MONTH_TURNOVER.names:
-        days = [each for day in report_dates for each in days_of_month(day)]
-        turnover = movements(turnover.where(on_days("on_date", days)))
-    return month_turnover(
-        openings.unionByName(turnover, allowMissingColumns=True).where("account_rk IS NOT NULL"),
-        F.expr("count_if(is_balance) AS balance_rows"),
-        F.expr("sum(balance_out) AS opening"),
+    movements = _movements(turnover.where(on_days("on_date", turnover_days)), sign="1")
+    return (
+        openings.unionByName(movements, allowMissingColumns=True)
+        .where("account_rk IS NOT NULL")
+        .groupBy("account_rk", "from_date")
+        .agg(
+            F.expr("count_if(is_balance) AS balance_rows"),
+            F.expr("sum(balance_out) AS opening"),
+            *(F.expr(f"sum({name}) AS {name}") for name in _MOVED),
+        )
     )
 
 
-def account_figures(
-    ledger: Ledger, turnover: DataFrame, report_dates: Sequence[date], rules: Rules = STANDARD
-) -> DataFrame:
-    """What each row of ``reported_accounts`` adds: ``balance_in``, ``turn_deb``, ``turn_cre``.
-
-    The report pairs each of an account's balance rows with each of its turnover days. Instead of
-    forming the pairs, each side's sum is weighted by the other side's row count.
-    """
+def account_facts(ledger: Ledger, turnover: DataFrame, report_dates: Sequence[date]) -> DataFrame:
+    """Each row of ``reported_accounts`` with its ``monthly_facts``, null if it has none."""
     accounts = reported_accounts(ledger, report_dates).withColumns(
         {"from_date": F.trunc("report_date", "month"), "domestic": is_domestic()}
     )
     facts = monthly_facts(ledger.balances, turnover, report_dates)
+    joined = join_skewed(accounts, facts, ["account_rk", "from_date"], "left")
+    return joined.selectExpr(*ACCOUNT_FACTS.names)
+
+
+def corrected_facts(facts: DataFrame, changes: DataFrame) -> DataFrame:
+    """``account_facts`` after turnover rows of ``sign`` 1 have come, and those of -1 have gone."""
+    sums = (F.expr(f"sum({name}) AS more_{name}") for name in _MOVED)
+    moved = _movements(changes, "sign").groupBy("account_rk", "from_date").agg(*sums)
+    joined = join_skewed(facts, broadcast_if_small(moved, changes), moved.columns[:2], "left")
+    return joined.selectExpr(
+        *ACCOUNT_FACTS.names[: -len(_MOVED)],
+        *(f"coalesce({name} + more_{name}, {name}, more_{name}) AS {name}" for name in _MOVED),
+    )
+
+
+def _movements(turnover: DataFrame, sign: str) -> DataFrame:
+    return turnover.selectExpr(
+        "account_rk",
+        "trunc(on_date, 'month') AS from_date",
+        f"{sign} AS turnover_days",
+        f"if({sign} > 0, debet_amount_rub, -debet_amount_rub) AS debits",
+        f"if({sign} > 0, credit_amount_rub, -credit_amount_rub) AS credits",
+    )
+
+
+def _with_figures(facts: DataFrame, rules: Rules) -> DataFrame:
+    """What each row of ``account_facts`` adds: ``balance_in``, ``turn_deb`` and ``turn_cre``.
+
+    The report pairs each of an account's balance rows with each of its turnover days. Instead of
+    forming the pairs, each side's sum is weighted by the other side's row count.
+    """
     opening_weight = "1" if rules.opening_once else "greatest(turnover_days, 1)"
-    weighted = join_skewed(accounts, facts, ["account_rk", "from_date"], "left").selectExpr(
+    weighted = facts.selectExpr(
         "*", f"{opening_weight} AS opening_weight", "greatest(balance_rows, 1) AS turnover_weight"
     )
     foreign_rate = F.expr("if(domestic, NULL, rate)")

@@ -5,20 +5,26 @@ changed. From then on a batch revalues only its own accounts and carries the oth
 Nothing is trusted across a restart, so whatever a crash left half done is rebuilt from the inbox.
 """
 
+from collections import Counter
 from collections.abc import Collection, Iterable
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
-from ledgerloom.functions.days import days_of_month, month_end, month_start, on_days
+from ledgerloom.functions.days import ONE_DAY, days_of_month, month_end, month_start, on_days
 from ledgerloom.jobs.loads import store_reports, store_turnover
 from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.operators.postings import daily_sums
-from ledgerloom.operators.trial_balance import MONTH_TURNOVER, month_turnover, movements
+from ledgerloom.operators.trial_balance import (
+    ACCOUNT_FACTS,
+    account_facts,
+    corrected_facts,
+    report_from_facts,
+)
 from ledgerloom.operators.turnover import turnover_from_sums
 from ledgerloom.rules import STANDARD, Rules
 from ledgerloom.schemas import BIGINT, DATE, schema_of
@@ -33,14 +39,6 @@ _DAILY_SUMS = schema_of(on_date=DATE, account_rk=BIGINT, credit_amount=_SUM, deb
 _KEY = ["on_date", "account_rk"]
 
 
-class _Known(NamedTuple):
-    """The ``days`` and ``months`` that this run has stored under one checksum of ``dimensions``."""
-
-    dimensions: int | None
-    days: set[date]
-    months: set[date]
-
-
 class _Revision(NamedTuple):
     """What a batch does to its ``days``: ``revalued`` rows take the place of ``outdated`` ones."""
 
@@ -64,7 +62,8 @@ class TurnoverRefresh(StreamingJob):
         self._ledger = ledger
         self._rules = rules
         self._inbox = self.inbox("inbox_daily_sums", _DAILY_SUMS, "on_date")
-        self._known = _Known(None, set(), set())
+        # The days that this run has stored, and the checksum of the dimensions it used for them.
+        self._valued: tuple[int | None, set[date]] = None, set()
 
     def seed(self, postings: DataFrame) -> "TurnoverRefresh":
         """Take in the postings from before the feed began, unless the job has already started."""
@@ -76,14 +75,14 @@ class TurnoverRefresh(StreamingJob):
         """Store one batch's sums, and replace its days in the mart."""
         sums = daily_sums(batch.where("oper_date IS NOT NULL")).drop("legs")
         days = self._inbox.land(sums, batch_id)
+        if not days:
+            return
         self._ledger = self._ledger.reopened()
-        if (checksum := self._dimension_checksum()) != self._known.dimensions:
-            self._known = _Known(checksum, set(), set())
-        # Until the batch is stored, a failure leaves nothing known.
-        known, self._known = self._known, _Known(None, set(), set())
-        self._store(self._revision(batch_id, days, known.days.intersection(days)), known.months)
-        months = map(month_start, days)
-        self._known = _Known(checksum, known.days.union(days), known.months.union(months))
+        checksums = _checksums(self._inputs({month_start(day) for day in days}))
+        (used, valued), self._valued = self._valued, (None, set())
+        valued = valued if used == checksums[None] else set()
+        self._store(self._revision(batch_id, days, valued.intersection(days)), checksums)
+        self._valued = checksums[None], valued.union(days)
 
     def result(self) -> DataFrame:
         """The turnover mart."""
@@ -94,12 +93,9 @@ class TurnoverRefresh(StreamingJob):
             raise RuntimeError("the mart holds turnover that the refresh would lose; seed it first")
         return super()._start(feed, **trigger)
 
-    def _dimension_checksum(self) -> int:
-        accounts, rates = (
-            versions.selectExpr("CAST(xxhash64(string(struct(*))) AS decimal(20,0)) AS code")
-            for versions in (self._ledger.accounts, self._ledger.rates)
-        )
-        return int(accounts.union(rates).agg(F.sum("code")).first()[0] or 0)
+    def _inputs(self, months: set[date]) -> list[tuple[DataFrame, str]]:
+        """The other tables that results depend on, each with SQL for the month a row concerns."""
+        return [(self._ledger.accounts, "NULL"), (self._ledger.rates, "NULL")]
 
     def _revision(self, batch_id: int, days: list[date], current: set[date]) -> _Revision:
         """Revalue the batch's own accounts on the ``current`` days, and all on the others."""
@@ -113,15 +109,15 @@ class TurnoverRefresh(StreamingJob):
         revalued = turnover_from_sums(sums, self._ledger, days, self._rules)
         return _Revision(days, revalued, outdated, carried)
 
-    def _store(self, revision: _Revision, totalled: set[date]) -> None:
+    def _store(self, revision: _Revision, checksums: Counter) -> None:
         self.warehouse.turnover.replace(revision.revalued.union(revision.carried), revision.days)
 
 
 class TrialBalanceRefresh(TurnoverRefresh):
     """Like ``TurnoverRefresh``, and then rebuilds the touched months' reports, logging each load.
 
-    Reports come from each account's totals for the month, which a batch corrects by the rows it
-    revalues. A month is reported as of its last day unless ``report_dates`` holds another of its
+    Reports come from each account's stored facts for the month, which a batch corrects by the rows
+    it revalues. A month is reported as of its last day unless ``report_dates`` holds another of its
     days.
     """
 
@@ -134,31 +130,47 @@ class TrialBalanceRefresh(TurnoverRefresh):
     ):
         super().__init__(warehouse, ledger, rules)
         self._report_dates = {month_start(day): day for day in report_dates}
-        self._totals = warehouse.table("month_turnover", MONTH_TURNOVER, Partitioning("from_date"))
-        self._totalled: set[date] = set()
+        self._facts = warehouse.table("account_facts", ACCOUNT_FACTS, Partitioning("from_date"))
+        # For each month whose facts this run has stored, the checksums of what they rest on.
+        self._based_on: dict[date, tuple] = {}
+        self._checksums: Counter = set()
 
     def result(self) -> DataFrame:
         """The report mart."""
         return self.warehouse.report.read()
 
-    def _store(self, revision: _Revision, totalled: set[date]) -> None:
-        months = {month_start(day) for day in revision.days}
-        known = months & totalled
+    def _inputs(self, months: set[date]) -> list[tuple[DataFrame, str]]:
+        ledger = self._ledger
+        openings = ledger.balances.where(on_days("on_date", (month - ONE_DAY for month in months)))
+        own = [(ledger.chart, "NULL"), (ledger.currencies, "NULL"), (openings, "on_date + 1")]
+        return super()._inputs(months) + own
+
+    def _store(self, revision: _Revision, checksums: Counter) -> None:
+        bases = {m: (checksums[None], checksums[m]) for m in map(month_start, revision.days)}
+        known = {month for month, basis in bases.items() if self._based_on.pop(month, ()) == basis}
+        new = bases.keys() - known
         with Scratch(self.warehouse.spark) as scratch:
-            revalued, terms = revision.revalued, self._totals.read(known)
+            revalued, facts = revision.revalued, []
             if known:
-                signed = revalued.selectExpr("*", "1 AS sign")
-                signed = scratch.save(signed.union(revision.outdated.selectExpr("*", "-1")))
-                revalued = signed.where("sign = 1").drop("sign")
-                corrections = signed.where(on_days("on_date", _days(known)))
-                terms = terms.union(movements(corrections, "sign"))
+                changes = revalued.selectExpr("*", "1 AS sign")
+                changes = scratch.save(changes.union(revision.outdated.selectExpr("*", "-1")))
+                revalued = changes.where("sign = 1").drop("sign")
+                facts.append(corrected_facts(self._facts.read(known), changes))
             store_turnover(self.warehouse, revalued.union(revision.carried), revision.days)
-            terms = terms.union(movements(self.warehouse.turnover.read(_days(months - known))))
-            self._totals.replace(month_turnover(terms), months)
-        report_dates = [self._report_dates.get(month, month_end(month)) for month in sorted(months)]
-        totals = self._totals.read(months)
-        store_reports(self.warehouse, self._ledger, totals, report_dates, self._rules)
-
-
-def _days(months: Iterable[date]) -> list[date]:
-    return [day for month in months for day in days_of_month(month)]
+            if new:
+                turnover = self.warehouse.turnover.read(d for m in new for d in days_of_month(m))
+                facts.append(account_facts(self._ledger, turnover, self._dates(new)))
+            self._facts.replace(reduce(DataFrame.union, facts), bases)
+        self._based_on |= bases
+        reports = report_from_facts(self._facts.read(bases), self._rules)
+        store_reports(self.warehouse, reports, self._dates(bases))
+
+    def _dates(self, months: Iterable[date]) -> list[date]:
+        return [self._report_dates.get(month, month_end(month)) for month in sorted(months)]
+
+
+def _checksums(inputs: list[tuple[DataFrame, str]]) -> Counter:
+    """Sums of row hashes by month; under None, of the rows that concern every month."""
+    code = "shiftright(xxhash64(string(struct(*))), 32) AS code"
+    coded = (rows.selectExpr(f"date({month}) AS month", code) for rows, month in inputs)
+    return Counter(dict(reduce(DataFrame.union, coded).groupBy("month").sum("code").collect()))

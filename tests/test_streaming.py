@@ -125,15 +125,14 @@ def test_a_small_late_batch_revalues_only_its_own_accounts(spark, warehouse, mon
     job.handle(hand_ledger(spark).postings, 0)
     late = frame(spark, POSTINGS, [(4, "2018-01-09", 2, None, 1), (5, "2018-01-11", 2, None, 1)])
 
-    def watched(step):
-        def call(rows, *arguments):
-            valued.extend(row.account_rk for row in rows.collect())
-            return step(rows, *arguments)
+    convert = marts.turnover_from_sums
 
-        return call
+    def watched(sums, *arguments):
+        valued.extend(row.account_rk for row in sums.collect())
+        return convert(sums, *arguments)
 
-    for name in ("turnover_from_sums", "movements"):
-        monkeypatch.setattr(marts, name, watched(getattr(marts, name)))
+    monkeypatch.setattr(marts, "turnover_from_sums", watched)
+    monkeypatch.delattr(marts, "account_facts")
     job.handle(late, 1)
     assert set(valued) - {None} == {2}
     changed = [("2018-01-09", 2, 3, 150), ("2018-01-11", 2, 1, 60)]
@@ -142,6 +141,15 @@ def test_a_small_late_batch_revalues_only_its_own_accounts(spark, warehouse, mon
     assert_rows(job.result().select("balance_out_total"), [(1820,), (1830,), (70,)])
 
 
+def test_a_running_refresh_sees_a_corrected_opening_balance(spark, warehouse, tmp_path):
+    data_dir = write_tables(tmp_path / "in", {**HAND_TABLES, "ft_balance_f": []})
+    ledger = Ledger.from_parquet(spark, data_dir)
+    job = marts.TrialBalanceRefresh(warehouse, ledger).seed(ledger.postings)
+    write_tables(data_dir, HAND_TABLES)
+    job.handle(frame(spark, POSTINGS, [(4, "2018-01-09", 2, None, 1)]), 0)
+    assert_rows(job.result().select("balance_out_total"), [(1820,), (1170,), (70,)])
+
+
 def test_compaction_merges_earlier_batches_and_survives_a_replay(spark, warehouse, monkeypatch):
     monkeypatch.setattr(layers, "COMPACT_EVERY", 2)
     job = intake.PostingIntake(warehouse)

@@ -1,11 +1,12 @@
 """Keeping the memory of a Python task bounded, whatever the size of its partition."""
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -13,6 +14,20 @@ _BATCH_BYTES = 4 * 2**20
 _BATCH_ROWS = 10_000
 _CONVERTED_ROWS = 256
 
+T = TypeVar("T", bound=tuple)
+
+
+class Shared(Generic[T]):
+    """A named tuple of bounded size that goes to each executor once, however many steps use it."""
+
+    def __init__(self, spark: SparkSession, value: T):
+        self._kind, self._fields = type(value), spark.sparkContext.broadcast(tuple(value))
+
+    @property
+    def value(self) -> T:
+        """The tuple, in a task or outside one."""
+        return self._kind(*self._fields.value)
+
 
 def sliced(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``limit`` bytes, or list elements, of ``column``.

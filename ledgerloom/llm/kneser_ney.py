@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import map_rows, sliced
+from ledgerloom.llm.batches import Shared, map_rows, sliced
 from ledgerloom.llm.corpus import or_empty, text_key
 from ledgerloom.llm.ngrams import (
     FIRST_WORD,
@@ -65,9 +65,9 @@ class Smoothing(NamedTuple):
 class LanguageModel(NamedTuple):
     """A trained model. Its ``counts`` are a scratch table with a few rows for each shard."""
 
-    vocabulary: Vocabulary
+    vocabulary: Shared[Vocabulary]
     counts: DataFrame
-    smoothing: Smoothing
+    smoothing: Shared[Smoothing]
 
 
 def modified_discounts(counts_of_counts: Iterable[int | None]) -> np.ndarray:
@@ -100,15 +100,16 @@ def train_language_model(
         vocabulary, unknown_words = _vocabulary(texts, vocabulary_size, shard_size, scratch)
         counted = texts.mapInArrow(partial(_count_trigrams, vocabulary=vocabulary), _PARTS)
         trigrams, trigram_discounts = _merged(counted, lasting)
-        layout = vocabulary._replace(words=None)
-        continued = map_rows(trigrams, partial(_count_continuations, layout=layout), _PARTS)
+        continued = map_rows(trigrams, partial(_count_continuations, vocabulary=vocabulary), _PARTS)
         bigrams, bigram_discounts = _merged(continued, scratch)
-        shared = lasting.save(map_rows(bigrams, partial(_to_every_shard, layout=layout), _PARTS))
-        unigrams = _unigrams(bigrams, len(vocabulary.home))
+        copied = map_rows(bigrams, partial(_to_every_shard, vocabulary=vocabulary), _PARTS)
+        in_every_shard = lasting.save(copied)
+        unigrams = _unigrams(bigrams, len(vocabulary.value.home))
     counts = trigrams.withColumn("kind", F.lit(_TRIGRAMS))
-    counts = counts.union(shared.withColumn("kind", F.lit(_BIGRAMS)))
+    counts = counts.union(in_every_shard.withColumn("kind", F.lit(_BIGRAMS)))
     discounts = {_TRIGRAMS: trigram_discounts, _BIGRAMS: bigram_discounts}
-    return LanguageModel(vocabulary, counts, Smoothing(discounts, unigrams, unknown_words))
+    smoothing = Shared(spark, Smoothing(discounts, unigrams, unknown_words))
+    return LanguageModel(vocabulary, counts, smoothing)
 
 
 def perplexities(
@@ -125,7 +126,7 @@ def perplexities(
     carried = rows.drop("text")
     schema = carried.selectExpr("*", "0L AS n_words", "0D AS perplexity").schema
     ask = partial(_ask, vocabulary=model.vocabulary)
-    answer = partial(_answer, smoothing=model.smoothing)
+    answer = partial(_answer, shared=model.smoothing)
     scored = []
     with setting(docs.sparkSession, _FREE_SHUFFLES, "true"):
         servers = broadcast_if_small(_servers(rows, model.vocabulary, passes * task_size))
@@ -152,7 +153,7 @@ def perplexities(
 
 def _vocabulary(
     texts: DataFrame, size: int, shard_size: int, scratch: Scratch
-) -> tuple[Vocabulary, int]:
+) -> tuple[Shared[Vocabulary], int]:
     """The vocabulary, and the number of distinct words that it leaves out."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,13 +176,16 @@ def _vocabulary(
     counts = known["count"].to_numpy()
     counts = np.r_[ends or 0, 0, (tokens or 0) - counts.sum(), counts]
     vocabulary = Vocabulary.sharded(known["word"].combine_chunks(), counts, shard_size)
-    return vocabulary, distinct - len(known)
+    return Shared(texts.sparkSession, vocabulary), distinct - len(known)
 
 
-def _count_trigrams(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator:
+def _count_trigrams(
+    batches: Iterator[pa.RecordBatch], vocabulary: Shared[Vocabulary]
+) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, "text", _TEXT_BYTES_AT_ONCE):
-        trigrams, counts = np.unique(vocabulary.trigrams(batch["text"])[0], return_counts=True)
-        shards, packed = zip(*by_shard(vocabulary.trigram_shard(trigrams), trigrams, counts))
+        occurring, _ = vocabulary.value.trigrams(batch["text"])
+        trigrams, counts = np.unique(occurring, return_counts=True)
+        shards, packed = zip(*by_shard(vocabulary.value.trigram_shard(trigrams), trigrams, counts))
         yield pa.record_batch({"shard": shards, "packed": packed})
 
 
@@ -201,19 +205,21 @@ def _merged(parts: DataFrame, scratch: Scratch) -> tuple[DataFrame, np.ndarray]:
     return stored.drop("rare"), modified_discounts(rare)
 
 
-def _count_continuations(shards: Iterable[tuple], layout: Vocabulary) -> Iterator[tuple]:
+def _count_continuations(
+    shards: Iterable[tuple], vocabulary: Shared[Vocabulary]
+) -> Iterator[tuple]:
     for _, packed in shards:
         bigrams, counts = np.unique(final_bigrams(unpack(packed)[0]), return_counts=True)
-        places = layout.shard(bigrams >> WORD_BITS, bigrams & WORD_MASK)
+        places = vocabulary.value.shard(bigrams >> WORD_BITS, bigrams & WORD_MASK)
         yield from by_shard(places, bigrams, counts)
 
 
-def _to_every_shard(shards: Iterable[tuple], layout: Vocabulary) -> Iterator[tuple]:
+def _to_every_shard(shards: Iterable[tuple], vocabulary: Shared[Vocabulary]) -> Iterator[tuple]:
     """Copy a word's bigrams, of which there is at most one per known word, to all its shards."""
     for _, packed in shards:
         bigrams, counts = unpack(packed)
-        copied = np.repeat(np.arange(len(bigrams)), layout.spread[bigrams >> WORD_BITS])
-        places = layout.shard(bigrams[copied] >> WORD_BITS, np.arange(len(copied)))
+        copied = np.repeat(np.arange(len(bigrams)), vocabulary.value.spread[bigrams >> WORD_BITS])
+        places = vocabulary.value.shard(bigrams[copied] >> WORD_BITS, np.arange(len(copied)))
         yield from by_shard(places, bigrams[copied], counts[copied])
 
 
@@ -237,28 +243,31 @@ def _unigrams(bigrams: DataFrame, size: int) -> np.ndarray:
     return (counts - taken + taken.sum() / (size - 1)) / counts.sum()
 
 
-def _servers(rows: DataFrame, vocabulary: Vocabulary, share: int) -> DataFrame:
+def _servers(rows: DataFrame, vocabulary: Shared[Vocabulary], share: int) -> DataFrame:
     """How many tasks each shard needs so that none is asked for more than ``share`` trigrams."""
 
     def count_demand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text", _TEXT_BYTES_AT_ONCE):
-            demand = np.bincount(vocabulary.trigram_shard(vocabulary.trigrams(batch["text"])[0]))
+            trigrams, _ = vocabulary.value.trigrams(batch["text"])
+            demand = np.bincount(vocabulary.value.trigram_shard(trigrams))
             yield pa.record_batch({"shard": np.flatnonzero(demand), "asked": demand[demand > 0]})
 
     demand = rows.select("text").mapInArrow(count_demand, "shard long, asked long")
     return materialize(demand.groupBy("shard").agg(F.expr(f"ceil(sum(asked) / {share}) servers")))
 
 
-def _ask(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+def _ask(
+    batches: Iterator[pa.RecordBatch], vocabulary: Shared[Vocabulary]
+) -> Iterator[pa.RecordBatch]:
     """For each lot of documents, its trigrams by shard, and a roster of its other columns."""
     lots = sliced(batches, "text", _TEXT_BYTES_AT_ONCE)
     for lot, batch in enumerate(lots, TaskContext.get().partitionId() << 32):
-        trigrams, owners = vocabulary.trigrams(batch["text"])
+        trigrams, owners = vocabulary.value.trigrams(batch["text"])
         roster, sink = batch.drop_columns("text"), pa.BufferOutputStream()
         roster = roster.append_column("n_words", pa.array(np.bincount(owners) - 1))
         with pa.ipc.new_stream(sink, roster.schema) as writer:
             writer.write(roster)
-        shards, packed = zip(*by_shard(vocabulary.trigram_shard(trigrams), owners, trigrams))
+        shards, packed = zip(*by_shard(vocabulary.value.trigram_shard(trigrams), owners, trigrams))
         yield pa.record_batch(
             {
                 "shard": [*shards, None],
@@ -291,8 +300,9 @@ class _Order:
         return np.where(keys[places] == wanted, values[places], missing)
 
 
-def _answer(rows: Iterable[tuple], smoothing: Smoothing) -> Iterator[tuple]:
+def _answer(rows: Iterable[tuple], shared: Shared[Smoothing]) -> Iterator[tuple]:
     """Load a shard's counts, then stream its questions past them, summing costs by document."""
+    smoothing = shared.value
     for _, of_server in groupby(rows, itemgetter(0, 1)):
         orders = {}
         for kind, alike in groupby(of_server, itemgetter(2)):

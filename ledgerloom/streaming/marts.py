@@ -5,13 +5,13 @@ changed. From then on a batch revalues only its own accounts and carries the oth
 Nothing is trusted across a restart, so whatever a crash left half done is rebuilt from the inbox.
 """
 
-from collections import Counter
 from collections.abc import Collection, Iterable
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
@@ -29,6 +29,7 @@ from ledgerloom.operators.turnover import turnover_from_sums
 from ledgerloom.rules import STANDARD, Rules
 from ledgerloom.schemas import BIGINT, DATE, schema_of
 from ledgerloom.scratch import Scratch
+from ledgerloom.session import side_by_side
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.sources.tables import Partitioning
 from ledgerloom.sources.warehouse import Warehouse
@@ -38,6 +39,16 @@ _SUM = DecimalType(33, 8)
 _DAILY_SUMS = schema_of(on_date=DATE, account_rk=BIGINT, credit_amount=_SUM, debet_amount=_SUM)
 _KEY = ["on_date", "account_rk"]
 
+# A table's checksum is the sum of this over its rows.
+_ROW_CODE = "shiftright(xxhash64(string(struct(*))), 32) AS code"
+
+
+class _Month(NamedTuple):
+    """The ``days`` of a month that this run has stored, and the checksums of what they rest on."""
+
+    basis: tuple = ()
+    days: frozenset[date] = frozenset()
+
 
 class _Revision(NamedTuple):
     """What a batch does to its ``days``: ``revalued`` rows take the place of ``outdated`` ones."""
@@ -62,8 +73,7 @@ class TurnoverRefresh(StreamingJob):
         self._ledger = ledger
         self._rules = rules
         self._inbox = self.inbox("inbox_daily_sums", _DAILY_SUMS, "on_date")
-        # The days that this run has stored, and the checksum of the dimensions it used for them.
-        self._valued: tuple[int | None, set[date]] = None, set()
+        self._stored: dict[date, _Month] = {}
 
     def seed(self, postings: DataFrame) -> "TurnoverRefresh":
         """Take in the postings from before the feed began, unless the job has already started."""
@@ -74,15 +84,24 @@ class TurnoverRefresh(StreamingJob):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch's sums, and replace its days in the mart."""
         sums = daily_sums(batch.where("oper_date IS NOT NULL")).drop("legs")
-        days = self._inbox.land(sums, batch_id)
+        self._ledger = self._ledger.reopened()
+        days, dimensions = side_by_side(
+            self.warehouse.spark,
+            partial(self._inbox.land, sums, batch_id),
+            lambda: _checksum(self._dimensions()),
+        )
         if not days:
             return
-        self._ledger = self._ledger.reopened()
-        checksums = _checksums(self._inputs({month_start(day) for day in days}))
-        (used, valued), self._valued = self._valued, (None, set())
-        valued = valued if used == checksums[None] else set()
-        self._store(self._revision(batch_id, days, valued.intersection(days)), checksums)
-        self._valued = checksums[None], valued.union(days)
+        # The months are forgotten until the batch is stored, so that a failure rebuilds them.
+        before = {month: self._stored.pop(month, _Month()) for month in set(map(month_start, days))}
+        openings = self._opening_checksums(before)
+        bases = {month: (dimensions, openings.get(month)) for month in before}
+        known = {month for month in before if before[month].basis == bases[month]}
+        valued = {day for month in known for day in before[month].days}
+        self._store(self._revision(batch_id, days, valued.intersection(days)), known)
+        valued.update(days)
+        for month, basis in bases.items():
+            self._stored[month] = _Month(basis, frozenset(days_of_month(month)) & valued)
 
     def result(self) -> DataFrame:
         """The turnover mart."""
@@ -93,9 +112,13 @@ class TurnoverRefresh(StreamingJob):
             raise RuntimeError("the mart holds turnover that the refresh would lose; seed it first")
         return super()._start(feed, **trigger)
 
-    def _inputs(self, months: set[date]) -> list[tuple[DataFrame, str]]:
-        """The other tables that results depend on, each with SQL for the month a row concerns."""
-        return [(self._ledger.accounts, "NULL"), (self._ledger.rates, "NULL")]
+    def _dimensions(self) -> list[DataFrame]:
+        """The tables that the results of every month depend on."""
+        return [self._ledger.accounts, self._ledger.rates]
+
+    def _opening_checksums(self, months: Iterable[date]) -> dict[date, int]:
+        """By month, a checksum of the opening balances that its results depend on."""
+        return {}
 
     def _revision(self, batch_id: int, days: list[date], current: set[date]) -> _Revision:
         """Revalue the batch's own accounts on the ``current`` days, and all on the others."""
@@ -109,7 +132,8 @@ class TurnoverRefresh(StreamingJob):
         revalued = turnover_from_sums(sums, self._ledger, days, self._rules)
         return _Revision(days, revalued, outdated, carried)
 
-    def _store(self, revision: _Revision, checksums: Counter) -> None:
+    def _store(self, revision: _Revision, known: set[date]) -> None:
+        """Store a revision. It carries rows over only in the ``known`` months."""
         self.warehouse.turnover.replace(revision.revalued.union(revision.carried), revision.days)
 
 
@@ -131,46 +155,47 @@ class TrialBalanceRefresh(TurnoverRefresh):
         super().__init__(warehouse, ledger, rules)
         self._report_dates = {month_start(day): day for day in report_dates}
         self._facts = warehouse.table("account_facts", ACCOUNT_FACTS, Partitioning("from_date"))
-        # For each month whose facts this run has stored, the checksums of what they rest on.
-        self._based_on: dict[date, tuple] = {}
-        self._checksums: Counter = set()
 
     def result(self) -> DataFrame:
         """The report mart."""
         return self.warehouse.report.read()
 
-    def _inputs(self, months: set[date]) -> list[tuple[DataFrame, str]]:
-        ledger = self._ledger
-        openings = ledger.balances.where(on_days("on_date", (month - ONE_DAY for month in months)))
-        own = [(ledger.chart, "NULL"), (ledger.currencies, "NULL"), (openings, "on_date + 1")]
-        return super()._inputs(months) + own
-
-    def _store(self, revision: _Revision, checksums: Counter) -> None:
-        bases = {m: (checksums[None], checksums[m]) for m in map(month_start, revision.days)}
-        known = {month for month, basis in bases.items() if self._based_on.pop(month, ()) == basis}
-        new = bases.keys() - known
-        with Scratch(self.warehouse.spark) as scratch:
-            revalued, facts = revision.revalued, []
-            if known:
-                changes = revalued.selectExpr("*", "1 AS sign")
-                changes = scratch.save(changes.union(revision.outdated.selectExpr("*", "-1")))
-                revalued = changes.where("sign = 1").drop("sign")
-                facts.append(corrected_facts(self._facts.read(known), changes))
-            store_turnover(self.warehouse, revalued.union(revision.carried), revision.days)
-            if new:
-                turnover = self.warehouse.turnover.read(d for m in new for d in days_of_month(m))
-                facts.append(account_facts(self._ledger, turnover, self._dates(new)))
-            self._facts.replace(reduce(DataFrame.union, facts), bases)
-        self._based_on |= bases
-        reports = report_from_facts(self._facts.read(bases), self._rules)
-        store_reports(self.warehouse, reports, self._dates(bases))
+    def _dimensions(self) -> list[DataFrame]:
+        return [*super()._dimensions(), self._ledger.chart, self._ledger.currencies]
+
+    def _opening_checksums(self, months: Iterable[date]) -> dict[date, int]:
+        openings = self._ledger.balances.where(on_days("on_date", (m - ONE_DAY for m in months)))
+        coded = openings.selectExpr("on_date + 1 AS month", _ROW_CODE)
+        return dict(coded.groupBy("month").sum("code").collect())
+
+    def _store(self, revision: _Revision, known: set[date]) -> None:
+        warehouse, months = self.warehouse, set(map(month_start, revision.days))
+        new = months - known
+        other_days = {day for month in new for day in days_of_month(month)} - set(revision.days)
+        untouched = warehouse.turnover.read(other_days)
+        with Scratch(warehouse.spark) as scratch:
+            changes = revision.revalued.selectExpr("*", "1 AS sign")
+            changes = scratch.save(changes.union(revision.outdated.selectExpr("*", "-1")))
+            revalued = changes.where("sign = 1").drop("sign")
+
+            # This reads none of the days that are replaced meanwhile.
+            def store_facts() -> None:
+                facts = [corrected_facts(self._facts.read(known), changes)] if known else []
+                if new:
+                    turnover = untouched.union(revalued)
+                    facts.append(account_facts(self._ledger, turnover, self._dates(new)))
+                self._facts.replace(reduce(DataFrame.union, facts), months)
+
+            rows = revalued.union(revision.carried)
+            store_days = partial(store_turnover, warehouse, rows, revision.days)
+            side_by_side(warehouse.spark, store_days, store_facts)
+        reports = report_from_facts(self._facts.read(months), self._rules)
+        store_reports(warehouse, reports, self._dates(months))
 
     def _dates(self, months: Iterable[date]) -> list[date]:
         return [self._report_dates.get(month, month_end(month)) for month in sorted(months)]
 
 
-def _checksums(inputs: list[tuple[DataFrame, str]]) -> Counter:
-    """Sums of row hashes by month; under None, of the rows that concern every month."""
-    code = "shiftright(xxhash64(string(struct(*))), 32) AS code"
-    coded = (rows.selectExpr(f"date({month}) AS month", code) for rows, month in inputs)
-    return Counter(dict(reduce(DataFrame.union, coded).groupBy("month").sum("code").collect()))
+def _checksum(tables: list[DataFrame]) -> int | None:
+    coded = reduce(DataFrame.union, (rows.selectExpr(_ROW_CODE) for rows in tables))
+    return coded.agg(F.sum("code")).first()[0]

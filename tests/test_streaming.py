@@ -214,3 +214,29 @@ def test_a_replay_delivers_every_row_in_three_batches_and_copies_no_folder(spark
     writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
     assert feed.schema == POSTINGS and list(map(len, batches)) == [40, 40, 40]
     assert {str(table) in row.file_path for rows in batches for row in rows} == {table.is_dir()}
+
+
+def test_a_restarted_refresh_reports_the_days_it_does_not_touch(spark, warehouse):
+    marts.TrialBalanceRefresh(warehouse, hand_ledger(spark)).handle(hand_ledger(spark).postings, 0)
+    job = marts.TrialBalanceRefresh(warehouse, hand_ledger(spark))
+    job.handle(frame(spark, POSTINGS, [(5, "2018-01-11", 2, None, 1)]), 1)
+    job.handle(frame(spark, POSTINGS, [(4, "2018-01-09", 2, None, 1)]), 2)
+    assert_rows(job.result().select("balance_out_total"), [(1820,), (1830,), (70,)])
+
+
+@pytest.mark.parametrize("step", ["store_turnover", "corrected_facts"])
+def test_a_batch_of_which_only_one_write_succeeded_is_not_counted_twice(
+    spark, warehouse, monkeypatch, step
+):
+    job = marts.TrialBalanceRefresh(warehouse, hand_ledger(spark))
+    job.handle(hand_ledger(spark).postings, 0)
+    late = frame(spark, POSTINGS, [(4, "2018-01-09", 2, None, 1), (5, "2018-01-11", 2, None, 1)])
+
+    def crash(*arguments):
+        raise RuntimeError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(marts, step, crash)
+        job.handle(late, 1)
+    job.handle(late, 1)
+    assert_rows(job.result().select("balance_out_total"), [(1820,), (1830,), (70,)])

@@ -30,7 +30,7 @@ from ledgerloom.llm.warc_format import (
     encode_response,
     payload_digest,
 )
-from ledgerloom.operators.joins import broadcast_if_small
+from ledgerloom.operators.joins import broadcast_if_small, join_skewed
 from ledgerloom.scratch import materialize
 from ledgerloom.sources.folders import name_parts
 
@@ -72,7 +72,7 @@ def write_archives(
         .agg(F.expr("max(struct(page_id, url)) AS original"), F.expr("count(*) AS captures"))
         .where("captures > 1")
     )
-    marked = rows.join(broadcast_if_small(originals), "content", "left").selectExpr(
+    marked = join_skewed(rows, broadcast_if_small(originals), ["content"], "left").selectExpr(
         "page_id", "url", "payload", "captures IS NOT NULL", "original.page_id id", "original.url u"
     )
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -110,16 +110,14 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     """
     index = materialize(captures.drop("payload"))
     responses = index.where("record_type = 'response'")
-    originals = responses.where("damage IS NULL").selectExpr(
+    originals = responses.where("damage IS NULL AND record_id IS NOT NULL").selectExpr(
         "record_id AS refers_to_id", "page_id AS refers_to", "payload_bytes", "payload_digest"
     )
-    revisits = (
-        index.where("record_type = 'revisit'")
-        .drop("payload_bytes", "payload_digest")
-        .join(originals.distinct(), "refers_to_id", "left")
-        .withColumn("damage", F.expr("if(payload_digest IS NULL, 'no sound response', damage)"))
+    revisits = index.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
+    resolved = join_skewed(revisits, originals.distinct(), ["refers_to_id"], "left").withColumn(
+        "damage", F.expr("if(payload_digest IS NULL, 'no sound response', damage)")
     )
-    return responses.unionByName(revisits, allowMissingColumns=True).select(
+    return responses.unionByName(resolved, allowMissingColumns=True).select(
         *("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"),
         *("url", "segments", "damage"),
     )

@@ -7,9 +7,11 @@ from collections import Counter
 from hashlib import sha1
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.llm.warc import read_archives, resolve_revisits, write_archives
 from ledgerloom.llm.warc_format import Damaged, decode_response
+from ledgerloom.operators import joins
 from tests.llm.support import table, with_clashing_columns
 from tests.support import assert_rows, bag
 
@@ -125,3 +127,29 @@ def test_an_empty_table_and_payloads_too_small_to_revisit(spark, tmp_path, rows)
     write_archives(table(spark, PAGES, rows), str(tmp_path / "out"), min_revisit_bytes=3)
     kinds = read_archives(spark, str(tmp_path / "out")).select("record_type")
     assert_rows(kinds, [("response",)] * len(rows))
+
+
+def test_a_payload_on_a_third_of_the_pages_is_spread_over_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    session, count, path = spark.newSession(), 24_000, tmp_path / "out"
+    for name, value in {
+        "autoBroadcastJoinThreshold": "-1",
+        "shuffle.partitions": "64",
+        "files.maxPartitionBytes": "1m",
+        "adaptive.forceOptimizeSkewedJoin": "false",
+        "adaptive.coalescePartitions.enabled": "false",
+        "adaptive.advisoryPartitionSizeInBytes": "16k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    pages = session.range(count, numPartitions=8).selectExpr(
+        "id AS page_id", "md5(string(id)) AS url", "if(id % 3 = 0, 'gone', string(id DIV 3)) html"
+    )
+    write_archives(pages, str(path))
+    archives = (gzip.decompress(file.read_bytes()) for file in path.glob("*.warc.gz"))
+    written = [archive.count(b"WARC-Type") for archive in archives]
+    index = resolve_revisits(read_archives(session, str(path)))
+    tasks = bag(index.select(F.spark_partition_id().alias("task"), "refers_to", "url"))
+    resolved = Counter(task for task, refers_to, _ in tasks if refers_to == count - 3)
+    assert sum(written) == count and resolved.total() == count // 3 - 1
+    assert max(*written, *resolved.values()) < count / 6

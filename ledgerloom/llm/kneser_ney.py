@@ -4,11 +4,13 @@ Each order takes one of three discounts from a count, by whether it is 1, 2 or m
 it took to the order below. The lower orders count the distinct words that precede an n-gram, not
 its occurrences, and the lowest falls back on all words alike (Chen and Goodman, 1998).
 
-Training counts every word of the given texts. Scoring joins every trigram of a corpus to the shard
-of counts for its context. Only tables with a row per vocabulary word are collected or broadcast.
+The model knows every word of the given texts, however many there are. Scoring joins every trigram
+of a corpus to the shard of counts for its context. Only figures about the most frequent words are
+collected or broadcast. The bigrams that end in any other word, its *endings*, stay in that word's
+shard, which the text's next trigram visits anyway; the two answers meet in the document's total.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
@@ -16,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,17 +26,19 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.batches import Shared, map_rows, sliced
 from ledgerloom.llm.corpus import or_empty, text_key
 from ledgerloom.llm.ngrams import (
+    CODE_BITS,
     FIRST_WORD,
-    UNKNOWN,
-    WORD_BITS,
-    WORD_MASK,
-    Vocabulary,
+    START,
+    Codebook,
+    Sums,
     by_shard,
-    final_bigrams,
-    merge_counts,
+    codes_of,
+    counted,
+    key_of,
     pack,
     split_words,
     unpack,
+    unpack_all,
 )
 from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.scratch import Scratch, materialize
@@ -49,23 +54,39 @@ _FLOORS = [4**power for power in range(12)]
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # What a row carries on its way to a shard, in the order in which a task needs them.
-_BIGRAMS, _TRIGRAMS, _QUESTIONS, _ROSTER = range(4)
+_BIGRAMS, _TRIGRAMS, _ENDINGS, _QUESTIONS, _ROSTER = range(5)
+
+# What comes back besides the roster: summed costs, and the two halves of a rare word's chance.
+_COSTS, _WEIGHTS, _RARE_COUNTS = range(5, 8)
 
 _PARTS = "shard long, packed binary"
 
 
 class Smoothing(NamedTuple):
-    """What every shard needs beside its counts, among it how many words count as unknown."""
+    """What every shard needs beside its counts.
+
+    That is the ``discounts`` by order, the number of ``predecessors`` of each word with a code, the
+    ``total`` of that number over all words, and the ``dividend`` that each gets from the discounts.
+    """
 
     discounts: dict[int, np.ndarray]
-    unigrams: np.ndarray
-    unknown_words: int
+    predecessors: np.ndarray
+    total: int
+    dividend: float
+
+    def taken(self, order: int, counts: np.ndarray) -> np.ndarray:
+        """The discount on each of an order's counts."""
+        return self.discounts[order][np.minimum(counts, 3).astype(np.intp)]
+
+    def unigrams(self, predecessors: np.ndarray) -> np.ndarray:
+        """The probabilities, without context, of words with so many ``predecessors``."""
+        return (predecessors - self.taken(1, predecessors) + self.dividend) / self.total
 
 
 class LanguageModel(NamedTuple):
     """A trained model. Its ``counts`` are a scratch table with a few rows for each shard."""
 
-    vocabulary: Shared[Vocabulary]
+    codebook: Shared[Codebook]
     counts: DataFrame
     smoothing: Shared[Smoothing]
 
@@ -83,37 +104,44 @@ def modified_discounts(counts_of_counts: Iterable[int | None]) -> np.ndarray:
 
 
 def train_language_model(
-    texts: DataFrame, *, vocabulary_size: int = 500_000, shard_size: int = 2**20
+    texts: DataFrame, *, coded_words: int = 500_000, shard_size: int = 2**20
 ) -> LanguageModel:
-    """Learn from the ``text`` of every row. Words keep their case and punctuation.
+    """Learn from every word of the ``text`` of every row. Words keep their case and punctuation.
 
-    The ``vocabulary_size`` most frequent words are known, ties going by code point. All others are
-    counted as one unknown word, whose probability they share equally with one never seen.
-    ``shard_size`` bounds the trigrams in a task and does not change the model.
+    One more word stands for any that was never seen. The ``coded_words`` most frequent words travel
+    as short codes and not as hashes, and ``shard_size`` bounds the trigrams in a task. Neither
+    changes the model.
     """
-    if not 0 < vocabulary_size <= WORD_MASK - FIRST_WORD or shard_size < 1:
-        raise ValueError(f"sizes must be positive, and the vocabulary below {WORD_MASK - 2} words")
+    if not 0 < coded_words <= 2**CODE_BITS - FIRST_WORD or shard_size < 1:
+        raise ValueError(f"sizes must be positive, and codes fit in {CODE_BITS} bits")
     texts = texts.select(or_empty("text").alias("text"))
     spark = texts.sparkSession
     lasting = Scratch(spark)
     with setting(spark, _FREE_SHUFFLES, "true"), Scratch(spark) as scratch:
-        vocabulary, unknown_words = _vocabulary(texts, vocabulary_size, shard_size, scratch)
-        counted = texts.mapInArrow(partial(_count_trigrams, vocabulary=vocabulary), _PARTS)
-        trigrams, trigram_discounts = _merged(counted, lasting)
-        continued = map_rows(trigrams, partial(_count_continuations, vocabulary=vocabulary), _PARTS)
-        bigrams, bigram_discounts = _merged(continued, scratch)
-        copied = map_rows(bigrams, partial(_to_every_shard, vocabulary=vocabulary), _PARTS)
-        in_every_shard = lasting.save(copied)
-        unigrams = _unigrams(bigrams, len(vocabulary.value.home))
-    counts = trigrams.withColumn("kind", F.lit(_TRIGRAMS))
-    counts = counts.union(in_every_shard.withColumn("kind", F.lit(_BIGRAMS)))
-    discounts = {_TRIGRAMS: trigram_discounts, _BIGRAMS: bigram_discounts}
-    smoothing = Shared(spark, Smoothing(discounts, unigrams, unknown_words))
-    return LanguageModel(vocabulary, counts, smoothing)
+        codebook, distinct_words = _codebook(texts, coded_words, shard_size, scratch)
+
+        def sent(shards: DataFrame, step: Callable) -> DataFrame:
+            return map_rows(shards, partial(step, shared=codebook), _PARTS)
+
+        occurring = texts.mapInArrow(partial(_count_trigrams, shared=codebook), _PARTS)
+        trigrams, of_trigrams = _merged(occurring, 3, lasting)
+        bigrams, of_bigrams = _merged(sent(trigrams, _count_continuations), 2, scratch)
+        in_every_shard = lasting.save(sent(bigrams, _to_every_shard))
+        endings, of_rare = _merged(sent(bigrams, _to_last_word), 2, lasting, _rare_predecessors)
+        predecessors = _predecessors(bigrams, len(codebook.value.home))
+    of_words = of_rare + _census(predecessors[predecessors > 0])
+    censuses = enumerate((of_words, of_bigrams, of_trigrams), 1)
+    discounts = {order: modified_discounts(census[:4]) for order, census in censuses}
+    once, twice, _, _, words, total = of_words.tolist()
+    taken = discounts[1][1:] @ (once, twice, words - once - twice) if total else 1
+    smoothing = Smoothing(discounts, predecessors, total or 1, taken / (distinct_words + 2))
+    kinds = {_BIGRAMS: in_every_shard, _TRIGRAMS: trigrams, _ENDINGS: endings}
+    counts = (shards.withColumn("kind", F.lit(kind)) for kind, shards in kinds.items())
+    return LanguageModel(codebook, reduce(DataFrame.union, counts), Shared(spark, smoothing))
 
 
 def perplexities(
-    docs: DataFrame, model: LanguageModel, *, passes: int = 2, task_size: int = 2**23
+    docs: DataFrame, model: LanguageModel, *, passes: int = 4, task_size: int = 2**23
 ) -> DataFrame:
     """``docs`` with ``text`` replaced by its ``n_words`` and its ``perplexity``.
 
@@ -125,11 +153,11 @@ def perplexities(
     rows = docs.withColumn("text", or_empty("text"))
     carried = rows.drop("text")
     schema = carried.selectExpr("*", "0L AS n_words", "0D AS perplexity").schema
-    ask = partial(_ask, vocabulary=model.vocabulary)
-    answer = partial(_answer, shared=model.smoothing)
+    ask, smoothing = partial(_ask, shared=model.codebook), model.smoothing
+    answer = partial(_answer, shared=smoothing)
     scored = []
     with setting(docs.sparkSession, _FREE_SHUFFLES, "true"):
-        servers = broadcast_if_small(_servers(rows, model.vocabulary, passes * task_size))
+        servers = broadcast_if_small(_servers(rows, model.codebook, passes * task_size))
         counts = model.counts.join(servers, "shard").selectExpr(
             "shard", "explode(sequence(0, servers - 1)) AS server", "kind", "0L AS lot", "packed"
         )
@@ -146,15 +174,16 @@ def perplexities(
             )
             met = counts.union(questions).repartition("shard", "server")
             met = met.sortWithinPartitions("shard", "server", "kind")
-            answers = map_rows(met, answer, "lot long, kind long, packed binary")
-            scored.append(materialize(answers.groupBy("lot").applyInArrow(_total, schema)))
+            lots = map_rows(met, answer, "lot long, kind long, packed binary").groupBy("lot")
+            totals = lots.applyInArrow(lambda answers: _total(answers, smoothing.value), schema)
+            scored.append(materialize(totals))
     return reduce(DataFrame.union, scored)
 
 
-def _vocabulary(
+def _codebook(
     texts: DataFrame, size: int, shard_size: int, scratch: Scratch
-) -> tuple[Shared[Vocabulary], int]:
-    """The vocabulary, and the number of distinct words that it leaves out."""
+) -> tuple[Shared[Codebook], int]:
+    """Codes for the ``size`` most frequent words, and the number of distinct words in all."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text", _TEXT_BYTES_AT_ONCE):
@@ -162,112 +191,132 @@ def _vocabulary(
             yield pa.record_batch({"word": words, "count": counts})
             yield pa.record_batch({"word": pa.nulls(1, words.type), "count": [len(batch)]})
 
-    counted = texts.mapInArrow(count_words, "word string, count long")
+    occurring = texts.mapInArrow(count_words, "word string, count long")
     at_least = ", ".join(f"count_if(word IS NOT NULL AND count >= {floor})" for floor in _FLOORS)
     totals = "count(word), sum(nvl2(word, count, 0)), sum(nvl2(word, 0, count))"
     words, (distinct, tokens, ends, reaching) = scratch.save_measured(
-        counted.groupBy("word").agg(F.sum("count").alias("count")),
+        occurring.groupBy("word").agg(F.sum("count").alias("count")),
         F.expr(f"struct({totals}, array({at_least}))"),
     )
     # Words that are plainly too rare stay out of the ranking, which ends in one task.
     floor = max((floor for floor, n in zip(_FLOORS, reaching) if n >= size), default=1)
     frequent = words.where(f"word IS NOT NULL AND count >= {floor}")
-    known = frequent.orderBy(F.desc("count"), "word").limit(size).toArrow()
-    counts = known["count"].to_numpy()
+    coded = frequent.orderBy(F.desc("count"), "word").limit(size).toArrow()
+    counts = coded["count"].to_numpy()
     counts = np.r_[ends or 0, 0, (tokens or 0) - counts.sum(), counts]
-    vocabulary = Vocabulary.sharded(known["word"].combine_chunks(), counts, shard_size)
-    return Shared(texts.sparkSession, vocabulary), distinct - len(known)
+    codebook = Codebook.sharded(coded["word"].combine_chunks(), counts, shard_size)
+    return Shared(texts.sparkSession, codebook), distinct
 
 
 def _count_trigrams(
-    batches: Iterator[pa.RecordBatch], vocabulary: Shared[Vocabulary]
+    batches: Iterator[pa.RecordBatch], shared: Shared[Codebook]
 ) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, "text", _TEXT_BYTES_AT_ONCE):
-        occurring, _ = vocabulary.value.trigrams(batch["text"])
-        trigrams, counts = np.unique(occurring, return_counts=True)
-        shards, packed = zip(*by_shard(vocabulary.value.trigram_shard(trigrams), trigrams, counts))
+        table = counted(shared.value.trigrams(batch["text"])[0])
+        shards, packed = zip(*by_shard(shared.value.shard(*table[:2]), table, 3))
         yield pa.record_batch({"shard": shards, "packed": packed})
 
 
-def _merged(parts: DataFrame, scratch: Scratch) -> tuple[DataFrame, np.ndarray]:
-    """Store partial counts as one row per shard, and estimate their discounts on the way."""
+def _census(counts: np.ndarray) -> list[int]:
+    """How many of ``counts`` are 1, 2, 3 and 4, how many there are, and their sum."""
+    return [*(int((counts == n).sum()) for n in range(1, 5)), len(counts), int(counts.sum())]
+
+
+def _merged(
+    parts: DataFrame, order: int, scratch: Scratch, counts_in: Callable = itemgetter(-1)
+) -> tuple[DataFrame, np.ndarray]:
+    """Store partial counts as one row per shard, and take a census of ``counts_in`` each."""
 
     def merge(rows: Iterable[tuple]) -> Iterator[tuple]:
         for shard, of_shard in groupby(rows, itemgetter(0)):
-            grams, counts = merge_counts(packed for _, packed in of_shard)
-            yield shard, pack(grams, counts), [int((counts == n).sum()) for n in range(1, 5)]
+            table = unpack_all((packed for _, packed in of_shard), order + 1)
+            table = counted(table[:-1], table[-1])
+            yield shard, pack(table, order), _census(counts_in(table))
 
     gathered = parts.repartition("shard").sortWithinPartitions("shard")
-    stored, rare = scratch.save_measured(
-        map_rows(gathered, merge, f"{_PARTS}, rare array<long>"),
-        F.struct(*(F.sum(F.col("rare")[n]) for n in range(4))),
+    stored, census = scratch.save_measured(
+        map_rows(gathered, merge, f"{_PARTS}, census array<long>"),
+        F.array(*(F.expr(f"coalesce(sum(census[{n}]), 0)") for n in range(6))),
     )
-    return stored.drop("rare"), modified_discounts(rare)
+    return stored.drop("census"), np.array(census)
 
 
-def _count_continuations(
-    shards: Iterable[tuple], vocabulary: Shared[Vocabulary]
-) -> Iterator[tuple]:
+def _count_continuations(shards: Iterable[tuple], shared: Shared[Codebook]) -> Iterator[tuple]:
     for _, packed in shards:
-        bigrams, counts = np.unique(final_bigrams(unpack(packed)[0]), return_counts=True)
-        places = vocabulary.value.shard(bigrams >> WORD_BITS, bigrams & WORD_MASK)
-        yield from by_shard(places, bigrams, counts)
+        table = counted(unpack(packed)[[0, 2]])
+        yield from by_shard(shared.value.shard(*table[:2]), table, 2)
 
 
-def _to_every_shard(shards: Iterable[tuple], vocabulary: Shared[Vocabulary]) -> Iterator[tuple]:
-    """Copy a word's bigrams, of which there is at most one per known word, to all its shards."""
+def _to_every_shard(shards: Iterable[tuple], shared: Shared[Codebook]) -> Iterator[tuple]:
+    """Copy a word's bigrams to all its shards, each with its count and how many it stands for.
+
+    There is no bound on those that end in rare words. They are pooled by their discount under
+    START, which never ends a bigram, and so still weigh in their context.
+    """
+    for _, packed in shards:
+        first, last, counts = table = unpack(packed)
+        rare = last < 0
+        classes = np.vstack([first[rare], np.minimum(counts[rare], 3)])
+        pooled = np.vstack([counted(classes, counts[rare]), counted(classes)[-1]])
+        pooled[1] = START
+        table = np.hstack([pooled, np.vstack([table, np.ones_like(counts)])[:, ~rare]])
+        ranked = np.argsort(codes_of(table[0]), kind="stable")
+        table = table.take(np.repeat(ranked, shared.value.shard_counts(table[0, ranked])), 1)
+        yield from by_shard(shared.value.shard(table[0], np.arange(table.shape[1])), table, 2)
+
+
+def _to_last_word(shards: Iterable[tuple], shared: Shared[Codebook]) -> Iterator[tuple]:
     for _, packed in shards:
-        bigrams, counts = unpack(packed)
-        copied = np.repeat(np.arange(len(bigrams)), vocabulary.value.spread[bigrams >> WORD_BITS])
-        places = vocabulary.value.shard(bigrams[copied] >> WORD_BITS, np.arange(len(copied)))
-        yield from by_shard(places, bigrams[copied], counts[copied])
+        table = unpack(packed)
+        _, last, _ = endings = table[:, table[1] < 0]
+        yield from by_shard(shared.value.shard(last, last), endings, 2)
 
 
-def _unigrams(bigrams: DataFrame, size: int) -> np.ndarray:
-    """The probability of each word without context. START is never predicted."""
+def _rare_predecessors(endings: np.ndarray) -> np.ndarray:
+    return counted(endings[1:2])[-1]
+
+
+def _predecessors(bigrams: DataFrame, size: int) -> np.ndarray:
+    """For each code, the number of distinct words that come before it."""
 
     def count_predecessors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
         for batch in batches:
             for packed in batch["packed"]:
-                counts += np.bincount(unpack(packed.as_py())[0] & WORD_MASK, minlength=size)
+                last = unpack(packed.as_py())[1]
+                counts += np.bincount(last[last >= 0], minlength=size)
         yield pa.record_batch({"word": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    counted = bigrams.mapInArrow(count_predecessors, "word long, count long")
-    words, sums = counted.groupBy("word").sum("count").toArrow().columns
+    found = bigrams.mapInArrow(count_predecessors, "word long, count long")
+    words, sums = found.groupBy("word").sum("count").toArrow().columns
     counts = np.zeros(size, np.int64)
     counts[words.to_numpy()] = sums.to_numpy()
-    taken = modified_discounts((counts == n).sum() for n in range(1, 5))[np.minimum(counts, 3)]
-    if not counts.any():
-        return np.full(size, 1 / (size - 1))
-    return (counts - taken + taken.sum() / (size - 1)) / counts.sum()
+    return counts
 
 
-def _servers(rows: DataFrame, vocabulary: Shared[Vocabulary], share: int) -> DataFrame:
+def _servers(rows: DataFrame, shared: Shared[Codebook], share: int) -> DataFrame:
     """How many tasks each shard needs so that none is asked for more than ``share`` trigrams."""
 
     def count_demand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text", _TEXT_BYTES_AT_ONCE):
-            trigrams, _ = vocabulary.value.trigrams(batch["text"])
-            demand = np.bincount(vocabulary.value.trigram_shard(trigrams))
+            trigrams, _ = shared.value.trigrams(batch["text"])
+            demand = np.bincount(shared.value.shard(*trigrams[:2]))
             yield pa.record_batch({"shard": np.flatnonzero(demand), "asked": demand[demand > 0]})
 
     demand = rows.select("text").mapInArrow(count_demand, "shard long, asked long")
     return materialize(demand.groupBy("shard").agg(F.expr(f"ceil(sum(asked) / {share}) servers")))
 
 
-def _ask(
-    batches: Iterator[pa.RecordBatch], vocabulary: Shared[Vocabulary]
-) -> Iterator[pa.RecordBatch]:
+def _ask(batches: Iterator[pa.RecordBatch], shared: Shared[Codebook]) -> Iterator[pa.RecordBatch]:
     """For each lot of documents, its trigrams by shard, and a roster of its other columns."""
     lots = sliced(batches, "text", _TEXT_BYTES_AT_ONCE)
     for lot, batch in enumerate(lots, TaskContext.get().partitionId() << 32):
-        trigrams, owners = vocabulary.value.trigrams(batch["text"])
+        table = np.vstack(shared.value.trigrams(batch["text"]))
         roster, sink = batch.drop_columns("text"), pa.BufferOutputStream()
-        roster = roster.append_column("n_words", pa.array(np.bincount(owners) - 1))
+        roster = roster.append_column("n_words", pa.array(np.bincount(table[-1]) - 1))
         with pa.ipc.new_stream(sink, roster.schema) as writer:
             writer.write(roster)
-        shards, packed = zip(*by_shard(vocabulary.value.trigram_shard(trigrams), owners, trigrams))
+        shards, packed = zip(*by_shard(shared.value.shard(*table[:2]), table, 3))
         yield pa.record_batch(
             {
                 "shard": [*shards, None],
@@ -279,57 +328,85 @@ def _ask(
 
 
 class _Order:
-    """The n-grams of one order in one shard, discounted and ready for lookups."""
+    """The n-grams of one order in one shard, less what is ``taken`` from their counts."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
-        taken = discounts[np.minimum(counts, 3)]
-        opens = np.diff(grams >> WORD_BITS, prepend=-1) != 0
-        context = np.cumsum(opens) - 1
-        totals = np.bincount(context, counts)
-        self._grams, self._own = grams, (counts - taken) / totals[context]
-        self._contexts, self._left = grams[opens] >> WORD_BITS, np.bincount(context, taken) / totals
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, taken: np.ndarray):
+        self._kept, self._contexts = Sums(grams, counts - taken), Sums(grams[:-1], counts, taken)
 
-    def interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """The probabilities of ``grams``, given those from the order below."""
-        left = self._look_up(self._contexts, self._left, grams >> WORD_BITS, missing=1)
-        return self._look_up(self._grams, self._own, grams, missing=0) + left * lower
+    def terms(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each n-gram's own probability, the worth of one count, and the lower order's weight."""
+        (kept,), (total, taken) = self._kept.of(grams), self._contexts.of(grams[:-1])
+        worth = 1 / np.maximum(total, 1)
+        return kept * worth, worth, np.where(total > 0, taken * worth, 1)
 
-    @staticmethod
-    def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float):
-        places = np.minimum(keys.searchsorted(wanted), len(keys) - 1)
-        return np.where(keys[places] == wanted, values[places], missing)
+
+class _Shard:
+    """One shard's counts, ready for questions."""
+
+    def __init__(self, parts: dict[int, list[bytes]], smoothing: Smoothing):
+        self._smoothing = smoothing
+        *grams, counts = unpack_all(parts.get(_TRIGRAMS, ()), 4)
+        self._trigrams = _Order(grams, counts, smoothing.taken(3, counts))
+        *grams, counts, pooled = unpack_all(parts.get(_BIGRAMS, ()), 4)
+        self._bigrams = _Order(grams, counts, smoothing.taken(2, counts // pooled) * pooled)
+        *grams, counts = unpack_all(parts.get(_ENDINGS, ()), 3)
+        self._endings, self._rare = Sums(grams, counts), Sums(grams[1:], np.ones_like(counts))
+
+    def answer(self, questions: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Costs by document, and this shard's half of the chance of each rare word."""
+        middle, first, last, owners = questions
+        own, _, left = self._trigrams.terms([middle, first, last])
+        lower, worth, lower_left = self._bigrams.terms([middle, last])
+        weights, rare = np.vstack([own + left * lower, left * worth, left * lower_left]), last < 0
+        unigrams = self._smoothing.unigrams(self._smoothing.predecessors[last[~rare]])
+        chances = weights[0, ~rare] + weights[2, ~rare] * unigrams
+        yield _COSTS, counted(owners[None, ~rare], _costs(chances))
+
+        bits = weights[:, rare].astype(np.float32).view(np.int32)
+        yield _WEIGHTS, np.vstack([owners[rare], key_of([middle[rare], last[rare]]), bits])
+
+        endings = counted(np.vstack([first, middle])[:, middle < 0])[:2]
+        counts = np.int64([*self._endings.of(endings), *self._rare.of(endings[1:])])
+        yield _RARE_COUNTS, np.vstack([key_of(endings), counts])[:, counts[1] > 0]
 
 
 def _answer(rows: Iterable[tuple], shared: Shared[Smoothing]) -> Iterator[tuple]:
-    """Load a shard's counts, then stream its questions past them, summing costs by document."""
-    smoothing = shared.value
+    """Load a shard's counts, then stream its questions past them."""
     for _, of_server in groupby(rows, itemgetter(0, 1)):
-        orders = {}
+        parts = {}
         for kind, alike in groupby(of_server, itemgetter(2)):
-            if kind in smoothing.discounts:
-                grams, counts = merge_counts(packed for *_, packed in alike)
-                orders[kind] = _Order(grams, counts, smoothing.discounts[kind])
-                continue
-            for *_, lot, packed in alike:
-                yield lot, kind, packed if kind == _ROSTER else _costs(packed, orders, smoothing)
-
-
-def _costs(questions: bytes, orders: dict[int, _Order], smoothing: Smoothing) -> bytes:
-    owners, asked = unpack(questions)
-    trigrams, numbers = np.unique(asked, return_inverse=True)
-    chances = smoothing.unigrams[trigrams & WORD_MASK]
-    for kind, grams in ((_BIGRAMS, final_bigrams(trigrams)), (_TRIGRAMS, trigrams)):
-        if kind in orders:
-            chances = orders[kind].interpolate(grams, chances)
-    chances[trigrams & WORD_MASK == UNKNOWN] /= smoothing.unknown_words + 1
-    costs = np.rint(np.log(chances) * -_COST_UNITS).astype(np.int64)
-    starts = np.flatnonzero(np.diff(owners, prepend=-1))
-    return pack(owners[starts], np.add.reduceat(costs[numbers], starts))
-
-
-def _total(answers: pa.Table) -> pa.Table:
-    *parts, roster = answers.sort_by("kind")["packed"].to_pylist()
-    docs = pa.ipc.open_stream(roster).read_all()
-    _, costs = merge_counts(parts)
-    per_word = costs / _COST_UNITS / (docs["n_words"].to_numpy() + 1)
+            if kind == _QUESTIONS:
+                yield from _answers_from(_Shard(parts, shared.value), alike)
+            elif kind == _ROSTER:
+                yield from ((lot, kind, packed) for *_, lot, packed in alike)
+            else:
+                parts[kind] = [packed for *_, packed in alike]
+
+
+def _answers_from(shard: _Shard, questions: Iterable[tuple]) -> Iterator[tuple]:
+    for *_, lot, packed in questions:
+        for kind, table in shard.answer(unpack(packed)):
+            if table.size:
+                yield lot, kind, pack(table)
+
+
+def _costs(chances: np.ndarray) -> np.ndarray:
+    return np.rint(np.log(chances) * -_COST_UNITS)
+
+
+def _total(answers: pa.Table, smoothing: Smoothing) -> pa.Table:
+    """One lot's documents with their perplexities, once its rare words have got both halves."""
+
+    def parts(kind: int) -> list[bytes]:
+        return answers.filter(pc.field("kind") == kind)["packed"].to_pylist()
+
+    docs = pa.ipc.open_stream(*parts(_ROSTER)).read_all()
+    owners, costs = unpack_all(parts(_COSTS), 2)
+    rare, found = unpack_all(parts(_WEIGHTS), 5), unpack_all(parts(_RARE_COUNTS), 3)
+    counts, predecessors = Sums(found[:1], *found[1:]).of(rare[1:2])
+    own, worth, left = rare[2:].astype(np.int32).view(np.float32)
+    kept = counts - smoothing.taken(2, counts)
+    chances = own + worth * kept + left * smoothing.unigrams(predecessors)
+    totals = np.bincount(np.r_[owners, rare[0]], np.r_[costs, _costs(chances)])
+    per_word = totals / _COST_UNITS / (docs["n_words"].to_numpy() + 1)
     return docs.append_column("perplexity", pa.array(np.exp(per_word)))

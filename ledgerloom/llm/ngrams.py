@@ -1,24 +1,33 @@
-"""Word trigrams as integers, the shards they belong to, and their compact form between tasks.
+"""Word n-grams as integers, the shards they belong to, and their compact form between tasks.
 
-A trigram is one integer that holds the numbers of its middle, first and last word, in that order. A
-bigram holds its first and last word. In both, dropping the last word leaves the context, so sorted
-n-grams lie in runs by context. N-grams travel in compressed arrays, at a few bytes each, because
-a row for each would take several times the size of the text.
+A frequent word is named by a short code, and any other by a negative 64-bit hash, so there is no
+list of all words. N-grams are the columns of a matrix: the middle, first and last word of trigrams,
+or the first and last of bigrams. In both, dropping the last word leaves the context. They travel in
+compressed arrays, at a few bytes each, because a row for each would be several times the text.
 """
 
+import struct
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from xxhash import xxh64_intdigest
 
-WORD_BITS = 21
-WORD_MASK = 2**WORD_BITS - 1
+CODE_BITS = 21
 
-# The numbers below those of real words. Two STARTs precede a text, and one END follows it.
-START, END, UNKNOWN, FIRST_WORD = range(4)
+# The codes below those of real words. Two STARTs precede a text, and one END follows it. RARE
+# stands for a hash wherever there is only room for a code.
+START, END, RARE, FIRST_WORD = range(4)
+
+# The multipliers of the SplitMix64 generator, which scramble the bits of a key.
+_SCRAMBLERS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+
+# A packed matrix starts with its order, its number of stored rows and their length.
+_HEAD = "<BBq"
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -29,12 +38,12 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return (words, owners) if real.all() else (words.filter(real), owners[real])
 
 
-class Vocabulary(NamedTuple):
-    """The known ``words``, and where the counts that follow each are kept.
+class Codebook(NamedTuple):
+    """The ``words`` that have codes, and where the counts that follow any word are kept.
 
-    All counts needed to score a trigram have its middle word in their context, so that word picks
-    the shard. Rare words share a ``home`` shard. A frequent one is ``spread`` over several from
-    there on, divided by the word before it.
+    A trigram's middle word is in the context of both upper orders, so that word picks the shard.
+    Most words share a ``home`` shard. A very frequent one is ``spread`` over several from there on,
+    divided by the word before it. The shards of RARE are divided by the rare word itself.
     """
 
     words: pa.Array
@@ -42,68 +51,119 @@ class Vocabulary(NamedTuple):
     spread: np.ndarray
 
     @classmethod
-    def sharded(cls, words: pa.Array, counts: np.ndarray, shard_size: int) -> "Vocabulary":
-        """Fill shards of ``shard_size`` trigrams; ``counts`` begins with the special words."""
+    def sharded(cls, words: pa.Array, counts: np.ndarray, shard_size: int) -> "Codebook":
+        """Fill shards of ``shard_size`` trigrams; ``counts`` begins with the special codes."""
         home = (np.cumsum(counts) - counts) // shard_size
         return cls(words, home.astype(np.int32), (counts // shard_size + 1).astype(np.int32))
 
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A trigram for every word and every end of a text, and the index of that text."""
         words, owners = split_words(texts)
-        known = pc.index_in(words, self.words.cast(words.type)).fill_null(UNKNOWN - FIRST_WORD)
         lengths = np.bincount(owners, minlength=len(texts)) + 1
-        last = np.full(lengths.sum(), END, np.int64)
-        last[np.arange(len(owners)) + owners] = known.to_numpy() + FIRST_WORD
+        middle, first, last = trigrams = np.full((3, lengths.sum()), END, np.int64)
+        last[np.arange(len(owners)) + owners] = self._names(words)
         starts = np.cumsum(lengths) - lengths
-        middle = np.roll(last, 1)
-        middle[starts] = START
-        first = np.roll(middle, 1)
-        first[starts] = START
-        trigrams = (middle << WORD_BITS | first) << WORD_BITS | last
+        middle[1:], middle[starts] = last[:-1], START
+        first[1:], first[starts] = middle[:-1], START
         return trigrams, np.repeat(np.arange(len(texts)), lengths)
 
     def shard(self, middle: np.ndarray, divider: np.ndarray) -> np.ndarray:
         """One of each ``middle`` word's shards, chosen by ``divider``."""
-        return self.home[middle] + divider.astype(np.int32) % self.spread[middle]
+        code = codes_of(middle)
+        return self.home[code] + np.where(middle < 0, middle, divider) % self.spread[code]
+
+    def shard_counts(self, middle: np.ndarray) -> np.ndarray:
+        """How many shards each word has."""
+        return np.where(middle < 0, 1, self.spread[codes_of(middle)])
+
+    def _names(self, words: pa.Array) -> np.ndarray:
+        places = pc.index_in(words, self.words.cast(words.type)).fill_null(-1).to_numpy()
+        rare = words.filter(places < 0).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxh64_intdigest, rare), np.uint64, len(rare))
+        names = places.astype(np.int64) + FIRST_WORD
+        names[places < 0] = hashes.view(np.int64) | -(2**63)
+        return names
+
+
+class Sums:
+    """A table in a task that gives, for any n-gram, the sums of ``values`` listed under it."""
+
+    def __init__(self, grams: np.ndarray, *values: np.ndarray):
+        numbers, keys = pd.factorize(key_of(grams))
+        self._keys = pd.Index(keys)
+        self._sums = [np.bincount(numbers, each, len(keys) + 1) for each in values]
 
-    def trigram_shard(self, trigrams: np.ndarray) -> np.ndarray:
-        """The shard that holds each trigram's context."""
-        return self.shard(trigrams >> 2 * WORD_BITS, trigrams >> WORD_BITS & WORD_MASK)
+    def of(self, grams: np.ndarray) -> list[np.ndarray]:
+        """Each sum for each of ``grams``; 0 where one is not listed."""
+        places = self._keys.get_indexer(key_of(grams))
+        return [sums[places] for sums in self._sums]
 
 
-def final_bigrams(trigrams: np.ndarray) -> np.ndarray:
-    """Each trigram without its first word."""
-    return trigrams >> 2 * WORD_BITS << WORD_BITS | trigrams & WORD_MASK
+def codes_of(words: np.ndarray) -> np.ndarray:
+    """The words, with RARE in place of every hash."""
+    return np.where(words < 0, RARE, words)
 
 
-def pack(*columns: np.ndarray) -> bytes:
-    """Equally long arrays of integers, compressed with like bytes side by side.
+def key_of(grams: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each n-gram. A single word is its own key."""
+    key, *others = (words.view(np.uint64) for words in grams)
+    for words in others:
+        for scrambler in _SCRAMBLERS:
+            key = (key ^ key >> 31) * scrambler
+        key += words
+    return key.view(np.int64)
 
-    The first is stored as its steps, which are small where it is sorted.
+
+def counted(grams: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
+    """The distinct n-grams, and below them how often each occurs or the sum of its ``counts``."""
+    numbers, keys = pd.factorize(key_of(grams))
+    instances = np.empty(len(keys), np.intp)
+    instances[numbers] = np.arange(len(numbers))
+    table = np.vstack([grams.take(instances, 1), np.bincount(numbers, counts).astype(np.int64)])
+    return table.take(np.argsort(_joined_codes(table[:-1])), 1)
+
+
+def pack(table: np.ndarray, order: int = 0) -> bytes:
+    """A matrix whose first ``order`` rows are words, compressed with like bytes side by side.
+
+    A row that is sorted is stored as its steps, which are small. Hashes of words come last.
     """
-    steps = np.diff(columns[0], prepend=0)
-    planes = np.stack([steps, *columns[1:]], axis=1).astype("<i8", copy=False).view(np.uint8).T
-    return zstandard.compress(bytes([len(columns)]) + planes.tobytes(), 1)
+    grams = table[:order]
+    rows = np.ascontiguousarray(np.vstack([_joined_codes(grams), table[order:]]), "<i8")
+    rising = (rows[:, 1:] >= rows[:, :-1]).all(axis=1)
+    rows[rising] = np.diff(rows[rising], prepend=0)
+    planes = rows.view(np.uint8).reshape(*rows.shape, 8).transpose(0, 2, 1)
+    body = (part.tobytes() for part in (rising, planes, grams[grams < 0].astype("<i8")))
+    return zstandard.compress(b"".join([struct.pack(_HEAD, order, *rows.shape), *body]), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    """The arrays given to ``pack``, as the rows of a matrix."""
+    """The matrix given to ``pack``."""
     raw = zstandard.decompress(packed)
-    planes = np.frombuffer(raw, np.uint8, offset=1).reshape(8 * raw[0], -1)
-    columns = planes.T.copy().view("<i8").T
-    columns[0] = np.cumsum(columns[0])
-    return columns
+    order, height, width = struct.unpack_from(_HEAD, raw)
+    body = np.frombuffer(raw, np.uint8, offset=struct.calcsize(_HEAD))
+    rising, planes, hashes = np.split(body, [height, height + 8 * height * width])
+    rows = planes.reshape(height, 8, width).transpose(0, 2, 1).copy().view("<i8")[:, :, 0]
+    rows[rising > 0] = np.cumsum(rows[rising > 0], axis=1)
+    grams = rows[0] >> CODE_BITS * np.arange(order)[::-1, None] & 2**CODE_BITS - 1
+    grams[grams == RARE] = hashes.view("<i8")
+    return np.vstack([grams, rows[1:]])
+
+
+def unpack_all(parts: Iterable[bytes], height: int) -> np.ndarray:
+    """Packed matrices of ``height`` rows as one, whatever order they arrive in."""
+    return np.hstack([np.empty((height, 0), np.int64), *map(unpack, sorted(parts))])
 
 
-def by_shard(shards: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """Each shard that occurs, with its part of ``columns`` packed in their order."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
-    for part in np.split(order, np.flatnonzero(np.diff(shards[order])) + 1):
-        yield int(shards[part[0]]), pack(*(column[part] for column in columns))
+def by_shard(shards: np.ndarray, table: np.ndarray, order: int) -> Iterator[tuple[int, bytes]]:
+    """Each shard that occurs, with its columns of ``table`` packed in their order."""
+    ranked = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    for part in filter(len, np.split(ranked, np.flatnonzero(np.diff(shards[ranked])) + 1)):
+        yield int(shards[part[0]]), pack(table.take(part, 1), order)
 
 
-def merge_counts(parts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Packed pairs of n-grams and counts as sorted distinct n-grams with their sums."""
-    grams, counts = np.hstack([np.empty((2, 0), np.int64), *map(unpack, parts)])
-    distinct, numbers = np.unique(grams, return_inverse=True)
-    return distinct, np.bincount(numbers, counts).astype(np.int64)
+def _joined_codes(grams: np.ndarray) -> np.ndarray:
+    joined = np.zeros(grams.shape[1], np.int64)
+    for words in grams:
+        joined = joined << CODE_BITS | codes_of(words)
+    return joined

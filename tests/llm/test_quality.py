@@ -17,10 +17,8 @@ from tests.support import assert_rows
 class Textbook:
     """Interpolated modified Kneser-Ney on dictionaries."""
 
-    def __init__(self, texts, size):
-        frequencies = Counter(word for text in texts for word in words(text))
-        self.known = set(sorted(frequencies, key=lambda word: (-frequencies[word], word))[:size])
-        self.left_out = len(frequencies) - len(self.known)
+    def __init__(self, texts):
+        self.known = {word for text in texts for word in words(text)}
         counts = Counter(gram for text in texts for gram in self.trigrams(text))
         self.after, self.discounts = defaultdict(dict), {}
         for order in (3, 2, 1):
@@ -46,8 +44,7 @@ class Textbook:
 
     def perplexity(self, text):
         grams = self.trigrams(text)
-        shared = sum(gram[-1] == "<unk>" for gram in grams) * log(self.left_out + 1)
-        return exp((shared - sum(log(self.chance(gram)) for gram in grams)) / len(grams))
+        return exp(-sum(log(self.chance(gram)) for gram in grams) / len(grams))
 
 
 def test_discounts():
@@ -55,17 +52,19 @@ def test_discounts():
     assert modified_discounts([5, 0, 0, None]) == pytest.approx([0, 0.5, 1.0, 1.5])
 
 
-@pytest.mark.parametrize(("size", "shard_size", "task_size"), [(45, 40, 30), (1000, 10**6, 10**6)])
-def test_perplexity_equals_the_textbook_however_it_is_sharded(spark, size, shard_size, task_size):
+@pytest.mark.parametrize(
+    ("codes", "shard_size", "task_size"), [(1, 300, 100), (25, 40, 30), (1000, 10**6, 10**6)]
+)
+def test_perplexity_equals_the_textbook_however_it_is_stored(spark, codes, shard_size, task_size):
     random = Random(9)
     trusted = [prose(random, random.randrange(60)) for _ in range(60)] + ["w1 " * 900, None]
     scored = [*trusted[-9:], "new words only", " ", *(prose(random, 50, 70) for _ in range(20))]
-    textbook = Textbook(trusted, size)
+    textbook = Textbook(trusted)
     outcomes = [*textbook.known, "<unk>", "</s>"]
     assert sum(textbook.chance(("w1", "w3", word)) for word in outcomes) == pytest.approx(1)
 
     texts = documents(spark, enumerate(trusted)).coalesce(2)
-    model = train_language_model(texts, vocabulary_size=size, shard_size=shard_size)
+    model = train_language_model(texts, coded_words=codes, shard_size=shard_size)
     docs = documents(spark, enumerate(scored)).coalesce(2)
     found = sorted(perplexities(docs, model, task_size=task_size).collect())
     assert [row.n_words for row in found] == [len(words(text)) for text in scored]

@@ -6,6 +6,9 @@ up, and nothing else is deleted here.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,7 +16,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.sources.folders import locate
 
-_PROCESS_FOLDER = f"ledgerloom-{uuid4().hex}"
+# This process's folder, or the one inside it that belongs to the innermost ``scratch_scope``.
+_FOLDER = ContextVar("scratch_folder", default=f"ledgerloom-{uuid4().hex}")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,15 +34,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet. What is written there stays until ``release_scratch``."""
-    return f"{shared_folder(spark)}/{_PROCESS_FOLDER}/{purpose}-{uuid4().hex}"
+    return f"{shared_folder(spark)}/{_FOLDER.get()}/{purpose}-{uuid4().hex}"
 
 
 def release_scratch(spark: SparkSession) -> None:
-    """Delete this process's scratch tables. Call it once their results are no longer needed."""
-    system, location = locate(spark, f"{shared_folder(spark)}/{_PROCESS_FOLDER}")
+    """Delete this process's scratch tables, or the open scope's, once they are no longer needed."""
+    system, location = locate(spark, f"{shared_folder(spark)}/{_FOLDER.get()}")
     system.delete(location, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, delete the scratch tables that it made. Other threads keep theirs."""
+    outer = _FOLDER.set(f"{_FOLDER.get()}/scope-{uuid4().hex}")
+    try:
+        yield
+    finally:
+        try:
+            release_scratch(spark)
+        finally:
+            _FOLDER.reset(outer)
+
+
 class Scratch:
     """The intermediate tables of one job; as a context manager it deletes them on exit."""
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from threading import Lock
 
 import pyarrow as pa
@@ -69,8 +70,9 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     Returns their results in order. An error is raised only after every step has ended, so none is
     still writing when the caller cleans up. Cancelling the caller's jobs cancels the steps' too.
     """
+    inheriting = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
     return [step.result() for step in running]
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerloom.schemas import INPUT_TABLES
-from ledgerloom.scratch import scratch_path
+from ledgerloom.scratch import scratch_path, scratch_scope
 from ledgerloom.sources.folders import data_entries, is_file
 from ledgerloom.sources.layers import LayeredTable
 from ledgerloom.sources.ledger import table_path
@@ -109,4 +109,5 @@ class StreamingJob(ABC):
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         for table in self._layered:
             table.compact_if_due(batch_id)
-        self.handle(batch, batch_id)
+        with scratch_scope(self.warehouse.spark):
+            self.handle(batch, batch_id)

@@ -18,7 +18,7 @@ from ledgerloom.llm.packing import pack_sequences
 from ledgerloom.llm.plans import SOURCE_WEIGHTS
 from ledgerloom.llm.quality import judge_quality, trusted_ids
 from ledgerloom.llm.simhash import simhash_duplicates
-from ledgerloom.scratch import release_scratch, scratch_path
+from ledgerloom.scratch import release_scratch, scratch_path, scratch_scope
 from ledgerloom.session import build_session
 
 
@@ -66,11 +66,13 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply all stages to the documents in ``sf_dir``, and return the last one's result.
 
     Each result is written as Parquet under its stage's name, in ``output`` or in scratch space.
+    A stage's working tables are deleted as soon as its result is stored.
     """
     output = output or scratch_path(spark, "pipeline")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
 

@@ -1,6 +1,7 @@
 """Keeping the memory of a Python task bounded, whatever the size of its partition."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from typing import Generic, TypeVar
 
 import numpy as np
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerloom.session import setting
+
 _BATCH_BYTES = 4 * 2**20
 _BATCH_ROWS = 10_000
 _CONVERTED_ROWS = 256
@@ -29,6 +32,15 @@ class Shared(Generic[T]):
         return self._kind(*self._fields.value)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """A block in which jobs hand their rows to Python a few megabytes at a time.
+
+    A batch lies outside the heap, once in the JVM and again in the worker. At Spark's own limit,
+    these copies of a batch of long rows outweigh everything else that a task holds.
+    """
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
+
+
 def sliced(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``limit`` bytes, or list elements, of ``column``.
 
@@ -51,6 +63,7 @@ def map_rows(
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_freed_memory()
         held, size = [], 0
         for row in transform(_tuples(batches)):
             held.append(row)
@@ -64,6 +77,12 @@ def map_rows(
     return rows.mapInArrow(run, schema)
 
 
+def _release_freed_memory() -> None:
+    """Workers are reused, and each allocator keeps to itself what earlier tasks have freed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, len(batch), _CONVERTED_ROWS):

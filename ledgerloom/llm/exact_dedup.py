@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ledgerloom.llm.batches import map_rows
+from ledgerloom.llm.batches import map_rows, small_batches
 from ledgerloom.llm.corpus import or_empty, text_key
 from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.scratch import Scratch, materialize
@@ -110,7 +110,7 @@ def exact_duplicates(
         F.col("doc_id").cast("long").alias("keep_id"),
         F.lit(1).alias("copies"),
     )
-    with Scratch(docs.sparkSession) as scratch:
+    with small_batches(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
         groups = materialize(_group(records, scratch, bucket_bytes, ignore_case, level=0))
     return groups.selectExpr(
         "origin AS doc_id",

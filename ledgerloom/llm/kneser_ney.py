@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import Shared, map_rows, sliced
+from ledgerloom.llm.batches import Shared, map_rows, sliced, small_batches
 from ledgerloom.llm.corpus import or_empty, text_key
 from ledgerloom.llm.ngrams import (
     CODE_BITS,
@@ -117,7 +117,7 @@ def train_language_model(
     texts = texts.select(or_empty("text").alias("text"))
     spark = texts.sparkSession
     lasting = Scratch(spark)
-    with setting(spark, _FREE_SHUFFLES, "true"), Scratch(spark) as scratch:
+    with setting(spark, _FREE_SHUFFLES, "true"), small_batches(spark), Scratch(spark) as scratch:
         codebook, distinct_words = _codebook(texts, coded_words, shard_size, scratch)
 
         def sent(shards: DataFrame, step: Callable) -> DataFrame:
@@ -156,7 +156,7 @@ def perplexities(
     ask, smoothing = partial(_ask, shared=model.codebook), model.smoothing
     answer = partial(_answer, shared=smoothing)
     scored = []
-    with setting(docs.sparkSession, _FREE_SHUFFLES, "true"):
+    with setting(docs.sparkSession, _FREE_SHUFFLES, "true"), small_batches(docs.sparkSession):
         servers = broadcast_if_small(_servers(rows, model.codebook, passes * task_size))
         counts = model.counts.join(servers, "shard").selectExpr(
             "shard", "explode(sequence(0, servers - 1)) AS server", "kind", "0L AS lot", "packed"
@@ -344,12 +344,15 @@ class _Shard:
     """One shard's counts, ready for questions."""
 
     def __init__(self, parts: dict[int, list[bytes]], smoothing: Smoothing):
+        """Unpack one table at a time, emptying ``parts``, so that only its lookups stay."""
         self._smoothing = smoothing
-        *grams, counts = unpack_all(parts.get(_TRIGRAMS, ()), 4)
+        *grams, counts = unpack_all(parts.pop(_TRIGRAMS, ()), 4)
         self._trigrams = _Order(grams, counts, smoothing.taken(3, counts))
-        *grams, counts, pooled = unpack_all(parts.get(_BIGRAMS, ()), 4)
+        del grams, counts
+        *grams, counts, pooled = unpack_all(parts.pop(_BIGRAMS, ()), 4)
         self._bigrams = _Order(grams, counts, smoothing.taken(2, counts // pooled) * pooled)
-        *grams, counts = unpack_all(parts.get(_ENDINGS, ()), 3)
+        del grams, counts, pooled
+        *grams, counts = unpack_all(parts.pop(_ENDINGS, ()), 3)
         self._endings, self._rare = Sums(grams, counts), Sums(grams[1:], np.ones_like(counts))
 
     def answer(self, questions: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

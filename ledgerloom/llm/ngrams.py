@@ -8,6 +8,7 @@ compressed arrays, at a few bytes each, because a row for each would be several
 
 import struct
 from collections.abc import Iterable, Iterator
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -39,22 +40,25 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class Codebook(NamedTuple):
-    """The ``words`` that have codes, and where the counts that follow any word are kept.
+    """The ``codes`` of some words by their sorted ``hashes``, and where any word's counts lie.
 
     A trigram's middle word is in the context of both upper orders, so that word picks the shard.
     Most words share a ``home`` shard. A very frequent one is ``spread`` over several from there on,
     divided by the word before it. The shards of RARE are divided by the rare word itself.
     """
 
-    words: pa.Array
+    hashes: np.ndarray
+    codes: np.ndarray
     home: np.ndarray
     spread: np.ndarray
 
     @classmethod
     def sharded(cls, words: pa.Array, counts: np.ndarray, shard_size: int) -> "Codebook":
         """Fill shards of ``shard_size`` trigrams; ``counts`` begins with the special codes."""
-        home = (np.cumsum(counts) - counts) // shard_size
-        return cls(words, home.astype(np.int32), (counts // shard_size + 1).astype(np.int32))
+        # Zero lies above every hash, so no search runs off the end.
+        hashes, places = np.unique(np.r_[_hashes(words), 0], return_index=True)
+        home, spread = (np.cumsum(counts) - counts) // shard_size, counts // shard_size + 1
+        return cls(hashes, *(each.astype(np.int32) for each in (places + FIRST_WORD, home, spread)))
 
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A trigram for every word and every end of a text, and the index of that text."""
@@ -77,25 +81,34 @@ class Codebook(NamedTuple):
         return np.where(middle < 0, 1, self.spread[codes_of(middle)])
 
     def _names(self, words: pa.Array) -> np.ndarray:
-        places = pc.index_in(words, self.words.cast(words.type)).fill_null(-1).to_numpy()
-        rare = words.filter(places < 0).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxh64_intdigest, rare), np.uint64, len(rare))
-        names = places.astype(np.int64) + FIRST_WORD
-        names[places < 0] = hashes.view(np.int64) | -(2**63)
-        return names
+        distinct = words.dictionary_encode()
+        hashes = _hashes(distinct.dictionary)
+        places = self.hashes.searchsorted(hashes)
+        names = np.where(self.hashes[places] == hashes, self.codes[places], hashes)
+        return names[distinct.indices.to_numpy()]
 
 
 class Sums:
-    """A table in a task that gives, for any n-gram, the sums of ``values`` listed under it."""
+    """A table in a task that gives, for any n-gram, the sums of ``values`` listed under it.
+
+    Sorted keys take a fraction of the memory of a hash table. A last entry holds the zeros.
+    """
 
     def __init__(self, grams: np.ndarray, *values: np.ndarray):
-        numbers, keys = pd.factorize(key_of(grams))
-        self._keys = pd.Index(keys)
-        self._sums = [np.bincount(numbers, each, len(keys) + 1) for each in values]
+        keys = key_of(grams)
+        ranked = np.argsort(keys)
+        keys = keys[ranked]
+        starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        self._keys = np.append(keys[starts], np.iinfo(np.int64).max)
+        self._sums = [np.append(np.add.reduceat(each[ranked], starts), 0) for each in values]
 
     def of(self, grams: np.ndarray) -> list[np.ndarray]:
         """Each sum for each of ``grams``; 0 where one is not listed."""
-        places = self._keys.get_indexer(key_of(grams))
+        keys = key_of(grams)
+        # Searching in order finds each key near the one before, which is still in the cache.
+        ranked, places = np.argsort(keys), np.empty(len(keys), np.intp)
+        places[ranked] = self._keys.searchsorted(keys[ranked])
+        places[self._keys[places] != keys] = -1
         return [sums[places] for sums in self._sums]
 
 
@@ -144,10 +157,14 @@ def unpack(packed: bytes) -> np.ndarray:
     body = np.frombuffer(raw, np.uint8, offset=struct.calcsize(_HEAD))
     rising, planes, hashes = np.split(body, [height, height + 8 * height * width])
     rows = planes.reshape(height, 8, width).transpose(0, 2, 1).copy().view("<i8")[:, :, 0]
-    rows[rising > 0] = np.cumsum(rows[rising > 0], axis=1)
-    grams = rows[0] >> CODE_BITS * np.arange(order)[::-1, None] & 2**CODE_BITS - 1
+    for steps in compress(rows, rising):
+        np.cumsum(steps, out=steps)
+    table = rows.repeat([order] + [1] * (height - 1), axis=0)
+    grams = table[:order]
+    grams >>= CODE_BITS * np.arange(order)[::-1, None]
+    grams &= 2**CODE_BITS - 1
     grams[grams == RARE] = hashes.view("<i8")
-    return np.vstack([grams, rows[1:]])
+    return table
 
 
 def unpack_all(parts: Iterable[bytes], height: int) -> np.ndarray:
@@ -162,6 +179,12 @@ def by_shard(shards: np.ndarray, table: np.ndarray, order: int) -> Iterator[tupl
         yield int(shards[part[0]]), pack(table.take(part, 1), order)
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxh64_intdigest, spellings), np.uint64, len(words))
+    return hashes.view(np.int64) | -(2**63)
+
+
 def _joined_codes(grams: np.ndarray) -> np.ndarray:
     joined = np.zeros(grams.shape[1], np.int64)
     for words in grams:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from ledgerloom.llm.batches import map_rows, sliced
+from ledgerloom.llm.batches import map_rows, sliced, small_batches
 from ledgerloom.llm.components import connected_components, unite
 from ledgerloom.llm.corpus import or_empty, text_key
 from ledgerloom.operators.joins import broadcast_if_small, join_skewed
@@ -84,7 +84,7 @@ def simhash_duplicates(
         return ((doc_id, key, fingerprint(text, shingle_words)) for doc_id, key, text in rows)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_key(), or_empty("text").cast("binary"))
-    with Scratch(docs.sparkSession) as scratch:
+    with small_batches(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
         signed = scratch.save(map_rows(texts, sign, "doc_id long, text_key long, node long"))
         links = hamming_links(signed.select("node"), max_distance, node_size, scratch)
         rooted = join_skewed(signed, connected_components(links, scratch), ["node"], "left")

@@ -1,11 +1,11 @@
 """A quality filter: documents that surprise a model of trusted text are rejected.
 
-Some languages are harder to predict than others, so each has its own threshold, the higher of two
-quantiles. One is over all its documents, and bounds how much can be rejected. The other is over
-trusted documents that the model has not seen, and keeps a clean corpus from losing its tail.
+Some languages are harder to predict than others, so each has its own threshold: a quantile over
+trusted texts that the model has not seen. No other document bears on it, so a text gets the same
+verdict however much junk surrounds it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.corpus import text_key
@@ -13,7 +13,7 @@ from ledgerloom.llm.kneser_ney import perplexities, train_language_model
 from ledgerloom.operators.joins import broadcast_if_small, join_skewed
 from ledgerloom.scratch import materialize
 
-# Quantiles are read from a histogram of every document, in steps of 0.1% of perplexity.
+# Quantiles are read from a histogram of every held-out text, in steps of 0.1% of perplexity.
 _CELLS_PER_NAT = 1000
 
 
@@ -27,7 +27,6 @@ def judge_quality(
     docs: DataFrame,
     trusted: DataFrame,
     *,
-    corpus_quantile: float = 0.8,
     trusted_quantile: float = 0.995,
     hold_out_one_in: int = 5,
     **model_options: int,
@@ -40,13 +39,17 @@ def judge_quality(
     ``train_language_model``. Returns ``doc_id``, ``lang``, ``n_words``, ``perplexity``, the
     language's ``threshold``, ``kept`` and ``text_key``.
 
+    The threshold is the ``trusted_quantile`` of a language's distinct held-out texts. If they are
+    too few for any to lie beyond it, the highest of these n is raised by a share of 1 / sqrt(n),
+    and to no less than the quantile of all languages together.
+
     A null or wordless text has no perplexity and is rejected. Long texts are scored whole. Null is
     a language like any other. One without held-out trusted text has no threshold, and keeps every
-    text with words. Ties at the threshold are kept. Repeated rows each count, and a null id is
-    never trusted. An empty table gives no rows; other columns are ignored.
+    text with words. Ties at the threshold are kept. Repeated rows each get a verdict, and a null id
+    is never trusted. An empty table gives no rows; other columns are ignored.
     """
-    if not (0 <= corpus_quantile <= 1 and 0 <= trusted_quantile <= 1 and hold_out_one_in > 1):
-        raise ValueError("quantiles must lie between 0 and 1, and hold_out_one_in exceed 1")
+    if not (0 <= trusted_quantile <= 1 and hold_out_one_in > 1):
+        raise ValueError("trusted_quantile must lie between 0 and 1, and hold_out_one_in exceed 1")
     ids = materialize(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct())
     aside = F.pmod(F.xxhash64("text_key"), F.lit(hold_out_one_in)) == 0
     marked = (
@@ -60,7 +63,7 @@ def judge_quality(
         .withColumn("perplexity", F.expr("if(n_words > 0, perplexity, NULL)"))
         .withColumn("cell", F.expr(f"ceil(ln(perplexity) * {_CELLS_PER_NAT})"))
     )
-    limits = _last_kept_cells(scored, corpus_quantile, trusted_quantile)
+    limits = _last_kept_cells(scored, trusted_quantile)
     return join_skewed(scored, limits, ["lang"], "left").selectExpr(
         "doc_id",
         "lang",
@@ -72,20 +75,27 @@ def judge_quality(
     )
 
 
-def _last_kept_cells(scored: DataFrame, of_corpus: float, of_trusted: float) -> DataFrame:
-    """Per language, the first cell of the histogram by which both quantiles are reached."""
-    language = Window.partitionBy("lang")
+def _last_kept_cells(scored: DataFrame, quantile: float) -> DataFrame:
+    """For each language with held-out texts, the cell of the histogram that holds its threshold."""
+    held_out = scored.where("held_out AND cell IS NOT NULL").select("lang", "text_key", "cell")
+    histogram = held_out.distinct().groupBy("lang", "cell").agg(F.count("*").alias("texts"))
+    pooled = _quantile_cells(histogram, F.isnotnull("cell"), quantile).select("cell").scalar()
+    margin = F.ceil(F.log1p(1 / F.sqrt("texts")) * _CELLS_PER_NAT)
+    too_few = (F.col("texts") - 1) / F.col("texts") < quantile
+    last_cell = F.when(too_few, F.greatest(F.col("cell") + margin, pooled)).otherwise(F.col("cell"))
+    own = _quantile_cells(histogram, F.col("lang"), quantile)
+    return materialize(own.select(F.col("pool").alias("lang"), last_cell.alias("last_cell")))
 
-    def share(count: str):
-        so_far = F.sum(count).over(language.orderBy("cell"))
-        return F.try_divide(so_far, F.sum(count).over(language))
 
+def _quantile_cells(histogram: DataFrame, pool: Column, quantile: float) -> DataFrame:
+    """Per ``pool``, its number of ``texts`` and the first ``cell`` that reaches the quantile."""
+    in_pool = Window.partitionBy("pool")
     return (
-        scored.where("cell IS NOT NULL")
-        .groupBy("lang", "cell")
-        .agg(F.count("*").alias("docs"), F.count_if("held_out").alias("held_out"))
-        .withColumn("reached", (share("docs") >= of_corpus) & (share("held_out") >= of_trusted))
-        .where("reached")
-        .groupBy("lang")
-        .agg(F.min("cell").alias("last_cell"))
+        histogram.groupBy(pool.alias("pool"), "cell")
+        .agg(F.sum("texts").alias("in_cell"))
+        .withColumn("so_far", F.sum("in_cell").over(in_pool.orderBy("cell")))
+        .withColumn("texts", F.sum("in_cell").over(in_pool))
+        .where(F.col("so_far") / F.col("texts") >= quantile)
+        .groupBy("pool", "texts")
+        .agg(F.min("cell").alias("cell"))
     )

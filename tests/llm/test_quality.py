@@ -1,7 +1,7 @@
 """The sharded language model against the textbook formulas, and the filter built on it."""
 
 from collections import Counter, defaultdict
-from math import exp, log
+from math import ceil, exp, log
 from random import Random
 
 import pytest
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.corpus import read_table
 from ledgerloom.llm.kneser_ney import modified_discounts, perplexities, train_language_model
-from ledgerloom.llm.quality import judge_quality, trusted_ids
+from ledgerloom.llm.quality import _last_kept_cells, judge_quality, trusted_ids
 from tests.llm.support import documents, odd_documents, prose, table, with_clashing_columns, words
 from tests.support import assert_rows
 
@@ -82,6 +82,30 @@ def test_documents_whose_labels_were_withheld_are_judged_rightly(spark, small_di
     assert verdicts.select("threshold").distinct().count() == 4
 
 
+def test_junk_is_rejected_however_much_of_it_there_is(spark):
+    random = Random(12)
+    good = [(n, prose(random, 80), "en") for n in range(100)]
+    # Made-up junk: a source of different texts and a group of copies, each a third of the rows.
+    source = [(n, f"{prose(random, n % 7)} {f'${n} ' * 40}", "en") for n in range(100, 200)]
+    copies = [(n, "$$$ ### " * 30, "en") for n in range(200, 300)]
+    trusted = table(spark, "doc_id long", [row[:1] for row in good])
+    clean, flooded = (
+        judge_quality(documents(spark, rows).coalesce(2), trusted).collect()
+        for rows in (good, good + source + copies)
+    )
+    assert sorted(row.doc_id for row in flooded if row.kept) == list(range(100))
+    assert {row.threshold for row in flooded} == {row.threshold for row in clean}
+
+
+def test_thresholds_count_copies_once_and_allow_for_few_held_out_texts(spark):
+    many = [("en", n, 10 * n, True) for n in range(1, 201)]
+    copies, untrusted = many[-1:] * 100, [("en", 0, 9000, False), ("xx", 0, 9000, False)]
+    few = [("easy", 0, 5, True), (None, 0, 3000, True), ("blank", 0, None, True)]
+    columns = "lang string, text_key long, cell long, held_out boolean"
+    limits = _last_kept_cells(table(spark, columns, many + copies + untrusted + few), 0.995)
+    assert_rows(limits, [("en", 1990), ("easy", 2000), (None, 3000 + ceil(1000 * log(2)))])
+
+
 def test_odd_rows(spark):
     random = Random(10)
     good = [(n, prose(random, 80), "en") for n in range(100, 160)]

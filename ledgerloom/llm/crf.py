@@ -47,7 +47,8 @@ class Chains(NamedTuple):
 
 def viterbi(scores: np.ndarray, transitions: np.ndarray, chains: Chains) -> np.ndarray:
     """The label of each column on its sequence's best path. Ties go to the lower label."""
-    best, links = scores.copy(), chains.links()
+    # Totals grow with a sequence's length, and single precision would round close paths together.
+    best, links = scores.astype(np.float64), chains.links()
     for before, step in links:
         best[:, step] += (best[:, None, before] + transitions[:, :, None]).max(axis=0)
     labels = np.empty(best.shape[1], np.intp)

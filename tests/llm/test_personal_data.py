@@ -17,6 +17,7 @@ from ledgerloom.llm.personal_data import (
     summarize_findings,
     train_tagger,
 )
+from ledgerloom.llm.shape_tagger import ShapeTagger
 from tests.llm.support import documents, odd_documents, table, with_clashing_columns
 from tests.support import assert_rows
 
@@ -113,6 +114,21 @@ def test_a_span_is_found_wherever_it_lies_in_a_very_long_line(tagger):
     assert tagger.tag(texts) == [[("name", len(text) - 12, len(text) - 5)] for text in texts]
 
 
+def test_a_span_held_together_by_transitions_stays_whole_in_a_very_long_line():
+    # The cue opens a name and a lower-case word ends it; only the transitions carry it on.
+    weights = np.zeros((4, 3, 3), np.float32)
+    weights[1, 1, 1], weights[2, 0, 2] = 1, 5
+    transitions = np.float32([[0, 0, -10], [0, 0, 1.25], [0, 0, 1.25]])
+    by_hand = ShapeTagger(["name"], ["dr."], {"cue dr.": 1, "brief a": 2}, weights, transitions)
+    texts = ["word " * before + "Dr. Ann Mae Lee word" for before in (0, *range(1020, 1026), 2046)]
+    assert by_hand.tag(texts) == [[("name", len(text) - 16, len(text) - 5)] for text in texts]
+
+
+def test_close_paths_are_told_apart_at_the_end_of_a_long_sequence():
+    scores = np.float32([[100], [100.001]]).repeat(3000, axis=1)
+    assert viterbi(scores, np.zeros((2, 2), np.float32), Chains.of(np.arange(3000) == 0)).all()
+
+
 def test_learned_spans_are_added_and_rule_spans_stay(spark, tagger):
     text = "📄 ask Dr. Émile Zoé, on +1 (555) 010-4477 or\n555-0199 via 10.0.0.1@mail.example"
     docs = documents(spark, [(1, text)])

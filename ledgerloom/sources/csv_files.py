@@ -8,14 +8,15 @@ import csv
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.types import StructField, StructType
 
 from ledgerloom.functions.text import read_date, read_money
+from ledgerloom.operators.joins import broadcast_if_small, join_skewed
 from ledgerloom.schemas import DATE, MONEY, TEXT, conform, quoted, schema_of
-from ledgerloom.scratch import Scratch
+from ledgerloom.scratch import Scratch, materialize
 from ledgerloom.session import small_frame
 from ledgerloom.sources.folders import data_entries, entries, name_parts, write_file
 
@@ -25,6 +26,10 @@ _RECORD_END = "\r\n"
 _READING = {"encoding": "UTF-8", "escape": '"', "mode": "FAILFAST"}
 _PART_OF_AN_EXPORT = re.compile(r"\.?(part-.*\.(csv|txt)|_SUCCESS|_temporary)(\.crc)?")
 
+# Records open at the lines that follow an even number of their block's quotes, or at the other
+# lines if the block starts inside a quoted field.
+_OPENED_IN_BLOCK = "if(starts_quoted, line_no - evens, evens)"
+
 # How values become text where a plain cast will not do. CSV has no form for the second group of
 # types, so those are read back as the text that was written.
 _TIME_FORMS = {
@@ -85,8 +90,8 @@ def read_csv(
     """Read a file, or a folder of files with equal headers, into ``schema`` by header name.
 
     Columns that the header lacks are null. An unknown name, a line of the wrong length or a value
-    that does not fit its type fails the read. ``line_breaks`` says whether any field holds one; a
-    file is then put together by one task. By default a first pass finds out.
+    that does not fit its type fails the read. ``line_breaks`` says whether any field holds one;
+    records are then put together from their lines. By default a first pass finds out.
     """
     texts = _texts(spark, path, schema, line_breaks, check_headers=True)
     named = conform(texts, schema_of(**dict.fromkeys(schema.names, TEXT)))
@@ -108,23 +113,52 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def numbered_records(spark: SparkSession, path: str) -> DataFrame:
     """Each file's records without their line ends: ``file_name``, ``record_no``, ``csv_record``.
 
-    A line goes on in the next one while the file has had an odd number of double quotes.
+    A line goes on in the next one while the file has had an odd number of double quotes. Each block
+    of a file is numbered by itself, and the totals of the blocks before it are added.
     """
-    in_file = Window.partitionBy("file_path").orderBy("file_block_start", "serial")
+    block = ["file_path", "file_block_start"]
+    in_block = Window.partitionBy(*block).orderBy("serial")
     quotes = F.expr("""octet_length(value) - octet_length(replace(value, '"'))""")
-    joined = r"array_join(sort_array(collect_list(struct(line_no, value))).value, '\n')"
-    return (
+    # Stored, because a second scan of the files need not cut them into the same blocks.
+    lines = materialize(
         spark.read.text(path, lineSep="\n")
         .selectExpr("value", "_metadata.*", "monotonically_increasing_id() AS serial")
-        .withColumn("line_no", F.row_number().over(in_file))
-        .withColumn("opens", (F.sum(quotes).over(in_file) - quotes) % 2 == 0)
-        .withColumn("record_no", F.count_if("opens").over(in_file))
+        .select(*block, "file_name", "serial", "value", quotes.alias("quotes"))
+        .withColumn("line_no", F.row_number().over(in_block))
+        .withColumn("even", (F.sum("quotes").over(in_block) - F.col("quotes")) % 2 == 0)
+        .withColumn("evens", F.count_if("even").over(in_block))
+        .drop("serial", "even")
+    )
+    starts = broadcast_if_small(materialize(_block_starts(lines)))
+    in_order = "sort_array(collect_list(struct(file_block_start, line_no, value)))"
+    joined = rf"array_join({in_order}.value, '\n')"
+    return (
+        join_skewed(lines, starts, block)
+        .withColumn("record_no", F.expr(f"records_before + {_OPENED_IN_BLOCK}"))
         .groupBy("file_path", "file_name", "record_no")
         .agg(F.expr(rf"regexp_replace({joined}, r'\r\z', '') AS csv_record"))
         .drop("file_path")
     )
 
 
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """For each block of a file, whether it ``starts_quoted``, and the ``records_before`` it."""
+    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
+
+    def before(value: str) -> Column:
+        earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(F.expr(value)).over(earlier), F.lit(0))
+
+    totals = ["sum(quotes) AS quotes", "max(line_no) AS line_no", "max(evens) AS evens"]
+    return (
+        lines.groupBy("file_path", "file_block_start")
+        .agg(*map(F.expr, totals))
+        .withColumn("starts_quoted", before("quotes") % 2 == 1)
+        .withColumn("records_before", before(_OPENED_IN_BLOCK))
+        .drop("quotes", "line_no", "evens")
+    )
+
+
 def _by_position(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(f"_{place}" for place in range(len(rows.columns))))
 

@@ -66,6 +66,25 @@ def test_other_readers_get_the_same_text_and_a_header_in_every_file(spark, tmp_p
     assert sorted(csv.reader(row.csv_record for row in on_disk)) == sorted(found)
 
 
+def test_one_file_with_line_breaks_is_put_together_by_several_tasks(spark, tmp_path):
+    # The long field covers whole blocks of the file.
+    texts = [*AWKWARD_TEXTS * 20, "".join(f'"{n}"\r\n' for n in range(300)), *AWKWARD_TEXTS * 20]
+    path = tmp_path / "notes.csv"
+    with path.open("w", newline="") as file:
+        csv.writer(file).writerows([("id", "note"), *enumerate(texts)])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    numbered = csv_files.numbered_records(session, str(path))
+    found = sorted(numbered.selectExpr("*", "spark_partition_id() AS task").collect())
+    assert [row.record_no for row in found] == list(range(1, len(texts) + 2))
+    assert "".join(f"{row.csv_record}\r\n" for row in found) == path.read_bytes().decode()
+    assert len({row.task for row in found}) > 1
+    read = read_csv(session, str(path), schema_of(id=BIGINT, note=TEXT))
+    assert sorted(map(tuple, read.collect())) == list(enumerate(texts))
+
+
 def test_a_query_exports_whatever_its_columns(spark, warehouse, tmp_path):
     text = """
         SELECT b.account_rk, a.account_rk, NULL AS nothing, array(1, 2) AS `a "list"`,

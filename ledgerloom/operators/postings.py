@@ -117,8 +117,8 @@ def register_extremes_functions(postings: DataFrame) -> None:
     """Offer the extremes to SQL as table functions over all ``postings``.
 
     ``min_max_info(day)`` gives one row, and ``min_max_between(first, last)`` one for every day of a
-    range. Constant dates reach the scan. Dates from a lateral join cannot, so use the range for
-    many.
+    range, which has none if it ends before it starts. Constant dates reach the scan. Dates from a
+    lateral join cannot, so use the range for many.
     """
     spark, (of_day, of_range) = postings.sparkSession, EXTREMES_FUNCTIONS
     postings.createOrReplaceTempView("min_max_postings")
@@ -147,4 +147,5 @@ def register_extremes_functions(postings: DataFrame) -> None:
                       FROM {booked("BETWEEN first_day AND last_day")} GROUP BY ALL)
             )
         )
+        WHERE first_day <= last_day
     """)

@@ -196,3 +196,5 @@ def test_both_sql_functions_stay_right_for_a_later_month(spark, tmp_path):
     assert_rows(session.sql("SELECT * FROM min_max_info(DATE'2018-02-06')"), [february])
     both = session.sql("SELECT * FROM min_max_between(DATE'2018-02-05', DATE'2018-02-06')")
     assert_rows(both, [("2018-02-05",), february])
+    reversed_range = "SELECT * FROM min_max_between(DATE'2018-02-07', DATE'2018-02-05')"
+    assert_rows(session.sql(reversed_range), [])

@@ -29,7 +29,9 @@ def export_csv(
 ) -> StructType:
     """Export ``rows`` to the folder ``path``, or to ``one_file`` of that name.
 
-    An earlier export is replaced. Returns the schema that reads it back.
+    An earlier export is replaced once the new one is complete. If ``rows`` fails, the error is
+    raised, the earlier export stays, and the log shows a start alone. Returns the schema that reads
+    the export back.
     """
     return _export(warehouse, lambda: rows, path, one_file)
 

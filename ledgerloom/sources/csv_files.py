@@ -2,13 +2,14 @@
 
 An export is a folder of part files that are written and read in parallel, or one named file. Text
 is written byte for byte. Null and empty text are both an empty field and both come back as null.
+An export takes the place of an earlier one only once it is complete; see ``publishing``.
 """
 
 import csv
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.types import StructField, StructType
@@ -17,8 +18,8 @@ from ledgerloom.functions.text import read_date, read_money
 from ledgerloom.operators.joins import broadcast_if_small, join_skewed
 from ledgerloom.schemas import DATE, MONEY, TEXT, conform, quoted, schema_of
 from ledgerloom.scratch import Scratch, materialize
-from ledgerloom.session import small_frame
-from ledgerloom.sources.folders import data_entries, entries, name_parts, write_file
+from ledgerloom.sources.folders import data_entries, entries, exists, is_file
+from ledgerloom.sources.publishing import publish_file, publish_lines
 
 RECORDS_PER_FILE = 1_000_000
 
@@ -46,41 +47,37 @@ _TEXT_FORMS = {
 def write_csv(rows: DataFrame, path: str) -> StructType:
     """Export ``rows`` to the folder ``path``, with a header in every file.
 
-    An earlier export there is replaced, and a path that holds anything else is refused. Returns the
-    schema with which ``read_export`` reads it back.
+    An earlier export there is replaced, unless ``rows`` fails; a path that holds anything else is
+    refused. Returns the schema with which ``read_export`` reads it back.
     """
-    spark, header, seen = rows.sparkSession, _header(rows.columns), Observation()
+    spark, header = rows.sparkSession, _header(rows.columns)
     foreign = [name for name in entries(spark, path) if not _PART_OF_AN_EXPORT.fullmatch(name)]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]!r}, so it is not an earlier export")
-
-    def write(lines: DataFrame) -> None:
-        writer = lines.write.mode("overwrite").option("maxRecordsPerFile", RECORDS_PER_FILE)
-        writer.text(path, "none", _RECORD_END)
-
+    if foreign or is_file(spark, path):
+        raise FileExistsError(f"{path} is taken by something other than an earlier export")
     # The low 33 bits of the id count the rows of a task.
     opens_file = F.monotonically_increasing_id() % 2**33 % RECORDS_PER_FILE == 0
     lead = F.when(opens_file, header + _RECORD_END).otherwise("")
-    write(_records(rows).select(F.concat(lead, "record")).observe(seen, F.count("*").alias("rows")))
-    if not seen.get["rows"]:
-        write(small_frame(spark, [(header,)], schema_of(record=TEXT)).coalesce(1))
-    name_parts(spark, path, ".csv")
+    lines = _records(rows).select(F.concat(lead, "record"))
+    options = {"lineSep": _RECORD_END, "maxRecordsPerFile": str(RECORDS_PER_FILE)}
+    publish_lines(lines, path, ".csv", if_empty=header, compression="none", **options)
     return _as_exported(rows.schema)
 
 
 def write_csv_file(rows: DataFrame, path: str) -> StructType:
     """Like ``write_csv``, but into the one file ``path``, in the order of ``rows``.
 
-    The records are computed in parallel and an earlier file is replaced only then. Joining them is
-    a single stream of bytes, so large results belong in a folder.
+    The records are computed in parallel. Joining them is a single stream of bytes, so large results
+    belong in a folder.
     """
     spark = rows.sparkSession
+    if exists(spark, path) and not is_file(spark, path):
+        raise IsADirectoryError(f"{path} is a folder, so it is not an earlier export to one file")
     with Scratch(spark) as scratch:
         folder = scratch.new_path()
         _records(rows).write.text(folder, "none", _RECORD_END)
         names = sorted(data_entries(spark, folder), key=lambda n: (int(n.split("-")[1]), n))
         header = (_header(rows.columns) + _RECORD_END).encode()
-        write_file(spark, path, header, followed_by=[f"{folder}/{name}" for name in names])
+        publish_file(spark, path, header, followed_by=[f"{folder}/{name}" for name in names])
     return _as_exported(rows.schema)
 
 

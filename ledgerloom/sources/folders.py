@@ -1,10 +1,14 @@
 """Folders and small files on any file system that the session's Hadoop configuration knows."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# A request to a remote file system is mostly waiting, so many are sent at a time.
+_REQUESTS_AT_ONCE = 32
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that system takes it."""
@@ -32,18 +36,35 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"cannot rename {path} to {new_path}")
 
 
+def rename_over(spark: SparkSession, path: str, new_path: str) -> None:
+    """Let a file from ``write_file`` overwrite another: in one step, on a disk or in HDFS."""
+    system, location = locate(spark, path)
+    _, target = locate(spark, new_path)
+    if system.getUri().getScheme() != "file":
+        option = _hadoop(spark, "fs.Options$Rename")
+        overwriting = spark.sparkContext._gateway.new_array(option, 1)
+        overwriting[0] = option.OVERWRITE
+        _hadoop(spark, "fs.FileUtil").rename(system, location, target, overwriting)
+    elif not system.getRawFileSystem().rename(location, target):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """True for a file or a folder."""
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
 def entries(spark: SparkSession, path: str) -> list[str]:
     """Names of everything directly inside a folder; none if it is absent."""
     system, location = locate(spark, path)
-    if not system.exists(location):
-        return []
-    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(system.listStatus(location))
-    if not len(paths):
-        return []
-    # Fetching the paths as one text, "{a,b}", takes one call to the JVM and not four for each.
-    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    parent = paths[0].toString().rpartition("/")[0]
-    return f",{listed[1:-1]}".split(f",{parent}/")[1:]
+    return _names(spark, system.listStatus(location), 1) if system.exists(location) else []
+
+
+def nested_entries(spark: SparkSession, path: str, folders: str) -> list[str]:
+    """As "folder/name", everything inside those folders of ``path`` that match a glob pattern."""
+    system, pattern = locate(spark, f"{path}/{folders}/*")
+    return _names(spark, system.globStatus(pattern), 2)
 
 
 def data_entries(spark: SparkSession, path: str) -> list[str]:
@@ -57,10 +78,29 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def file_states(spark: SparkSession, uris: Iterable[str]) -> list[tuple[str, int, int]]:
+    """Each file with its size and the time of its last change; none of them is opened."""
+    as_uri, settings = getattr(spark._jvm, "java.net.URI"), spark._jsc.hadoopConfiguration()
+    as_path = _hadoop(spark, "fs.Path")
+
+    def state(uri: str) -> tuple[str, int, int]:
+        location = as_path(as_uri(uri))
+        status = location.getFileSystem(settings).getFileStatus(location)
+        return uri, status.getLen(), status.getModificationTime()
+
+    return _for_each(state, uris)
+
+
 def name_parts(spark: SparkSession, path: str, ending: str) -> None:
     """Give the files that Spark's text writer has just put in a folder another ending."""
-    for name in data_entries(spark, path):
-        rename(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}{ending}")
+    (system, folder), as_path = locate(spark, path), _hadoop(spark, "fs.Path")
+
+    def renamed(name: str) -> bool:
+        new_name = name.removesuffix(".txt") + ending
+        return system.rename(as_path(folder, name), as_path(folder, new_name))
+
+    if not all(_for_each(renamed, data_entries(spark, path))):
+        raise OSError(f"cannot rename the files in {path}")
 
 
 def write_file(
@@ -87,5 +127,21 @@ def read_note(spark: SparkSession, path: str) -> str:
         return source.readAllBytes().decode()
 
 
+def _for_each(request: Callable[[str], object], names: Iterable[str]) -> list:
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        return list(pool.map(request, names))
+
+
+def _names(spark: SparkSession, statuses, depth: int) -> list[str]:
+    """The last ``depth`` parts of each listed path."""
+    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(statuses)
+    if not paths:
+        return []
+    # Fetching the paths as one text, "{a,b}", takes one call to the JVM and not four for each.
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    parent = paths[0].toString().rsplit("/", depth)[0]
+    return f",{listed[1:-1]}".split(f",{parent}/")[1:]
+
+
 def _hadoop(spark: SparkSession, name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.{name}")

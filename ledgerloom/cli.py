@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.days import days_between, month_start, parse_day
-from ledgerloom.jobs import loads, transfers
+from ledgerloom.jobs import loads, revaluation, transfers
 from ledgerloom.jobs.log_archive import archive_logs
 from ledgerloom.jobs.month_close import close_month
 from ledgerloom.operators.joins import rows_not_in
@@ -20,7 +20,7 @@ from ledgerloom.schemas import POSTINGS
 from ledgerloom.scratch import release_scratch
 from ledgerloom.session import build_session
 from ledgerloom.sources.catalog import publish_marts
-from ledgerloom.sources.ledger import Ledger
+from ledgerloom.sources.ledger import Ledger, as_declared
 from ledgerloom.sources.report_files import files_in_folder
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.feeds import REFRESH_INTERVAL, read_feed
@@ -63,7 +63,19 @@ class Call:
 def _turnover(call: Call) -> None:
     """Load the turnover of one day, or of a range of days."""
     days = days_between(call.options.first, call.options.last or call.options.first)
-    for day, rows in loads.load_turnover(call.warehouse, call.ledger, days, call.rules).items():
+    correctable = call.options.correctable
+    load = revaluation.load_correctable_turnover if correctable else loads.load_turnover
+    for day, rows in load(call.warehouse, call.ledger, days, call.rules).items():
+        print(day, rows)
+
+
+def _correct_turnover(call: Call) -> None:
+    """Carry changed accounts and rates into the stored turnover, and list the days that change."""
+    ledger, options = call.ledger, call.options
+    for name, path in (("md_account_d", options.accounts), ("md_exchange_rate_d", options.rates)):
+        if path:
+            ledger = ledger.with_table(name, as_declared(call.spark.read.parquet(path), name))
+    for day, rows in revaluation.correct_turnover(call.warehouse, ledger, call.rules).items():
         print(day, rows)
 
 
@@ -179,7 +191,12 @@ def build_parser() -> argparse.ArgumentParser:
             own.add_argument(argument, type=parse_day if argument in ("day", "first") else str)
         return own
 
-    command(_turnover, "first").add_argument("last", type=parse_day, nargs="?")
+    turnover = command(_turnover, "first")
+    turnover.add_argument("last", type=parse_day, nargs="?")
+    turnover.add_argument("--correctable", action="store_true", help="keep the versions used")
+    correction = command(_correct_turnover)
+    for table in ("--accounts", "--rates"):
+        correction.add_argument(table, help="Parquet table to use in place of the input table")
     command(_backfill).add_argument("--stop-after", type=parse_day)
     command(_trial_balance, "day")
     command(_rebuild_report, "day")

@@ -103,3 +103,11 @@ def rows_not_in(copy: DataFrame, original: DataFrame) -> DataFrame:
     tagged = copy.selectExpr(*columns, "false AS _known").union(known)
     compared = tagged.groupBy(*columns).agg(F.bool_or("_known").alias("_known"))
     return compared.where("NOT _known").drop("_known")
+
+
+def unequal_rows(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The distinct rows that two tables do not hold equally often; columns match by name."""
+    columns = [quoted(name) for name in one.columns]
+    signed = one.selectExpr(*columns, "1 AS _surplus").union(other.selectExpr(*columns, "-1"))
+    compared = signed.groupBy(*columns).agg(F.sum("_surplus").alias("_surplus"))
+    return compared.where("_surplus <> 0").drop("_surplus")

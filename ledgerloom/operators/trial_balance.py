@@ -22,7 +22,7 @@ from ledgerloom.functions.days import (
 )
 from ledgerloom.functions.money import MONEY_SQL, in_roubles, times
 from ledgerloom.functions.text import ledger_code
-from ledgerloom.operators.joins import broadcast_if_small, join_skewed
+from ledgerloom.operators.joins import broadcast_if_small, join_skewed, unequal_rows
 from ledgerloom.operators.valuation import with_valid_rates
 from ledgerloom.operators.versions import END, START, join_valid, valid_during, valid_on
 from ledgerloom.rules import ASSET, DOMESTIC_CODES, LIABILITY, STANDARD, Rules
@@ -35,8 +35,10 @@ from ledgerloom.schemas import (
     REPORT_LINE,
     REPORT_PERIOD,
     TEXT,
+    TURNOVER,
     schema_of,
 )
+from ledgerloom.session import small_frame
 from ledgerloom.sources.ledger import Ledger
 
 CLOSINGS = ("balance_out_rub", "balance_out_val", "balance_out_total")
@@ -179,7 +181,10 @@ def account_facts(ledger: Ledger, turnover: DataFrame, report_dates: Sequence[da
 
 
 def corrected_facts(facts: DataFrame, changes: DataFrame) -> DataFrame:
-    """``account_facts`` after turnover rows of ``sign`` 1 have come, and those of -1 have gone."""
+    """``account_facts`` after turnover rows of ``sign`` 1 have come, and those of -1 have gone.
+
+    A sum that lost its last term would be 0 and not null, so this serves for new postings only.
+    """
     sums = (F.expr(f"sum({name}) AS more_{name}") for name in _MOVED)
     moved = _movements(changes, "sign").groupBy("account_rk", "from_date").agg(*sums)
     joined = join_skewed(facts, broadcast_if_small(moved, changes), moved.columns[:2], "left")
@@ -189,6 +194,17 @@ def corrected_facts(facts: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def misstated_accounts(facts: DataFrame, ledger: Ledger, report_dates: Sequence[date]) -> DataFrame:
+    """The accounts whose report lines, rates or openings in ``facts`` are no longer the ledger's.
+
+    Only the versions valid on the report dates and the months' opening balances are read.
+    """
+    no_turnover = small_frame(facts.sparkSession, [], TURNOVER)
+    both = facts, account_facts(ledger, no_turnover, report_dates)
+    standing = (each.drop(*_MOVED).fillna(0, "balance_rows") for each in both)
+    return unequal_rows(*standing).select("account_rk").distinct()
+
+
 def _movements(turnover: DataFrame, sign: str) -> DataFrame:
     return turnover.selectExpr(
         "account_rk",

@@ -6,10 +6,25 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import in_roubles, in_roubles_if_foreign, money, times, total
+from ledgerloom.functions.money import (
+    in_roubles,
+    in_roubles_if_foreign,
+    money,
+    or_zero,
+    times,
+    total,
+)
+from ledgerloom.operators.joins import broadcast_if_small, join_skewed
 from ledgerloom.operators.postings import daily_sums, dated_legs
 from ledgerloom.operators.valuation import AccountJoins, with_valid_rates
-from ledgerloom.operators.versions import END, START, first_month_only, join_valid, valid_during
+from ledgerloom.operators.versions import (
+    END,
+    START,
+    differing_spans,
+    first_month_only,
+    join_valid,
+    valid_during,
+)
 from ledgerloom.rules import STANDARD, Rules
 from ledgerloom.schemas import TURNOVER, TURNOVER_AMOUNTS
 from ledgerloom.sources.ledger import Ledger
@@ -63,6 +78,23 @@ def counted_versions(accounts: DataFrame, rules: Rules) -> DataFrame:
     return versions if rules.any_account_version else first_month_only(versions)
 
 
+def revalued_spans(before: Ledger, after: Ledger, rules: Rules = STANDARD) -> DataFrame:
+    """For each account, the runs of days on which two ledgers may value its legs differently.
+
+    Those are the days on which its counted versions differ, or the rates of its currency do. A new
+    number or type does not bear on turnover. The runs of an account may overlap.
+    """
+    old, new = (counted_versions(ledger.accounts, rules) for ledger in (before, after))
+    repriced = differing_spans(before.rates, after.rates, "currency_rk", ["rate"])
+    repriced = repriced.toDF("currency_rk", "first_day", "last_day")
+    repriced = broadcast_if_small(repriced, bounded_by=before.rates.union(after.rates))
+    overlap = f"{START} <= last_day AND {END} >= first_day AND {START} <= {END}"
+    through_rates = join_skewed(new, repriced, ["currency_rk"], also=overlap).selectExpr(
+        "account_rk", f"greatest({START}, first_day)", f"least({END}, last_day)"
+    )
+    return differing_spans(old, new, "account_rk", ["currency_rk"]).union(through_rates.distinct())
+
+
 def valued_legs(ledger: Ledger, rules: Rules = STANDARD) -> DataFrame:
     """The journal behind the turnover: a row per leg, account version and rate, in roubles."""
     versions = counted_versions(ledger.accounts, rules)
@@ -95,5 +127,33 @@ def turnover_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def turnover_corrections(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Like ``turnover_changes``, with the 'removed' rows too, whose amounts are null.
+
+    ``credit_rub_change`` and ``debit_rub_change`` are the moves in roubles, taking nulls as 0.
+    """
+    key, amounts = ["on_date", "account_rk"], F.struct(*TURNOVER_AMOUNTS)
+    status = """CASE WHEN earlier IS NULL THEN 'new'
+                     WHEN later IS NULL THEN 'removed'
+                     WHEN earlier <=> later THEN 'same'
+                     ELSE 'changed' END AS row_status"""
+
+    def change(amount: str) -> Column:
+        return money(or_zero(f"later.{amount}") - or_zero(f"earlier.{amount}"))
+
+    earlier = before.select(*key, amounts.alias("earlier"))
+    return (
+        after.select(*key, amounts.alias("later"))
+        .join(earlier, key, "full")
+        .select(
+            *key,
+            "later.*",
+            F.expr(status),
+            change("credit_amount_rub").alias("credit_rub_change"),
+            change("debet_amount_rub").alias("debit_rub_change"),
+        )
+    )
+
+
 def _debit_in_roubles(amount: str, rules: Rules) -> Column:
     return in_roubles(amount) if rules.symmetric_fx else in_roubles_if_foreign(amount)

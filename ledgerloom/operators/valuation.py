@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.days import each_day
+from ledgerloom.functions.days import ONE_DAY, each_day
 from ledgerloom.operators.joins import Lanes, broadcast_if_small, is_small
 from ledgerloom.operators.postings import ACCOUNT_PAIR
 from ledgerloom.operators.versions import (
@@ -17,6 +17,7 @@ from ledgerloom.operators.versions import (
     timeline,
     valid_during,
 )
+from ledgerloom.schemas import RATES
 from ledgerloom.scratch import materialize
 from ledgerloom.sources.ledger import Ledger
 
@@ -119,3 +120,16 @@ def rate_calendar(ledger: Ledger, first: date, last: date) -> DataFrame:
         .where(F.col("on_date") >= period[0])
         .select("currency_rk", "on_date", "latest.rate", "latest.rate_date", "valid_rows")
     )
+
+
+def mended_rates(ledger: Ledger, first: date, last: date) -> DataFrame:
+    """The rate table without gaps or overlaps in a period; other days keep their rows.
+
+    On each day of the period, a currency's only row holds its rate in ``rate_calendar``.
+    """
+    stored = ledger.rates.select("currency_rk", "rate", START, END)
+    in_period = (valid_during(first, last) & (F.col(START) <= F.col(END))).eqNullSafe(True)
+    heads = stored.where(in_period & (F.col(START) < first)).withColumn(END, F.lit(first - ONE_DAY))
+    tails = stored.where(in_period & (F.col(END) > last)).withColumn(START, F.lit(last + ONE_DAY))
+    daily = rate_calendar(ledger, first, last).select("currency_rk", "rate", "on_date", "on_date")
+    return stored.where(~in_period).union(heads).union(tails).union(daily).toDF(*RATES.names)

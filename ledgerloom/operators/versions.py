@@ -8,12 +8,14 @@ then the greatest.
 Windows here run over a key's distinct dates, so the calendar bounds them, not the row count.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.days import month_end, on_days
+
 START = "data_actual_date"
 END = "data_actual_end_date"
 
@@ -116,6 +118,49 @@ def compact(versions: DataFrame, key: str, attributes: Sequence[str]) -> DataFra
     )
 
 
+def cut_into_months(versions: DataFrame, key: str, months: Collection[date]) -> DataFrame:
+    """The part of each version that lies in each of ``months``, whose first day is ``month``."""
+    first, last = min(months), month_end(max(months))
+    opening = f"trunc(greatest({START}, DATE'{first}'), 'month')"
+    further = f"int(months_between(trunc(least({END}, DATE'{last}'), 'month'), {opening}))"
+    return (
+        _usable(versions, key)
+        .where(valid_during(first, last))
+        .withColumn("month", F.expr(f"explode(sequence(0, {further}))"))
+        .withColumn("month", F.expr(f"add_months({opening}, month)"))
+        .where(on_days("month", months))
+        .withColumns({START: F.greatest(START, "month"), END: F.least(END, F.last_day("month"))})
+    )
+
+
+def differing_spans(
+    before: DataFrame, after: DataFrame, key: str, attributes: Sequence[str]
+) -> DataFrame:
+    """Per key, each longest run of days on which two tables' valid versions differ.
+
+    Versions are compared by ``attributes`` and by how many there are, so cutting one in two changes
+    nothing and repeating one does. Borders that both tables share cancel before the sweep.
+    """
+    group = [key, *attributes]
+    by_day = Window.partitionBy(*group).orderBy(START)
+
+    def borders(versions: DataFrame, sign: int) -> DataFrame:
+        steps = f"stack(2, {START}, {sign}, {END} + 1, {-sign}) AS ({START}, step)"
+        return _usable(versions, key).selectExpr(*group, steps)
+
+    runs = (
+        borders(before, -1)
+        .union(borders(after, 1))
+        .groupBy(*group, START)
+        .agg(F.sum("step").alias("step"))
+        .where("step <> 0")
+        .withColumn("surplus", F.sum("step").over(by_day))
+        .withColumn(END, F.date_sub(F.lead(START).over(by_day), 1))
+        .where("surplus <> 0")
+    )
+    return compact(runs, key, []).drop("versions")
+
+
 def interval_findings(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each 'invalid' interval, and each longest run of days that is an 'overlap' or a 'gap'.
 

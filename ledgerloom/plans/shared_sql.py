@@ -109,3 +109,25 @@ def each(template: str, names) -> str:
 def same(left: str, right: str, names) -> str:
     """A condition: two aliases agree in these columns, with null equal to null."""
     return " AND ".join(f"{left}.{name} IS NOT DISTINCT FROM {right}.{name}" for name in names)
+
+
+RATE_CALENDAR = f"""
+    WITH days AS (
+        SELECT currency_rk, DATE '2017-12-01' + unnest(range(90))::INT AS on_date
+        FROM (SELECT currency_rk FROM md_currency_d
+              UNION SELECT currency_rk FROM md_exchange_rate_d)
+        WHERE currency_rk IS NOT NULL
+    ), dated AS (
+        SELECT d.currency_rk, on_date,
+               max(least(on_date, data_actual_end_date)) FILTER (reduced_cource IS NOT NULL)
+                   AS rate_date,
+               (count(*) FILTER (on_date <= data_actual_end_date))::INT AS valid_rows
+        FROM days d LEFT JOIN md_exchange_rate_d r
+          ON r.currency_rk = d.currency_rk AND reduced_cource IS NOT NULL
+         AND data_actual_date <= on_date AND data_actual_date <= data_actual_end_date
+        GROUP BY ALL
+    )
+    SELECT currency_rk, on_date,
+           {rate_in_force("d.currency_rk", "rate_date")} AS rate, rate_date, valid_rows
+    FROM dated d
+"""

@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.days import ONE_DAY, days_of_month, month_end, month_start, on_days
-from ledgerloom.jobs import loads
-from ledgerloom.operators import postings
-from ledgerloom.operators.turnover import account_turnover, turnover_changes, valued_legs
+from ledgerloom.jobs import loads, revaluation
+from ledgerloom.operators import corrections, postings
+from ledgerloom.operators.turnover import (
+    account_turnover,
+    turnover_changes,
+    turnover_corrections,
+    valued_legs,
+)
+from ledgerloom.operators.valuation import mended_rates
 from ledgerloom.plans.defaults import INSPECTION_DAY, REPORT_DATE, workbench
 from ledgerloom.rules import CORRECTED, Rules
 from ledgerloom.schemas import TURNOVER
@@ -74,6 +80,24 @@ def turnover_late_reload(
     return turnover_changes(before, mart.where(is_touched)).unionByName(kept)
 
 
+def turnover_dimension_correction(
+    spark: SparkSession, data_dir: str, month: date = REPORT_DATE
+) -> DataFrame:
+    """Load all turnover, then carry the pending account changes and a month's mended rates into it.
+
+    Returns every row of the mart before or afterwards, with what the correction did to it.
+    """
+    warehouse, ledger = workbench(spark, data_dir)
+    revaluation.load_correctable_turnover(warehouse, ledger, postings.posting_days(ledger.postings))
+    before = materialize(warehouse.turnover.read())
+
+    changes = corrections.checked_changes(ledger.table("stg_account_changes"))
+    accounts = corrections.merged_history(ledger.accounts, changes.where("reason IS NULL"))
+    rates = mended_rates(ledger, month_start(month), month_end(month))
+    revaluation.correct_turnover(warehouse, ledger.with_accounts(accounts).with_rates(rates))
+    return turnover_corrections(before, warehouse.turnover.read())
+
+
 def fx_convert_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journal of credit and debit legs on any valid account version, valued in roubles."""
     return valued_legs(Ledger.from_parquet(spark, data_dir), Rules(any_account_version=True))

@@ -1,13 +1,27 @@
 """DuckDB SQL for the plans in ``turnover``."""
 
-from ledgerloom.plans.shared_sql import EXTREMES, MONEY, legs, same, valid
+from ledgerloom.plans.shared_sql import (
+    EXTREMES,
+    MERGED_ACCOUNTS,
+    MONEY,
+    RATE_CALENDAR,
+    each,
+    legs,
+    same,
+    valid,
+)
 from ledgerloom.rules import CORRECTED, STANDARD, Rules
 from ledgerloom.schemas import TURNOVER_AMOUNTS
 
 ENTERED_IN_TIME = "(FROM ft_posting_f WHERE entered_at IS NULL OR entered_at < '2018-02-01')"
 
 
-def journal(rules: Rules, postings: str = "ft_posting_f") -> str:
+def journal(
+    rules: Rules,
+    postings: str = "ft_posting_f",
+    accounts: str = "md_account_d",
+    rates: str = "md_exchange_rate_d",
+) -> str:
     """A subquery with each leg per account version and rate, and its unrounded ``roubles``."""
     at_par = "true" if rules.symmetric_fx else "side = 'credit'"
     recent = "date_trunc('month', a.data_actual_date) = date_trunc('month', on_date)"
@@ -15,21 +29,21 @@ def journal(rules: Rules, postings: str = "ft_posting_f") -> str:
         SELECT l.*, a.currency_rk, r.reduced_cource AS rate,
                CASE WHEN rate <> 1 THEN amount * rate WHEN {at_par} THEN amount END AS roubles
         FROM {legs(postings)} l
-        JOIN md_account_d a ON a.account_rk = l.account_rk AND {valid("a", "on_date")}
-        LEFT JOIN md_exchange_rate_d r ON r.currency_rk = a.currency_rk AND {valid("r", "on_date")}
+        JOIN {accounts} a ON a.account_rk = l.account_rk AND {valid("a", "on_date")}
+        LEFT JOIN {rates} r ON r.currency_rk = a.currency_rk AND {valid("r", "on_date")}
         WHERE {"true" if rules.any_account_version else recent}
     )"""
 
 
-def turnover(rules: Rules = STANDARD, postings: str = "ft_posting_f") -> str:
-    """A subquery with the turnover of the whole history."""
+def turnover(rules: Rules = STANDARD, postings: str = "ft_posting_f", **dimensions: str) -> str:
+    """A subquery with the turnover of the whole history; ``dimensions`` go to ``journal``."""
     return f"""(
         SELECT on_date, account_rk,
                (sum(amount) FILTER (side = 'credit'))::{MONEY} AS credit_amount,
                (sum(roubles) FILTER (side = 'credit'))::{MONEY} AS credit_amount_rub,
                (sum(amount) FILTER (side = 'debit'))::{MONEY} AS debet_amount,
                (sum(roubles) FILTER (side = 'debit'))::{MONEY} AS debet_amount_rub
-        FROM {journal(rules, postings)}
+        FROM {journal(rules, postings, **dimensions)}
         GROUP BY on_date, account_rk
     )"""
 
@@ -60,6 +74,31 @@ TURNOVER_LATE_RELOAD = f"""
            ON o.on_date = n.on_date AND o.account_rk = n.account_rk
 """
 
+TURNOVER_DIMENSION_CORRECTION = f"""
+    WITH merged AS ({MERGED_ACCOUNTS}), mended AS (
+        SELECT currency_rk, rate AS reduced_cource, on_date AS data_actual_date,
+               on_date AS data_actual_end_date
+        FROM ({RATE_CALENDAR}) WHERE on_date BETWEEN '2018-01-01' AND '2018-01-31'
+        UNION ALL
+        SELECT currency_rk, reduced_cource, on_date, on_date
+        FROM md_exchange_rate_d r
+        JOIN (SELECT DISTINCT oper_date::DATE AS on_date FROM ft_posting_f)
+          ON {valid("r", "on_date")}
+        WHERE on_date NOT BETWEEN '2018-01-01' AND '2018-01-31'
+    )
+    SELECT on_date, account_rk, {each("n.{}", TURNOVER_AMOUNTS)},
+           CASE WHEN o.on_date IS NULL THEN 'new'
+                WHEN n.on_date IS NULL THEN 'removed'
+                WHEN {same("n", "o", TURNOVER_AMOUNTS)} THEN 'same'
+                ELSE 'changed' END AS row_status,
+           (coalesce(n.credit_amount_rub, 0) - coalesce(o.credit_amount_rub, 0))::{MONEY}
+               AS credit_rub_change,
+           (coalesce(n.debet_amount_rub, 0) - coalesce(o.debet_amount_rub, 0))::{MONEY}
+               AS debit_rub_change
+    FROM {turnover(accounts="merged", rates="mended")} n
+    FULL JOIN {turnover()} o USING (on_date, account_rk)
+"""
+
 FX_CONVERT_LEGS = f"""
     SELECT posting_id, side, on_date, account_rk, currency_rk, rate, amount,
            roubles::{MONEY} AS amount_rub

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructField
 
 from ledgerloom.functions.days import days_between, on_days
 from ledgerloom.schemas import DATE, DAY_FOLDER, INPUT_TABLES
+from ledgerloom.sources.folders import file_states
 from ledgerloom.sources.jdbc import Database
 
 _SPLIT_COLUMNS = {
@@ -97,6 +98,18 @@ class Ledger:
         """The same tables as they are stored now; an open table keeps its first list of files."""
         return Ledger(self._read)
 
+    def stamp(self, name: str) -> int | None:
+        """A number that stays the same in this process while a table does, found without a scan.
+
+        It covers the table's definition and the names, sizes and times of its files. A table that
+        is not just one set of files, such as a database's, has no stamp.
+        """
+        rows = self.stored(name)
+        plan, files = rows._jdf.queryExecution().optimizedPlan(), sorted(rows.inputFiles())
+        if not files or plan.collectLeaves().size() + plan.subqueriesAll().size() > 1:
+            return None
+        return hash((plan.semanticHash(), *file_states(rows.sparkSession, files)))
+
     def with_table(self, name: str, rows: DataFrame) -> "Ledger":
         """The same ledger with other rows in one table."""
         return Ledger(lambda wanted: rows if wanted == name else self.stored(wanted))
@@ -105,6 +118,15 @@ class Ledger:
         """The same ledger with other postings."""
         return self.with_table("ft_posting_f", postings)
 
+    def with_accounts(self, accounts: DataFrame) -> "Ledger":
+        """The same ledger with other account versions."""
+        return self.with_table("md_account_d", accounts)
+
+    def with_rates(self, rates: DataFrame) -> "Ledger":
+        """The same ledger with other rate versions, as stored or as ``rates`` gives them."""
+        stored = rates.withColumnRenamed("rate", "reduced_cource")
+        return self.with_table("md_exchange_rate_d", stored)
+
     @property
     def postings(self) -> DataFrame:
         """Double-entry postings; a row holds a credit leg and a debit leg."""

@@ -1,31 +1,34 @@
 """Keeping the turnover mart and the trial balance current while postings arrive.
 
-A run computes a day or a month in full when it first touches it, and again after a dimension has
-changed. From then on a batch revalues only its own accounts and carries the other rows over.
-Nothing is trusted across a restart, so whatever a crash left half done is rebuilt from the inbox.
+A batch revalues only its own accounts and days, and carries the other rows over. It values them
+with the month's stored basis (see ``jobs.revaluation``), so a source table is not even opened while
+its files stay the same. Once they change, the batch compares the versions of its own months, and
+also revalues the accounts and days on which they differ. Other months wait for their next posting.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 from datetime import date
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
-from ledgerloom.functions.days import ONE_DAY, days_of_month, month_end, month_start, on_days
+from ledgerloom.functions.days import days_of_month, month_end, month_start
 from ledgerloom.jobs.loads import store_reports, store_turnover
-from ledgerloom.operators.joins import broadcast_if_small
+from ledgerloom.jobs.revaluation import Basis, Due
+from ledgerloom.operators.joins import broadcast_if_small, join_skewed
 from ledgerloom.operators.postings import daily_sums
 from ledgerloom.operators.trial_balance import (
     ACCOUNT_FACTS,
     account_facts,
     corrected_facts,
+    misstated_accounts,
     report_from_facts,
 )
 from ledgerloom.operators.turnover import turnover_from_sums
+from ledgerloom.operators.versions import END, START
 from ledgerloom.rules import STANDARD, Rules
 from ledgerloom.schemas import BIGINT, DATE, schema_of
 from ledgerloom.scratch import Scratch
@@ -37,71 +40,87 @@ from ledgerloom.streaming.feeds import StreamingJob
 
 _SUM = DecimalType(33, 8)
 _DAILY_SUMS = schema_of(on_date=DATE, account_rk=BIGINT, credit_amount=_SUM, debet_amount=_SUM)
-_KEY = ["on_date", "account_rk"]
+_SEED_BATCH = -1
 
-# A table's checksum is the sum of this over its rows.
-_ROW_CODE = "shiftright(xxhash64(string(struct(*))), 32) AS code"
+_TURNOVER_SOURCES = ("md_account_d", "md_exchange_rate_d")
+_REPORT_SOURCES = (*_TURNOVER_SOURCES, "md_ledger_account_s", "md_currency_d", "ft_balance_f")
 
-
-class _Month(NamedTuple):
-    """The ``days`` of a month that this run has stored, and the checksums of what they rest on."""
-
-    basis: tuple = ()
-    days: frozenset[date] = frozenset()
+Stamps = dict[str, int | None]
 
 
 class _Revision(NamedTuple):
-    """What a batch does to its ``days``: ``revalued`` rows take the place of ``outdated`` ones."""
+    """What a batch makes ``due``: ``revalued`` rows take the place of ``outdated`` ones.
+
+    ``repriced`` is the part of that which comes from changed versions and rates.
+    """
 
-    days: Collection[date]
+    due: Due
     revalued: DataFrame
     outdated: DataFrame
     carried: DataFrame
+    repriced: Due
+
+
+class _Sources(NamedTuple):
+    """The source tables' stamps ``now``, and as ``seen`` by this run's last batch in each month."""
+
+    now: Stamps
+    seen: dict[date, Stamps]
+
+    def months_unchanged(self, names: Iterable[str]) -> set[date]:
+        """The months for which these tables are certain to be as they were."""
+        return {
+            month
+            for month, then in self.seen.items()
+            if all(self.now[name] is not None and self.now[name] == then[name] for name in names)
+        }
 
 
 class TurnoverRefresh(StreamingJob):
     """Brings the turnover of the accounts and days that each batch of postings touches up to date.
 
     Only a batch's exact sums per day and account are kept. They are fewer than its postings, and
-    converting their total means that amounts are rounded once, not per batch. A rebuilt day holds
+    converting their total means that amounts are rounded once, not per batch. A revalued row holds
     only what the job has seen, so postings that the feed will not bring must be given to ``seed``.
-    Accounts and rates are read anew for each batch.
+    Accounts and rates may change at any time, also while the job is stopped.
     """
 
+    _sources = _TURNOVER_SOURCES
+
     def __init__(self, warehouse: Warehouse, ledger: Ledger, rules: Rules = STANDARD):
         super().__init__(warehouse, "marts")
         self._ledger = ledger
         self._rules = rules
         self._inbox = self.inbox("inbox_daily_sums", _DAILY_SUMS, "on_date")
-        self._stored: dict[date, _Month] = {}
+        self._seen: dict[date, Stamps] = {}
 
     def seed(self, postings: DataFrame) -> "TurnoverRefresh":
         """Take in the postings from before the feed began, unless the job has already started."""
         if not self.has_started():
-            self.handle(postings, -1)
+            self.handle(postings, _SEED_BATCH)
         return self
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch's sums, and replace its days in the mart."""
         sums = daily_sums(batch.where("oper_date IS NOT NULL")).drop("legs")
         self._ledger = self._ledger.reopened()
-        days, dimensions = side_by_side(
+        days, stamps = side_by_side(
             self.warehouse.spark,
             partial(self._inbox.land, sums, batch_id),
-            lambda: _checksum(self._dimensions()),
+            lambda: {name: self._ledger.stamp(name) for name in self._sources},
         )
         if not days:
             return
+        months = set(map(month_start, days))
         # The months are forgotten until the batch is stored, so that a failure rebuilds them.
-        before = {month: self._stored.pop(month, _Month()) for month in set(map(month_start, days))}
-        openings = self._opening_checksums(before)
-        bases = {month: (dimensions, openings.get(month)) for month in before}
-        known = {month for month in before if before[month].basis == bases[month]}
-        valued = {day for month in known for day in before[month].days}
-        self._store(self._revision(batch_id, days, valued.intersection(days)), known)
-        valued.update(days)
-        for month, basis in bases.items():
-            self._stored[month] = _Month(basis, frozenset(days_of_month(month)) & valued)
+        sources = _Sources(stamps, {m: self._seen.pop(m) for m in months & self._seen.keys()})
+        basis = Basis(self.warehouse, months, self._rules)
+        with Scratch(self.warehouse.spark) as scratch:
+            in_doubt = months - sources.months_unchanged(_TURNOVER_SOURCES)
+            repriced = basis.renew(self._ledger, in_doubt, scratch)
+            self._store(self._revision(batch_id, set(days), basis, repriced), sources, scratch)
+        basis.settle(basis.recorded.union(days))
+        self._seen |= dict.fromkeys(months, stamps)
 
     def result(self) -> DataFrame:
         """The turnover mart."""
@@ -112,39 +131,37 @@ class TurnoverRefresh(StreamingJob):
             raise RuntimeError("the mart holds turnover that the refresh would lose; seed it first")
         return super()._start(feed, **trigger)
 
-    def _dimensions(self) -> list[DataFrame]:
-        """The tables that the results of every month depend on."""
-        return [self._ledger.accounts, self._ledger.rates]
-
-    def _opening_checksums(self, months: Iterable[date]) -> dict[date, int]:
-        """By month, a checksum of the opening balances that its results depend on."""
-        return {}
-
-    def _revision(self, batch_id: int, days: list[date], current: set[date]) -> _Revision:
-        """Revalue the batch's own accounts on the ``current`` days, and all on the others."""
-        mart, rest = self.warehouse.turnover, set(days) - current
-        sums, outdated, carried = self._inbox.read(rest), mart.read(rest), mart.read(current)
-        if current:
-            touched = broadcast_if_small(self._inbox.landed(batch_id, current).select(_KEY))
-            sums = sums.union(self._inbox.read(current).join(touched, _KEY, "left_semi"))
-            outdated = outdated.union(carried.join(touched, _KEY, "left_semi"))
-            carried = carried.join(touched, _KEY, "left_anti")
-        revalued = turnover_from_sums(sums, self._ledger, days, self._rules)
-        return _Revision(days, revalued, outdated, carried)
+    def _revision(self, batch_id: int, days: set[date], basis: Basis, repriced: Due) -> _Revision:
+        """Revalue the batch's own and the repriced accounts on settled days, and all on others."""
+        settled = basis.settled - days if batch_id == _SEED_BATCH else basis.settled
+        spans = self._inbox.landed(batch_id, days & settled).selectExpr(
+            "account_rk", f"on_date AS {START}", f"on_date AS {END}"
+        )
+        due = Due(
+            whole=(days | basis.recorded) - settled,
+            partly=days.union(repriced.partly) & settled,
+            spans=spans.union(repriced.spans) if repriced.partly else spans,
+        )
+        stored, valuing = self.warehouse.turnover.read, basis.applied_to(self._ledger)
+        revalued = turnover_from_sums(due.inside(self._inbox.read), valuing, due.days, self._rules)
+        return _Revision(due, revalued, due.inside(stored), due.outside(stored), repriced)
 
-    def _store(self, revision: _Revision, known: set[date]) -> None:
-        """Store a revision. It carries rows over only in the ``known`` months."""
-        self.warehouse.turnover.replace(revision.revalued.union(revision.carried), revision.days)
+    def _store(self, revision: _Revision, sources: _Sources, scratch: Scratch) -> None:
+        rows = revision.revalued.union(revision.carried)
+        self.warehouse.turnover.replace(rows, revision.due.days)
 
 
 class TrialBalanceRefresh(TurnoverRefresh):
     """Like ``TurnoverRefresh``, and then rebuilds the touched months' reports, logging each load.
 
-    Reports come from each account's stored facts for the month, which a batch corrects by the rows
-    it revalues. A month is reported as of its last day unless ``report_dates`` holds another of its
-    days.
+    Reports come from each account's stored facts for the month. A run totals them once, and a batch
+    corrects them by the rows it revalues. Only an account whose versions, rates or opening balance
+    have changed is totalled again. A month is reported as of its last day unless ``report_dates``
+    holds another of its days.
     """
 
+    _sources = _REPORT_SOURCES
+
     def __init__(
         self,
         warehouse: Warehouse,
@@ -160,42 +177,54 @@ class TrialBalanceRefresh(TurnoverRefresh):
         """The report mart."""
         return self.warehouse.report.read()
 
-    def _dimensions(self) -> list[DataFrame]:
-        return [*super()._dimensions(), self._ledger.chart, self._ledger.currencies]
-
-    def _opening_checksums(self, months: Iterable[date]) -> dict[date, int]:
-        openings = self._ledger.balances.where(on_days("on_date", (m - ONE_DAY for m in months)))
-        coded = openings.selectExpr("on_date + 1 AS month", _ROW_CODE)
-        return dict(coded.groupBy("month").sum("code").collect())
-
-    def _store(self, revision: _Revision, known: set[date]) -> None:
-        warehouse, months = self.warehouse, set(map(month_start, revision.days))
-        new = months - known
-        other_days = {day for month in new for day in days_of_month(month)} - set(revision.days)
-        untouched = warehouse.turnover.read(other_days)
-        with Scratch(warehouse.spark) as scratch:
-            changes = revision.revalued.selectExpr("*", "1 AS sign")
-            changes = scratch.save(changes.union(revision.outdated.selectExpr("*", "-1")))
-            revalued = changes.where("sign = 1").drop("sign")
-
-            # This reads none of the days that are replaced meanwhile.
-            def store_facts() -> None:
-                facts = [corrected_facts(self._facts.read(known), changes)] if known else []
-                if new:
-                    turnover = untouched.union(revalued)
-                    facts.append(account_facts(self._ledger, turnover, self._dates(new)))
-                self._facts.replace(reduce(DataFrame.union, facts), months)
-
-            rows = revalued.union(revision.carried)
-            store_days = partial(store_turnover, warehouse, rows, revision.days)
-            side_by_side(warehouse.spark, store_days, store_facts)
+    def _store(self, revision: _Revision, sources: _Sources, scratch: Scratch) -> None:
+        warehouse, days = self.warehouse, revision.due.days
+        months, known = set(map(month_start, days)), set(sources.seen)
+        changes = revision.revalued.selectExpr("*", "1 AS sign")
+        changes = scratch.save(changes.union(revision.outdated.selectExpr("*", "-1")))
+        rows = changes.where("sign = 1").drop("sign").union(revision.carried)
+
+        def turnover_in(some: set[date]) -> DataFrame:
+            other_days = {day for month in some for day in days_of_month(month)}.difference(days)
+            return warehouse.turnover.read(other_days).union(rows)
+
+        facts, standing = [], self._facts.read(known)
+        if in_doubt := known - sources.months_unchanged(self._sources):
+            accounts, count = scratch.save_counted(self._to_restate(in_doubt, revision.repriced))
+            if count:
+                facts.append(self._facts_of(accounts, turnover_in(known), known))
+                standing = _matching(standing, accounts, "left_anti")
+        if new := months - known:
+            facts.append(account_facts(self._ledger, turnover_in(new), self._dates(new)))
+        if revision.due.partly:
+            # Carried rows lie in the very files that are replaced while the facts are written.
+            facts = list(map(scratch.save, facts))
+
+        def store_facts() -> None:
+            corrected = [corrected_facts(standing, changes)] if known else []
+            self._facts.replace(reduce(DataFrame.union, facts + corrected), months)
+
+        store_days = partial(store_turnover, warehouse, rows, days)
+        side_by_side(warehouse.spark, store_days, store_facts)
         reports = report_from_facts(self._facts.read(months), self._rules)
         store_reports(warehouse, reports, self._dates(months))
 
+    def _to_restate(self, months: set[date], repriced: Due) -> DataFrame:
+        """The accounts whose facts for ``months`` change by more than new postings."""
+        accounts = misstated_accounts(self._facts.read(months), self._ledger, self._dates(months))
+        if repriced.partly:
+            accounts = accounts.union(repriced.spans.select("account_rk")).distinct()
+        return accounts
+
+    def _facts_of(self, accounts: DataFrame, turnover: DataFrame, months: set[date]) -> DataFrame:
+        ledger = self._ledger
+        for name in ("md_account_d", "ft_balance_f"):
+            ledger = ledger.with_table(name, _matching(ledger.table(name), accounts))
+        return account_facts(ledger, _matching(turnover, accounts), self._dates(months))
+
     def _dates(self, months: Iterable[date]) -> list[date]:
         return [self._report_dates.get(month, month_end(month)) for month in sorted(months)]
 
 
-def _checksum(tables: list[DataFrame]) -> int | None:
-    coded = reduce(DataFrame.union, (rows.selectExpr(_ROW_CODE) for rows in tables))
-    return coded.agg(F.sum("code")).first()[0]
+def _matching(rows: DataFrame, accounts: DataFrame, how: str = "left_semi") -> DataFrame:
+    return join_skewed(rows, broadcast_if_small(accounts), ["account_rk"], how)

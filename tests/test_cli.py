@@ -3,7 +3,7 @@
 import pytest
 
 from ledgerloom.cli import build_parser, run
-from ledgerloom.schemas import POSTINGS
+from ledgerloom.schemas import POSTINGS, RATES
 from tests.hand_ledger import HAND_TABLES, HAND_TURNOVER
 from tests.support import assert_rows, files_of, write_rows, write_tables
 
@@ -39,6 +39,16 @@ def test_turnover_with_a_correction(command):
     assert command("--any-account-version", "turnover", "2018-01-10") == "2018-01-10 3\n"
 
 
+def test_a_corrected_rate_is_carried_into_the_stored_turnover(command, warehouse, tmp_path):
+    command("turnover", "2018-01-09", "2018-01-10", "--correctable")
+    assert command("correct-turnover") == ""
+    rates = [(2, 55, "2018-01-01", "2018-01-09"), HAND_TABLES["md_exchange_rate_d"][1]]
+    write_rows(tmp_path / "rates.parquet", RATES, rates)
+    assert command("correct-turnover", "--rates", tmp_path / "rates.parquet") == "2018-01-09 2\n"
+    dearer = ("2018-01-09", 2, 2, 110)
+    assert_rows(warehouse.turnover.read(), [HAND_TURNOVER[0], dearer, *HAND_TURNOVER[2:]])
+
+
 def test_exports_of_extremes_and_of_a_query(command, tmp_path):
     command("export-extremes", "2018-01-10", tmp_path / "out")
     assert records(tmp_path / "out")[1:] == ["2018-01-10,5.00000000,180.00000000,0E-8,3.00000000"]

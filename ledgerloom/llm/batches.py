@@ -56,6 +56,18 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterat
         yield from map(batch.slice, starts.tolist(), lengths.tolist())
 
 
+def gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    """Join batches until they hold ``limit`` bytes, for work that gains from larger lots."""
+    held, size = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        if (size := size + batch.nbytes) >= limit:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def map_rows(
     rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:

@@ -1,6 +1,9 @@
 """Ready-made corpus queries. Each applies one operator to a whole table in ``data_dir``."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.llm.corpus import read_table
 from ledgerloom.llm.embedding_dedup import embedding_duplicates
@@ -11,8 +14,11 @@ from ledgerloom.llm.packing import pack_sequences
 from ledgerloom.llm.quality import judge_quality, trusted_ids
 from ledgerloom.llm.sharding import write_shards
 from ledgerloom.llm.simhash import simhash_duplicates
+from ledgerloom.llm.spelling import group_spellings, letter_runs
+from ledgerloom.llm.token_files import read_token_files, write_token_files
 from ledgerloom.llm.warc import read_archives, resolve_revisits, write_archives
-from ledgerloom.scratch import scratch_path
+from ledgerloom.llm.whitening import Grid, fit_whitening, identity_error, whiten
+from ledgerloom.scratch import materialize, scratch_path
 
 # The weights of the standard mixture, repeating over the sources in order of their names.
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -65,3 +71,42 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the last one with the same text but for the case of A to Z."""
     return exact_duplicates(read_table(spark, data_dir, "documents")).drop("text_key")
+
+
+def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_file: str = "") -> DataFrame:
+    """Store all documents as token files, and give each one's place and checksum as read back.
+
+    Each document ends in id 0. The tokenizer is the byte-level one in the folder ``TOKENIZER_DIR``
+    unless another is given, and it reads special tokens in a text as it does by default.
+    """
+    tokenizer_file = tokenizer_file or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    docs, path = read_table(spark, data_dir, "documents"), scratch_path(spark, "tokens")
+    write_token_files(docs, path, tokenizer_file, end_id=0, specials_as_text=False)
+    return read_token_files(spark, path, packed=True).selectExpr(
+        "doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
+    )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str, components: int = 8) -> DataFrame:
+    """A row for every usable embedding and leading component, with the figures to check it by.
+
+    Entries are taken in steps of 1 / 1024. ``deviation`` is null if it does not fit 64 bits.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings")
+    model = fit_whitening(embeddings, Grid(scale=1024, origin=100_000))
+    whitened = materialize(whiten(embeddings, model, components))
+    explained = F.lit(model.explained[:components].tolist()).cast("array<double>")
+    return whitened.select("*", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.rows).cast("long").alias("n"),
+        F.col("deviation").try_cast("long"),
+        F.col("value").alias("whitened"),
+        explained[F.col("place")].alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every word of the documents, its much more common spelling, if it has one."""
+    return group_spellings(letter_runs(read_table(spark, data_dir, "documents")))

@@ -79,5 +79,20 @@ def smallest_reachable(nodes, links):
     return names
 
 
+def plain_spellings(counts):
+    """Word, form, root, count, near words and the form's count, by trying every single edit."""
+    alphabet, near, forms = set("".join(counts)), {}, {}
+    for word, n in counts.items():
+        cuts = [(word[:at], word[at + gone :]) for at in range(len(word) + 1) for gone in (0, 1)]
+        edits = {head + letter + tail for head, tail in cuts for letter in ("", *alphabet)}
+        near[word] = sorted(filter(counts.get, edits - {word}), key=lambda w: (-counts[w], w))
+        forms[word] = next((best for best in near[word][:1] if counts[best] >= 2 * n), None)
+
+    def root(word):
+        return root(forms[word]) if forms[word] else word
+
+    return [(w, f, root(w), counts[w], len(near[w]), counts.get(f)) for w, f in forms.items()]
+
+
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -167,7 +167,7 @@ class Basis:
 def load_correctable_turnover(
     warehouse: Warehouse, ledger: Ledger, days: Collection[date], rules: Rules = STANDARD
 ) -> dict[date, int]:
-    """Like ``load_turnover``, and keep the basis, so that even a first correction is a small one."""
+    """Like ``load_turnover``, and keep the basis, so that even a first correction is small."""
     if not days:
         return {}
     basis = Basis(warehouse, map(month_start, days), rules)
@@ -183,10 +183,10 @@ def correct_turnover(
 ) -> dict[date, int]:
     """Make the stored turnover what a load with the accounts and rates of ``ledger`` would give.
 
-    ``Ledger.with_accounts`` and ``with_rates`` take any corrected tables. The postings must be those
-    that were loaded. Only the accounts and days whose versions or rates differ from the basis are
-    revalued; a day without a basis is revalued in full, once. Only days on which a row changes are
-    replaced and logged, and a failure keeps their old rows. Returns their new row counts.
+    ``Ledger.with_accounts`` and ``with_rates`` take any corrected tables. The postings must be
+    those that were loaded. Only the accounts and days whose versions or rates differ from the basis
+    are revalued; a day without a basis is revalued in full, once. Only days on which a row changes
+    are replaced and logged, and a failure keeps their old rows. Returns their new row counts.
     """
     basis, mart = Basis.of_all_months(warehouse, rules), warehouse.turnover
     days, row_counts = basis.recorded | _stored_days(warehouse), {}

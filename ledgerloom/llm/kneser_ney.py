@@ -8,6 +8,7 @@ The model knows every word of the given texts, however many there are. Scoring j
 of a corpus to the shard of counts for its context. Only figures about the most frequent words are
 collected or broadcast. The bigrams that end in any other word, its *endings*, stay in that word's
 shard, which the text's next trigram visits anyway; the two answers meet in the document's total.
+Questions and answers travel as packed tables; ``routing`` keeps their number in step with the text.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -20,11 +21,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import Shared, map_rows, sliced, small_batches
-from ledgerloom.llm.corpus import or_empty, text_key
+from ledgerloom.llm.corpus import or_empty
 from ledgerloom.llm.ngrams import (
     CODE_BITS,
     FIRST_WORD,
@@ -35,16 +37,22 @@ from ledgerloom.llm.ngrams import (
     codes_of,
     counted,
     key_of,
+    model_words,
     pack,
-    split_words,
+    trigrams_of,
     unpack,
     unpack_all,
 )
+from ledgerloom.llm.routing import MESSAGES, Route, merged_tables
 from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.scratch import Scratch, materialize
 from ledgerloom.session import setting
 
 _TEXT_BYTES_AT_ONCE = 4 * 2**20
+_QUESTIONS_AT_ONCE = 2**16
+
+# Texts are scored in lots. A text's number is its lot's, followed by this many bits for its place.
+_PLACE_BITS = 22
 
 # Costs are summed in whole millionths of a nat, so that the order of summing does not matter.
 _COST_UNITS = 10**6
@@ -53,13 +61,14 @@ _FLOORS = [4**power for power in range(12)]
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# What a row carries on its way to a shard, in the order in which a task needs them.
-_BIGRAMS, _TRIGRAMS, _ENDINGS, _QUESTIONS, _ROSTER = range(5)
+# What a message carries on its way to a shard, in the order in which a task needs them.
+_BIGRAMS, _TRIGRAMS, _ENDINGS, _QUESTIONS = range(4)
 
-# What comes back besides the roster: summed costs, and the two halves of a rare word's chance.
-_COSTS, _WEIGHTS, _RARE_COUNTS = range(5, 8)
+# What meets in a lot: its other columns, summed costs, and the two halves of a rare word's chance.
+_ROSTER, _COSTS, _WEIGHTS, _RARE_COUNTS = range(4, 8)
 
-_PARTS = "shard long, packed binary"
+# A row is a lot with its words and its roster, or how many trigrams a task asks of a shard.
+_LOTS = "lot long, words binary, roster binary, address long, asked long"
 
 
 class Smoothing(NamedTuple):
@@ -104,30 +113,43 @@ def modified_discounts(counts_of_counts: Iterable[int | None]) -> np.ndarray:
 
 
 def train_language_model(
-    texts: DataFrame, *, coded_words: int = 500_000, shard_size: int = 2**20
+    texts: DataFrame,
+    *,
+    number_repeats: bool = False,
+    coded_words: int = 500_000,
+    shard_size: int = 2**20,
 ) -> LanguageModel:
     """Learn from every word of the ``text`` of every row. Words keep their case and punctuation.
 
-    One more word stands for any that was never seen. The ``coded_words`` most frequent words travel
-    as short codes and not as hashes, and ``shard_size`` bounds the trigrams in a task. Neither
-    changes the model.
+    One more word stands for any that was never seen. To trigrams, a long run of one word is no
+    stranger than the word; ``number_repeats`` makes each repeat a word of its own, which is known
+    only if the texts have such a run. The ``coded_words`` most frequent words travel as short codes
+    and not as hashes, and ``shard_size`` bounds the trigrams in a task; those two do not change the
+    model. ``texts`` is read once.
     """
     if not 0 < coded_words <= 2**CODE_BITS - FIRST_WORD or shard_size < 1:
         raise ValueError(f"sizes must be positive, and codes fit in {CODE_BITS} bits")
-    texts = texts.select(or_empty("text").alias("text"))
     spark = texts.sparkSession
     lasting = Scratch(spark)
     with setting(spark, _FREE_SHUFFLES, "true"), small_batches(spark), Scratch(spark) as scratch:
-        codebook, distinct_words = _codebook(texts, coded_words, shard_size, scratch)
-
-        def sent(shards: DataFrame, step: Callable) -> DataFrame:
-            return map_rows(shards, partial(step, shared=codebook), _PARTS)
-
-        occurring = texts.mapInArrow(partial(_count_trigrams, shared=codebook), _PARTS)
-        trigrams, of_trigrams = _merged(occurring, 3, lasting)
-        bigrams, of_bigrams = _merged(sent(trigrams, _count_continuations), 2, scratch)
-        in_every_shard = lasting.save(sent(bigrams, _to_every_shard))
-        endings, of_rare = _merged(sent(bigrams, _to_last_word), 2, lasting, _rare_predecessors)
+        with Scratch(spark) as reading:
+            texts = reading.save(texts.select(or_empty("text").alias("text")))
+            codebook, distinct_words = _codebook(
+                texts, number_repeats, coded_words, shard_size, reading
+            )
+            route = _to_shards(codebook, 3)
+            count = partial(_count_trigrams, shared=codebook, route=route)
+            trigrams, of_trigrams = _merged(texts.mapInArrow(count, MESSAGES), route, lasting)
+
+        def passed_on(shards: DataFrame, step: Callable, route: Route) -> tuple[DataFrame, Route]:
+            return map_rows(shards, partial(step, route=route), MESSAGES), route
+
+        continued = passed_on(trigrams, _count_continuations, _to_shards(codebook, 2))
+        bigrams, of_bigrams = _merged(*continued, scratch)
+        copied = map_rows(bigrams, partial(_to_every_shard, shared=codebook), MESSAGES)
+        in_every_shard = lasting.save(copied)
+        ending = passed_on(bigrams, _endings, _to_shards(codebook, 2, deciding_row=1))
+        endings, of_rare = _merged(*ending, lasting, _rare_predecessors)
         predecessors = _predecessors(bigrams, len(codebook.value.home))
     of_words = of_rare + _census(predecessors[predecessors > 0])
     censuses = enumerate((of_words, of_bigrams, of_trigrams), 1)
@@ -141,53 +163,86 @@ def train_language_model(
 
 
 def perplexities(
-    docs: DataFrame, model: LanguageModel, *, passes: int = 4, task_size: int = 2**23
+    docs: DataFrame, model: LanguageModel, *, passes: int = 6, task_size: int = 2**23
 ) -> DataFrame:
     """``docs`` with ``text`` replaced by its ``n_words`` and its ``perplexity``.
 
-    Perplexity is taken over the words and the end of the text; a null text is an empty one. The
-    corpus is scored in ``passes`` parts, of which only one has its trigrams on disk at a time. A
-    shard that is asked for more than ``task_size`` trigrams is served by several tasks. Neither
-    changes the result.
+    Perplexity is taken over the words and the end of the text; a null text is an empty one. Each
+    text is read once. A table of several files is scored in up to ``passes`` groups of files, of
+    which only one has its trigrams on disk at a time. A shard that is asked for more than
+    ``task_size`` trigrams is served by several tasks. Neither changes the result.
     """
-    rows = docs.withColumn("text", or_empty("text"))
-    carried = rows.drop("text")
-    schema = carried.selectExpr("*", "0L AS n_words", "0D AS perplexity").schema
-    ask, smoothing = partial(_ask, shared=model.codebook), model.smoothing
-    answer = partial(_answer, shared=smoothing)
-    scored = []
-    with setting(docs.sparkSession, _FREE_SHUFFLES, "true"), small_batches(docs.sparkSession):
-        servers = broadcast_if_small(_servers(rows, model.codebook, passes * task_size))
-        counts = model.counts.join(servers, "shard").selectExpr(
-            "shard", "explode(sequence(0, servers - 1)) AS server", "kind", "0L AS lot", "packed"
-        )
-        for part in range(passes):
-            # Sorting makes a retried task cut its rows into the very same lots.
-            in_order = rows.where(F.pmod(text_key(), F.lit(passes)) == part).sortWithinPartitions(
-                F.xxhash64(*rows.columns)
-            )
-            questions = (
-                in_order.mapInArrow(ask, "shard long, packed binary, kind long, lot long")
-                .join(servers, "shard", "left")
-                .withColumn("server", F.expr("coalesce(pmod(xxhash64(lot), servers), lot)"))
-                .select(counts.columns)
-            )
-            met = counts.union(questions).repartition("shard", "server")
-            met = met.sortWithinPartitions("shard", "server", "kind")
-            lots = map_rows(met, answer, "lot long, kind long, packed binary").groupBy("lot")
-            totals = lots.applyInArrow(lambda answers: _total(answers, smoothing.value), schema)
-            scored.append(materialize(totals))
+    spark, scored = docs.sparkSession, []
+    with setting(spark, _FREE_SHUFFLES, "true"), small_batches(spark):
+        for part in _by_files(docs, passes):
+            with Scratch(spark) as scratch:
+                rows = part.withColumn("text", or_empty("text"))
+                scored.append(materialize(_scored(rows, model, task_size, scratch)))
     return reduce(DataFrame.union, scored)
 
 
+def _by_files(docs: DataFrame, parts: int) -> list[DataFrame]:
+    """Divide a table by ranges of file names, so that no part opens another's files."""
+    names = sorted(path.rpartition("/")[2] for path in docs.inputFiles()) or [""]
+    borders = {names[len(names) * part // parts] for part in range(parts)} - {names[0]}
+    if not borders:
+        return [docs]
+    try:
+        name = or_empty(docs.metadataColumn("_metadata")["file_name"])
+    except AnalysisException:
+        # Rows that come from an aggregate or a union belong to no file.
+        return [docs]
+    part = sum((name >= border).cast("int") for border in sorted(borders))
+    return [docs.where(part == number) for number in range(len(borders) + 1)]
+
+
+def _scored(rows: DataFrame, model: LanguageModel, task_size: int, scratch: Scratch) -> DataFrame:
+    """Store the texts as lots of codes, join their trigrams to the shards, and total each lot."""
+    schema = rows.drop("text").selectExpr("*", "0L AS n_words", "0D AS perplexity").schema
+    coded = rows.mapInArrow(partial(_code_lots, shared=model.codebook), _LOTS)
+    coded, lot_count = scratch.save_measured(coded, F.count("lot"))
+    lots, smoothing = coded.where("lot IS NOT NULL"), model.smoothing
+    needed = F.expr(f"ceil(sum(asked) / {task_size}) AS servers")
+    servers = scratch.save(coded.where("lot IS NULL").groupBy("address").agg(needed))
+
+    out, back = _to_shards(model.codebook, 3), Route.to(lot_count, _lot_of)
+    ask, answer = partial(_ask, route=out), partial(_answer, shared=smoothing, route=back)
+    questions = out.delivered(map_rows(lots.select("lot", "words"), ask, MESSAGES))
+    every, one = "explode(sequence(0, servers - 1))", "pmod(xxhash64(packed), servers)"
+    counts, questions = (
+        side.join(broadcast_if_small(servers), "address").selectExpr(
+            "address", f"{server} AS server", "kind", "packed"
+        )
+        for side, server in ((model.counts, every), (questions, one))
+    )
+    met = counts.union(questions).repartition("address", "server")
+    met = met.sortWithinPartitions("address", "server", "kind")
+    answers = back.delivered(map_rows(met, answer, MESSAGES))
+    by_lot = answers.union(lots.select("lot", F.lit(_ROSTER), "roster")).groupBy("address")
+    return by_lot.applyInArrow(lambda of_lot: _total(of_lot, smoothing.value), schema)
+
+
+def _to_shards(shared: Shared[Codebook], order: int, deciding_row: int = 0) -> Route:
+    """The route of n-grams to a shard of the word in their ``deciding_row``."""
+
+    def address(table: np.ndarray) -> np.ndarray:
+        return shared.value.shard(table[deciding_row], table[1])
+
+    return Route.to(shared.value.shards, address, order)
+
+
+def _lot_of(answers: np.ndarray) -> np.ndarray:
+    return answers[0] >> _PLACE_BITS
+
+
 def _codebook(
-    texts: DataFrame, size: int, shard_size: int, scratch: Scratch
+    texts: DataFrame, number_repeats: bool, size: int, shard_size: int, scratch: Scratch
 ) -> tuple[Shared[Codebook], int]:
     """Codes for the ``size`` most frequent words, and the number of distinct words in all."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text", _TEXT_BYTES_AT_ONCE):
-            words, counts = split_words(batch["text"])[0].value_counts().flatten()
+            words, counts = model_words(batch["text"], number_repeats)[0].value_counts().flatten()
             yield pa.record_batch({"word": words, "count": counts})
             yield pa.record_batch({"word": pa.nulls(1, words.type), "count": [len(batch)]})
 
@@ -205,16 +260,15 @@ def _codebook(
     counts = coded["count"].to_numpy()
     counts = np.r_[ends or 0, 0, (tokens or 0) - counts.sum(), counts]
     codebook = Codebook.sharded(coded["word"].combine_chunks(), counts, shard_size)
-    return Shared(texts.sparkSession, codebook), distinct
+    return Shared(texts.sparkSession, codebook._replace(number_repeats=number_repeats)), distinct
 
 
 def _count_trigrams(
-    batches: Iterator[pa.RecordBatch], shared: Shared[Codebook]
+    batches: Iterator[pa.RecordBatch], shared: Shared[Codebook], route: Route
 ) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, "text", _TEXT_BYTES_AT_ONCE):
-        table = counted(shared.value.trigrams(batch["text"])[0])
-        shards, packed = zip(*by_shard(shared.value.shard(*table[:2]), table, 3))
-        yield pa.record_batch({"shard": shards, "packed": packed})
+        messages = route.sent(counted(shared.value.trigrams(batch["text"])[0]))
+        yield pa.record_batch(list(zip(*messages)), ["address", "kind", "packed"])
 
 
 def _census(counts: np.ndarray) -> list[int]:
@@ -223,28 +277,27 @@ def _census(counts: np.ndarray) -> list[int]:
 
 
 def _merged(
-    parts: DataFrame, order: int, scratch: Scratch, counts_in: Callable = itemgetter(-1)
+    sent: DataFrame, route: Route, scratch: Scratch, counts_in: Callable = itemgetter(-1)
 ) -> tuple[DataFrame, np.ndarray]:
-    """Store partial counts as one row per shard, and take a census of ``counts_in`` each."""
+    """Store partial counts as one message per shard, and take a census of ``counts_in`` each."""
 
     def merge(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for shard, of_shard in groupby(rows, itemgetter(0)):
-            table = unpack_all((packed for _, packed in of_shard), order + 1)
+        for (shard, kind), of_shard in groupby(rows, itemgetter(0, 1)):
+            table = unpack_all(map(itemgetter(2), of_shard), route.order + 1)
             table = counted(table[:-1], table[-1])
-            yield shard, pack(table, order), _census(counts_in(table))
+            yield shard, kind, pack(table, route.order), _census(counts_in(table))
 
-    gathered = parts.repartition("shard").sortWithinPartitions("shard")
+    gathered = route.delivered(sent).repartition("address").sortWithinPartitions("address")
     stored, census = scratch.save_measured(
-        map_rows(gathered, merge, f"{_PARTS}, census array<long>"),
+        map_rows(gathered, merge, f"{MESSAGES}, census array<long>"),
         F.array(*(F.expr(f"coalesce(sum(census[{n}]), 0)") for n in range(6))),
     )
     return stored.drop("census"), np.array(census)
 
 
-def _count_continuations(shards: Iterable[tuple], shared: Shared[Codebook]) -> Iterator[tuple]:
-    for _, packed in shards:
-        table = counted(unpack(packed)[[0, 2]])
-        yield from by_shard(shared.value.shard(*table[:2]), table, 2)
+def _count_continuations(shards: Iterable[tuple], route: Route) -> Iterator[tuple]:
+    for *_, packed in shards:
+        yield from route.sent(counted(unpack(packed)[[0, 2]]))
 
 
 def _to_every_shard(shards: Iterable[tuple], shared: Shared[Codebook]) -> Iterator[tuple]:
@@ -253,7 +306,7 @@ def _to_every_shard(shards: Iterable[tuple], shared: Shared[Codebook]) -> Iterat
     There is no bound on those that end in rare words. They are pooled by their discount under
     START, which never ends a bigram, and so still weigh in their context.
     """
-    for _, packed in shards:
+    for _, kind, packed in shards:
         first, last, counts = table = unpack(packed)
         rare = last < 0
         classes = np.vstack([first[rare], np.minimum(counts[rare], 3)])
@@ -262,14 +315,14 @@ def _to_every_shard(shards: Iterable[tuple], shared: Shared[Codebook]) -> Iterat
         table = np.hstack([pooled, np.vstack([table, np.ones_like(counts)])[:, ~rare]])
         ranked = np.argsort(codes_of(table[0]), kind="stable")
         table = table.take(np.repeat(ranked, shared.value.shard_counts(table[0, ranked])), 1)
-        yield from by_shard(shared.value.shard(table[0], np.arange(table.shape[1])), table, 2)
+        copies = by_shard(shared.value.shard(table[0], np.arange(table.shape[1])), table, 2)
+        yield from ((shard, kind, copy) for shard, copy in copies)
 
 
-def _to_last_word(shards: Iterable[tuple], shared: Shared[Codebook]) -> Iterator[tuple]:
-    for _, packed in shards:
+def _endings(shards: Iterable[tuple], route: Route) -> Iterator[tuple]:
+    for *_, packed in shards:
         table = unpack(packed)
-        _, last, _ = endings = table[:, table[1] < 0]
-        yield from by_shard(shared.value.shard(last, last), endings, 2)
+        yield from route.sent(table[:, table[1] < 0])
 
 
 def _rare_predecessors(endings: np.ndarray) -> np.ndarray:
@@ -294,37 +347,32 @@ def _predecessors(bigrams: DataFrame, size: int) -> np.ndarray:
     return counts
 
 
-def _servers(rows: DataFrame, shared: Shared[Codebook], share: int) -> DataFrame:
-    """How many tasks each shard needs so that none is asked for more than ``share`` trigrams."""
-
-    def count_demand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text", _TEXT_BYTES_AT_ONCE):
-            trigrams, _ = shared.value.trigrams(batch["text"])
-            demand = np.bincount(shared.value.shard(*trigrams[:2]))
-            yield pa.record_batch({"shard": np.flatnonzero(demand), "asked": demand[demand > 0]})
-
-    demand = rows.select("text").mapInArrow(count_demand, "shard long, asked long")
-    return materialize(demand.groupBy("shard").agg(F.expr(f"ceil(sum(asked) / {share}) servers")))
-
-
-def _ask(batches: Iterator[pa.RecordBatch], shared: Shared[Codebook]) -> Iterator[pa.RecordBatch]:
-    """For each lot of documents, its trigrams by shard, and a roster of its other columns."""
-    lots = sliced(batches, "text", _TEXT_BYTES_AT_ONCE)
-    for lot, batch in enumerate(lots, TaskContext.get().partitionId() << 32):
-        table = np.vstack(shared.value.trigrams(batch["text"]))
+def _code_lots(
+    batches: Iterator[pa.RecordBatch], shared: Shared[Codebook]
+) -> Iterator[pa.RecordBatch]:
+    """Each lot's words and a roster of its other columns, and then the task's demand by shard."""
+    codebook, blob, number = shared.value, pa.binary(), pa.int64()
+    schema = pa.schema(dict(lot=number, words=blob, roster=blob, address=number, asked=number))
+    demand, lots = np.zeros(codebook.shards, np.int64), sliced(batches, "text", _TEXT_BYTES_AT_ONCE)
+    for lot, batch in enumerate(lots, TaskContext.get().partitionId() << 18):
+        names = codebook.named(batch["text"])
+        trigrams, owners = trigrams_of(names)
+        demand += np.bincount(codebook.shard(*trigrams[:2]), minlength=len(demand))
         roster, sink = batch.drop_columns("text"), pa.BufferOutputStream()
-        roster = roster.append_column("n_words", pa.array(np.bincount(table[-1]) - 1))
+        roster = roster.append_column("n_words", pa.array(np.bincount(owners) - 1))
         with pa.ipc.new_stream(sink, roster.schema) as writer:
             writer.write(roster)
-        shards, packed = zip(*by_shard(shared.value.shard(*table[:2]), table, 3))
-        yield pa.record_batch(
-            {
-                "shard": [*shards, None],
-                "packed": [*packed, sink.getvalue().to_pybytes()],
-                "kind": [_QUESTIONS] * len(shards) + [_ROSTER],
-                "lot": [lot] * (len(shards) + 1),
-            }
-        )
+        row = {"lot": lot, "words": pack(names[None], 1), "roster": sink.getvalue().to_pybytes()}
+        yield pa.RecordBatch.from_pylist([row], schema)
+    asked = [{"address": shard, "asked": n} for shard, n in enumerate(demand.tolist()) if n]
+    yield pa.RecordBatch.from_pylist(asked, schema)
+
+
+def _ask(lots: Iterable[tuple], route: Route) -> Iterator[tuple]:
+    """Every trigram, with the number of its text."""
+    for lot, words in lots:
+        trigrams, owners = trigrams_of(unpack(words)[0])
+        yield from route.sent(np.vstack([trigrams, owners + (lot << _PLACE_BITS)]), _QUESTIONS)
 
 
 class _Order:
@@ -356,7 +404,7 @@ class _Shard:
         self._endings, self._rare = Sums(grams, counts), Sums(grams[1:], np.ones_like(counts))
 
     def answer(self, questions: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Costs by document, and this shard's half of the chance of each rare word."""
+        """Costs, and this shard's half of each rare word's chance; all under a text's number."""
         middle, first, last, owners = questions
         own, _, left = self._trigrams.terms([middle, first, last])
         lower, worth, lower_left = self._bigrams.terms([middle, last])
@@ -368,29 +416,28 @@ class _Shard:
         bits = weights[:, rare].astype(np.float32).view(np.int32)
         yield _WEIGHTS, np.vstack([owners[rare], key_of([middle[rare], last[rare]]), bits])
 
-        endings = counted(np.vstack([first, middle])[:, middle < 0])[:2]
+        lots = owners >> _PLACE_BITS << _PLACE_BITS
+        *endings, lots, _ = counted(np.vstack([first, middle, lots])[:, middle < 0])
         counts = np.int64([*self._endings.of(endings), *self._rare.of(endings[1:])])
-        yield _RARE_COUNTS, np.vstack([key_of(endings), counts])[:, counts[1] > 0]
+        yield _RARE_COUNTS, np.vstack([lots, key_of(endings), counts])[:, counts[1] > 0]
 
 
-def _answer(rows: Iterable[tuple], shared: Shared[Smoothing]) -> Iterator[tuple]:
+def _answer(rows: Iterable[tuple], shared: Shared[Smoothing], route: Route) -> Iterator[tuple]:
     """Load a shard's counts, then stream its questions past them."""
     for _, of_server in groupby(rows, itemgetter(0, 1)):
         parts = {}
         for kind, alike in groupby(of_server, itemgetter(2)):
+            packed = map(itemgetter(3), alike)
             if kind == _QUESTIONS:
-                yield from _answers_from(_Shard(parts, shared.value), alike)
-            elif kind == _ROSTER:
-                yield from ((lot, kind, packed) for *_, lot, packed in alike)
+                yield from _answers_from(_Shard(parts, shared.value), packed, route)
             else:
-                parts[kind] = [packed for *_, packed in alike]
+                parts[kind] = list(packed)
 
 
-def _answers_from(shard: _Shard, questions: Iterable[tuple]) -> Iterator[tuple]:
-    for *_, lot, packed in questions:
-        for kind, table in shard.answer(unpack(packed)):
-            if table.size:
-                yield lot, kind, pack(table)
+def _answers_from(shard: _Shard, packed: Iterable[bytes], route: Route) -> Iterator[tuple]:
+    for questions in merged_tables(packed, _QUESTIONS_AT_ONCE):
+        for kind, table in shard.answer(questions):
+            yield from route.sent(table, kind)
 
 
 def _costs(chances: np.ndarray) -> np.ndarray:
@@ -405,11 +452,11 @@ def _total(answers: pa.Table, smoothing: Smoothing) -> pa.Table:
 
     docs = pa.ipc.open_stream(*parts(_ROSTER)).read_all()
     owners, costs = unpack_all(parts(_COSTS), 2)
-    rare, found = unpack_all(parts(_WEIGHTS), 5), unpack_all(parts(_RARE_COUNTS), 3)
-    counts, predecessors = Sums(found[:1], *found[1:]).of(rare[1:2])
+    rare, found = unpack_all(parts(_WEIGHTS), 5), unpack_all(parts(_RARE_COUNTS), 4)
+    counts, predecessors = Sums(found[1:2], *found[2:]).of(rare[1:2])
     own, worth, left = rare[2:].astype(np.int32).view(np.float32)
     kept = counts - smoothing.taken(2, counts)
     chances = own + worth * kept + left * smoothing.unigrams(predecessors)
-    totals = np.bincount(np.r_[owners, rare[0]], np.r_[costs, _costs(chances)])
+    totals = np.bincount(np.r_[owners, rare[0]] % 2**_PLACE_BITS, np.r_[costs, _costs(chances)])
     per_word = totals / _COST_UNITS / (docs["n_words"].to_numpy() + 1)
     return docs.append_column("perplexity", pa.array(np.exp(per_word)))

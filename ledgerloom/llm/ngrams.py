@@ -27,6 +27,9 @@ START, END, RARE, FIRST_WORD = range(4)
 # The multipliers of the SplitMix64 generator, which scramble the bits of a key.
 _SCRAMBLERS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
+# Where repeats are numbered, those beyond this place in their run share its number.
+LONGEST_RUN = 8
+
 # A packed matrix starts with its order, its number of stored rows and their length.
 _HEAD = "<BBq"
 
@@ -39,6 +42,30 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return (words, owners) if real.all() else (words.filter(real), owners[real])
 
 
+def model_words(texts: pa.Array, number_repeats: bool) -> tuple[pa.Array, np.ndarray]:
+    """Like ``split_words``; with ``number_repeats``, "so so so" gives "so", "so 2" and "so 3"."""
+    words, owners = split_words(texts)
+    if not number_repeats or len(words) < 2:
+        return words, owners
+    again = pc.equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)
+    repeats = np.r_[False, again & (owners[1:] == owners[:-1])]
+    places = np.flatnonzero(repeats)
+    seconds = np.maximum.accumulate(np.where(repeats[places - 1], 0, places))
+    numbers = pa.array(np.minimum(places - seconds + 2, LONGEST_RUN)).cast(words.type)
+    numbered = pc.binary_join_element_wise(words.take(places), numbers, pa.scalar(" ", words.type))
+    return pc.replace_with_mask(words, repeats, numbered), owners
+
+
+def trigrams_of(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A trigram for every name in texts that each close with END, and the index of its text."""
+    ends = np.flatnonzero(names == END) + 1
+    starts = np.r_[0, ends[:-1]]
+    middle, first, _ = trigrams = np.tile(names, (3, 1))
+    middle[1:], middle[starts] = names[:-1], START
+    first[1:], first[starts] = middle[:-1], START
+    return trigrams, np.repeat(np.arange(len(ends)), ends - starts)
+
+
 class Codebook(NamedTuple):
     """The ``codes`` of some words by their sorted ``hashes``, and where any word's counts lie.
 
@@ -51,6 +78,7 @@ class Codebook(NamedTuple):
     codes: np.ndarray
     home: np.ndarray
     spread: np.ndarray
+    number_repeats: bool = False
 
     @classmethod
     def sharded(cls, words: pa.Array, counts: np.ndarray, shard_size: int) -> "Codebook":
@@ -60,16 +88,21 @@ class Codebook(NamedTuple):
         home, spread = (np.cumsum(counts) - counts) // shard_size, counts // shard_size + 1
         return cls(hashes, *(each.astype(np.int32) for each in (places + FIRST_WORD, home, spread)))
 
+    @property
+    def shards(self) -> int:
+        """The number of shards."""
+        return int((self.home + self.spread).max())
+
+    def named(self, texts: pa.Array) -> np.ndarray:
+        """The codes or hashes of all words, with END after each text."""
+        words, owners = model_words(texts, self.number_repeats)
+        names = np.full(len(words) + len(texts), END, np.int64)
+        names[np.arange(len(owners)) + owners] = self._names(words)
+        return names
+
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A trigram for every word and every end of a text, and the index of that text."""
-        words, owners = split_words(texts)
-        lengths = np.bincount(owners, minlength=len(texts)) + 1
-        middle, first, last = trigrams = np.full((3, lengths.sum()), END, np.int64)
-        last[np.arange(len(owners)) + owners] = self._names(words)
-        starts = np.cumsum(lengths) - lengths
-        middle[1:], middle[starts] = last[:-1], START
-        first[1:], first[starts] = middle[:-1], START
-        return trigrams, np.repeat(np.arange(len(texts)), lengths)
+        return trigrams_of(self.named(texts))
 
     def shard(self, middle: np.ndarray, divider: np.ndarray) -> np.ndarray:
         """One of each ``middle`` word's shards, chosen by ``divider``."""

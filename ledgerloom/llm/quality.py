@@ -1,11 +1,11 @@
 """A quality filter: documents that surprise a model of trusted text are rejected.
 
-Some languages are harder to predict than others, so each has its own threshold: a quantile over
-trusted texts that the model has not seen. No other document bears on it, so a text gets the same
-verdict however much junk surrounds it.
+Some languages are harder to predict than others, so each has its own threshold, from a quantile
+over trusted texts that the model has not seen. No other document bears on it, so a text gets the
+same verdict however much junk surrounds it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.corpus import text_key
@@ -27,7 +27,8 @@ def judge_quality(
     docs: DataFrame,
     trusted: DataFrame,
     *,
-    trusted_quantile: float = 0.995,
+    trusted_quantile: float = 0.9,
+    tolerance: float = 3.0,
     hold_out_one_in: int = 5,
     **model_options: int,
 ) -> DataFrame:
@@ -37,33 +38,31 @@ def judge_quality(
     but one in ``hold_out_one_in``, chosen by a hash of the text so that copies stay together; the
     texts it learns from score far lower than others. For ``model_options``, see
     ``train_language_model``. Returns ``doc_id``, ``lang``, ``n_words``, ``perplexity``, the
-    language's ``threshold``, ``kept`` and ``text_key``.
+    language's ``threshold``, ``kept``, ``judged`` and ``text_key``.
 
-    The threshold is the ``trusted_quantile`` of a language's distinct held-out texts. If they are
-    too few for any to lie beyond it, the highest of these n is raised by a share of 1 / sqrt(n),
-    and to no less than the quantile of all languages together.
+    For a language with n distinct held-out texts, the threshold is their ``trusted_quantile`` times
+    ``tolerance`` times 1 + 1 / sqrt(n). An extreme quantile would hang on a few very short texts.
 
     A null or wordless text has no perplexity and is rejected. Long texts are scored whole. Null is
-    a language like any other. One without held-out trusted text has no threshold, and keeps every
-    text with words. Ties at the threshold are kept. Repeated rows each get a verdict, and a null id
-    is never trusted. An empty table gives no rows; other columns are ignored.
+    a language like any other. One without held-out trusted text has no threshold: its texts with
+    words are kept, and ``judged`` is false. Ties at the threshold are kept. Repeated rows each get
+    a verdict, and a null id is never trusted. An empty table gives no rows; other columns are
+    ignored.
     """
-    if not (0 <= trusted_quantile <= 1 and hold_out_one_in > 1):
-        raise ValueError("trusted_quantile must lie between 0 and 1, and hold_out_one_in exceed 1")
-    ids = materialize(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct())
+    if not (0 <= trusted_quantile <= 1 and tolerance > 0 and hold_out_one_in > 1):
+        raise ValueError("needs a quantile from 0 to 1, tolerance above 0, hold_out_one_in above 1")
+    ids = broadcast_if_small(materialize(trusted.select("doc_id").distinct()))
+    rows = docs.select("doc_id", "lang", "text", text_key().alias("text_key"))
     aside = F.pmod(F.xxhash64("text_key"), F.lit(hold_out_one_in)) == 0
-    marked = (
-        docs.select("doc_id", "lang", "text", text_key().alias("text_key"))
-        .join(broadcast_if_small(ids), "doc_id", "left")
-        .withColumn("held_out", F.isnotnull("trusted") & aside)
-    )
-    model = train_language_model(marked.where("trusted AND NOT held_out"), **model_options)
+    lessons = rows.join(ids, "doc_id", "left_semi").where(~aside)
+    model = train_language_model(lessons, **{"number_repeats": True, **model_options})
     scored = (
-        perplexities(marked.drop("trusted"), model)
+        perplexities(rows, model)
         .withColumn("perplexity", F.expr("if(n_words > 0, perplexity, NULL)"))
         .withColumn("cell", F.expr(f"ceil(ln(perplexity) * {_CELLS_PER_NAT})"))
     )
-    limits = _last_kept_cells(scored, trusted_quantile)
+    held_out = scored.where(aside).join(ids, "doc_id", "left_semi")
+    limits = _last_kept_cells(held_out, trusted_quantile, tolerance)
     return join_skewed(scored, limits, ["lang"], "left").selectExpr(
         "doc_id",
         "lang",
@@ -71,31 +70,23 @@ def judge_quality(
         "perplexity",
         f"exp(last_cell / {_CELLS_PER_NAT}) AS threshold",
         "n_words > 0 AND coalesce(cell <= last_cell, true) AS kept",
+        "n_words = 0 OR last_cell IS NOT NULL AS judged",
         "text_key",
     )
 
 
-def _last_kept_cells(scored: DataFrame, quantile: float) -> DataFrame:
+def _last_kept_cells(held_out: DataFrame, quantile: float, tolerance: float) -> DataFrame:
     """For each language with held-out texts, the cell of the histogram that holds its threshold."""
-    held_out = scored.where("held_out AND cell IS NOT NULL").select("lang", "text_key", "cell")
-    histogram = held_out.distinct().groupBy("lang", "cell").agg(F.count("*").alias("texts"))
-    pooled = _quantile_cells(histogram, F.isnotnull("cell"), quantile).select("cell").scalar()
-    margin = F.ceil(F.log1p(1 / F.sqrt("texts")) * _CELLS_PER_NAT)
-    too_few = (F.col("texts") - 1) / F.col("texts") < quantile
-    last_cell = F.when(too_few, F.greatest(F.col("cell") + margin, pooled)).otherwise(F.col("cell"))
-    own = _quantile_cells(histogram, F.col("lang"), quantile)
-    return materialize(own.select(F.col("pool").alias("lang"), last_cell.alias("last_cell")))
-
-
-def _quantile_cells(histogram: DataFrame, pool: Column, quantile: float) -> DataFrame:
-    """Per ``pool``, its number of ``texts`` and the first ``cell`` that reaches the quantile."""
-    in_pool = Window.partitionBy("pool")
-    return (
-        histogram.groupBy(pool.alias("pool"), "cell")
-        .agg(F.sum("texts").alias("in_cell"))
-        .withColumn("so_far", F.sum("in_cell").over(in_pool.orderBy("cell")))
-        .withColumn("texts", F.sum("in_cell").over(in_pool))
+    in_language = Window.partitionBy("lang")
+    margin = F.ceil(F.log(tolerance * (1 + 1 / F.sqrt("texts"))) * _CELLS_PER_NAT)
+    return materialize(
+        held_out.where("cell IS NOT NULL")
+        .groupBy("lang", "cell")
+        .agg(F.count_distinct("text_key").alias("in_cell"))
+        .withColumn("so_far", F.sum("in_cell").over(in_language.orderBy("cell")))
+        .withColumn("texts", F.sum("in_cell").over(in_language))
         .where(F.col("so_far") / F.col("texts") >= quantile)
-        .groupBy("pool", "texts")
-        .agg(F.min("cell").alias("cell"))
+        .groupBy("lang", "texts")
+        .agg((F.min("cell") + margin).alias("last_cell"))
+        .drop("texts")
     )

@@ -1,14 +1,19 @@
 """The sharded language model against the textbook formulas, and the filter built on it."""
 
+import os
 from collections import Counter, defaultdict
+from itertools import groupby
 from math import ceil, exp, log
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.llm import kneser_ney, routing
 from ledgerloom.llm.corpus import read_table
 from ledgerloom.llm.kneser_ney import modified_discounts, perplexities, train_language_model
+from ledgerloom.llm.ngrams import LONGEST_RUN, unpack
 from ledgerloom.llm.quality import _last_kept_cells, judge_quality, trusted_ids
 from tests.llm.support import documents, odd_documents, prose, table, with_clashing_columns, words
 from tests.support import assert_rows
@@ -72,13 +77,69 @@ def test_perplexity_equals_the_textbook_however_it_is_stored(spark, codes, shard
     assert [row.perplexity for row in found] == pytest.approx(expected, rel=1e-5)
 
 
-def test_documents_whose_labels_were_withheld_are_judged_rightly(spark, small_dir):
-    docs, labels = (read_table(spark, small_dir, name) for name in ("documents", "labels"))
+def test_numbered_repeats_relays_and_passes_still_give_the_textbook(spark, tmp_path, monkeypatch):
+    def numbered(text):
+        runs = (enumerate(run, 1) for _, run in groupby(words(text)))
+        return " ".join(f"{word}#{min(n, LONGEST_RUN)}" for run in runs for n, word in run)
+
+    monkeypatch.setattr(routing, "FAN_OUT", 3)
+    monkeypatch.setattr(kneser_ney, "_TEXT_BYTES_AT_ONCE", 200)
+    random = Random(8)
+    trusted = [prose(random, 40) for _ in range(30)] + ["w1 " * 12, "w1 w2 w2"]
+    scored = [*(prose(random, 50, 70) for _ in range(20)), "w1 " * 30, "w1", "w2 " * 30, None]
+    texts = documents(spark, enumerate(trusted)).coalesce(2)
+    model = train_language_model(texts, number_repeats=True, coded_words=20, shard_size=70)
+    documents(spark, enumerate(scored)).repartition(3).write.parquet(str(tmp_path / "docs"))
+    found = perplexities(spark.read.parquet(str(tmp_path / "docs")), model, passes=2, task_size=30)
+    textbook = Textbook(list(map(numbered, trusted)))
+    expected = [textbook.perplexity(numbered(text)) for text in scored]
+    assert [row.perplexity for row in sorted(found.collect())] == pytest.approx(expected, rel=1e-5)
+    assert expected[-2] > 50 * expected[-4]
+
+
+def test_no_pass_opens_the_files_of_another(spark, tmp_path):
+    spark.range(0, 70, 1, 7).write.parquet(str(tmp_path / "docs"))
+    parts = kneser_ney._by_files(spark.read.parquet(str(tmp_path / "docs")).select("id"), 3)
+    assert [part.count() for part in parts] == [20, 20, 30]
+    # The later files are deliberately broken.
+    for file in sorted((tmp_path / "docs").glob("part-*"))[2:]:
+        file.write_text("broken")
+    assert_rows(parts[0], [(n,) for n in range(20)])
+    assert len(kneser_ney._by_files(parts[0].union(parts[0]), 3)) == 1
+
+
+def test_training_and_scoring_each_read_a_text_once(spark):
+    reads, random = spark.sparkContext.accumulator(0), Random(7)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [(n, prose(random, 30), "en") for n in range(50)]).coalesce(2)
+    judge_quality(docs.mapInArrow(counting, docs.schema), docs).collect()
+    assert reads.value == 2 * 50
+
+
+def test_thousands_of_shards_do_not_multiply_the_messages(spark):
+    route = routing.Route.to(3000, lambda columns: columns[0] % 3000)
+    tables = np.arange(100 * 6000).reshape(100, 1, -1)
+    sent = [message for columns in tables for message in route.sent(columns)]
+    arrived = route.delivered(table(spark, routing.MESSAGES, sent)).collect()
+    assert len(sent) <= 100 * routing.FAN_OUT and len(arrived) == 3000
+    for shard, _, packed in arrived:
+        assert sorted(unpack(packed)[0]) == list(range(shard, tables.size, 3000))
+
+
+@pytest.mark.parametrize(("scale", "good", "junk"), [("sf0.01", 0.95, 0.25), ("sf0.1", 0.98, 0.1)])
+def test_documents_whose_labels_were_withheld_are_judged_rightly(spark, scale, good, junk):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     withheld = F.col("doc_id") % 3 == 0
     verdicts = judge_quality(docs, trusted_ids(labels.where(~withheld)))
     tested = verdicts.join(labels.where(withheld), "doc_id")
     share_kept = dict(tested.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
-    assert share_kept[1] >= 0.95 and share_kept[0] <= 0.25
+    assert share_kept[1] >= good and share_kept[0] <= junk
     assert verdicts.select("threshold").distinct().count() == 4
 
 
@@ -97,13 +158,16 @@ def test_junk_is_rejected_however_much_of_it_there_is(spark):
     assert {row.threshold for row in flooded} == {row.threshold for row in clean}
 
 
-def test_thresholds_count_copies_once_and_allow_for_few_held_out_texts(spark):
-    many = [("en", n, 10 * n, True) for n in range(1, 201)]
-    copies, untrusted = many[-1:] * 100, [("en", 0, 9000, False), ("xx", 0, 9000, False)]
-    few = [("easy", 0, 5, True), (None, 0, 3000, True), ("blank", 0, None, True)]
-    columns = "lang string, text_key long, cell long, held_out boolean"
-    limits = _last_kept_cells(table(spark, columns, many + copies + untrusted + few), 0.995)
-    assert_rows(limits, [("en", 1990), ("easy", 2000), (None, 3000 + ceil(1000 * log(2)))])
+def test_one_formula_gives_the_threshold_for_any_number_of_held_out_texts(spark):
+    sizes = {"a": 199, "b": 200, "c": 201, None: 1}
+    texts = [(lang, n, 10 * n) for lang, size in sizes.items() for n in range(1, size + 1)]
+    copies_and_blank = [("b", 200, 2000)] * 100 + [("blank", 0, None)]
+    held_out = table(spark, "lang string, text_key long, cell long", texts + copies_and_blank)
+    limits = dict(_last_kept_cells(held_out, 0.995, 2).collect())
+    assert limits == {
+        lang: 10 * ceil(0.995 * n) + ceil(1000 * log(2 + 2 / n**0.5)) for lang, n in sizes.items()
+    }
+    assert abs(limits["a"] - limits["b"]) <= 1
 
 
 def test_odd_rows(spark):
@@ -117,6 +181,7 @@ def test_odd_rows(spark):
     verdict = {row.doc_id: row for row in found}
     assert [(verdict[n].perplexity, verdict[n].kept) for n in (1, 2, 3)] == [(None, False)] * 3
     assert [verdict[n].kept for n in (50, 51, -7)] == [False, True, True]
+    assert [verdict[n].judged for n in (2, 50, 51, -7)] == [True, True, False, True]
     assert verdict[51].threshold is None and verdict[-7].n_words == 70_000
     assert all(r.kept == (r.perplexity <= r.threshold) for r in found if r.threshold and r.n_words)
 

@@ -65,8 +65,8 @@ def mix_sources(
     ``weights`` maps sources to weights, unnamed ones weighing 0; or it is a sequence that repeats
     over the sources in code point order, null last. A source's target stops at ``max_epochs`` times
     its size, and the others share the excess by weight. Each source gives its target to the nearest
-    word: draws beyond it lapse, a closing shard makes up any shortfall, and the last block drawn is
-    cut. So shards hold ``shard_blocks`` blocks except towards the end.
+    word: draws beyond it lapse, closing shards make up all shortfalls in random order, and the last
+    block drawn is cut. No shard holds more than ``shard_blocks`` blocks.
 
     Null is a source like any other. Null and empty texts have size 0 and are never taken, and long
     ones span several blocks. Repeated rows and null ids are documents of their own. An empty table
@@ -87,9 +87,11 @@ def mix_sources(
     sources, slots = scratch.save_measured(targets, F.sum("quota"))
 
     counts = scratch.save(_shard_counts(sources, slots or 0, shard_blocks, seed))
-    draws = _draws(counts, sources, block_tokens, seed)
+    owed = scratch.save(_shortfalls(sources, counts, seed))
+    counts = counts.union(scratch.save(_closing_counts(owed, slots or 0, shard_blocks)))
+    draws = scratch.save(_draws(counts, sources, block_tokens, seed))
     pieces = (
-        join_skewed(draws, _blocks(documents, block_tokens), ["source", "block"])
+        join_skewed(draws, scratch.save(_blocks(documents, block_tokens)), ["source", "block"])
         .where("offset < wanted")
         .withColumn("length", F.expr("least(length, wanted - offset)"))
         .drop("wanted")
@@ -115,26 +117,32 @@ def block_contents(docs: DataFrame, mix: Mix) -> DataFrame:
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mixture as rows of ``docs``: a document comes once for every epoch that takes from it.
 
-    A text that an epoch takes whole is unchanged. Otherwise it is cut down to the words taken, each
-    with the white space that followed it. All other columns are as in ``docs``.
+    A text that an epoch takes whole is unchanged. Otherwise there is a row for each unbroken run of
+    the words taken, each with the white space that followed it, so that no two passages are ever
+    spliced. All other columns are as in ``docs``.
     """
     identity = ["doc_id", "text_key", "source"]
-    in_part = "if(sum(length) < max(size), sort_array(collect_list(struct(start, length))), NULL)"
-    by_epoch = mix.pieces.groupBy(*identity, "serial", "epoch").agg(F.expr(f"{in_part} AS spans"))
-    takings = materialize(by_epoch.select(*identity, "spans"))
+    borders = "collect_list(start) AS starts", "collect_list(start + length) AS ends"
+    by_epoch = mix.pieces.groupBy(*identity, "serial", "epoch").agg(
+        F.expr("sum(length) < max(size) AS in_part"), *map(F.expr, borders)
+    )
+    # Where one piece ends and another starts, the run goes on.
+    runs = """zip_with(
+        sort_array(array_except(starts, ends)), sort_array(array_except(ends, starts)),
+        (start, end) -> named_struct('start', start, 'length', end - start))"""
+    takings = materialize(by_epoch.selectExpr(*identity, f"if(in_part, {runs}, NULL) AS runs"))
     if not mix.documents.groupBy(*identity).count().where("count > 1").isEmpty():
         grouped = docs.groupBy("doc_id", text_key(), "source")
         docs = grouped.agg(F.min(F.struct("*")).alias("row")).select("row.*")
 
     def cut(words):
-        spans = F.transform(takings["spans"], lambda s: F.slice(words, s.start + 1, s["length"]))
-        return F.array_join(F.flatten(spans), "")
+        taken = F.transform(takings["runs"], lambda r: F.slice(words, r.start + 1, r["length"]))
+        return F.transform(taken, lambda run: F.array_join(run, ""))
 
-    # Passing the words through ``transform`` splits the text once, and not once for every span.
+    # Passing the words through ``transform`` splits the text once, and not once for every run.
     words = F.regexp_extract_all(docs["text"], F.lit(f"{WORD}{SPACE}*"), 0)
-    text = F.coalesce(
-        F.when(takings["spans"].isNotNull(), F.transform(F.array(words), cut)[0]), docs["text"]
-    )
+    passages = F.when(takings["runs"].isNotNull(), F.transform(F.array(words), cut)[0])
+    text = F.explode(passages.otherwise(F.array(docs["text"])))
     same = same_document(docs, takings) & docs["source"].eqNullSafe(takings["source"])
     return docs.join(broadcast_if_small(takings), same).select(
         *(text.alias(name) if name == "text" else docs[quoted(name)] for name in docs.columns)
@@ -191,9 +199,8 @@ def _shard_counts(sources: DataFrame, slots: int, shard_blocks: int, seed: int)
     holders = scan(drawn, [], ["source"], end=sum_so_far(F.col("quota"))).selectExpr(
         "*", f"explode({ranges}) AS range"
     )
-    closing = slots // shard_blocks
     tickets = (
-        sources.sparkSession.range(closing * shard_blocks)
+        sources.sparkSession.range(slots - slots % shard_blocks)
         .selectExpr(f"id DIV {shard_blocks} shard", f"pmod(xxhash64({seed}, id), {slots}) ticket")
         .selectExpr("*", f"ticket DIV {_TICKETS_PER_RANGE} AS range")
     )
@@ -201,10 +208,25 @@ def _shard_counts(sources: DataFrame, slots: int, shard_blocks: int, seed: int)
         join_skewed(tickets, holders, ["range"], also="ticket BETWEEN end - quota AND end - 1")
         .groupBy("shard", "source")
         .agg(F.count("*").alias("drawn"))
-        .union(drawn.select(F.lit(closing), "source", "quota"))
     )
 
 
+def _shortfalls(sources: DataFrame, counts: DataFrame, seed: int) -> DataFrame:
+    """A row for each block of a source's quota that no shard has drawn, with a random ``lot``."""
+    owed = sources.select("source", "quota").union(counts.select("source", -F.col("drawn")))
+    short = owed.groupBy("source").agg(F.sum("quota").alias("short")).where("short > 0")
+    turns = short.selectExpr("source", "explode(sequence(1, short)) AS turn")
+    return turns.withColumn("lot", F.expr(f"xxhash64({seed}, source, turn)"))
+
+
+def _closing_counts(owed: DataFrame, slots: int, shard_blocks: int) -> DataFrame:
+    """Deal the shortfalls into further shards. With many small sources they are a third of all."""
+    shard = f"{slots // shard_blocks} + (place - 1) DIV {shard_blocks} AS shard"
+    numbered = scan(owed, [], ["lot", "source", "turn"], place=position())
+    dealt = numbered.selectExpr(shard, "source")
+    return dealt.groupBy("shard", "source").agg(F.count("*").alias("drawn"))
+
+
 def _draws(counts: DataFrame, sources: DataFrame, block_tokens: int, seed: int) -> DataFrame:
     """The block for every slot, and how many words its source has ``wanted`` up to then."""
     running = scan(counts, ["source"], ["shard"], end=sum_so_far(F.col("drawn")))

@@ -2,9 +2,12 @@
 
 import re
 from collections import Counter, defaultdict
+from itertools import batched
 from random import Random
+from struct import Struct
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from ledgerloom.llm.mixing import (
     block_contents,
@@ -18,6 +21,7 @@ from tests.llm.support import documents, odd_documents, plan_of, with_clashing_c
 from tests.support import bag
 
 BLOCK = 16
+WEIGHTS = {"web": 1, "news": 3, "code": 2, "rare": 4}
 
 
 def shared_out(sizes, weights, total):
@@ -30,6 +34,52 @@ def shared_out(sizes, weights, total):
     return {source: targets.get(source, 0) for source in sizes}
 
 
+def xxhash64(*values):
+    """Spark's function of that name, on texts, longs, and ints that are given as tuples of one."""
+    state = 42
+    for value in values:
+        forms = {str: str.encode, int: Struct("<q").pack, tuple: lambda v: Struct("<i").pack(*v)}
+        state = xxh64_intdigest(forms[type(value)](value), state)
+    return state - (state >> 63 << 64)
+
+
+def plain_mix(rows, weights, shard_blocks, seed=(0,)):
+    """The words in each slot of each shard, by lists and loops."""
+
+    def lot(row):
+        doc_id, text, _, source = row
+        return xxhash64(seed, doc_id, xxhash64(text), source, len(words(text)))
+
+    def shuffled(place, count, key):
+        for turn in zip(range(1, 33)):
+            mirror = (xxhash64(key, turn) - place) % count
+            place = mirror if xxhash64(key, turn, max(place, mirror)) < 0 else place
+        return place
+
+    streams, queues, shards = defaultdict(list), defaultdict(list), defaultdict(list)
+    for _, text, _, source in sorted(rows, key=lot):
+        streams[source] += words(text)
+    sizes = Counter({source: len(stream) for source, stream in streams.items()})
+    for source, wanted in sorted(shared_out(sizes, Counter(weights), sizes.total()).items()):
+        blocks, whole = list(batched(streams[source], BLOCK)), sizes[source] // BLOCK
+        while wanted >= 0.5:
+            epoch, step = divmod(len(queues[source]), len(blocks))
+            key = xxhash64(seed, source, epoch)
+            block = blocks[shuffled(step, whole, key) if step < whole else step]
+            queues[source].append((xxhash64(key, step), block[: int(wanted + 0.5)]))
+            wanted -= len(block)
+
+    tickets = [source for source, queue in queues.items() for _ in queue]
+    regular = len(tickets) // shard_blocks * shard_blocks
+    for slot in range(regular):
+        if queue := queues[tickets[xxhash64(seed, slot) % len(tickets)]]:
+            shards[slot // shard_blocks].append(queue.pop(0))
+    owed = sorted((xxhash64(seed, s, n + 1), s) for s in queues for n in range(len(queues[s])))
+    for slot, (_, source) in enumerate(owed, regular):
+        shards[slot // shard_blocks].append(queues[source].pop(0))
+    return {(n, at): list(b) for n in shards for at, (_, b) in enumerate(sorted(shards[n]))}
+
+
 def numbered_words():
     """Documents in which every word names its document and its place."""
     random = Random(4)
@@ -45,10 +95,9 @@ def numbered_words():
 @pytest.fixture(scope="module")
 def mixed(spark):
     docs = documents(spark, numbered_words())
-    weights = {"web": 1, "news": 3, "code": 2, "rare": 4}
 
     def mix(docs):
-        return mix_sources(docs, weights, block_tokens=BLOCK, shard_blocks=20)
+        return mix_sources(docs, WEIGHTS, block_tokens=BLOCK, shard_blocks=20)
 
     first = mix(docs)
     return docs, first._replace(pieces=materialize(first.pieces)), mix
@@ -108,6 +157,29 @@ def test_the_mixed_texts_hold_exactly_the_words_taken(mixed):
     )
 
 
+def test_a_plain_version_fills_every_slot_with_the_same_words(mixed):
+    docs, mix, _ = mixed
+    found = {(b.shard, b.slot): b.tokens for b in block_contents(docs, mix).collect()}
+    assert found == plain_mix(numbered_words(), WEIGHTS, shard_blocks=20)
+
+
+def test_no_shard_overflows_when_every_document_is_its_own_source(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'a b c d' text", "string(id) source")
+    pieces = mix_sources(docs, (1, 2, 3), block_tokens=4).pieces
+    slots, taken = pieces.selectExpr("max(slot) + 1", "sum(length)").first()
+    assert slots == 128 and taken == pytest.approx(80_000, abs=4)
+
+
+def test_passages_that_are_not_adjacent_stay_apart(spark):
+    long = " ".join(map(str, range(400)))
+    docs = documents(spark, [(1, long, "en", "a"), (2, "x " * 100, "en", "b")])
+    rows = mixed_documents(docs, mix_sources(docs, {"a": 1, "b": 1}, block_tokens=10))
+    runs = sorted(list(map(int, words(row.text))) for row in rows.where("doc_id = 1").collect())
+    assert all(run == list(range(run[0], run[-1] + 1)) for run in runs)
+    assert all(later[0] > earlier[-1] + 1 for earlier, later in zip(runs, runs[1:]))
+    assert len(runs) > 1 and sum(map(len, runs)) == 250
+
+
 def test_reruns_agree_however_the_rows_arrive(mixed, thin_slices):
     docs, first, mix = mixed
     assert bag(mix(docs.repartition(3)).pieces.drop("serial")) == bag(first.pieces.drop("serial"))

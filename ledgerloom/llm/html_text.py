@@ -3,71 +3,46 @@
 Every paragraph earns points for its length and its commas and passes them to its ancestors, less
 at each step up. An element's points are discounted by the share of its text that lies in links.
 The best element is the article, together with those of its siblings that read like part of it.
-Page furniture, known by its tag, role or class, earns nothing and is never kept.
+
+A class or id that suggests page furniture only lowers the points earned below it, so an article
+wins through a misleading name. Whether a named part of the winner goes is decided afterwards.
 """
 
-import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import map_rows
-from ledgerloom.llm.corpus import SPACE, or_empty
-
-
-def _names(listed: str) -> frozenset[str]:
-    return frozenset(listed.split())
-
-
-# HTML elements by the part they play.
-_VOID = _names("area base br col embed hr img input link meta param source track wbr")
-_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
-_PARAGRAPHS = _HEADINGS | _names("p pre li dt dd caption figcaption summary address")
-_LISTINGS = _names("ul ol dl blockquote figure table thead tbody tfoot tr")
-_FURNITURE = _names("nav header footer aside form menu dialog search")
-_CONTAINERS = _names("html body main article section div center details fieldset hgroup td th")
-_BLOCKS = _PARAGRAPHS | _LISTINGS | _FURNITURE | _CONTAINERS | {"br", "hr"}
-_UNSEEN = _names(
-    """title script style noscript template iframe object svg canvas audio video
-    button select textarea"""
+from ledgerloom.llm.corpus import or_empty
+from ledgerloom.llm.html_tree import (
+    COMMENTS,
+    DECLARED,
+    HEADINGS,
+    HINTED,
+    LISTINGS,
+    LISTS,
+    NAMED,
+    PARAGRAPHS,
+    Block,
+    Element,
+    Page,
 )
 
-# For elements whose end tag is optional: the open elements that their start tag ends.
-_ENDS = {
-    "li": {"li"},
-    "dt": {"dt", "dd"},
-    "dd": {"dt", "dd"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"tr", "td", "th"},
-}
-
-# Words in a class, id or role that mark page furniture, and words that mark the article.
-_FURNITURE_WORDS = _names(
-    """ad ads advert adverts advertisement advertising sponsor sponsored promo banner
-    nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar
-    header masthead footer contentinfo copyright sidebar aside complementary widget related
-    notice alert cookie cookies consent gdpr disclaimer popup modal dialog
-    comment comments reply replies share sharing social newsletter subscribe signup login search"""
-)
-_ARTICLE_WORDS = _names("article main content post entry story")
-_QUALIFIER_WORDS = _names("has no with without tag category")
-
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_SPACE_TO_FOLD = re.compile(rf"{SPACE}{{2,}}|[\x09-\x0D]")
-
-# Python refuses to convert thousands of digits, and eight are already beyond every character.
-_ENDLESS_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
-
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_BONUS = 2
 _FULL_POINT_CHARS = 25
 
+# The weights of a hint, of a plain name, and of a plain name where the article is marked elsewhere.
+_HINTED_WEIGHT, _NAMED_WEIGHT, _OUTRANKED_WEIGHT = 0.5, 0.25, 0.05
+
+# The points of one short paragraph, and those below which a plainly named element holds no article.
+_PARAGRAPH_POINTS, _ARTICLE_POINTS = 2, 8
+
+# A named part with this share of the winner's weighted points only wraps the article.
+_WRAPPER_SHARE = 0.8
+
 # The share of the best score that a sibling needs, if it has the same tag and class and if not.
 _TWIN_SHARE, _SIBLING_SHARE = 0.2, 0.5
 _SIBLING_POINTS = 10
@@ -76,111 +51,6 @@ _PROSE_LINK_DENSITY = 0.33
 _MENU_LINK_DENSITY = 0.8
 
 
-@dataclass(eq=False)
-class _Element:
-    """A node of the tree, with the totals of the text below it."""
-
-    tag: str
-    parent: "_Element | None" = None
-    classes: str | None = None
-    is_furniture: bool = False
-    is_article: bool = False
-    unseen: bool = False
-    in_link: bool = False
-    chars: int = 0
-    link_chars: int = 0
-    points: float = 0.0
-
-    @property
-    def link_density(self) -> float:
-        return self.link_chars / self.chars if self.chars else 0.0
-
-    @property
-    def score(self) -> float:
-        return self.points * (1 - self.link_density) * (_ARTICLE_BONUS if self.is_article else 1)
-
-
-@dataclass
-class _Block:
-    """A run of text between two block boundaries, and the innermost block element around it."""
-
-    owner: _Element
-    text: str
-    link_chars: int
-
-
-class _PageReader(HTMLParser):
-    """Reads a page into ``elements`` and ``blocks``, both in page order, mending unclosed tags."""
-
-    def __init__(self, html: str):
-        super().__init__()
-        root = _Element("")
-        self.elements, self.blocks = [root], []
-        self._open, self._open_blocks, self._open_tags = [root], [root], Counter()
-        self._run, self._link_chars = [], 0
-        self.feed(_ENDLESS_NUMBER.sub(r"&#\1", html))
-        self.close()
-        self._end_block()
-
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Take "<![" for the start of a comment, as browsers do; the base class would fail."""
-        return self.parse_bogus_comment(start)
-
-    def handle_starttag(self, tag: str, attributes: list) -> None:
-        if tag in _BLOCKS:
-            self._end_block()
-            ended = () if tag == "br" else ("p", *_HEADINGS, *_ENDS.get(tag, ()))
-            while self._open_blocks[-1].tag in ended and self._open[-1].tag not in _UNSEEN:
-                self._close(self._open_blocks[-1].tag)
-        if tag not in _VOID:
-            self._open.append(self._element(tag, dict(attributes)))
-            self._open_tags[tag] += 1
-            if tag in _BLOCKS:
-                self.elements.append(self._open[-1])
-                self._open_blocks.append(self._open[-1])
-
-    def handle_endtag(self, tag: str) -> None:
-        if self._open_tags[tag]:
-            self._close(tag)
-
-    def handle_data(self, data: str) -> None:
-        if not (inside := self._open[-1]).unseen:
-            self._run.append(data)
-            self._link_chars += len(data.strip()) if inside.in_link else 0
-
-    def _element(self, tag: str, attributes: dict) -> _Element:
-        around, words = self._open[-1], _marking_words(attributes)
-        marked = tag not in ("html", "body", "main") and not words.isdisjoint(_FURNITURE_WORDS)
-        hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-        return _Element(
-            tag,
-            parent=self._open_blocks[-1],
-            classes=attributes.get("class"),
-            is_furniture=tag in _FURNITURE or marked,
-            is_article=tag in _ARTICLE_WORDS or not words.isdisjoint(_ARTICLE_WORDS),
-            unseen=any((around.unseen, tag in _UNSEEN, hidden, marked and tag not in _BLOCKS)),
-            in_link=around.in_link or (tag == "a" and "href" in attributes),
-        )
-
-    def _close(self, tag: str) -> None:
-        while True:
-            closed = self._open.pop()
-            self._open_tags[closed.tag] -= 1
-            if closed is self._open_blocks[-1]:
-                self._end_block()
-                self._open_blocks.pop()
-            if closed.tag == tag:
-                return
-
-    def _end_block(self) -> None:
-        if not self._run:
-            return
-        if text := _SPACE_TO_FOLD.sub(" ", "".join(self._run)).strip():
-            linked = min(self._link_chars, len(text))
-            self.blocks.append(_Block(self._open_blocks[-1], text, linked))
-        self._run, self._link_chars = [], 0
-
-
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """For every row of ``pages`` (``page_id``, ``url``, ``html``), the article as plain text.
 
@@ -203,96 +73,157 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The article of one page."""
-    page = _PageReader(html)
-    furniture = _furniture(page)
-    blocks = [block for block in page.blocks if block.owner not in furniture]
-    _score(page.elements, blocks)
-    best = max(page.elements, key=lambda element: element.score)
-    kept = _with_siblings(best, page.elements) if best.score else set()
-    for element in page.elements:
-        is_menu = element.tag not in _PARAGRAPHS and element.link_density > _MENU_LINK_DENSITY
-        if element.parent in kept and not is_menu:
+    page = scored_page(html)
+    best = max(page.elements, key=score)
+    if not score(best):
+        return ""
+    furniture = _furniture(page, best)
+    rest = [element for element in page.elements if element not in furniture]
+    kept, listed = _with_siblings(best, rest), set()
+    for element in rest:
+        if element.parent in kept and not _is_menu(element, element.parent in listed):
             kept.add(element)
-    return "\n".join(block.text for block in blocks if block.owner in kept)
+            if element.tag in LISTS or element.parent in listed:
+                listed.add(element)
+    return "\n".join(block.text for block in page.blocks if block.owner in kept)
+
+
+def scored_page(html: str) -> Page:
+    """A page whose elements have their weights, their points, and the totals of their text."""
+    page = Page(html)
+    _weigh(page)
+    for block in page.blocks:
+        holder, points = block.owner, _points(block) * block.owner.weight
+        holder.chars += len(block.text)
+        holder.link_chars += block.link_chars
+        if holder.tag in PARAGRAPHS:
+            holder = holder.parent
+        if holder.tag in LISTINGS:
+            holder = holder.parent
+        for share, ancestor in zip(_ANCESTOR_SHARES, _lineage(holder)):
+            ancestor.points += share * points
+    for element in reversed(page.elements[1:]):
+        if element.suspicion < NAMED:
+            element.parent.chars += element.chars
+            element.parent.link_chars += element.link_chars
+            element.parent.links += element.links
+    return page
+
 
+def score(element: Element) -> float:
+    """An element's points less its share of links; doubled if it is marked as an article."""
+    bonus = _ARTICLE_BONUS if element.is_article else 1
+    return element.points * (1 - element.link_density) * bonus
 
-def _marking_words(attributes: dict) -> set[str]:
-    words = set()
-    for attribute in attributes.keys() & {"class", "id", "role"}:
-        for name in (attributes[attribute] or "").split():
-            parts = [part.lower() for part in _NAME_WORD.findall(name)]
-            if _QUALIFIER_WORDS.isdisjoint(parts):
-                words.update(parts)
-    return words
 
+def _points(block: Block) -> float:
+    length, commas = len(block.text), sum(map(block.text.count, ",，、"))
+    return min(length / _FULL_POINT_CHARS, 1) + commas + length / 100
 
-def _lineage(element: _Element | None) -> Iterator[_Element]:
+
+def _lineage(element: Element | None) -> Iterator[Element]:
     while element:
         yield element
         element = element.parent
 
 
-def _furniture(page: _PageReader) -> set[_Element]:
-    """The marked elements with all below them, sparing those that wrap the page's only article.
-
-    Some sites put the whole page in a form, or in an element with a misleading class.
-    """
-
-    def below_marked(spared: set[_Element]) -> set[_Element]:
-        found = set()
-        for element in page.elements:
-            if element.parent in found or (element.is_furniture and element not in spared):
-                found.add(element)
-        return found
-
-    furniture = below_marked(set())
-    articles = [e for e in page.elements if e.is_article and not e.is_furniture]
-    if any(block.owner not in furniture for block in page.blocks):
-        articles = [element for element in articles if element.tag in _ARTICLE_WORDS]
-    if articles and furniture.issuperset(articles):
-        return below_marked({e for e in _lineage(articles[0]) if e.tag in ("div", "form")})
-    return furniture
-
-
-def _score(elements: list[_Element], blocks: list[_Block]) -> None:
-    """Pass each block's points up the tree, and total the text and link text of every element."""
-    for block in blocks:
-        holder, length = block.owner, len(block.text)
-        holder.chars += length
-        holder.link_chars += block.link_chars
-        commas = sum(map(block.text.count, ",，、"))
-        points = min(length / _FULL_POINT_CHARS, 1) + commas + length / 100
-        if holder.tag in _PARAGRAPHS:
-            holder = holder.parent
-        if holder.tag in _LISTINGS:
-            holder = holder.parent
-        for share, ancestor in zip(_ANCESTOR_SHARES, _lineage(holder)):
-            ancestor.points += share * points
-    for element in reversed(elements[1:]):
-        element.parent.chars += element.chars
-        element.parent.link_chars += element.link_chars
+def _at_or_below(page: Page, tops: Iterable[Element]) -> set[Element]:
+    found = set(tops)
+    for element in page.elements:
+        if element.parent in found:
+            found.add(element)
+    return found
+
+
+def _totals(page: Page, amounts: Iterable[tuple[Element, float]]) -> Counter:
+    """For each element, the sum of the amounts at it and below it."""
+    totals = Counter()
+    for element, amount in amounts:
+        totals[element] += amount
+    for element in filter(totals.get, reversed(page.elements)):
+        totals[element.parent] += totals[element]
+    return totals
+
+
+def _weigh(page: Page) -> None:
+    """Give each element the product of the weights of its own names and its ancestors'."""
+    declared, suspected = (
+        _at_or_below(page, (e for e in page.elements if e.suspicion >= level))
+        for level in (DECLARED, NAMED)
+    )
+    earned = [(block.owner, _points(block)) for block in page.blocks if block.owner not in declared]
+    prose = _totals(page, earned)
+    sound = _totals(page, ((owner, points) for owner, points in earned if owner not in suspected))
+    articles = [element for element in page.elements if element.is_article and prose[element]]
+    marked = _totals(page, ((article, 1) for article in articles))
+    marked_elsewhere = any(sound[article] >= _PARAGRAPH_POINTS for article in articles)
+
+    def own_weight(element: Element) -> float:
+        if element.suspicion < NAMED:
+            return _HINTED_WEIGHT if element.suspicion else 1
+        if element.suspicion >= COMMENTS:
+            # An opinion piece may be called a comment, but then it is the page's only article.
+            is_piece = element.is_article and marked[element] == len(articles)
+            return _NAMED_WEIGHT if is_piece and element not in declared else 0
+        if marked[element]:
+            return _NAMED_WEIGHT
+        if prose[element] < _ARTICLE_POINTS:
+            return 0
+        return _OUTRANKED_WEIGHT if marked_elsewhere else _NAMED_WEIGHT
+
+    for element in page.elements[1:]:
+        element.weight = element.parent.weight * own_weight(element)
+
+
+def _furniture(page: Page, best: Element) -> set[Element]:
+    """The parts that go. A mere hint needs the structure to agree, by many links or little text."""
+    worth = _totals(page, ((b.owner, _points(b) * b.owner.weight) for b in page.blocks))
+    wrappers = {e for e in _at_or_below(page, [best]) if worth[e] > _WRAPPER_SHARE * worth[best]}
+    wrappers.update(_lineage(best))
+
+    def goes(element: Element) -> bool:
+        if element.suspicion != HINTED:
+            return element.suspicion >= NAMED
+        may_be_short = element.is_titled or element.tag in PARAGRAPHS
+        is_short = element.chars < _LOOSE_PARAGRAPH_CHARS and not may_be_short
+        return is_short or element.link_density > _PROSE_LINK_DENSITY
+
+    return _at_or_below(page, (e for e in page.elements if e not in wrappers and goes(e)))
+
+
+def _is_menu(element: Element, in_list: bool) -> bool:
+    """A table or list is judged as a whole, so a linked cell or item stays with the rest."""
+    if element.tag in LISTS:
+        return element.links > 1 and element.link_density > _MENU_LINK_DENSITY
+    judged = not in_list and element.tag not in PARAGRAPHS
+    return judged and element.link_density > _MENU_LINK_DENSITY
+
+
+def _with_siblings(best: Element, elements: list[Element]) -> set[Element]:
+    """The best container, widened to the article element around it, and its worthy siblings."""
 
+    def unweighted(element: Element) -> float:
+        return score(element) / element.weight if element.weight else 0
 
-def _with_siblings(best: _Element, elements: list[_Element]) -> set[_Element]:
-    """The best container, widened to the article element around it, and its worthy siblings."""
-    top = best.points * (1 - best.link_density)
+    top = best.points * (1 - best.link_density) / best.weight
     if article := next((e for e in _lineage(best) if e.tag == "article"), None):
         # The page itself says where the article ends, so only further articles may join it.
         peers = (e for e in elements if e.parent is article.parent and e.tag == "article")
-        return {article, *(peer for peer in peers if peer.score >= _SIBLING_SHARE * top)}
-    while best.parent and best.parent.chars == best.chars:
+        return {article, *(peer for peer in peers if unweighted(peer) >= _SIBLING_SHARE * top)}
+    while best.parent and best.suspicion < NAMED and best.parent.chars == best.chars:
         best = best.parent
     siblings = [element for element in elements if element.parent is best.parent]
     own_place = siblings.index(best)
 
-    def belongs(place: int, sibling: _Element) -> bool:
-        if sibling.tag in _HEADINGS:
+    def belongs(place: int, sibling: Element) -> bool:
+        if sibling.tag in HEADINGS:
             return place < own_place
-        if sibling.tag in _PARAGRAPHS:
+        if sibling.tag in PARAGRAPHS:
             return sibling.chars >= _LOOSE_PARAGRAPH_CHARS
-        if best.classes and (sibling.tag, sibling.classes) == (best.tag, best.classes):
-            return sibling.score >= _TWIN_SHARE * top or sibling.is_article
-        return sibling.score >= max(_SIBLING_SHARE * top, _SIBLING_POINTS)
+        alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
+        if alike and (best.classes or best.tag == "section"):
+            return unweighted(sibling) >= _TWIN_SHARE * top or sibling.is_article
+        return unweighted(sibling) >= max(_SIBLING_SHARE * top, _SIBLING_POINTS)
 
     prose = (pair for pair in enumerate(siblings) if pair[1].link_density < _PROSE_LINK_DENSITY)
     return {best, *(sibling for place, sibling in prose if belongs(place, sibling))}

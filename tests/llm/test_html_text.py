@@ -2,6 +2,7 @@
 
 import re
 from html import unescape
+from math import prod
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 
 from ledgerloom.llm import plans
 from ledgerloom.llm.corpus import read_table
-from ledgerloom.llm.html_text import extract_main_text, main_text
+from ledgerloom.llm.html_text import extract_main_text, main_text, score, scored_page
 from tests.llm.support import table, with_clashing_columns
 from tests.support import assert_rows
 
@@ -38,6 +39,34 @@ LAYOUTS = {
         <form>{NOISE}</form><script>a = "</p>"</script></section><p hidden>x<!-- y -->{P[3]}""",
     "wrapped in a form": f"<form><nav>{LINKS}</nav><div id=content>{BODY}</div></form>",
     "a block each": "<div>" + "".join(f"<div>{line}</div>" for line in LINES) + "</div>",
+    "comments allowed": f'<article class="post comments-open">{BODY}</article><div>Imprint</div>',
+    "an opinion piece": f'<article class="post comment">{BODY}</article><div>Imprint</div>',
+    "room for a sidebar": f"""<div class="site sidebar-right"><div class="entry-content">{BODY}
+        </div><div class=sidebar>{NOISE * 9}</div></div><div>All rights reserved</div>""",
+    "only a misleading name": f"<div class=sidebar-left>{BODY}</div><div>All rights reserved</div>",
+    "one large form": f'<form id="form1"><div id="body">{BODY}</div></form>',
+    "many comments": f"""<div>{BODY}</div><div id=comments-area>{NOISE * 300}</div>
+        {f"<article class=comment><div class=content>{NOISE * 9}</div></article>" * 30}""",
+    "furniture inside": f"""<article>{P[0]}<div class=social-row-3>Share this</div>{P[1]}
+        <div id=more-related-reads><ul>{LINKS}</ul>{NOISE}</div><span class=ad>Buy now</span>{P[2]}
+        <x-box class=promo>{NOISE}</x-box>{P[3]}<section id=comments><h2>Comments</h2>{NOISE * 99}
+        </section><table><tr><td><a href=a>Back</a><td><a href=b>Next</a></table></article>""",
+}
+
+# Parts of an article whose names or links look like furniture, and the lines that they give.
+PARTS = {
+    f'<section id="related-work">{P[0]}</section>': [LINES[0]],
+    "<section id=cookies><h2>Cookies</h2><p>We bake.</section>": ["Cookies", "We bake."],
+    '<h2 id="binary-search">Binary search</h2>': ["Binary search"],
+    "<header><h1 class=header>Title</h1><p>Posted on Monday</header>": ["Title"],
+    '<p>Kim joined the <a id="social-democrats" href="/x">Social Democrats</a> in 1990.': [
+        "Kim joined the Social Democrats in 1990."
+    ],
+    "<pre>x = 1 <span class=comment># one</span></pre>": ["x = 1 # one"],
+    '<table><tr class=header><th>City<th>People<tr><td><a href="/p">Paris</a><td>2m</table>': [
+        *"City People Paris 2m".split()
+    ],
+    '<table><tr><td><div><a href="/p">Paris</a></div></table>': ["Paris"],
 }
 
 
@@ -46,6 +75,76 @@ def test_layouts(layout):
     assert main_text(f"<title>Site, name</title>{LAYOUTS[layout]}") == "\n".join(LINES)
 
 
+@pytest.mark.parametrize("part", PARTS)
+def test_no_part_of_an_article_is_lost_to_a_name_or_a_link(part):
+    assert main_text(f"<article>{part}{BODY}</article>") == "\n".join([*PARTS[part], *LINES])
+
+
+def test_a_page_of_furniture_alone_has_no_text():
+    html = f"<div class=cookie-bar>{NOISE}</div><form>Log in</form><div id=comments>{NOISE * 9}"
+    assert main_text(html) == ""
+
+
+PARAGRAPH = st.tuples(st.sampled_from(["x", "one, two", LINES[0], LINES[1] * 3]), st.booleans())
+CLASS = st.sampled_from(["", "", "", "content", "search-trees", "sidebar", "comments"])
+TREES = st.recursive(PARAGRAPH, lambda below: st.tuples(CLASS, st.lists(below, max_size=4)))
+
+
+def plain_scores(tree):
+    """The score of every div in a tree of classes and of paragraphs that may be links."""
+
+    def walk(node, above=()):
+        yield node, above
+        for child in node[1] if isinstance(node[1], list) else ():
+            yield from walk(child, (*above, node))
+
+    def paragraphs(node, sound=False):
+        for (text, linked), above in walk(node):
+            suspected = any(name in ("sidebar", "comments") for name, _ in above[1:])
+            if isinstance(linked, bool) and not (sound and suspected):
+                yield text, linked, above
+
+    def points(text):
+        return min(len(text) / 25, 1) + text.count(",") + len(text) / 100
+
+    def prose(node, sound=False):
+        return sum(points(text) for text, *_ in paragraphs(node, sound))
+
+    def weight(node):
+        if node[0] != "sidebar":
+            return {"search-trees": 0.5, "comments": 0}.get(node[0], 1)
+        if any(inner[0] == "content" and prose(inner) for inner, _ in walk(node)):
+            return 0.25
+        clear = (n for n, above in walk(tree) if {"sidebar", "comments"}.isdisjoint(dict(above)))
+        outranked = any(n[0] == "content" and prose(n, sound=True) >= 2 for n in clear)
+        return 0 if prose(node) < 8 else 0.05 if outranked else 0.25
+
+    for node, above in walk(tree):
+        if isinstance(node[1], list):
+            shares = dict(enumerate([1, 1 / 2, 1 / 6, 1 / 9, 1 / 12], 1))
+            earned = sum(
+                points(text) * shares.get(len(path), 0) * prod(map(weight, above + path))
+                for text, _, path in paragraphs(node)
+            )
+            sizes = [(len(text), linked) for text, linked, _ in paragraphs(node, sound=True)]
+            density = sum(n for n, linked in sizes if linked) / (sum(n for n, _ in sizes) or 1)
+            yield earned * (1 - density) * (2 if node[0] == "content" else 1)
+
+
+@settings(database=None, deadline=None, max_examples=300)
+@given(st.lists(TREES, max_size=4))
+def test_scores_equal_a_plain_recursion_on_random_trees(children):
+    def markup(node):
+        text, inside = node
+        if isinstance(inside, list):
+            return f'<div class="{text}">{"".join(map(markup, inside))}</div>'
+        return f"<p><a href=x>{text}</a></p>" if inside else f"<p>{text}</p>"
+
+    tree = ("", children)
+    found = [score(each) for each in scored_page(markup(tree)).elements if each.tag == "div"]
+    assert found == pytest.approx(list(plain_scores(tree)))
+
+
 def test_blocks_keep_their_order_and_short_lines():
     html = """<article><h1>A &amp; B</h1><p>one\n\t <b>t<i>w</b>o <a href=x>three</a>&#33;
         <ul><li>first<li>second</ul>loose &lt;text&gt;<p>&nbsp;<h2>End</article>"""

@@ -65,7 +65,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, storing equal payloads once, and index what is read back."""
     path = scratch_path(spark, "archives")
     write_archives(read_table(spark, data_dir, "pages"), path)
-    return resolve_revisits(read_archives(spark, path))
+    return resolve_revisits(read_archives(spark, path, payloads=False))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,10 +31,15 @@ def located(path: str, use_mmap: bool = False) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
 
 
+def opened(path: str, use_mmap: bool = False) -> pa.NativeFile:
+    """A file for reading, at any position."""
+    system, location = located(path, use_mmap)
+    return system.open_input_file(location)
+
+
 def mapped(path: str, dtype: str) -> np.ndarray:
     """A flat file of numbers, mapped into memory; one that is not mounted has to be fetched."""
-    system, location = located(path, use_mmap=True)
-    with system.open_input_file(location) as file:
+    with opened(path, use_mmap=True) as file:
         return np.frombuffer(file.read_buffer(), dtype)
 
 

@@ -2,15 +2,16 @@
 
 A long response is stored as a first segment and continuation records, which may lie in any file
 and any order. The reader groups them by origin, orders them by number, verifies the total length
-and decodes the chunked transfer framing. Only segments are shuffled; whole records are decoded
-where they are read. Files go through Spark's own reader and writer, so any file system will do,
-no file is ever held in memory, and a failed task leaves nothing behind.
+and decodes the chunked transfer framing. Each file is inflated once. Only segments are shuffled;
+whole records are decoded where they are read. Files go through Spark's own writer, so any file
+system will do and a failed task leaves nothing behind.
 """
 
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
+from io import BytesIO
 from itertools import groupby
 from operator import itemgetter
 from uuid import NAMESPACE_URL, uuid5
@@ -18,28 +19,38 @@ from uuid import NAMESPACE_URL, uuid5
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import map_rows
+from ledgerloom.llm.batches import map_rows, small_batches
 from ledgerloom.llm.corpus import or_empty
+from ledgerloom.llm.task_files import is_mounted, opened
 from ledgerloom.llm.warc_format import (
-    RECORD_MARK,
+    DAMAGE,
     Damaged,
     Record,
     decode_records,
     decode_response,
     encode_record,
     encode_response,
+    inflate,
     payload_digest,
 )
 from ledgerloom.operators.joins import broadcast_if_small, join_skewed
 from ledgerloom.scratch import materialize
-from ledgerloom.sources.folders import name_parts
+from ledgerloom.sources.folders import absolute, name_parts
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _LARGEST_SEGMENT = 15 * 2**20
+_HEAD_BYTES = 2**10
 
-_SEGMENTS = "origin string, number long, fields map<string, string>, block binary"
-_CAPTURES = """page_id long, url string, record_type string, record_id string, refers_to_id string,
-    payload binary, payload_bytes long, payload_digest string, segments long, damage string"""
+# The field in which a record carries the path of its file. No header can name it.
+_ARCHIVE = ":archive"
+
+_SEGMENT = "origin string, number long, fields map<string,string>, block binary"
+_CAPTURE = (
+    "page_id long, url string, record_type string, record_id string, refers_to_id string, "
+    "payload binary, payload_bytes long, payload_digest string, segments long, damage string, "
+    "archive string"
+)
+_NO_SEGMENT, _NO_CAPTURE = ((None,) * len(each.split(", ")) for each in (_SEGMENT, _CAPTURE))
 
 
 def write_archives(
@@ -50,12 +61,14 @@ def write_archives(
     min_revisit_bytes: int = 0,
     segment_bytes: int = 16 * 2**10,
     chunk_bytes: int = 4 * 2**10,
+    file_bytes: int = 2**28,
 ) -> None:
     """Archive ``pages`` (``page_id``, ``url``, ``html``) as .warc.gz files in a new folder.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id, and
     then url, is a response and the others revisit it. A response longer than ``segment_bytes`` is
-    segmented. Every record is a gzip member of its own, dated ``captured_at`` or now.
+    segmented. Every record is a gzip member of its own, dated ``captured_at`` or now. A file takes
+    only as many records as could come to ``file_bytes``.
 
     Null html is an empty payload. A null id or url leaves out its header field, and a null id loses
     to any other. Repeated rows give repeated records. An empty table gives no records; other
@@ -78,28 +91,42 @@ def write_archives(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     encode = partial(_members, date=date, segment_bytes=segment_bytes, chunk_bytes=chunk_bytes)
     members = map_rows(marked, encode, "member binary")
-    members.select(F.col("member").cast("string")).write.text(path, "none", lineSep="\0")
+    most = file_bytes // (segment_bytes + _HEAD_BYTES) + 1
+    writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", most)
+    writer.text(path, "none", lineSep="\0")
     name_parts(pages.sparkSession, path, ".warc.gz")
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, *, payloads: bool = True, streamed: bool | None = None
+) -> DataFrame:
     """A row for every response and revisit in the .warc.gz files at ``path``.
 
     Returns ``page_id``, ``url``, ``record_type``, ``record_id``, ``refers_to_id``, ``payload``,
-    ``payload_bytes``, ``payload_digest``, the number of ``segments``, and ``damage``. A revisit has
-    no payload; see ``resolve_revisits``. A record that is cut short, lacks a segment, or fails its
-    stated length, framing or digest has none either, and ``damage`` says why. A repeated record
-    gives a repeated row. Records of other types are skipped.
+    ``payload_bytes``, ``payload_digest``, the number of ``segments``, ``damage``, and the
+    ``archive`` in which it starts or is damaged. A revisit has no payload; see
+    ``resolve_revisits``. A repeated record gives a repeated row, and other types are skipped.
+    Without ``payloads``, each is still restored and verified but not kept.
+
+    A record that is cut short, lacks a segment, or fails its stated length, framing or digest has
+    no payload, and ``damage`` says why. A truncated file or a broken gzip member gives such a row
+    too, with as much of the header as was left, and the records around it are read as usual.
+
+    If ``streamed``, tasks open the files themselves (see ``task_files``) and hold a record at a
+    time; that is the default on a mounted file system. Otherwise Spark hands over each file whole.
     """
-    pieces = (
-        spark.read.option("pathGlobFilter", "*.warc.gz")
-        .text(path, lineSep=RECORD_MARK.decode())
-        .select("_metadata.file_path", F.col("value").cast("binary"))
-    )
-    segments = map_rows(pieces, _segments, _SEGMENTS)
-    in_order = segments.repartition("origin").sortWithinPartitions("origin", "number")
-    whole = map_rows(pieces, _whole_captures, _CAPTURES)
-    return whole.union(map_rows(in_order, _reassembled_captures, _CAPTURES))
+    streamed = is_mounted(absolute(spark, path)) if streamed is None else streamed
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
+    files = files.select("path", F.lit(None).cast("binary") if streamed else "content")
+    with small_batches(spark):
+        decode = partial(_captures_and_segments, payloads=payloads)
+        decoded = materialize(map_rows(files, decode, f"{_CAPTURE}, {_SEGMENT}"))
+    of_capture = decoded.columns[: len(_NO_CAPTURE)]
+    segments = decoded.where("record_type IS NULL").drop(*of_capture).repartition("origin")
+    # Of the copies of a segment, a sound one comes first.
+    in_order = segments.sortWithinPartitions("origin", "number", F.col("fields")[DAMAGE])
+    reassembled = map_rows(in_order, partial(_reassembled_captures, payloads=payloads), _CAPTURE)
+    return decoded.where("record_type IS NOT NULL").select(of_capture).union(reassembled)
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
@@ -109,13 +136,13 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     nulls there, and its own ``damage`` says so.
     """
     index = materialize(captures.drop("payload"))
-    responses = index.where("record_type = 'response'")
+    responses = index.where("record_type <> 'revisit'")
     originals = responses.where("damage IS NULL AND record_id IS NOT NULL").selectExpr(
         "record_id AS refers_to_id", "page_id AS refers_to", "payload_bytes", "payload_digest"
     )
     revisits = index.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
     resolved = join_skewed(revisits, originals.distinct(), ["refers_to_id"], "left").withColumn(
-        "damage", F.expr("if(payload_digest IS NULL, 'no sound response', damage)")
+        "damage", F.expr("coalesce(damage, if(payload_digest IS NULL, 'no sound response', NULL))")
     )
     return responses.unionByName(resolved, allowMissingColumns=True).select(
         *("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"),
@@ -175,39 +202,35 @@ def _segmented(fields: dict, block: bytes, segment_bytes: int) -> Iterator[bytes
         yield encode_record(continuation, block[start:end])
 
 
-def _records(pieces: Iterable[tuple]) -> Iterator[Record]:
-    for _, of_file in groupby(pieces, itemgetter(0)):
-        yield from decode_records(piece for _, piece in of_file)
-
-
-def _whole_captures(pieces: Iterable[tuple]) -> Iterator[tuple]:
-    for record in _records(pieces):
-        if "warc-segment-number" not in record.fields:
-            yield from _captures([record])
-
-
-def _segments(pieces: Iterable[tuple]) -> Iterator[tuple]:
-    for record in _records(pieces):
-        fields = record.fields
-        if "warc-segment-number" in fields:
-            origin = fields.get("warc-segment-origin-id") or fields.get("warc-record-id")
-            yield origin, record.number("warc-segment-number"), list(fields.items()), record.block
+def _captures_and_segments(files: Iterable[tuple], payloads: bool) -> Iterator[tuple]:
+    for path, content in files:
+        with opened(path) if content is None else BytesIO(content) as file:
+            for record in decode_records(inflate(file)):
+                fields = record.fields
+                fields[_ARCHIVE] = path
+                if "warc-segment-number" in fields:
+                    origin = fields.get("warc-segment-origin-id") or fields.get("warc-record-id")
+                    number = record.number("warc-segment-number")
+                    yield *_NO_CAPTURE, origin, number, list(fields.items()), record.block
+                else:
+                    yield from (row + _NO_SEGMENT for row in _captures([record], payloads))
 
 
-def _reassembled_captures(segments: Iterable[tuple]) -> Iterator[tuple]:
+def _reassembled_captures(segments: Iterable[tuple], payloads: bool) -> Iterator[tuple]:
     for _, of_origin in groupby(segments, itemgetter(0)):
         distinct, copies = {}, 0
         for _, number, fields, block in of_origin:
             distinct.setdefault(number, Record(dict(fields), block))
             copies += number == 1
-        yield from _captures(list(distinct.values()), copies or 1)
+        yield from _captures(list(distinct.values()), payloads, copies or 1)
 
 
-def _captures(segments: list[Record], copies: int = 1) -> Iterator[tuple]:
+def _captures(segments: list[Record], payloads: bool, copies: int = 1) -> Iterator[tuple]:
     """The row of one record, given its segments in order; nothing for types that are skipped."""
     first = segments[0]
+    telling = next((segment for segment in segments if DAMAGE in segment.fields), first).fields
     kind = first.fields.get("warc-type", "response").replace("continuation", "response")
-    if kind not in ("response", "revisit"):
+    if kind not in ("response", "revisit") and DAMAGE not in telling:
         return
     content, damage = (None, None, None), None
     try:
@@ -218,18 +241,19 @@ def _captures(segments: list[Record], copies: int = 1) -> Iterator[tuple]:
             algorithm, _, stated = first.fields.get("warc-payload-digest", "").partition(":")
             if algorithm == "sha1" and len(stated) == len(digest) and stated.upper() != digest:
                 raise Damaged("wrong payload digest")
-            content = payload, len(payload), digest
+            content = payload if payloads else None, len(payload), digest
     except Damaged as reason:
         damage = str(reason)
     ids = map(first.fields.get, ("warc-record-id", "warc-refers-to"))
     heading = first.number("page-id"), first.fields.get("warc-target-uri"), kind, *ids
     for _ in range(copies):
-        yield *heading, *content, len(segments), damage
+        yield *heading, *content, len(segments), damage, telling[_ARCHIVE]
 
 
 def _verified_block(segments: list[Record]) -> bytes:
-    if any(segment.number("content-length") != len(segment.block) for segment in segments):
-        raise Damaged("record cut short")
+    for segment in segments:
+        if DAMAGE in segment.fields or segment.number("content-length") != len(segment.block):
+            raise Damaged(segment.fields.get(DAMAGE, "no valid length"))
     block = b"".join(segment.block for segment in segments)
     if "warc-segment-number" in segments[0].fields:
         numbers = [segment.number("warc-segment-number") for segment in segments]

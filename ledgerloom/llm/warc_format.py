@@ -1,15 +1,25 @@
-"""The bytes of WARC 1.1 records, and of the chunked HTTP responses inside them."""
+"""The bytes of WARC 1.1 records, the gzip members around them and the HTTP responses inside."""
 
 import re
+import zlib
 from base64 import b32encode
 from collections.abc import Iterable, Iterator, Mapping
 from hashlib import sha1
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 # Every record starts with this mark and the last digit of its version.
 RECORD_MARK = b"WARC/1."
 
+# The field that says why a record is incomplete. No header can name it.
+DAMAGE = ":damage"
+
+_MEMBER_MARK = b"\x1f\x8b\x08"
+_READ_BYTES = 2**14
+
+# A member's content is held back until its checksum has passed, unless there is more than this.
+_HELD_BYTES = 2**24
+
 _LINE_END = b"\r\n"
 _BLANK_LINE = b"\r\n\r\n"
 _HTTP_HEAD = (
@@ -54,25 +64,49 @@ def encode_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return b"".join((head.encode(), _BLANK_LINE, block, _BLANK_LINE))
 
 
-def decode_records(pieces: Iterable[bytes]) -> Iterator[Record]:
-    """The records of a file that has been split at every ``RECORD_MARK``.
+def inflate(file: BinaryIO) -> Iterator[bytes | Damaged]:
+    """The content of a series of gzip members in pieces, with a ``Damaged`` where some is lost.
 
-    The mark can also occur inside a record, so pieces are joined until the stated length is there.
-    Where the file ends before that, the record comes out short.
+    After a broken member, reading goes on at the next sound one.
     """
-    pieces = iter(pieces)
-    for piece in filter(None, pieces):
-        while _BLANK_LINE not in piece and (more := next(pieces, None)) is not None:
-            piece += RECORD_MARK + more
-        head, _, rest = piece.partition(_BLANK_LINE)
-        named = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
-        fields = {name.lower(): value.strip(" \t") for name, _, value in named}
-        length = Record(fields, rest).number("content-length") or 0
-        parts, size = [rest], len(rest)
-        while size < length and (more := next(pieces, None)) is not None:
-            parts.append(more)
-            size += len(RECORD_MARK) + len(more)
-        yield Record(fields, RECORD_MARK.join(parts)[:length])
+    data, lost = b"", False
+    while data := data or file.read(_READ_BYTES):
+        start, member, held = file.tell() - len(data), zlib.decompressobj(31), bytearray()
+        reason = "archive cut short"
+        try:
+            while not member.eof and (data := data or file.read(_READ_BYTES)):
+                if len(held) > _HELD_BYTES:
+                    yield bytes(held)
+                    held, lost = bytearray(), False
+                held += member.decompress(data)
+                data = member.unused_data
+        except zlib.error:
+            held, reason = b"", "broken gzip member"
+        if member.eof or not lost:
+            yield bytes(held)
+        if not member.eof:
+            if not lost:
+                yield Damaged(reason)
+            data = _from_next_member(file, start + 1)
+        lost = not member.eof
+
+
+def decode_records(pieces: Iterable[bytes | Damaged]) -> Iterator[Record]:
+    """The records in the content of a file. Each loss gives one more, with the field ``DAMAGE``.
+
+    That one has those fields of the interrupted record that had been read, if any.
+    """
+    pending = bytearray()
+    for piece in pieces:
+        if isinstance(piece, Damaged):
+            yield _remnant(pending, str(piece))
+            pending.clear()
+        else:
+            pending += piece
+            while record := _take_record(pending):
+                yield record
+    if pending.strip():
+        yield _remnant(pending, "record cut short")
 
 
 def encode_response(payload: bytes, chunk_bytes: int) -> bytes:
@@ -99,3 +133,39 @@ def decode_response(response: bytes) -> bytes:
         chunks.append(body[line.end() : end])
         at = end + len(_LINE_END)
     raise Damaged("broken chunk framing")
+
+
+def _from_next_member(file: BinaryIO, position: int) -> bytes:
+    """What follows from the next place that looks like the start of a member; empty at the end."""
+    file.seek(position)
+    data = b""
+    while more := file.read(_READ_BYTES):
+        data = data[-len(_MEMBER_MARK) :] + more
+        if (found := data.find(_MEMBER_MARK)) >= 0:
+            return data[found:]
+    return b""
+
+
+def _fields(head: bytes) -> dict[str, str]:
+    named = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    return {name.lower(): value.strip(" \t") for name, _, value in named}
+
+
+def _take_record(pending: bytearray) -> Record | None:
+    """Remove the first record if all of it is there."""
+    start = pending.find(RECORD_MARK)
+    del pending[: start if start >= 0 else -len(RECORD_MARK)]
+    if start < 0 or (head_end := pending.find(_BLANK_LINE)) < 0:
+        return None
+    record, start = Record(_fields(pending[:head_end]), b""), head_end + len(_BLANK_LINE)
+    if (end := start + max(record.number("content-length") or 0, 0)) > len(pending):
+        return None
+    block = bytes(pending[start:end])
+    del pending[:end]
+    return record._replace(block=block)
+
+
+def _remnant(pending: bytearray, reason: str) -> Record:
+    head, complete, _ = pending.partition(_BLANK_LINE)
+    whole_lines = head if complete else head.rpartition(_LINE_END)[0]
+    return Record({**_fields(whole_lines), DAMAGE: reason}, b"")

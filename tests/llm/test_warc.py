@@ -5,12 +5,22 @@ import zlib
 from base64 import b32encode
 from collections import Counter
 from hashlib import sha1
+from io import BytesIO
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.llm import plans, warc_format
+from ledgerloom.llm.corpus import read_table
 from ledgerloom.llm.warc import read_archives, resolve_revisits, write_archives
-from ledgerloom.llm.warc_format import Damaged, decode_response
+from ledgerloom.llm.warc_format import (
+    DAMAGE,
+    Damaged,
+    decode_records,
+    decode_response,
+    encode_record,
+    inflate,
+)
 from ledgerloom.operators import joins
 from tests.llm.support import table, with_clashing_columns
 from tests.support import assert_rows, bag
@@ -113,6 +123,49 @@ def test_segments_are_found_in_any_file_and_damage_is_reported(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("streamed", [True, False])
+def test_a_truncated_archive_gives_its_sound_records_and_a_damage_row(spark, tmp_path, streamed):
+    pages = table(spark, PAGES, [(1, "a", "first"), (2, "b", LONG), (3, "c", LONG[:9000])])
+    write_archives(pages.coalesce(1), str(tmp_path / "out"))
+    (archive,) = (tmp_path / "out").glob("*.warc.gz")
+    copy = tmp_path / "cut short.warc.gz"
+    copy.write_bytes(archive.read_bytes()[:-100])
+    captures = read_archives(spark, str(copy), streamed=streamed)
+    # The file has had its one reading by now.
+    copy.write_bytes(b"")
+    expected = [(1, 5, None), (2, len(LONG), None), (3, None, "archive cut short")]
+    assert_rows(captures.select("page_id", "payload_bytes", "damage"), expected)
+    assert bag(captures.select("archive")) == {(f"file:{copy}",): 3}
+
+
+def test_a_cut_or_a_wrong_byte_anywhere_costs_one_member_and_is_reported(monkeypatch):
+    def read(data):
+        records = list(decode_records(inflate(BytesIO(data))))
+        sound = [record.block for record in records if DAMAGE not in record.fields]
+        return sound, len(records) - len(sound)
+
+    monkeypatch.setattr(warc_format, "_READ_BYTES", 37)
+    blocks = [LONG[n : n + 200].encode() for n in range(3)]
+    first, second, third = (gzip.compress(encode_record({}, block), mtime=0) for block in blocks)
+    assert read(first + second + third) == (blocks, 0)
+    for at in range(1, len(second)):
+        assert read(first + second[:at]) in [(blocks[:1], 1), (blocks[:2], 1)]
+        flipped = second[:at] + bytes([second[at] ^ 0xFF]) + second[at + 1 :]
+        # No checksum covers a member's time and system, which bear on nothing.
+        assert read(first + flipped + third) == ((blocks, 0) if 4 <= at < 10 else (blocks[::2], 1))
+
+
+def test_the_delivered_pages_against_a_dictionary(spark, small_dir):
+    pages = read_table(spark, small_dir, "pages").orderBy("page_id").collect()
+    last = {page.html or "": page.page_id for page in pages}
+    expected = [
+        (p.page_id, *summary(p.html), *(["response"] if to == p.page_id else ["revisit", to]))
+        for p in pages
+        for to in [last[p.html or ""]]
+    ]
+    assert_rows(plans.archived_pages(spark, small_dir).drop("url", "segments"), expected)
+
+
 @pytest.mark.parametrize(
     "body", [b"", b"3\r\nab\r\n0\r\n\r\n", b"2\r\nab\r\n", b"-1\r\n", b"g\r\n"]
 )

@@ -1,52 +1,59 @@
 """Near-duplicate vectors through a pivot-permutation index.
 
-A vector is described by its nearest reference points, the pivots, in order. It is posted in the
-inverted lists of the first few. Two vectors in a list are candidates if their descriptions share
-enough pivots, and only candidates are verified by their cosine. So no link is false; a true link
-can be missed, and the tests measure how rarely.
+A vector is described by its nearest reference points, the pivots, in order; ``pivots`` fits them to
+the data. It is posted in the inverted lists of the first few. Two vectors in a list are candidates
+if their descriptions share enough pivots, and only candidates are verified by their cosine. So no
+link is false; a true link can be missed, and the tests measure how rarely. The lists carry
+descriptions alone, and a vector follows only to where it has a candidate.
 
 Three things keep the work from growing with the square of a list, and none loses a candidate. Equal
-vectors are indexed once. Vectors within half the linking angle of a pivot, its *core*, all link
-with each other, so they are counted and never compared. And a very long list is divided by a second
-pivot. What remains is compared in blocks, and a task returns counts and a forest, never pairs.
+vectors are indexed once. The vectors in the core of a crowd all link with each other, so they are
+counted and never compared. And a very long list is divided by a second pivot. What remains is
+compared in blocks, and a task returns counts and a forest, never pairs.
 """
 
 from collections.abc import Iterator
-from math import acos, cos, isqrt
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.batches import Shared
 from ledgerloom.llm.components import connected_components, unite
+from ledgerloom.llm.pivots import (
+    SCORES_AT_ONCE,
+    Pivots,
+    fit_pivots,
+    nearest_first,
+    scaled,
+    shared_pivots,
+    units_of,
+)
 from ledgerloom.operators.joins import broadcast_if_small, join_skewed
 from ledgerloom.scratch import Scratch, materialize
 
-_SCORES_AT_ONCE = 2**21
-
-# A core is this much tighter in cosine than it could be, which outweighs all rounding.
-_CORE_MARGIN = 1e-9
-
 _USABLE = """exists(vector, x -> x <> 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('infinity'))"""
 
+# A list, and two of its blocks that meet in one task.
+_LIST = ("pivot", "second", "width")
+_MEETING = (*_LIST, "low", "high")
+
 
 class PivotIndex(NamedTuple):
-    """The shape of the index.
+    """The aims and bounds of the index.
 
-    A description has ``described`` pivots, of which the first ``posted`` list the vector, and
-    candidates share at least ``min_shared``. Pivots come from a sample, chosen by hash, that grows
-    with the square root of the table up to ``max_pivots`` vectors; nothing else is collected. A
-    list above ``longest_list`` is divided, and a task compares two blocks of about ``block_size``
-    vectors; those two do not change the result.
+    It is shaped to find the share ``recall`` of links that lie right at the threshold. Pivots come
+    from a sample, chosen by hash, that grows with the square root of the table up to ``max_pivots``
+    vectors; nothing else is collected. A list above ``longest_list`` is divided, and a task
+    compares two blocks of about ``block_size`` vectors; those two do not change the result.
     """
 
-    described: int = 16
-    posted: int = 8
-    min_shared: int = 4
+    recall: float = 0.99
     max_pivots: int = 2**14
     longest_list: int = 2**15
     block_size: int = 1024
@@ -64,31 +71,22 @@ def embedding_duplicates(
     and so do vectors of different lengths. Repeated rows link with each other. A null id names a
     group only if it has no other. An empty table gives no rows; other columns are ignored.
     """
-    if not 0 < min_cosine < 1 or min(index) < 1:
-        raise ValueError("min_cosine must lie between 0 and 1, and sizes be positive")
     rows = embeddings.selectExpr("vec_id", "embedding AS vector")
     with Scratch(embeddings.sparkSession) as scratch:
-        distinct, count = scratch.save_counted(
-            rows.where(_USABLE)
-            .groupBy("vector")
-            .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-            .withColumn("node", F.monotonically_increasing_id())
-        )
-        pivots = _pivots(_sample(distinct, count, index.max_pivots), min_cosine)
-        length = min(index.described, len(pivots))
-        index = index._replace(described=length, min_shared=min(index.min_shared, length))
-        described = scratch.save(_described(distinct, pivots, length, min_cosine))
-        pairs = _block_pairs(_postings(described, index), index.block_size, scratch)
-        verified = pairs.applyInArrow(
-            lambda blocks: _verify_blocks(blocks, min_cosine, index),
+        described, pivots = _indexed(rows, min_cosine, index, scratch)
+        wanted = scratch.save(_with_candidates(described, pivots, index, scratch))
+        fetched = described.join(broadcast_if_small(wanted), ["node", "width"])
+        verified = fetched.groupBy(*_MEETING).applyInArrow(
+            lambda blocks: _verify_blocks(blocks, min_cosine, pivots.value),
             "node long, parent long, links long",
         )
         found = scratch.save(verified.union(_links_in_cores(described)))
         roots = connected_components(found.select("node", "parent"), scratch)
         totals = found.groupBy("node").agg(F.sum("links").alias("links"))
         nodes = materialize(
-            distinct.join(totals, "node", "left")
-            .join(roots, "node", "left")
+            described.select("node", "vector", "first_id", "copies")
+            .join(broadcast_if_small(totals, bounded_by=found), "node", "left")
+            .join(broadcast_if_small(roots, bounded_by=found), "node", "left")
             .withColumn("root", F.coalesce("root", "node"))
         )
     names = nodes.groupBy("root").agg(F.min("first_id").alias("smallest"))
@@ -103,59 +101,60 @@ def embedding_duplicates(
     )
 
 
-def _pivot_spacing(min_cosine: float) -> float:
-    """The least angle between pivots: twice the linking angle, unless that leaves room for few."""
-    return min(2 * acos(min_cosine), acos(min_cosine / 2))
+def count_candidates(
+    embeddings: DataFrame, min_cosine: float = 0.9, index: PivotIndex = PivotIndex()
+) -> int:
+    """How many pairs of distinct vectors ``embedding_duplicates`` would verify."""
+    rows = embeddings.selectExpr("vec_id", "embedding AS vector")
+    with Scratch(embeddings.sparkSession) as scratch:
+        wanted = _with_candidates(*_indexed(rows, min_cosine, index, scratch), index, scratch)
+        return (wanted.agg(F.sum("candidates")).first()[0] or 0) // 2
+
+
+def _indexed(
+    rows: DataFrame, min_cosine: float, index: PivotIndex, scratch: Scratch
+) -> tuple[DataFrame, Shared[Pivots]]:
+    """Every distinct usable vector as a ``node`` with its description, and the pivots."""
+    if not (0 < min_cosine < 1 and min(index) > 0 and index.recall <= 1):
+        raise ValueError("min_cosine and recall must lie between 0 and 1, and sizes be positive")
+    if index.max_pivots > 2**15:
+        raise ValueError("pivots are numbered in 15 bits")
+    distinct, count = scratch.save_counted(
+        rows.where(_USABLE)
+        .groupBy("vector")
+        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    sample = _sample(distinct, count, index.max_pivots)
+    pivots = Shared(rows.sparkSession, fit_pivots(sample, count, min_cosine, index.recall))
+    return scratch.save(_described(distinct, pivots)), pivots
 
 
 def _sample(distinct: DataFrame, count: int, most: int) -> np.ndarray:
     """The vectors with the lowest hashes. Tasks first drop those that are far too high."""
-    size = min(8 * isqrt(count) + 1, most)
+    size = min(12 * isqrt(count) + 1, most)
     lot = F.pmod(F.xxhash64("vector"), F.lit(max(count, 1)))
     near = distinct.select("vector").where(lot < 2 * size)
     return near.orderBy(lot, "vector").limit(size).toArrow()["vector"].to_numpy()
 
 
-def _pivots(vectors: np.ndarray, min_cosine: float) -> np.ndarray:
-    """Well-spaced unit vectors from a sample, those in the densest places first.
-
-    Pivots that are near copies of each other would be ranked at random by the vectors around them.
-    """
-    units = np.zeros((len(vectors), max(map(len, vectors), default=0)))
-    for unit, vector in zip(units, vectors, strict=True):
-        unit[: len(vector)] = _units(vector[None])
-    parts = np.array_split(units, len(units) ** 2 // _SCORES_AT_ONCE + 1)
-    density = np.concatenate([(part @ units.T - min_cosine).clip(0).sum(axis=1) for part in parts])
-    chosen, count, too_close = np.empty_like(units), 0, cos(_pivot_spacing(min_cosine))
-    for unit in units[np.argsort(-density.round(6), kind="stable")]:
-        if (chosen[:count] @ unit < too_close).all():
-            chosen[count], count = unit, count + 1
-    return chosen[:count]
-
-
-def _described(
-    distinct: DataFrame, pivots: np.ndarray, length: int, min_cosine: float
-) -> DataFrame:
+def _described(distinct: DataFrame, shared: Shared[Pivots]) -> DataFrame:
     """Each vector with its ``nearest`` pivots, the closest first, and the ``core`` it is in."""
-    # Cores this narrow link within themselves, and never with each other.
-    in_core = cos((_pivot_spacing(min_cosine) - acos(min_cosine)) / 2) + _CORE_MARGIN
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pivots = shared.value
+        step = SCORES_AT_ONCE // (len(pivots.directions) + len(pivots.core_centres)) + 1
         for batch in batches:
             for width in batch["width"].unique().to_pylist():
-                alike = batch.filter(pc.field("width") == width)
-                for part in pa.table(alike).to_batches(_SCORES_AT_ONCE // len(pivots) + 1):
-                    units = _units(_matrix(part["vector"]))[:, : pivots.shape[1]]
-                    cosines = units @ pivots[:, :width].T
-                    nearest = cosines.argpartition(-length)[:, -length:]
-                    cosines = np.take_along_axis(cosines, nearest, 1)
-                    nearest = np.take_along_axis(nearest, np.argsort(-cosines), 1)
-                    core = pa.array(nearest[:, 0], mask=cosines.max(axis=1) < in_core)
+                for part in pa.table(batch.filter(pc.field("width") == width)).to_batches(step):
+                    units = units_of(_matrix(part["vector"]))
+                    nearest = np.int16(nearest_first(pivots.scores(units), pivots.described))
+                    cores = pivots.cores(units)
                     part = part.append_column("nearest", pa.array(list(nearest)))
-                    yield part.append_column("core", core)
+                    yield part.append_column("core", pa.array(cores, mask=cores == 0))
 
-    vectors = distinct.selectExpr("node", "copies", "vector", "size(vector) AS width")
-    added = "CAST(NULL AS array<long>) AS nearest", "bigint(NULL) AS core"
+    vectors = distinct.withColumn("width", F.size("vector"))
+    added = "CAST(NULL AS array<smallint>) AS nearest", "bigint(NULL) AS core"
     return vectors.mapInArrow(describe, vectors.selectExpr("*", *added).schema)
 
 
@@ -168,33 +167,50 @@ def _links_in_cores(described: DataFrame) -> DataFrame:
     return linked.selectExpr("node", "parent", "rows - copies AS links")
 
 
-def _postings(described: DataFrame, index: PivotIndex) -> DataFrame:
+def _with_candidates(
+    described: DataFrame, pivots: Shared[Pivots], index: PivotIndex, scratch: Scratch
+) -> DataFrame:
+    """Each node once for every meeting of blocks in which it has ``candidates``."""
+    postings = _postings(described.select("node", "width", "nearest", "core"), pivots.value, index)
+    met, kept = _block_pairs(postings, index.block_size, scratch), [*_MEETING, "block", "node"]
+
+    def screen(blocks: pa.Table) -> pa.Table:
+        left, right, candidates = _candidates(blocks, pivots.value)
+        counts = np.zeros(len(blocks), np.int64)
+        counts[left] += candidates.sum(axis=1)
+        counts[right] += candidates.sum(axis=0)
+        return blocks.select(kept).append_column("candidates", [counts]).filter(counts > 0)
+
+    schema = met.selectExpr(*kept, "0L AS candidates").schema
+    return met.groupBy(*_MEETING).applyInArrow(screen, schema)
+
+
+def _postings(described: DataFrame, pivots: Pivots, index: PivotIndex) -> DataFrame:
     """The inverted lists by ``pivot``. In a long one, a vector is also filed by ``second`` pivots.
 
     Candidates share several pivots besides the list's own, and the lowest-numbered of those cannot
     be among a description's last few. Filing under all the others therefore keeps them together.
     """
-    postings = described.withColumn("pivot", F.explode(F.slice("nearest", 1, index.posted)))
-    is_long = f"count > {index.longest_list} AND {index.min_shared} > 1"
+    postings = described.withColumn("pivot", F.explode(F.slice("nearest", 1, pivots.posted)))
+    is_long = f"count > {index.longest_list} AND {pivots.min_shared} > 1"
     # At most one row for each pivot.
     long_lists = F.broadcast(postings.groupBy("pivot").count().where(is_long))
-    filed = index.described - index.min_shared + 1
+    filed = pivots.described - pivots.min_shared + 1
     seconds = f"nvl2(count, slice(sort_array(array_remove(nearest, pivot)), 1, {filed}), array(-1))"
     return postings.join(long_lists, "pivot", "left").selectExpr(
         *postings.columns, f"explode({seconds}) AS second"
     )
 
 
-def _block_pairs(postings: DataFrame, block_size: int, scratch: Scratch) -> GroupedData:
-    """Group the lists so that two blocks of a list meet once, unless both hold only cores."""
-    keys = ["pivot", "second", "width"]
+def _block_pairs(postings: DataFrame, block_size: int, scratch: Scratch) -> DataFrame:
+    """Copy the postings so that two blocks of a list meet once, unless both hold only cores."""
     layouts = scratch.save(
-        postings.groupBy(*keys)
+        postings.groupBy(*_LIST)
         .agg(F.count("*").alias("rows"), F.count("core").alias("in_cores"))
         .where(f"rows > {block_size}")
         .withColumn("apart", F.expr(f"if(in_cores > {block_size}, in_cores, 0)"))
         .selectExpr(
-            *keys,
+            *_LIST,
             f"greatest(ceil((rows - apart) / {block_size}), 1) AS mixed_blocks",
             f"ceil(apart / {block_size}) AS core_blocks",
         )
@@ -203,38 +219,47 @@ def _block_pairs(postings: DataFrame, block_size: int, scratch: Scratch) -> Grou
                   mixed_blocks + pmod(xxhash64(node), core_blocks))"""
     partners = "sequence(0, mixed_blocks + if(block < mixed_blocks, core_blocks, 0) - 1)"
     return (
-        join_skewed(postings, broadcast_if_small(layouts), keys, "left")
+        join_skewed(postings, broadcast_if_small(layouts), _LIST, "left")
         .fillna({"mixed_blocks": 1, "core_blocks": 0})
         .withColumn("block", F.expr(block))
         .withColumn("partner", F.expr(f"explode({partners})"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .drop("partner", "mixed_blocks", "core_blocks")
-        .groupBy(*keys, "low", "high")
     )
 
 
-def _verify_blocks(blocks: pa.Table, min_cosine: float, index: PivotIndex) -> pa.Table:
-    """Link two blocks of a list. A pair that is in several lists counts only in the lowest one."""
+def _candidates(blocks: pa.Table, pivots: Pivots) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of each of two blocks that have a candidate in the other, and which those are.
+
+    A pair that is in several lists counts only in the lowest one.
+    """
     pivot, second, low, high = (blocks[n][0].as_py() for n in ("pivot", "second", "low", "high"))
-    block, nodes, copies = (blocks[name].to_numpy() for name in ("block", "node", "copies"))
     nearest, in_core = _matrix(blocks["nearest"]), blocks["core"].is_valid().to_numpy()
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    left, right = (np.flatnonzero(blocks["block"].to_numpy() == side) for side in (low, high))
+    if not (len(left) and len(right)):
+        return left[:0], right[:0], np.zeros((0, 0), bool)
 
-    def met_below(limit: int, pivots: np.ndarray) -> np.ndarray:
-        lower = np.where((pivots < limit) & (pivots != pivot), pivots, -1)
-        return _shared_pivots(lower[left], pivots[right]) > 0
+    def met_below(limit: int, listed: np.ndarray) -> np.ndarray:
+        lower = np.where((listed < limit) & (listed != pivot), listed, -1)
+        return shared_pivots(lower[left], listed[right]) > 0
 
-    candidates = _shared_pivots(nearest[left], nearest[right]) >= index.min_shared
+    candidates = shared_pivots(nearest[left], nearest[right]) >= pivots.min_shared
     candidates &= ~np.outer(in_core[left], in_core[right])
-    candidates &= ~met_below(pivot, nearest[:, : index.posted])
-    if second >= 0:
-        candidates &= ~met_below(second, nearest)
     if low == high:
         candidates = np.triu(candidates, 1)
+    if candidates.any():
+        candidates &= ~met_below(pivot, nearest[:, : pivots.posted])
+        if second >= 0:
+            candidates &= ~met_below(second, nearest)
     rows, columns = candidates.any(axis=1), candidates.any(axis=0)
-    left, right, candidates = left[rows], right[columns], candidates[rows][:, columns]
+    return left[rows], right[columns], candidates[rows][:, columns]
+
 
-    vectors = _scaled(_matrix(blocks["vector"]))
+def _verify_blocks(blocks: pa.Table, min_cosine: float, pivots: Pivots) -> pa.Table:
+    """Link the candidates in two blocks of a list, by the cosine of the original vectors."""
+    left, right, candidates = _candidates(blocks, pivots)
+    nodes, copies = blocks["node"].to_numpy(), blocks["copies"].to_numpy()
+    vectors = scaled(_matrix(blocks["vector"]))
     squares = np.einsum("ij,ij->i", vectors, vectors)
     cosines = vectors[left] @ vectors[right].T / np.sqrt(np.outer(squares[left], squares[right]))
     linked = candidates & (cosines >= min_cosine)
@@ -246,24 +271,5 @@ def _verify_blocks(blocks: pa.Table, min_cosine: float, index: PivotIndex) -> pa
     return pa.table({"node": nodes, "parent": parents, "links": links}).filter(links > 0)
 
 
-def _shared_pivots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each left and right description, the number of pivots in both, through inverted lists."""
-    pivots, numbers = np.unique(np.vstack((left, right)), return_inverse=True)
-    lists = np.zeros((len(pivots), len(right)), np.min_scalar_type(left.shape[1]))
-    lists[numbers[len(left) :], np.arange(len(right))[:, None]] = 1
-    return sum(lists[column] for column in numbers[: len(left)].T)
-
-
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
-
-
-def _scaled(vectors: np.ndarray) -> np.ndarray:
-    """Rows in double precision, scaled by a power of two so that no square overflows."""
-    vectors = vectors.astype(np.float64)
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-
-
-def _units(vectors: np.ndarray) -> np.ndarray:
-    scaled = _scaled(vectors)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)

@@ -3,8 +3,9 @@
 from math import inf, nan
 
 import numpy as np
+import pytest
 
-from ledgerloom.llm.embedding_dedup import PivotIndex, embedding_duplicates
+from ledgerloom.llm.embedding_dedup import PivotIndex, count_candidates, embedding_duplicates
 from tests.llm.support import smallest_reachable, table, with_clashing_columns
 from tests.support import assert_rows, bag
 
@@ -39,6 +40,36 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     assert (found <= true).all() and found.sum() >= 0.97 * true.sum() > 0
 
 
+@pytest.mark.parametrize(
+    ("width", "unrelated", "directions"),
+    [(64, 0.65, 1), (64, 0.8, 1), (384, 0.65, 1), (384, 0.8, 1), (64, 0.75, 6)],
+)
+def test_vectors_with_common_directions_give_few_candidates(spark, width, unrelated, directions):
+    # Partners lean towards the common direction just as much, which is the hardest case.
+    random = np.random.default_rng(4)
+    own = unit(random.normal(size=(1500, width - directions)))
+    near, not_quite = ((cosine - unrelated) / (1 - unrelated) for cosine in (0.9001, 0.8999))
+    own = np.vstack([own, turned(random, own[:1000], near), turned(random, own[1000:], not_quite)])
+    common = np.eye(directions)[np.arange(len(own)) % directions]
+    vectors = np.hstack([unrelated**0.5 * common, (1 - unrelated) ** 0.5 * own])
+
+    embeddings = table(spark, VECTORS, enumerate(vectors.tolist()))
+    found = np.array([row.n_links for row in sorted(embedding_duplicates(embeddings).collect())])
+    true = all_pairs(vectors).sum(axis=1)
+    assert (found <= true).all() and found.sum() >= 0.95 * true.sum() > 0
+    assert found.sum() / 2 <= count_candidates(embeddings) < 0.05 * len(vectors) ** 2 / 2
+
+
+@pytest.mark.parametrize("to_centre", [0.92, 0.94])
+def test_recall_in_a_crowd_that_is_too_loose_for_a_core(spark, to_centre):
+    random = np.random.default_rng(5)
+    base = unit(random.normal(size=(2000, 64)))
+    vectors = np.vstack([base[1:], turned(random, base[[0] * 1000], to_centre)])
+    found = np.array([row.n_links for row in sorted(deduplicated(spark, vectors).collect())])
+    true = all_pairs(vectors).sum(axis=1)
+    assert (found <= true).all() and found.sum() >= 0.97 * true.sum() > 0
+
+
 def test_a_third_of_all_rows_in_one_group_is_counted_exactly_across_blocks(spark):
     random = np.random.default_rng(2)
     base = unit(random.normal(size=(600, 32)))

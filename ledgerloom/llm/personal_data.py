@@ -18,6 +18,7 @@ from ledgerloom.llm.shape_tagger import ShapeTagger, Span
 
 _TEXT_BYTES_AT_ONCE = 2**21
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+_IN_ORDER = "transform(spans, span -> struct(span.kind, span.start, span.end)) AS spans"
 _DIGIT = re.compile("[0-9]")
 
 
@@ -71,13 +72,45 @@ def train_tagger(
     too_long = F.raise_error(F.lit(f"cut labelled texts into passages of {max_chars} characters"))
     passages = labelled.select(
         F.when(F.length("text") > max_chars, too_long).otherwise(or_empty("text")).alias("text"),
-        F.expr("transform(spans, span -> struct(span.kind, span.start, span.end)) AS spans"),
+        F.expr(_IN_ORDER),
     )
     sample = passages.orderBy(F.xxhash64("text", "spans")).limit(max_examples).collect()
     spans = [[tuple(span) for span in row.spans or () if None not in tuple(span)] for row in sample]
     return ShapeTagger.fit([row.text for row in sample], spans)
 
 
+def evaluate_tagger(labelled: DataFrame, tagger: ShapeTagger) -> DataFrame:
+    """Per ``kind``: the spans ``marked``, ``found`` and ``right``, ``precision`` and ``recall``.
+
+    ``labelled`` is as for ``train_tagger``, but of any size. A span is right only if its kind and
+    both its ends agree. A ratio without cases is null. To learn how the tagger does on new wording,
+    keep whole phrasings out of its training, and not just rows.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text", _TEXT_BYTES_AT_ONCE):
+            listed = batch["spans"].to_pylist()
+            marked = ({tuple(span.values()) for span in spans or ()} for spans in listed)
+            outcomes = [
+                {"kind": span[0], "marked": span in wanted, "found": span in found}
+                for wanted, found in zip(marked, map(set, tagger.tag(batch["text"].to_pylist())))
+                for span in wanted | found
+                if None not in span
+            ]
+            if outcomes:
+                yield pa.RecordBatch.from_pylist(outcomes)
+
+    passages = labelled.select(or_empty("text").alias("text"), F.expr(_IN_ORDER))
+    cases = {"marked": "marked", "found": "found", "right": "marked AND found"}
+    return (
+        passages.mapInArrow(compare, "kind string, marked boolean, found boolean")
+        .groupBy("kind")
+        .agg(*(F.count_if(F.expr(case)).alias(name) for name, case in cases.items()))
+        .withColumn("precision", F.try_divide("right", "found"))
+        .withColumn("recall", F.try_divide("right", "marked"))
+    )
+
+
 def find_personal_data(docs: DataFrame, tagger: ShapeTagger, *, redact: bool = False) -> DataFrame:
     """For every row of ``docs`` (``doc_id``, ``text``), the personal data in its whole text.
 
@@ -86,8 +119,10 @@ def find_personal_data(docs: DataFrame, tagger: ShapeTagger, *, redact: bool = F
     overlaps one is left out. With ``redact``, ``text`` follows, with each span replaced by its kind
     in brackets.
 
-    Null and empty texts have no spans. Repeated rows and null ids pass through. An empty table
-    gives no rows; other columns are ignored.
+    Null and empty texts have no spans. Where labels tie, a word is left unmarked, or else gets the
+    kind that sorts first. Lines are decoded side by side, each whole, so a lone very long line
+    costs some thirty times as much as the same words in short lines. Repeated rows and null ids
+    pass through. An empty table gives no rows; other columns are ignored.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +149,7 @@ def summarize_findings(findings: DataFrame) -> DataFrame:
     """Per document, the rule spans' counts by kind and their digest, and all ``spans`` as text.
 
     Spans are written kind:start:end and joined by commas: by kind, the rule kinds first, then
-    start.
+    start. ``n_spans`` counts them, so it is 0 just where nothing was found.
     """
 
     def rank(span: Column) -> Column:
@@ -132,6 +167,7 @@ def summarize_findings(findings: DataFrame) -> DataFrame:
         *map(F.expr, counts),
         F.sha2(listed("rule_spans"), 256).alias("base_sha256"),
         listed(F.concat("rule_spans", "learned_spans")).alias("spans"),
+        F.expr("bigint(size(rule_spans) + size(learned_spans)) AS n_spans"),
     )
 
 

@@ -11,6 +11,7 @@ from ledgerloom.llm.exact_dedup import exact_duplicates
 from ledgerloom.llm.html_text import extract_main_text
 from ledgerloom.llm.mixing import mix_sources, words_taken
 from ledgerloom.llm.packing import pack_sequences
+from ledgerloom.llm.personal_data import find_personal_data, summarize_findings, train_tagger
 from ledgerloom.llm.quality import judge_quality, trusted_ids
 from ledgerloom.llm.sharding import write_shards
 from ledgerloom.llm.simhash import simhash_duplicates
@@ -50,6 +51,12 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(read_table(spark, data_dir, "pages"))
 
 
+def personal_data_findings(spark: SparkSession, data_dir: str, labelled: DataFrame) -> DataFrame:
+    """Every document's personal data, by the rules and a tagger that learns from ``labelled``."""
+    docs = read_table(spark, data_dir, "documents")
+    return summarize_findings(find_personal_data(docs, train_tagger(labelled)))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's perplexity under a model of those labelled as good, and whether it stays."""
     trusted = trusted_ids(read_table(spark, data_dir, "labels"))

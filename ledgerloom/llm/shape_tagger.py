@@ -1,9 +1,12 @@
 """A conditional random field that marks spans of text by the shapes of its words.
 
 A shape keeps a word's punctuation and writes every capital as A, every other letter as a and every
-digit as 0. A word's label depends on the shapes around it, on a few cue words such as "Mr", and on
-the label before it. Each line is a sequence. Texts have few distinct shapes, so features are worked
-out once for each, and no Python code runs per word.
+digit as 0. A word's label depends on the shapes around it and on the label before it. Words that
+are frequent in the labelled table, such as "Mr" or "the", are also *cues*. Those add to a shape's
+features and do not replace them, so what is learned carries over to other wording.
+
+Each line is a sequence. Texts have few distinct shapes, so features are worked out once for each,
+and Python takes one step per word of a batch's longest line, however many lines there are.
 """
 
 import re
@@ -28,9 +31,13 @@ _WINDOW = (-2, -1, 0, 1)
 _EDGES = "\"'.,;:!?<>[]"
 
 _MIN_CUE_COUNT = 8
-_FEATURES_PER_WORD = 7
+_LONGEST_RUN = 5
+_FEATURES_PER_WORD = 10
 _WEIGHT_DECAY = 0.1
 
+# A small table has few phrasings, so the words around a span are trusted less than its own.
+_NEIGHBOUR_DECAY = 0.5
+
 # Added to the score of leaving a word unmarked. Spans are far rarer in a corpus than in a table
 # that was put together to show them.
 _CAUTION = 1.0
@@ -49,7 +56,7 @@ _CHARACTER_SHAPES = _character_shapes()
 
 
 class _Words:
-    """The words of some texts: where each lies, and its ``form``, a shape with or without a cue.
+    """The words of some texts: where each lies, and its ``form``: a shape, a cue and a run.
 
     ``features`` describes each form; its last entry stands for a neighbour beyond the line's end.
     """
@@ -65,17 +72,19 @@ class _Words:
         self.line = np.flatnonzero(shaped == 10).searchsorted(self.starts)
         self.chains = Chains.of(np.diff(self.line, prepend=-1) > 0)
 
-        self.spellings = split_words(pc.ascii_lower(pa.array([self.text], pa.large_string())))[0]
-        cue = pc.index_in(self.spellings, pa.array(cues, pa.large_string())).fill_null(len(cues))
         shapes = split_words(pa.array([shaped.tobytes()], pa.large_string()))[0].dictionary_encode()
-        pairs = shapes.indices.to_numpy().astype(np.int64) * (len(cues) + 1) + cue.to_numpy()
-        forms = pa.array(pairs).dictionary_encode()
-        self.form = forms.indices.to_numpy()
+        self.spellings = _spellings(self.text, shapes)
+        cue = pc.index_in(self.spellings, pa.array(cues, pa.large_string())).fill_null(len(cues))
         shape_names, cue_names = shapes.dictionary.to_pylist(), [*cues, ""]
+        runs = _capital_runs(shape_names, shapes.indices.to_numpy(), self.line)
+        sizes = len(shape_names) or 1, len(cue_names), (_LONGEST_RUN + 1) ** 2
+        traits = np.ravel_multi_index((shapes.indices.to_numpy(), cue.to_numpy(), runs), sizes)
+        forms = pa.array(traits).dictionary_encode()
+        self.form = forms.indices.to_numpy()
         self.features = [
-            _features(shape_names[pair // len(cue_names)], cue_names[pair % len(cue_names)])
-            for pair in forms.dictionary.to_pylist()
-        ] + [_features("\n", "")]
+            _features(shape_names[shape], cue_names[word], run)
+            for shape, word, run in zip(*np.unravel_index(forms.dictionary.to_numpy(), sizes))
+        ] + [_features("\n", "", 0)]
 
     def neighbours(self) -> Iterator[np.ndarray]:
         """For each offset of the window, the form found there from every column of the chains."""
@@ -94,9 +103,34 @@ class _Words:
         return range(first, self.starts.searchsorted(shift + end))
 
 
-def _features(shape: str, cue: str) -> tuple[str, ...]:
-    if cue:
-        return (f"cue {cue}",) * _FEATURES_PER_WORD
+def _spellings(text: str, shapes: pa.DictionaryArray) -> pa.Array:
+    """The words in lower case. Of an assignment such as "pin=1234", only "pin=" is a cue."""
+    words = split_words(pc.ascii_lower(pa.array([text], pa.large_string())))[0]
+    assigns = pc.match_substring(shapes.dictionary, "=").take(shapes.indices)
+    keys = pc.replace_substring_regex(words.filter(assigns), "=.*", "=")
+    return pc.replace_with_mask(words, assigns, keys) if len(keys) else words
+
+
+def _capital_runs(names: list[str], shapes: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """A number for each word's place in its run of capitalised words and for that run's length.
+
+    The first word of a sentence has its capital anyway, so it is in no run and gets 0.
+    """
+    runs = np.zeros(len(shapes), np.intp)
+    capital = np.array([name.startswith("Aa") for name in names], bool)
+    ending = np.array([name[-1] for name in names], "U1")
+    places = np.flatnonzero(capital[shapes[1:]]) + 1
+    before = ending[shapes[places - 1]]
+    within = (lines[places] == lines[places - 1]) & ~np.isin(before, list(".!?"))
+    places, before = places[within], before[within]
+    starts = np.flatnonzero((np.diff(places, prepend=-2) > 1) | (before != "a"))
+    lengths = np.diff(starts, append=len(places))
+    steps = np.minimum(np.arange(len(places)) - starts.repeat(lengths), _LONGEST_RUN)
+    runs[places] = np.minimum(lengths, _LONGEST_RUN).repeat(lengths) * (_LONGEST_RUN + 1) + steps
+    return runs
+
+
+def _features(shape: str, cue: str, run: int) -> tuple[str, ...]:
     core = shape.strip(_EDGES)
     brief = "".join(character for character, _ in groupby(core))
     marks = "".join(sorted(set(core)))
@@ -107,7 +141,7 @@ def _features(shape: str, cue: str) -> tuple[str, ...]:
         f"length {marks[:6]} {min(len(core) // 4, 8)}",
         f"changes {min(len(brief) // 2, 6)}",
         f"digits {min(core.count('0'), 20)}",
-        "no cue",
+        *[f"cue {cue}", f"run {run}"] * 2,
     )
 
 
@@ -138,7 +172,8 @@ class ShapeTagger(NamedTuple):
         for kind, covered in marked:
             labels[covered] = 2 * kinds.index(kind) + 2
             labels[covered[0]] -= 1
-        cues = _cues(plain.spellings.to_pylist(), labels)
+        counts = Counter(plain.spellings.to_pylist())
+        cues = sorted(word for word, count in counts.items() if count >= _MIN_CUE_COUNT)
         words = _Words(texts, cues)
         names = sorted({name for of_form in words.features for name in of_form})
         numbers, size = {name: n for n, name in enumerate(names, 1)}, 2 * len(kinds) + 1
@@ -181,6 +216,9 @@ class ShapeTagger(NamedTuple):
         features, neighbours = self._numbered(words), list(words.neighbours())
         seen = sum(truth[:, before] @ truth[:, step].T for before, step in words.chains.links())
 
+        by_offset = [_NEIGHBOUR_DECAY if offset else _WEIGHT_DECAY for offset in _WINDOW]
+        decay = np.r_[np.repeat(by_offset, self.weights[0].size), [_WEIGHT_DECAY] * len(truth) ** 2]
+
         def adopt(point: np.ndarray) -> None:
             self.weights.flat, self.transitions.flat = np.split(point, [self.weights.size])
 
@@ -194,15 +232,7 @@ class ShapeTagger(NamedTuple):
                 by_feature = by_form.repeat(_FEATURES_PER_WORD)
                 np.add.at(slopes[offset, label], features.ravel(), by_feature)
             loss = total - (scores * truth).sum() - (self.transitions * seen).sum()
-            gradient = np.append(slopes, expected - seen) + _WEIGHT_DECAY * point
-            return loss + _WEIGHT_DECAY / 2 * point @ point, gradient
+            gradient = np.append(slopes, expected - seen) + decay * point
+            return loss + decay * point @ point / 2, gradient
 
         adopt(minimize(objective, np.append(self.weights, self.transitions)))
-
-
-def _cues(spellings: list[str], labels: np.ndarray) -> list[str]:
-    """Frequent words that mostly stand in a span, or close enough before one to announce it."""
-    marked = np.flatnonzero(labels)
-    near = {place for offset in _WINDOW if offset <= 0 for place in marked + offset if place >= 0}
-    counts, overall = Counter(spellings[place] for place in near), Counter(spellings)
-    return sorted(w for w, n in counts.items() if n >= _MIN_CUE_COUNT and 2 * n > overall[w])

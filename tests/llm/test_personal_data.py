@@ -10,8 +10,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgerloom.llm import plans
+from ledgerloom.llm.corpus import read_table
 from ledgerloom.llm.crf import Chains, marginals, viterbi
 from ledgerloom.llm.personal_data import (
+    evaluate_tagger,
     find_personal_data,
     rule_spans,
     summarize_findings,
@@ -41,10 +44,8 @@ PLAIN_RULES = {
 FRAGMENTS = [*"@.+- (é٣a", "a@b.c", "1.2", "255.", "256", "0", "4111", "4111111111111111", "+1555"]
 
 
-@settings(database=None, deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
-def test_rules_equal_their_plain_patterns(text):
-    assert rule_spans(text) == [
+def plain_spans(text):
+    return [
         (kind, *match.span())
         for kind, (pattern, passes) in PLAIN_RULES.items()
         for match in re.finditer(pattern, text)
@@ -52,6 +53,12 @@ def test_rules_equal_their_plain_patterns(text):
     ]
 
 
+@settings(database=None, deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
+def test_rules_equal_their_plain_patterns(text):
+    assert rule_spans(text) == plain_spans(text)
+
+
 def test_rules_stay_quick_on_very_long_runs():
     assert rule_spans("a" * 10**6 + " @ " + "1" * 10**5 + " 1.2.3." + "9" * 10**4) == []
 
@@ -109,6 +116,83 @@ def test_the_tagger_marks_passages_it_has_not_seen(tagger):
     assert np.mean([found == wanted for found, wanted in zip(tagger.tag(texts), spans)]) >= 0.98
 
 
+# For each kind: its forms, in which # is a digit, @ a capitalised word and % any character of a
+# password, and its phrasings. Kind None has look-alikes that are nobody's data.
+PHRASINGS = {
+    "name": (
+        ("@ @", "@ @", "@ @-@"),
+        """Please ask {} first. | My name is {} and I am new. | It was signed by {}.
+        | Ring {} today. | We met {}, who agreed. | Contact {} about it. | Dr. {} will come.
+        | Thanks to {} for this. | The parcel for {} is late. | Tell {} to wait.
+        | Our guest is {}. | Yesterday {} resigned.""",
+    ),
+    "address": (
+        ("## @ Street", "### @ Road", "# @ St", "## @ @ Avenue"),
+        """Send it to {} by post. | I live at {}. | They moved from {}, long ago.
+        | Visit {} at noon. | The shop near {} closed. | Our office is {}.
+        | Deliveries: {} only. | We rented {} in May. | A van stood outside {} all day.""",
+    ),
+    "local_phone": (
+        ("###-###-####", "(###) ###-####"),
+        """Call {} now. | My number is {}. | Dial {}, then wait. | Phone: {} | Text {} for help.
+        | You can reach us on {}.""",
+    ),
+    "secret": (
+        ("password=%%%%%%%%", "pwd=%%%%%%%%%%%%"),
+        """Log in with {} once. | Set {} there. | The file says {} twice. | export {}
+        | Use {} today. | It was {} before.""",
+    ),
+    None: (
+        ("the @ @", "the @ @ Act", "####", "#.#.#", "####-##-##", "page=##", "## boxes", "@"),
+        """We read {} again. | See {} for more. | It is in {}. | Nobody liked {}, sadly.
+        | Try {} now. | They voted on {} today. | Ask about {}. | It came from {} at last.
+        | Compare {} with it.""",
+    ),
+}
+
+
+def phrased(held_out, count):
+    """Passages in every third phrasing of each kind, or in all the others."""
+    random = Random(held_out)
+
+    def fill(mark):
+        word = "".join(random.choices("aeioulmnrst", k=random.randint(3, 8))).title()
+        return random.choice({"@": [word], "#": "0123456789", "%": "aBc7Xy2$"}[mark[0]])
+
+    for kind in random.choices(list(PHRASINGS), k=count):
+        forms, phrases = PHRASINGS[kind]
+        usable = [each for n, each in enumerate(phrases.split("|")) if (n % 3 == 2) == held_out]
+        before, after = random.choice(usable).strip().split("{}")
+        value = re.sub("[#@%]", fill, random.choice(forms))
+        yield before + value + after, [(kind, len(before), len(before + value))] * bool(kind)
+
+
+def test_precision_and_recall_on_phrasings_that_training_never_saw(spark):
+    tagger = train_tagger(table(spark, LABELLED, phrased(False, 900)))
+    scores = evaluate_tagger(table(spark, LABELLED, phrased(True, 600)), tagger).collect()
+    assert {row.kind for row in scores} == PHRASINGS.keys() - {None}
+    assert [row for row in scores if min(row.precision, row.recall) < 0.9] == []
+
+
+def test_an_evaluation_counts_only_exact_spans(spark, tagger):
+    text = "ask Dr. Ann Lee now"
+    rows = [(text, [("name", 8, 15)] * 2), (text, [("name", 8, 11), ("pet", 0, 3), None]), ()]
+    scores = evaluate_tagger(table(spark, LABELLED, rows), tagger)
+    assert_rows(scores, [("name", 2, 2, 1, 0.5, 0.5), ("pet", 1, 0, 0, None, 0.0)])
+
+
+def test_the_delivered_documents_keep_every_span_of_the_plain_patterns(spark, small_dir):
+    labelled = table(spark, LABELLED, phrased(False, 300))
+    findings = plans.personal_data_findings(spark, small_dir, labelled)
+    rows = findings.join(read_table(spark, small_dir, "documents"), "doc_id").collect()
+    for row in rows:
+        ruled = [":".join(map(str, span)) for span in plain_spans(row.text)]
+        assert row.base_sha256 == sha256(",".join(ruled).encode()).hexdigest()
+        assert row[1:5] == tuple(sum(s.startswith(kind) for s in ruled) for kind in PLAIN_RULES)
+        assert row.spans.startswith(",".join(ruled)) and row.n_spans == row.spans.count(":") // 2
+    assert len(rows) == 1000 and any(row.n_spans > sum(row[1:5]) for row in rows)
+
+
 def test_a_span_is_found_wherever_it_lies_in_a_very_long_line(tagger):
     texts = ["word " * before + "Dr. Ann Lee word" for before in range(1020, 1026)]
     assert tagger.tag(texts) == [[("name", len(text) - 12, len(text) - 5)] for text in texts]
@@ -136,7 +220,7 @@ def test_learned_spans_are_added_and_rule_spans_stay(spark, tagger):
     assert findings.first().text == "📄 ask Dr. [NAME], on [PHONE] or\n[EXTENSION] via [EMAIL]"
     ruled = "email:58:79,ip:58:66,phone:24:41"
     digest, spans = sha256(ruled.encode()).hexdigest(), f"{ruled},extension:45:53,name:10:19"
-    assert_rows(summarize_findings(findings), [(1, 1, 1, 0, 1, digest, spans)])
+    assert_rows(summarize_findings(findings), [(1, 1, 1, 0, 1, digest, spans, 5)])
 
 
 def test_odd_rows(spark, tagger):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.corpus import DOCUMENT_COLUMNS, one_of_each_kept, read_table, without_rejected
 from ledgerloom.llm.exact_dedup import exact_duplicates
 from ledgerloom.llm.mixing import mix_sources, mixed_documents
-from ledgerloom.llm.packing import pack_sequences
+from ledgerloom.llm.packing import pack_sequences, sequence_contents
 from ledgerloom.llm.plans import SOURCE_WEIGHTS
 from ledgerloom.llm.quality import judge_quality, trusted_ids
 from ledgerloom.llm.simhash import simhash_duplicates
@@ -77,8 +77,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
+def store_sequences(spark: SparkSession, output: str) -> DataFrame:
+    """Fill in the words of the sequences that a run has laid out in ``output``, and store them."""
+    mixed, placements = (spark.read.parquet(f"{output}/{name}") for name, _ in STAGES[-2:])
+    sequence_contents(mixed, placements).write.parquet(f"{output}/sequences")
+    return spark.read.parquet(f"{output}/sequences")
+
+
 def main() -> None:
-    """Run the pipeline from the command line, and clear away its scratch tables."""
+    """Run the pipeline from the command line, store its sequences, and clear its scratch tables."""
     parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
     parser.add_argument("sources", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the result of every stage")
@@ -86,6 +93,7 @@ def main() -> None:
     with build_session() as spark:
         try:
             run(spark, options.sources, options.output)
+            store_sequences(spark, options.output)
         finally:
             release_scratch(spark)
 

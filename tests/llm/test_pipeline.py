@@ -62,3 +62,12 @@ def test_later_stages_take_repeated_rows_and_null_texts(spark, data_dir):
 
 def test_an_empty_corpus(spark, data_dir):
     assert corpus_pipeline.run(spark, data_dir).count() == 0
+
+
+def test_the_stored_sequences_hold_every_word_of_the_mixture(spark, data_dir, tmp_path):
+    docs = documents(spark, [(1, "a b"), (1, "a b"), (1, "c"), (2, "d " * 9000)])
+    docs.write.parquet(str(tmp_path / "source_mixing"))
+    placements = corpus_pipeline.pack_for_training(spark, docs, data_dir)
+    placements.write.parquet(str(tmp_path / "best_fit_packing"))
+    sequences = corpus_pipeline.store_sequences(spark, str(tmp_path)).collect()
+    assert Counter(w for row in sequences for w in row.tokens) == Counter("aabbc" + "d" * 9000)

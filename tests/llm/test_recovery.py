@@ -7,6 +7,7 @@ from threading import Event, Thread
 import numpy as np
 import pytest
 
+from ledgerloom.llm import routing
 from ledgerloom.llm.embedding_dedup import embedding_duplicates
 from ledgerloom.llm.exact_dedup import exact_duplicates
 from ledgerloom.llm.mixing import mix_sources, words_taken
@@ -14,9 +15,21 @@ from ledgerloom.llm.packing import pack_sequences
 from ledgerloom.llm.quality import judge_quality
 from ledgerloom.llm.sharding import assign_shards
 from ledgerloom.llm.simhash import simhash_duplicates
+from ledgerloom.llm.spelling import group_spellings, letter_runs
+from ledgerloom.llm.token_files import read_token_files, write_token_files
+from ledgerloom.llm.whitening import fit_whitening, whiten
+from ledgerloom.scratch import scratch_path
 from tests.llm.support import documents, odd_documents, prose, table
+from tests.llm.test_token_files import BYTE_LEVEL
 from tests.support import bag
 
+
+def through_token_files(docs):
+    path = scratch_path(docs.sparkSession, "tokens")
+    write_token_files(docs, path, BYTE_LEVEL, 0)
+    return read_token_files(docs.sparkSession, path, packed=True)
+
+
 OPERATORS = {
     "exact copies": lambda docs: exact_duplicates(docs, bucket_bytes=8000),
     "near copies": simhash_duplicates,
@@ -24,6 +37,8 @@ OPERATORS = {
     "mixing": lambda docs: words_taken(mix_sources(docs, (1, 2, 3), block_tokens=64)),
     "packing": lambda docs: pack_sequences(docs, pool_size=50),
     "sharding": lambda docs: assign_shards(docs, 9000),
+    "token files": through_token_files,
+    "spelling": lambda docs: group_spellings(letter_runs(docs, r"\w+"), min_length=2, cell_words=9),
 }
 
 
@@ -56,7 +71,8 @@ def assert_survives(spark, operator, rows):
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_document_operators(spark, name):
+def test_document_operators(spark, name, monkeypatch):
+    monkeypatch.setattr(routing, "FAN_OUT", 3)
     random = Random(3)
     texts = [prose(random, random.randrange(20, 400)) for _ in range(90)]
     rows = [
@@ -65,8 +81,14 @@ def test_document_operators(spark, name):
     assert_survives(spark, OPERATORS[name], documents(spark, rows + odd_documents(3000)))
 
 
-def test_embeddings(spark):
+def whitened(rows):
+    found = whiten(rows, fit_whitening(rows), 2)
+    return found.selectExpr("vec_id", "deviation", "round(whitened[1], 6)")
+
+
+@pytest.mark.parametrize("operator", [embedding_duplicates, whitened])
+def test_embeddings(spark, operator):
     random = np.random.default_rng(3)
     vectors = random.normal(size=(60, 32)).repeat(5, axis=0) + random.normal(0, 0.3, (300, 32))
     rows = table(spark, "vec_id long, embedding array<float>", enumerate(vectors.tolist()))
-    assert_survives(spark, embedding_duplicates, rows)
+    assert_survives(spark, operator, rows)

@@ -1,12 +1,14 @@
 """Encoding many texts with the ``tokenizers`` library, without encoding a common word twice.
 
-A byte-level BPE tokenizer never merges across the start of a run of white space. So its texts are
-cut there, the library encodes each distinct piece once, and the ids are laid end to end again. The
-result is that of encoding the whole texts, which is how any other kind of tokenizer is run.
+A byte-level BPE tokenizer never merges across the end of a run of letters, or the start of a run of
+white space. So its texts are cut there, the library encodes each distinct piece once, and the ids
+are laid end to end again. The result is that of encoding the whole texts, which is how any other
+kind of tokenizer is run.
 """
 
 import os
 from itertools import batched
+from string import ascii_letters, whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +16,15 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 _IDS = pa.large_list(pa.uint32())
-_PIECES_AT_ONCE = 2048
+_PIECES_AT_ONCE = 512
 _REMEMBERED_PIECES = 2**20
 _REMEMBERED_BYTES = 2**25
 
-# True for the bytes in which no white space character ends. U+180E once was white space.
-_SPACES = [chr(code) for code in range(0x3001) if chr(code).isspace()] + [chr(0x180E)]
-_ENDS_NO_SPACE = ~np.isin(np.arange(256), [space.encode()[-1] for space in _SPACES])
+# Texts are cut only before the bytes below this one: white space, digits and most punctuation.
+_FIRST_LETTER = ord("A")
+
+# Every character that is white space, or was in an earlier edition of Unicode.
+_SPACES = [chr(code) for code in range(0x3001) if chr(code).isspace() or code == 0x180E]
 
 
 class BulkEncoder:
@@ -34,6 +38,7 @@ class BulkEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._widths = _token_widths(tokenizer) if _encodes_words_apart(tokenizer) else None
+        self._cuts = _safe_cuts(tokenizer)
         self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,7 +47,7 @@ class BulkEncoder:
             encoded = (self._tokenizer.encode(t.as_py(), add_special_tokens=False) for t in texts)
             ids = pa.array((each.ids for each in encoded), _IDS)
             return ids.values.to_numpy(), ids.offsets.to_numpy()[1:]
-        pieces, text_ends = _cut_before_spaces(texts)
+        pieces, text_ends = _cut(texts, self._cuts)
         distinct = pieces.dictionary_encode()
         ids = self._ids_of(distinct.dictionary).take(distinct.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[text_ends]
@@ -52,7 +57,7 @@ class BulkEncoder:
         places = pc.index_in(pieces, self._known).fill_null(-1).to_numpy().copy()
         new = pieces.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
-        encoded = map(self._encode_pieces, batched(new.to_pylist(), _PIECES_AT_ONCE))
+        encoded = map(self._encode_pieces, batched(new.to_numpy(False), _PIECES_AT_ONCE))
         ids = pa.concat_arrays([self._known_ids, *encoded])
         if len(self._known) < _REMEMBERED_PIECES and self._known.nbytes < _REMEMBERED_BYTES:
             self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
@@ -78,7 +83,7 @@ def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
-        and not any(" " in t.content or t.lstrip or t.rstrip or t.single_word for t in added)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
         and None not in map(tokenizer.token_to_id, splitter.alphabet())
     )
 
@@ -93,13 +98,25 @@ def _token_widths(tokenizer: Tokenizer) -> np.ndarray:
     return widths
 
 
-def _cut_before_spaces(texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+def _safe_cuts(tokenizer: Tokenizer) -> np.ndarray:
+    """For each byte and each next one, whether a text can always be cut between them."""
+    safe = np.zeros((256, 256), bool)
+    safe[:, list(whitespace.encode())] = True
+    safe[[space.encode()[-1] for space in _SPACES]] = False
+    safe[list(ascii_letters.encode()), :_FIRST_LETTER] = True
+    for token in tokenizer.get_added_tokens_decoder().values():
+        spelling = list(token.content.encode())
+        safe[spelling[:-1], spelling[1:]] = False
+    return safe
+
+
+def _cut(texts: pa.ChunkedArray, safe: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The texts in pieces, and for each text the number of pieces up to its end."""
     _, offsets, content = pa.concat_arrays(texts.cast(pa.large_string()).chunks).buffers()
     borders = np.frombuffer(offsets, np.int64, len(texts) + 1)
     data = np.frombuffer(content, np.uint8, borders[-1])
-    spaces, is_cut = np.flatnonzero(data == ord(" ")), np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = _ENDS_NO_SPACE[data[spaces - 1]]
+    places, is_cut = np.flatnonzero(data < _FIRST_LETTER), np.zeros(len(data) + 1, bool)
+    is_cut[places] = safe[data[places - 1], data[places]]
     is_cut[borders] = True
     cuts = np.flatnonzero(is_cut)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)

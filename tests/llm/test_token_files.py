@@ -24,7 +24,7 @@ BYTE_LEVEL, WORD_LEVEL = (
     os.path.join(os.environ["TOKENIZER_DIR"], name)
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json")
 )
-FRAGMENTS = [*"   \n\t\r\x1c\x85\xa0\u2003\u3000'sé1à.я📄\0", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*"   \n\t\r\x1c\x85\xa0\u2003\u3000'sé1à.я📄\0", "'ll", "t", "<|endoftext|>"]
 
 
 def plain_ids(file, texts, specials_as_text=True):

@@ -55,18 +55,13 @@ class Due(NamedTuple):
         """All days on which something is due."""
         return sorted({*self.whole, *self.partly})
 
-    def inside(self, rows_on: Callable[[Collection[date]], DataFrame]) -> DataFrame:
-        """The rows that are due, of those by ``on_date`` and account that ``rows_on`` reads."""
-        rows = rows_on(self.whole)
-        return rows.union(self._matched(rows_on(self.partly), "left_semi")) if self.partly else rows
-
-    def outside(self, rows_on: Callable[[Collection[date]], DataFrame]) -> DataFrame:
-        """The other rows of the same days."""
-        rows = rows_on(self.partly)
-        return self._matched(rows, "left_anti") if self.partly else rows
-
-    def _matched(self, rows: DataFrame, how: str) -> DataFrame:
-        return join_valid(rows, broadcast_if_small(self.spans), "account_rk", how=how)
+    def split(self, read: Callable[[Collection[date]], DataFrame]) -> tuple[DataFrame, DataFrame]:
+        """Of the rows by day and account that ``read`` gives for the days: the due, the others."""
+        whole, partly = read(self.whole), read(self.partly)
+        if not self.partly:
+            return whole, partly
+        matched = partial(join_valid, partly, broadcast_if_small(self.spans), "account_rk")
+        return whole.union(matched(how="left_semi")), matched(how="left_anti")
 
 
 class Basis:
@@ -193,11 +188,11 @@ def correct_turnover(
     with Scratch(warehouse.spark) as scratch:
         due = basis.renew(ledger, basis.months, scratch)._replace(whole=days - basis.settled)
         if due.days:
-            sums = due.inside(lambda some: daily_sums(ledger.postings_on(some)))
+            sums, _ = due.split(lambda some: daily_sums(ledger.postings_on(some)))
             revalued = turnover_from_sums(sums, basis.applied_to(ledger), due.days, rules)
-            revalued = scratch.save(revalued)
-            changed = mart.partitioning.values_in(unequal_rows(revalued, due.inside(mart.read)))
-            rows = revalued.union(due.outside(mart.read)).where(on_days("on_date", changed))
+            revalued, (outdated, carried) = scratch.save(revalued), due.split(mart.read)
+            changed = mart.partitioning.values_in(unequal_rows(revalued, outdated))
+            rows = revalued.union(carried).where(on_days("on_date", changed))
             row_counts = store_turnover(warehouse, rows, sorted(changed))
     basis.settle(days)
     return row_counts

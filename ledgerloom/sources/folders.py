@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -80,7 +81,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def file_states(spark: SparkSession, uris: Iterable[str]) -> list[tuple[str, int, int]]:
     """Each file with its size and the time of its last change; none of them is opened."""
-    as_uri, settings = getattr(spark._jvm, "java.net.URI"), spark._jsc.hadoopConfiguration()
+    as_uri, settings = _java_class(spark._jvm, "java.net.URI"), spark._jsc.hadoopConfiguration()
     as_path = _hadoop(spark, "fs.Path")
 
     def state(uri: str) -> tuple[str, int, int]:
@@ -138,10 +139,15 @@ def _names(spark: SparkSession, statuses, depth: int) -> list[str]:
     if not paths:
         return []
     # Fetching the paths as one text, "{a,b}", takes one call to the JVM and not four for each.
-    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    listed = _java_class(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
     parent = paths[0].toString().rsplit("/", depth)[0]
     return f",{listed[1:-1]}".split(f",{parent}/")[1:]
 
 
 def _hadoop(spark: SparkSession, name: str):
-    return getattr(spark._jvm, f"org.apache.hadoop.{name}")
+    return _java_class(spark._jvm, f"org.apache.hadoop.{name}")
+
+
+@cache
+def _java_class(jvm, name: str):
+    return getattr(jvm, name)

@@ -142,9 +142,14 @@ class TurnoverRefresh(StreamingJob):
             partly=days.union(repriced.partly) & settled,
             spans=spans.union(repriced.spans) if repriced.partly else spans,
         )
-        stored, valuing = self.warehouse.turnover.read, basis.applied_to(self._ledger)
-        revalued = turnover_from_sums(due.inside(self._inbox.read), valuing, due.days, self._rules)
-        return _Revision(due, revalued, due.inside(stored), due.outside(stored), repriced)
+        (sums, _), stored, valuing = side_by_side(
+            self.warehouse.spark,
+            partial(due.split, self._inbox.read),
+            partial(due.split, self.warehouse.turnover.read),
+            partial(basis.applied_to, self._ledger),
+        )
+        revalued = turnover_from_sums(sums, valuing, due.days, self._rules)
+        return _Revision(due, revalued, *stored, repriced)
 
     def _store(self, revision: _Revision, sources: _Sources, scratch: Scratch) -> None:
         rows = revision.revalued.union(revision.carried)

@@ -57,10 +57,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 class Scratch:
-    """The intermediate tables of one job; as a context manager it deletes them on exit."""
+    """The intermediate tables of one job; as a context manager it deletes them on exit.
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
+    ``options`` go to the Parquet writer.
+    """
+
+    def __init__(self, spark: SparkSession, **options: str):
+        self._spark, self._options = spark, options
         self._folder = scratch_path(spark, "steps")
 
     def __enter__(self) -> "Scratch":
@@ -77,7 +80,7 @@ class Scratch:
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now and return them as a stored table."""
         path = self.new_path()
-        rows.write.parquet(path)
+        rows.write.options(**self._options).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def save_measured(self, rows: DataFrame, measure: Column):

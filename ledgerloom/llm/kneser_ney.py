@@ -61,6 +61,15 @@ _FLOORS = [4**power for power in range(12)]
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Packed tables are compressed already and take megabytes each. By default Parquet would compress a
+# hundred of them at a time, in buffers outside the heap, and read as many back at once.
+_AS_THEY_ARE = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(2**21),
+    "parquet.page.size.row.check.min": "1",
+}
+
 # What a message carries on its way to a shard, in the order in which a task needs them.
 _BIGRAMS, _TRIGRAMS, _ENDINGS, _QUESTIONS = range(4)
 
@@ -130,8 +139,8 @@ def train_language_model(
     if not 0 < coded_words <= 2**CODE_BITS - FIRST_WORD or shard_size < 1:
         raise ValueError(f"sizes must be positive, and codes fit in {CODE_BITS} bits")
     spark = texts.sparkSession
-    lasting = Scratch(spark)
-    with setting(spark, _FREE_SHUFFLES, "true"), small_batches(spark), Scratch(spark) as scratch:
+    lasting, scratch = Scratch(spark, **_AS_THEY_ARE), Scratch(spark, **_AS_THEY_ARE)
+    with setting(spark, _FREE_SHUFFLES, "true"), small_batches(spark), scratch:
         with Scratch(spark) as reading:
             texts = reading.save(texts.select(or_empty("text").alias("text")))
             codebook, distinct_words = _codebook(
@@ -175,7 +184,7 @@ def perplexities(
     spark, scored = docs.sparkSession, []
     with setting(spark, _FREE_SHUFFLES, "true"), small_batches(spark):
         for part in _by_files(docs, passes):
-            with Scratch(spark) as scratch:
+            with Scratch(spark, **_AS_THEY_ARE) as scratch:
                 rows = part.withColumn("text", or_empty("text"))
                 scored.append(materialize(_scored(rows, model, task_size, scratch)))
     return reduce(DataFrame.union, scored)
@@ -376,10 +385,18 @@ def _ask(lots: Iterable[tuple], route: Route) -> Iterator[tuple]:
 
 
 class _Order:
-    """The n-grams of one order in one shard, less what is ``taken`` from their counts."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, taken: np.ndarray):
-        self._kept, self._contexts = Sums(grams, counts - taken), Sums(grams[:-1], counts, taken)
+    """The n-grams of one order in one shard, less what smoothing takes from their counts."""
+
+    def __init__(self, parts: Iterable[bytes], order: int, smoothing: Smoothing):
+        """Below its count, a bigram has the number of bigrams that it stands for."""
+        table = unpack_all(parts, 4)
+        grams, contexts = key_of(table[:order]), key_of(table[: order - 1]).copy()
+        counts, pooled = table[order].copy(), table[3] if order == 2 else 1
+        taken = smoothing.taken(order, counts // pooled) * pooled
+        del table, pooled
+        self._kept = Sums([grams], counts - taken)
+        del grams
+        self._contexts = Sums([contexts], counts, taken)
 
     def terms(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each n-gram's own probability, the worth of one count, and the lower order's weight."""
@@ -394,12 +411,8 @@ class _Shard:
     def __init__(self, parts: dict[int, list[bytes]], smoothing: Smoothing):
         """Unpack one table at a time, emptying ``parts``, so that only its lookups stay."""
         self._smoothing = smoothing
-        *grams, counts = unpack_all(parts.pop(_TRIGRAMS, ()), 4)
-        self._trigrams = _Order(grams, counts, smoothing.taken(3, counts))
-        del grams, counts
-        *grams, counts, pooled = unpack_all(parts.pop(_BIGRAMS, ()), 4)
-        self._bigrams = _Order(grams, counts, smoothing.taken(2, counts // pooled) * pooled)
-        del grams, counts, pooled
+        self._trigrams = _Order(parts.pop(_TRIGRAMS, ()), 3, smoothing)
+        self._bigrams = _Order(parts.pop(_BIGRAMS, ()), 2, smoothing)
         *grams, counts = unpack_all(parts.pop(_ENDINGS, ()), 3)
         self._endings, self._rare = Sums(grams, counts), Sums(grams[1:], np.ones_like(counts))
 

@@ -8,11 +8,9 @@ compressed arrays, at a few bytes each, because a row for each would be several
 
 import struct
 from collections.abc import Iterable, Iterator
-from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -131,9 +129,13 @@ class Sums:
         keys = key_of(grams)
         ranked = np.argsort(keys)
         keys = keys[ranked]
-        starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-        self._keys = np.append(keys[starts], np.iinfo(np.int64).max)
-        self._sums = [np.append(np.add.reduceat(each[ranked], starts), 0) for each in values]
+        starts = np.flatnonzero(np.r_[len(keys) > 0, keys[1:] != keys[:-1]])
+        self._keys = np.full(len(starts) + 1, np.iinfo(np.int64).max)
+        keys.take(starts, out=self._keys[:-1], mode="clip")
+        del keys
+        self._sums = [np.zeros(len(starts) + 1, each.dtype) for each in values]
+        for each, sums in zip(values, self._sums):
+            np.add.reduceat(each[ranked], starts, out=sums[:-1])
 
     def of(self, grams: np.ndarray) -> list[np.ndarray]:
         """Each sum for each of ``grams``; 0 where one is not listed."""
@@ -155,18 +157,26 @@ def key_of(grams: np.ndarray) -> np.ndarray:
     key, *others = (words.view(np.uint64) for words in grams)
     for words in others:
         for scrambler in _SCRAMBLERS:
-            key = (key ^ key >> 31) * scrambler
+            key = key >> 31 ^ key
+            key *= scrambler
         key += words
     return key.view(np.int64)
 
 
 def counted(grams: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
     """The distinct n-grams, and below them how often each occurs or the sum of its ``counts``."""
-    numbers, keys = pd.factorize(key_of(grams))
-    instances = np.empty(len(keys), np.intp)
-    instances[numbers] = np.arange(len(numbers))
-    table = np.vstack([grams.take(instances, 1), np.bincount(numbers, counts).astype(np.int64)])
-    return table.take(np.argsort(_joined_codes(table[:-1])), 1)
+    keys = key_of(grams)
+    ranked = np.argsort(keys)
+    keys = keys[ranked]
+    starts = np.flatnonzero(np.r_[len(keys) > 0, keys[1:] != keys[:-1]])
+    weights = np.ones(len(keys), np.int8) if counts is None else counts[ranked]
+    sums, instances = np.add.reduceat(weights, starts), ranked[starts]
+    del keys, ranked, starts, weights
+    by_codes = np.argsort(_joined_codes(grams)[instances])
+    table = np.empty((len(grams) + 1, len(instances)), np.int64)
+    grams.take(instances[by_codes], 1, out=table[:-1], mode="clip")
+    table[-1] = sums[by_codes]
+    return table
 
 
 def pack(table: np.ndarray, order: int = 0) -> bytes:
@@ -177,10 +187,12 @@ def pack(table: np.ndarray, order: int = 0) -> bytes:
     grams = table[:order]
     rows = np.ascontiguousarray(np.vstack([_joined_codes(grams), table[order:]]), "<i8")
     rising = (rows[:, 1:] >= rows[:, :-1]).all(axis=1)
-    rows[rising] = np.diff(rows[rising], prepend=0)
-    planes = rows.view(np.uint8).reshape(*rows.shape, 8).transpose(0, 2, 1)
-    body = (part.tobytes() for part in (rising, planes, grams[grams < 0].astype("<i8")))
-    return zstandard.compress(b"".join([struct.pack(_HEAD, order, *rows.shape), *body]), 1)
+    for row in np.flatnonzero(rising):
+        rows[row, 1:] = np.diff(rows[row])
+    head = struct.pack(_HEAD, order, *rows.shape)
+    planes = rows.view(np.uint8).reshape(*rows.shape, 8).transpose(0, 2, 1).tobytes()
+    del rows
+    return zstandard.compress(b"".join([head, rising, planes, grams[grams < 0].astype("<i8")]), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
@@ -190,9 +202,13 @@ def unpack(packed: bytes) -> np.ndarray:
     body = np.frombuffer(raw, np.uint8, offset=struct.calcsize(_HEAD))
     rising, planes, hashes = np.split(body, [height, height + 8 * height * width])
     rows = planes.reshape(height, 8, width).transpose(0, 2, 1).copy().view("<i8")[:, :, 0]
-    for steps in compress(rows, rising):
-        np.cumsum(steps, out=steps)
+    for row in np.flatnonzero(rising):
+        np.cumsum(rows[row], out=rows[row])
+    # A shard is large enough for its intermediate forms to set a worker's peak memory.
+    hashes = hashes.copy()
+    del raw, body, rising, planes
     table = rows.repeat([order] + [1] * (height - 1), axis=0)
+    del rows
     grams = table[:order]
     grams >>= CODE_BITS * np.arange(order)[::-1, None]
     grams &= 2**CODE_BITS - 1
@@ -202,7 +218,8 @@ def unpack(packed: bytes) -> np.ndarray:
 
 def unpack_all(parts: Iterable[bytes], height: int) -> np.ndarray:
     """Packed matrices of ``height`` rows as one, whatever order they arrive in."""
-    return np.hstack([np.empty((height, 0), np.int64), *map(unpack, sorted(parts))])
+    tables = list(map(unpack, sorted(parts))) or [np.empty((height, 0), np.int64)]
+    return np.hstack(tables) if len(tables) > 1 else tables[0]
 
 
 def by_shard(shards: np.ndarray, table: np.ndarray, order: int) -> Iterator[tuple[int, bytes]]:
@@ -221,5 +238,6 @@ def _hashes(words: pa.Array) -> np.ndarray:
 def _joined_codes(grams: np.ndarray) -> np.ndarray:
     joined = np.zeros(grams.shape[1], np.int64)
     for words in grams:
-        joined = joined << CODE_BITS | codes_of(words)
+        joined <<= CODE_BITS
+        joined |= codes_of(words)
     return joined

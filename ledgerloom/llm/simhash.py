@@ -86,7 +86,8 @@ def simhash_duplicates(
     texts = docs.select(F.col("doc_id").cast("long"), text_key(), or_empty("text").cast("binary"))
     with small_batches(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
         signed = scratch.save(map_rows(texts, sign, "doc_id long, text_key long, node long"))
-        links = hamming_links(signed.select("node"), max_distance, node_size, scratch)
+        # Stored, because two Python steps in a task would double the workers that executors keep.
+        links = scratch.save(hamming_links(signed.select("node"), max_distance, node_size, scratch))
         rooted = join_skewed(signed, connected_components(links, scratch), ["node"], "left")
         members = materialize(rooted.withColumn("root", F.coalesce("root", "node")))
     keepers = members.groupBy("root").agg(

@@ -19,7 +19,7 @@ from ledgerloom.operators.joins import broadcast_if_small, join_skewed
 from ledgerloom.schemas import DATE, MONEY, TEXT, conform, quoted, schema_of
 from ledgerloom.scratch import Scratch, materialize
 from ledgerloom.sources.folders import data_entries, entries, exists, is_file
-from ledgerloom.sources.publishing import publish_file, publish_lines
+from ledgerloom.sources.publishing import check_published, publish_file, publish_lines
 
 RECORDS_PER_FILE = 1_000_000
 
@@ -88,21 +88,25 @@ def read_csv(
 
     Columns that the header lacks are null. An unknown name, a line of the wrong length or a value
     that does not fit its type fails the read. ``line_breaks`` says whether any field holds one;
-    records are then put together from their lines. By default a first pass finds out.
+    records are then put together from their lines. By default a first pass finds out. The files of
+    an exported folder may have been edited, but none may be missing or added.
     """
+    check_published(spark, path, edited=True)
     texts = _texts(spark, path, schema, line_breaks, check_headers=True)
     named = conform(texts, schema_of(**dict.fromkeys(schema.names, TEXT)))
     return named.selectExpr(*(_typed(quoted(field.name), field) for field in schema))
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an export back by the position of its columns, whose names may repeat."""
+    """Read a whole, unedited export back by the position of its columns, whose names may repeat."""
+    check_published(spark, path)
     texts = _by_position(_texts(spark, path, schema, None, check_headers=False))
     return texts.selectExpr(*map(_typed, texts.columns, schema))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """An export as it lies on disk: each ``csv_record``, with the repeated header given once."""
+    check_published(spark, path, edited=True)
     records = numbered_records(spark, path).selectExpr("csv_record", "record_no = 1 AS is_header")
     return records.where("is_header").distinct().union(records.where("NOT is_header"))
 

@@ -4,12 +4,15 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from functools import cache
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
 # A request to a remote file system is mostly waiting, so many are sent at a time.
 _REQUESTS_AT_ONCE = 32
 
+_HIDDEN = ("_", ".")
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that system takes it."""
@@ -70,7 +73,7 @@ def nested_entries(spark: SparkSession, path: str, folders: str) -> list[str]:
 
 def data_entries(spark: SparkSession, path: str) -> list[str]:
     """Like ``entries``, without the markers and unfinished output that Spark's readers skip."""
-    return [name for name in entries(spark, path) if not name.startswith(("_", "."))]
+    return [name for name in entries(spark, path) if not name.startswith(_HIDDEN)]
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -92,6 +95,22 @@ def file_states(spark: SparkSession, uris: Iterable[str]) -> list[tuple[str, int
     return _for_each(state, uris)
 
 
+def data_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of a folder's ``data_entries``."""
+
+    def size(of: str) -> int:
+        system, location = locate(spark, of)
+        return system.getContentSummary(location).getLength()
+
+    hidden = [f"{path}/{name}" for name in entries(spark, path) if name.startswith(_HIDDEN)]
+    return size(path) - sum(_for_each(size, hidden))
+
+
+def digest(*facts: object) -> str:
+    """A short text for a note that stands for plain values, such as a long list of files."""
+    return sha256(ascii(facts).encode()).hexdigest()
+
+
 def name_parts(spark: SparkSession, path: str, ending: str) -> None:
     """Give the files that Spark's text writer has just put in a folder another ending."""
     (system, folder), as_path = locate(spark, path), _hadoop(spark, "fs.Path")

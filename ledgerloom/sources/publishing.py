@@ -4,10 +4,15 @@ Everything is first written into a hidden folder beside its target, on the same
 or a folder that is new, then appears by one rename. A folder that exists is overwritten the way a
 mart's partition is: Spark exchanges its files when the job commits, after every task has succeeded.
 The hidden folder is all that is ever deleted here.
+
+That exchange is not one step, and neither is copying a folder to its recipient. So a folder's
+``_SUCCESS`` file says what the folder holds, and readers hold it to that with ``check_published``.
 """
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,14 +22,41 @@ from ledgerloom.schemas import TEXT, schema_of
 from ledgerloom.session import setting, small_frame
 from ledgerloom.sources.folders import (
     absolute,
+    data_bytes,
+    data_entries,
+    digest,
     exists,
+    is_file,
     locate,
     name_parts,
+    read_note,
     rename,
     rename_over,
     write_file,
 )
 
+_MARKER = "_SUCCESS"
+_RECEIPT = re.compile(r"(\d+) records, (\d+) files, (\d+) bytes, names (\w+)")
+
+# Spark's own, empty marker would call a folder complete before its files have their names.
+_WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+
+class IncompleteExport(OSError):
+    """A folder does not hold the files that were published in it."""
+
+
+class Receipt(NamedTuple):
+    """What a folder was published with; ``size`` is in bytes, and ``names`` is a digest."""
+
+    records: int
+    files: int
+    size: int
+    names: str
+
+    def __str__(self) -> str:
+        return f"{self.records} records, {self.files} files, {self.size} bytes, names {self.names}"
+
 
 def publish_file(
     spark: SparkSession, path: str, content: bytes, followed_by: Iterable[str] = ()
@@ -39,7 +71,7 @@ def publish_lines(lines: DataFrame, path: str, ending: str, if_empty: str, **opt
     """Make the folder ``path`` hold ``lines`` and nothing else, in files with the given ``ending``.
 
     Without rows it gets the one line ``if_empty``. ``options`` go to Spark's text writer. A folder
-    is complete when it holds ``_SUCCESS``, which an overwrite takes away first and puts back last.
+    is complete when it holds its ``Receipt``, which an overwrite takes away and puts back last.
     Overwriting needs the right to create a table in the session's current database.
     """
     spark, seen = lines.sparkSession, Observation()
@@ -49,17 +81,42 @@ def publish_lines(lines: DataFrame, path: str, ending: str, if_empty: str, **opt
         if not seen.get["rows"]:
             overwrite(small_frame(spark, [(if_empty,)], schema_of(line=TEXT)).coalesce(1))
         name_parts(spark, folder, ending)
-        write_file(spark, f"{folder}/_SUCCESS", b"")
+        names = sorted(data_entries(spark, folder))
+        receipt = Receipt(seen.get["rows"], len(names), data_bytes(spark, folder), digest(*names))
+        write_file(spark, f"{folder}/{_MARKER}", f"{receipt}\n".encode())
 
     with _staging(spark, path) as staging:
         if exists(spark, path):
             with _as_partition(spark, path, staging, options) as table:
                 fill(path, lambda rows: rows.selectExpr("*", "0").write.insertInto(table, True))
         else:
+            options |= _WITHOUT_MARKER
             fill(staging, lambda rows: rows.write.save(staging, "text", "overwrite", **options))
             rename(spark, staging, path)
 
 
+def check_published(spark: SparkSession, path: str, edited: bool = False) -> Receipt | None:
+    """Raise ``IncompleteExport`` unless the folder ``path`` is whole, and return its receipt.
+
+    A folder with part files must have its marker. If that is a receipt, no file may be missing or
+    added, and unless the files may have been ``edited``, their total size must be the same. No part
+    is opened. A single file, a glob pattern and anyone else's folder have no receipt, and pass.
+    """
+    if is_file(spark, path):
+        return None
+    names, marker = sorted(data_entries(spark, path)), f"{path}/{_MARKER}"
+    if any(name.startswith("part-") for name in names) and not exists(spark, marker):
+        raise IncompleteExport(f"{path} lacks {_MARKER}; to read what is there, name {path}/part-*")
+    if not (stated := _RECEIPT.match(read_note(spark, marker))):
+        return None
+    receipt = Receipt(*map(int, stated.groups()[:-1]), stated[4])
+    if receipt.names != digest(*names):
+        raise IncompleteExport(f"the {len(names)} files in {path} are not its own {receipt.files}")
+    if not edited and (size := data_bytes(spark, path)) != receipt.size:
+        raise IncompleteExport(f"{path} holds {size} bytes, and {receipt.size} were published")
+    return receipt
+
+
 @contextmanager
 def _staging(spark: SparkSession, target: str) -> Iterator[str]:
     """A new name beside ``target`` that readers skip; what it holds goes when the block ends."""

@@ -1,15 +1,17 @@
 """An export replaces the one before it only when it is complete. All failures are made up."""
 
 import csv
+import shutil
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from ledgerloom.jobs.transfers import export_query
+from ledgerloom.jobs.transfers import export_query, import_csv
 from ledgerloom.operators.logs import TRANSFER_MESSAGES
 from ledgerloom.sources import csv_files, publishing
-from ledgerloom.sources.csv_files import read_export, write_csv, write_csv_file
+from ledgerloom.sources.csv_files import read_csv, read_export, write_csv, write_csv_file
+from ledgerloom.sources.publishing import IncompleteExport, check_published
 from tests.hand_ledger import hand_ledger
 from tests.support import assert_rows, messages
 
@@ -109,3 +111,63 @@ def test_exports_are_replaced_on_a_file_system_other_than_the_local_one(spark, t
     for rows in (5, 2):
         schema = write(spark.range(rows), path)
     assert_rows(read_export(spark, path, schema), [(0,), (1,)])
+
+
+def copy_of(folder, target, without=()):
+    """The folder as its recipient gets it, with no checksum files."""
+    return shutil.copytree(folder, target, ignore=shutil.ignore_patterns(".*", *without))
+
+
+@pytest.mark.parametrize("rows", [0, 30])
+def test_a_receipt_states_what_a_new_or_a_replaced_folder_holds(spark, tmp_path, rows):
+    for attempt in ("new", "replaced"):
+        write_csv(spark.range(0, rows, 1, 3), str(tmp_path / "out"))
+        sizes = [part.stat().st_size for part in (tmp_path / "out").glob("*.csv")]
+        for folder in (tmp_path / "out", copy_of(tmp_path / "out", tmp_path / attempt)):
+            assert check_published(spark, str(folder))[:3] == (rows, len(sizes), sum(sizes))
+
+
+@pytest.mark.parametrize("fault", ["lost part", "lost marker", "doubled part", "no parts"])
+def test_an_incomplete_folder_is_not_imported(spark, warehouse, tmp_path, fault):
+    schema = write_csv(spark.range(0, 30, 1, 3), str(tmp_path / "out"))
+    lost = {"lost part": ["part-00001*"], "lost marker": ["_SUCCESS"], "no parts": ["part-*"]}
+    copy = copy_of(tmp_path / "out", tmp_path / "copy", lost.get(fault, ()))
+    if fault == "doubled part":
+        shutil.copy(min(copy.glob("*.csv")), copy / "part-00000 (2).csv")
+    table = warehouse.table("numbers", schema)
+    with pytest.raises(IncompleteExport):
+        import_csv(warehouse, str(copy), table)
+    assert table.is_new() and messages(warehouse.transfer_log) == ["Starting import operation"]
+
+
+def test_a_part_that_lost_its_last_record_is_an_edit_to_an_import_and_a_fault_otherwise(
+    spark, tmp_path
+):
+    schema = write_csv(spark.range(0, 3, 1, 1), str(tmp_path / "out"))
+    (part,) = copy_of(tmp_path / "out", tmp_path / "copy").glob("*.csv")
+    part.write_bytes(part.read_bytes().removesuffix(b"2\r\n"))
+    assert_rows(read_csv(spark, str(part.parent), schema), [(0,), (1,)])
+    with pytest.raises(IncompleteExport, match="10 bytes, and 13 were published"):
+        read_export(spark, str(part.parent), schema)
+
+
+def test_a_stop_during_the_exchange_is_noticed_and_a_retry_mends_it(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "out")
+    schema = write_csv(spark.range(5), path)
+    with monkeypatch.context() as patch, pytest.raises(NameError):
+        patch.delattr(publishing, "name_parts")
+        write_csv(spark.range(2), path)
+    with pytest.raises(IncompleteExport, match="lacks _SUCCESS"):
+        read_csv(spark, path, schema)
+    assert_rows(read_csv(spark, f"{path}/part-*", schema), [(0,), (1,)])
+    write_csv(spark.range(1), path)
+    assert_rows(read_csv(spark, path, schema), [(0,)])
+
+
+def test_folders_from_other_writers_need_no_receipt(spark, tmp_path):
+    rows = spark.range(2)
+    rows.write.csv(str(tmp_path / "spark"), header=True)
+    (tmp_path / "by hand").mkdir()
+    (tmp_path / "by hand" / "numbers.csv").write_text("id\n0\n1\n")
+    for name in ("spark", "by hand"):
+        assert_rows(read_csv(spark, str(tmp_path / name), rows.schema), [(0,), (1,)])

@@ -21,6 +21,7 @@ from ledgerloom.scratch import release_scratch
 from ledgerloom.session import build_session
 from ledgerloom.sources.catalog import publish_marts
 from ledgerloom.sources.ledger import Ledger, as_declared
+from ledgerloom.sources.publishing import IncompleteExport, check_published
 from ledgerloom.sources.report_files import files_in_folder
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.feeds import REFRESH_INTERVAL, read_feed
@@ -108,10 +109,15 @@ def _refresh(call: Call) -> None:
     feed = read_feed(call.spark, call.options.feed, POSTINGS)
     if call.options.seed:
         job.seed(call.ledger.postings)
+    every, since = timedelta(seconds=call.options.seconds), call.options.follow_since
     if call.options.once:
         job.catch_up(feed)
+        for month in job.follow_sources(since) if since else ():
+            print(f"restated {month:%Y-%m}")
+    elif since:
+        job.follow_while(job.start(feed, every), every, since)
     else:
-        job.start(feed, timedelta(seconds=call.options.seconds)).awaitTermination()
+        job.start(feed, every).awaitTermination()
 
 
 def _export_report(call: Call) -> None:
@@ -132,6 +138,17 @@ def _export_query(call: Call) -> None:
     transfers.export_query(call.warehouse, call.ledger, sql, path, one_file, **values)
 
 
+def _verify_export(call: Call) -> None:
+    """Check that an exported folder, or a copy of it, has all its files at their full size."""
+    try:
+        receipt = check_published(call.spark, call.options.path)
+    except IncompleteExport as fault:
+        raise SystemExit(str(fault)) from None
+    if not receipt:
+        raise SystemExit(f"{call.options.path} has no receipt to check it against")
+    print(receipt)
+
+
 def _import_report(call: Call) -> DataFrame:
     """Append an exported, perhaps edited, report to the clone and show the rows that differ."""
     warehouse = call.warehouse
@@ -206,12 +223,16 @@ def build_parser() -> argparse.ArgumentParser:
     refresh.add_argument("--seed", action="store_true", help="begin from the stored postings")
     refresh.add_argument("--seconds", type=float, default=REFRESH_INTERVAL.total_seconds())
     refresh.add_argument("--report-date", type=parse_day, action="append", default=[])
+    refresh.add_argument(
+        "--follow-since", type=parse_day, help="carry changed sources into this and later months"
+    )
     exports = [command(_export_report), command(_export_extremes, "day")]
     exports.append(query := command(_export_query, "sql"))
     query.add_argument("day", type=parse_day, nargs="?")
     for export in exports:
         export.add_argument("path")
         export.add_argument("--one-file", action="store_true", help="write a file, not a folder")
+    command(_verify_export, "path")
     command(_import_report, "path")
     files = command(_import_files, "path")
     files.add_argument("--dialect", choices=["plain", "quoted"], default="plain")

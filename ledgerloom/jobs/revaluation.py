@@ -11,16 +11,15 @@ full. A new basis is written beside the old one, and the note turns to it only o
 
 import json
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 from datetime import date
 from functools import partial
-from hashlib import sha256
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.days import each_day, month_end, month_start, on_days
+from ledgerloom.functions.days import days_of_month, each_day, month_end, month_start, on_days
 from ledgerloom.jobs.loads import load_turnover, store_turnover
 from ledgerloom.operators.joins import broadcast_if_small, unequal_rows
 from ledgerloom.operators.postings import daily_sums
@@ -30,7 +29,7 @@ from ledgerloom.rules import STANDARD, Rules
 from ledgerloom.schemas import BIGINT, RATES, TEXT, VALIDITY, schema_of
 from ledgerloom.scratch import Scratch
 from ledgerloom.session import side_by_side
-from ledgerloom.sources.folders import data_entries, nested_entries, read_note, write_file
+from ledgerloom.sources.folders import data_entries, digest, nested_entries, read_note, write_file
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.sources.tables import Partitioning, Table
 from ledgerloom.sources.warehouse import Warehouse
@@ -68,6 +67,7 @@ class Basis:
     """The basis of some ``months``, given by their first days, during one change to the mart.
 
     ``recorded`` are the days in their notes, and ``settled`` those of them that still match.
+    ``remarks`` has what ``settle`` was last given for each month that no job has written since.
     """
 
     def __init__(self, warehouse: Warehouse, months: Iterable[date], rules: Rules):
@@ -75,14 +75,11 @@ class Basis:
         by_edition = Partitioning("edition", TEXT)
         self._accounts = warehouse.table(f"{_FOLDER}/accounts", _ACCOUNTS, by_edition)
         self._rates = warehouse.table(f"{_FOLDER}/rates", _RATES, by_edition)
-        self._editions, noted = {}, {}
+        self._editions, self.remarks, self.recorded, self.settled = {}, {}, set(), set()
         for month in self.months:
             # A note that was cut short lacks its line end, and counts as none.
             if (text := read_note(warehouse.spark, self._note(month))).endswith("\n"):
-                self._editions[month], days = json.loads(text)
-                noted |= {date.fromisoformat(day): digest for day, digest in days.items()}
-        self.recorded = set(noted)
-        self.settled = {day for day, digest in self._digests(noted).items() if digest == noted[day]}
+                self._take_note(month, *json.loads(text))
 
     @classmethod
     def of_all_months(cls, warehouse: Warehouse, rules: Rules) -> "Basis":
@@ -116,13 +113,26 @@ class Basis:
         days = spans.select(START, END).distinct().select(each_day(START, END)).distinct()
         return Due(partly=self.settled.intersection(day for (day,) in days.collect()), spans=spans)
 
-    def settle(self, days: Iterable[date]) -> None:
-        """Note that ``days``, as they are stored now, rest on this basis, and no others do."""
-        digests = dict.fromkeys(self.recorded) | self._digests(set(days))
+    def settle(self, days: Collection[date], remarks: Mapping[date, object] | None = None) -> None:
+        """Note that ``days``, as they are stored now, rest on this basis, and no others do.
+
+        Each month's earlier remark gives way to the one in ``remarks``, or to none.
+        """
         for month in self.months:
-            own = {str(day): digests[day] for day in sorted(digests) if month_start(day) == month}
-            text = json.dumps([self._editions[month], own]) + "\n"
-            write_file(self._warehouse.spark, self._note(month), text.encode())
+            stored, remark = self._digests(month), remarks and remarks.get(month)
+            own = {str(day): None for day in stored if day in self.recorded}
+            own |= {str(day): stored[day] for day in stored if day in days}
+            note = [self._editions[month], own, digest(*stored.values()), remark]
+            write_file(self._warehouse.spark, self._note(month), f"{json.dumps(note)}\n".encode())
+
+    def _take_note(
+        self, month: date, edition: str, days: dict, all_days: str = "", remark: object = None
+    ) -> None:
+        self._editions[month], stored = edition, self._digests(month)
+        self.recorded.update(map(date.fromisoformat, days))
+        self.settled.update(day for day in stored if days.get(str(day)) == stored[day])
+        if remark and all_days == digest(*stored.values()):
+            self.remarks[month] = remark
 
     def _store(self, ledger: Ledger, months: set[date]) -> None:
         """Write each month to whichever of its two editions is not in use."""
@@ -144,16 +154,15 @@ class Basis:
             partial(store, self._rates, ledger.table("md_exchange_rate_d"), "currency_rk"),
         )
 
-    def _digests(self, days: Collection[date]) -> dict[date, str]:
+    def _digests(self, month: date) -> dict[date, str]:
         """For each day, a digest of the rules and its files, whose names every write changes."""
         mart, files = self._warehouse.turnover, defaultdict(list)
-        for month in set(map(month_start, days)):
-            of_month = mart.partitioning.folder(month).removesuffix("01") + "*"
-            for entry in sorted(nested_entries(mart.spark, mart.path, of_month)):
-                files[entry.partition("/")[0]].append(entry)
+        folder = mart.partitioning.folder
+        of_month = folder(month).removesuffix("01") + "*"
+        for entry in sorted(nested_entries(mart.spark, mart.path, of_month)):
+            files[entry.partition("/")[0]].append(entry)
         rules = self._rules.symmetric_fx, self._rules.any_account_version
-        states = {day: (rules, files[mart.partitioning.folder(day)]) for day in days}
-        return {day: sha256(ascii(state).encode()).hexdigest() for day, state in states.items()}
+        return {day: digest(rules, files[folder(day)]) for day in days_of_month(month)}
 
     def _note(self, month: date) -> str:
         return self._warehouse.path(f"{_FOLDER}/notes/{month}")

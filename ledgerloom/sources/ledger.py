@@ -1,5 +1,6 @@
 """The source layer: postings, balance snapshots, versioned dimensions and incoming feeds."""
 
+import re
 from collections.abc import Callable, Collection
 from datetime import date
 from functools import cache
@@ -9,7 +10,8 @@ from pyspark.sql.types import StructField
 
 from ledgerloom.functions.days import days_between, on_days
 from ledgerloom.schemas import DATE, DAY_FOLDER, INPUT_TABLES
-from ledgerloom.sources.folders import file_states
+from ledgerloom.session import setting
+from ledgerloom.sources.folders import digest, file_states
 from ledgerloom.sources.jdbc import Database
 
 _SPLIT_COLUMNS = {
@@ -98,17 +100,22 @@ class Ledger:
         """The same tables as they are stored now; an open table keeps its first list of files."""
         return Ledger(self._read)
 
-    def stamp(self, name: str) -> int | None:
-        """A number that stays the same in this process while a table does, found without a scan.
+    def stamp(self, name: str) -> str | None:
+        """A text that stays the same, in any process, while a table does; found without a scan.
 
-        It covers the table's definition and the names, sizes and times of its files. A table that
-        is not just one set of files, such as a database's, has no stamp.
+        It covers the text of the table's plan and the names, sizes and times of its files. A table
+        that is not just one set of files, such as a database's, has no stamp. Nor has one that
+        passes through Python code, which a plan only names.
         """
         rows = self.stored(name)
         plan, files = rows._jdf.queryExecution().optimizedPlan(), sorted(rows.inputFiles())
         if not files or plan.collectLeaves().size() + plan.subqueriesAll().size() > 1:
             return None
-        return hash((plan.semanticHash(), *file_states(rows.sparkSession, files)))
+        with setting(rows.sparkSession, "spark.sql.debug.maxToStringFields", str(2**31 - 1)):
+            definition = re.sub(r"#\d+", "", plan.toString())
+        if re.search("Python|Pandas|Arrow|more fields", definition):
+            return None
+        return digest(definition, rows.schema.json(), file_states(rows.sparkSession, files))
 
     def with_table(self, name: str, rows: DataFrame) -> "Ledger":
         """The same ledger with other rows in one table."""

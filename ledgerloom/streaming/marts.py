@@ -3,12 +3,18 @@
 A batch revalues only its own accounts and days, and carries the other rows over. It values them
 with the month's stored basis (see ``jobs.revaluation``), so a source table is not even opened while
 its files stay the same. Once they change, the batch compares the versions of its own months, and
-also revalues the accounts and days on which they differ. Other months wait for their next posting.
+also revalues the accounts and days on which they differ. Other months wait for their next posting,
+or for ``follow_sources``.
+
+What a month has seen of the sources is a remark in its basis, so it outlasts a restart. It counts
+only while the month's stored files are those that it was made for. After a crash, or a load by
+another job, the month is compared again.
 """
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 from functools import partial, reduce
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -31,12 +37,13 @@ from ledgerloom.operators.turnover import turnover_from_sums
 from ledgerloom.operators.versions import END, START
 from ledgerloom.rules import STANDARD, Rules
 from ledgerloom.schemas import BIGINT, DATE, schema_of
-from ledgerloom.scratch import Scratch
+from ledgerloom.scratch import Scratch, scratch_scope
 from ledgerloom.session import side_by_side
+from ledgerloom.sources.folders import data_entries, digest, write_file
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.sources.tables import Partitioning
 from ledgerloom.sources.warehouse import Warehouse
-from ledgerloom.streaming.feeds import StreamingJob
+from ledgerloom.streaming.feeds import REFRESH_INTERVAL, StreamingJob
 
 _SUM = DecimalType(33, 8)
 _DAILY_SUMS = schema_of(on_date=DATE, account_rk=BIGINT, credit_amount=_SUM, debet_amount=_SUM)
@@ -45,15 +52,16 @@ _SEED_BATCH = -1
 _TURNOVER_SOURCES = ("md_account_d", "md_exchange_rate_d")
 _REPORT_SOURCES = (*_TURNOVER_SOURCES, "md_ledger_account_s", "md_currency_d", "ft_balance_f")
 
-Stamps = dict[str, int | None]
+Stamps = dict[str, str | None]
 
 
 class _Revision(NamedTuple):
-    """What a batch makes ``due``: ``revalued`` rows take the place of ``outdated`` ones.
+    """What is ``due`` in some ``months``: ``revalued`` rows take the place of ``outdated`` ones.
 
     ``repriced`` is the part of that which comes from changed versions and rates.
     """
 
+    months: set[date]
     due: Due
     revalued: DataFrame
     outdated: DataFrame
@@ -62,7 +70,7 @@ class _Revision(NamedTuple):
 
 
 class _Sources(NamedTuple):
-    """The source tables' stamps ``now``, and as ``seen`` by this run's last batch in each month."""
+    """The source tables' stamps ``now``, and as ``seen`` when each month was last refreshed."""
 
     now: Stamps
     seen: dict[date, Stamps]
@@ -92,7 +100,8 @@ class TurnoverRefresh(StreamingJob):
         self._ledger = ledger
         self._rules = rules
         self._inbox = self.inbox("inbox_daily_sums", _DAILY_SUMS, "on_date")
-        self._seen: dict[date, Stamps] = {}
+        self._own_months = warehouse.path("refreshed_months")
+        self._writing = Lock()
 
     def seed(self, postings: DataFrame) -> "TurnoverRefresh":
         """Take in the postings from before the feed began, unless the job has already started."""
@@ -103,24 +112,33 @@ class TurnoverRefresh(StreamingJob):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch's sums, and replace its days in the mart."""
         sums = daily_sums(batch.where("oper_date IS NOT NULL")).drop("legs")
-        self._ledger = self._ledger.reopened()
-        days, stamps = side_by_side(
-            self.warehouse.spark,
-            partial(self._inbox.land, sums, batch_id),
-            lambda: {name: self._ledger.stamp(name) for name in self._sources},
-        )
-        if not days:
-            return
-        months = set(map(month_start, days))
-        # The months are forgotten until the batch is stored, so that a failure rebuilds them.
-        sources = _Sources(stamps, {m: self._seen.pop(m) for m in months & self._seen.keys()})
-        basis = Basis(self.warehouse, months, self._rules)
-        with Scratch(self.warehouse.spark) as scratch:
-            in_doubt = months - sources.months_unchanged(_TURNOVER_SOURCES)
-            repriced = basis.renew(self._ledger, in_doubt, scratch)
-            self._store(self._revision(batch_id, set(days), basis, repriced), sources, scratch)
-        basis.settle(basis.recorded.union(days))
-        self._seen |= dict.fromkeys(months, stamps)
+        land = partial(self._inbox.land, sums, batch_id)
+        days, stamps = side_by_side(self.warehouse.spark, land, self._reopen_sources)
+        if days:
+            self._refresh(set(map(month_start, days)), stamps, set(days), batch_id)
+
+    def follow_sources(self, since: date = date.min, ledger: Ledger | None = None) -> list[date]:
+        """Carry changed source tables into the marts without waiting for a posting.
+
+        This covers the months that the job has had postings for, from that of ``since``; earlier
+        ones count as closed. Another ``ledger`` takes the place of the job's own from now on.
+        Each month is finished by itself, and only one that a change bears on is written and logged.
+        If no source's files have changed, no Spark job runs. Returns the months that were written.
+        """
+        spark = self.warehouse.spark
+        with self._writing, scratch_scope(spark):
+            self._ledger = ledger or self._ledger
+            stamps = self._reopen_sources()
+            own = map(date.fromisoformat, data_entries(spark, self._own_months))
+            months = sorted(month for month in own if month >= month_start(since))
+            return [month for month in months if self._refresh({month}, stamps, set(), None)]
+
+    def follow_while(
+        self, query: StreamingQuery, every: timedelta = REFRESH_INTERVAL, since: date = date.min
+    ) -> None:
+        """Until this job's ``query`` ends, ``follow_sources`` between its batches."""
+        while not query.awaitTermination(every.total_seconds()):
+            self.follow_sources(since)
 
     def result(self) -> DataFrame:
         """The turnover mart."""
@@ -131,7 +149,41 @@ class TurnoverRefresh(StreamingJob):
             raise RuntimeError("the mart holds turnover that the refresh would lose; seed it first")
         return super()._start(feed, **trigger)
 
-    def _revision(self, batch_id: int, days: set[date], basis: Basis, repriced: Due) -> _Revision:
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        with self._writing:
+            super()._take(batch, batch_id)
+
+    def _reopen_sources(self) -> Stamps:
+        self._ledger = self._ledger.reopened()
+        return {name: self._ledger.stamp(name) for name in self._sources}
+
+    def _refresh(
+        self, months: set[date], stamps: Stamps, days: set[date], batch_id: int | None
+    ) -> bool:
+        """Bring in the sources, and a batch's ``days`` if there are any; true if a mart changed."""
+        spark, basis = self.warehouse.spark, Basis(self.warehouse, months, self._rules)
+        # A second seed may take postings back, which running totals cannot follow.
+        remarks = {} if batch_id == _SEED_BATCH else basis.remarks
+        seen = {m: then for m, (then, state) in remarks.items() if state == self._state(m)}
+        sources = _Sources(stamps, seen)
+        if not days and sources.months_unchanged(self._sources) == months:
+            return False
+        for month in months - seen.keys():
+            write_file(spark, f"{self._own_months}/{month}", b"")
+        with Scratch(spark) as scratch:
+            in_doubt = months - sources.months_unchanged(_TURNOVER_SOURCES)
+            repriced = basis.renew(self._ledger, in_doubt, scratch)
+            changed = self._store(self._revision(batch_id, days, basis, repriced), sources, scratch)
+        basis.settle(basis.recorded | days, {m: (stamps, self._state(m)) for m in months})
+        return changed
+
+    def _state(self, month: date) -> str:
+        """A digest of what this kind of job keeps for a month beside its turnover."""
+        return ""
+
+    def _revision(
+        self, batch_id: int | None, days: set[date], basis: Basis, repriced: Due
+    ) -> _Revision:
         """Revalue the batch's own and the repriced accounts on settled days, and all on others."""
         settled = basis.settled - days if batch_id == _SEED_BATCH else basis.settled
         spans = self._inbox.landed(batch_id, days & settled).selectExpr(
@@ -149,20 +201,21 @@ class TurnoverRefresh(StreamingJob):
             partial(basis.applied_to, self._ledger),
         )
         revalued = turnover_from_sums(sums, valuing, due.days, self._rules)
-        return _Revision(due, revalued, *stored, repriced)
+        return _Revision(basis.months, due, revalued, *stored, repriced)
 
-    def _store(self, revision: _Revision, sources: _Sources, scratch: Scratch) -> None:
-        rows = revision.revalued.union(revision.carried)
-        self.warehouse.turnover.replace(rows, revision.due.days)
+    def _store(self, revision: _Revision, sources: _Sources, scratch: Scratch) -> bool:
+        if days := revision.due.days:
+            self.warehouse.turnover.replace(revision.revalued.union(revision.carried), days)
+        return bool(days)
 
 
 class TrialBalanceRefresh(TurnoverRefresh):
     """Like ``TurnoverRefresh``, and then rebuilds the touched months' reports, logging each load.
 
-    Reports come from each account's stored facts for the month. A run totals them once, and a batch
-    corrects them by the rows it revalues. Only an account whose versions, rates or opening balance
-    have changed is totalled again. A month is reported as of its last day unless ``report_dates``
-    holds another of its days.
+    Reports come from each account's stored facts for the month. They are totalled once, and a
+    batch corrects them by the rows it revalues. Only an account whose versions, rates or opening
+    balance have changed is totalled again. A month is reported as of its last day unless
+    ``report_dates`` holds another of its days.
     """
 
     _sources = _REPORT_SOURCES
@@ -182,9 +235,14 @@ class TrialBalanceRefresh(TurnoverRefresh):
         """The report mart."""
         return self.warehouse.report.read()
 
-    def _store(self, revision: _Revision, sources: _Sources, scratch: Scratch) -> None:
+    def _state(self, month: date) -> str:
+        folder = f"{self._facts.path}/{self._facts.partitioning.folder(month)}"
+        files = sorted(data_entries(self.warehouse.spark, folder))
+        return digest(self._rules, self._dates([month]), files)
+
+    def _store(self, revision: _Revision, sources: _Sources, scratch: Scratch) -> bool:
         warehouse, days = self.warehouse, revision.due.days
-        months, known = set(map(month_start, days)), set(sources.seen)
+        months, known = revision.months, set(sources.seen)
         changes = revision.revalued.selectExpr("*", "1 AS sign")
         changes = scratch.save(changes.union(revision.outdated.selectExpr("*", "-1")))
         rows = changes.where("sign = 1").drop("sign").union(revision.carried)
@@ -201,6 +259,8 @@ class TrialBalanceRefresh(TurnoverRefresh):
                 standing = _matching(standing, accounts, "left_anti")
         if new := months - known:
             facts.append(account_facts(self._ledger, turnover_in(new), self._dates(new)))
+        if not (days or facts):
+            return False
         if revision.due.partly:
             # Carried rows lie in the very files that are replaced while the facts are written.
             facts = list(map(scratch.save, facts))
@@ -213,6 +273,7 @@ class TrialBalanceRefresh(TurnoverRefresh):
         side_by_side(warehouse.spark, store_days, store_facts)
         reports = report_from_facts(self._facts.read(months), self._rules)
         store_reports(warehouse, reports, self._dates(months))
+        return True
 
     def _to_restate(self, months: set[date], repriced: Due) -> DataFrame:
         """The accounts whose facts for ``months`` change by more than new postings."""

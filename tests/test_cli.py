@@ -132,3 +132,23 @@ def test_marts_logs_and_the_table_function_export_to_a_named_file(command, tmp_p
 def test_a_date_that_does_not_exist_is_refused(command):
     with pytest.raises(SystemExit):
         command("close-month", "2018-02-30")
+
+
+def test_a_scheduled_refresh_follows_a_changed_rate(command, warehouse, tmp_path):
+    (tmp_path / "feed").mkdir()
+    refresh = "refresh", tmp_path / "feed", "--once", "--seed", "--follow-since", "2018-01-01"
+    assert command(*refresh) == ""
+    rates = [(2, 55, "2018-01-01", "2018-01-09"), HAND_TABLES["md_exchange_rate_d"][1]]
+    write_rows(tmp_path / "in" / "md_exchange_rate_d.parquet", RATES, rates)
+    assert command(*refresh) == "restated 2018-01\n"
+    assert_rows(warehouse.report.read().select("balance_out_total"), [(1820,), (1130,), (70,)])
+
+
+def test_verifying_an_export(command, tmp_path):
+    command("export-extremes", "2018-01-10", tmp_path / "out")
+    assert command("verify-export", tmp_path / "out").startswith("1 records, 1 files")
+    # The damage is made up for the test.
+    next((tmp_path / "out").glob("*.csv")).write_text("cut")
+    for folder, fault in (("out", "holds 3 bytes"), ("absent", "no receipt")):
+        with pytest.raises(SystemExit, match=fault):
+            command("verify-export", tmp_path / folder)

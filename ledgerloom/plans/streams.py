@@ -4,7 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.operators import corrections
 from ledgerloom.plans.defaults import QUARTER_END, REPORT_DATE, workbench
+from ledgerloom.scratch import materialize
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming import intake, marts, monitors
 from ledgerloom.streaming.feeds import replay
@@ -24,6 +26,27 @@ def trial_balance_refresh(
     return job.catch_up(replay(spark, data_dir, "ft_posting_f"))
 
 
+def trial_balance_source_changes(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """The report mart after the pending account changes and balance fixes, with no new posting.
+
+    Months before that of ``report_date`` are closed, and keep the figures they were filed with.
+    """
+    warehouse, ledger = workbench(spark, data_dir)
+    job = marts.TrialBalanceRefresh(warehouse, ledger, report_dates=[report_date])
+    job.seed(ledger.postings)
+
+    changes = corrections.checked_changes(ledger.table("stg_account_changes"))
+    accounts = corrections.merged_history(ledger.accounts, changes.where("reason IS NULL"))
+    fixes = corrections.winning_fixes(corrections.checked_fixes(ledger.table("stg_balance_fixes")))
+    balances = corrections.fixed_balances(ledger.balances, fixes)
+    for name, rows in (("md_account_d", accounts), ("ft_balance_f", balances)):
+        ledger = ledger.with_table(name, materialize(rows))
+    job.follow_sources(report_date, ledger)
+    return job.result()
+
+
 def stream_posting_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting of the feed once, accepted or quarantined."""
     job = intake.PostingIntake(Warehouse.in_scratch(spark))

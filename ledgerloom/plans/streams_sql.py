@@ -7,11 +7,13 @@ from ledgerloom.plans.shared_sql import (
     COMPLETE_POSTINGS,
     DISTINCT_POSTINGS,
     EXTREMES,
+    MERGED_ACCOUNTS,
     MONEY,
     account_value,
     legs,
     valid,
 )
+from ledgerloom.plans.storage_sql import BALANCE_SNAPSHOT_UPSERT
 from ledgerloom.plans.turnover_sql import turnover
 
 _QUARTER_END = "DATE '2018-02-28'"
@@ -22,6 +24,16 @@ TRIAL_BALANCE_REFRESH = stored_report(
     f"SELECT if(last = '2018-01-31', DATE '2018-01-15', last) FROM ({MONTH_ENDS}) ends(last)"
 )
 
+TRIAL_BALANCE_SOURCE_CHANGES = f"""
+    WITH merged AS ({MERGED_ACCOUNTS}), fixed AS ({BALANCE_SNAPSHOT_UPSERT})
+    FROM ({TRIAL_BALANCE_REFRESH}) WHERE from_date < '2018-01-01'
+    UNION ALL
+    FROM (
+        WITH md_account_d AS (FROM merged), ft_balance_f AS (FROM fixed)
+        FROM ({TRIAL_BALANCE_REFRESH}) WHERE from_date >= '2018-01-01'
+    )
+"""
+
 STREAM_POSTING_INGEST = f"""
     SELECT *, CASE WHEN oper_date IS NULL THEN 'no_date'
                    WHEN (credit_account_rk = debet_account_rk) IS NULL THEN 'no_account'

@@ -9,14 +9,16 @@ Only its d (d + 1) / 2 totals are collected, for ``eigh``.
 """
 
 from collections.abc import Callable, Iterator
+from io import BytesIO
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import sliced
+from ledgerloom.sources.publishing import publish_file
 
 _ENTRIES_AT_ONCE = 2**17
 
@@ -26,6 +28,8 @@ _GRID_LIMIT = 2**60
 # Totals travel as digits of this many bits, which Spark can add up over 2 ** 31 tasks.
 _DIGIT_BITS = 32
 
+_MATRICES = ("covariance", "variances", "axes")
+
 
 class Grid(NamedTuple):
     """An entry c becomes the integer floor(``scale`` * c) + ``origin``."""
@@ -33,6 +37,11 @@ class Grid(NamedTuple):
     scale: int = 2**20
     origin: int = 0
 
+    @property
+    def reach(self) -> float:
+        """The size from which an entry has no place on the grid."""
+        return (_GRID_LIMIT - abs(self.origin)) / self.scale
+
 
 class Whitening(NamedTuple):
     """What was learned from ``rows`` grid points, whose exact totals by dimension are ``sums``.
@@ -53,19 +62,35 @@ class Whitening(NamedTuple):
         """Each component's share of all variance; 0 if there is none."""
         return self.variances / (np.trace(self.covariance) or 1)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one NumPy archive, so that later vectors get the very same axes."""
+        # The integers are stored as text, because the sums can outgrow 64 bits.
+        integers, archive = list(map(str, [*self.grid, self.rows, *self.sums])), BytesIO()
+        matrices = {name: getattr(self, name) for name in _MATRICES}
+        np.savez(archive, integers=integers, **matrices)
+        publish_file(spark, path, archive.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """The model that ``save`` stored, to the last bit."""
+        with np.load(BytesIO(spark.read.format("binaryFile").load(path).first().content)) as stored:
+            scale, origin, rows, *sums = map(int, stored["integers"])
+            matrices = {name: stored[name] for name in _MATRICES}
+        return cls(Grid(scale, origin), rows, np.array(sums, object), **matrices)
+
 
 def fit_whitening(
     embeddings: DataFrame, grid: Grid = Grid(), max_dimensions: int = 4096
 ) -> Whitening:
     """Learn the mean and the principal components of every usable ``embedding``.
 
-    A vector is not usable if it is null or empty, has an entry that is null, not finite or beyond
-    2 ** 60 on the grid, or has another length than the most common one (of those, the greatest).
-    Repeated rows count each time. Tied variances get any orthogonal axes, but always the same ones.
-    An empty table gives no components; other columns are ignored. ``max_dimensions`` bounds what is
-    collected, and longer vectors are an error.
+    A vector is not usable if it is null or empty, or has an entry that is null, not finite or
+    beyond 2 ** 60 on the grid. Of the others, only those of the most common length count; of tied
+    lengths, the greatest. Repeated rows count each time. Tied variances get any orthogonal axes,
+    but always the same ones. An empty table gives no components; other columns are ignored.
+    ``max_dimensions`` bounds what is collected, and longer vectors are an error.
     """
-    lengths = embeddings.groupBy(F.size("embedding").alias("width")).count().where("width > 0")
+    lengths = _sound(embeddings, grid).groupBy(F.size("embedding").alias("width")).count()
     width, _ = lengths.orderBy(F.desc("count"), F.desc("width")).first() or (0, 0)
     if width > max_dimensions:
         raise ValueError(f"the vectors have {width} dimensions, and {max_dimensions} are allowed")
@@ -138,6 +163,14 @@ def identity_error(whitened: DataFrame) -> float:
     return errors.agg(F.max("error")).first()[0] or 0.0
 
 
+def _sound(embeddings: DataFrame, grid: Grid) -> DataFrame:
+    """The vectors of any length that ``_on_grid`` would keep."""
+    vectors = embeddings.select(F.col("embedding").cast("array<double>"))
+    largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    # The search gives null, not false, where an entry is null.
+    return vectors.where(~F.array_contains("embedding", np.nan) & (largest < grid.reach))
+
+
 def _of_width(embeddings: DataFrame, width: int) -> DataFrame:
     vectors = embeddings.select(F.col("vec_id").cast("long"), "embedding")
     return vectors.where(f"size(embedding) = {width or 'NULL'}")
@@ -150,7 +183,7 @@ def _on_grid(
     for batch in sliced(batches, "embedding", _ENTRIES_AT_ONCE):
         entries = batch["embedding"].flatten().cast(pa.float64()).fill_null(np.nan).to_numpy()
         entries = entries.reshape(len(batch), -1)
-        usable = (np.abs(entries) < (_GRID_LIMIT - abs(grid.origin)) / grid.scale).all(axis=1)
+        usable = (np.abs(entries) < grid.reach).all(axis=1)
         if usable.any():
             points = np.floor(entries[usable] * grid.scale).astype(np.int64) + grid.origin
             yield batch.filter(usable), points

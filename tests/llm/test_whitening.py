@@ -7,7 +7,7 @@ import pytest
 
 from ledgerloom.llm import plans
 from ledgerloom.llm.corpus import read_table
-from ledgerloom.llm.whitening import Grid, fit_whitening, identity_error, whiten
+from ledgerloom.llm.whitening import Grid, Whitening, fit_whitening, identity_error, whiten
 from tests.llm.support import table, with_clashing_columns
 from tests.support import bag
 
@@ -58,6 +58,24 @@ def test_odd_rows(spark):
     assert bag(found) == {(None, *above): 1, (20, *below): 2, (21, *above): 1}
 
 
+def test_unusable_vectors_have_no_say_in_the_length(spark):
+    unusable = [[nan], [0.0, 0.0, None], [inf] * 4, [-1e308] * 5]
+    embeddings = table(spark, VECTORS, enumerate([[1.0, 2.0], [3.0, 5.0], *unusable * 3]))
+    model = fit_whitening(embeddings)
+    assert model.rows == 2 and bag(whiten(embeddings, model).select("vec_id")) == {(0,): 1, (1,): 1}
+
+
+@pytest.mark.parametrize("rows", [0, 200])
+def test_a_stored_model_whitens_later_vectors_alike(spark, tmp_path, rows):
+    vectors = (np.random.default_rng(2).normal(size=(rows + 5, 3)) + 5e11).tolist()
+    model = fit_whitening(table(spark, VECTORS, enumerate(vectors[:rows])), Grid(origin=-7))
+    model.save(spark, str(tmp_path / "model.npz"))
+    loaded = Whitening.load(spark, str(tmp_path / "model.npz"))
+    assert all(map(np.array_equal, loaded, model)) and all(loaded.sums > 2**64)
+    later = table(spark, VECTORS, enumerate(vectors[rows:]))
+    assert sorted(whiten(later, loaded).collect()) == sorted(whiten(later, model).collect())
+
+
 def test_tied_variances_still_give_the_identity(spark):
     corners = table(spark, VECTORS, enumerate([[1.0, 1.0], [1.0, -1.0], [-1.0, 1.0], [-1.0, -1.0]]))
     model = fit_whitening(corners)

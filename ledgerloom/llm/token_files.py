@@ -9,13 +9,15 @@ little-endian integers, with no header:
 
 The Parquet table ``manifest`` has a row per shard with its *bases*, the numbers of documents and of
 tokens in all shards before it. Those are prefix sums over the shards' totals, so no task waits for
-another and each text is encoded once. The manifest is written last and marks the folder complete.
+another and each text is encoded once. The row also has the CRC-32 of each of the three files. The
+manifest is written last and marks the folder complete.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import chain
 from math import ceil
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +39,8 @@ _TEXT_BYTES_AT_ONCE = 2**23
 _TOKENS_AT_ONCE = 2**20
 _OPEN_SHARDS = 64
 
-_TOTALS = "shard long, documents long, tokens long, null_ids long, token_bytes long"
+_TOTALS = """shard long, documents long, tokens long, null_ids long, token_bytes long,
+             checksums array<long>"""
 _MANIFEST = f"{_TOTALS}, first_document long, first_token long"
 
 
@@ -97,7 +100,8 @@ def write_token_files(
 def read_token_files(spark: SparkSession, path: str, *, packed: bool = False) -> DataFrame:
     """For each document in the folder: ``doc_id``, its ``start`` in the whole stream, and ``ids``.
 
-    The ids, with the end id, are an array, or ``packed`` into bytes: four each, little-endian.
+    The ids, with the end id, are an array, or ``packed`` into bytes: four each, little-endian. A
+    file that does not match its checksum fails the read.
     """
     manifest = spark.read.schema(_MANIFEST).parquet(f"{path}/manifest")
     read = partial(_read_shards, folder=absolute(spark, path), packed=packed)
@@ -106,28 +110,41 @@ def read_token_files(spark: SparkSession, path: str, *, packed: bool = False) ->
 
 
 class TokenShard:
-    """The mapped ``tokens``, ``offsets`` and ``doc_ids`` of one row of a manifest."""
+    """The mapped ``tokens``, ``offsets`` and ``doc_ids`` of one row of a manifest.
 
-    def __init__(self, folder: str, entry: Mapping[str, int]):
+    Their sizes are always checked. To ``verify`` their checksums too, every page has to be read.
+    """
+
+    def __init__(self, folder: str, entry: Mapping, verify: bool = False):
         stem = _stem(folder, entry["shard"])
         self.tokens = mapped(f"{stem}.bin", f"<u{entry['token_bytes']}")
         self.offsets, self.doc_ids = mapped(f"{stem}.idx", "<i8"), mapped(f"{stem}.ids", "<i8")
         whole = len(self.offsets) - 1 == len(self.doc_ids) == entry["documents"]
         if not (whole and self.offsets[-1] == len(self.tokens) == entry["tokens"]):
             raise ValueError(f"the files of {stem} do not match the manifest")
+        arrays = self.tokens, self.offsets, self.doc_ids
+        if verify and list(map(crc32, arrays)) != entry["checksums"]:
+            raise ValueError(f"the files of {stem} do not match their checksums")
 
 
 class TokenFiles(Sequence):
-    """A trainer's view of a folder of token files: item n is the ids of the n-th document."""
+    """A trainer's view of a folder of token files: item n is the ids of the n-th document.
 
-    def __init__(self, folder: str):
+    With ``verify``, a shard is held to its checksums when it is opened. A copy that is sent to a
+    worker process takes no tokens along, and maps the files for itself.
+    """
+
+    def __init__(self, folder: str, verify: bool = False):
         system, location = located(f"{folder}/manifest")
         self._manifest = pq.read_table(location, filesystem=system).sort_by("shard")
-        self._folder, self._open = folder, {}
+        self._folder, self._verify, self._open = folder, verify, {}
         self._documents, self._tokens = (
             np.r_[0, np.cumsum(self._manifest[name].to_numpy())] for name in ("documents", "tokens")
         )
 
+    def __getstate__(self) -> dict:
+        return {**vars(self), "_open": {}}
+
     def __len__(self) -> int:
         return int(self._documents[-1])
 
@@ -152,7 +169,8 @@ class TokenFiles(Sequence):
         if row not in self._open:
             if len(self._open) == _OPEN_SHARDS:
                 del self._open[next(iter(self._open))]
-            self._open[row] = TokenShard(self._folder, *self._manifest.slice(row, 1).to_pylist())
+            (entry,) = self._manifest.slice(row, 1).to_pylist()
+            self._open[row] = TokenShard(self._folder, entry, self._verify)
         return self._open[row], place - bases[row]
 
 
@@ -174,24 +192,31 @@ def _write_shard(
         new_file(f"{stem}.idx") as offset_file,
         new_file(f"{stem}.ids") as id_file,
     ):
-        offset_file.write(np.zeros(1, "<u8"))
+        offset_file.write(first_offset := np.zeros(1, "<u8"))
+        checksums = [0, crc32(first_offset), 0]
         for lot in chain([first], lots):
             ids, ends = encoder.encode(lot["text"])
-            token_file.write(np.insert(ids.astype(f"<u{token_bytes}"), ends, end_id))
-            offset_file.write((tokens + ends + np.arange(1, len(lot) + 1)).astype("<u8"))
-            id_file.write(lot["doc_id"].fill_null(0).to_numpy().astype("<i8"))
+            parts = (
+                np.insert(ids.astype(f"<u{token_bytes}"), ends, end_id),
+                (tokens + ends + np.arange(1, len(lot) + 1)).astype("<u8"),
+                lot["doc_id"].fill_null(0).to_numpy().astype("<i8"),
+            )
+            for file, part in zip((token_file, offset_file, id_file), parts):
+                file.write(part)
+            checksums = list(map(crc32, parts, checksums))
             documents += len(lot)
             tokens += len(ids) + len(lot)
             null_ids += lot["doc_id"].null_count
     totals = {"shard": shard, "documents": documents, "tokens": tokens, "null_ids": null_ids}
-    yield pa.RecordBatch.from_pylist([{**totals, "token_bytes": token_bytes}])
+    totals |= {"token_bytes": token_bytes, "checksums": checksums}
+    yield pa.RecordBatch.from_pylist([totals])
 
 
 def _read_shards(
     manifest: Iterator[pa.RecordBatch], folder: str, packed: bool
 ) -> Iterator[pa.RecordBatch]:
     for entry in chain.from_iterable(batch.to_pylist() for batch in manifest):
-        shard = TokenShard(folder, entry)
+        shard = TokenShard(folder, entry, verify=True)
         cuts = np.flatnonzero(np.diff(shard.offsets[:-1] // _TOKENS_AT_ONCE)) + 1
         for places in np.split(np.arange(entry["documents"]), cuts):
             offsets = shard.offsets[places[0] : places[-1] + 2]

@@ -1,6 +1,7 @@
 """Token files hold exactly what the tokenizer gives for each whole text, in order of id."""
 
 import os
+import pickle
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -101,6 +102,28 @@ def test_a_file_that_was_cut_short_is_noticed(spark, tmp_path):
         read_token_files(spark, str(tmp_path)).collect()
 
 
+def test_a_flipped_bit_in_any_of_the_files_is_noticed(spark, tmp_path):
+    write_token_files(documents(spark, [(1, "some words")]), str(tmp_path), BYTE_LEVEL, 0)
+    assert len(files := sorted(tmp_path.glob("shard-*"))) == 3
+    for file in files:
+        # The damage is made up for the test.
+        sound = file.read_bytes()
+        file.write_bytes(bytes([sound[0] ^ 1]) + sound[1:])
+        with pytest.raises(ValueError, match="checksums"):
+            TokenFiles(str(tmp_path), verify=True).window(0, 1)
+        with pytest.raises(PythonException, match="checksums"):
+            read_token_files(spark, str(tmp_path)).collect()
+        file.write_bytes(sound)
+    assert len(TokenFiles(str(tmp_path), verify=True)[0]) == 3
+
+
+def test_a_view_goes_to_a_worker_process_without_its_tokens(spark, tmp_path):
+    write_token_files(documents(spark, [(1, "word " * 50_000)]), str(tmp_path), BYTE_LEVEL, 0)
+    view = TokenFiles(str(tmp_path))
+    ids = view[0].tolist()
+    assert len(sent := pickle.dumps(view)) < len(ids) / 5 and pickle.loads(sent)[0].tolist() == ids
+
+
 def test_a_failed_attempt_does_not_touch_a_finished_file(tmp_path):
     with new_file(str(tmp_path / "a.bin")) as file:
         file.write(b"whole")

@@ -59,10 +59,13 @@ class CountTree(NamedTuple):
     def covering(self) -> "CountTree":
         """The same tree with boxes bounded by its splits alone, so that any word lies in a leaf."""
         required, barred = np.zeros((2, len(self.low), 64 * len(self.required)), bool)
+        letter = self.planes >> 32
+        first, end = letter.searchsorted(letter), letter.searchsorted(letter, "right")
         for node in np.flatnonzero(self.low):
             low, bit = self.low[node], self.split[node]
             required[low : low + 2], barred[low : low + 2] = required[node], barred[node]
-            barred[low, bit] = required[low + 1, bit] = True
+            # A word without a third e has no fourth, and one with a third has the first two.
+            barred[low, bit : end[bit]] = required[low + 1, first[bit] : bit + 1] = True
         return self._replace(required=_packed(required), barred=_packed(barred))
 
     def search(

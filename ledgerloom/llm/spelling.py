@@ -34,10 +34,13 @@ LATIN_RUN = r"[A-Za-zÀ-ÿ]+"
 _RESIDENT, _LOCAL, _VISITOR, _LONGER = range(4)
 
 _SAMPLED_PER_CELL = 64
-_LONGEST_SAMPLED = 64
+_LONGEST_SAMPLED = 1024
 _LETTERS_AT_ONCE = 2**15
 _COMPARED_AT_ONCE = 2**22
 
+# Sizes are stated in words of up to this length. A longer word counts as several, by its letters.
+_ORDINARY_LENGTH = 64
+
 _CELL = ("length", "cell")
 _POSTS = "word string, n long, length long, cell long, role long, anagram int"
 _PAIRS = "word string, n long, other string, other_n long"
@@ -101,8 +104,9 @@ def near_words(
 
     ``vocabulary`` has distinct, non-empty values of ``word`` with a count ``n``. The result has
     ``word``, ``n``, ``other`` and ``other_n``, and lasts as long as ``scratch``. A task indexes
-    about ``cell_words`` words at a time. The upper splits come from at most ``max_sample`` short
-    words, and nothing else is collected. Neither number changes the result.
+    about ``cell_words`` words at a time, and fewer in proportion if they have over 64 letters. The
+    upper splits come from at most ``max_sample`` words of up to 64 letters and a 64th as many of up
+    to 1,024; nothing else is collected. Neither number changes the result.
     """
     if min(cell_words, max_sample) < 1:
         raise ValueError("sizes must be positive")
@@ -118,16 +122,28 @@ def near_words(
 
 def _upper_trees(vocabulary: DataFrame, cell_words: int, max_sample: int) -> dict[int, tuple]:
     """By length, a tree whose leaves are the cells. A length without one is a single cell."""
-    one_in = max(cell_words // _SAMPLED_PER_CELL, ceil(vocabulary.count() / max_sample), 1)
-    chosen = f"pmod(xxhash64(word), {one_in}) = 0 AND length(word) <= {_LONGEST_SAMPLED}"
-    sample = vocabulary.select("word").where(chosen).limit(max_sample).toArrow()["word"]
-    trees = {}
-    for length, words in groupby(sorted(sample.to_pylist(), key=len), len):
-        tree, _ = CountTree.grown(letters_of(list(words)), max(cell_words // one_in, 1))
-        trees[length] = tuple(tree.covering())
+    sized = vocabulary.selectExpr("word", "length(word) AS length")
+    sized = sized.where(f"length <= {_LONGEST_SAMPLED}")
+    counts = sized.groupBy(F.expr(f"length > {_ORDINARY_LENGTH}")).count().collect()
+    capacity, trees = _capacity(cell_words), {}
+    for long, count in counts:
+        most = ceil(max_sample / _ORDINARY_LENGTH) if long else max_sample
+        one_in = f"greatest({capacity} DIV {_SAMPLED_PER_CELL}, {ceil(count / most)})"
+        chosen = f"(length > {_ORDINARY_LENGTH}) = {long} AND pmod(xxhash64(word), {one_in}) = 0"
+        sample = sized.where(chosen).selectExpr("length", f"{capacity} DIV {one_in}", "word")
+        rows = zip(*(column.to_pylist() for column in sample.limit(most).toArrow().columns))
+        for (length, leaf_size), of_length in groupby(sorted(rows), itemgetter(0, 1)):
+            letters = letters_of([word for *_, word in of_length])
+            trees[length] = tuple(CountTree.grown(letters, max(leaf_size, 1))[0].covering())
     return trees
 
 
+def _capacity(cell_words: int) -> str:
+    """SQL for the number of words of ``length`` letters that fill a cell."""
+    letters = cell_words * _ORDINARY_LENGTH
+    return f"greatest({letters} DIV greatest(length, {_ORDINARY_LENGTH}), 1)"
+
+
 def _post(batches: Iterator[pa.RecordBatch], trees: Broadcast) -> Iterator[pa.RecordBatch]:
     """Each word for its own cell, and for each cell that it has to search."""
 
@@ -158,7 +174,7 @@ def _post(batches: Iterator[pa.RecordBatch], trees: Broadcast) -> Iterator[pa.Re
 
 def _in_blocks(posts: DataFrame, cell_words: int, scratch: Scratch) -> DataFrame:
     """Deal an overfull cell, such as one of anagrams, into blocks that all get its searchers."""
-    blocks = F.expr(f"count(*) DIV {cell_words} AS blocks")
+    blocks = F.expr(f"count(*) DIV {_capacity(cell_words)} AS blocks")
     overfull = posts.where(f"role = {_RESIDENT}").groupBy(*_CELL).agg(blocks).where("blocks > 1")
     chosen = f"if(role = {_RESIDENT}, array(pmod(xxhash64(word), blocks)), sequence(0, blocks - 1))"
     return (

@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from ledgerloom.llm import plans
+from ledgerloom.llm import plans, spelling
 from ledgerloom.llm.count_tree import CountTree, letters_of
 from ledgerloom.llm.spelling import group_spellings, letter_runs
 from tests.llm.support import documents, plain_spellings, table, with_clashing_columns
@@ -55,6 +55,24 @@ def test_groups_equal_trying_every_edit_however_the_words_are_divided(spark, opt
     assert any(form not in (None, root) for _, form, root, *_ in expected)
 
 
+def test_many_long_words_of_one_length_are_divided_by_their_letters(spark, monkeypatch):
+    random, in_blocks, posts = Random(4), spelling._in_blocks, Counter()
+    originals = random_words(random, 400, [320], "acgt")
+    counts = Counter(originals * 2 + [word[1:] for word in originals[:20]])
+
+    def watched(*arguments):
+        dealt = in_blocks(*arguments)
+        posts.update(map(tuple, dealt.select("role", "length", "cell", "block").collect()))
+        return dealt
+
+    monkeypatch.setattr(spelling, "_in_blocks", watched)
+    occurrences = table(spark, "word string", zip(counts.elements()))
+    assert_rows(group_spellings(occurrences, min_count=1, cell_words=100), plain_spellings(counts))
+    # A hundred ordinary words are twenty of these, and no word has to search all twenty cells.
+    assert max(n for (role, *_), n in posts.items() if role == spelling._RESIDENT) < 2 * 20
+    assert posts.total() < 5 * len(counts)
+
+
 def test_odd_rows(spark):
     long = "ab" * 20_000
     rows = [

@@ -5,15 +5,18 @@ sum of every two dimensions, and polarisation gives the rest:
 cov(a, b) = (var(a + b) - var(a) - var(b)) / 2. That difference would cost floating-point numbers
 most of their digits, but these are integers of any size, divided only at the very end. So the
 matrix is the same to the last bit however the rows are partitioned and whatever tasks are retried.
-Only its d (d + 1) / 2 totals are collected, for ``eigh``.
+A fit reads the vectors twice. It collects only their sums and those d (d + 1) / 2 totals.
 """
 
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from io import BytesIO
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,20 +93,19 @@ def fit_whitening(
     but always the same ones. An empty table gives no components; other columns are ignored.
     ``max_dimensions`` bounds what is collected, and longer vectors are an error.
     """
-    lengths = _sound(embeddings, grid).groupBy(F.size("embedding").alias("width")).count()
-    width, _ = lengths.orderBy(F.desc("count"), F.desc("width")).first() or (0, 0)
+    vectors = embeddings.select("embedding")
+    by_width = _exact_totals(vectors, grid, partial(_count_and_sums, most=max_dimensions))
+    if not by_width:
+        no_matrix = np.zeros((0, 0))
+        return Whitening(grid, 0, np.zeros(0, object), no_matrix, np.zeros(0), no_matrix)
+    rows, width = max((totals[0], width) for width, totals in by_width.items())
     if width > max_dimensions:
         raise ValueError(f"the vectors have {width} dimensions, and {max_dimensions} are allowed")
-    vectors = _of_width(embeddings, width).select("embedding")
-    totals = _exact_totals(vectors, grid, _count_and_sums, 1 + width)
-    rows, sums = totals[0], totals[1:]
-    if not rows:
-        return Whitening(grid, 0, sums[:0], np.zeros((0, 0)), np.zeros(0), np.zeros((0, 0)))
-
-    centre = np.int64(sums // rows)
-    squares = _exact_totals(
-        vectors, grid, lambda points: _squares(points - centre), width * (width + 1) // 2
-    )
+    sums = _with_zeros(by_width[width][1:], width)
+
+    centre, vectors = np.int64(sums // rows), vectors.where(F.size("embedding") == width)
+    squares = _exact_totals(vectors, grid, lambda points: _squares(points - centre))
+    squares = _with_zeros(squares.get(width, []), width * (width + 1) // 2)
     covariance = _polarised(squares, sums % rows, rows)
     variances, axes = (each[..., ::-1] for each in np.linalg.eigh(covariance))
     variances[variances <= variances[0] * width * np.finfo(float).eps] = 0
@@ -146,7 +148,8 @@ def whiten(embeddings: DataFrame, model: Whitening, components: int | None = Non
             )
 
     schema = "vec_id long, whitened array<double>, deviation decimal(38, 0)"
-    return _of_width(embeddings, width).mapInArrow(transform, schema)
+    vectors = embeddings.select(F.col("vec_id").cast("long"), "embedding")
+    return vectors.where(F.size("embedding") == width).mapInArrow(transform, schema)
 
 
 def identity_error(whitened: DataFrame) -> float:
@@ -163,30 +166,24 @@ def identity_error(whitened: DataFrame) -> float:
     return errors.agg(F.max("error")).first()[0] or 0.0
 
 
-def _sound(embeddings: DataFrame, grid: Grid) -> DataFrame:
-    """The vectors of any length that ``_on_grid`` would keep."""
-    vectors = embeddings.select(F.col("embedding").cast("array<double>"))
-    largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
-    # The search gives null, not false, where an entry is null.
-    return vectors.where(~F.array_contains("embedding", np.nan) & (largest < grid.reach))
-
-
-def _of_width(embeddings: DataFrame, width: int) -> DataFrame:
-    vectors = embeddings.select(F.col("vec_id").cast("long"), "embedding")
-    return vectors.where(f"size(embedding) = {width or 'NULL'}")
-
-
 def _on_grid(
     batches: Iterator[pa.RecordBatch], grid: Grid
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """The usable rows of vectors of one length, a few at a time, with their grid points."""
-    for batch in sliced(batches, "embedding", _ENTRIES_AT_ONCE):
-        entries = batch["embedding"].flatten().cast(pa.float64()).fill_null(np.nan).to_numpy()
-        entries = entries.reshape(len(batch), -1)
-        usable = (np.abs(entries) < grid.reach).all(axis=1)
-        if usable.any():
-            points = np.floor(entries[usable] * grid.scale).astype(np.int64) + grid.origin
-            yield batch.filter(usable), points
+    """The usable rows, a few of one length at a time, with their grid points."""
+    for mixed in sliced(batches, "embedding", _ENTRIES_AT_ONCE):
+        widths = pc.list_value_length(mixed["embedding"]).fill_null(0).to_numpy()
+        for width in filter(None, np.unique(widths)):
+            batch = _rows_where(mixed, widths == width)
+            entries = batch["embedding"].flatten().cast(pa.float64()).fill_null(np.nan).to_numpy()
+            entries = entries.reshape(-1, width)
+            usable = (np.abs(entries) < grid.reach).all(axis=1)
+            if usable.any():
+                points = np.floor(entries[usable] * grid.scale).astype(np.int64) + grid.origin
+                yield _rows_where(batch, usable), points
+
+
+def _rows_where(batch: pa.RecordBatch, kept: np.ndarray) -> pa.RecordBatch:
+    return batch if kept.all() else batch.filter(kept)
 
 
 def _with_room(points: np.ndarray, largest_result: int) -> np.ndarray:
@@ -194,7 +191,14 @@ def _with_room(points: np.ndarray, largest_result: int) -> np.ndarray:
     return points if largest_result < 2**63 else points.astype(object)
 
 
-def _count_and_sums(points: np.ndarray) -> np.ndarray:
+def _with_zeros(totals: Sequence[int], size: int) -> np.ndarray:
+    return np.r_[np.array(totals, object), np.zeros(size - len(totals), object)]
+
+
+def _count_and_sums(points: np.ndarray, most: int) -> np.ndarray:
+    """The number of ``points``, and their sums unless they have over ``most`` dimensions."""
+    if points.shape[1] > most:
+        return np.array([len(points)])
     points = _with_room(points, len(points) * int(np.abs(points).max()))
     return np.r_[len(points), points.sum(axis=0)]
 
@@ -225,24 +229,32 @@ def _polarised(squares: np.ndarray, excess: np.ndarray, rows: int) -> np.ndarray
 
 
 def _exact_totals(
-    vectors: DataFrame, grid: Grid, totals_of: Callable[[np.ndarray], np.ndarray], size: int
-) -> np.ndarray:
-    """Add up ``size`` integers over all grid points. A task sends each of them once, as digits."""
+    vectors: DataFrame, grid: Grid, totals_of: Callable[[np.ndarray], np.ndarray]
+) -> dict[int, np.ndarray]:
+    """For each length, add up some integers over its grid points; zeros at the end are left out.
+
+    A task sends each of its totals once, as digits.
+    """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, shift = np.zeros(size, object), 0
+        by_width = defaultdict(int)
         for _, points in _on_grid(batches, grid):
-            totals += totals_of(points).astype(object)
-        signs, rest = np.where(totals < 0, -1, 1), np.abs(totals)
-        while len(places := np.flatnonzero(rest)):
-            digits = signs[places] * np.int64(rest[places] % 2**_DIGIT_BITS)
-            shifts = np.full(len(places), shift)
-            yield pa.record_batch({"place": places, "shift": shifts, "digit": digits})
-            rest, shift = rest >> _DIGIT_BITS, shift + _DIGIT_BITS
-
-    digits = vectors.mapInArrow(add_up, "place long, shift long, digit long")
-    summed = digits.groupBy("place", "shift").sum("digit").toArrow()
-    places, shifts, sums = (column.to_numpy() for column in summed.columns)
-    totals = np.zeros(size, object)
-    np.add.at(totals, places, sums.astype(object) << shifts.astype(object))
-    return totals
+            by_width[points.shape[1]] += totals_of(points).astype(object)
+        for width, totals in by_width.items():
+            signs, rest, shift = np.where(totals < 0, -1, 1), np.abs(totals), 0
+            while len(places := np.flatnonzero(rest)):
+                digits = signs[places] * np.int64(rest[places] % 2**_DIGIT_BITS)
+                widths, shifts = (np.full(len(places), each) for each in (width, shift))
+                yield pa.record_batch(
+                    {"width": widths, "place": places, "shift": shifts, "digit": digits}
+                )
+                rest, shift = rest >> _DIGIT_BITS, shift + _DIGIT_BITS
+
+    digits = vectors.mapInArrow(add_up, "width long, place long, shift long, digit long")
+    summed = digits.groupBy("width", "place", "shift").agg(F.sum("digit").alias("total")).toArrow()
+    found = {}
+    for width, own in summed.to_pandas().groupby("width"):
+        found[int(width)] = totals = np.zeros(own["place"].max() + 1, object)
+        terms = own["total"].to_numpy(object) << own["shift"].to_numpy(object)
+        np.add.at(totals, own["place"].to_numpy(), terms)
+    return found

@@ -65,6 +65,22 @@ def test_unusable_vectors_have_no_say_in_the_length(spark):
     assert model.rows == 2 and bag(whiten(embeddings, model).select("vec_id")) == {(0,): 1, (1,): 1}
 
 
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_the_greatest_of_the_most_common_lengths_is_fitted(spark, partitions):
+    random = np.random.default_rng(3)
+    counts = {1: 5, 2: 30, 3: 30, 4: 29, 9: 29}
+    by_width = {width: random.normal(size=(n, width)).tolist() for width, n in counts.items()}
+    embeddings = table(spark, VECTORS, enumerate(sum(by_width.values(), [])))
+    model = fit_whitening(embeddings.repartition(partitions), max_dimensions=4)
+    assert np.array_equal(model.covariance, by_products(by_width[3], Grid())[1])
+
+
+def test_dimensions_whose_totals_are_zero_keep_their_place(spark):
+    embeddings = table(spark, VECTORS, enumerate([[2.0, 0.0, 0.0], [-2.0, 0.0, 0.0]]))
+    model = fit_whitening(embeddings, Grid(scale=1))
+    assert model.sums.tolist() == [0, 0, 0] and model.variances.tolist() == [4, 0, 0]
+
+
 @pytest.mark.parametrize("rows", [0, 200])
 def test_a_stored_model_whitens_later_vectors_alike(spark, tmp_path, rows):
     vectors = (np.random.default_rng(2).normal(size=(rows + 5, 3)) + 5e11).tolist()

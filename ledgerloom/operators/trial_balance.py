@@ -197,12 +197,13 @@ def corrected_facts(facts: DataFrame, changes: DataFrame) -> DataFrame:
 def misstated_accounts(facts: DataFrame, ledger: Ledger, report_dates: Sequence[date]) -> DataFrame:
     """The accounts whose report lines, rates or openings in ``facts`` are no longer the ledger's.
 
-    Only the versions valid on the report dates and the months' opening balances are read.
+    Each row that differs gives its ``account_rk`` and ``from_date``. Only the versions valid on the
+    report dates and the months' opening balances are read.
     """
     no_turnover = small_frame(facts.sparkSession, [], TURNOVER)
     both = facts, account_facts(ledger, no_turnover, report_dates)
     standing = (each.drop(*_MOVED).fillna(0, "balance_rows") for each in both)
-    return unequal_rows(*standing).select("account_rk").distinct()
+    return unequal_rows(*standing).select("account_rk", "from_date")
 
 
 def _movements(turnover: DataFrame, sign: str) -> DataFrame:

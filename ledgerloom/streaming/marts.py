@@ -14,10 +14,12 @@ another job, the month is compared again.
 from collections.abc import Iterable
 from datetime import date, timedelta
 from functools import partial, reduce
+from itertools import batched
 from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
@@ -117,13 +119,16 @@ class TurnoverRefresh(StreamingJob):
         if days:
             self._refresh(set(map(month_start, days)), stamps, set(days), batch_id)
 
-    def follow_sources(self, since: date = date.min, ledger: Ledger | None = None) -> list[date]:
+    def follow_sources(
+        self, since: date = date.min, ledger: Ledger | None = None, months_per_step: int = 12
+    ) -> list[date]:
         """Carry changed source tables into the marts without waiting for a posting.
 
         This covers the months that the job has had postings for, from that of ``since``; earlier
         ones count as closed. Another ``ledger`` takes the place of the job's own from now on.
-        Each month is finished by itself, and only one that a change bears on is written and logged.
-        If no source's files have changed, no Spark job runs. Returns the months that were written.
+        The months of a step are compared in one pass over the sources, and a stop loses at most one
+        step. Only a month that a change bears on is written and logged; those are returned. If no
+        source's files have changed, no Spark job runs.
         """
         spark = self.warehouse.spark
         with self._writing, scratch_scope(spark):
@@ -131,7 +136,8 @@ class TurnoverRefresh(StreamingJob):
             stamps = self._reopen_sources()
             own = map(date.fromisoformat, data_entries(spark, self._own_months))
             months = sorted(month for month in own if month >= month_start(since))
-            return [month for month in months if self._refresh({month}, stamps, set(), None)]
+            steps = map(set, batched(months, months_per_step))
+            return [m for step in steps for m in sorted(self._refresh(step, stamps, set(), None))]
 
     def follow_while(
         self, query: StreamingQuery, every: timedelta = REFRESH_INTERVAL, since: date = date.min
@@ -159,23 +165,23 @@ class TurnoverRefresh(StreamingJob):
 
     def _refresh(
         self, months: set[date], stamps: Stamps, days: set[date], batch_id: int | None
-    ) -> bool:
-        """Bring in the sources, and a batch's ``days`` if there are any; true if a mart changed."""
+    ) -> set[date]:
+        """Bring in the sources, and a batch's ``days`` if any; returns the months written."""
         spark, basis = self.warehouse.spark, Basis(self.warehouse, months, self._rules)
         # A second seed may take postings back, which running totals cannot follow.
         remarks = {} if batch_id == _SEED_BATCH else basis.remarks
         seen = {m: then for m, (then, state) in remarks.items() if state == self._state(m)}
         sources = _Sources(stamps, seen)
         if not days and sources.months_unchanged(self._sources) == months:
-            return False
+            return set()
         for month in months - seen.keys():
             write_file(spark, f"{self._own_months}/{month}", b"")
         with Scratch(spark) as scratch:
             in_doubt = months - sources.months_unchanged(_TURNOVER_SOURCES)
             repriced = basis.renew(self._ledger, in_doubt, scratch)
-            changed = self._store(self._revision(batch_id, days, basis, repriced), sources, scratch)
+            written = self._store(self._revision(batch_id, days, basis, repriced), sources, scratch)
         basis.settle(basis.recorded | days, {m: (stamps, self._state(m)) for m in months})
-        return changed
+        return written
 
     def _state(self, month: date) -> str:
         """A digest of what this kind of job keeps for a month beside its turnover."""
@@ -203,10 +209,10 @@ class TurnoverRefresh(StreamingJob):
         revalued = turnover_from_sums(sums, valuing, due.days, self._rules)
         return _Revision(basis.months, due, revalued, *stored, repriced)
 
-    def _store(self, revision: _Revision, sources: _Sources, scratch: Scratch) -> bool:
+    def _store(self, revision: _Revision, sources: _Sources, scratch: Scratch) -> set[date]:
         if days := revision.due.days:
             self.warehouse.turnover.replace(revision.revalued.union(revision.carried), days)
-        return bool(days)
+        return set(map(month_start, days))
 
 
 class TrialBalanceRefresh(TurnoverRefresh):
@@ -214,8 +220,8 @@ class TrialBalanceRefresh(TurnoverRefresh):
 
     Reports come from each account's stored facts for the month. They are totalled once, and a
     batch corrects them by the rows it revalues. Only an account whose versions, rates or opening
-    balance have changed is totalled again. A month is reported as of its last day unless
-    ``report_dates`` holds another of its days.
+    balance have changed is totalled again, and only in the months that have such a change. A month
+    is reported as of its last day unless ``report_dates`` holds another of its days.
     """
 
     _sources = _REPORT_SOURCES
@@ -240,47 +246,54 @@ class TrialBalanceRefresh(TurnoverRefresh):
         files = sorted(data_entries(self.warehouse.spark, folder))
         return digest(self._rules, self._dates([month]), files)
 
-    def _store(self, revision: _Revision, sources: _Sources, scratch: Scratch) -> bool:
-        warehouse, days = self.warehouse, revision.due.days
-        months, known = revision.months, set(sources.seen)
+    def _store(self, revision: _Revision, sources: _Sources, scratch: Scratch) -> set[date]:
+        warehouse, days, known = self.warehouse, revision.due.days, set(sources.seen)
         changes = revision.revalued.selectExpr("*", "1 AS sign")
-        changes = scratch.save(changes.union(revision.outdated.selectExpr("*", "-1")))
+        changes, (accounts, restated) = side_by_side(
+            warehouse.spark,
+            partial(scratch.save, changes.union(revision.outdated.selectExpr("*", "-1"))),
+            partial(self._to_restate, sources, revision.repriced, scratch),
+        )
+        new = revision.months - known
+        if not (written := {*map(month_start, days), *restated, *new}):
+            return written
         rows = changes.where("sign = 1").drop("sign").union(revision.carried)
 
         def turnover_in(some: set[date]) -> DataFrame:
             other_days = {day for month in some for day in days_of_month(month)}.difference(days)
             return warehouse.turnover.read(other_days).union(rows)
 
-        facts, standing = [], self._facts.read(known)
-        if in_doubt := known - sources.months_unchanged(self._sources):
-            accounts, count = scratch.save_counted(self._to_restate(in_doubt, revision.repriced))
-            if count:
-                facts.append(self._facts_of(accounts, turnover_in(known), known))
-                standing = _matching(standing, accounts, "left_anti")
-        if new := months - known:
+        facts, standing = [], self._facts.read((written & known) - restated)
+        if restated:
+            facts.append(self._facts_of(accounts, turnover_in(restated), restated))
+            standing = standing.union(_matching(self._facts.read(restated), accounts, "left_anti"))
+        if new:
             facts.append(account_facts(self._ledger, turnover_in(new), self._dates(new)))
-        if not (days or facts):
-            return False
         if revision.due.partly:
             # Carried rows lie in the very files that are replaced while the facts are written.
             facts = list(map(scratch.save, facts))
 
         def store_facts() -> None:
-            corrected = [corrected_facts(standing, changes)] if known else []
-            self._facts.replace(reduce(DataFrame.union, facts + corrected), months)
+            corrected = [corrected_facts(standing, changes)] if written & known else []
+            self._facts.replace(reduce(DataFrame.union, facts + corrected), written)
 
         store_days = partial(store_turnover, warehouse, rows, days)
         side_by_side(warehouse.spark, store_days, store_facts)
-        reports = report_from_facts(self._facts.read(months), self._rules)
-        store_reports(warehouse, reports, self._dates(months))
-        return True
-
-    def _to_restate(self, months: set[date], repriced: Due) -> DataFrame:
-        """The accounts whose facts for ``months`` change by more than new postings."""
+        reports = report_from_facts(self._facts.read(written), self._rules)
+        store_reports(warehouse, reports, self._dates(written))
+        return written
+
+    def _to_restate(
+        self, sources: _Sources, repriced: Due, scratch: Scratch
+    ) -> tuple[DataFrame | None, set[date]]:
+        """The accounts whose stored facts change by more than new postings, and in which months."""
+        if not (months := sources.seen.keys() - sources.months_unchanged(self._sources)):
+            return None, set()
         accounts = misstated_accounts(self._facts.read(months), self._ledger, self._dates(months))
         if repriced.partly:
-            accounts = accounts.union(repriced.spans.select("account_rk")).distinct()
-        return accounts
+            accounts = accounts.union(repriced.spans.selectExpr("account_rk", "NULL"))
+        accounts, misstated = scratch.save_measured(accounts.distinct(), F.collect_set("from_date"))
+        return accounts.drop("from_date"), months & {*misstated, *map(month_start, repriced.partly)}
 
     def _facts_of(self, accounts: DataFrame, turnover: DataFrame, months: set[date]) -> DataFrame:
         ledger = self._ledger

@@ -7,17 +7,18 @@ from pathlib import Path
 
 import pytest
 
-from ledgerloom import Ledger
-from ledgerloom.jobs.loads import load_turnover
+from ledgerloom import Ledger, Warehouse
+from ledgerloom.functions.days import month_end
+from ledgerloom.jobs.loads import load_history, load_turnover
 from ledgerloom.jobs.revaluation import correct_turnover, load_correctable_turnover
 from ledgerloom.rules import Rules
-from ledgerloom.schemas import BALANCES, POSTINGS, RATES
+from ledgerloom.schemas import BALANCES, INPUT_TABLES, POSTINGS, RATES
 from ledgerloom.streaming import marts
 from ledgerloom.streaming.feeds import read_feed
 from tests.hand_ledger import HAND_TABLES, hand_ledger
-from tests.support import day, files_of, frame, messages, write_rows, write_tables
+from tests.support import bag, day, files_of, frame, messages, write_rows, write_tables
 
-JANUARY = day("2018-01-01")
+JANUARY, FEBRUARY, MARCH = MONTHS = [day(f"2018-0{month}-01") for month in (1, 2, 3)]
 AT_50, AT_60 = HAND_TABLES["md_exchange_rate_d"]
 AT_55 = (2, 55, *AT_50[2:])
 FILED = [1820, 1120, 70]
@@ -142,3 +143,73 @@ def test_a_running_refresh_follows_its_sources_while_the_feed_is_idle(spark, res
     finally:
         query.stop()
     assert closings(job) == [1820, 1130, 70]
+
+
+def quarter(rates=(50, 60, 70), openings=(100, 200, 300), kinds="AAA"):
+    """Three months of a foreign and a domestic account; the arguments are the foreign one's."""
+    spans = [(str(month), str(month_end(month))) for month in MONTHS]
+    eves = [str(month - timedelta(days=1)) for month in MONTHS]
+    domestic, foreign = HAND_TABLES["md_account_d"][:2]
+    return HAND_TABLES | {
+        "ft_posting_f": [(n, first, 1, 2, 500, 10) for n, (first, _) in enumerate(spans)],
+        "md_account_d": [(*domestic[:4], *span) for span in spans]
+        + [(*foreign[:2], kind, 2, *span) for kind, span in zip(kinds, spans)],
+        "md_exchange_rate_d": [(2, rate, *span) for rate, span in zip(rates, spans)],
+        "ft_balance_f": [(eve, 2, opening) for eve, opening in zip(eves, openings)],
+    }
+
+
+def change_sources(folder, **changes):
+    for name, rows in quarter(**changes).items():
+        if rows != quarter()[name]:
+            write_rows(folder / f"{name}.parquet", INPUT_TABLES[name], rows)
+
+
+@pytest.fixture
+def quarter_job(spark, warehouse, tmp_path):
+    ledger = Ledger.from_parquet(spark, write_tables(tmp_path, quarter()))
+    return marts.TrialBalanceRefresh(warehouse, ledger).seed(ledger.postings)
+
+
+def assert_like_a_full_load(warehouse, folder):
+    full = Warehouse.in_scratch(warehouse.spark)
+    load_history(full, Ledger.from_parquet(warehouse.spark, str(folder)))
+    assert bag(warehouse.turnover.read()) == bag(full.turnover.read())
+    assert bag(warehouse.report.read()) == bag(full.report.read())
+
+
+@pytest.mark.parametrize(
+    ("changes", "written"),
+    [
+        ({"rates": (55, 60, 70), "openings": (100, 200, 333)}, [JANUARY, MARCH]),
+        ({"kinds": "APA"}, [FEBRUARY]),
+    ],
+    ids=["a rate and a balance", "an account"],
+)
+def test_months_are_compared_in_one_pass_and_written_only_if_they_change(
+    warehouse, quarter_job, tmp_path, monkeypatch, changes, written
+):
+    def files_of_other_months():
+        others = [f"*/*={month:%Y-%m}-*/*" for month in MONTHS if month not in written]
+        return {file for pattern in others for file in (tmp_path / "warehouse").glob(pattern)}
+
+    passes, store, before = [], marts.Basis._store, files_of_other_months()
+    monkeypatch.setattr(marts.Basis, "_store", lambda *args: passes.append(args[2]) or store(*args))
+    change_sources(tmp_path, **changes)
+    assert quarter_job.follow_sources() == written and quarter_job.follow_sources() == []
+    assert passes == [set(MONTHS)] and before and files_of_other_months() == before
+    assert_like_a_full_load(warehouse, tmp_path)
+
+
+def test_a_stop_keeps_the_steps_before_it(warehouse, quarter_job, tmp_path, monkeypatch):
+    def stop_in_march(warehouse, reports, report_dates, store=marts.store_reports):
+        if max(report_dates) >= MARCH:
+            raise OSError("made up for the test")
+        store(warehouse, reports, report_dates)
+
+    change_sources(tmp_path, rates=(51, 61, 71))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(marts, "store_reports", stop_in_march)
+        quarter_job.follow_sources(months_per_step=2)
+    assert quarter_job.follow_sources() == [MARCH]
+    assert_like_a_full_load(warehouse, tmp_path)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.days import days_of_month, each_day, month_end, month_start, on_days
 from ledgerloom.jobs.loads import load_turnover, store_turnover
-from ledgerloom.operators.joins import broadcast_if_small, unequal_rows
+from ledgerloom.operators.joins import broadcast_if_small, is_small, unequal_rows
 from ledgerloom.operators.postings import daily_sums
 from ledgerloom.operators.turnover import counted_versions, revalued_spans, turnover_from_sums
 from ledgerloom.operators.versions import END, START, cut_into_months, join_valid, valid_during
@@ -62,6 +62,13 @@ class Due(NamedTuple):
         matched = partial(join_valid, partly, broadcast_if_small(self.spans), "account_rk")
         return whole.union(matched(how="left_semi")), matched(how="left_anti")
 
+    def narrowed(self, ledger: Ledger) -> Ledger:
+        """If few accounts are due, ``ledger`` without the others, which then take no shuffle."""
+        if self.whole or not self.partly or not is_small(self.spans):
+            return ledger
+        own = ledger.accounts.join(self.spans.hint("broadcast"), "account_rk", "left_semi")
+        return ledger.with_accounts(own)
+
 
 class Basis:
     """The basis of some ``months``, given by their first days, during one change to the mart.
@@ -198,7 +205,8 @@ def correct_turnover(
         due = basis.renew(ledger, basis.months, scratch)._replace(whole=days - basis.settled)
         if due.days:
             sums, _ = due.split(lambda some: daily_sums(ledger.postings_on(some)))
-            revalued = turnover_from_sums(sums, basis.applied_to(ledger), due.days, rules)
+            valuing = due.narrowed(basis.applied_to(ledger))
+            revalued = turnover_from_sums(sums, valuing, due.days, rules)
             revalued, (outdated, carried) = scratch.save(revalued), due.split(mart.read)
             changed = mart.partitioning.values_in(unequal_rows(revalued, outdated))
             rows = revalued.union(carried).where(on_days("on_date", changed))

@@ -144,7 +144,7 @@ class LayeredTable:
 
     def _write(self, rows: DataFrame, kind: str, number: int, watched: str | None = None) -> list:
         name, split = f"{kind}_{number}", self.partitioning
-        stored = split.add_to(conform(rows, self._stored)).withColumn(_FOLDER, F.lit(name))
+        stored = split.laid_out(conform(rows, self._stored)).withColumn(_FOLDER, F.lit(name))
         columns, tallied = [split.column, _FOLDER], [split.column, *filter(None, [watched])]
         tallies = write_partitions(stored, self.path, columns, "overwrite", tallied)
         self._own_folders |= {f"{self.path}/{split.folder(p)}/{_FOLDER}={name}" for p in tallies[0]}

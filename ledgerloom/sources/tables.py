@@ -23,11 +23,16 @@ _TALLIED_VALUES = 1_000_000
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How a table is split: by one of its columns, or by one derived with a SQL ``expression``."""
+    """How a table is split: by one of its columns, or by one derived with a SQL ``expression``.
+
+    A ``rebalanced`` write gives a small partition one file and spreads a large one over many tasks.
+    A table whose few partitions are rewritten from their own files can do without that shuffle.
+    """
 
     column: str
     data_type: DataType = DATE
     expression: str | None = None
+    rebalanced: bool = True
 
     @classmethod
     def by_day(cls, column: str) -> "Partitioning":
@@ -53,6 +58,11 @@ class Partitioning:
         """``rows`` with the partition column."""
         return rows.withColumn(self.column, F.expr(self.expression)) if self.expression else rows
 
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        """Like ``add_to``, with the rows divided among tasks as they are to be written."""
+        rows = self.add_to(rows)
+        return rows.hint("rebalance", self.column) if self.rebalanced else rows
+
     def values_in(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` fall in."""
         return [value for (value,) in self.add_to(rows).select(self.column).distinct().collect()]
@@ -67,14 +77,13 @@ def write_partitions(
 ) -> list[dict[str | None, int]]:
     """Write ``rows`` by ``columns``, and count them on the way by each expression in ``tallied``.
 
-    Rebalancing gives a small partition one file and spreads a large one over many tasks. In
-    overwrite mode only partitions that get rows are replaced, and only after every task has
+    In overwrite mode only partitions that get rows are replaced, and only after every task has
     succeeded, so a failed job leaves the table as it was.
     """
     seen, limits = Observation(), f"{_TALLIED_VALUES}, {_TALLIED_VALUES}"
     tallies = ", ".join(f"approx_top_k(nvl(string({each}), ''), {limits})" for each in tallied)
-    spread = rows.hint("rebalance", columns[0]).observe(seen, F.expr(f"array({tallies}) tallies"))
-    writer = spread.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    counted = rows.observe(seen, F.expr(f"array({tallies}) tallies"))
+    writer = counted.write.mode(mode).option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*columns).parquet(path)
     return [{value or None: count for value, count in tally} for tally in seen.get["tallies"]]
 
@@ -140,7 +149,7 @@ class Table:
         return {self.partitioning.folder(value) for value in partitions}
 
     def _write(self, rows: DataFrame, mode: str) -> dict[str, int]:
-        stored = self.partitioning.add_to(conform(rows, self.schema))
+        stored = self.partitioning.laid_out(conform(rows, self.schema))
         columns = [self.partitioning.column]
         (counts,) = write_partitions(stored, self.path, columns, mode, tallied=columns)
         return {self.partitioning.folder(value): count for value, count in counts.items()}

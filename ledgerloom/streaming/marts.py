@@ -204,7 +204,7 @@ class TurnoverRefresh(StreamingJob):
             self.warehouse.spark,
             partial(due.split, self._inbox.read),
             partial(due.split, self.warehouse.turnover.read),
-            partial(basis.applied_to, self._ledger),
+            lambda: due.narrowed(basis.applied_to(self._ledger)),
         )
         revalued = turnover_from_sums(sums, valuing, due.days, self._rules)
         return _Revision(basis.months, due, revalued, *stored, repriced)
@@ -235,7 +235,8 @@ class TrialBalanceRefresh(TurnoverRefresh):
     ):
         super().__init__(warehouse, ledger, rules)
         self._report_dates = {month_start(day): day for day in report_dates}
-        self._facts = warehouse.table("account_facts", ACCOUNT_FACTS, Partitioning("from_date"))
+        by_month = Partitioning("from_date", rebalanced=False)
+        self._facts = warehouse.table("account_facts", ACCOUNT_FACTS, by_month)
 
     def result(self) -> DataFrame:
         """The report mart."""

@@ -200,6 +200,24 @@ def test_a_refresh_does_not_read_unchanged_sources(spark, refresh, revalued, mon
     assert_rows(closings(refresh), [("10001", 1800), ("10002", 1120), ("10003", 70)])
 
 
+@pytest.mark.parametrize(("small", "accounts"), [(True, {2}), (False, {1, 2})])
+def test_a_small_batch_is_joined_to_the_versions_of_its_own_accounts_only(
+    spark, warehouse, monkeypatch, small, accounts
+):
+    ledger, joined, convert = hand_ledger(spark), set(), marts.turnover_from_sums
+    job = marts.TurnoverRefresh(warehouse, ledger).seed(ledger.postings)
+
+    def watched(sums, valuing, *arguments):
+        joined.update(row.account_rk for row in valuing.accounts.collect())
+        return convert(sums, valuing, *arguments)
+
+    monkeypatch.setattr(marts, "turnover_from_sums", watched)
+    monkeypatch.setattr(revaluation, "is_small", lambda rows: small)
+    job.handle(frame(spark, POSTINGS, [(4, "2018-01-10", 2, None, 1)]), 0)
+    assert joined == accounts
+    assert_rows(job.result(), [*HAND_TURNOVER[:3], ("2018-01-10", 2, 1, 60, 3, 180)])
+
+
 def test_a_rate_for_another_month_revalues_nothing_extra(
     spark, refresh, revalued, tmp_path, monkeypatch
 ):

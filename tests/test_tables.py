@@ -192,3 +192,14 @@ def test_overlapping_changes_of_a_setting_end_with_its_original_value(spark):
     assert spark.conf.get(key) == "3"
     second.close()
     assert spark.conf.get(key) == original
+
+
+@pytest.mark.parametrize(("rebalanced", "jobs"), [(True, 2), (False, 1)])
+def test_a_table_can_be_rewritten_from_itself_without_a_shuffle(spark, warehouse, rebalanced, jobs):
+    by_day = Partitioning("on_date", rebalanced=rebalanced)
+    table, tracker = warehouse.table("own", BALANCES, by_day), spark.sparkContext.statusTracker()
+    table.append(frame(spark, BALANCES, [("2018-01-31", 1, 10), ("2018-02-28", 1, 20)]))
+    before = max(tracker.getJobIdsForGroup())
+    table.replace(table.read().withColumn("balance_out", F.col("balance_out") + 1))
+    assert max(tracker.getJobIdsForGroup()) - before == jobs
+    assert_rows(table.read(), [("2018-01-31", 1, 11), ("2018-02-28", 1, 21)])

@@ -6,51 +6,81 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.days import time_slot
-from ledgerloom.functions.money import money, total, total_or_zero
-from ledgerloom.operators.postings import distinct_postings
+from ledgerloom.functions.money import money, or_zero, total, total_or_zero
+from ledgerloom.operators.postings import distinct_postings, split_busy
 
 _QUARTER = timedelta(minutes=15)
+_DAY = ("account_rk", "on_date")
+_LEG = ("oper_date", "posting_id", "is_credit", "inflow")
 
 
 def intraday_positions(dated_legs: DataFrame) -> DataFrame:
     """Per account and day: the lowest, highest and last running sum of credits less debits.
 
-    Copies count once, and legs of the same moment apply together. Each minute is summarised on its
-    own and the minutes are then chained, so no task sees more than a minute of an account's legs.
+    Copies count once, and legs of the same moment apply together. The legs of an ordinary account
+    take one shuffle. Of a busy account's legs, no task sees more than a minute.
     """
-    day = ["account_rk", "on_date"]
-    in_minute = Window.partitionBy(*day, "minute").orderBy("oper_date")
+    legs = dated_legs.dropna(subset=["account_rk", "oper_date"]).withColumns(
+        {
+            "is_credit": F.expr("side = 'credit'"),
+            "inflow": or_zero(F.expr("if(side = 'credit', amount, -amount)")),
+        }
+    )
+    busy, ordinary = split_busy(legs.select(*_DAY, *_LEG))
+    return (
+        _whole_days(ordinary)
+        .union(_chained_minutes(busy))
+        .select(
+            *_DAY,
+            money("low.position").alias("lowest_position"),
+            F.col("low.oper_date").alias("lowest_at"),
+            "highest_position",
+            "closing_position",
+        )
+    )
+
+
+def _whole_days(legs: DataFrame) -> DataFrame:
+    """One sort serves to drop copies, to keep the running sum and to summarise the day."""
+    day, leg = Window.partitionBy(*_DAY), F.struct(*_LEG)
+    return (
+        legs.withColumn("is_copy", F.lag(leg).over(day.orderBy(*_LEG)).eqNullSafe(leg))
+        .where("NOT is_copy")
+        .withColumn("position", F.sum("inflow").over(day.orderBy("oper_date")))
+        .groupBy(*_DAY)
+        .agg(
+            F.expr("min(struct(position, oper_date)) AS low"),
+            money(F.max("position")).alias("highest_position"),
+            total("inflow").alias("closing_position"),
+        )
+    )
+
+
+def _chained_minutes(legs: DataFrame) -> DataFrame:
+    """Like ``_whole_days``; each minute is summarised on its own, and the minutes are chained."""
+    in_minute = Window.partitionBy(*_DAY, "minute").orderBy("oper_date")
     minutes = (
-        dated_legs.dropna(subset=["account_rk", "oper_date"])
-        .select(*day, "oper_date", "posting_id", "side", "amount")
-        .distinct()
-        .groupBy(*day, "oper_date")
-        .agg(total_or_zero(F.expr("if(side = 'credit', amount, -amount)")).alias("inflow"))
+        legs.distinct()
+        .groupBy(*_DAY, "oper_date")
+        .agg(total("inflow").alias("inflow"))
         .withColumn("minute", time_slot("oper_date", timedelta(minutes=1)))
         .withColumn("so_far", money(F.sum("inflow").over(in_minute)))
-        .groupBy(*day, "minute")
+        .groupBy(*_DAY, "minute")
         .agg(
             F.expr("min(struct(so_far, oper_date)) AS low"),
             F.max("so_far").alias("high"),
             total("inflow").alias("inflow"),
         )
     )
-    until_minute_end = F.sum("inflow").over(Window.partitionBy(*day).orderBy("minute"))
+    until_minute_end = F.sum("inflow").over(Window.partitionBy(*_DAY).orderBy("minute"))
     return (
         minutes.withColumn("before", until_minute_end - F.col("inflow"))
-        .groupBy(*day)
+        .groupBy(*_DAY)
         .agg(
             F.expr("min(struct(before + low.so_far AS position, low.oper_date)) AS low"),
             money(F.expr("max(before + high)")).alias("highest_position"),
             total("inflow").alias("closing_position"),
         )
-        .select(
-            *day,
-            money("low.position").alias("lowest_position"),
-            F.col("low.oper_date").alias("lowest_at"),
-            "highest_position",
-            "closing_position",
-        )
     )
 
 

@@ -14,6 +14,9 @@ BROADCAST_LIMIT_BYTES = 8 * 2**20
 # In ``join_in_blocks``, about this many rows of a key meet all their partners in one task.
 BLOCK_ROWS = 64
 
+# The bit table that ``sift`` broadcasts has at most this many 64-bit words; a power of two.
+SIEVE_WORDS = 2**19
+
 
 def is_small(rows: DataFrame) -> bool:
     """True if the stored size of ``rows`` allows a broadcast."""
@@ -45,6 +48,33 @@ def join_skewed(
     return rows.join(other.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those that may match ``keys`` and those that cannot.
+
+    The keys are hashed into a bit table of bounded size, so any number of them can be broadcast;
+    more keys only put more strangers in the first part. The rows of a key stay together. Columns
+    match by name and must have the same types.
+    """
+    code = f"xxhash64({', '.join(keys.columns)})"
+    # Unlike a remainder, a mask is never null, so no added filter has the keys computed twice.
+    word, bit = f"(shiftright({code}, 6) & {SIEVE_WORDS - 1})", f"shiftleft(1L, int({code} & 63))"
+    sieve = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    sieve, is_set = sieve.hint("broadcast"), F.expr(f"{word} = _word AND (_bits & {bit}) <> 0")
+    return rows.join(sieve, is_set, "left_semi"), rows.join(sieve, is_set, "left_anti")
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """An exact semi join for when few ``rows`` match: of most others, only the key is shuffled."""
+    names = keys.columns
+    if is_small(keys):
+        return join_skewed(rows, keys.distinct().hint("broadcast"), names, "left_semi")
+    tagged = rows.selectExpr(*names, "1 AS _sides").union(keys.selectExpr(*names, "2"))
+    compared = tagged.groupBy(*names).agg(F.bit_or("_sides").alias("_sides"))
+    shared = compared.where("_sides = 3").drop("_sides")
+    likely, _ = sift(rows, shared)
+    return join_skewed(likely, shared, names, "left_semi")
+
+
 def join_in_blocks(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], identity: str, also: str = "true"
 ) -> DataFrame:

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.days import day_of, on_days
 from ledgerloom.functions.money import MONEY_SQL
+from ledgerloom.operators.joins import sift
 from ledgerloom.schemas import DATE, DAY_FOLDER, schema_of
 from ledgerloom.session import small_frame
 
 ACCOUNT_PAIR = ("debet_account_rk", "credit_account_rk")
 TRANSFER = (*ACCOUNT_PAIR, "debet_amount", "credit_amount")
 
+# An account with more legs than this is never gathered in one task.
+BUSY_LEGS = 100_000
+
 _LEGS = """
     inline(array(
         struct('credit' AS side, credit_account_rk AS account_rk,
@@ -67,6 +71,12 @@ def dated_legs(postings: DataFrame) -> DataFrame:
     return legs(postings.withColumn("on_date", day_of("oper_date")))
 
 
+def split_busy(all_legs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The legs of the busy accounts, perhaps with a few other accounts', and the remaining legs."""
+    counted = all_legs.groupBy("account_rk").count()
+    return sift(all_legs, counted.where(f"count > {BUSY_LEGS}").select("account_rk"))
+
+
 def daily_sums(postings: DataFrame) -> DataFrame:
     """Per day and account: ``credit_amount``, ``debet_amount`` and the number of ``legs``.
 

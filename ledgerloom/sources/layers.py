@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from ledgerloom.operators.joins import sift
 from ledgerloom.schemas import BIGINT, conform, schema_of
 from ledgerloom.session import small_frame
 from ledgerloom.sources.folders import data_entries, locate
@@ -36,6 +37,18 @@ def newest_rows(keys: Sequence[str]) -> Resolver:
     return resolve
 
 
+def seldom_revised(keys: Sequence[str]) -> Resolver:
+    """``newest_rows`` for tables in which most keys have one batch; their rows take no shuffle."""
+
+    def resolve(rows: DataFrame) -> DataFrame:
+        batches = rows.groupBy(*keys).agg(F.expr("min(batch_id) < max(batch_id) AS _several"))
+        doubtful, settled = sift(rows, batches.where("_several").select(*keys))
+        newest = newest_rows(keys)(doubtful).select(rows.columns)
+        return settled.where("is_removal IS NULL").union(newest)
+
+    return resolve
+
+
 class LayeredTable:
     """A table of layers, optionally within periods; every row carries its ``batch_id``.
 

@@ -35,14 +35,14 @@ class Partitioning:
     rebalanced: bool = True
 
     @classmethod
-    def by_day(cls, column: str) -> "Partitioning":
+    def by_day(cls, column: str, rebalanced: bool = True) -> "Partitioning":
         """One partition for each calendar day of a timestamp column."""
-        return cls("day", DATE, f"CAST({column} AS DATE)")
+        return cls("day", DATE, f"CAST({column} AS DATE)", rebalanced)
 
     @classmethod
-    def by_week(cls, column: str) -> "Partitioning":
+    def by_week(cls, column: str, rebalanced: bool = True) -> "Partitioning":
         """One partition for each week of a date or timestamp column, named by its Monday."""
-        return cls("week", DATE, f"trunc({column}, 'week')")
+        return cls("week", DATE, f"trunc({column}, 'week')", rebalanced)
 
     @classmethod
     def by_month(cls, column: str) -> "Partitioning":

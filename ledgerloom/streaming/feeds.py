@@ -75,9 +75,9 @@ class StreamingJob(ABC):
         self._layered.append(table)
         return table
 
-    def inbox(self, name: str, schema: StructType, time: str, daily: bool = False) -> Inbox:
+    def inbox(self, name: str, schema: StructType, time: str, **layout: bool) -> Inbox:
         """Open an inbox in the warehouse, which this job maintains."""
-        inbox = Inbox(self.warehouse, name, schema, time, daily)
+        inbox = Inbox(self.warehouse, name, schema, time, **layout)
         self.maintain(inbox.table)
         return inbox
 

@@ -28,16 +28,23 @@ class Inbox:
     """What a stream has delivered so far, stored by the period of ``time`` and then by batch.
 
     The period is a week unless ``daily`` is set. Late postings reach back over some forty days, and
-    a file for each of those days from every batch would soon be too many.
+    a file for each of those days from every batch would soon be too many. Unless the inbox is
+    ``rebalanced``, a batch takes no shuffle, and each of its tasks writes files of its own.
     """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, schema: StructType, time: str, daily: bool = False
+        self,
+        warehouse: Warehouse,
+        name: str,
+        schema: StructType,
+        time: str,
+        daily: bool = False,
+        rebalanced: bool = True,
     ):
         self._time = time
         self._daily = daily
-        split = Partitioning.by_day(time) if daily else Partitioning.by_week(time)
-        self.table = warehouse.layered(name, schema, partitioning=split)
+        split = Partitioning.by_day if daily else Partitioning.by_week
+        self.table = warehouse.layered(name, schema, partitioning=split(time, rebalanced))
 
     def land(self, rows: DataFrame, batch_id: int) -> list[date | None]:
         """Store a batch's rows and return their days. A replayed batch overwrites itself."""

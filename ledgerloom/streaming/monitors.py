@@ -5,10 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ledgerloom.functions.days import ONE_DAY, on_days, week_start
 from ledgerloom.operators import intraday, logs
-from ledgerloom.operators.joins import join_skewed
+from ledgerloom.operators.joins import join_skewed, rows_with_keys
 from ledgerloom.operators.matching import (
     IS_TRANSFER,
     REVERSAL_WINDOW,
@@ -19,13 +20,14 @@ from ledgerloom.operators.postings import EXTREMES, dated_legs, extremes_by_day
 from ledgerloom.schemas import BIGINT, DATE, MONEY, POSTINGS, TEXT, TIME, schema_of
 from ledgerloom.scratch import Scratch
 from ledgerloom.session import setting
-from ledgerloom.sources.layers import newest_rows
+from ledgerloom.sources.layers import seldom_revised
 from ledgerloom.sources.tables import Partitioning
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.feeds import StreamingJob
 from ledgerloom.streaming.inbox import append_once, batch_table
 
 _EXTREMES = schema_of(transaction_date=DATE, **dict.fromkeys(EXTREMES, MONEY), posting_rows=BIGINT)
+_BOOKINGS = StructType([field for field in POSTINGS if field.name != "entered_at"])
 _ACCOUNT_DAY = ("account_rk", "on_date")
 _POSITIONS = schema_of(
     account_rk=BIGINT,
@@ -79,18 +81,26 @@ class IntradayPositions(StreamingJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "intraday_positions")
-        self._inbox = self.inbox("inbox_intraday_positions", POSTINGS, "oper_date")
-        newest, weekly = newest_rows(_ACCOUNT_DAY), Partitioning.by_week("on_date")
+        self._inbox = self.inbox(
+            "inbox_intraday_positions", _BOOKINGS, "oper_date", rebalanced=False
+        )
+        newest = seldom_revised(_ACCOUNT_DAY)
+        weekly = Partitioning.by_week("on_date", rebalanced=False)
         self.table = self.maintain(
             warehouse.layered("intraday_positions", _POSITIONS, newest, weekly)
         )
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Recompute the account days that one batch touches; a late leg moves all after it."""
-        days = self._inbox.land(batch.where("oper_date IS NOT NULL"), batch_id)
-        touched = dated_legs(batch).select(*_ACCOUNT_DAY).dropna().distinct()
-        legs = join_skewed(dated_legs(self._inbox.read(days)), touched, _ACCOUNT_DAY, "left_semi")
-        self.table.add(intraday.intraday_positions(legs), batch_id)
+        dated = batch.select(_BOOKINGS.names).where("oper_date IS NOT NULL")
+        days = self._inbox.land(dated, batch_id)
+        touched = dated_legs(batch).select(*_ACCOUNT_DAY).dropna()
+        stored = dated_legs(self._inbox.read(days)).drop("other_account_rk")
+        is_new = F.col("batch_id") == batch_id
+        with Scratch(self.warehouse.spark) as scratch:
+            earlier = scratch.save(rows_with_keys(stored.where(~is_new), touched))
+            legs = stored.where(is_new).unionByName(earlier)
+            self.table.add(intraday.intraday_positions(legs), batch_id)
 
     def result(self) -> DataFrame:
         """One row per account and day with a leg."""

@@ -11,6 +11,15 @@ from ledgerloom.session import shuffle_partitions, small_frame
 
 BROADCAST_LIMIT_BYTES = 8 * 2**20
 
+# A task of ``in_sized_tasks`` gets the rows that come from this many stored bytes.
+TASK_BYTES = 4 * 2**20
+
+# A filter does not show in a table's size, so beyond this only the session can ask for more tasks.
+_MOST_TASKS = 10_000
+
+# Spark's size for a source that it cannot measure, such as a database query.
+_UNKNOWN_BYTES = 2**63 - 1
+
 # In ``join_in_blocks``, about this many rows of a key meet all their partners in one task.
 BLOCK_ROWS = 64
 
@@ -33,6 +42,28 @@ def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame | None = None) ->
     return rows.hint("broadcast") if is_small(rows if bounded_by is None else bounded_by) else rows
 
 
+def is_large(rows: DataFrame) -> bool:
+    """True if the tables behind ``rows`` hold more than ``TASK_BYTES`` for each core."""
+    return _tasks_for(rows) > rows.sparkSession.sparkContext.defaultParallelism
+
+
+def in_sized_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle large ``rows`` by ``keys`` into a number of tasks that grows with their tables.
+
+    Spark sizes tasks by their compressed input, but an aggregate that keeps nearly every row needs
+    many times that in memory. A stated number of partitions is not merged.
+    """
+    return rows.repartition(_tasks_for(rows), *keys) if is_large(rows) else rows
+
+
+def _tasks_for(rows: DataFrame) -> int:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
+    sizes = (int(table.stats().sizeInBytes()) for table in tables.values())
+    tasks = ceil(sum(size for size in sizes if size < _UNKNOWN_BYTES) / TASK_BYTES)
+    return min(tasks, max(_MOST_TASKS, shuffle_partitions(rows.sparkSession)))
+
+
 def join_skewed(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", also: str = "true"
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.days import day_of, on_days
 from ledgerloom.functions.money import MONEY_SQL
-from ledgerloom.operators.joins import sift
+from ledgerloom.operators.joins import in_sized_tasks, is_large, sift
 from ledgerloom.schemas import DATE, DAY_FOLDER, schema_of
 from ledgerloom.session import small_frame
 
@@ -82,15 +82,28 @@ def daily_sums(postings: DataFrame) -> DataFrame:
 
     The sums are in account currency and null without terms. Summing before any join shrinks even
     the busiest account to one row a day.
+
+    Most accounts have only a leg or two a day, so a task that summed what it scans would hold
+    nearly all of it. In a large table only busy accounts are summed ahead of the shuffle.
     """
-    return (
-        dated_legs(postings)
-        .groupBy("on_date", "account_rk")
-        .agg(
-            F.expr("sum(amount) FILTER (WHERE side = 'credit') AS credit_amount"),
-            F.expr("sum(amount) FILTER (WHERE side = 'debit') AS debet_amount"),
-            F.expr("count(*) AS legs"),
-        )
+    terms = dated_legs(postings).selectExpr(
+        "on_date",
+        "account_rk",
+        "if(side = 'credit', amount, NULL) AS credit_amount",
+        "if(side = 'debit', amount, NULL) AS debet_amount",
+        "1 AS legs",
+    )
+    if is_large(postings):
+        busy, ordinary = split_busy(terms)
+        terms = in_sized_tasks(ordinary.union(_summed(busy)), "account_rk")
+    return _summed(terms)
+
+
+def _summed(terms: DataFrame) -> DataFrame:
+    return terms.groupBy("on_date", "account_rk").agg(
+        F.expr("CAST(sum(credit_amount) AS decimal(33,8)) AS credit_amount"),
+        F.expr("CAST(sum(debet_amount) AS decimal(33,8)) AS debet_amount"),
+        F.expr("sum(legs) AS legs"),
     )
 
 

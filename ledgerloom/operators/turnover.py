@@ -14,7 +14,7 @@ from ledgerloom.functions.money import (
     times,
     total,
 )
-from ledgerloom.operators.joins import broadcast_if_small, join_skewed
+from ledgerloom.operators.joins import broadcast_if_small, in_sized_tasks, is_large, join_skewed
 from ledgerloom.operators.postings import daily_sums, dated_legs
 from ledgerloom.operators.valuation import AccountJoins, with_valid_rates
 from ledgerloom.operators.versions import (
@@ -33,7 +33,7 @@ from ledgerloom.sources.ledger import Ledger
 def account_turnover(
     ledger: Ledger, days: Sequence[date] | None = None, rules: Rules = STANDARD
 ) -> DataFrame:
-    """Turnover of ``days``, or of the whole history, in one scan of the postings.
+    """Turnover of ``days``, or of the whole history, all days at once.
 
     There is one row per day and account with a counted leg. Repeated posting rows count each time.
     """
@@ -57,6 +57,9 @@ def turnover_from_sums(
         accounts, rates = accounts.where(in_period), rates.where(in_period)
     # Repeats of a version become a factor, so that even very many of them add no rows to the join.
     versions = accounts.groupBy(*accounts.columns).agg(F.count("*").alias("copies"))
+    if is_large(sums):
+        # Versions compress so well that Spark would hand millions of them to every task.
+        sums, versions = in_sized_tasks(sums, "account_rk"), versions.hint("merge")
     counted = join_valid(sums, versions, "account_rk").withColumns(
         {amount: times(amount, "copies") for amount in ("credit_amount", "debet_amount")}
     )

@@ -5,10 +5,11 @@ All postings and accounts here are made up for the tests.
 
 import pytest
 
-from ledgerloom.operators import intraday, joins, postings
+from ledgerloom.operators import intraday, joins, postings, valuation
+from ledgerloom.plans import streams, streams_sql
 from ledgerloom.schemas import POSTINGS, conform
 from ledgerloom.sources import layers
-from tests.support import assert_rows, bag, frame
+from tests.support import assert_matches_sql, assert_rows, bag, frame
 
 
 def shuffled_rows(rows):
@@ -78,3 +79,47 @@ def test_seldom_revised_layers_resolve_like_any_others(spark):
     rows = rows.withColumnRenamed("removal", "is_removal")
     expected = layers.newest_rows(["key"])(rows).select(rows.columns)
     assert bag(layers.seldom_revised(["key"])(rows)) == bag(expected)
+
+
+@pytest.fixture
+def every_table_is_large(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_BYTES", 1)
+    monkeypatch.setattr(joins, "_MOST_TASKS", spark.sparkContext.defaultParallelism + 1)
+
+
+def test_twice_the_postings_are_summed_by_twice_the_tasks(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(joins, "TASK_BYTES", 400)
+    for factor in (2, 4):
+        sums = postings.daily_sums(one_way_postings(spark, 50 * cores * factor))
+        assert sums.rdd.getNumPartitions() == cores * factor
+
+
+def test_a_busy_account_is_summed_ahead_of_the_shuffle(spark, monkeypatch, request):
+    rows = one_way_postings(spark, 2000).replace(list(range(20)), 0, "credit_account_rk")
+    expected = bag(postings.daily_sums(rows))
+    request.getfixturevalue("every_table_is_large")
+    monkeypatch.setattr(postings, "BUSY_LEGS", 500)
+    sums = postings.daily_sums(rows)
+    assert 2000 <= shuffled_rows(sums) < 2200
+    assert bag(sums) == expected
+
+
+TURNOVER_PLANS = {
+    streams.stream_account_turnover: streams_sql.STREAM_ACCOUNT_TURNOVER,
+}
+
+
+@pytest.mark.parametrize("plan", TURNOVER_PLANS)
+@pytest.mark.usefixtures("every_table_is_large")
+def test_large_turnover_is_valued_in_sized_tasks(spark, tiny_dir, monkeypatch, plan):
+    sized = []
+
+    def watched(sums, rates):
+        sized.append("REPARTITION_BY_NUM" in sums._jdf.queryExecution().executedPlan().toString())
+        return valuation.with_valid_rates(sums, rates)
+
+    monkeypatch.setattr("ledgerloom.operators.turnover.with_valid_rates", watched)
+    monkeypatch.setattr(postings, "BUSY_LEGS", 100)
+    assert_matches_sql(plan(spark, tiny_dir).toArrow(), tiny_dir, TURNOVER_PLANS[plan])
+    assert sized and all(sized)

@@ -108,6 +108,7 @@ def test_a_busy_account_is_summed_ahead_of_the_shuffle(spark, monkeypatch, reque
 TURNOVER_PLANS = {
     streams.stream_account_turnover: streams_sql.STREAM_ACCOUNT_TURNOVER,
     streams.trial_balance_refresh: streams_sql.TRIAL_BALANCE_REFRESH,
+    streams.trial_balance_source_changes: streams_sql.TRIAL_BALANCE_SOURCE_CHANGES,
 }
 
 

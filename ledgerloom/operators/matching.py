@@ -13,7 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.days import micros_between, time_slot
-from ledgerloom.operators.joins import broadcast_if_small, join_in_blocks, join_skewed
+from ledgerloom.operators.joins import (
+    broadcast_if_small,
+    join_in_blocks,
+    join_skewed,
+    rows_with_keys,
+)
 from ledgerloom.operators.ordered import chain_links, position, scan
 from ledgerloom.operators.postings import TRANSFER, distinct_postings
 from ledgerloom.schemas import BIGINT, TEXT, schema_of
@@ -68,9 +73,8 @@ def double_keyed(postings: DataFrame, gap: timedelta = timedelta(seconds=60)) ->
 def possible_mirrors(postings: DataFrame, of: DataFrame) -> DataFrame:
     """The ``postings`` that may mirror one in ``of``, judged by 64-bit codes and at any time."""
     code = F.xxhash64(*TRANSFER)
-    wanted = of.selectExpr(*_MIRRORED).select(code.alias("code")).distinct()
-    found = join_skewed(postings.withColumn("code", code), wanted, ["code"], "left_semi")
-    return found.drop("code")
+    wanted = of.selectExpr(*_MIRRORED).select(code.alias("code"))
+    return rows_with_keys(postings.withColumn("code", code), wanted).drop("code")
 
 
 def mirror_pairs(

@@ -141,17 +141,19 @@ class ReversalPairs(StreamingJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "reversal_pairs")
-        self._inbox = self.inbox("inbox_reversal_pairs", POSTINGS, "oper_date")
+        self._inbox = self.inbox("inbox_reversal_pairs", _BOOKINGS, "oper_date", rebalanced=False)
         self.table = batch_table(warehouse, "reversal_pairs", _PAIRS)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Append the pairs that one batch completes, so that each is found exactly once."""
-        booked = self._inbox.land_unseen(batch.where(IS_TRANSFER), batch_id, "posting_id")
+        transfers = batch.select(_BOOKINGS.names).where(IS_TRANSFER)
+        booked = self._inbox.land_unseen(transfers, batch_id, "posting_id")
         reach = range(-REVERSAL_WINDOW.days, REVERSAL_WINDOW.days + 1)
         nearby = self._inbox.read({day + timedelta(days) for day in booked for days in reach})
-        new = nearby.where(f"batch_id = {batch_id}")
+        landed = nearby.where(f"batch_id = {batch_id}")
         with Scratch(self.warehouse.spark) as scratch:
             mirrors = scratch.save(possible_mirrors(nearby, of=batch))
+            new = scratch.save(possible_mirrors(landed, of=mirrors))
             older = mirrors.where(f"batch_id < {batch_id}")
             pairs = mirror_pairs(mirrors, new).union(mirror_pairs(new, older))
             append_once(self.table, pairs, batch_id)

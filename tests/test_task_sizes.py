@@ -9,6 +9,7 @@ from ledgerloom.operators import intraday, joins, postings, valuation
 from ledgerloom.plans import streams, streams_sql
 from ledgerloom.schemas import POSTINGS, conform
 from ledgerloom.sources import layers
+from ledgerloom.streaming import monitors
 from tests.support import assert_matches_sql, assert_rows, bag, frame
 
 
@@ -125,3 +126,21 @@ def test_large_turnover_is_valued_in_sized_tasks(spark, tiny_dir, monkeypatch, p
     monkeypatch.setattr(postings, "BUSY_LEGS", 100)
     assert_matches_sql(plan(spark, tiny_dir).toArrow(), tiny_dir, TURNOVER_PLANS[plan])
     assert sized and all(sized)
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, joins.BROADCAST_LIMIT_BYTES])
+def test_only_mirrored_postings_are_paired(spark, warehouse, monkeypatch, broadcast_limit):
+    paired, pair = set(), monitors.mirror_pairs
+
+    def watched(*sides):
+        paired.update(row.posting_id for side in sides for row in side.collect())
+        return pair(*sides)
+
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    monkeypatch.setattr(monitors, "mirror_pairs", watched)
+    job = monitors.ReversalPairs(warehouse)
+    job.handle(one_way_postings(spark, 200), 0)
+    job.handle(frame(spark, POSTINGS, [(900, "2018-01-09 00:03:01", 23, 3, 3, 3)] * 2), 1)
+    job.handle(frame(spark, POSTINGS, []), 2)
+    assert_rows(job.result(), [(3, 900, 1_000_000)])
+    assert paired == {3, 900}

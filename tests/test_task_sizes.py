@@ -6,7 +6,7 @@ All postings and accounts here are made up for the tests.
 import pytest
 
 from ledgerloom.operators import intraday, joins, postings, valuation
-from ledgerloom.plans import streams, streams_sql
+from ledgerloom.plans import streams, streams_sql, turnover, turnover_sql
 from ledgerloom.schemas import POSTINGS, conform
 from ledgerloom.sources import layers
 from ledgerloom.streaming import monitors
@@ -110,6 +110,7 @@ TURNOVER_PLANS = {
     streams.stream_account_turnover: streams_sql.STREAM_ACCOUNT_TURNOVER,
     streams.trial_balance_refresh: streams_sql.TRIAL_BALANCE_REFRESH,
     streams.trial_balance_source_changes: streams_sql.TRIAL_BALANCE_SOURCE_CHANGES,
+    turnover.account_turnover_corrected: turnover_sql.ACCOUNT_TURNOVER_CORRECTED,
 }
 
 

@@ -106,18 +106,19 @@ def unbalanced_postings(ledger: Ledger, tolerance: int = 1) -> DataFrame:
 
     Findings are rare, so copies are removed from them rather than from all postings.
     """
-    rated = ledger.postings.withColumn("on_date", day_of("oper_date"))
-    in_force = InForce(ledger, "currency_rk", per_posting=True)
-    for side in ("credit_", "debet_"):
-        rated = in_force.attributes_and_rate(rated, side)
+    valued = ledger.postings.select("posting_id", day_of("oper_date").alias("on_date"), *TRANSFER)
+    in_force = InForce(ledger, "currency_rk", per_posting=True, foreign_only=True)
+    for side, value in (("credit_", "credit_rub"), ("debet_", "debit_rub")):
+        # Lanes are dealt by all columns, so one that is not dropped here would be shuffled.
+        valued = (
+            in_force.attributes_and_rate(valued, side)
+            .withColumn(value, money(in_roubles(f"{side}amount", f"{side}rate")))
+            .drop(*(side + name for name in ("account_rk", "amount", "currency_rk", "rate")))
+        )
     finding = f"""CASE WHEN credit_rub IS NULL OR debit_rub IS NULL THEN 'missing_amount'
                        WHEN abs(difference) > {tolerance} THEN 'unbalanced' END"""
     return (
-        rated.select(
-            "posting_id",
-            money(in_roubles("credit_amount", "credit_rate")).alias("credit_rub"),
-            money(in_roubles("debet_amount", "debet_rate")).alias("debit_rub"),
-        )
+        valued.select("posting_id", "credit_rub", "debit_rub")
         .withColumn("difference", money(or_zero("credit_rub") - or_zero("debit_rub")))
         .withColumn("finding", F.expr(finding))
         .where("finding IS NOT NULL")
@@ -160,7 +161,7 @@ def monetary_unit_sample(ledger: Ledger, interval: int = 1_000_000) -> DataFrame
     """
     dated = ledger.postings.withColumn("on_date", day_of("oper_date"))
     credits = distinct_postings(dated, "on_date", "credit_account_rk", "credit_amount")
-    in_force = InForce(ledger, "currency_rk", per_posting=True)
+    in_force = InForce(ledger, "currency_rk", per_posting=True, foreign_only=True)
     rated = in_force.attributes_and_rate(credits, "credit_")
     value = money(F.abs(in_roubles(or_zero("credit_amount"), "credit_rate")))
     values = materialize(rated.select("posting_id", value.alias("value_rub")))

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.days import ONE_DAY, each_day
-from ledgerloom.operators.joins import Lanes, broadcast_if_small, is_small
+from ledgerloom.operators.joins import Lanes, broadcast_if_small, is_small, join_skewed
 from ledgerloom.operators.postings import ACCOUNT_PAIR
 from ledgerloom.operators.versions import (
     END,
     START,
+    compact,
     join_valid,
     join_valid_daily,
     timeline,
@@ -57,14 +58,30 @@ class InForce:
     """Looks up what is in force for an account on a row's ``on_date``, without adding rows.
 
     The accounts' timeline is stored once, and its true size decides whether it is broadcast. Set
-    ``per_posting`` if the rows are not already summed to one per account and day.
+    ``per_posting`` if the rows are not already summed to one per account and day. Shuffling those
+    is costly, so the timeline is first shortened by uniting equal neighbours.
+
+    With ``foreign_only``, an account is not found while its currency is one that never has a rate
+    other than 1. That is enough to value amounts in roubles, where a missing rate counts as 1.
     """
 
-    def __init__(self, ledger: Ledger, *attributes: str, per_posting: bool = False):
+    def __init__(
+        self,
+        ledger: Ledger,
+        *attributes: str,
+        per_posting: bool = False,
+        foreign_only: bool = False,
+    ):
         self._join = AccountJoins(ledger).valid if per_posting else join_valid
         self._attributes = attributes
-        accounts = materialize(timeline(ledger.accounts, "account_rk", attributes))
-        self._accounts = broadcast_if_small(accounts)
+        accounts = timeline(ledger.accounts, "account_rk", attributes)
+        if foreign_only:
+            foreign = ledger.rates.where("rate <> 1").select("currency_rk").distinct()
+            foreign = broadcast_if_small(foreign)
+            accounts = join_skewed(accounts, foreign, ["currency_rk"], "left_semi")
+        if per_posting:
+            accounts = compact(accounts, "account_rk", attributes).drop("versions")
+        self._accounts = broadcast_if_small(materialize(accounts))
         self._rates = None
         if "currency_rk" in attributes:
             rates = timeline(ledger.rates, "currency_rk", ["rate"])

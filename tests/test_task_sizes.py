@@ -5,11 +5,12 @@ All postings and accounts here are made up for the tests.
 
 import pytest
 
-from ledgerloom.operators import intraday, joins, postings, valuation
+from ledgerloom.operators import controls, intraday, joins, postings, valuation
 from ledgerloom.plans import streams, streams_sql, turnover, turnover_sql
 from ledgerloom.schemas import POSTINGS, conform
 from ledgerloom.sources import layers
 from ledgerloom.streaming import monitors
+from tests.hand_ledger import hand_ledger
 from tests.support import assert_matches_sql, assert_rows, bag, frame
 
 
@@ -145,3 +146,19 @@ def test_only_mirrored_postings_are_paired(spark, warehouse, monkeypatch, broadc
     job.handle(frame(spark, POSTINGS, []), 2)
     assert_rows(job.result(), [(3, 900, 1_000_000)])
     assert paired == {3, 900}
+
+
+def test_postings_are_checked_against_one_span_per_foreign_account(spark, monkeypatch):
+    looked_up, store = [], valuation.materialize
+
+    def watched(spans):
+        looked_up.append(store(spans))
+        return looked_up[-1]
+
+    monkeypatch.setattr(valuation, "materialize", watched)
+    days = [f"2018-01-{number:02}" for number in range(1, 11)]
+    # Account 1 is always in roubles; account 2 is in dollars until its last day.
+    versions = [(n, "1", "A", 1 if d == days[-1] else n, d, d) for n in (1, 2) for d in days]
+    found = controls.unbalanced_postings(hand_ledger(spark, md_account_d=versions))
+    assert_rows(found, [(2, 180, 3, 177, "unbalanced"), (3, 5, None, 5, "missing_amount")])
+    assert [spans.count() for spans in looked_up] == [1]

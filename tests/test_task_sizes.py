@@ -112,6 +112,7 @@ TURNOVER_PLANS = {
     streams.trial_balance_refresh: streams_sql.TRIAL_BALANCE_REFRESH,
     streams.trial_balance_source_changes: streams_sql.TRIAL_BALANCE_SOURCE_CHANGES,
     turnover.account_turnover_corrected: turnover_sql.ACCOUNT_TURNOVER_CORRECTED,
+    turnover.turnover_late_reload: turnover_sql.TURNOVER_LATE_RELOAD,
 }
 
 

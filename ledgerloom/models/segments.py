@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.days import day_of
+from ledgerloom.operators.joins import in_sized_tasks
 from ledgerloom.operators.postings import ACCOUNT_PAIR, distinct_postings, legs
 from ledgerloom.scratch import Scratch, materialize
 
@@ -31,18 +32,9 @@ Centres = list[list[float]]
 
 def account_profiles(postings: DataFrame) -> DataFrame:
     """Per account: its credit and debit legs, its active days and its different counterparts."""
-    dated = postings.withColumn("on_date", day_of("oper_date"))
-    return (
-        legs(distinct_postings(dated, "on_date", *ACCOUNT_PAIR))
-        .where("account_rk IS NOT NULL")
-        .groupBy("account_rk")
-        .agg(
-            F.expr("count_if(side = 'credit') AS credit_legs"),
-            F.expr("count_if(side = 'debit') AS debit_legs"),
-            F.expr("count(DISTINCT on_date) AS active_days"),
-            F.expr("count(DISTINCT other_account_rk) AS counter_accounts"),
-        )
-    )
+    counted = _activity(postings).unionByName(_counterparts(postings), allowMissingColumns=True)
+    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in COUNTS)
+    return counted.groupBy("account_rk").agg(*totals)
 
 
 def segment_accounts(postings: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
@@ -58,6 +50,29 @@ def segment_accounts(postings: DataFrame, segments: int = 6, seed: int = 0) -> D
     return placed.select(*profiles.columns, "segment")
 
 
+def _activity(postings: DataFrame) -> DataFrame:
+    """An account's legs and active days in each stretch of 64 days, in which a day is one bit."""
+    dated = postings.select("posting_id", day_of("oper_date").alias("on_date"), *ACCOUNT_PAIR)
+    return (
+        legs(distinct_postings(in_sized_tasks(dated, "posting_id"), "on_date", *ACCOUNT_PAIR))
+        .where("account_rk IS NOT NULL")
+        .groupBy("account_rk", F.expr("shiftright(unix_date(on_date), 6) AS stretch"))
+        .agg(
+            F.expr("count_if(side = 'credit') AS credit_legs"),
+            F.expr("count_if(side = 'debit') AS debit_legs"),
+            F.expr("bit_count(bit_or(shiftleft(1L, unix_date(on_date) & 63))) AS active_days"),
+        )
+    )
+
+
+def _counterparts(postings: DataFrame) -> DataFrame:
+    """A row for each account and each different account, itself included, that it posts with."""
+    ends = F.least(*ACCOUNT_PAIR).alias("one"), F.greatest(*ACCOUNT_PAIR).alias("other")
+    pairs = postings.dropna(subset=ACCOUNT_PAIR).select(*ends).distinct()
+    each_end = "explode(if(one = other, array(one), array(one, other))) AS account_rk"
+    return pairs.selectExpr(each_end, "1 AS counter_accounts")
+
+
 def _with_nearest(points: DataFrame, starts: list[Centres]) -> DataFrame:
     """Each point once per ``start``, with its nearest ``segment`` and squared ``error``."""
     squares = " + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in range(len(_POINT)))

@@ -5,6 +5,7 @@ All postings and accounts here are made up for the tests.
 
 import pytest
 
+from ledgerloom.models import segments
 from ledgerloom.operators import controls, intraday, joins, postings, valuation
 from ledgerloom.plans import streams, streams_sql, turnover, turnover_sql
 from ledgerloom.schemas import POSTINGS, conform
@@ -163,3 +164,17 @@ def test_postings_are_checked_against_one_span_per_foreign_account(spark, monkey
     found = controls.unbalanced_postings(hand_ledger(spark, md_account_d=versions))
     assert_rows(found, [(2, 180, 3, 177, "unbalanced"), (3, 5, None, 5, "missing_amount")])
     assert [spans.count() for spans in looked_up] == [1]
+
+
+@pytest.mark.usefixtures("every_table_is_large")
+def test_profiles_are_counted_without_multiplying_the_legs(spark):
+    rows = [
+        *[(1, "2018-01-09", 1, 2)] * 2,
+        (2, "2018-01-09 10:00", 2, 1),
+        (3, "2018-03-14", 1, 1),
+        (4, "1969-12-31", 1, None),
+        (5, None, None, 3),
+    ]
+    profiles = segments.account_profiles(frame(spark, POSTINGS, rows))
+    assert_rows(profiles, [(1, 3, 2, 3, 2), (2, 1, 1, 1, 1), (3, 0, 1, 0, 0)])
+    assert "Expand" not in profiles._jdf.queryExecution().executedPlan().toString()

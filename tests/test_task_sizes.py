@@ -7,7 +7,16 @@ import pytest
 
 from ledgerloom.models import segments
 from ledgerloom.operators import controls, intraday, joins, postings, valuation
-from ledgerloom.plans import storage, storage_sql, streams, streams_sql, turnover, turnover_sql
+from ledgerloom.plans import (
+    balances,
+    balances_sql,
+    storage,
+    storage_sql,
+    streams,
+    streams_sql,
+    turnover,
+    turnover_sql,
+)
 from ledgerloom.schemas import POSTINGS, conform
 from ledgerloom.sources import layers
 from ledgerloom.streaming import monitors
@@ -115,6 +124,7 @@ TURNOVER_PLANS = {
     turnover.account_turnover_corrected: turnover_sql.ACCOUNT_TURNOVER_CORRECTED,
     turnover.turnover_late_reload: turnover_sql.TURNOVER_LATE_RELOAD,
     storage.report_only_rebuild: storage_sql.REPORT_ONLY_REBUILD,
+    balances.top_accounts_by_ledger: balances_sql.TOP_ACCOUNTS_BY_LEDGER,
 }
 
 

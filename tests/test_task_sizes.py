@@ -125,6 +125,7 @@ TURNOVER_PLANS = {
     turnover.turnover_late_reload: turnover_sql.TURNOVER_LATE_RELOAD,
     storage.report_only_rebuild: storage_sql.REPORT_ONLY_REBUILD,
     balances.top_accounts_by_ledger: balances_sql.TOP_ACCOUNTS_BY_LEDGER,
+    storage.reports_with_one_month_redated: storage_sql.REPORTS_WITH_ONE_MONTH_REDATED,
 }
 
 

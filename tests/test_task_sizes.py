@@ -10,6 +10,8 @@ from ledgerloom.operators import controls, intraday, joins, postings, valuation
 from ledgerloom.plans import (
     balances,
     balances_sql,
+    reports,
+    reports_sql,
     storage,
     storage_sql,
     streams,
@@ -126,6 +128,7 @@ TURNOVER_PLANS = {
     storage.report_only_rebuild: storage_sql.REPORT_ONLY_REBUILD,
     balances.top_accounts_by_ledger: balances_sql.TOP_ACCOUNTS_BY_LEDGER,
     storage.reports_with_one_month_redated: storage_sql.REPORTS_WITH_ONE_MONTH_REDATED,
+    reports.trial_balance_all_months: reports_sql.TRIAL_BALANCE_ALL_MONTHS,
 }
 
 

@@ -129,6 +129,7 @@ TURNOVER_PLANS = {
     balances.top_accounts_by_ledger: balances_sql.TOP_ACCOUNTS_BY_LEDGER,
     storage.reports_with_one_month_redated: storage_sql.REPORTS_WITH_ONE_MONTH_REDATED,
     reports.trial_balance_all_months: reports_sql.TRIAL_BALANCE_ALL_MONTHS,
+    turnover.turnover_dimension_correction: turnover_sql.TURNOVER_DIMENSION_CORRECTION,
 }
 
 

@@ -130,6 +130,7 @@ TURNOVER_PLANS = {
     storage.reports_with_one_month_redated: storage_sql.REPORTS_WITH_ONE_MONTH_REDATED,
     reports.trial_balance_all_months: reports_sql.TRIAL_BALANCE_ALL_MONTHS,
     turnover.turnover_dimension_correction: turnover_sql.TURNOVER_DIMENSION_CORRECTION,
+    balances.ledger_daily_turnover: balances_sql.LEDGER_DAILY_TURNOVER,
 }
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.days import days_of_month, each_day, month_end, month_start, on_days
 from ledgerloom.jobs.loads import load_turnover, store_turnover
-from ledgerloom.operators.joins import broadcast_if_small, is_small, unequal_rows
+from ledgerloom.operators.joins import is_small, lookup_sides, unequal_rows
 from ledgerloom.operators.postings import daily_sums
 from ledgerloom.operators.turnover import counted_versions, revalued_spans, turnover_from_sums
 from ledgerloom.operators.versions import END, START, cut_into_months, join_valid, valid_during
@@ -59,7 +59,7 @@ class Due(NamedTuple):
         whole, partly = read(self.whole), read(self.partly)
         if not self.partly:
             return whole, partly
-        matched = partial(join_valid, partly, broadcast_if_small(self.spans), "account_rk")
+        matched = partial(join_valid, *lookup_sides(partly, self.spans, "account_rk"), "account_rk")
         return whole.union(matched(how="left_semi")), matched(how="left_anti")
 
     def narrowed(self, ledger: Ledger) -> Ledger:

@@ -56,6 +56,26 @@ def in_sized_tasks(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_tasks_for(rows), *keys) if is_large(rows) else rows
 
 
+def in_shared_tasks(rows: DataFrame, other: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """Like ``in_sized_tasks`` for both sides of a join on ``keys``, which takes no other shuffle.
+
+    Spark does not split these tasks, so no key may have very many rows.
+    """
+    spark, tasks = rows.sparkSession, max(_tasks_for(rows), _tasks_for(other))
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return rows, other
+    # Spark would shuffle again for a join in fewer partitions than the session's.
+    tasks = max(tasks, shuffle_partitions(spark))
+    return rows.repartition(tasks, *keys), other.repartition(tasks, *keys).hint("merge")
+
+
+def lookup_sides(rows: DataFrame, other: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """The two sides of a join: with ``other`` broadcast if it is small, else in shared tasks."""
+    if is_small(other):
+        return rows, other.hint("broadcast")
+    return in_shared_tasks(rows, other, *keys)
+
+
 def _tasks_for(rows: DataFrame) -> int:
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     tables = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}

@@ -3,8 +3,11 @@
 All postings and accounts here are made up for the tests.
 """
 
+import re
+
 import pytest
 
+from ledgerloom.jobs.revaluation import Due
 from ledgerloom.models import segments
 from ledgerloom.operators import controls, intraday, joins, postings, valuation
 from ledgerloom.plans import (
@@ -19,7 +22,8 @@ from ledgerloom.plans import (
     turnover,
     turnover_sql,
 )
-from ledgerloom.schemas import POSTINGS, conform
+from ledgerloom.schemas import POSTINGS, TURNOVER, conform
+from ledgerloom.session import shuffle_partitions
 from ledgerloom.sources import layers
 from ledgerloom.streaming import monitors
 from tests.hand_ledger import hand_ledger
@@ -195,3 +199,64 @@ def test_profiles_are_counted_without_multiplying_the_legs(spark):
     profiles = segments.account_profiles(frame(spark, POSTINGS, rows))
     assert_rows(profiles, [(1, 3, 2, 3, 2), (2, 1, 1, 1, 1), (3, 0, 1, 0, 0)])
     assert "Expand" not in profiles._jdf.queryExecution().executedPlan().toString()
+
+
+def daily_rows(spark, count):
+    rows = spark.range(count, numPartitions=2).selectExpr(
+        "DATE'2018-01-08' + int(id % 4) AS on_date",
+        "id DIV 4 AS account_rk",
+        "id AS credit_amount",
+        "id AS credit_amount_rub",
+    )
+    return conform(rows, TURNOVER)
+
+
+def short_versions(spark, count):
+    return spark.range(count, numPartitions=2).selectExpr(
+        "nullif(id DIV 3, 5) AS account_rk",
+        "1 + id % 2 AS currency_rk",
+        "DATE'2018-01-09' + int(id % 2) AS data_actual_date",
+        "DATE'2018-01-10' AS data_actual_end_date",
+    )
+
+
+def stated_tasks(rows):
+    """The most partitions that a shuffle of ``rows`` has and that Spark will not merge."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return max(map(int, re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)), default=0)
+
+
+def assert_tasks_grow(spark, monkeypatch, compute):
+    """``compute(count)`` gets a task for every 50 more input rows, and its result is the same."""
+    least = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    expected = bag(compute(100 * least))
+    monkeypatch.setattr(joins, "TASK_BYTES", 400)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    fewer, more = compute(100 * least), compute(200 * least)
+    assert stated_tasks(more) - stated_tasks(fewer) == 2 * least
+    assert expected and bag(fewer) == expected
+
+
+@pytest.mark.parametrize("part", [0, 1], ids=["due", "carried"])
+def test_more_stored_rows_are_split_by_more_tasks(spark, monkeypatch, part):
+    def split(count):
+        rows = daily_rows(spark, count)
+        days = [day for (day,) in rows.select("on_date").take(4)]
+        due = Due(partly=days, spans=short_versions(spark, count).drop("currency_rk"))
+        return due.split(lambda some: rows.where(rows.on_date.isin(*some)))[part]
+
+    assert_tasks_grow(spark, monkeypatch, split)
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        streams.trial_balance_refresh,
+        streams.trial_balance_source_changes,
+        turnover.turnover_dimension_correction,
+    ],
+)
+@pytest.mark.usefixtures("every_table_is_large")
+def test_revisions_too_large_to_broadcast_give_the_same_rows(spark, tiny_dir, monkeypatch, plan):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    assert_matches_sql(plan(spark, tiny_dir).toArrow(), tiny_dir, TURNOVER_PLANS[plan])

@@ -190,5 +190,6 @@ def unequal_rows(one: DataFrame, other: DataFrame) -> DataFrame:
     """The distinct rows that two tables do not hold equally often; columns match by name."""
     columns = [quoted(name) for name in one.columns]
     signed = one.selectExpr(*columns, "1 AS _surplus").union(other.selectExpr(*columns, "-1"))
+    signed = in_sized_tasks(signed, *columns)
     compared = signed.groupBy(*columns).agg(F.sum("_surplus").alias("_surplus"))
     return compared.where("_surplus <> 0").drop("_surplus")

@@ -26,7 +26,7 @@ from pyspark.sql.types import DecimalType
 from ledgerloom.functions.days import days_of_month, month_end, month_start
 from ledgerloom.jobs.loads import store_reports, store_turnover
 from ledgerloom.jobs.revaluation import Basis, Due
-from ledgerloom.operators.joins import broadcast_if_small, join_skewed
+from ledgerloom.operators.joins import broadcast_if_small, join_skewed, lookup_sides
 from ledgerloom.operators.postings import daily_sums
 from ledgerloom.operators.trial_balance import (
     ACCOUNT_FACTS,
@@ -300,7 +300,9 @@ class TrialBalanceRefresh(TurnoverRefresh):
         ledger = self._ledger
         for name in ("md_account_d", "ft_balance_f"):
             ledger = ledger.with_table(name, _matching(ledger.table(name), accounts))
-        return account_facts(ledger, _matching(turnover, accounts), self._dates(months))
+        turnover, accounts = lookup_sides(turnover, accounts, "account_rk")
+        own = turnover.join(accounts, "account_rk", "left_semi")
+        return account_facts(ledger, own, self._dates(months))
 
     def _dates(self, months: Iterable[date]) -> list[date]:
         return [self._report_dates.get(month, month_end(month)) for month in sorted(months)]

@@ -260,3 +260,11 @@ def test_more_stored_rows_are_split_by_more_tasks(spark, monkeypatch, part):
 def test_revisions_too_large_to_broadcast_give_the_same_rows(spark, tiny_dir, monkeypatch, plan):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     assert_matches_sql(plan(spark, tiny_dir).toArrow(), tiny_dir, TURNOVER_PLANS[plan])
+
+
+def test_larger_tables_are_compared_by_more_tasks(spark, monkeypatch):
+    def compare(count):
+        rows = short_versions(spark, count)
+        return joins.unequal_rows(rows, rows.where("account_rk % 3 > 0"))
+
+    assert_tasks_grow(spark, monkeypatch, compare)

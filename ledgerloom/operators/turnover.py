@@ -55,6 +55,7 @@ def turnover_from_sums(
     if days:
         in_period = valid_during(min(days), max(days))
         accounts, rates = accounts.where(in_period), rates.where(in_period)
+    accounts = in_sized_tasks(accounts, *accounts.columns)
     # Repeats of a version become a factor, so that even very many of them add no rows to the join.
     versions = accounts.groupBy(*accounts.columns).agg(F.count("*").alias("copies"))
     if is_large(sums):

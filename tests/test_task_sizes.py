@@ -10,6 +10,7 @@ import pytest
 from ledgerloom.jobs.revaluation import Due
 from ledgerloom.models import segments
 from ledgerloom.operators import controls, intraday, joins, postings, valuation
+from ledgerloom.operators.turnover import account_turnover
 from ledgerloom.plans import (
     balances,
     balances_sql,
@@ -268,3 +269,11 @@ def test_larger_tables_are_compared_by_more_tasks(spark, monkeypatch):
         return joins.unequal_rows(rows, rows.where("account_rk % 3 > 0"))
 
     assert_tasks_grow(spark, monkeypatch, compare)
+
+
+def test_more_account_versions_are_counted_by_more_tasks(spark, monkeypatch):
+    def value(count):
+        ledger = hand_ledger(spark).with_postings(one_way_postings(spark, 40))
+        return account_turnover(ledger.with_accounts(short_versions(spark, count)))
+
+    assert_tasks_grow(spark, monkeypatch, value)

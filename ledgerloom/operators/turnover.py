@@ -14,7 +14,13 @@ from ledgerloom.functions.money import (
     times,
     total,
 )
-from ledgerloom.operators.joins import broadcast_if_small, in_sized_tasks, is_large, join_skewed
+from ledgerloom.operators.joins import (
+    broadcast_if_small,
+    in_shared_tasks,
+    in_sized_tasks,
+    is_large,
+    join_skewed,
+)
 from ledgerloom.operators.postings import daily_sums, dated_legs
 from ledgerloom.operators.valuation import AccountJoins, with_valid_rates
 from ledgerloom.operators.versions import (
@@ -122,6 +128,7 @@ def valued_legs(ledger: Ledger, rules: Rules = STANDARD) -> DataFrame:
 def turnover_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows of ``after``, with a ``row_status`` of 'new', 'changed' or 'same'."""
     amounts = f"struct({', '.join(TURNOVER_AMOUNTS)})"
+    before, after = in_shared_tasks(before, after, "on_date", "account_rk")
     earlier = before.selectExpr("on_date", "account_rk", f"{amounts} AS earlier")
     return after.join(earlier, ["on_date", "account_rk"], "left").selectExpr(
         *TURNOVER.names,

@@ -10,7 +10,7 @@ import pytest
 from ledgerloom.jobs.revaluation import Due
 from ledgerloom.models import segments
 from ledgerloom.operators import controls, intraday, joins, postings, valuation
-from ledgerloom.operators.turnover import account_turnover
+from ledgerloom.operators.turnover import account_turnover, turnover_changes
 from ledgerloom.plans import (
     balances,
     balances_sql,
@@ -277,3 +277,13 @@ def test_more_account_versions_are_counted_by_more_tasks(spark, monkeypatch):
         return account_turnover(ledger.with_accounts(short_versions(spark, count)))
 
     assert_tasks_grow(spark, monkeypatch, value)
+
+
+def two_loads(spark, count):
+    rows = daily_rows(spark, count)
+    later = rows.withColumn("credit_amount_rub", rows.credit_amount_rub % 500)
+    return rows.where("account_rk % 3 > 0"), conform(later.where("account_rk % 5 > 0"), TURNOVER)
+
+
+def test_a_larger_reload_is_compared_by_more_tasks(spark, monkeypatch):
+    assert_tasks_grow(spark, monkeypatch, lambda n: turnover_changes(*two_loads(spark, n)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import read_date, read_money
-from ledgerloom.operators.joins import join_skewed
+from ledgerloom.operators.joins import in_sized_tasks, join_skewed
 from ledgerloom.operators.versions import END, OPEN_END, START, in_force_on
 from ledgerloom.schemas import ACCOUNT_ATTRIBUTES, ACCOUNT_CHANGES, conform
 
@@ -91,6 +91,7 @@ def fixed_balances(balances: DataFrame, fixes: DataFrame) -> DataFrame:
     Rows from fixes have a ``fix_id`` and a ``row_status`` of 'updated' or 'inserted'.
     """
     key = ["on_date", "account_rk"]
-    stored_keys = balances.selectExpr(*key, "'updated' AS row_status").distinct()
+    keys = in_sized_tasks(balances.select(*key).dropna(), *key)
+    stored_keys = keys.distinct().withColumn("row_status", F.lit("updated"))
     applied = fixes.join(stored_keys, key, "left").fillna("inserted", "row_status")
     return balances.join(fixes, key, "left_anti").unionByName(applied, allowMissingColumns=True)

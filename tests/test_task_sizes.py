@@ -9,7 +9,7 @@ import pytest
 
 from ledgerloom.jobs.revaluation import Due
 from ledgerloom.models import segments
-from ledgerloom.operators import controls, intraday, joins, postings, valuation
+from ledgerloom.operators import controls, corrections, intraday, joins, postings, valuation
 from ledgerloom.operators.turnover import account_turnover, turnover_changes
 from ledgerloom.plans import (
     balances,
@@ -287,3 +287,15 @@ def two_loads(spark, count):
 
 def test_a_larger_reload_is_compared_by_more_tasks(spark, monkeypatch):
     assert_tasks_grow(spark, monkeypatch, lambda n: turnover_changes(*two_loads(spark, n)))
+
+
+def test_more_snapshots_are_searched_for_fixes_by_more_tasks(spark, monkeypatch):
+    def fix(count):
+        stored, keyed = (
+            rows.selectExpr("on_date", "account_rk", "credit_amount_rub AS balance_out")
+            for rows in two_loads(spark, count)
+        )
+        stored = stored.union(stored.replace(1, None, "account_rk"))
+        return corrections.fixed_balances(stored, keyed.withColumn("fix_id", keyed.account_rk))
+
+    assert_tasks_grow(spark, monkeypatch, fix)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.days import month_end, on_days
+from ledgerloom.operators.joins import in_sized_tasks
 
 START = "data_actual_date"
 END = "data_actual_end_date"
@@ -86,7 +87,8 @@ def timeline(
     Joining a timeline finds at most one match, so facts need no regrouping afterwards. With
     ``greatest``, the greatest valid value wins an overlap, whenever its version started.
     """
-    spans = _usable(versions, key).groupBy(key, START, END).agg(*map(_greatest, columns))
+    usable = in_sized_tasks(_usable(versions, key), key, START, END)
+    spans = in_sized_tasks(usable.groupBy(key, START, END).agg(*map(_greatest, columns)), key)
     next_border = F.lead("first_day").over(Window.partitionBy("_key").orderBy("first_day"))
     stretches = (
         spans.selectExpr(f"{key} AS _key", f"explode(array({START}, {END} + 1)) AS first_day")

@@ -11,6 +11,7 @@ from ledgerloom.jobs.revaluation import Due
 from ledgerloom.models import segments
 from ledgerloom.operators import controls, corrections, intraday, joins, postings, valuation
 from ledgerloom.operators.turnover import account_turnover, turnover_changes
+from ledgerloom.operators.versions import timeline
 from ledgerloom.plans import (
     balances,
     balances_sql,
@@ -299,3 +300,10 @@ def test_more_snapshots_are_searched_for_fixes_by_more_tasks(spark, monkeypatch)
         return corrections.fixed_balances(stored, keyed.withColumn("fix_id", keyed.account_rk))
 
     assert_tasks_grow(spark, monkeypatch, fix)
+
+
+def test_a_longer_timeline_is_built_by_more_tasks(spark, monkeypatch):
+    def build(count):
+        return timeline(short_versions(spark, count), "account_rk", ["currency_rk"])
+
+    assert_tasks_grow(spark, monkeypatch, build)

@@ -30,6 +30,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 # For each setting that is changed just now: its original value, then those of the open blocks.
 _VALUES_IN_USE: dict[tuple[SparkSession, str], list[str | None]] = {}
 _SETTINGS_LOCK = Lock()
@@ -81,6 +83,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def advisory_bytes(spark: SparkSession) -> int:
+    """The shuffled bytes that the session wants one task to read."""
+    size = spark.conf.get(ADVISORY_SIZE)
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few Python tuples as a DataFrame. Going through Arrow needs no Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from ledgerloom.schemas import DATE, INT, conform
-from ledgerloom.session import small_frame
+from ledgerloom.session import ADVISORY_SIZE, advisory_bytes, setting, small_frame
 from ledgerloom.sources.folders import data_entries, make_folder
 
 # Spark's name for the partition of rows whose partition value is null.
@@ -20,6 +20,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A tally is exact up to this many different values: the days of over two thousand years.
 _TALLIED_VALUES = 1_000_000
 
+# A writing task gets about this many shuffled bytes at most. Sorting them takes ten times as much.
+WRITE_TASK_BYTES = 16 * 2**20
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -84,7 +87,9 @@ def write_partitions(
     tallies = ", ".join(f"approx_top_k(nvl(string({each}), ''), {limits})" for each in tallied)
     counted = rows.observe(seen, F.expr(f"array({tallies}) tallies"))
     writer = counted.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*columns).parquet(path)
+    task_bytes = min(advisory_bytes(rows.sparkSession), WRITE_TASK_BYTES)
+    with setting(rows.sparkSession, ADVISORY_SIZE, str(task_bytes)):
+        writer.partitionBy(*columns).parquet(path)
     return [{value or None: count for value, count in tally} for tally in seen.get["tallies"]]
 
 

@@ -26,7 +26,7 @@ from ledgerloom.plans import (
 )
 from ledgerloom.schemas import POSTINGS, TURNOVER, conform
 from ledgerloom.session import shuffle_partitions
-from ledgerloom.sources import layers
+from ledgerloom.sources import layers, tables
 from ledgerloom.streaming import monitors
 from tests.hand_ledger import hand_ledger
 from tests.support import assert_matches_sql, assert_rows, bag, frame
@@ -307,3 +307,15 @@ def test_a_longer_timeline_is_built_by_more_tasks(spark, monkeypatch):
         return timeline(short_versions(spark, count), "account_rk", ["currency_rk"])
 
     assert_tasks_grow(spark, monkeypatch, build)
+
+
+def test_a_large_partition_is_written_by_tasks_of_bounded_size(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "WRITE_TASK_BYTES", 50_000)
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    rows, before = spark.range(100_000, numPartitions=20), spark.conf.get(advisory)
+    table = warehouse.table("numbers", rows.schema, tables.Partitioning.whole())
+    table.replace_all(rows)
+    files = table.read().selectExpr("input_file_name() AS file").groupBy("file").count()
+    sizes = [size for _, size in files.collect()]
+    assert sum(sizes) == 100_000 and max(sizes) <= 20_000
+    assert spark.conf.get(advisory) == before

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.functions.days import days_of_month, month_end, month_start
 from ledgerloom.jobs.audit import logged_loads
 from ledgerloom.operators.balances import daily_balances
+from ledgerloom.operators.joins import in_sized_tasks
 from ledgerloom.operators.postings import posting_days
 from ledgerloom.operators.trial_balance import trial_balance
 from ledgerloom.operators.turnover import account_turnover
@@ -62,7 +63,8 @@ def load_reports(
     if not report_dates:
         return {}
     turnover = warehouse.turnover.read(day for each in report_dates for day in days_of_month(each))
-    reports = trial_balance(ledger, turnover, report_dates, rules)
+    # A day's files name each account once, so a task that totalled what it scans would hold it all.
+    reports = trial_balance(ledger, in_sized_tasks(turnover, "account_rk"), report_dates, rules)
     return store_reports(warehouse, reports, report_dates)
 
 

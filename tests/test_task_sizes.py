@@ -4,9 +4,11 @@ All postings and accounts here are made up for the tests.
 """
 
 import re
+from datetime import date
 
 import pytest
 
+from ledgerloom.jobs import loads
 from ledgerloom.jobs.revaluation import Due
 from ledgerloom.models import segments
 from ledgerloom.operators import controls, corrections, intraday, joins, postings, valuation
@@ -319,3 +321,13 @@ def test_a_large_partition_is_written_by_tasks_of_bounded_size(spark, warehouse,
     sizes = [size for _, size in files.collect()]
     assert sum(sizes) == 100_000 and max(sizes) <= 20_000
     assert spark.conf.get(advisory) == before
+
+
+def test_more_stored_turnover_is_totalled_by_more_tasks(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(loads, "store_reports", lambda _, reports, dates: reports)
+
+    def report(count):
+        monkeypatch.setattr(tables.Table, "read", lambda *_: daily_rows(spark, count))
+        return loads.load_reports(warehouse, hand_ledger(spark), [date(2018, 1, 15)])
+
+    assert_tasks_grow(spark, monkeypatch, report)

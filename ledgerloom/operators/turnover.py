@@ -152,6 +152,7 @@ def turnover_corrections(before: DataFrame, after: DataFrame) -> DataFrame:
     def change(amount: str) -> Column:
         return money(or_zero(f"later.{amount}") - or_zero(f"earlier.{amount}"))
 
+    before, after = in_shared_tasks(before, after, *key)
     earlier = before.select(*key, amounts.alias("earlier"))
     return (
         after.select(*key, amounts.alias("later"))

@@ -151,8 +151,7 @@ def differing_spans(
         return _usable(versions, key).selectExpr(*group, steps)
 
     runs = (
-        borders(before, -1)
-        .union(borders(after, 1))
+        in_sized_tasks(borders(before, -1).union(borders(after, 1)), *group, START)
         .groupBy(*group, START)
         .agg(F.sum("step").alias("step"))
         .where("step <> 0")

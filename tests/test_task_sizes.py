@@ -12,8 +12,8 @@ from ledgerloom.jobs import loads
 from ledgerloom.jobs.revaluation import Due
 from ledgerloom.models import segments
 from ledgerloom.operators import controls, corrections, intraday, joins, postings, valuation
-from ledgerloom.operators.turnover import account_turnover, turnover_changes
-from ledgerloom.operators.versions import timeline
+from ledgerloom.operators.turnover import account_turnover, turnover_changes, turnover_corrections
+from ledgerloom.operators.versions import differing_spans, timeline
 from ledgerloom.plans import (
     balances,
     balances_sql,
@@ -331,3 +331,16 @@ def test_more_stored_turnover_is_totalled_by_more_tasks(spark, warehouse, monkey
         return loads.load_reports(warehouse, hand_ledger(spark), [date(2018, 1, 15)])
 
     assert_tasks_grow(spark, monkeypatch, report)
+
+
+def test_a_larger_correction_is_compared_by_more_tasks(spark, monkeypatch):
+    assert_tasks_grow(spark, monkeypatch, lambda n: turnover_corrections(*two_loads(spark, n)))
+
+
+def test_more_versions_are_searched_for_changes_by_more_tasks(spark, monkeypatch):
+    def compare(count):
+        before = short_versions(spark, count)
+        after = before.where("account_rk % 3 > 0 OR currency_rk = 1")
+        return differing_spans(before, after, "account_rk", ["currency_rk"])
+
+    assert_tasks_grow(spark, monkeypatch, compare)

@@ -10,6 +10,7 @@ from ledgerloom.functions.money import in_roubles, money, or_zero, total_or_zero
 from ledgerloom.functions.text import ledger_code
 from ledgerloom.operators.postings import ACCOUNT_PAIR, distinct_postings
 from ledgerloom.operators.valuation import InForce
+from ledgerloom.operators.versions import valid_during
 from ledgerloom.scratch import materialize
 from ledgerloom.sources.ledger import Ledger
 
@@ -55,8 +56,9 @@ def ledger_calendar(turnover: DataFrame, ledger: Ledger, first: date, last: date
         total_or_zero("debet_amount_rub").alias("debit_rub"),
         total_or_zero("credit_amount_rub").alias("credit_rub"),
     )
+    current = ledger.with_accounts(ledger.accounts.where(valid_during(first, last)))
     return (
-        with_ledger_account(turnover.where(within("on_date", first, last)), ledger)
+        with_ledger_account(turnover.where(within("on_date", first, last)), current)
         .groupBy("ledger_account", "on_date")
         .agg(figures.alias("figures"))
         # The map has at most one entry for each day of the period.

@@ -12,6 +12,7 @@ from ledgerloom.jobs import loads
 from ledgerloom.jobs.revaluation import Due
 from ledgerloom.models import segments
 from ledgerloom.operators import controls, corrections, intraday, joins, postings, valuation
+from ledgerloom.operators.ledger_views import ledger_calendar
 from ledgerloom.operators.turnover import account_turnover, turnover_changes, turnover_corrections
 from ledgerloom.operators.versions import differing_spans, timeline
 from ledgerloom.plans import (
@@ -344,3 +345,20 @@ def test_more_versions_are_searched_for_changes_by_more_tasks(spark, monkeypatch
         return differing_spans(before, after, "account_rk", ["currency_rk"])
 
     assert_tasks_grow(spark, monkeypatch, compare)
+
+
+def test_a_calendar_looks_up_only_the_versions_of_its_period(spark, monkeypatch):
+    looked_up = []
+
+    def watched(spans):
+        looked_up.append(spans.count())
+        return spans
+
+    monkeypatch.setattr(valuation, "materialize", watched)
+    days = [f"2018-01-{number:02}" for number in range(1, 21)]
+    ledger = hand_ledger(spark, md_account_d=[(1, "10001001", "A", 1, d, d) for d in days])
+    found = ledger_calendar(daily_rows(spark, 8), ledger, date(2018, 1, 9), date(2018, 1, 10))
+    assert_rows(
+        found, [("10001", "2018-01-09", 1, 0, 5, 0, 5), ("10001", "2018-01-10", 1, 0, 6, 0, 11)]
+    )
+    assert looked_up == [2]
